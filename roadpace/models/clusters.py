@@ -66,8 +66,8 @@ def _grid_centres(positions: DataFrame, k: int) -> list[Position]:
         )
     )
     count = squares.count()
-    if count == 0:
-        return []
+    if count <= k:
+        return _steady(squares.select("latitude", "longitude").collect())
     # MLlib's seeding depends on the layout, so the layout is made to depend on the data alone.
     steps = ("latitude_step", "longitude_step")
     laid_out = squares.repartition(math.ceil(count / _SQUARES_PER_PARTITION), *steps).sortWithinPartitions(*steps)

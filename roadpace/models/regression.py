@@ -11,6 +11,7 @@ minimum from a single pass, and lets many models share that pass.
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import combinations, product
 from typing import Self
 
 import numpy as np
@@ -23,8 +24,6 @@ from pyspark.sql.types import StructType
 from roadpace.models.moments import Moments
 from roadpace.models.scaler import Scaler
 
-_MAX_SWEEPS = 100_000
-
 
 @dataclass(frozen=True)
 class Penalty:
@@ -118,24 +117,23 @@ def _inverse_deviations(training: Moments) -> np.ndarray:
 
 
 def _solve(gram: np.ndarray, target: np.ndarray, lasso: float) -> np.ndarray:
-    """Minimise w·gram·w / 2 - target·w + lasso Σ|w| by coordinate descent.
+    """Minimise w·gram·w / 2 - target·w + lasso Σ|w| exactly.
 
-    Descent crawls when features are correlated, but it soon finds which weights are not zero and
-    their signs. Given those, the minimum solves a linear system and can be verified.
+    Given which weights are not zero, and their signs, the minimum solves a linear system. With a
+    handful of features every such choice can be tried, which unlike descent does not slow down
+    when features are correlated, as latitude and longitude are through their filler values.
     """
     if not (np.isfinite(gram).all() and np.isfinite(target).all()):
         raise OverflowError("the training rows hold values too large to be squared")
-    weights = np.zeros(len(target))
-    for _ in range(_MAX_SWEEPS):
-        for j in np.flatnonzero(np.diag(gram)):
-            pull = target[j] - gram[j] @ weights + gram[j, j] * weights[j]
-            weights[j] = np.sign(pull) * max(abs(pull) - lasso, 0) / gram[j, j]
-
-        signs = np.sign(weights)
-        active = signs != 0
-        exact = np.zeros(len(target))
-        exact[active] = np.linalg.lstsq(gram[np.ix_(active, active)], (target - lasso * signs)[active])[0]
-        slack = np.abs(target - gram @ exact)[~active]
-        if (np.sign(exact) == signs).all() and (slack <= lasso + 1e-12 * np.abs(target).max()).all():
-            return exact
-    return weights + 0.0
+    best, lowest = np.zeros(len(target)), 0.0
+    for size in range(1, len(target) + 1):
+        signs = np.array(list(product((-1, 1), repeat=size)))
+        for active in map(list, combinations(range(len(target)), size)):
+            block = gram[np.ix_(active, active)]
+            solutions = np.linalg.lstsq(block, (target[active] - lasso * signs).T, rcond=1e-12)[0].T
+            for weights in solutions[(np.sign(solutions) == signs).all(axis=1)]:
+                value = weights @ block @ weights / 2 - target[active] @ weights + lasso * np.abs(weights).sum()
+                if value < lowest:
+                    best, lowest = np.zeros(len(target)), value
+                    best[active] = weights
+    return best

@@ -15,7 +15,7 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # element of a list, and counts as well formed only if this marker is the second and last.
 _END_MARKER = "5f0c1c7e-end-of-body"
 
-_UNQUOTED_NAME = r'("(?:id|type)"\s*:\s*)(-?[0-9][0-9.eE+-]*)'
+_JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 
 
 def stamp_send_time(rows: DataFrame, clock: Column | None = None) -> DataFrame:
@@ -40,24 +40,28 @@ def encode_messages(
     )
 
 
-def with_payload(messages: DataFrame, extra_fields: Sequence[str] = ()) -> DataFrame:
+def with_payload(messages: DataFrame, extra_fields: Sequence[str] = (), verbatim: bool = False) -> DataFrame:
     """Add `payload`, the body's fields as text, or null unless the body is one JSON object.
 
     Keys match exactly and unknown ones are ignored. The message's own `timestamp` is renamed
     `record_time`, to keep it apart from the reading's.
+
+    The parser respells an unquoted fraction, 1.50 as 1.5. That is the same measure but another id
+    or type, so the rare bodies where it may have hit those are parsed again with their numbers
+    quoted. `verbatim` does so for all bodies, which keeps the measures' spelling too but is slower.
     """
     fields = (*READING_FIELDS, *extra_fields)
     text = F.col("value").cast("string")
-    first_pass = messages.withColumn("parts", F.when(F.is_valid_utf8(text), _parse(text, fields)))
-
-    # The parser respells unquoted fractions (1.50 as 1.5). That would change an id or a type, so
-    # the rare bodies where it may have happened are parsed again with those two quoted.
-    body = F.get("parts", 0)
-    respelt = F.concat_ws("", body["id"], body["type"]).rlike(r"\.|Infinity")
-    quoted = F.regexp_replace(text, _UNQUOTED_NAME, '$1"$2"')
-    parsed = first_pass.withColumn(
-        "parts", F.when(respelt, _parse(quoted, fields)).otherwise(F.col("parts"))
+    names = "|".join(fields)
+    unquoted = rf'("(?:{names})"\s*:\s*)({_JSON_NUMBER})(?=\s*[,}}])'
+    exact = _parse(F.regexp_replace(text, unquoted, '$1"$2"'), fields)
+    parsed = messages.withColumn(
+        "parts", F.when(F.is_valid_utf8(text), exact if verbatim else _parse(text, fields))
     )
+    body = F.get("parts", 0)
+    if not verbatim:
+        respelt = F.concat_ws("", body["id"], body["type"]).rlike(r"\.|Infinity")
+        parsed = parsed.withColumn("parts", F.when(respelt, exact).otherwise(F.col("parts")))
 
     whole = (F.size("parts") == 2) & (F.get("parts", 1)["_end"] == _END_MARKER)
     return (
@@ -68,12 +72,12 @@ def with_payload(messages: DataFrame, extra_fields: Sequence[str] = ()) -> DataF
     )
 
 
-def decode_messages(messages: DataFrame, extra_fields: Sequence[str] = ()) -> DataFrame:
+def decode_messages(messages: DataFrame, extra_fields: Sequence[str] = (), verbatim: bool = False) -> DataFrame:
     """The payload's text fields beside the envelope, and whether the body was `well_formed`."""
     payload = F.col("payload")
     lifted = {name: payload[name] for name in (*READING_FIELDS, *extra_fields)}
     return (
-        with_payload(messages, extra_fields)
+        with_payload(messages, extra_fields, verbatim)
         .withColumns({"well_formed": payload.isNotNull(), **lifted})
         .drop("payload")
     )

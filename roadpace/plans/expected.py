@@ -1,7 +1,7 @@
 """The queries' results stated a second time, as DuckDB SQL over the dataset's five tables.
 
-Each file in `sql/` is one query. It may use the shared steps in `sql/steps/` as if they were tables;
-those that it names, directly or through another step, are put in front of it.
+The statements are written for clarity, not for scale, and serve to test the Spark jobs. Each file in
+`sql/` is one query; `${name}` in it stands for the text of `sql/parts/name.sql`.
 """
 
 import re
@@ -12,23 +12,9 @@ FOLDER = Path(__file__).parent / "sql"
 
 def statements(folder: Path = FOLDER) -> dict[str, str]:
     """The self-contained statement for each `.sql` file in `folder`, by query name."""
-    steps = {path.stem: path.read_text(encoding="utf-8") for path in (FOLDER / "steps").glob("*.sql")}
-    return {
-        path.stem: _with_steps(path.read_text(encoding="utf-8"), steps)
-        for path in sorted(folder.glob("*.sql"))
-    }
+    return {path.stem: _expanded(path) for path in sorted(folder.glob("*.sql"))}
 
 
-def _with_steps(query: str, steps: dict[str, str]) -> str:
-    needed: dict[str, str] = {}
-
-    def gather(sql: str) -> None:
-        for name in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", sql):
-            if name in steps and name not in needed:
-                gather(steps[name])
-                needed[name] = f"{name} AS MATERIALIZED (\n{steps[name]})"
-
-    gather(query)
-    if not needed:
-        return query
-    return "WITH " + ",\n".join(needed.values()) + f"\nSELECT * FROM (\n{query})"
+def _expanded(path: Path) -> str:
+    text = path.read_text(encoding="utf-8")
+    return re.sub(r"\$\{(\w+)\}", lambda use: _expanded(FOLDER / "parts" / f"{use[1]}.sql"), text)

@@ -62,15 +62,16 @@ def topic_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each body is one JSON object, and its ten fields as text, null where missing."""
-    decoded = messages.decode_messages(topic_messages(spark, data_dir))
+    decoded = messages.decode_messages(topic_messages(spark, data_dir), verbatim=True)
     fields = [null_if_empty(F.col(name)).alias(name) for name in READING_FIELDS]
     return decoded.select(*MESSAGE_KEY, "well_formed", *fields)
 
 
 def flatten_payload(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields of each well-formed body, exactly as sent, lifted beside the record time."""
-    bodies = messages.with_payload(topic_messages(spark, data_dir)).where(F.col("payload").isNotNull())
-    return bodies.select(*MESSAGE_KEY, "record_time", *[F.col("payload")[name].alias(name) for name in READING_FIELDS])
+    bodies = messages.with_payload(topic_messages(spark, data_dir), verbatim=True)
+    fields = [F.col("payload")[name].alias(name) for name in READING_FIELDS]
+    return bodies.where(F.col("payload").isNotNull()).select(*MESSAGE_KEY, "record_time", *fields)
 
 
 def record_datetime(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,6 +75,8 @@ class FolderTopic:
         That end is noted in `checkpoint`, so a restart resumes instead of skipping ahead again.
         """
         _check_start(start)
+        if not files.exists(spark, self.path):
+            files.make_folder(spark, self.path)
         reader = spark.readStream.schema(schemas.MESSAGES).options(**self.options)
         records = reader.parquet(self._stream_path(spark))
         if start == "earliest":
@@ -122,8 +124,8 @@ class FolderTopic:
 Topic = KafkaTopic | FolderTopic
 
 
-def open_topic(address: str, name: str = schemas.TOPIC, **options: str) -> Topic:
+def open_topic(address: str, name: str = schemas.TOPIC, options: Mapping[str, str] | None = None) -> Topic:
     """The topic `name` at `kafka://host:port[,host:port]`, or in the folder `address`."""
     if address.startswith("kafka://"):
-        return KafkaTopic(address.removeprefix("kafka://"), name, options)
-    return FolderTopic(f"{address}/{name}", options)
+        return KafkaTopic(address.removeprefix("kafka://"), name, options or {})
+    return FolderTopic(f"{address}/{name}", options or {})
