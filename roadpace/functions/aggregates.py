@@ -17,6 +17,6 @@ def share(condition: Column) -> Column:
     return F.count_if(condition) / F.count("*")
 
 
-def varies(value: Column) -> Column:
-    """The group holds at least two different values. Exact, unlike a test on the variance."""
-    return F.min(value) != F.max(value)
+def varies(*columns: str) -> Column:
+    """One of the columns takes two different values in the group. Exact, unlike a test on the variance."""
+    return F.expr(" OR ".join(f"min(`{name}`) != max(`{name}`)" for name in columns))

@@ -9,24 +9,17 @@ CELL = ("cell_y", "cell_x")
 
 def is_located() -> Column:
     """The row's position lies on the globe and is not the (0, 0) of a tracker without a fix."""
-    latitude, longitude = F.col("latitude"), F.col("longitude")
-    return (
-        latitude.between(-90, 90)
-        & longitude.between(-180, 180)
-        & ((latitude != 0) | (longitude != 0))
-    )
+    on_globe = "abs(latitude) <= 90 AND abs(longitude) <= 180"
+    return F.expr(f"{on_globe} AND (latitude != 0 OR longitude != 0)")
 
 
-def grid_index(degrees: Column, steps_per_degree: int) -> Column:
-    return F.floor(degrees * steps_per_degree).try_cast("int")
+def grid_index(degrees: str, steps_per_degree: int) -> Column:
+    return F.expr(f"try_cast(floor(`{degrees}` * {steps_per_degree}) AS INT)")
 
 
 def cell_columns() -> dict[str, Column]:
     """The row's map cell, a square of a hundredth of a degree (about a kilometre)."""
-    return {
-        "cell_y": grid_index(F.col("latitude"), 100),
-        "cell_x": grid_index(F.col("longitude"), 100),
-    }
+    return {"cell_y": grid_index("latitude", 100), "cell_x": grid_index("longitude", 100)}
 
 
 def great_circle_metres(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) -> Column:

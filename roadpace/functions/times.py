@@ -10,44 +10,44 @@ DAY = 86_400
 _INSTANT = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{1,3}(?:Z|[+-]\d\d:\d\d)\z"
 
 
-def parse_time(text: Column) -> Column:
-    """The instant that a tracker's time text names, or null if it is malformed or unreal."""
-    return F.when(text.rlike(_INSTANT), text.try_cast("timestamp"))
+def parse_time(text: str) -> Column:
+    """The instant that a column of tracker time texts names, or null if it is malformed or unreal."""
+    return F.expr(f"CASE WHEN `{text}` RLIKE r'{_INSTANT}' THEN try_cast(`{text}` AS TIMESTAMP) END")
 
 
-def period_number(time: Column, seconds: int) -> Column:
+def period_number(time: Column | str, seconds: int) -> Column:
     """How many whole periods of this length lie between the epoch and `time`."""
     return F.floor(F.unix_seconds(time) / seconds)
 
 
-def period_start(time: Column, seconds: int) -> Column:
+def period_start(time: Column | str, seconds: int) -> Column:
     """`time` cut down to a multiple of `seconds` from the epoch."""
     return F.timestamp_seconds(period_number(time, seconds) * seconds)
 
 
-def utc_date(time: Column) -> Column:
+def utc_date(time: Column | str) -> Column:
     return F.date_from_unix_date(period_number(time, DAY).cast("int"))
 
 
-def utc_hour(time: Column) -> Column:
+def utc_hour(time: Column | str) -> Column:
     return F.pmod(period_number(time, HOUR), F.lit(24)).cast("int")
 
 
-def micros_between(earlier: Column, later: Column) -> Column:
+def micros_between(earlier: Column | str, later: Column | str) -> Column:
     return F.unix_micros(later) - F.unix_micros(earlier)
 
 
-def millis_between(earlier: Column, later: Column) -> Column:
+def millis_between(earlier: Column | str, later: Column | str) -> Column:
     """Whole milliseconds from `earlier` to `later`, cut towards minus infinity."""
     return F.unix_millis(F.timestamp_micros(micros_between(earlier, later)))
 
 
-def utc_text(time: Column) -> Column:
+def utc_text(time: Column | str) -> Column:
     """`time` as yyyy-MM-dd HH:mm:ss, the fraction cut off."""
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
     return F.timestamp_add("SECOND", F.unix_seconds(time), epoch).cast("string")
 
 
-def second_label(time: Column) -> Column:
+def second_label(time: Column | str) -> Column:
     """`time` as MM-dd-yyyy HH:mm:ss, the form in which a second is a category."""
-    return F.regexp_replace(utc_text(time), r"^(.+)-(\d\d-\d\d) ", "$2-$1 ")
+    return F.regexp_replace(utc_text(time), r"^(.+?)-(\d\d-\d\d) ", "$2-$1 ")

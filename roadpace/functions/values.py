@@ -1,45 +1,45 @@
-"""Lenient reading of text fields, and guards against NaN and the infinities."""
+"""Lenient reading of text fields, and guards against NaN and the infinities.
 
-import math
-import operator
-from collections.abc import Iterable
-from functools import reduce
+These take column names and are written as SQL. They are applied to a dozen columns at a time, and
+SQL reaches the JVM in one call where the Column API needs several for each operator.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A decimal in ASCII digits with optional sign, point, exponent and surrounding spaces. A plain cast
-# would also take "NaN", "inf", "1d" and hexadecimal floats.
-_DECIMAL = r"^ *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
+# Text of these characters alone is a decimal if it casts at all. Unguarded, the cast would also take
+# "NaN", "inf", "1d", hexadecimal floats and surrounding control characters.
+_DECIMAL_CHARACTERS = r"^[-+.0-9eE ]++\z"
 
 
-def is_present(text: Column) -> Column:
-    """True unless the text is null or empty; never null itself."""
-    return text.isNotNull() & (text != "")
+def is_present(*texts: str) -> Column:
+    """None of the texts is null or empty. Never null itself."""
+    return F.expr(" AND ".join(f"`{name}` IS NOT NULL AND `{name}` != ''" for name in texts))
 
 
-def null_if_empty(text: Column) -> Column:
-    return F.when(text != "", text)
+def null_if_empty(text: str) -> Column:
+    return F.expr(f"CASE WHEN `{text}` != '' THEN `{text}` END")
 
 
-def parse_number(text: Column) -> Column:
-    """The text as a finite double, or null."""
-    number = F.when(text.rlike(_DECIMAL), text.try_cast("double"))
-    return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
+def parse_number(text: str) -> Column:
+    """The text as a finite double, or null. It may have a sign, an exponent and surrounding spaces."""
+    number = f"CASE WHEN `{text}` RLIKE r'{_DECIMAL_CHARACTERS}' THEN try_cast(`{text}` AS DOUBLE) END"
+    return F.expr(f"nullif(nullif({number}, double('inf')), double('-inf'))")
 
 
-def is_finite(number: Column) -> Column:
-    """False for null, NaN and the infinities. Spark orders NaN above infinity."""
-    return number.isNotNull() & (number > -math.inf) & (number < math.inf)
+def is_finite(*numbers: str) -> Column:
+    """None of the numbers is null, NaN or infinite. Never null itself."""
+    return F.expr(" AND ".join(map(_finite, numbers)))
 
 
-def finite_or_null(number: Column) -> Column:
-    return F.when(is_finite(number), number)
+def any_finite(*numbers: str) -> Column:
+    return F.expr(" OR ".join(map(_finite, numbers)))
 
 
-def all_of(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.and_, conditions)
+def finite_or_null(number: str) -> Column:
+    return F.expr(f"CASE WHEN {_finite(number)} THEN `{number}` END")
 
 
-def any_of(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.or_, conditions)
+def _finite(number: str) -> str:
+    """Spark orders NaN above infinity, so two comparisons exclude all three."""
+    return f"(`{number}` IS NOT NULL AND `{number}` > double('-inf') AND `{number}` < double('inf'))"

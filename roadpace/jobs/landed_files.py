@@ -65,7 +65,7 @@ def ingest(
                 *source,
                 *TYPED_FIELDS,
                 congestion_flag().alias("congested"),
-                utc_date(F.col("event_time")).alias("event_date"),
+                utc_date("event_time").alias("event_date"),
             )
             accepted(good, batch)
             rejected(readings.where(F.col("status") != ACCEPTED).select(*source, "status", "line"), batch)
@@ -105,7 +105,7 @@ def _merge(readings: DataFrame, table_path: str) -> None:
         F.col(name) if name in readings.columns else F.lit(None).cast("long").alias(name)
         for name in (*LINE_KEY, "row_id")
     ]
-    changes = readings.select(utc_date(F.col("event_time")).alias("day"), *TYPED_FIELDS, *places)
+    changes = readings.select(utc_date("event_time").alias("day"), *TYPED_FIELDS, *places)
     MergeTable(readings.sparkSession, table_path).merge(changes, _newest_readings)
 
 
@@ -130,7 +130,7 @@ def backfill_scores(lines: DataFrame, model_path: str, table_path: str) -> DataF
     spark = lines.sparkSession
     scored = Model.load(spark, model_path).score(parse_readings(scan_lines(lines)))
     rows = scored.select(
-        *LINE_KEY, "id", "speed_kmh", "prediction", utc_date(F.col("event_time")).alias("event_date")
+        *LINE_KEY, "id", "speed_kmh", "prediction", utc_date("event_time").alias("event_date")
     )
     replace_partitions(rows, table_path, "event_date")
     return read_partitioned(spark, table_path, rows.schema)

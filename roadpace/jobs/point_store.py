@@ -64,7 +64,7 @@ def downsample(stored: DataFrame, table_path: str) -> DataFrame:
 
     The dates that the points cover are replaced; other dates are left alone.
     """
-    minutes = points.per_minute(stored).withColumn("day", utc_date(F.col("minute_start")))
+    minutes = points.per_minute(stored).withColumn("day", utc_date("minute_start"))
     replace_partitions(minutes, table_path, "day")
     return read_partitioned(stored.sparkSession, table_path, minutes.schema)
 
@@ -87,16 +87,11 @@ def _set_aside(writes: DataFrame, reason: Column, rejects_path: str) -> DataFram
 
 
 def _as_store_rows(rows: DataFrame, is_new: bool) -> DataFrame:
-    day = utc_date(F.col("point_time")).alias("day")
+    day = utc_date("point_time").alias("day")
     return rows.select(*POINT_KEY, *POINT_FIELDS, "writes", F.lit(is_new).alias("is_new"), day)
 
 
 def _overlay(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    keys = [*POINT_KEY, "day"]
-    both = stored.alias("stored").join(changes.alias("changed"), keys, "full")
-    return both.select(
-        *POINT_KEY,
-        *[F.coalesce(f"changed.{name}", f"stored.{name}").alias(name) for name in (*POINT_FIELDS, "writes")],
-        F.coalesce("stored.is_new", "changed.is_new").alias("is_new"),
-        "day",
-    )
+    both = stored.alias("stored").join(changes.alias("changed"), [*POINT_KEY, "day"], "full")
+    newest = [f"coalesce(changed.{name}, stored.{name}) AS {name}" for name in (*POINT_FIELDS, "writes")]
+    return both.selectExpr(*POINT_KEY, *newest, "coalesce(stored.is_new, changed.is_new) AS is_new", "day")

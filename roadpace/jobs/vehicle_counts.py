@@ -17,7 +17,7 @@ _SUMMARY = "cell_y int, cell_x int, readings long, sketch binary, day date"
 def save_daily_summaries(located: DataFrame, path: str) -> None:
     """Store a sketch of the ids in each cell and date, replacing the dates that the readings cover."""
     summaries = (
-        located.withColumns({**cell_columns(), "day": utc_date(F.col("event_time"))})
+        located.withColumns({**cell_columns(), "day": utc_date("event_time")})
         .groupBy(*CELL, "day")
         .agg(F.count("*").alias("readings"), F.theta_sketch_agg("id", _LOG2_SKETCH_SIZE).alias("sketch"))
     )

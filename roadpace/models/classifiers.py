@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadpace.models.features import CONGESTED
-from roadpace.models.moments import Moments, index_pairs, symmetric
+from roadpace.models.moments import Moments, array_of, index_pairs, symmetric
 from roadpace.models.regression import weighted_sum
 from roadpace.models.scaler import Scaler
 
@@ -157,15 +157,12 @@ class LogisticRegression:
 
 def _log_loss(design: DataFrame, weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
     """The mean log loss at these weights, with its gradient and Hessian, in one pass."""
-    x = [F.col(f"x{i}") for i in range(len(weights))]
-    margin, p, label = F.col("margin"), F.col("p"), F.col(CONGESTED)
-    scored = design.withColumn("margin", weighted_sum(0.0, weights.tolist(), x)).withColumn(
-        "p", _logistic(margin)
-    )
-    softplus = F.greatest(margin, F.lit(0.0)) + F.log1p(F.exp(-F.abs(margin)))
+    x = [f"x{i}" for i in range(len(weights))]
+    margin = weighted_sum(0.0, weights.tolist(), [F.col(name) for name in x])
+    scored = design.withColumn("margin", margin).withColumn("p", _logistic(F.col("margin")))
     loss, gradient, triangle = scored.agg(
-        F.avg(softplus - label * margin),
-        F.array(*[F.avg((p - label) * term) for term in x]),
-        F.array(*[F.avg(p * (1 - p) * x[i] * x[j]) for i, j in index_pairs(len(x))]),
+        F.expr(f"avg(greatest(margin, 0) + log1p(exp(-abs(margin))) - {CONGESTED} * margin)"),
+        array_of(f"avg((p - {CONGESTED}) * {name})" for name in x),
+        array_of(f"avg(p * (1 - p) * {x[i]} * {x[j]})" for i, j in index_pairs(len(x))),
     ).first()
     return loss, np.array(gradient), symmetric(triangle, len(x))

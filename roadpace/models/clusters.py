@@ -58,7 +58,7 @@ def _steady(centres: Sequence[Sequence[float]]) -> list[Position]:
 
 
 def _grid_centres(positions: DataFrame, k: int) -> list[Position]:
-    square = [grid_index(F.col(name), 1_000).alias(f"{name}_step") for name in ("latitude", "longitude")]
+    square = [grid_index(name, 1_000).alias(f"{name}_step") for name in ("latitude", "longitude")]
     squares = workspace.checkpoint(
         positions.groupBy(*square).agg(
             *[F.round(_weighted_mean(name), _DECIMALS).alias(name) for name in ("latitude", "longitude")],

@@ -14,7 +14,7 @@ from roadpace.functions.times import utc_hour
 from roadpace.models.dictionary import Dictionary
 from roadpace.models.features import HOURLY, SPEED, NothingToLearn
 from roadpace.models.model import Model, regression_from_moments
-from roadpace.models.moments import Moments, index_pairs, moment_columns
+from roadpace.models.moments import Moments, array_of, index_pairs, moment_columns
 from roadpace.models.regression import Penalty
 
 VARIABLES = (*HOURLY.names, SPEED)
@@ -24,57 +24,57 @@ _VARYING = ("latitude", "longitude", "hour", SPEED)
 
 def summarise(readings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row of moments per cohort, and per group of `by`."""
-    with_hour = readings.withColumn("hour", utc_hour(F.col("event_time")))
+    with_hour = readings.withColumn("hour", utc_hour("event_time"))
     return with_hour.groupBy(*by, "id", "type").agg(*moment_columns(_VARYING))
 
 
 def centre() -> Column:
     """An aggregate of cohorts: the overall means of the variables that vary within them."""
-    return F.array(*[F.sum(F.col("n") * F.col("mean")[i]) / F.sum("n") for i in range(len(_VARYING))])
+    return array_of(_average(_statistic("mean", name)) for name in _VARYING)
 
 
-def pooled_columns(around: Column) -> list[Column]:
+def pooled_columns() -> list[Column]:
     """Aggregates that turn indexed cohorts into the moments of `VARIABLES`.
 
-    Products are taken about the cohorts' `centre`, passed as `around`, so that large coordinates
-    do not cancel. The indices need no centre, as they start at 0.
+    Products are taken about the cohorts' column `centre`, so that large coordinates do not cancel.
+    The indices need no centre, as they start at 0.
     """
 
-    def of(array: str, name: str) -> Column:
-        return F.col(array)[_VARYING.index(name)] if name in _VARYING else F.col(name).cast("double")
+    def shift(name: str) -> str:
+        mean = _statistic("mean", name)
+        return f"({mean} - {_statistic('centre', name)})" if name in _VARYING else mean
 
-    def average(value: Column) -> Column:
-        return F.sum(F.col("n") * value) / F.sum("n")
+    def covariance(a: str, b: str) -> str:
+        product = f"{shift(a)} * {shift(b)}"
+        if a in _VARYING and b in _VARYING:
+            slot = index_pairs(len(_VARYING)).index((_VARYING.index(a), _VARYING.index(b)))
+            product += f" + covariance[{slot}]"
+        return f"{_average(product)} - {_average(shift(a))} * {_average(shift(b))}"
 
-    def within(a: str, b: str) -> Column:
-        if a not in _VARYING or b not in _VARYING:
-            return F.lit(0.0)
-        pair = (_VARYING.index(a), _VARYING.index(b))
-        return F.col("covariance")[index_pairs(len(_VARYING)).index(pair)]
-
-    shift = {
-        name: of("mean", name) - around[_VARYING.index(name)] if name in _VARYING else of("mean", name)
-        for name in VARIABLES
-    }
     pairs = [(VARIABLES[i], VARIABLES[j]) for i, j in index_pairs(len(VARIABLES))]
-    covariances = [
-        average(within(a, b) + shift[a] * shift[b]) - average(shift[a]) * average(shift[b])
-        for a, b in pairs
-    ]
     return [
         F.sum("n").alias("n"),
-        F.array(*[average(of("mean", name)) for name in VARIABLES]).alias("mean"),
-        F.array(*covariances).alias("covariance"),
-        F.array(*[F.min(of("minimum", name)) for name in VARIABLES]).alias("minimum"),
-        F.array(*[F.max(of("maximum", name)) for name in VARIABLES]).alias("maximum"),
+        array_of(_average(_statistic("mean", name)) for name in VARIABLES).alias("mean"),
+        array_of(covariance(a, b) for a, b in pairs).alias("covariance"),
+        array_of(f"min({_statistic('minimum', name)})" for name in VARIABLES).alias("minimum"),
+        array_of(f"max({_statistic('maximum', name)})" for name in VARIABLES).alias("maximum"),
     ]
 
 
+def _statistic(array: str, variable: str) -> str:
+    """A variable's entry in one of a cohort's arrays. An index is its own mean and extreme."""
+    return f"{array}[{_VARYING.index(variable)}]" if variable in _VARYING else f"double({variable})"
+
+
+def _average(value: str) -> str:
+    return f"(sum(n * ({value})) / sum(n))"
+
+
 def fit_hourly(cohorts: DataFrame, penalty: Penalty = Penalty()) -> Model:
     """The hourly speed model of all the readings that these stored cohorts summarise."""
     rows, means = cohorts.agg(F.sum("n"), centre()).first()
     if not rows:
         raise NothingToLearn("there are no complete readings")
     dictionary = Dictionary.learn(cohorts, HOURLY.categories, weight=F.col("n"))
-    pooled = dictionary.index(cohorts).agg(*pooled_columns(F.lit(means))).first()
+    pooled = dictionary.index(cohorts).withColumn("centre", F.lit(means)).agg(*pooled_columns()).first()
     return regression_from_moments(dictionary, Moments.from_row(VARIABLES, pooled), penalty)

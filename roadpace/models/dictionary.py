@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadpace import workspace
@@ -17,37 +17,30 @@ from roadpace.operators.lookup import Lookup, Size, measure
 from roadpace.operators.ordering import with_rank
 
 FIELDS = ("id", "timestamp", "type")
-TABLE_SCHEMA = "field string, label string, frequency long, label_index long"
 
-
-def label_of(field: str) -> Column:
-    """A typed reading's label in this field's dictionary."""
-    return second_label(F.col("event_time")) if field == "timestamp" else F.col(field)
+# An event second is counted and looked up by its number, `second`. Its label decides ties, and is
+# formatted once per distinct second instead of once per reading.
+TABLE_SCHEMA = "field string, label string, second long, frequency long, label_index long"
 
 
 def index_name(field: str) -> str:
     return f"{field}_num"
 
 
-def labels(fields: Sequence[str]) -> Column:
-    """A generator of one row `(field, label)` for each field of a reading."""
-    pairs = [F.struct(F.lit(name).alias("field"), label_of(name).alias("label")) for name in fields]
-    return F.inline(F.array(*pairs))
-
-
-def rank_labels(
-    readings: DataFrame, fields: Sequence[str], weight: Column, by: Sequence[str] = ()
-) -> DataFrame:
-    """Index each field's labels from 0, by falling frequency and then by code point.
-
-    With `by`, each group of readings gets dictionaries of its own.
-    """
-    frequencies = (
-        readings.select(*by, weight.alias("weight"), labels(fields))
-        .groupBy(*by, "field", "label")
+def count_labels(readings: DataFrame, fields: Sequence[str], weight: Column, by: Sequence[str] = ()) -> DataFrame:
+    """The `frequency` of each field's labels within each group of `by`."""
+    entries = ", ".join(
+        "struct('timestamp' AS field, string(NULL) AS label, unix_seconds(event_time) AS second)"
+        if field == "timestamp"
+        else f"struct('{field}' AS field, `{field}` AS label, bigint(NULL) AS second)"
+        for field in fields
+    )
+    return (
+        readings.select(*by, weight.alias("weight"), F.expr(f"inline(array({entries}))"))
+        .groupBy(*by, "field", "label", "second")
         .agg(F.sum("weight").alias("frequency"))
+        .withColumn("label", F.coalesce("label", second_label(F.timestamp_seconds("second"))))
     )
-    return with_rank(frequencies, [*by, "field"], [F.desc("frequency"), "label"], "label_index")
 
 
 @dataclass(frozen=True)
@@ -59,40 +52,56 @@ class Dictionary:
 
     @classmethod
     def learn(
-        cls, readings: DataFrame, fields: Sequence[str] = FIELDS, weight: Column | None = None
+        cls, readings: DataFrame, fields: Sequence[str] = FIELDS, weight: Column | None = None, by: Sequence[str] = ()
     ) -> Self:
-        """Count the labels of complete readings, each row standing for `weight` of them."""
+        """Index the labels of complete readings from 0, by falling frequency and then by code point.
+
+        Each row stands for `weight` readings. With `by`, the table holds separate dictionaries for
+        each group of readings.
+        """
+        spark = readings.sparkSession
         if not fields:
-            return cls(workspace.small_frame(readings.sparkSession, [], TABLE_SCHEMA), {})
-        ranked = rank_labels(readings, fields, F.lit(1) if weight is None else weight)
-        table = workspace.checkpoint(ranked)
-        measured = measure(table, "frequency", F.col("field"))
-        return cls(table, {field: measured.get(field, Size()) for field in fields})
+            return cls(workspace.small_frame(spark, [], TABLE_SCHEMA), {})
+        counts = workspace.checkpoint(count_labels(readings, fields, F.lit(1) if weight is None else weight, by))
+        measured = measure(counts, "frequency", F.col("field"))
+
+        groups, order = [*by, "field"], [F.desc("frequency"), "label"]
+        if all(size.fits_one_task(spark) for size in measured.values()):
+            position = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
+            ranked = counts.withColumn("label_index", position.cast("long") - 1)
+        else:
+            ranked = with_rank(counts, groups, order, "label_index")
+        return cls(workspace.checkpoint(ranked), {field: measured.get(field, Size()) for field in fields})
+
+    def look_up(self, readings: DataFrame, field: str, by: Sequence[str] = ()) -> DataFrame:
+        """Add `<field>_num` to a batch or stream; null for a label that is not in here."""
+        name = index_name(field)
+        stored, own = ("second", "unix_seconds(event_time)") if field == "timestamp" else ("label", field)
+        entries = self.table.where(f"field = '{field}'").selectExpr(
+            *by, f"{stored} AS _key", f"label_index AS {name}", "frequency"
+        )
+        lookup = Lookup(entries, [*by, "_key"], "frequency", self.sizes[field])
+        return lookup.join(readings.withColumn("_key", F.expr(own)), [name]).drop("_key")
 
     def index(self, readings: DataFrame) -> DataFrame:
-        """Add `<field>_num` to a batch or stream. An unknown label gets the dictionary's size."""
+        """Add every `<field>_num`. An unknown label gets its dictionary's size."""
         for field, size in self.sizes.items():
             name = index_name(field)
-            entries = self.table.where(F.col("field") == field).select(
-                F.col("label").alias("_label"), F.col("label_index").alias(name), "frequency"
-            )
-            labelled = readings.withColumn("_label", label_of(field))
-            found = Lookup(entries, ["_label"], "frequency", size).join(labelled, [name])
-            readings = found.withColumn(name, F.coalesce(name, F.lit(size.rows))).drop("_label")
+            readings = self.look_up(readings, field).withColumn(name, F.coalesce(name, F.lit(size.rows)))
         return readings
 
     def unseen(self, messages: DataFrame) -> DataFrame:
         """Per record date and field, the messages and distinct labels that are not in here."""
-        day = utc_date(F.col("record_time")).alias("record_date")
-        traffic = messages.select(day, labels(list(self.sizes))).groupBy("record_date", "field", "label")
-        matched = traffic.count().join(self.table, ["field", "label"], "left")
+        dated = messages.withColumn("record_date", utc_date("record_time"))
+        traffic = count_labels(dated, list(self.sizes), F.lit(1), by=["record_date"])
+        matched = traffic.join(self.table.select("field", "label", "label_index"), ["field", "label"], "left")
         unknown = F.col("label_index").isNull()
-        sizes = F.create_map(*[F.lit(x) for f, size in self.sizes.items() for x in (f, size.rows)])
+        sizes = F.create_map(*[F.lit(item) for field, size in self.sizes.items() for item in (field, size.rows)])
         return (
             matched.groupBy("record_date", "field")
             .agg(
-                F.sum("count").alias("messages"),
-                F.sum(F.when(unknown, F.col("count")).otherwise(0)).alias("unseen_messages"),
+                F.sum("frequency").alias("messages"),
+                F.sum(F.when(unknown, F.col("frequency")).otherwise(0)).alias("unseen_messages"),
                 F.count_if(unknown).alias("unseen_labels"),
             )
             .withColumn("dictionary_size", sizes[F.col("field")].cast("long"))

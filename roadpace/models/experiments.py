@@ -13,13 +13,13 @@ from roadpace.functions.aggregates import mae, rmse
 from roadpace.functions.geo import CELL, cell_columns
 from roadpace.functions.times import utc_date, utc_hour
 from roadpace.models import cohorts
-from roadpace.models.dictionary import index_name, rank_labels
+from roadpace.models.dictionary import Dictionary, index_name
 from roadpace.models.features import HOURLY, PER_SECOND, SPEED, Examples, FeatureSet, NothingToLearn
 from roadpace.models.metrics import confusion
 from roadpace.models.model import Model, fit_classifier, regression_from_moments
 from roadpace.models.moments import Moments, moment_columns, moments_by
 from roadpace.models.regression import LinearRegression, Penalty, fit_per_group, predict_with_slopes
-from roadpace.operators.lookup import Lookup, Size, measure
+from roadpace.operators.lookup import Lookup
 from roadpace.operators.readings import has, is_training, latest_per_instant, with_split
 from roadpace.operators.timeline import with_previous
 
@@ -112,7 +112,7 @@ def backtest(
     """
     rows = workspace.spool(
         readings.select(
-            utc_date(F.col("event_time")).alias("day"), "event_time", "id", "type", "latitude", "longitude", SPEED
+            utc_date("event_time").alias("day"), "event_time", "id", "type", "latitude", "longitude", SPEED
         )
     )
     daily = workspace.checkpoint(cohorts.summarise(rows, by=["day"]))
@@ -127,11 +127,11 @@ def backtest(
     training = Lookup.of(windows, ["day"], "train_rows").join(members, ["centre"]).where(has("centre"))
 
     dictionaries = _DailyDictionaries(training)
-    moments = dictionaries.index(training).groupBy("day").agg(*cohorts.pooled_columns(F.col("centre")))
+    moments = dictionaries.index(training).groupBy("day").agg(*cohorts.pooled_columns())
     models = Lookup.of(fit_per_group(moments, "day", cohorts.VARIABLES, penalty), ["day"], "train_rows")
 
     tested = models.join(
-        dictionaries.index(rows.withColumn("hour", utc_hour(F.col("event_time")))),
+        dictionaries.index(rows.withColumn("hour", utc_hour("event_time"))),
         ["train_rows", "label_mean", "intercept", "slopes"],
     )
     error = predict_with_slopes(HOURLY.names) - F.col(SPEED)
@@ -151,27 +151,21 @@ class _DailyDictionaries:
     """The id and type dictionaries of each date's training window, in one table."""
 
     def __init__(self, training_cohorts: DataFrame) -> None:
-        ranked = rank_labels(training_cohorts, HOURLY.categories, F.col("n"), by=["day"])
-        self._table = workspace.checkpoint(ranked)
-        self._measured = measure(self._table, "frequency", F.col("field"))
+        self._labels = Dictionary.learn(training_cohorts, HOURLY.categories, F.col("n"), by=["day"])
         counts = [F.count_if(F.col("field") == name).alias(f"{name}_size") for name in HOURLY.categories]
-        sizes = self._table.groupBy("day").agg(F.sum("frequency").alias("frequency"), *counts)
+        sizes = self._labels.table.groupBy("day").agg(F.sum("frequency").alias("frequency"), *counts)
         self._sizes = Lookup.of(sizes, ["day"], "frequency")
 
     def index(self, rows: DataFrame) -> DataFrame:
         rows = self._sizes.join(rows, [f"{field}_size" for field in HOURLY.categories])
         for field in HOURLY.categories:
             name = index_name(field)
-            entries = self._table.where(F.col("field") == field).select(
-                "day", F.col("label").alias(field), F.col("label_index").alias(name), "frequency"
-            )
-            lookup = Lookup(entries, ["day", field], "frequency", self._measured.get(field, Size()))
-            rows = lookup.join(rows, [name]).withColumn(name, F.coalesce(name, f"{field}_size"))
+            rows = self._labels.look_up(rows, field, by=["day"]).withColumn(name, F.coalesce(name, f"{field}_size"))
         return rows
 
 
 def with_split_and_hour(readings: DataFrame) -> DataFrame:
-    return with_split(readings).withColumn("hour", utc_hour(F.col("event_time")))
+    return with_split(readings).withColumn("hour", utc_hour("event_time"))
 
 
 def fit_per_type(readings: DataFrame, min_rows: int = 30, penalty: Penalty = Penalty()) -> DataFrame:

@@ -56,7 +56,7 @@ PLACE_TIME_TYPE = FeatureSet(("latitude", "longitude", "hour", "type_num"))
 
 def with_features(readings: DataFrame, dictionary: Dictionary) -> DataFrame:
     """Add the derived features. Training and serving both go through here, so they agree."""
-    return dictionary.index(readings.withColumn("hour", utc_hour(F.col("event_time"))))
+    return dictionary.index(readings.withColumn("hour", utc_hour("event_time")))
 
 
 @dataclass(frozen=True)

@@ -15,7 +15,7 @@ def regression_errors(predicted: DataFrame, label: str = SPEED) -> DataFrame:
         F.count("*").alias("n"),
         rmse(error).alias("rmse"),
         mae(error).alias("mae"),
-        F.when(varies(F.col(label)), 1 - unexplained).alias("r2"),
+        F.when(varies(label), 1 - unexplained).alias("r2"),
     )
 
 

@@ -31,19 +31,24 @@ def symmetric(triangle: Sequence[float], count: int) -> np.ndarray:
     return matrix
 
 
+def array_of(expressions: Iterable[str]) -> Column:
+    """An array of SQL expressions."""
+    return F.expr(f"array({', '.join(expressions)})")
+
+
 def moment_columns(variables: Sequence[str]) -> list[Column]:
     """The aggregates `n`, `mean`, `covariance` (of the population), `minimum` and `maximum`."""
-    values = [F.col(name).cast("double") for name in variables]
+    values = [f"double({name})" for name in variables]
     covariances = [
-        F.var_pop(values[i]) if i == j else F.covar_pop(values[i], values[j])
+        f"var_pop({values[i]})" if i == j else f"covar_pop({values[i]}, {values[j]})"
         for i, j in index_pairs(len(values))
     ]
     return [
         F.count("*").alias("n"),
-        F.array(*[F.sum(value) / F.count("*") for value in values]).alias("mean"),
-        F.array(*covariances).alias("covariance"),
-        F.array(*[F.min(value) for value in values]).alias("minimum"),
-        F.array(*[F.max(value) for value in values]).alias("maximum"),
+        array_of(f"sum({value}) / count(*)" for value in values).alias("mean"),
+        array_of(covariances).alias("covariance"),
+        array_of(f"min({value})" for value in values).alias("minimum"),
+        array_of(f"max({value})" for value in values).alias("maximum"),
     ]
 
 

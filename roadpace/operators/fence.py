@@ -14,5 +14,7 @@ def compute_once(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     a generator's output, so the columns pass through a generator of exactly one row. Filters on the
     other columns still reach the scan.
     """
-    others = [name for name in rows.columns if name not in columns]
-    return rows.select(*others, F.inline(F.array(F.struct(*columns)))).select(*rows.columns)
+    passing = [f"`{name}`" for name in rows.columns if name not in columns]
+    fenced = ", ".join(f"`{name}`" for name in columns)
+    generated = rows.selectExpr(*passing, f"inline(array(struct({fenced})))")
+    return generated.selectExpr(*[f"`{name}`" for name in rows.columns])

@@ -4,12 +4,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from roadpace import workspace
-from roadpace.functions.values import any_of
+from roadpace.operators.readings import has
 
 BROADCAST_LIMIT_SETTING = "spark.roadpace.broadcastLimitBytes"
 _DEFAULT_BROADCAST_LIMIT = 256 * 2**20
@@ -27,6 +27,10 @@ class Size:
     bytes: int = 0
     weight: int = 0
 
+    def fits_one_task(self, spark: SparkSession) -> bool:
+        """The table is small enough to be broadcast, or to be sorted in one piece."""
+        return self.bytes <= int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
+
 
 def measure(table: DataFrame, weight: str, by: Column) -> dict[object, Size]:
     """The size of each of the few parts of `table` that `by` tells apart."""
@@ -56,11 +60,9 @@ class Lookup:
         they settle, and rows without a key, are scattered while the others meet the table in a
         shuffle, so that no task receives a hot key's rows.
         """
-        setting = rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT))
         keys = list(self.keys)
-        if self.size.bytes <= int(setting):
-            joined = rows.join(F.broadcast(self.table.select(*keys, *values)), keys, "left")
-            return joined.select(*rows.columns, *values)
+        if self.size.fits_one_task(rows.sparkSession):
+            return rows.join(F.broadcast(self.table.select(*keys, *values)), keys, "left")
 
         hot = self.table.where(
             (F.col(self.weight) > self.size.weight / _MAX_HOT_KEYS)
@@ -68,18 +70,18 @@ class Lookup:
         ).select(*keys, F.struct(*values).alias("_hot"))
         key_hash = F.xxhash64(*keys)
         rest = self.table.select(*keys, key_hash.alias("_lane"), F.struct(*values).alias("_rest"))
-        settled = F.col("_hot").isNotNull() | any_of(F.col(key).isNull() for key in keys)
+        settled = F.col("_hot").isNotNull() | ~has(*keys)
         joined = (
             rows.join(F.broadcast(hot), keys, "left")
             .withColumn("_lane", F.when(settled, F.spark_partition_id()).otherwise(key_hash))
             .join(rest.hint("shuffle_hash"), [*keys, "_lane"], "left")
         )
         found = F.coalesce("_hot", "_rest")
-        return joined.select(*rows.columns, *[found[name].alias(name) for name in values])
+        return joined.withColumns({name: found[name] for name in values}).drop("_hot", "_lane", "_rest")
 
 
 def _row_bytes(table: DataFrame) -> Column:
     """A generous estimate for a row of scalars: a broadcast holds its key twice."""
     texts = [column.name for column in table.schema if isinstance(column.dataType, StringType)]
-    fixed = F.lit(32 + 16 * len(table.columns)).cast("long")
-    return sum((2 * F.coalesce(F.octet_length(name), F.lit(0)) for name in texts), fixed)
+    sizes = [f"{32 + 16 * len(table.columns)}L", *(f"2L * coalesce(octet_length(`{name}`), 0)" for name in texts)]
+    return F.expr(" + ".join(sizes))

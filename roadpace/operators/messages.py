@@ -31,13 +31,9 @@ def encode_messages(
     A missing field is sent as empty text. `timestamp` is the record time, read from the same clock.
     """
     clock = F.current_timestamp() if clock is None else clock
-    texts = [
-        F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name)
-        for name in (*READING_FIELDS, *extra_fields)
-    ]
-    return stamp_send_time(raw, clock).select(
-        clock.alias("timestamp"), F.to_json(F.struct(*texts, "ts")).cast("binary").alias("value")
-    )
+    texts = ", ".join(f"coalesce(string(`{name}`), '') AS `{name}`" for name in (*READING_FIELDS, *extra_fields))
+    body = F.expr(f"binary(to_json(struct({texts}, ts)))")
+    return stamp_send_time(raw, clock).select(clock.alias("timestamp"), body.alias("value"))
 
 
 def with_payload(messages: DataFrame, extra_fields: Sequence[str] = (), verbatim: bool = False) -> DataFrame:
@@ -63,24 +59,16 @@ def with_payload(messages: DataFrame, extra_fields: Sequence[str] = (), verbatim
         respelt = F.concat_ws("", body["id"], body["type"]).rlike(r"\.|Infinity")
         parsed = parsed.withColumn("parts", F.when(respelt, exact).otherwise(F.col("parts")))
 
-    whole = (F.size("parts") == 2) & (F.get("parts", 1)["_end"] == _END_MARKER)
-    return (
-        compute_once(parsed, ["parts"])
-        .withColumn("payload", F.when(whole, body))
-        .drop("parts")
-        .withColumnRenamed("timestamp", "record_time")
-    )
+    whole = F.expr(f"size(parts) = 2 AND get(parts, 1)._end = '{_END_MARKER}'")
+    opened = parsed.withColumn("payload", F.when(whole, body)).drop("parts")
+    return compute_once(opened, ["payload"]).withColumnRenamed("timestamp", "record_time")
 
 
 def decode_messages(messages: DataFrame, extra_fields: Sequence[str] = (), verbatim: bool = False) -> DataFrame:
     """The payload's text fields beside the envelope, and whether the body was `well_formed`."""
-    payload = F.col("payload")
-    lifted = {name: payload[name] for name in (*READING_FIELDS, *extra_fields)}
-    return (
-        with_payload(messages, extra_fields, verbatim)
-        .withColumns({"well_formed": payload.isNotNull(), **lifted})
-        .drop("payload")
-    )
+    lifted = [f"payload.`{name}` AS `{name}`" for name in (*READING_FIELDS, *extra_fields)]
+    bodies = with_payload(messages, extra_fields, verbatim)
+    return bodies.selectExpr("*", "payload IS NOT NULL AS well_formed", *lifted).drop("payload")
 
 
 def message_readings(messages: DataFrame) -> DataFrame:

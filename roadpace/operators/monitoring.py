@@ -19,7 +19,7 @@ def prediction_error() -> Column:
 
 def comparable(points: DataFrame) -> DataFrame:
     """The points that have both a finite speed and a finite prediction."""
-    return points.where(is_finite(F.col("speed_kmh")) & is_finite(F.col("prediction")))
+    return points.where(is_finite("speed_kmh", "prediction"))
 
 
 def error_rollup(points: DataFrame) -> DataFrame:
@@ -30,7 +30,7 @@ def error_rollup(points: DataFrame) -> DataFrame:
     error = prediction_error()
     finest = (
         comparable(points)
-        .groupBy(utc_date(F.col("point_time")).alias("day"), finite_or_null(F.col("type")).alias("type"))
+        .groupBy(utc_date("point_time").alias("day"), finite_or_null("type").alias("type"))
         .agg(
             F.count("*").alias("points"),
             F.sum(error).alias("signed"),
@@ -71,7 +71,7 @@ def worst_vehicles(points: DataFrame, k: int = 10, min_points: int = 20) -> Data
     """Each day's `k` vehicles with the largest MAE, among those with enough points that day."""
     vehicles = (
         comparable(points)
-        .groupBy(utc_date(F.col("point_time")).alias("day"), "vehicle")
+        .groupBy(utc_date("point_time").alias("day"), "vehicle")
         .agg(F.count("*").alias("points"), mae(prediction_error()).alias("mae"))
         .where(F.col("points") >= min_points)
     )

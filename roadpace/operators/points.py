@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from roadpace.functions.geo import is_located
 from roadpace.functions.times import micros_between, period_start
-from roadpace.functions.values import any_of, finite_or_null, is_finite, is_present, parse_number
+from roadpace.functions.values import any_finite, finite_or_null, is_finite, is_present, parse_number
 from roadpace.operators.timeline import with_previous
 from roadpace.schemas import MESSAGE_KEY, POINT_FIELDS, POINT_KEY, TOPIC
 
@@ -35,8 +35,8 @@ def to_points(scored: DataFrame, point_time: Column | None = None) -> DataFrame:
             "vehicle": F.col("id"),
             "point_time": F.col("event_time") if point_time is None else point_time,
             "timestamp": F.unix_millis("event_time") / 1_000,
-            "id": parse_number(F.col("id")),
-            "type": parse_number(F.col("type")),
+            "id": parse_number("id"),
+            "type": parse_number("type"),
         }
     )
 
@@ -63,9 +63,9 @@ def mark_overwritten(stamped: DataFrame) -> DataFrame:
 def store_rejection() -> Column:
     """Why the store cannot take a write, or null if it can."""
     return (
-        F.when(~is_present(F.col("vehicle")), "no_vehicle")
+        F.when(~is_present("vehicle"), "no_vehicle")
         .when(F.col("point_time").isNull(), "no_time")
-        .when(~any_of(is_finite(F.col(name)) for name in POINT_FIELDS), "no_field")
+        .when(~any_finite(*POINT_FIELDS), "no_field")
     )
 
 
@@ -78,25 +78,24 @@ def line_rejection() -> Column:
 def with_lines(points: DataFrame, measurement: str = TOPIC) -> DataFrame:
     """Add `line` and its parts `series`, `field_names` and `time_ms` to acceptable points.
 
-    Fields that are null or not finite are left out; the others read back as the same double.
+    Fields that are not finite become null and are left out; the others read back as the same double.
     """
     name = re.sub(r"[, ]", r"\\\g<0>", measurement)
     tag = re.sub(_ESCAPED_IN_TAG, r"\\\g<0>", measurement)
     vehicle = F.regexp_replace("vehicle", _ESCAPED_IN_TAG, r"\\$0")
-    finite = {field: is_finite(F.col(field)) for field in POINT_FIELDS}
-    assignments = [
-        F.when(usable, F.concat(F.lit(f"{field}="), F.col(field).cast("string")))
-        for field, usable in finite.items()
-    ]
-    return points.withColumns(
-        {
-            "series": F.concat(F.lit(f"{name},measure={tag},vehicle="), vehicle),
-            "field_names": F.concat_ws(",", *[F.when(usable, field) for field, usable in finite.items()]),
-            "time_ms": F.unix_millis("point_time"),
-        }
-    ).withColumn(
-        "line", F.concat_ws(" ", "series", F.concat_ws(",", *assignments), F.col("time_ms").cast("string"))
-    )
+    names = ", ".join(f"nvl2(`{field}`, '{field}', NULL)" for field in POINT_FIELDS)
+    assignments = ", ".join(f"concat('{field}=', string(`{field}`))" for field in POINT_FIELDS)
+    parts = {
+        "series": F.concat(F.lit(f"{name},measure={tag},vehicle="), vehicle),
+        "field_names": F.expr(f"concat_ws(',', {names})"),
+        "time_ms": F.unix_millis("point_time"),
+    }
+    line = F.expr(f"concat_ws(' ', series, concat_ws(',', {assignments}), string(time_ms))")
+    return _finite_fields(points).withColumns(parts).withColumn("line", line)
+
+
+def _finite_fields(points: DataFrame) -> DataFrame:
+    return points.withColumns({name: finite_or_null(name) for name in POINT_FIELDS})
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -108,30 +107,26 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         F.timestamp_millis(tail[1].cast("long")).alias("point_time"),
         F.str_to_map(tail[0], F.lit(","), F.lit("=")).alias("fields"),
     )
-    return parts.select(
-        *POINT_KEY, *[F.col("fields")[name].cast("double").alias(name) for name in POINT_FIELDS]
-    )
+    return parts.selectExpr(*POINT_KEY, *[f"double(fields['{name}']) AS `{name}`" for name in POINT_FIELDS])
 
 
 def fold_writes(accepted: DataFrame) -> DataFrame:
     """One row per point with each field's last finite value and the number of `writes`."""
-    last_values = [
-        F.max_by(name, F.when(is_finite(F.col(name)), F.col("write_id"))).alias(name)
-        for name in POINT_FIELDS
-    ]
-    return accepted.groupBy(*POINT_KEY).agg(*last_values, F.count_distinct("write_id").alias("writes"))
+    last_values = [F.expr(f"max_by(`{name}`, nvl2(`{name}`, write_id, NULL)) AS `{name}`") for name in POINT_FIELDS]
+    writes = F.count_distinct("write_id").alias("writes")
+    return _finite_fields(accepted).groupBy(*POINT_KEY).agg(*last_values, writes)
 
 
 def per_minute(points: DataFrame) -> DataFrame:
     """Each vehicle's minutes: their speeds and predictions, and the last plausible position."""
-    speed = finite_or_null(F.col("speed_kmh"))
+    speed = finite_or_null("speed_kmh")
     located_at = F.when(is_located(), F.col("point_time"))
-    minute = period_start(F.col("point_time"), 60).alias("minute_start")
+    minute = period_start("point_time", 60).alias("minute_start")
     return points.groupBy("vehicle", minute).agg(
         F.count("*").alias("points"),
         F.avg(speed).alias("mean_speed"),
         F.max(speed).alias("max_speed"),
-        F.avg(finite_or_null(F.col("prediction"))).alias("mean_prediction"),
+        F.avg(finite_or_null("prediction")).alias("mean_prediction"),
         F.max_by("latitude", located_at).alias("last_latitude"),
         F.max_by("longitude", located_at).alias("last_longitude"),
     )
@@ -142,7 +137,7 @@ def resample_speed(points: DataFrame, step_seconds: int = 10, max_gap_seconds: i
 
     Every point supplies the grid times after its predecessor, up to and including its own.
     """
-    speeds = points.where(is_finite(F.col("speed_kmh"))).select(*POINT_KEY, "speed_kmh")
+    speeds = points.where(is_finite("speed_kmh")).select(*POINT_KEY, "speed_kmh")
     paired = with_previous(speeds, "vehicle", "point_time", ["speed_kmh"], max_gap_seconds)
 
     step = step_seconds * 1_000_000
@@ -153,7 +148,7 @@ def resample_speed(points: DataFrame, step_seconds: int = 10, max_gap_seconds: i
     gridded = paired.withColumn("grid", F.explode(grid)).withColumn("grid_time", F.timestamp_micros("grid"))
 
     between = F.col("grid_time") < time
-    progress = micros_between(previous["point_time"], F.col("grid_time")) / micros_between(
+    progress = micros_between(previous["point_time"], "grid_time") / micros_between(
         previous["point_time"], time
     )
     blended = previous["speed_kmh"] + (F.col("speed_kmh") - previous["speed_kmh"]) * progress

@@ -9,54 +9,41 @@ from roadpace import workspace
 from roadpace.functions.aggregates import varies
 from roadpace.functions.geo import great_circle_metres
 from roadpace.functions.times import millis_between, parse_time
-from roadpace.functions.values import any_of, is_present, parse_number
+from roadpace.functions.values import is_present, null_if_empty, parse_number
 from roadpace.operators.fence import compute_once
 from roadpace.operators.ordering import value_positions, with_running_max
 from roadpace.operators.readings import has, latest_per_instant
 from roadpace.operators.timeline import with_previous
-from roadpace.schemas import MEASURES, READING_FIELDS
+from roadpace.schemas import READING_FIELDS
 
 _OFFSETS_PER_BLOCK = 2**20
 
 
 def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, mean, sample deviation and range of numeric columns, as numbers and in one pass."""
-    summaries = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.count(name).alias("n"),
-            F.avg(name).alias("mean"),
-            F.stddev_samp(name).alias("stddev"),
-            F.min(name).cast("double").alias("minimum"),
-            F.max(name).cast("double").alias("maximum"),
-        )
+    summaries = ", ".join(
+        f"struct('{name}' AS column_name, count({name}) AS n, avg({name}) AS mean, stddev_samp({name}) AS stddev, "
+        f"double(min({name})) AS minimum, double(max({name})) AS maximum)"
         for name in columns
-    ]
-    return rows.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
+    )
+    return rows.agg(F.expr(f"array({summaries}) AS summaries")).select(F.inline("summaries"))
 
 
 def field_quality(raw: DataFrame) -> DataFrame:
     """For each of the ten text fields, how many values are missing, unparsable and valid."""
-    parsers = {"timestamp": parse_time, **dict.fromkeys(MEASURES, parse_number)}
-    counts = []
-    for name in READING_FIELDS:
-        text = F.col(name)
-        present = F.count_if(is_present(text))
-        valid = F.count(parsers[name](text)) if name in parsers else present
-        counts.append(
-            F.struct(
-                F.lit(name).alias("field"),
-                (F.count("*") - present).alias("n_missing"),
-                (present - valid).alias("n_invalid"),
-                valid.alias("n_valid"),
-            )
-        )
-    return raw.agg(F.array(*counts).alias("fields")).select(F.inline("fields"))
+    parsers = {"timestamp": parse_time, "id": null_if_empty, "type": null_if_empty}
+    parsed = raw.withColumns({f"{name}_value": parsers.get(name, parse_number)(name) for name in READING_FIELDS})
+    counts = ", ".join(
+        f"struct('{name}' AS field, count_if(`{name}` != '') AS n_present, count({name}_value) AS n_valid)"
+        for name in READING_FIELDS
+    )
+    fields = parsed.agg(F.count("*").alias("n"), F.expr(f"array({counts}) AS fields")).select("n", F.inline("fields"))
+    return fields.selectExpr("field", "n - n_present AS n_missing", "n_present - n_valid AS n_invalid", "n_valid")
 
 
 def fold_copies(readings: DataFrame) -> DataFrame:
     """One reading per vehicle and instant, with its `copies` and whether they are `conflicting`."""
-    disagree = any_of(varies(F.col(name)) for name in ("type", "latitude", "longitude", "speed_kmh"))
+    disagree = varies("type", "latitude", "longitude", "speed_kmh")
     return latest_per_instant(
         readings, ["speed_kmh"], F.count("*").alias("copies"), disagree.alias("conflicting")
     )
@@ -66,8 +53,8 @@ def reconcile(raw_history: DataFrame, decoded_messages: DataFrame) -> DataFrame:
     """Per vehicle, the instants known only to the history, only to the topic, or to both."""
 
     def instants(raw: DataFrame, in_topic: bool) -> DataFrame:
-        timed = raw.where(is_present(F.col("id"))).select(
-            "id", parse_time(F.col("timestamp")).alias("event_time"), F.lit(in_topic).alias("in_topic")
+        timed = raw.where(is_present("id")).select(
+            "id", parse_time("timestamp").alias("event_time"), F.lit(in_topic).alias("in_topic")
         )
         return compute_once(timed, ["event_time"]).where(has("event_time"))
 
@@ -99,7 +86,7 @@ def audit_partitions(messages: DataFrame) -> DataFrame:
         {"previous_offset": "topic_offset", "latest_time": "timestamp"},
     )
     behind = F.col("timestamp") < F.col("latest_time")
-    disorder = F.when(behind, millis_between(F.col("timestamp"), F.col("latest_time"))).otherwise(0)
+    disorder = F.when(behind, millis_between("timestamp", "latest_time")).otherwise(0)
     return followed.groupBy("topic_partition").agg(
         F.count("*").alias("messages"),
         F.min(offset).alias("first_offset"),
@@ -134,10 +121,11 @@ def drift(
     passed = (quantiles_reached("through") - quantiles_reached("before")).cast("int")
     cuts = positions.select("feature", F.explode(F.array_repeat("value", passed))).collect()
 
-    bin_number = F.lit(None).cast("int")
-    for name in features:
-        below = [(F.col("value") > cut).cast("int") for feature, cut in cuts if feature == name]
-        bin_number = F.when(F.col("feature") == name, sum(below, F.lit(0))).otherwise(bin_number)
+    cuts_below = {name: "0" for name in features}
+    for feature, cut in cuts:
+        cuts_below[feature] += f" + int(value > double('{cut!r}'))"
+    branches = " ".join(f"WHEN '{name}' THEN {count}" for name, count in cuts_below.items())
+    bin_number = F.expr(f"CASE feature {branches} END")
 
     layout = "feature string, bin int, history_rows long, live_rows long"
     every_bin = [(name, number, 0, 0) for name in features for number in range(bins) if cuts]
@@ -167,7 +155,7 @@ def motion_faults(
         latest_per_instant(located, kept), "id", "event_time", ["row_id", *kept], max_gap_seconds
     )
     previous = F.col("previous")
-    gap_ms = millis_between(previous["event_time"], F.col("event_time"))
+    gap_ms = millis_between(previous["event_time"], "event_time")
     metres = great_circle_metres(
         previous["latitude"], previous["longitude"], F.col("latitude"), F.col("longitude")
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from roadpace.functions.geo import is_located
 from roadpace.functions.times import parse_time
-from roadpace.functions.values import all_of, is_present, null_if_empty, parse_number
+from roadpace.functions.values import is_present, null_if_empty, parse_number
 from roadpace.operators.fence import compute_once
 from roadpace.schemas import CONGESTED_BELOW_KMH, MEASURES, READING_FIELDS
 
@@ -31,20 +31,21 @@ def parse_readings(raw: DataFrame) -> DataFrame:
     """
     typed = raw.withColumns(
         {
-            "all_fields": all_of(is_present(F.col(name)) for name in READING_FIELDS),
-            "event_time": parse_time(F.col("timestamp")),
-            "id": null_if_empty(F.col("id")),
-            "type": null_if_empty(F.col("type")),
-            **{name: parse_number(F.col(name)) for name in _REQUIRED_MEASURES},
+            "all_fields": is_present(*READING_FIELDS),
+            "event_time": parse_time("timestamp"),
+            "id": null_if_empty("id"),
+            "type": null_if_empty("type"),
+            **{name: parse_number(name) for name in _REQUIRED_MEASURES},
         }
     ).drop("timestamp")
     return compute_once(typed, ["event_time", *_REQUIRED_MEASURES]).withColumns(
-        {name: parse_number(F.col(name)) for name in MEASURES if name not in _REQUIRED_MEASURES}
+        {name: parse_number(name) for name in MEASURES if name not in _REQUIRED_MEASURES}
     )
 
 
 def has(*columns: str) -> Column:
-    return all_of(F.col(name).isNotNull() for name in columns)
+    """None of the columns is null."""
+    return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in columns))
 
 
 def is_complete() -> Column:
@@ -84,9 +85,8 @@ def with_split(
 
     Unlike a random split, a row's side depends on neither partitioning nor the other rows.
     """
-    digest = F.md5(F.concat(F.lit(f"{seed}:"), F.col(key).cast("string")))
-    bucket = (F.conv(F.substring(digest, 1, 8), 16, 10).cast("long") % 100).cast("int")
-    split = F.when(F.col("bucket") < train_percent, "train").otherwise("test")
+    bucket = F.expr(f"int(bigint(conv(substring(md5(concat('{seed}:', `{key}`)), 1, 8), 16, 10)) % 100)")
+    split = F.expr(f"IF(bucket < {train_percent}, 'train', 'test')")
     return rows.withColumn("bucket", bucket).withColumn("split", split)
 
 

@@ -22,7 +22,7 @@ def with_previous(
     Rows near the end of an hour also visit the next one to serve as predecessors there. The result
     keeps the hour as `block` and stays partitioned by it, which `sum_runs` builds on.
     """
-    own_block = period_number(F.col(time), HOUR)
+    own_block = period_number(time, HOUR)
     last_block = F.floor((F.unix_seconds(time) + max_gap_seconds) / HOUR)
     visiting = rows.withColumn("block", F.explode(F.sequence(own_block, last_block)))
     timeline = Window.partitionBy(key, "block").orderBy(time)

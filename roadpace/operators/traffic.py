@@ -25,7 +25,7 @@ _OUTSIZED_KMH = 1e4
 
 
 def with_cell_hour(readings: DataFrame) -> DataFrame:
-    return readings.withColumns({**cell_columns(), "hour_of_day": utc_hour(F.col("event_time"))})
+    return readings.withColumns({**cell_columns(), "hour_of_day": utc_hour("event_time")})
 
 
 def congestion_map(located: DataFrame) -> DataFrame:
@@ -56,7 +56,7 @@ def hotspots(located: DataFrame, k: int = 10) -> DataFrame:
     """Each day's `k` cells in which the most vehicles met congestion."""
     cells = (
         located.where(is_congested())
-        .withColumns({"day": utc_date(F.col("event_time")), **cell_columns()})
+        .withColumns({"day": utc_date("event_time"), **cell_columns()})
         .groupBy("day", *CELL)
         .agg(F.count_distinct("id").alias("vehicles"), F.count("*").alias("readings"))
     )
@@ -66,7 +66,7 @@ def hotspots(located: DataFrame, k: int = 10) -> DataFrame:
 
 def speed_quantiles(readings: DataFrame) -> DataFrame:
     """Slow, typical and fast speed per type and hour of day, from a mergeable quantile sketch."""
-    grouped = readings.groupBy("type", utc_hour(F.col("event_time")).alias("hour_of_day")).agg(
+    grouped = readings.groupBy("type", utc_hour("event_time").alias("hour_of_day")).agg(
         F.count("*").alias("n"),
         F.percentile_approx("speed_kmh", [0.15, 0.5, 0.85], accuracy=1_000).alias("quantiles"),
     )
@@ -97,7 +97,7 @@ def trips(located: DataFrame, max_gap_seconds: int = 300) -> DataFrame:
     leg_metres = great_circle_metres(
         previous["latitude"], previous["longitude"], F.col("latitude"), F.col("longitude")
     )
-    leg_ms = millis_between(previous["event_time"], F.col("event_time"))
+    leg_ms = millis_between(previous["event_time"], "event_time")
     runs = sum_runs(
         timeline,
         "id",
@@ -168,9 +168,9 @@ def jams(located: DataFrame, slot_seconds: int = 300) -> DataFrame:
     """
     visits = workspace.spool(
         located.groupBy(
-            period_number(F.col("event_time"), slot_seconds).alias("slot"),
-            grid_index(F.col("latitude"), 1_000).alias("grid_y"),
-            grid_index(F.col("longitude"), 1_000).alias("grid_x"),
+            period_number("event_time", slot_seconds).alias("slot"),
+            grid_index("latitude", 1_000).alias("grid_y"),
+            grid_index("longitude", 1_000).alias("grid_x"),
             "id",
         ).agg(F.count("*").alias("readings"), F.count_if(is_congested()).alias("congested"))
     )

@@ -34,7 +34,7 @@ def _reloaded(spark: SparkSession, model: Model) -> Model:
 
 def category_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn and save the dictionaries of id, event second and type: labels ranked by frequency."""
-    return _reloaded(spark, Model(_dictionary(spark, data_dir))).dictionary.table
+    return _reloaded(spark, Model(_dictionary(spark, data_dir))).dictionary.table.drop("second")
 
 
 def index_categories(spark: SparkSession, data_dir: str) -> DataFrame:

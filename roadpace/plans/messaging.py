@@ -63,7 +63,7 @@ def topic_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each body is one JSON object, and its ten fields as text, null where missing."""
     decoded = messages.decode_messages(topic_messages(spark, data_dir), verbatim=True)
-    fields = [null_if_empty(F.col(name)).alias(name) for name in READING_FIELDS]
+    fields = [null_if_empty(name).alias(name) for name in READING_FIELDS]
     return decoded.select(*MESSAGE_KEY, "well_formed", *fields)
 
 
@@ -76,7 +76,7 @@ def flatten_payload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def record_datetime(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message's record time as UTC text, to the second."""
-    return topic_messages(spark, data_dir).select(*MESSAGE_KEY, utc_text(F.col("timestamp")).alias("datetime"))
+    return topic_messages(spark, data_dir).select(*MESSAGE_KEY, utc_text("timestamp").alias("datetime"))
 
 
 def topic_source(spark: SparkSession, data_dir: str) -> DataFrame:

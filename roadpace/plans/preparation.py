@@ -68,7 +68,7 @@ def prepare_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_readings(observations(spark, data_dir)).select(
         "row_id",
         "event_time",
-        second_label(F.col("event_time")).alias("event_second"),
+        second_label("event_time").alias("event_second"),
         "id",
         "type",
         *MEASURES,

@@ -45,7 +45,7 @@ def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.drift(
         located_readings(observations(spark, data_dir)),
         located_readings(decode_messages(topic_messages(spark, data_dir))),
-        features | {"hour": utc_hour(F.col("event_time"))},
+        features | {"hour": utc_hour("event_time")},
     )
 
 

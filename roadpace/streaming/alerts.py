@@ -50,7 +50,7 @@ def start_spells(messages: DataFrame, path: str, run: Run, lateness: str | None
 
 def read_alerts(spark: SparkSession, path: str) -> DataFrame:
     """The spells that have lasted long enough for an alert, ongoing ones included."""
-    duration = micros_between(F.col("start_time"), F.col("end_time"))
+    duration = micros_between("start_time", "end_time")
     return MergeTable(spark, path).read().where(duration >= MIN_ALERT_SECONDS * 1_000_000).drop("day")
 
 
@@ -58,7 +58,7 @@ def _pieces(instants: DataFrame) -> DataFrame:
     """Readings within one period of the longest gap always chain, so they can be folded at once."""
     spans = instants.select(
         "id",
-        period_number(F.col("event_time"), MAX_GAP_SECONDS).alias("part"),
+        period_number("event_time", MAX_GAP_SECONDS).alias("part"),
         F.col("event_time").alias("start_time"),
         F.col("event_time").alias("end_time"),
         F.col("is_new").cast("long").alias("readings"),
@@ -71,7 +71,7 @@ def _join_overlapping(spans: DataFrame) -> DataFrame:
     """Join each vehicle's spans that come within the gap. It has at most two of them per minute."""
     timeline = Window.partitionBy("id").orderBy("start_time", "end_time")
     reached = F.max("end_time").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
-    apart = micros_between(reached, F.col("start_time")) > MAX_GAP_SECONDS * 1_000_000
+    apart = micros_between(reached, "start_time") > MAX_GAP_SECONDS * 1_000_000
     numbered = spans.withColumn("apart", apart).withColumn("part", F.count_if("apart").over(timeline))
     return _fold(numbered)
 
@@ -83,4 +83,4 @@ def _fold(spans: DataFrame) -> DataFrame:
         F.sum("readings").alias("readings"),
         F.min("min_speed").alias("min_speed"),
     )
-    return folded.drop("part").withColumn("day", utc_date(F.col("end_time")))
+    return folded.drop("part").withColumn("day", utc_date("end_time"))

@@ -30,7 +30,7 @@ _TRACKED_SENDERS = 2_000
 
 
 def is_timely() -> Column:
-    lag = micros_between(F.col("event_time"), F.col("record_time"))
+    lag = micros_between("event_time", "record_time")
     return F.abs(lag) <= CLOCK_TOLERANCE_SECONDS * 1_000_000
 
 
@@ -101,7 +101,7 @@ def start_error_monitor(
 
 def start_lag_monitor(messages: DataFrame, path: str, run: Run, lateness: str | None = None) -> StreamingQuery:
     """How long readings take to reach the topic, per hour, with quantiles from a bounded sketch."""
-    lag = millis_between(F.col("event_time"), F.col("record_time"))
+    lag = millis_between("event_time", "record_time")
     timed = message_readings(messages).where(has("event_time"))
     hours = (
         with_lateness(timed, "record_time", lateness)
@@ -118,7 +118,7 @@ def start_lag_monitor(messages: DataFrame, path: str, run: Run, lateness: str |
 
 def start_vehicle_state(messages: DataFrame, path: str, run: Run) -> StreamingQuery:
     """Each vehicle's latest plausible reading. A late or replayed one never replaces a newer one."""
-    ahead = micros_between(F.col("record_time"), F.col("event_time"))
+    ahead = micros_between("record_time", "event_time")
     usable = is_scorable() & is_located() & (ahead <= CLOCK_TOLERANCE_SECONDS * 1_000_000)
     shown = ("type", "latitude", "longitude", "speed_kmh")
     latest = F.max(F.struct("event_time", "record_time", *MESSAGE_KEY, *shown)).alias("latest")
@@ -140,7 +140,7 @@ def start_top_senders(messages: DataFrame, path: str, run: Run, min_share: float
     The state is one frequent-items sketch of fixed size, whose counts are off by less than a
     thousandth of the total. So the default reports every id above 1% and none below 0.5%.
     """
-    senders = decode_messages(messages).where(is_present(F.col("id")))
+    senders = decode_messages(messages).where(is_present("id"))
     sketch = F.expr(f"approx_top_k(id, {_TRACKED_SENDERS}, {_TRACKED_SENDERS})")
     running = senders.agg(sketch.alias("top"), F.count("*").alias("total"))
 

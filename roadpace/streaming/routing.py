@@ -19,13 +19,13 @@ READING_IDENTITY = ("id", "event_time", "type", "latitude", "longitude", "speed_
 
 
 def record_date() -> Column:
-    return utc_date(F.col("record_time")).alias("record_date")
+    return utc_date("record_time").alias("record_date")
 
 
 def decoded(messages: DataFrame) -> DataFrame:
     """Every message as a typed reading, with its record time as an instant and as UTC text."""
     return message_readings(messages).select(
-        *MESSAGE_KEY, "record_time", utc_text(F.col("record_time")).alias("datetime"), *TYPED_FIELDS
+        *MESSAGE_KEY, "record_time", utc_text("record_time").alias("datetime"), *TYPED_FIELDS
     )
 
 
@@ -53,7 +53,7 @@ def start_archive(messages: DataFrame, archive_path: str, rejects_path: str, run
     )
 
     def typed(rows: DataFrame) -> DataFrame:
-        event_date = utc_date(F.col("event_time")).alias("event_date")
+        event_date = utc_date("event_time").alias("event_date")
         return rows.where("complete").select(*MESSAGE_KEY, "record_time", *TYPED_FIELDS, event_date)
 
     def raw(rows: DataFrame) -> DataFrame:

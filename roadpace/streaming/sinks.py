@@ -92,7 +92,7 @@ class PointTable:
 
     def __call__(self, scored: DataFrame, batch: Batch) -> None:
         changes = points.to_points(scored).select(
-            *POINT_KEY, utc_date(F.col("point_time")).alias("day"), "record_time", *MESSAGE_KEY, *POINT_FIELDS
+            *POINT_KEY, utc_date("point_time").alias("day"), "record_time", *MESSAGE_KEY, *POINT_FIELDS
         )
         MergeTable(scored.sparkSession, self.path).merge(changes, _latest_points)
 

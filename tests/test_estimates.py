@@ -42,7 +42,7 @@ def test_speed_quantiles_are_within_a_percent_of_their_rank(spark, supplied, odd
     for folder in (supplied, odd_dir):
         readings = complete_readings(observations(spark, folder))
         speeds = defaultdict(list)
-        for kind, hour, speed in readings.select("type", utc_hour(F.col("event_time")), "speed_kmh").collect():
+        for kind, hour, speed in readings.select("type", utc_hour("event_time"), "speed_kmh").collect():
             speeds[kind, hour].append(speed)
         rows = traffic.speed_quantiles_approx(spark, folder).collect()
         assert {(row.type, row.hour_of_day): row.n for row in rows} == {key: len(v) for key, v in speeds.items()}
@@ -53,7 +53,7 @@ def test_speed_quantiles_are_within_a_percent_of_their_rank(spark, supplied, odd
 
 def test_small_counts_of_vehicles_and_labels_are_exact(spark, odd_dir):
     readings = located_readings(observations(spark, odd_dir)).withColumns(cell_columns())
-    periods = F.explode(F.array(utc_date(F.col("event_time")).cast("string"), F.lit("all")))
+    periods = F.explode(F.array(utc_date("event_time").cast("string"), F.lit("all")))
     exact = readings.withColumn("period", periods).groupBy("cell_y", "cell_x", "period")
     exact = exact.agg(F.count("*"), F.count_distinct("id"))
     assert sorted(traffic.distinct_vehicles_approx(spark, odd_dir).collect()) == sorted(exact.collect())

@@ -45,7 +45,7 @@ def by_row(rows, column):
 
 
 def test_indices_are_those_of_string_indexer(history):
-    readings = complete_readings(history).withColumn("timestamp", second_label(F.col("event_time")))
+    readings = complete_readings(history).withColumn("timestamp", second_label("event_time"))
     fields = ["id", "timestamp", "type"]
     # StringIndexer breaks ties by UTF-16 code unit, which differs from code point order for emoji.
     readings = readings.where(F.col("id") != "🚐")
