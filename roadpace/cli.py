@@ -12,7 +12,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpace.jobs import landed_files, point_store, replay, training, vehicle_counts
+from roadpace.jobs import landed_files, point_store, promotion, replay, training, vehicle_counts
 from roadpace.models.features import HOURLY, PER_SECOND
 from roadpace.models.model import CLASSIFIERS
 from roadpace.models.regression import Penalty
@@ -21,7 +21,7 @@ from roadpace.plans.catalog import named_queries
 from roadpace.schemas import TOPIC
 from roadpace.sources import csv_files, tables
 from roadpace.sources.receivers import FolderReceiver, InfluxReceiver, Receiver
-from roadpace.sources.topics import STARTS, Topic, open_topic
+from roadpace.sources.topics import STARTS, FolderTopic, Topic, open_topic
 from roadpace.streaming import alerts, dashboards, routing
 from roadpace.streaming.refresh import DailyRefresh
 from roadpace.streaming.runner import Run
@@ -101,6 +101,19 @@ def train_speed(spark: SparkSession, args: Namespace) -> None:
     _print(training.train_speed(_history(spark, args), args.model, features, penalty).model.report)
 
 
+@_command(*_HISTORY, _MODEL)
+def train_speed_forest(spark: SparkSession, args: Namespace) -> None:
+    """Train and save a random forest of speed, and print its report."""
+    _print(training.train_speed_forest(_history(spark, args), args.model).model.report)
+
+
+@_command(*_HISTORY, _MODEL, _required("--messages", "folder of the topic's records"))
+def promote(spark: SparkSession, args: Namespace) -> None:
+    """Retrain on the history and the topic, and replace the speed model if that wins on the last day."""
+    trial = promotion.retrain_and_promote(_history(spark, args), FolderTopic(args.messages).read(spark), args.model)
+    _print([vars(contestant) for contestant in trial])
+
+
 @_command(*_HISTORY, _MODEL, _optional("--method", "classifier", choices=CLASSIFIERS, default="multinomial"))
 def train_congestion(spark: SparkSession, args: Namespace) -> None:
     """Train and save a congestion classifier, and print its report."""
@@ -189,6 +202,13 @@ def dashboard(spark: SparkSession, args: Namespace) -> None:
     _DASHBOARDS[args.table](_messages(spark, args), args.output, _run(args), args.lateness).awaitTermination()
 
 
+@_command(*_STREAM, *_HISTORY, _OUTPUT, _LATENESS)
+def slowdowns(spark: SparkSession, args: Namespace) -> None:
+    """Keep a table of each cell's live speed, marked where it is far below the usual."""
+    messages, history = _messages(spark, args), _history(spark, args)
+    dashboards.start_slowdowns(messages, history, args.output, _run(args), args.lateness).awaitTermination()
+
+
 @_command(*_STREAM, _MODEL, _OUTPUT, _LATENESS)
 def monitor_error(spark: SparkSession, args: Namespace) -> None:
     """Keep a table of a saved speed model's hourly error on the topic."""
@@ -332,6 +352,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = SparkSession.getActiveSession() or (
         SparkSession.builder.appName("roadpace")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )
     args.command(spark, args)

@@ -4,6 +4,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EARTH_RADIUS_M = 6_371_000
+
+# Positions further apart than this allows, 252 km/h, are a fault of the tracker.
+MAX_METRES_PER_SECOND = 70
+
 CELL = ("cell_y", "cell_x")
 
 

@@ -2,20 +2,19 @@
 
 import logging
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpace.functions.times import utc_date
 from roadpace.operators import points
 from roadpace.schemas import POINT_FIELDS, POINT_KEY, TOPIC
+from roadpace.sources import files
 from roadpace.sources.merge_table import MergeTable
-from roadpace.sources.receivers import Delivered, DeliveryPolicy, Receiver, deliver
+from roadpace.sources.receivers import Delivered, DeliveryPolicy, FolderReceiver, Receiver, deliver
 from roadpace.sources.tables import read_partitioned, replace_partitions
 
 log = logging.getLogger(__name__)
 
-_WRITE_IDS_PER_PARTITION = 2**32
-
 
 def export_lines(writes: DataFrame, lines_path: str, rejects_path: str, measurement: str = TOPIC) -> DataFrame:
     """Write each acceptable queued write once as a line of text, into a folder that is new.
@@ -40,6 +39,12 @@ def deliver_writes(
     return delivered
 
 
+def received_points(spark: SparkSession, inbox: FolderReceiver) -> DataFrame:
+    """The distinct points in the requests that a folder took. Like the store, it takes no note of repeats."""
+    files.make_folder(spark, inbox.path)
+    return points.parse_lines(spark.read.text(inbox.path).toDF("line")).distinct()
+
+
 def create_store(stored: DataFrame, store_path: str) -> None:
     """Start a store table from existing points. A store that is there already is left as it is."""
     store = MergeTable(stored.sparkSession, store_path)
@@ -76,13 +81,9 @@ def _lines(writes: DataFrame, rejects_path: str, measurement: str) -> DataFrame:
 
 def _set_aside(writes: DataFrame, reason: Column, rejects_path: str) -> DataFrame:
     """Keep the rejected writes with their reason, each once however often this runs; return the rest."""
-    rejected = (
-        writes.withColumn("reason", reason)
-        .where(F.col("reason").isNotNull())
-        .dropDuplicates(["write_id"])
-        .withColumn("id_range", F.floor(F.col("write_id") / _WRITE_IDS_PER_PARTITION))
-    )
-    MergeTable(writes.sparkSession, rejects_path, "id_range").upsert(rejected, ["write_id"])
+    rejected = writes.withColumn("reason", reason).where("reason IS NOT NULL").dropDuplicates(["write_id"])
+    known = read_partitioned(writes.sparkSession, rejects_path, "write_id long")
+    rejected.join(known, "write_id", "left_anti").write.mode("append").parquet(rejects_path)
     return writes.where(reason.isNull())
 
 

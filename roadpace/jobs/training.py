@@ -16,7 +16,7 @@ from roadpace.models.features import (
     FeatureSet,
 )
 from roadpace.models.metrics import confusion, regression_errors
-from roadpace.models.model import Model, fit_classifier, fit_regression
+from roadpace.models.model import Model, fit_classifier, fit_regression, fit_speed_forest
 from roadpace.models.regression import Penalty
 from roadpace.models.trees import Trees
 from roadpace.operators.quality import describe
@@ -65,6 +65,21 @@ def train_speed(
     return _saved(model, examples, model_path)
 
 
+def train_speed_forest(history: DataFrame, model_path: str, features: FeatureSet = PLACE_TIME_TYPE) -> Training:
+    """Fit a random forest of speed and make it current at `model_path`, for the same scorer to serve.
+
+    The report holds RMSE, MAE and R² for both sides of the split, and each feature's importance.
+    """
+    features.check_label(SPEED)
+    examples = Examples.from_history(history, features).spooled()
+    model = fit_speed_forest(examples)
+    model = model.with_report(
+        errors=_keyed(regression_errors(model.predict(examples.rows))),
+        importances=model.predictor.importances(features.names),
+    )
+    return _saved(model, examples, model_path)
+
+
 def train_congestion(
     history: DataFrame, model_path: str, method: str = "multinomial", features: FeatureSet | None = None
 ) -> Training:

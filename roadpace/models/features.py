@@ -4,7 +4,6 @@ from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from roadpace import workspace
 from roadpace.functions.times import utc_hour

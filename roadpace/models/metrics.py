@@ -7,11 +7,11 @@ from roadpace.functions.aggregates import mae, rmse, share, varies
 from roadpace.models.features import CONGESTED, SPEED
 
 
-def regression_errors(predicted: DataFrame, label: str = SPEED) -> DataFrame:
-    """RMSE, MAE and R² for each split. R² is null where the labels are all equal."""
+def regression_errors(predicted: DataFrame, label: str = SPEED, by: str = "split") -> DataFrame:
+    """RMSE, MAE and R² for each value of `by`. R² is null where the labels are all equal."""
     error = F.col("prediction") - F.col(label)
     unexplained = F.try_divide(F.avg(error * error), F.var_pop(label))
-    return predicted.groupBy("split").agg(
+    return predicted.groupBy(by).agg(
         F.count("*").alias("n"),
         rmse(error).alias("rmse"),
         mae(error).alias("mae"),

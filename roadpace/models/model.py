@@ -122,6 +122,13 @@ def fit_regression(examples: Examples, penalty: Penalty = Penalty(), label: str
     return regression_from_moments(examples.dictionary, training_moments(examples, label), penalty)
 
 
+def fit_speed_forest(examples: Examples) -> Model:
+    """Fit a random forest of speed, which can follow roads and rush hours where a line cannot."""
+    examples.features.check_label(SPEED)
+    scaler = Scaler.of(training_moments(examples))
+    return Model(examples.dictionary, scaler, Trees.fit_forest(examples.training, scaler, SPEED), SPEED)
+
+
 def fit_classifier(examples: Examples, method: str) -> Model:
     """Fit one of the `CLASSIFIERS` of congestion on the training rows."""
     if method not in CLASSIFIERS:

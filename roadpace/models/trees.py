@@ -1,7 +1,7 @@
-"""Tree models of congestion, trained and applied by MLlib.
+"""Tree models of congestion and of speed, trained and applied by MLlib.
 
-They are regression trees on the 0/1 label. That splits like the Gini index does, and a leaf's value
-is its congested fraction; MLlib's classification trees would merge leaves that favour one class.
+All are regression trees. On the 0/1 label of congestion they split like the Gini index does, and a
+leaf's value is its congested fraction; classification trees would merge leaves that favour one class.
 """
 
 import math
@@ -23,7 +23,7 @@ from roadpace.models.scaler import Scaler
 
 _ROWS_PER_PARTITION = 50_000
 _MAX_PARTITIONS = 100_000
-_COMMON = {"featuresCol": "_vector", "labelCol": CONGESTED, "predictionCol": "_share", "seed": 42}
+_COMMON = {"featuresCol": "_vector", "seed": 42}
 
 
 @dataclass(frozen=True)
@@ -35,13 +35,15 @@ class Trees:
     @classmethod
     def fit_tree(cls, training: DataFrame, scaler: Scaler, depth: int = 5) -> Self:
         """One tree, small enough to read. Its predictions also name their `leaf`."""
-        tree = DecisionTreeRegressor(maxDepth=depth, maxBins=128, leafCol="leaf", **_COMMON)
+        tree = DecisionTreeRegressor(maxDepth=depth, maxBins=128, leafCol="leaf", labelCol=CONGESTED, **_COMMON)
         return cls._fit(tree, training, scaler)
 
     @classmethod
-    def fit_forest(cls, training: DataFrame, scaler: Scaler, trees: int = 20, depth: int = 8) -> Self:
+    def fit_forest(
+        cls, training: DataFrame, scaler: Scaler, label: str = CONGESTED, trees: int = 20, depth: int = 8
+    ) -> Self:
         forest = RandomForestRegressor(
-            numTrees=trees, maxDepth=depth, maxBins=64, featureSubsetStrategy="sqrt", **_COMMON
+            numTrees=trees, maxDepth=depth, maxBins=64, featureSubsetStrategy="sqrt", labelCol=label, **_COMMON
         )
         return cls._fit(forest, training, scaler)
 
@@ -53,7 +55,7 @@ class Trees:
         # independent of how the input is stored, and of tasks that are run again.
         partitions = min(math.ceil(scaler.n / _ROWS_PER_PARTITION), _MAX_PARTITIONS)
         laid_out = (
-            training.select("row_id", CONGESTED, *scaler.features)
+            training.select("row_id", learner.getLabelCol(), *scaler.features)
             .repartition(partitions, "row_id")
             .sortWithinPartitions("row_id")
         )
@@ -62,7 +64,9 @@ class Trees:
             return cls(Pipeline(stages=[assembler, learner]).fit(laid_out))
 
     def predict(self, rows: DataFrame, scaler: Scaler) -> DataFrame:
-        scored = with_decision(self.pipeline.transform(rows), F.col("_share")).drop("_vector", "_share")
+        scored = self.pipeline.transform(rows).drop("_vector")
+        if self.pipeline.stages[-1].getLabelCol() == CONGESTED:
+            scored = with_decision(scored, F.col("prediction"))
         return scored.withColumn("leaf", F.col("leaf").cast("int")) if "leaf" in scored.columns else scored
 
     def importances(self, features: Sequence[str]) -> dict[str, float]:

@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def compute_once(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 
 from roadpace import workspace
 from roadpace.functions.aggregates import varies
-from roadpace.functions.geo import great_circle_metres
 from roadpace.functions.times import millis_between, parse_time
 from roadpace.functions.values import is_present, null_if_empty, parse_number
 from roadpace.operators.fence import compute_once
 from roadpace.operators.ordering import value_positions, with_running_max
 from roadpace.operators.readings import has, latest_per_instant
-from roadpace.operators.timeline import with_previous
+from roadpace.operators.traffic import legs
 from roadpace.schemas import READING_FIELDS
 
 _OFFSETS_PER_BLOCK = 2**20
@@ -146,27 +145,17 @@ def drift(
     )
 
 
-def motion_faults(
-    located: DataFrame, max_gap_seconds: int = 300, max_metres_per_second: float = 70
-) -> DataFrame:
+def motion_faults(located: DataFrame) -> DataFrame:
     """Readings that contradict their vehicle's previous one, one row per reading and fault."""
-    kept = ["latitude", "longitude", "odometer"]
-    paired = with_previous(
-        latest_per_instant(located, kept), "id", "event_time", ["row_id", *kept], max_gap_seconds
-    )
-    previous = F.col("previous")
-    gap_ms = millis_between(previous["event_time"], "event_time")
-    metres = great_circle_metres(
-        previous["latitude"], previous["longitude"], F.col("latitude"), F.col("longitude")
-    )
     faults = F.array(
-        F.when(metres > max_metres_per_second * gap_ms / 1_000, "position_jump"),
-        F.when(F.col("odometer") < previous["odometer"], "odometer_back"),
+        F.when(F.col("jumped"), "position_jump"),
+        F.when(F.col("odometer") < F.col("previous.odometer"), "odometer_back"),
     )
-    return paired.select(
+    checked = legs(located, ["odometer"]).select(
         "row_id",
         F.explode(faults).alias("fault"),
         "id",
-        previous["row_id"].alias("previous_row_id"),
-        gap_ms.alias("gap_ms"),
-    ).where(has("fault"))
+        F.col("previous.row_id").alias("previous_row_id"),
+        F.col("leg_ms").alias("gap_ms"),
+    )
+    return checked.where(has("fault"))

@@ -1,5 +1,6 @@
-"""What the readings say about traffic: maps, episodes, trips, surroundings and jams."""
+"""What the readings say about traffic: maps, episodes, trips, driving style, surroundings and jams."""
 
+from collections.abc import Mapping, Sequence
 from itertools import product
 
 from pyspark.sql import Column, DataFrame
@@ -7,8 +8,8 @@ from pyspark.sql import functions as F
 
 from roadpace import workspace
 from roadpace.functions.aggregates import share
-from roadpace.functions.geo import CELL, cell_columns, great_circle_metres, grid_index
-from roadpace.functions.times import millis_between, period_number, utc_date, utc_hour
+from roadpace.functions.geo import CELL, MAX_METRES_PER_SECOND, cell_columns, great_circle_metres, grid_index
+from roadpace.functions.times import micros_between, millis_between, period_number, utc_date, utc_hour
 from roadpace.operators.components import connected_components
 from roadpace.operators.lookup import Lookup
 from roadpace.operators.ordering import top_per_group
@@ -89,30 +90,71 @@ def episodes(readings: DataFrame, max_gap_seconds: int = 60) -> DataFrame:
     return runs.select("id", "start_time", "end_time", "readings", _mean_speed())
 
 
-def trips(located: DataFrame, max_gap_seconds: int = 300) -> DataFrame:
-    """Each vehicle's trips, split at long silences, with distance and time spent in congestion."""
-    kept = ["latitude", "longitude", "speed_kmh"]
-    timeline = with_previous(latest_per_instant(located, kept), "id", "event_time", kept, max_gap_seconds)
-    previous = F.col("previous")
-    leg_metres = great_circle_metres(
-        previous["latitude"], previous["longitude"], F.col("latitude"), F.col("longitude")
+def legs(located: DataFrame, columns: Sequence[str] = (), max_gap_seconds: int = 300) -> DataFrame:
+    """One reading per vehicle and instant, with the leg that led to it from the `previous` one.
+
+    `leg_metres` and `leg_ms` measure that leg, and `jumped` says that no vehicle could have driven
+    it. All are null for a reading that follows a longer silence, and so begins a trip.
+    """
+    kept = ["latitude", "longitude", *columns]
+    timeline = with_previous(latest_per_instant(located, kept), "id", "event_time", ["row_id", *kept], max_gap_seconds)
+    ends = map(F.col, ("previous.latitude", "previous.longitude", "latitude", "longitude"))
+    measured = timeline.withColumns(
+        {"leg_metres": great_circle_metres(*ends), "leg_ms": millis_between("previous.event_time", "event_time")}
     )
-    leg_ms = millis_between(previous["event_time"], "event_time")
-    runs = sum_runs(
-        timeline,
-        "id",
-        "event_time",
-        continues=previous.isNotNull(),
-        sums={
-            "readings": F.lit(1),
-            "speed_sum": F.col("speed_kmh"),
-            "metres": F.coalesce(leg_metres, F.lit(0.0)),
-            "congested_ms": F.when(previous["speed_kmh"] < CONGESTED_BELOW_KMH, leg_ms).otherwise(0),
-        },
+    return measured.withColumn("jumped", F.col("leg_metres") > MAX_METRES_PER_SECOND * F.col("leg_ms") / 1_000)
+
+
+def trips(located: DataFrame) -> DataFrame:
+    """Each vehicle's trips, split at long silences, with distance and time spent in congestion."""
+    congested_ms = F.when(F.col("previous.speed_kmh") < CONGESTED_BELOW_KMH, F.col("leg_ms")).otherwise(0)
+    runs = _sum_trips(legs(located, ["speed_kmh"]), {"speed_sum": F.col("speed_kmh"), "congested_ms": congested_ms})
+    return runs.select("id", "start_time", "end_time", "readings", _mean_speed(), "metres", "congested_ms")
+
+
+def trip_flows(located: DataFrame) -> DataFrame:
+    """An origin-destination matrix of the trips with more than one reading, between map cells.
+
+    A trip's ends need no join: its first cell is the only one without a predecessor, and its last
+    is the first plus all the steps between cells.
+    """
+    ends = {}
+    for axis, degrees in (("y", "latitude"), ("x", "longitude")):
+        cell, before = F.floor(F.col(degrees) * 100), F.floor(F.col(f"previous.{degrees}") * 100)
+        ends[f"from_{axis}"] = F.when(before.isNull(), cell)
+        ends[f"to_{axis}"] = cell - F.coalesce(before, F.lit(0))
+    moving = _sum_trips(legs(located), ends).where("readings > 1")
+    return moving.groupBy(*[F.col(name).cast("int") for name in ("from_y", "from_x", "to_y", "to_x")]).agg(
+        F.count("*").alias("trips"),
+        F.count_distinct("id").alias("vehicles"),
+        F.avg("metres").alias("mean_metres"),
+        F.avg(micros_between("start_time", "end_time") / 1e6).alias("mean_seconds"),
     )
-    return runs.select(
-        "id", "start_time", "end_time", "readings", _mean_speed(), "metres", "congested_ms"
+
+
+def harsh_driving(located: DataFrame, limit: float = 2.0) -> DataFrame:
+    """Per vehicle and day, how often it braked or sped up by `limit` m/s² or more, and per 100 km.
+
+    Consecutive harsh readings are one event. Position jumps add nothing to the distance.
+    """
+
+    def onsets(sign: int) -> Column:
+        harsh, before = (sign * F.col(name) >= limit for name in ("acceleration", "previous.acceleration"))
+        return F.count_if(harsh & ~F.coalesce(before, F.lit(False)))
+
+    days = legs(located, ["acceleration"]).groupBy("id", utc_date("event_time").alias("day"))
+    counted = days.agg(
+        F.count("*").alias("readings"),
+        F.sum(F.when(~F.col("jumped"), F.col("leg_metres") / 1_000).otherwise(0)).alias("km"),
+        onsets(-1).alias("harsh_brakes"),
+        onsets(1).alias("harsh_starts"),
     )
+    return counted.withColumn("per_100_km", F.expr("try_divide(100 * (harsh_brakes + harsh_starts), km)"))
+
+
+def _sum_trips(trip_legs: DataFrame, sums: Mapping[str, Column]) -> DataFrame:
+    totals = {"readings": F.lit(1), "metres": F.coalesce("leg_metres", F.lit(0.0)), **sums}
+    return sum_runs(trip_legs, "id", "event_time", F.col("previous").isNotNull(), totals)
 
 
 def _mean_speed() -> Column:

@@ -4,6 +4,7 @@ import functools
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from roadpace import workspace
 from roadpace.models.features import Examples, FeatureSet, NothingToLearn
@@ -64,7 +65,7 @@ def saved_model(spark: SparkSession, data_dir: str, features: FeatureSet, classi
     return path
 
 
-def empty_without_model(schema: str) -> Callable[[Query], Query]:
+def empty_without_model(schema: StructType | str) -> Callable[[Query], Query]:
     """Make a query give no rows, with these columns, when its history has nothing to train on."""
 
     def decorate(query: Query) -> Query:

@@ -9,17 +9,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roadpace import workspace
 from roadpace.functions.geo import is_located
+from roadpace.jobs.point_store import received_points
 from roadpace.jobs.replay import replay_and_score
 from roadpace.models.features import HOURLY, PER_SECOND
 from roadpace.models.model import Model
 from roadpace.plans.dataset import empty_without_model, message_stream, observations, saved_model, stream_through
-from roadpace.schemas import MEASURES, MESSAGE_KEY
+from roadpace.schemas import MEASURES, MESSAGE_KEY, POINTS
 from roadpace.sources.merge_table import MergeTable
+from roadpace.sources.receivers import FolderReceiver
 from roadpace.sources.tables import read_snapshot
 from roadpace.streaming import alerts, dashboards, routing
 from roadpace.streaming.refresh import DailyRefresh
 from roadpace.streaming.scoring import score_messages, start_scoring
-from roadpace.streaming.sinks import LineFiles, RowTable
+from roadpace.streaming.sinks import LineFiles, RowTable, StoreDelivery
 
 _KEY = "topic_partition long, topic_offset long"
 _MEASURES = ", ".join(f"{name} double" for name in MEASURES)
@@ -45,6 +47,16 @@ def score_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.read(spark)
 
 
+@empty_without_model(POINTS)
+def stream_store_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the topic, send the points to the store, for which a folder stands in, and read them there."""
+    model_path = saved_model(spark, data_dir, HOURLY)
+    stream, run, folder = message_stream(spark, data_dir)
+    inbox = FolderReceiver(f"{folder}/inbox")
+    start_scoring(stream, model_path, [StoreDelivery(inbox, f"{folder}/rejected")], run).awaitTermination()
+    return received_points(spark, inbox)
+
+
 @empty_without_model("row_id long, id string, event_time timestamp, speed_kmh double, prediction double")
 def replay_and_score_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole system on the history: train, publish, score the stream and write points."""
@@ -97,6 +109,11 @@ def stream_speed_vs_usual(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_through(spark, data_dir, partial(routing.against_usual, history=observations(spark, data_dir)))
 
 
+def stream_cell_slowdowns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cell's live speed every ten minutes, marked where it falls below half of the usual."""
+    return _final_table(spark, data_dir, partial(dashboards.start_slowdowns, history=observations(spark, data_dir)))
+
+
 def stream_window_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fleet's speed and congestion in two-second windows."""
     return _final_table(spark, data_dir, dashboards.start_fleet_speed)

@@ -10,16 +10,9 @@ from roadpace.operators.messages import message_readings
 from roadpace.operators.readings import is_scorable
 from roadpace.plans.dataset import point_writes, stored_points, topic_messages
 from roadpace.schemas import MESSAGE_KEY
-from roadpace.sources import files
 from roadpace.sources.receivers import DeliveryPolicy, FolderReceiver, LossyReceiver, deliver
 
 
-def _received_points(spark: SparkSession, inbox: FolderReceiver) -> DataFrame:
-    """The distinct points in a folder's requests. Like the store, it takes no note of repeats."""
-    files.make_folder(spark, inbox.path)
-    return points.parse_lines(spark.read.text(inbox.path).toDF("line")).distinct()
-
-
 def stamp_write_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """What stamping points with the write clock would cost: one series keeps one per second.
 
@@ -43,7 +36,7 @@ def influx_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the stored points to another store, for which a folder stands in, and read them there."""
     inbox = FolderReceiver(workspace.new_folder(spark, "inbox"))
     deliver(points.with_lines(stored_points(spark, data_dir).where(points.line_rejection().isNull())), inbox)
-    return _received_points(spark, inbox)
+    return point_store.received_points(spark, inbox)
 
 
 def point_delivery_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +45,7 @@ def point_delivery_job(spark: SparkSession, data_dir: str) -> DataFrame:
     inbox = FolderReceiver(f"{folder}/inbox")
     policy = DeliveryPolicy(first_pause_seconds=0.01)
     point_store.deliver_writes(point_writes(spark, data_dir), LossyReceiver(inbox), f"{folder}/rejected", policy)
-    return _received_points(spark, inbox)
+    return point_store.received_points(spark, inbox)
 
 
 def point_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

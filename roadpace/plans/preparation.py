@@ -1,7 +1,6 @@
 """From raw text to a history fit for training, with each step open to inspection."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from roadpace import workspace
 from roadpace.functions.times import second_label, utc_text
@@ -46,9 +45,8 @@ def parse_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def format_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event time in UTC to the second, as a dictionary label and as sortable text."""
-    time = F.col("event_time")
     return parse_readings(observations(spark, data_dir)).select(
-        "row_id", second_label(time).alias("event_second"), utc_text(time).alias("datetime")
+        "row_id", second_label("event_time").alias("event_second"), utc_text("event_time").alias("datetime")
     )
 
 

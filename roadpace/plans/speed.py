@@ -1,11 +1,13 @@
 """Training, inspecting and comparing the models of speed."""
 
+from dataclasses import astuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpace import workspace
-from roadpace.jobs import landed_files, training
-from roadpace.models import experiments
+from roadpace.jobs import landed_files, promotion, training
+from roadpace.models import experiments, intervals
 from roadpace.models.dictionary import index_name
 from roadpace.models.features import HOURLY, PER_SECOND, Examples, FeatureSet
 from roadpace.models.metrics import regression_errors
@@ -20,6 +22,11 @@ _PREDICTIONS = "row_id long, speed_kmh double, prediction double"
 _TERMS = "term string, coefficient double"
 _SAVED_PARTS = "feature string, slot int, dictionary_size long, stddev double, weight double, intercept double"
 _TUNING = "strength double, mix double, cv_rmse double, best boolean"
+_INTERVALS = "row_id long, type string, speed_kmh double, prediction double, lower_kmh double, upper_kmh double"
+_TRIAL = "model string, train_rows long, trial_rows long, rmse double, mae double, serving boolean"
+
+# Of the test side's buckets 80 to 99, those below this calibrate the prediction intervals.
+_CALIBRATION_BELOW = 90
 
 
 def _held_out(spark: SparkSession, data_dir: str, features: FeatureSet) -> DataFrame:
@@ -39,6 +46,32 @@ def train_speed_hourly_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _held_out(spark, data_dir, HOURLY)
 
 
+@empty_without_model(_PREDICTIONS)
+def speed_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and save a forest of speed on place, hour and type, and predict each held-out row."""
+    trained = training.train_speed_forest(observations(spark, data_dir), workspace.new_folder(spark, "model"))
+    return trained.held_out_predictions().select("row_id", "speed_kmh", "prediction")
+
+
+@empty_without_model(_INTERVALS)
+def speed_prediction_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bounds that hold nine speeds in ten: half of the test rows calibrate them, by type, for the rest."""
+    examples = Examples.from_history(observations(spark, data_dir), HOURLY).spooled("bucket", "type")
+    predicted = fit_regression(examples).predict(examples.test)
+    calibrates = F.col("bucket") < _CALIBRATION_BELOW
+    margins = intervals.error_margins(predicted.where(calibrates), "type")
+    bounded = intervals.with_interval(predicted.where(~calibrates), margins)
+    return bounded.select("row_id", "type", "speed_kmh", "prediction", "lower_kmh", "upper_kmh")
+
+
+@empty_without_model(_TRIAL)
+def model_promotion_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retrain with the topic's earlier days, and replace the saved model if that wins on the last day."""
+    model_path = saved_model(spark, data_dir, HOURLY)
+    trial = promotion.retrain_and_promote(observations(spark, data_dir), topic_messages(spark, data_dir), model_path)
+    return workspace.small_frame(spark, map(astuple, trial), _TRIAL)
+
+
 @empty_without_model(_TERMS)
 def speed_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The intercept and the weights on the scaled features, as read back from the saved model."""

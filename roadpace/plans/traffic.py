@@ -30,6 +30,16 @@ def vehicle_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.trips(located_readings(observations(spark, data_dir)))
 
 
+def trip_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many trips lead from each cell to each other, how far they go and how long they take."""
+    return traffic.trip_flows(located_readings(observations(spark, data_dir)))
+
+
+def harsh_driving_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vehicle's hard brakes and fast starts per day, and per 100 km driven."""
+    return traffic.harsh_driving(located_readings(observations(spark, data_dir)))
+
+
 def nearby_traffic_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each reading, how other vehicles fared in its cell during the half hour before."""
     return traffic.nearby_speed(located_readings(observations(spark, data_dir)))

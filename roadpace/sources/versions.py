@@ -2,10 +2,12 @@
 
 Data goes to a fresh subfolder of `data/`, and a numbered JSON file in `commits/` then makes it
 current. A job that stops midway commits nothing, and a reader keeps the version it opened. Nothing
-is deleted here. A folder takes one writer at a time; a second one fails at its commit.
+is deleted here, and the commit files must be kept. A folder takes one writer at a time; a second one
+fails at its commit.
 """
 
 import uuid
+from bisect import bisect_left
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -20,10 +22,9 @@ class Versions:
         self._spark = spark
         self._commits = f"{path}/commits"
         self.data = f"{path}/data"
-        names = files.list_names(spark, self._commits)
-        self.number = int(names[-1].removesuffix(".json")) if names else 0
+        self.number = self._last_commit()
         self.current: dict[str, Any] | None = (
-            files.read_json(spark, self._commit_path(self.number)) if names else None
+            files.read_json(spark, self._commit_path(self.number)) if self.number else None
         )
 
     def new_write(self) -> str:
@@ -40,6 +41,17 @@ class Versions:
         self.number += 1
         self.current = manifest
 
+    def _last_commit(self) -> int:
+        """A stream commits thousands of times a day. The numbers have no gaps, so none need be listed."""
+
+        def is_free(number: int) -> bool:
+            return not files.exists(self._spark, self._commit_path(number))
+
+        free = 1
+        while not is_free(free):
+            free *= 2
+        return bisect_left(range(free), True, lo=free // 2 + 1, key=is_free) - 1
+
     def _next_prefix(self) -> str:
         return f"write=v{self.number + 1:010d}"
 

@@ -17,7 +17,8 @@ from roadpace.functions.values import is_present
 from roadpace.models.model import Model
 from roadpace.operators.messages import decode_messages, message_readings
 from roadpace.operators.monitoring import prediction_error
-from roadpace.operators.readings import congestion_flag, has, is_congested, is_scorable
+from roadpace.operators.readings import congestion_flag, has, is_congested, is_scorable, located_readings
+from roadpace.operators.traffic import usual_speeds, with_cell_hour
 from roadpace.schemas import MESSAGE_KEY
 from roadpace.sources.tables import read_snapshot, save_snapshot
 from roadpace.streaming.runner import Batch, Run
@@ -25,6 +26,11 @@ from roadpace.streaming.runner import Batch, Run
 # A reading further than this from its record time is stale, or comes from a wrong clock.
 CLOCK_TOLERANCE_SECONDS = 600
 
+# A slowdown is a mean speed below this share of the usual one, with enough readings behind both.
+SLOWDOWN_BELOW_SHARE = 0.5
+_MIN_LIVE_MESSAGES = 5
+_MIN_HISTORY_ROWS = 20
+
 _VEHICLE_BUCKETS = 8
 _TRACKED_SENDERS = 2_000
 
@@ -79,6 +85,30 @@ def start_congestion_map(messages: DataFrame, path: str, run: Run, lateness: str
     return run.upsert_into(_by_start(windows, "window_start"), path, ["window_start", *CELL])
 
 
+def start_slowdowns(
+    messages: DataFrame, history: DataFrame, path: str, run: Run, lateness: str | None = None
+) -> StreamingQuery:
+    """Each cell's speed in ten-minute windows of event time, beside what a raw history shows as usual.
+
+    `slowdown` marks the windows far below it, which tells an incident from the daily rush hour.
+    Places and hours of which the history knows too little are left out.
+    """
+    readings = with_cell_hour(message_readings(messages).where(is_located() & has("speed_kmh") & is_timely()))
+    compared = usual_speeds(located_readings(history)).join(readings, ["history_rows", "usual_speed"])
+    windows = (
+        with_lateness(compared.where(F.col("history_rows") >= _MIN_HISTORY_ROWS), "event_time", lateness)
+        .groupBy(F.window("event_time", "10 minutes"), *CELL)
+        .agg(
+            F.count("*").alias("messages"),
+            F.avg("speed_kmh").alias("mean_speed"),
+            F.max("usual_speed").alias("usual_speed"),
+        )
+    )
+    slow = F.col("mean_speed") < SLOWDOWN_BELOW_SHARE * F.col("usual_speed")
+    marked = windows.withColumn("slowdown", slow & (F.col("messages") >= _MIN_LIVE_MESSAGES))
+    return run.upsert_into(_by_start(marked, "window_start"), path, ["window_start", *CELL])
+
+
 def start_error_monitor(
     messages: DataFrame, model_path: str, path: str, run: Run, lateness: str | None = None
 ) -> StreamingQuery:

@@ -10,7 +10,11 @@ from tests import samples
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    """A local session. Its time zone is far from UTC, which no result may depend on."""
+    """A local session. Its time zone is far from UTC, which no result may depend on.
+
+    Generated code that does not compile fails a test instead of running slowly. The JVM's quick
+    compiler suits the many small queries better than its thorough one.
+    """
     session = (
         SparkSession.builder.master("local[*]")
         .appName("roadpace-tests")
@@ -21,6 +25,8 @@ def spark() -> Iterator[SparkSession]:
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.sql.codegen.fallback", "false")
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")

@@ -112,7 +112,9 @@ def write_table(path: Path, rows: Sequence[dict], layout: StructType) -> None:
     pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(layout)), path)
 
 
-def write_csv(path: Path, rows: Iterable[dict], header: Sequence[str] = READING_FIELDS, landed: int = 1_700_000_000) -> None:
+def write_csv(
+    path: Path, rows: Iterable[dict], header: Sequence[str] = READING_FIELDS, landed: int = 1_700_000_000
+) -> None:
     path.parent.mkdir(exist_ok=True)
     lines = [csv_line(header), *(csv_line([row.get(name) for name in header]) for row in rows)]
     path.write_text("\n".join(lines) + "\n", encoding="utf-8")
@@ -264,7 +266,10 @@ def _points(chance: random.Random, trips: int) -> list[dict]:
                 values[name] = chance.choice((None, math.nan, math.inf, -math.inf))
             points[vehicle, time] = {"vehicle": vehicle, "point_time": time, **values}
     before_1970 = datetime(1969, 12, 31, 23, 59, 45, 500, tzinfo=UTC)
-    early = [points[key] | {"vehicle": "early", "point_time": before_1970 + n * timedelta(seconds=11)} for n, key in enumerate(list(points)[:4])]
+    early = [
+        points[key] | {"vehicle": "early", "point_time": before_1970 + n * timedelta(seconds=11)}
+        for n, key in enumerate(list(points)[:4])
+    ]
     return [*points.values(), *early]
 
 

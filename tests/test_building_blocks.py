@@ -59,7 +59,7 @@ def test_value_positions_match_sorting(scattered):
 
 def test_previous_row_is_found_across_blocks_within_the_gap(scattered, events):
     paired = timeline.with_previous(timed(scattered, events), "key", "time", ["second"], 60)
-    found = {(row.key, row.second): row.earlier for row in paired.withColumn("earlier", F.col("previous.second")).collect()}
+    found = {(key, now): before for key, now, before in paired.select("key", "second", "previous.second").collect()}
     assert found == {
         (key, second): before[1] if before[0] == key and second - before[1] <= 60 else None
         for before, (key, second, _) in zip([(None,), *events], events, strict=False)
@@ -84,9 +84,9 @@ def test_runs_are_stitched_across_blocks(scattered, events, breaking):
 
 @pytest.mark.parametrize("include_instant", [True, False])
 def test_trailing_windows_match_a_scan(scattered, events, include_instant):
-    value = F.col("value")
+    rows, value = timed(scattered, events), F.col("value")
     trailing = timeline.with_trailing(
-        timed(scattered, events), ["key"], "time", 120, sums={"sum": value}, maxima={"max": value}, include_instant=include_instant
+        rows, ["key"], "time", 120, sums={"sum": value}, maxima={"max": value}, include_instant=include_instant
     ).collect()
     assert len(trailing) == len(events)
     for row in trailing:

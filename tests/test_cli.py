@@ -45,6 +45,6 @@ def test_a_named_query_is_written_to_its_output(spark, odd_dir, tmp_path):
 
 def test_a_store_address_needs_its_settings(spark, odd_dir, tmp_path, monkeypatch):
     monkeypatch.delenv(cli.TOKEN_VARIABLE, raising=False)
-    arguments = f"deliver-points --writes {odd_dir}/point_writes.parquet --rejects {tmp_path} --store https://store.invalid"
+    arguments = f"deliver-points --writes {odd_dir}/point_writes.parquet --rejects {tmp_path}"
     with pytest.raises(SystemExit, match=cli.TOKEN_VARIABLE):
-        cli.main(arguments.split())
+        cli.main([*arguments.split(), "--store", "https://store.invalid"])

@@ -65,7 +65,8 @@ def test_small_counts_of_vehicles_and_labels_are_exact(spark, odd_dir):
 def test_large_counts_of_vehicles_are_close_and_unmoved_by_repeats(spark, crowd, tmp_path):
     def estimates(readings, name):
         vehicle_counts.save_daily_summaries(readings, str(tmp_path / name))
-        return dict(vehicle_counts.vehicles_per_period(spark, str(tmp_path / name)).select("period", "vehicles").collect())
+        periods = vehicle_counts.vehicles_per_period(spark, str(tmp_path / name))
+        return dict(periods.select("period", "vehicles").collect())
 
     exact = {"1970-01-01": 40_001, "1970-01-02": 40_001, "1970-01-03": 40_001, "all": 60_001}
     once = estimates(crowd, "once")
@@ -74,7 +75,8 @@ def test_large_counts_of_vehicles_are_close_and_unmoved_by_repeats(spark, crowd,
 
 
 def test_large_dictionary_sizes_are_close_and_unmoved_by_repeats(crowd):
-    once, twice = (dict(estimate_sizes(rows).select("field", "labels").collect()) for rows in (crowd, crowd.union(crowd).repartition(11)))
+    doubled = crowd.union(crowd).repartition(11)
+    once, twice = (dict(estimate_sizes(rows).select("field", "labels").collect()) for rows in (crowd, doubled))
     assert once == pytest.approx({"id": 60_001, "timestamp": 180_000, "type": 1}, rel=0.05)
     assert once == twice
 
@@ -136,5 +138,5 @@ def test_forest_ranks_held_out_congestion_well(spark, supplied):
 def test_forest_does_not_depend_on_how_the_rows_are_stored(spark, odd_dir, odd_tables, tmp_path):
     history = odd_tables["observations"]
     shuffled = samples.write_dataset(tmp_path, parts=2, observations=random.Random(1).sample(history, len(history)))
-    first, second = (sorted(congestion.congestion_random_forest(spark, folder).collect()) for folder in (odd_dir, shuffled))
-    assert first == second
+    first, second = (congestion.congestion_random_forest(spark, folder).collect() for folder in (odd_dir, shuffled))
+    assert sorted(first) == sorted(second)

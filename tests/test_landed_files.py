@@ -22,7 +22,8 @@ def lines_of(spark, rows, file_id):
 
 
 def test_ragged_and_quoted_lines(spark):
-    texts = ["  ", 'lane,"type",id', "1,,3", "1,2", "1,2,3,4", "", '"x,y","",a b ', '0,"say ""hi""","a,"', "lane,type,id"]
+    ragged, quoted = ["1,,3", "1,2", "1,2,3,4", ""], ['"x,y","",a b ', '0,"say ""hi""","a,"']
+    texts = ["  ", 'lane,"type",id', *ragged, *quoted, "lane,type,id"]
     rows = [{"file_id": 1, "line_no": n, "line": text} for n, text in enumerate(texts, 1)]
     scanned = csv_files.scan_lines(samples.frame(spark, rows, schemas.CSV_LINES))
     assert [tuple(row) for row in scanned.orderBy("line_no").select("line_no", "type", "id", "pos").collect()] == [
@@ -76,7 +77,8 @@ def test_ingest_takes_each_file_once_and_quarantines_with_reasons(spark, tmp_pat
     rows = landed_files.read_ingested(spark, table, quarantine).collect()
     assert len({(row.file_id, row.line_no) for row in rows}) == len(rows) == 6
     assert all(("bad" in row.line or ",x," in row.line) for row in rows if row.status != "accepted")
-    assert {path.name for path in Path(table).glob("event_date=*")} == {"event_date=2025-01-06", "event_date=2025-01-07"}
+    folders = {path.name for path in Path(table).glob("event_date=*")}
+    assert folders == {"event_date=2025-01-06", "event_date=2025-01-07"}
 
 
 def test_merges_can_be_repeated_and_reordered_and_touch_only_their_dates(spark, tmp_path):

@@ -52,7 +52,11 @@ def test_keys_match_exactly_and_only_at_the_top(spark):
 
 
 def test_an_unquoted_id_or_type_keeps_its_spelling(spark):
-    bodies = [b'{"id": 1.50, "type": 1e2}', b'{"meta": {"id": 2.0}, "id": 17, "type":1e999}', b'{"id": "\\"id\\": 1.50,"}']
+    bodies = [
+        b'{"id": 1.50, "type": 1e2}',
+        b'{"meta": {"id": 2.0}, "id": 17, "type":1e999}',
+        b'{"id": "\\"id\\": 1.50,"}',
+    ]
     assert decoded(spark, bodies, "id", "type") == [("1.50", "1e2"), ("17", "1e999"), ('"id": 1.50,', None)]
 
 

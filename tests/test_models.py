@@ -73,7 +73,9 @@ def test_classifier_is_that_of_mllib(hourly, method):
         scaled, learner = model.scaler.by_range(), classification.NaiveBayes(labelCol="congested")
     else:
         scaled = model.scaler.by_deviation()
-        learner = classification.LogisticRegression(labelCol="congested", regParam=0.01, standardization=False, tol=1e-14)
+        learner = classification.LogisticRegression(
+            labelCol="congested", regParam=0.01, standardization=False, tol=1e-14
+        )
     theirs = learner.fit(vectors(hourly.training, scaled)).transform(vectors(hourly.test, scaled))
     assert by_row(model.predict(hourly.test), "probability") == pytest.approx(
         by_row(theirs, vector_to_array("probability")[1]), abs=1e-6
@@ -116,7 +118,8 @@ def test_a_reloaded_classifier_scores_like_the_fitted_one(spark, history, tmp_pa
     served = dict(loaded.score(parse_readings(history)).select("row_id", "probability").collect())
 
     assert all(served[row.row_id] == row.probability for row in held_out)
-    assert loaded.report["test"]["accuracy"] == pytest.approx(np.mean([row.congested == row.prediction for row in held_out]))
+    accuracy = np.mean([row.congested == row.prediction for row in held_out])
+    assert loaded.report["test"]["accuracy"] == pytest.approx(accuracy)
     if method in ("tree", "forest"):
         assert sum(loaded.report["importances"].values()) == pytest.approx(1)
     if method == "tree":
@@ -142,7 +145,8 @@ def test_saving_replaces_the_model_but_not_with_one_of_another_label(spark, hist
 
 def test_reported_motion_never_reaches_the_prediction_and_unseen_labels_are_scored(spark, hourly):
     model = fit_regression(hourly)
-    rows = [reading(), reading(speed_kmh=200, acceleration=9, distance=None), reading(id="new", type="tram"), reading(id="")]
+    racing = reading(speed_kmh=200, acceleration=9, distance=None)
+    rows = [reading(), racing, reading(id="new", type="tram"), reading(id="")]
     scored = model.score(parse_readings(history_of(spark, rows))).orderBy("row_id").collect()
     assert [row.row_id for row in scored] == [0, 1, 2]
     assert scored[0].prediction == scored[1].prediction
@@ -174,7 +178,9 @@ def test_nothing_is_saved_without_training_rows(spark, tmp_path):
     assert not list(tmp_path.iterdir())
 
 
-@pytest.mark.parametrize("query", [congestion.congestion_logistic, congestion.congestion_decision_tree, congestion.congestion_random_forest])
+@pytest.mark.parametrize(
+    "query", [congestion.congestion_logistic, congestion.congestion_decision_tree, congestion.congestion_random_forest]
+)
 def test_a_single_class_in_training_is_predicted_with_certainty(spark, tmp_path, query):
     folder = samples.write_dataset(tmp_path, observations=samples.history([reading(speed_kmh=3)] * 20))
     assert {row.probability for row in query(spark, folder).collect()} == {1.0}

@@ -19,7 +19,6 @@ from roadpace.operators import points
 from roadpace.operators.readings import parse_readings
 from roadpace.plans import points as plans
 from roadpace.schemas import POINT_FIELDS
-from roadpace.sources.merge_table import MergeTable
 from roadpace.sources.receivers import (
     DeliveryError,
     DeliveryPolicy,
@@ -79,7 +78,7 @@ def test_export_writes_text_and_keeps_rejects_with_their_reason(spark, tmp_path)
         point_store.export_lines(writes, str(tmp_path / attempt), str(tmp_path / "rejects"), "my topic")
     lines = [line for request in requests_in(tmp_path / "second") for line in request]
     assert lines == [r"my\ topic,measure=my\ topic,vehicle=żuraw\ 7 pos=1.0 1736164800000"]
-    rejects = MergeTable(spark, str(tmp_path / "rejects")).read().orderBy("write_id").collect()
+    rejects = spark.read.parquet(str(tmp_path / "rejects")).orderBy("write_id").collect()
     assert [row.reason for row in rejects] == ["no_vehicle", "no_time", "no_field", "unsafe_vehicle"]
 
 
@@ -115,8 +114,9 @@ def test_requests_are_bounded_and_failures_lose_nothing(spark, tmp_path, limits,
 
 def test_delivery_fails_when_a_request_keeps_failing(spark, tmp_path):
     always_failing = LossyReceiver(FolderReceiver(str(tmp_path)), period=1)
+    lines = spark.range(1).select(F.lit("a").alias("line"))
     with pytest.raises(PythonException, match="failed 3 times"):
-        deliver(spark.range(1).select(F.lit("a").alias("line")), always_failing, DeliveryPolicy(attempts=3, **IMPATIENT))
+        deliver(lines, always_failing, DeliveryPolicy(attempts=3, **IMPATIENT))
 
 
 def test_influx_request_carries_the_settings():
@@ -131,7 +131,8 @@ def test_influx_request_carries_the_settings():
 
 
 @pytest.mark.parametrize(
-    ("status", "outcome"), [(503, TemporaryFailure), (429, TemporaryFailure), (None, TemporaryFailure), (401, DeliveryError)]
+    ("status", "outcome"),
+    [(503, TemporaryFailure), (429, TemporaryFailure), (None, TemporaryFailure), (401, DeliveryError)],
 )
 def test_influx_failures_are_retried_only_if_that_can_help(status, outcome):
     error = urllib.error.HTTPError("url", status, "", {}, None) if status else TimeoutError()
@@ -155,7 +156,7 @@ def test_applying_writes_again_gives_the_same_store(spark, tmp_path):
         merged = point_store.apply_writes(writes, store, rejects).orderBy("vehicle")
         shown = merged.select("pos", "speed_kmh", "odometer", "writes", "is_new").collect()
         assert [tuple(row) for row in shown] == [(10, 20, 3, 2, False), (5, None, None, 1, True)]
-    assert MergeTable(spark, rejects).read().count() == 1
+    assert spark.read.parquet(rejects).count() == 1
 
 
 def test_downsampling_replaces_only_the_dates_it_covers(spark, tmp_path):

@@ -1,12 +1,15 @@
 """Typing raw text, the congestion label, time formats and the split."""
 
+import re
 from datetime import UTC, datetime
+from itertools import product
 
 from pyspark.sql import functions as F
 
-from roadpace import schemas
+from roadpace import schemas, workspace
 from roadpace.functions import times
 from roadpace.functions.geo import great_circle_metres, is_located
+from roadpace.functions.values import parse_number
 from roadpace.operators import readings
 from roadpace.plans import preparation
 from tests import samples
@@ -25,6 +28,14 @@ def test_only_finite_decimals_are_numbers(spark):
     assert numbers == list(zip(expected, expected, strict=True))
 
 
+def test_every_short_text_of_number_characters_follows_the_decimal_grammar(spark):
+    decimal = re.compile(r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *")
+    texts = ["".join(characters) for length in range(6) for characters in product("-+.1e d", repeat=length)]
+    rows = workspace.small_frame(spark, [(text,) for text in texts], "text string")
+    found = dict(rows.select("text", parse_number("text")).collect())
+    assert found == {text: float(text) if decimal.fullmatch(text) else None for text in texts}
+
+
 def test_only_exact_times_on_real_dates_are_valid(spark):
     good = {
         "2024-01-01T01:02:03.456-07:00": datetime(2024, 1, 1, 8, 2, 3, 456_000, UTC),

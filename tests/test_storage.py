@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from roadpace import workspace
 from roadpace.sources.merge_table import MergeTable
 from roadpace.sources.tables import read_snapshot, save_snapshot
+from roadpace.sources.versions import Versions
 
 
 def rows_of(spark, *rows):
@@ -57,6 +58,13 @@ def test_a_second_writer_cannot_commit_over_the_first(spark, tmp_path):
     assert content(MergeTable(spark, str(tmp_path))) == [(1, "a", 1)]
 
 
+def test_the_last_commit_is_found_however_many_there_are(spark, tmp_path):
+    for number in range(10):
+        versions = Versions(spark, str(tmp_path))
+        assert (versions.number, versions.current) == (number, {"made": number} if number else None)
+        versions.commit({"made": number + 1})
+
+
 def test_a_snapshot_replaces_the_one_before_and_leaves_other_files(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("not ours")
     assert read_snapshot(spark, str(tmp_path)) is None
