@@ -19,7 +19,7 @@ from roadpace.models.regression import Penalty
 from roadpace.operators.readings import located_readings
 from roadpace.plans.catalog import named_queries
 from roadpace.schemas import TOPIC
-from roadpace.sources import csv_files, tables
+from roadpace.sources import csv_files, files, tables
 from roadpace.sources.receivers import FolderReceiver, InfluxReceiver, Receiver
 from roadpace.sources.topics import STARTS, FolderTopic, Topic, open_topic
 from roadpace.streaming import alerts, dashboards, routing
@@ -153,7 +153,7 @@ def score(spark: SparkSession, args: Namespace) -> None:
     """Score the topic with a saved model and write each prediction as a time-series point."""
     style = {"measurement": args.topic, "at_write_time": args.at_write_time}
     sinks = [
-        args.store and StoreDelivery(_receiver(args), args.rejects, **style),
+        args.store and StoreDelivery(_receiver(spark, args), args.rejects, **style),
         args.lines and LineFiles(args.lines, args.rejects, **style),
         args.point_table and PointTable(args.point_table),
         args.rows and RowTable(args.rows),
@@ -259,7 +259,7 @@ def export_points(spark: SparkSession, args: Namespace) -> None:
 def deliver_points(spark: SparkSession, args: Namespace) -> None:
     """Deliver queued points to the time-series store."""
     writes = tables.read_point_writes(spark, args.writes)
-    _print(vars(point_store.deliver_writes(writes, _receiver(args), args.rejects)))
+    _print(vars(point_store.deliver_writes(writes, _receiver(spark, args), args.rejects)))
 
 
 @_command(_WRITES, _OUTPUT, _REJECTS, _optional("--points", "Parquet points to start a new store from"))
@@ -319,11 +319,11 @@ def _run(args: Namespace) -> Run:
     return Run(args.checkpoint, args.every)
 
 
-def _receiver(args: Namespace) -> Receiver:
+def _receiver(spark: SparkSession, args: Namespace) -> Receiver:
     if not args.store:
         raise SystemExit("name the store with --store")
     if not args.store.startswith(("http://", "https://")):
-        return FolderReceiver(args.store)
+        return FolderReceiver(files.qualified(spark, args.store))
     token = os.environ.get(TOKEN_VARIABLE)
     if not (args.org and args.bucket and token):
         raise SystemExit(f"InfluxDB needs --org, --bucket and a token in ${TOKEN_VARIABLE}")

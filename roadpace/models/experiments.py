@@ -130,10 +130,11 @@ def backtest(
     moments = dictionaries.index(training).groupBy("day").agg(*cohorts.pooled_columns())
     models = Lookup.of(fit_per_group(moments, "day", cohorts.VARIABLES, penalty), ["day"], "train_rows")
 
-    tested = models.join(
-        dictionaries.index(rows.withColumn("hour", utc_hour("event_time"))),
-        ["train_rows", "label_mean", "intercept", "slopes"],
-    )
+    # Indices are found per cohort, whose size tells a hot vehicle even if no dictionary knows it.
+    cohort = ["day", "id", "type"]
+    indices = Lookup.of(dictionaries.index(daily.select(*cohort, "n")), cohort, "n")
+    featured = indices.join(rows.withColumn("hour", utc_hour("event_time")), ["id_num", "type_num"])
+    tested = models.join(featured, ["train_rows", "label_mean", "intercept", "slopes"])
     error = predict_with_slopes(HOURLY.names) - F.col(SPEED)
     return (
         tested.where(has("train_rows"))

@@ -1,6 +1,6 @@
 """Look rows up in a summary table whose size depends on the data and whose keys may be hot."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -48,9 +48,15 @@ class Lookup:
     size: Size
 
     @classmethod
-    def of(cls, table: DataFrame, keys: Sequence[str], weight: str) -> Self:
+    def of(
+        cls,
+        table: DataFrame,
+        keys: Sequence[str],
+        weight: str,
+        store: Callable[[DataFrame], DataFrame] = workspace.checkpoint,
+    ) -> Self:
         """Compute `table` once and measure it."""
-        stored = workspace.checkpoint(table)
+        stored = store(table)
         return cls(stored, keys, weight, measure(stored, weight, F.lit(True)).get(True, Size()))
 
     def join(self, rows: DataFrame, values: Sequence[str]) -> DataFrame:
@@ -58,7 +64,8 @@ class Lookup:
 
         A table that measured small is broadcast. Of a larger one only the hot keys are; the rows
         they settle, and rows without a key, are scattered while the others meet the table in a
-        shuffle, so that no task receives a hot key's rows.
+        sort-merge join, so that no task receives a hot key's rows or has to hold its part in memory.
+        A key that is hot only among these rows is left to adaptive execution's skew join.
         """
         keys = list(self.keys)
         if self.size.fits_one_task(rows.sparkSession):
@@ -74,7 +81,7 @@ class Lookup:
         joined = (
             rows.join(F.broadcast(hot), keys, "left")
             .withColumn("_lane", F.when(settled, F.spark_partition_id()).otherwise(key_hash))
-            .join(rest.hint("shuffle_hash"), [*keys, "_lane"], "left")
+            .join(rest.hint("merge"), [*keys, "_lane"], "left")
         )
         found = F.coalesce("_hot", "_rest")
         return joined.withColumns({name: found[name] for name in values}).drop("_hot", "_lane", "_rest")

@@ -9,7 +9,7 @@ from roadpace.functions.times import utc_date
 from roadpace.functions.values import finite_or_null, is_finite
 from roadpace.operators.ordering import top_per_group, value_positions
 from roadpace.operators.readings import is_congested
-from roadpace.operators.timeline import with_trailing
+from roadpace.operators.timeline import with_trailing_at_any_rate
 from roadpace.schemas import POINT_KEY
 
 
@@ -108,9 +108,9 @@ def calibration(points: DataFrame, band_kmh: int = 5) -> DataFrame:
 def rolling_error(points: DataFrame, seconds: int = 300) -> DataFrame:
     """For each point, its vehicle's mean and largest absolute error over the trailing `seconds`."""
     errors = comparable(points).select(*POINT_KEY, F.abs(prediction_error()).alias("error"))
-    trailing = with_trailing(
+    trailing = with_trailing_at_any_rate(
         errors,
-        ["vehicle"],
+        "vehicle",
         "point_time",
         seconds,
         sums={"points": F.lit(1), "error_sum": F.col("error")},

@@ -137,10 +137,10 @@ def resample_speed(points: DataFrame, step_seconds: int = 10, max_gap_seconds: i
 
     Every point supplies the grid times after its predecessor, up to and including its own.
     """
-    speeds = points.where(is_finite("speed_kmh")).select(*POINT_KEY, "speed_kmh")
+    step = step_seconds * 1_000_000
+    speeds = _beside_grid_times(points.where(is_finite("speed_kmh")), step)
     paired = with_previous(speeds, "vehicle", "point_time", ["speed_kmh"], max_gap_seconds)
 
-    step = step_seconds * 1_000_000
     time, previous = F.col("point_time"), F.col("previous")
     after = F.coalesce(F.unix_micros(previous["point_time"]), F.unix_micros(time) - 1)
     first = after - F.pmod(after, F.lit(step)) + step
@@ -148,9 +148,7 @@ def resample_speed(points: DataFrame, step_seconds: int = 10, max_gap_seconds: i
     gridded = paired.withColumn("grid", F.explode(grid)).withColumn("grid_time", F.timestamp_micros("grid"))
 
     between = F.col("grid_time") < time
-    progress = micros_between(previous["point_time"], "grid_time") / micros_between(
-        previous["point_time"], time
-    )
+    progress = micros_between("previous.point_time", "grid_time") / micros_between("previous.point_time", time)
     blended = previous["speed_kmh"] + (F.col("speed_kmh") - previous["speed_kmh"]) * progress
     return gridded.select(
         "vehicle",
@@ -158,3 +156,17 @@ def resample_speed(points: DataFrame, step_seconds: int = 10, max_gap_seconds: i
         F.when(between, blended).otherwise(F.col("speed_kmh")).alias("speed_kmh"),
         between.alias("interpolated"),
     )
+
+
+def _beside_grid_times(points: DataFrame, step_micros: int) -> DataFrame:
+    """Of a vehicle's points up to each grid time only the first and the last, as no other borders on one.
+
+    However densely a vehicle reports, two points per step remain, and most go before the shuffle.
+    """
+    micros = F.unix_micros("point_time")
+    ends = [
+        F.expr(f"struct({end}(point_time) AS point_time, {end}_by(speed_kmh, point_time) AS speed_kmh)")
+        for end in ("min", "max")
+    ]
+    steps = points.groupBy("vehicle", micros + F.pmod(-micros, F.lit(step_micros)))
+    return steps.agg(F.array_distinct(F.array(*ends)).alias("ends")).select("vehicle", F.inline("ends"))

@@ -10,12 +10,10 @@ from roadpace.functions.aggregates import varies
 from roadpace.functions.times import millis_between, parse_time
 from roadpace.functions.values import is_present, null_if_empty, parse_number
 from roadpace.operators.fence import compute_once
-from roadpace.operators.ordering import value_positions, with_running_max
+from roadpace.operators.ordering import in_sorted_blocks, value_positions, with_running_max
 from roadpace.operators.readings import has, latest_per_instant
 from roadpace.operators.traffic import legs
-from roadpace.schemas import READING_FIELDS
-
-_OFFSETS_PER_BLOCK = 2**20
+from roadpace.schemas import MESSAGE_KEY, READING_FIELDS
 
 
 def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -75,11 +73,8 @@ def reconcile(raw_history: DataFrame, decoded_messages: DataFrame) -> DataFrame:
 def audit_partitions(messages: DataFrame) -> DataFrame:
     """Per topic partition, the gaps in its offsets and the record times that run backwards."""
     offset = F.col("topic_offset")
-    blocks = messages.select(
-        "topic_partition", offset, "timestamp", F.floor(offset / _OFFSETS_PER_BLOCK).alias("block")
-    )
     followed = with_running_max(
-        blocks,
+        in_sorted_blocks(messages.select(*MESSAGE_KEY, "timestamp"), MESSAGE_KEY),
         ["topic_partition"],
         "topic_offset",
         {"previous_offset": "topic_offset", "latest_time": "timestamp"},

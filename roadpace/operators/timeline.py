@@ -1,7 +1,8 @@
 """Operations along each key's timeline that never put a whole key into one task.
 
 One id can stand for a large part of the fleet, so every window here is partitioned by key and
-block of time. Callers pass at most one row per key and instant, which bounds a block's size.
+block of time. Callers pass at most one row per key and millisecond, which bounds a block's size;
+`with_trailing_at_any_rate` takes finer times as well.
 """
 
 from collections.abc import Mapping, Sequence
@@ -9,7 +10,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadpace.functions.times import HOUR, micros_between, period_number
+from roadpace.functions.times import HOUR, micros_between, period_number, period_start
+from roadpace.operators.lookup import Lookup
 
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 
@@ -76,10 +78,64 @@ def with_trailing(
     a window is the end of one block plus the beginning of the next, and both are running
     aggregates (van Herk, 1992): the cost is two sorts, however dense the rows are.
     """
+    return _with_window_ends(rows, keys, time, seconds, seconds, sums, maxima or {}, include_instant)
+
+
+def with_trailing_at_any_rate(
+    rows: DataFrame,
+    key: str,
+    time: str,
+    seconds: int,
+    *,
+    sums: Mapping[str, Column],
+    maxima: Mapping[str, Column],
+    max_block_rows: int = 10_000,
+) -> DataFrame:
+    """`with_trailing` for keys that may report so densely that one block would burden a task.
+
+    Such keys get blocks of one second. A window is then the ends of two blocks plus the whole
+    seconds between them, whose totals are a trailing window over one row per second.
+    """
+    blocks = rows.groupBy(key, period_number(time, seconds)).count().where(F.col("count") > max_block_rows)
+    dense_keys = Lookup.of(blocks.groupBy(key).agg(F.sum("count").alias("_dense")), [key], "_dense")
+    if not dense_keys.size.rows:
+        return with_trailing(rows, [key], time, seconds, sums=sums, maxima=maxima)
+
+    marked = dense_keys.join(rows, ["_dense"])
+    sparse = with_trailing(marked.where("_dense IS NULL"), [key], time, seconds, sums=sums, maxima=maxima)
+    dense = marked.where("_dense IS NOT NULL").withColumn("_second", period_start(time, 1))
+    per_second = dense.groupBy(key, "_second").agg(
+        *[F.sum(term).alias(name) for name, term in sums.items()],
+        *[F.max(term).alias(name) for name, term in maxima.items()],
+    )
+    totals = {name: F.col(name) for name in sums}, {name: F.col(name) for name in maxima}
+    between = _with_window_ends(per_second, [key], "_second", seconds - 1, seconds - 1, *totals, False)
+    joined = _with_window_ends(dense, [key], time, seconds, 1, sums, maxima, True).join(
+        between.select(key, "_second", F.struct(*sums, *maxima).alias("_between")), [key, "_second"]
+    )
+    whole = {name: F.col(name) + F.col("_between")[name] for name in sums}
+    whole |= {name: F.greatest(name, F.col("_between")[name]) for name in maxima}
+    return joined.withColumns(whole).drop("_second", "_between").unionByName(sparse).drop("_dense")
+
+
+def _with_window_ends(
+    rows: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    seconds: int,
+    block_seconds: int,
+    sums: Mapping[str, Column],
+    maxima: Mapping[str, Column],
+    include_instant: bool,
+) -> DataFrame:
+    """Aggregate the parts of each row's window that lie in the window's first and last block.
+
+    Every row is also carried forward by the window's length, into the block whose windows it leaves.
+    """
     length = seconds * 1_000_000
     micros = F.unix_micros(time)
     doubled = (
-        rows.withColumn("_offset", F.pmod(micros, F.lit(length)))
+        rows.withColumn("_offset", F.pmod(micros, F.lit(block_seconds * 1_000_000)))
         .withColumn("_carried", F.explode(F.array(F.lit(False), F.lit(True))))
         .withColumn("_block", micros - F.col("_offset") + F.col("_carried").cast("long") * length)
     )
@@ -100,5 +156,5 @@ def with_trailing(
         name: sum(F.coalesce(half, F.lit(0)) for half in halves(F.sum, term))
         for name, term in sums.items()
     }
-    added |= {name: F.greatest(*halves(F.max, term)) for name, term in (maxima or {}).items()}
+    added |= {name: F.greatest(*halves(F.max, term)) for name, term in maxima.items()}
     return doubled.withColumns(added).where(~carried).drop("_offset", "_carried", "_block")

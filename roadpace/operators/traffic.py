@@ -166,7 +166,7 @@ def nearby_speed(located: DataFrame, seconds: int = 1_800) -> DataFrame:
 
     No pairs are formed: the neighbours' totals are the cell's trailing totals minus the vehicle's
     own. Both run over one row per instant, so neither a busy cell nor a flood of copies makes a
-    window large, and adaptive execution splits a crowded instant in the joins back to the rows.
+    window large, and the copies then look their answer up without meeting in one task.
     """
     rows = workspace.spool(
         located.withColumns(cell_columns()).select("row_id", *CELL, "id", "event_time", "speed_kmh")
@@ -183,23 +183,24 @@ def nearby_speed(located: DataFrame, seconds: int = 1_800) -> DataFrame:
 
     def trailing_totals(keys: list[str], name: str) -> DataFrame:
         instants = rows.groupBy(*keys, "event_time").agg(
-            *[F.sum(term).alias(total) for total, term in terms.items()]
+            F.count("*").alias("copies"), *[F.sum(term).alias(total) for total, term in terms.items()]
         )
         sums = {total: F.col(total) for total in terms}
         trailing = with_trailing(instants, keys, "event_time", seconds, sums=sums, include_instant=False)
-        return trailing.select(*keys, "event_time", F.struct(*terms).alias(name))
+        return trailing.select(*keys, "event_time", "copies", F.struct(*terms).alias(name))
 
-    joined = rows.join(trailing_totals([*CELL], "everyone"), [*CELL, "event_time"]).join(
-        trailing_totals([*CELL, "id"], "own"), [*CELL, "id", "event_time"]
-    )
-    others = {total: F.col("everyone")[total] - F.col("own")[total] for total in terms}
+    everyone = trailing_totals([*CELL], "everyone").drop("copies")
+    both = trailing_totals([*CELL, "id"], "own").join(everyone, [*CELL, "event_time"])
+    others = {total: F.expr(f"everyone.{total} - own.{total}") for total in terms}
     speed_sum = others["speed"] + F.when(others["outsized"] > 0, others["outsized_speed"]).otherwise(0)
-    return joined.select(
-        "row_id",
-        others["readings"].alias("neighbours"),
-        others["congested"].alias("congested_neighbours"),
-        F.try_divide(speed_sum, others["readings"]).alias("nearby_speed"),
-    )
+    answers = {
+        "neighbours": others["readings"],
+        "congested_neighbours": others["congested"],
+        "nearby_speed": F.try_divide(speed_sum, others["readings"]),
+    }
+    keys = [*CELL, "id", "event_time"]
+    table = both.withColumns(answers).select(*keys, "copies", *answers)
+    return Lookup.of(table, keys, "copies", workspace.spool).join(rows, list(answers)).select("row_id", *answers)
 
 
 def jams(located: DataFrame, slot_seconds: int = 300) -> DataFrame:

@@ -67,7 +67,10 @@ class InfluxReceiver:
 
 @dataclass(frozen=True)
 class FolderReceiver:
-    """Stands in for the store: each accepted request becomes a text file in a shared folder."""
+    """Stands in for the store: each accepted request becomes a text file in a shared folder.
+
+    Executors open `path` themselves, so on a cluster it needs its scheme, as `files.qualified` gives it.
+    """
 
     path: str
 

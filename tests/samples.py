@@ -240,7 +240,7 @@ def _messages(chance: random.Random, live: Sequence[tuple[datetime, dict]], past
         sent += [(seconds + chance.choice(lags), body) for _ in range(chance.choice((1, 1, 1, 1, 2)))]
     sent += [(chance.randrange(-9_000, 90_000), body) for body in [*BAD_BODIES, *chance.sample(past, 60)]]
 
-    # Offsets have gaps, are nearly in order of record time, and pass a power of two.
+    # Offsets have gaps, start far apart and are nearly in order of record time.
     next_offset = [2**20 - 60, 0, 2**40]
     rows = []
     for seconds, body in sorted(sent, key=lambda item: item[0] + chance.choice((0, 0, 0, 500))):

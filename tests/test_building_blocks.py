@@ -94,6 +94,24 @@ def test_trailing_windows_match_a_scan(scattered, events, include_instant):
         assert (row["sum"], row["max"]) == (sum(window), max(window, default=None))
 
 
+@pytest.mark.parametrize("max_block_rows", [0, 40, 10_000], ids=["all dense", "one key dense", "none dense"])
+def test_trailing_windows_of_dense_keys_match_a_scan(scattered, max_block_rows):
+    """Many rows share a second, and many lie exactly one window, or a microsecond more, apart."""
+    chance = random.Random(8)
+    offsets = (0, 1, 250_000, 250_001, 999_999)
+    hot = {("hot", second * 1_000_000 + chance.choice(offsets)) for second in chance.choices(range(-40, 40), k=500)}
+    events = [(*place, chance.randrange(1_000)) for place in sorted(hot | {("rare", n * 10_000_000) for n in range(9)})]
+    rows = workspace.small_frame(scattered, events, "key string, micros long, value long")
+    rows, value = rows.withColumn("time", F.timestamp_micros("micros")), F.col("value")
+    trailing = timeline.with_trailing_at_any_rate(
+        rows, "key", "time", 20, sums={"sum": value}, maxima={"max": value}, max_block_rows=max_block_rows
+    ).collect()
+    assert len(trailing) == len(events)
+    for row in trailing:
+        window = [v for k, micros, v in events if k == row.key and 0 <= row.micros - micros <= 20_000_000]
+        assert (row["sum"], row["max"]) == (sum(window), max(window))
+
+
 def test_components_of_a_long_chain_a_star_and_pairs(spark):
     chain = random.Random(5).sample(range(2_000), 2_000)
     groups = [set(chain), set(range(3_000, 3_500)), {7_000, 7_001}, {-1, 2**62}]

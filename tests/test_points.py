@@ -159,6 +159,12 @@ def test_applying_writes_again_gives_the_same_store(spark, tmp_path):
     assert spark.read.parquet(rejects).count() == 1
 
 
+def test_resampling_a_dense_burst_uses_the_points_next_to_each_grid_time(spark):
+    burst = [{"point_time": NOON + timedelta(seconds=n * 0.8), "speed_kmh": float(n * n)} for n in range(-3, 30)]
+    grid = points.resample_speed(writes_of(spark, *burst)).orderBy("grid_time").collect()
+    assert [(row.speed_kmh, row.interpolated) for row in grid] == [(0, False), (156.5, True), (625, False)]
+
+
 def test_downsampling_replaces_only_the_dates_it_covers(spark, tmp_path):
     tomorrow = {"point_time": NOON + timedelta(days=1), "speed_kmh": 9.0}
     point_store.downsample(writes_of(spark, {"speed_kmh": 1.0}, tomorrow), str(tmp_path))
