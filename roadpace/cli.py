@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpace.jobs import landed_files, point_store, promotion, replay, training, vehicle_counts
+from roadpace.models.dictionary import ON_UNSEEN
 from roadpace.models.features import HOURLY, PER_SECOND
 from roadpace.models.model import CLASSIFIERS
 from roadpace.models.regression import Penalty
@@ -148,6 +149,7 @@ def publish(spark: SparkSession, args: Namespace) -> None:
     _optional("--point-table", "folder for a table of one point per vehicle and instant"),
     _optional("--rows", "folder for a table of all scored messages"),
     _optional("--at-write-time", "stamp lines with the wall clock, not the event time", action="store_true"),
+    _optional("--on-unseen", "what to do with labels that the model does not know", choices=ON_UNSEEN, default="keep"),
 )
 def score(spark: SparkSession, args: Namespace) -> None:
     """Score the topic with a saved model and write each prediction as a time-series point."""
@@ -160,7 +162,8 @@ def score(spark: SparkSession, args: Namespace) -> None:
     ]
     if not any(sinks):
         raise SystemExit("name at least one of --store, --lines, --point-table and --rows")
-    start_scoring(_messages(spark, args), args.model, list(filter(None, sinks)), _run(args)).awaitTermination()
+    messages, named = _messages(spark, args), list(filter(None, sinks))
+    start_scoring(messages, args.model, named, _run(args), on_unseen=args.on_unseen).awaitTermination()
 
 
 @_command(*_HISTORY, _OUTPUT, _FEATURES)

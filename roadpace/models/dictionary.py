@@ -15,9 +15,14 @@ from roadpace import workspace
 from roadpace.functions.times import second_label, utc_date
 from roadpace.operators.lookup import Lookup, Size, measure
 from roadpace.operators.ordering import with_rank
+from roadpace.operators.readings import has
 
 FIELDS = ("id", "timestamp", "type")
 
+# What becomes of a reading with an unknown label: it gets the dictionary's size as its index, it is
+# dropped, or it fails the job.
+ON_UNSEEN = ("keep", "skip", "error")
+
 # An event second is counted and looked up by its number, `second`. Its label decides ties, and is
 # formatted once per distinct second instead of once per reading.
 TABLE_SCHEMA = "field string, label string, second long, frequency long, label_index long"
@@ -83,11 +88,20 @@ class Dictionary:
         lookup = Lookup(entries, [*by, "_key"], "frequency", self.sizes[field])
         return lookup.join(readings.withColumn("_key", F.expr(own)), [name]).drop("_key")
 
-    def index(self, readings: DataFrame) -> DataFrame:
-        """Add every `<field>_num`. An unknown label gets its dictionary's size."""
+    def index(self, readings: DataFrame, on_unseen: str = "keep") -> DataFrame:
+        """Add every `<field>_num`, treating unknown labels in one of the ways in `ON_UNSEEN`."""
+        if on_unseen not in ON_UNSEEN:
+            raise ValueError(f"on_unseen must be one of {ON_UNSEEN}, not {on_unseen!r}")
         for field, size in self.sizes.items():
             name = index_name(field)
-            readings = self.look_up(readings, field).withColumn(name, F.coalesce(name, F.lit(size.rows)))
+            readings = self.look_up(readings, field)
+            if on_unseen == "skip":
+                readings = readings.where(has(name))
+            elif on_unseen == "error":
+                failure = F.raise_error(f"a reading's {field} is not in the model's dictionary")
+                readings = readings.withColumn(name, F.coalesce(name, failure))
+            else:
+                readings = readings.withColumn(name, F.coalesce(name, F.lit(size.rows)))
         return readings
 
     def unseen(self, messages: DataFrame) -> DataFrame:

@@ -53,9 +53,9 @@ HOURLY = FeatureSet(("latitude", "longitude", "hour", "id_num", "type_num"))
 PLACE_TIME_TYPE = FeatureSet(("latitude", "longitude", "hour", "type_num"))
 
 
-def with_features(readings: DataFrame, dictionary: Dictionary) -> DataFrame:
+def with_features(readings: DataFrame, dictionary: Dictionary, on_unseen: str = "keep") -> DataFrame:
     """Add the derived features. Training and serving both go through here, so they agree."""
-    return dictionary.index(readings.withColumn("hour", utc_hour("event_time")))
+    return dictionary.index(readings.withColumn("hour", utc_hour("event_time")), on_unseen)
 
 
 @dataclass(frozen=True)

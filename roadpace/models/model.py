@@ -47,9 +47,9 @@ class Model:
         """Add the prediction to rows that have their features already."""
         return self.predictor.predict(examples, self.scaler)
 
-    def score(self, readings: DataFrame) -> DataFrame:
+    def score(self, readings: DataFrame, on_unseen: str = "keep") -> DataFrame:
         """Add features and prediction to a batch or stream of readings, skipping unscorable ones."""
-        featured = with_features(readings.where(is_scorable()), self.dictionary)
+        featured = with_features(readings.where(is_scorable()), self.dictionary, on_unseen)
         return self.predict(featured.where(has(*self.scaler.features)))
 
     def with_report(self, **entries: Any) -> Self:

@@ -12,19 +12,26 @@ from roadpace.schemas import MESSAGE_KEY
 from roadpace.streaming.runner import Run, Sink
 
 
-def score_messages(messages: DataFrame, model: Model, extra_fields: Sequence[str] = ()) -> DataFrame:
+def score_messages(
+    messages: DataFrame, model: Model, extra_fields: Sequence[str] = (), on_unseen: str = "keep"
+) -> DataFrame:
     """Each scorable message as a typed reading with the model's output; others are skipped.
 
     The step keeps no state, so late and repeated messages are scored like any other.
     """
-    scored = model.score(parse_readings(decode_messages(messages, extra_fields)))
+    scored = model.score(parse_readings(decode_messages(messages, extra_fields)), on_unseen)
     outputs = [name for name in ("probability", "prediction") if name in scored.columns]
     return scored.select(*MESSAGE_KEY, "record_time", *extra_fields, *TYPED_FIELDS, *outputs)
 
 
 def start_scoring(
-    messages: DataFrame, model_path: str, sinks: Sequence[Sink], run: Run, extra_fields: Sequence[str] = ()
+    messages: DataFrame,
+    model_path: str,
+    sinks: Sequence[Sink],
+    run: Run,
+    extra_fields: Sequence[str] = (),
+    on_unseen: str = "keep",
 ) -> StreamingQuery:
     """Load the speed or congestion model once, and pass every scored micro-batch to the sinks."""
     model = Model.load(messages.sparkSession, model_path)
-    return run.each_batch(score_messages(messages, model, extra_fields), sinks)
+    return run.each_batch(score_messages(messages, model, extra_fields, on_unseen), sinks)

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.ml import classification, feature, regression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
@@ -153,6 +154,17 @@ def test_reported_motion_never_reaches_the_prediction_and_unseen_labels_are_scor
     assert (scored[2].id_num, scored[2].type_num) == tuple(size.rows for size in model.dictionary.sizes.values())
 
 
+def test_unseen_labels_can_be_skipped_or_fail_the_job(spark, hourly):
+    model = fit_regression(hourly)
+    rows = parse_readings(history_of(spark, [reading(id="0"), reading(id="new"), reading(id="0", type="tram")]))
+    assert [row.row_id for row in model.score(rows, on_unseen="skip").collect()] == [0]
+    assert model.score(rows.where("row_id = 0"), on_unseen="error").first().prediction is not None
+    with pytest.raises(PySparkException, match="not in the model's dictionary"):
+        model.score(rows, on_unseen="error").select("prediction").collect()
+    with pytest.raises(ValueError, match="on_unseen must be"):
+        model.score(rows, on_unseen="guess")
+
+
 def test_test_rows_do_not_reach_the_hourly_model(spark, odd_tables, hourly):
     altered = [
         row if samples.bucket(row["row_id"]) < 80 else row | {"id": "intruder", "speed_kmh": "999", "latitude": "5"}
