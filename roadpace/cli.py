@@ -214,7 +214,7 @@ def slowdowns(spark: SparkSession, args: Namespace) -> None:
 
 @_command(*_STREAM, _MODEL, _OUTPUT, _LATENESS)
 def monitor_error(spark: SparkSession, args: Namespace) -> None:
-    """Keep a table of a saved speed model's hourly error on the topic."""
+    """Keep a table of a saved speed or congestion model's hourly error on the topic."""
     messages = _messages(spark, args)
     dashboards.start_error_monitor(messages, args.model, args.output, _run(args), args.lateness).awaitTermination()
 

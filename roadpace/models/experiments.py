@@ -9,27 +9,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadpace import workspace
-from roadpace.functions.aggregates import mae, rmse
+from roadpace.functions.aggregates import rmse
 from roadpace.functions.geo import CELL, cell_columns
-from roadpace.functions.times import utc_date, utc_hour
-from roadpace.models import cohorts
-from roadpace.models.dictionary import Dictionary, index_name
-from roadpace.models.features import HOURLY, PER_SECOND, SPEED, Examples, FeatureSet, NothingToLearn
+from roadpace.functions.times import utc_hour
+from roadpace.models.features import HOURLY, PER_SECOND, SPEED, Examples, NothingToLearn
 from roadpace.models.metrics import confusion
 from roadpace.models.model import Model, fit_classifier, regression_from_moments
 from roadpace.models.moments import Moments, moment_columns, moments_by
 from roadpace.models.regression import LinearRegression, Penalty, fit_per_group, predict_with_slopes
 from roadpace.operators.lookup import Lookup
-from roadpace.operators.readings import has, is_training, latest_per_instant, with_split
-from roadpace.operators.timeline import with_previous
+from roadpace.operators.readings import is_training, with_split
 
 PENALTY_GRID = tuple(Penalty(strength, mix) for strength in (0.03, 0.3, 3.0) for mix in (0.2, 0.5, 0.8))
 
 PER_TYPE_FEATURES = ("latitude", "longitude", "hour")
 
-NEXT_SPEED = "next_speed"
-MOTION = FeatureSet(("latitude", "longitude", "speed_kmh", "acceleration", "distance"))
-
 # The groups whose mean speed a lookup tries, finest first.
 _LOOKUP_LEVELS = {
     "cell_type_hour": (*CELL, "type", "hour"),
@@ -102,77 +96,14 @@ def compare_classifiers(history: DataFrame) -> DataFrame:
     return confusion(reduce(DataFrame.union, named), "model")
 
 
-def backtest(
-    readings: DataFrame, window_days: int = 7, min_rows: int = 50, penalty: Penalty = Penalty()
-) -> DataFrame:
-    """For each date, the error of the hourly speed model fitted on the days before it.
-
-    All dates are fitted in one plan. Only the cohort summaries, not the readings, are repeated for
-    every window they belong to.
-    """
-    rows = workspace.spool(
-        readings.select(
-            utc_date("event_time").alias("day"), "event_time", "id", "type", "latitude", "longitude", SPEED
-        )
-    )
-    daily = workspace.checkpoint(cohorts.summarise(rows, by=["day"]))
-    later_days = F.sequence(F.date_add("day", 1), F.date_add("day", window_days))
-    members = daily.withColumn("day", F.explode(later_days))
-    windows = (
-        members.groupBy("day")
-        .agg(F.sum("n").alias("train_rows"), cohorts.centre().alias("centre"))
-        .where(F.col("train_rows") >= min_rows)
-        .join(daily.select("day").distinct(), "day")
-    )
-    training = Lookup.of(windows, ["day"], "train_rows").join(members, ["centre"]).where(has("centre"))
-
-    dictionaries = _DailyDictionaries(training)
-    moments = dictionaries.index(training).groupBy("day").agg(*cohorts.pooled_columns())
-    models = Lookup.of(fit_per_group(moments, "day", cohorts.VARIABLES, penalty), ["day"], "train_rows")
-
-    # Indices are found per cohort, whose size tells a hot vehicle even if no dictionary knows it.
-    cohort = ["day", "id", "type"]
-    indices = Lookup.of(dictionaries.index(daily.select(*cohort, "n")), cohort, "n")
-    featured = indices.join(rows.withColumn("hour", utc_hour("event_time")), ["id_num", "type_num"])
-    tested = models.join(featured, ["train_rows", "label_mean", "intercept", "slopes"])
-    error = predict_with_slopes(HOURLY.names) - F.col(SPEED)
-    return (
-        tested.where(has("train_rows"))
-        .groupBy("day", "train_rows")
-        .agg(
-            F.count("*").alias("test_rows"),
-            rmse(error).alias("rmse"),
-            mae(error).alias("mae"),
-            rmse(F.col("label_mean") - F.col(SPEED)).alias("baseline_rmse"),
-        )
-    )
-
-
-class _DailyDictionaries:
-    """The id and type dictionaries of each date's training window, in one table."""
-
-    def __init__(self, training_cohorts: DataFrame) -> None:
-        self._labels = Dictionary.learn(training_cohorts, HOURLY.categories, F.col("n"), by=["day"])
-        counts = [F.count_if(F.col("field") == name).alias(f"{name}_size") for name in HOURLY.categories]
-        sizes = self._labels.table.groupBy("day").agg(F.sum("frequency").alias("frequency"), *counts)
-        self._sizes = Lookup.of(sizes, ["day"], "frequency")
-
-    def index(self, rows: DataFrame) -> DataFrame:
-        rows = self._sizes.join(rows, [f"{field}_size" for field in HOURLY.categories])
-        for field in HOURLY.categories:
-            name = index_name(field)
-            rows = self._labels.look_up(rows, field, by=["day"]).withColumn(name, F.coalesce(name, f"{field}_size"))
-        return rows
-
-
-def with_split_and_hour(readings: DataFrame) -> DataFrame:
+def _with_split_and_hour(readings: DataFrame) -> DataFrame:
     return with_split(readings).withColumn("hour", utc_hour("event_time"))
 
 
 def fit_per_type(readings: DataFrame, min_rows: int = 30, penalty: Penalty = Penalty()) -> DataFrame:
     """A speed regression of its own for each type with enough training rows, with its test error."""
     variables = [*PER_TYPE_FEATURES, SPEED]
-    rows = workspace.spool(with_split_and_hour(readings).select("type", "split", *variables))
+    rows = workspace.spool(_with_split_and_hour(readings).select("type", "split", *variables))
     moments = rows.where(is_training()).groupBy("type").agg(*moment_columns(variables))
     fitted = fit_per_group(moments.where(F.col("n") >= min_rows), "type", variables, penalty)
     models = Lookup.of(fitted, ["type"], "train_rows")
@@ -189,7 +120,7 @@ def fit_per_type(readings: DataFrame, min_rows: int = 30, penalty: Penalty = Pen
 def lookup_baseline(located: DataFrame, min_rows: int = 5) -> DataFrame:
     """Predict each test row's speed as the training mean of its finest well-filled group."""
     finest = _LOOKUP_LEVELS["cell_type_hour"]
-    rows = with_split_and_hour(located).withColumns(cell_columns())
+    rows = _with_split_and_hour(located).withColumns(cell_columns())
     totals = workspace.checkpoint(
         rows.where(is_training()).groupBy(*finest).agg(F.count("*").alias("n"), F.sum(SPEED).alias("total"))
     )
@@ -210,13 +141,3 @@ def lookup_baseline(located: DataFrame, min_rows: int = 5) -> DataFrame:
     )
     chosen = tested.withColumn("answer", F.coalesce(*_LOOKUP_LEVELS, last_resort))
     return chosen.select("row_id", SPEED, "answer.*")
-
-
-def next_speed_examples(readings: DataFrame, max_gap_seconds: int = 60) -> Examples:
-    """Each reading with known motion, labelled with the speed its vehicle reports soon after."""
-    carried = ["row_id", *MOTION.names]
-    timeline = with_previous(
-        latest_per_instant(readings, MOTION.names), "id", "event_time", carried, max_gap_seconds
-    )
-    pairs = timeline.select("previous.*", F.col(SPEED).alias(NEXT_SPEED)).where(has(*MOTION.names))
-    return Examples.from_readings(pairs, MOTION).spooled(NEXT_SPEED)

@@ -19,16 +19,16 @@ def regression_errors(predicted: DataFrame, label: str = SPEED, by: str = "split
     )
 
 
-def confusion(predicted: DataFrame, by: str) -> DataFrame:
-    """Confusion counts and accuracy for each value of `by`, congestion being the positive class."""
+def confusion_columns() -> list[Column]:
+    """The aggregates of the confusion counts and of `accuracy`, congestion being the positive class."""
+    cells = {"true_pos": (1, 1), "false_pos": (1, 0), "false_neg": (0, 1), "true_neg": (0, 0)}
+    counts = [
+        F.expr(f"count_if(prediction = {guess} AND {CONGESTED} = {label}) AS {name}")
+        for name, (guess, label) in cells.items()
+    ]
+    return [*counts, share(F.col("prediction") == F.col(CONGESTED)).alias("accuracy")]
 
-    def count(prediction: int, label: int) -> Column:
-        return F.count_if((F.col("prediction") == prediction) & (F.col(CONGESTED) == label))
 
-    return predicted.groupBy(by).agg(
-        count(1, 1).alias("true_pos"),
-        count(1, 0).alias("false_pos"),
-        count(0, 1).alias("false_neg"),
-        count(0, 0).alias("true_neg"),
-        share(F.col("prediction") == F.col(CONGESTED)).alias("accuracy"),
-    )
+def confusion(predicted: DataFrame, by: str) -> DataFrame:
+    """Confusion counts and accuracy for each value of `by`."""
+    return predicted.groupBy(by).agg(*confusion_columns())

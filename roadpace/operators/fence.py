@@ -11,7 +11,7 @@ def compute_once(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     Spark pushes a filter below a projection by copying the projected expressions into it, once per
     mention, which would parse a message or a number many times over. It does not push filters on
     a generator's output, so the columns pass through a generator of exactly one row. Filters on the
-    other columns still reach the scan.
+    other columns still reach the scan, but these columns are computed even if nothing reads them.
     """
     passing = [f"`{name}`" for name in rows.columns if name not in columns]
     fenced = ", ".join(f"`{name}`" for name in columns)

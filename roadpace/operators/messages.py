@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadpace.operators.fence import compute_once
-from roadpace.operators.readings import has, parse_readings
+from roadpace.operators.readings import ESSENTIALS, has, parse_readings
 from roadpace.schemas import READING_FIELDS
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -71,9 +71,9 @@ def decode_messages(messages: DataFrame, extra_fields: Sequence[str] = (), verba
     return bodies.selectExpr("*", "payload IS NOT NULL AS well_formed", *lifted).drop("payload")
 
 
-def message_readings(messages: DataFrame) -> DataFrame:
+def message_readings(messages: DataFrame, filtered_on: Sequence[str] = ESSENTIALS) -> DataFrame:
     """Every message as a typed reading, with both `record_time` and its own `event_time`."""
-    return parse_readings(decode_messages(messages))
+    return parse_readings(decode_messages(messages), filtered_on)
 
 
 def unscorable_reason() -> Column:

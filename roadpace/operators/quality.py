@@ -1,4 +1,4 @@
-"""Checks on the data itself: field quality, copies, lost offsets, drift and impossible motion."""
+"""Checks on the data itself: field quality, copies, lost offsets, clocks, drift and impossible motion."""
 
 from collections.abc import Mapping, Sequence
 
@@ -12,8 +12,8 @@ from roadpace.functions.values import is_present, null_if_empty, parse_number
 from roadpace.operators.fence import compute_once
 from roadpace.operators.ordering import in_sorted_blocks, value_positions, with_running_max
 from roadpace.operators.readings import has, latest_per_instant
-from roadpace.operators.traffic import legs
-from roadpace.schemas import MESSAGE_KEY, READING_FIELDS
+from roadpace.operators.trips import legs
+from roadpace.schemas import CLOCK_TOLERANCE_SECONDS, MESSAGE_KEY, READING_FIELDS
 
 
 def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -92,6 +92,27 @@ def audit_partitions(messages: DataFrame) -> DataFrame:
     )
 
 
+def clock_report(readings: DataFrame) -> DataFrame:
+    """Per vehicle, the exact median lag of its messages, and how many are too far off to count as live.
+
+    Retries and replays make single messages late. A median far from zero points at the tracker's
+    clock, or at a vehicle that is heard of only through replays.
+    """
+    lag = millis_between("event_time", "record_time").alias("lag_ms")
+    counts = readings.where(has("id", "event_time")).groupBy("id", lag).count()
+    tolerance = CLOCK_TOLERANCE_SECONDS * 1_000
+    return (
+        value_positions(counts, ["id"], "lag_ms")
+        .groupBy("id")
+        .agg(
+            F.sum("count").alias("messages"),
+            F.expr(f"sum(IF(lag_ms < -{tolerance}, count, 0))").alias("future_dated"),
+            F.expr(f"sum(IF(lag_ms > {tolerance}, count, 0))").alias("stale"),
+            F.expr("min(IF(2 * through >= total, lag_ms, NULL))").alias("median_lag_ms"),
+        )
+    )
+
+
 def drift(
     history: DataFrame, live: DataFrame, features: Mapping[str, Column], bins: int = 10
 ) -> DataFrame:

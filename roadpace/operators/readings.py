@@ -20,14 +20,16 @@ TYPED_FIELDS = ("event_time", "id", "type", *MEASURES)
 SPLIT_SEED = 42
 TRAIN_PERCENT = 80
 
-_REQUIRED_MEASURES = ("latitude", "longitude", "speed_kmh")
+# The parsed columns that a complete reading has.
+ESSENTIALS = ("event_time", "latitude", "longitude", "speed_kmh")
 
 
-def parse_readings(raw: DataFrame) -> DataFrame:
+def parse_readings(raw: DataFrame, filtered_on: Sequence[str] = ESSENTIALS) -> DataFrame:
     """Type the ten text fields, with null for whatever does not parse, and keep every row.
 
     `timestamp` becomes `event_time`, `all_fields` tells whether no text was missing, and other
-    columns pass through. The four optional measures are parsed only if a later step reads them.
+    columns pass through. The columns in `filtered_on` are parsed exactly once, however many filters
+    follow; the others are read and parsed only if a later step uses them.
     """
     typed = raw.withColumns(
         {
@@ -35,12 +37,10 @@ def parse_readings(raw: DataFrame) -> DataFrame:
             "event_time": parse_time("timestamp"),
             "id": null_if_empty("id"),
             "type": null_if_empty("type"),
-            **{name: parse_number(name) for name in _REQUIRED_MEASURES},
+            **{name: parse_number(name) for name in MEASURES},
         }
     ).drop("timestamp")
-    return compute_once(typed, ["event_time", *_REQUIRED_MEASURES]).withColumns(
-        {name: parse_number(name) for name in MEASURES if name not in _REQUIRED_MEASURES}
-    )
+    return compute_once(typed, filtered_on) if filtered_on else typed
 
 
 def has(*columns: str) -> Column:
@@ -49,7 +49,7 @@ def has(*columns: str) -> Column:
 
 
 def is_complete() -> Column:
-    return F.col("all_fields") & has("event_time", *_REQUIRED_MEASURES)
+    return F.col("all_fields") & has(*ESSENTIALS)
 
 
 def is_scorable() -> Column:
@@ -74,10 +74,6 @@ def located_readings(raw: DataFrame) -> DataFrame:
     return complete_readings(raw).where(is_located())
 
 
-def scorable_readings(raw: DataFrame) -> DataFrame:
-    return parse_readings(raw).where(is_scorable()).drop("all_fields")
-
-
 def with_split(
     rows: DataFrame, key: str = "row_id", seed: int = SPLIT_SEED, train_percent: int = TRAIN_PERCENT
 ) -> DataFrame:

@@ -1,26 +1,19 @@
-"""What the readings say about traffic: maps, episodes, trips, driving style, surroundings and jams."""
+"""What the readings say about places: maps, hotspots, usual speeds and the traffic around a vehicle."""
 
-from collections.abc import Mapping, Sequence
-from itertools import product
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadpace import workspace
 from roadpace.functions.aggregates import share
-from roadpace.functions.geo import CELL, MAX_METRES_PER_SECOND, cell_columns, great_circle_metres, grid_index
-from roadpace.functions.times import micros_between, millis_between, period_number, utc_date, utc_hour
-from roadpace.operators.components import connected_components
+from roadpace.functions.geo import CELL, cell_columns
+from roadpace.functions.times import utc_date, utc_hour
 from roadpace.operators.lookup import Lookup
 from roadpace.operators.ordering import top_per_group
-from roadpace.operators.readings import congestion_flag, is_congested, latest_per_instant
-from roadpace.operators.timeline import sum_runs, with_previous, with_trailing
-from roadpace.schemas import CONGESTED_BELOW_KMH
+from roadpace.operators.readings import congestion_flag, is_congested
+from roadpace.operators.timeline import with_trailing
 
 CELL_HOUR = (*CELL, "hour_of_day")
 
-_BLOCK = ("slot", "grid_y", "grid_x")
-
 # Speeds beyond this are junk. They are summed apart so that they cannot drown the others.
 _OUTSIZED_KMH = 1e4
 
@@ -75,92 +68,6 @@ def speed_quantiles(readings: DataFrame) -> DataFrame:
     return grouped.withColumns(named).drop("quantiles")
 
 
-def episodes(readings: DataFrame, max_gap_seconds: int = 60) -> DataFrame:
-    """Each vehicle's unbroken runs of congested readings."""
-    timeline = with_previous(
-        latest_per_instant(readings, ["speed_kmh"]), "id", "event_time", ["speed_kmh"], max_gap_seconds
-    )
-    runs = sum_runs(
-        timeline.where(is_congested()),
-        "id",
-        "event_time",
-        continues=F.col("previous.speed_kmh") < CONGESTED_BELOW_KMH,
-        sums={"readings": F.lit(1), "speed_sum": F.col("speed_kmh")},
-    )
-    return runs.select("id", "start_time", "end_time", "readings", _mean_speed())
-
-
-def legs(located: DataFrame, columns: Sequence[str] = (), max_gap_seconds: int = 300) -> DataFrame:
-    """One reading per vehicle and instant, with the leg that led to it from the `previous` one.
-
-    `leg_metres` and `leg_ms` measure that leg, and `jumped` says that no vehicle could have driven
-    it. All are null for a reading that follows a longer silence, and so begins a trip.
-    """
-    kept = ["latitude", "longitude", *columns]
-    timeline = with_previous(latest_per_instant(located, kept), "id", "event_time", ["row_id", *kept], max_gap_seconds)
-    ends = map(F.col, ("previous.latitude", "previous.longitude", "latitude", "longitude"))
-    measured = timeline.withColumns(
-        {"leg_metres": great_circle_metres(*ends), "leg_ms": millis_between("previous.event_time", "event_time")}
-    )
-    return measured.withColumn("jumped", F.col("leg_metres") > MAX_METRES_PER_SECOND * F.col("leg_ms") / 1_000)
-
-
-def trips(located: DataFrame) -> DataFrame:
-    """Each vehicle's trips, split at long silences, with distance and time spent in congestion."""
-    congested_ms = F.when(F.col("previous.speed_kmh") < CONGESTED_BELOW_KMH, F.col("leg_ms")).otherwise(0)
-    runs = _sum_trips(legs(located, ["speed_kmh"]), {"speed_sum": F.col("speed_kmh"), "congested_ms": congested_ms})
-    return runs.select("id", "start_time", "end_time", "readings", _mean_speed(), "metres", "congested_ms")
-
-
-def trip_flows(located: DataFrame) -> DataFrame:
-    """An origin-destination matrix of the trips with more than one reading, between map cells.
-
-    A trip's ends need no join: its first cell is the only one without a predecessor, and its last
-    is the first plus all the steps between cells.
-    """
-    ends = {}
-    for axis, degrees in (("y", "latitude"), ("x", "longitude")):
-        cell, before = F.floor(F.col(degrees) * 100), F.floor(F.col(f"previous.{degrees}") * 100)
-        ends[f"from_{axis}"] = F.when(before.isNull(), cell)
-        ends[f"to_{axis}"] = cell - F.coalesce(before, F.lit(0))
-    moving = _sum_trips(legs(located), ends).where("readings > 1")
-    return moving.groupBy(*[F.col(name).cast("int") for name in ("from_y", "from_x", "to_y", "to_x")]).agg(
-        F.count("*").alias("trips"),
-        F.count_distinct("id").alias("vehicles"),
-        F.avg("metres").alias("mean_metres"),
-        F.avg(micros_between("start_time", "end_time") / 1e6).alias("mean_seconds"),
-    )
-
-
-def harsh_driving(located: DataFrame, limit: float = 2.0) -> DataFrame:
-    """Per vehicle and day, how often it braked or sped up by `limit` m/s² or more, and per 100 km.
-
-    Consecutive harsh readings are one event. Position jumps add nothing to the distance.
-    """
-
-    def onsets(sign: int) -> Column:
-        harsh, before = (sign * F.col(name) >= limit for name in ("acceleration", "previous.acceleration"))
-        return F.count_if(harsh & ~F.coalesce(before, F.lit(False)))
-
-    days = legs(located, ["acceleration"]).groupBy("id", utc_date("event_time").alias("day"))
-    counted = days.agg(
-        F.count("*").alias("readings"),
-        F.sum(F.when(~F.col("jumped"), F.col("leg_metres") / 1_000).otherwise(0)).alias("km"),
-        onsets(-1).alias("harsh_brakes"),
-        onsets(1).alias("harsh_starts"),
-    )
-    return counted.withColumn("per_100_km", F.expr("try_divide(100 * (harsh_brakes + harsh_starts), km)"))
-
-
-def _sum_trips(trip_legs: DataFrame, sums: Mapping[str, Column]) -> DataFrame:
-    totals = {"readings": F.lit(1), "metres": F.coalesce("leg_metres", F.lit(0.0)), **sums}
-    return sum_runs(trip_legs, "id", "event_time", F.col("previous").isNotNull(), totals)
-
-
-def _mean_speed() -> Column:
-    return (F.col("speed_sum") / F.col("readings")).alias("mean_speed")
-
-
 def nearby_speed(located: DataFrame, seconds: int = 1_800) -> DataFrame:
     """For each reading, the other vehicles' readings in its cell during the `seconds` before it.
 
@@ -201,59 +108,3 @@ def nearby_speed(located: DataFrame, seconds: int = 1_800) -> DataFrame:
     keys = [*CELL, "id", "event_time"]
     table = both.withColumns(answers).select(*keys, "copies", *answers)
     return Lookup.of(table, keys, "copies", workspace.spool).join(rows, list(answers)).select("row_id", *answers)
-
-
-def jams(located: DataFrame, slot_seconds: int = 300) -> DataFrame:
-    """Whole traffic jams: the connected sets of mostly congested blocks in space and time.
-
-    A block is one time slot of a square of a thousandth of a degree, and touches the 26 around it.
-    A jam is named after its first block.
-    """
-    visits = workspace.spool(
-        located.groupBy(
-            period_number("event_time", slot_seconds).alias("slot"),
-            grid_index("latitude", 1_000).alias("grid_y"),
-            grid_index("longitude", 1_000).alias("grid_x"),
-            "id",
-        ).agg(F.count("*").alias("readings"), F.count_if(is_congested()).alias("congested"))
-    )
-    jammed = workspace.checkpoint(
-        visits.groupBy(*_BLOCK)
-        .agg((2 * F.sum("congested") > F.sum("readings")).alias("jammed"))
-        .where("jammed")
-        .select(*_BLOCK, F.monotonically_increasing_id().alias("node"))
-    )
-    members = jammed.join(connected_components(_touching(jammed)), "node", "left").select(
-        *_BLOCK, "node", F.coalesce("component", "node").alias("jam")
-    )
-    whole = (
-        visits.join(members, list(_BLOCK))
-        .groupBy("jam")
-        .agg(
-            F.min(F.struct(*_BLOCK)).alias("first"),
-            F.max("slot").alias("last_slot"),
-            F.count_distinct("node").alias("blocks"),
-            F.sum("readings").alias("readings"),
-            F.count_distinct("id").alias("vehicles"),
-        )
-    )
-    return whole.select(
-        F.timestamp_seconds(F.col("first.slot") * slot_seconds).alias("start_time"),
-        "first.grid_y",
-        "first.grid_x",
-        F.timestamp_seconds((F.col("last_slot") + 1) * slot_seconds).alias("end_time"),
-        "blocks",
-        "readings",
-        "vehicles",
-    )
-
-
-def _touching(blocks: DataFrame) -> DataFrame:
-    """Each pair of touching blocks once: a block looks only at the 13 places that follow it."""
-    forward = [list(step) for step in product((-1, 0, 1), repeat=3) if step > (0, 0, 0)]
-    steps = blocks.withColumn("step", F.explode(F.lit(forward)))
-    places = steps.select(
-        F.col("node").alias("a"),
-        *[(F.col(name) + F.col("step")[axis]).alias(name) for axis, name in enumerate(_BLOCK)],
-    )
-    return places.join(blocks.withColumnRenamed("node", "b"), list(_BLOCK)).select("a", "b")

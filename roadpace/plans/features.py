@@ -40,7 +40,7 @@ def category_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
 def index_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message's indices in the saved dictionaries; an unknown label gets the next free one."""
     dictionary = _reloaded(spark, Model(_dictionary(spark, data_dir))).dictionary
-    indexed = dictionary.index(message_readings(topic_messages(spark, data_dir)))
+    indexed = dictionary.index(message_readings(topic_messages(spark, data_dir), filtered_on=()))
     return indexed.select(*MESSAGE_KEY, *_INDICES)
 
 

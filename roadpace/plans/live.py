@@ -96,6 +96,15 @@ def stream_error_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     return _final_table(spark, data_dir, partial(dashboards.start_error_monitor, model_path=model_path))
 
 
+@empty_without_model(
+    "hour_start timestamp, messages long, true_pos long, false_pos long, false_neg long, true_neg long, accuracy double"
+)
+def stream_congestion_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved Gaussian classifier's hits and misses on live messages, hour by hour."""
+    model_path = saved_model(spark, data_dir, HOURLY, "gaussian")
+    return _final_table(spark, data_dir, partial(dashboards.start_error_monitor, model_path=model_path))
+
+
 def stream_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's messages scored by a model retrained on everything recorded before that day."""
     stream, run, folder = message_stream(spark, data_dir)

@@ -34,7 +34,7 @@ def envelopes(records: DataFrame) -> DataFrame:
 
 def stamp_send_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The `ts` that each row would carry had it been sent at the instant it was taken."""
-    readings = parse_readings(observations(spark, data_dir))
+    readings = parse_readings(observations(spark, data_dir), filtered_on=())
     return messages.stamp_send_time(readings, F.col("event_time")).select("row_id", "ts")
 
 

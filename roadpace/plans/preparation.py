@@ -18,6 +18,10 @@ from roadpace.schemas import MEASURES
 from roadpace.sources.csv_files import scan_lines
 
 
+def _typed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return parse_readings(observations(spark, data_dir), filtered_on=())
+
+
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed files' data lines as ten text fields, each file read by its own header."""
     return scan_lines(csv_lines(spark, data_dir)).drop("line")
@@ -35,25 +39,24 @@ def select_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cast_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven measures of every row as doubles; text that is no finite decimal gives null."""
-    return parse_readings(observations(spark, data_dir)).select("row_id", *MEASURES)
+    return _typed(spark, data_dir).select("row_id", *MEASURES)
 
 
 def parse_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The instant at which every row was taken, or null if its time text is malformed."""
-    return parse_readings(observations(spark, data_dir)).select("row_id", "event_time")
+    return _typed(spark, data_dir).select("row_id", "event_time")
 
 
 def format_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event time in UTC to the second, as a dictionary label and as sortable text."""
-    return parse_readings(observations(spark, data_dir)).select(
+    return _typed(spark, data_dir).select(
         "row_id", second_label("event_time").alias("event_second"), utc_text("event_time").alias("datetime")
     )
 
 
 def congestion_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row's speed with its congestion flag."""
-    readings = parse_readings(observations(spark, data_dir))
-    return readings.select("row_id", "speed_kmh", congestion_flag().alias("congested"))
+    return _typed(spark, data_dir).select("row_id", "speed_kmh", congestion_flag().alias("congested"))
 
 
 def drop_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +66,7 @@ def drop_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prepare_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row typed and labelled, with a flag for those that training will use."""
-    return parse_readings(observations(spark, data_dir)).select(
+    return _typed(spark, data_dir).select(
         "row_id",
         "event_time",
         second_label("event_time").alias("event_second"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roadpace.functions.times import utc_hour
 from roadpace.operators import quality
-from roadpace.operators.messages import decode_messages
+from roadpace.operators.messages import decode_messages, message_readings
 from roadpace.operators.readings import complete_readings, located_readings
 from roadpace.plans.dataset import csv_lines, observations, topic_messages
 from roadpace.sources.csv_files import scan_lines
@@ -39,6 +39,11 @@ def topic_partition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.audit_partitions(topic_messages(spark, data_dir))
 
 
+def tracker_clock_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vehicle's typical lag from reading to record, which exposes trackers with a wrong clock."""
+    return quality.clock_report(message_readings(topic_messages(spark, data_dir), filtered_on=["event_time"]))
+
+
 def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far live positions, speeds and hours have moved from the history's deciles."""
     features = {name: F.col(name) for name in ("latitude", "longitude", "speed_kmh")}

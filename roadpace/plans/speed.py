@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from roadpace import workspace
 from roadpace.jobs import landed_files, promotion, training
-from roadpace.models import experiments, intervals
+from roadpace.models import experiments, forecasts, intervals
+from roadpace.models.backtest import backtest
 from roadpace.models.dictionary import index_name
 from roadpace.models.features import HOURLY, PER_SECOND, Examples, FeatureSet
 from roadpace.models.metrics import regression_errors
@@ -23,6 +24,7 @@ _TERMS = "term string, coefficient double"
 _SAVED_PARTS = "feature string, slot int, dictionary_size long, stddev double, weight double, intercept double"
 _TUNING = "strength double, mix double, cv_rmse double, best boolean"
 _INTERVALS = "row_id long, type string, speed_kmh double, prediction double, lower_kmh double, upper_kmh double"
+_CELL_FORECASTS = "slot_start timestamp, cell_y int, cell_x int, speed_kmh double, next_speed double, prediction double"
 _TRIAL = "model string, train_rows long, trial_rows long, rmse double, mae double, serving boolean"
 
 # Of the test side's buckets 80 to 99, those below this calibrate the prediction intervals.
@@ -144,7 +146,7 @@ def speed_feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def speed_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Had the hourly model been retrained daily on the past week: its error on each next day."""
-    return experiments.backtest(complete_readings(observations(spark, data_dir)))
+    return backtest(complete_readings(observations(spark, data_dir)))
 
 
 def speed_models_per_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,6 +166,12 @@ def speed_lookup_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 @empty_without_model("row_id long, next_speed double, prediction double")
 def next_speed_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """A held-out reading's next reported speed, forecast from its position and motion."""
-    examples = experiments.next_speed_examples(complete_readings(observations(spark, data_dir)))
-    model = fit_regression(examples, label=experiments.NEXT_SPEED)
-    return model.predict(examples.test).select("row_id", experiments.NEXT_SPEED, "prediction")
+    examples = forecasts.next_speed_examples(complete_readings(observations(spark, data_dir)))
+    model = fit_regression(examples, label=forecasts.NEXT_SPEED)
+    return model.predict(examples.test).select("row_id", forecasts.NEXT_SPEED, "prediction")
+
+
+@empty_without_model(_CELL_FORECASTS)
+def cell_speed_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cell's mean speed in the next quarter hour, forecast for the held-out hours."""
+    return forecasts.forecast_cells(located_readings(observations(spark, data_dir)))

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from roadpace import workspace
 from roadpace.jobs import vehicle_counts
 from roadpace.models.clusters import cluster_positions
-from roadpace.operators import traffic
+from roadpace.operators import traffic, trips
+from roadpace.operators.jams import find_jams
 from roadpace.operators.readings import complete_readings, is_congested, located_readings
 from roadpace.plans.dataset import observations
 
@@ -22,22 +23,22 @@ def congestion_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def congestion_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each vehicle got stuck, and for how long."""
-    return traffic.episodes(complete_readings(observations(spark, data_dir)))
+    return trips.episodes(complete_readings(observations(spark, data_dir)))
 
 
 def vehicle_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vehicle's trips, with their length, speed and time spent in congestion."""
-    return traffic.trips(located_readings(observations(spark, data_dir)))
+    return trips.trips(located_readings(observations(spark, data_dir)))
 
 
 def trip_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many trips lead from each cell to each other, how far they go and how long they take."""
-    return traffic.trip_flows(located_readings(observations(spark, data_dir)))
+    return trips.trip_flows(located_readings(observations(spark, data_dir)))
 
 
 def harsh_driving_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vehicle's hard brakes and fast starts per day, and per 100 km driven."""
-    return traffic.harsh_driving(located_readings(observations(spark, data_dir)))
+    return trips.harsh_driving(located_readings(observations(spark, data_dir)))
 
 
 def nearby_traffic_speed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +48,7 @@ def nearby_traffic_speed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def traffic_jam_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Congested places that touch in space and time, joined into whole jams."""
-    return traffic.jams(located_readings(observations(spark, data_dir)))
+    return find_jams(located_readings(observations(spark, data_dir)))
 
 
 def slow_spot_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,8 @@ MIN_ALERT_SECONDS = 30
 
 def start_spells(messages: DataFrame, path: str, run: Run, lateness: str | None = None) -> StreamingQuery:
     """Keep a table of all spells, divided by the day they end. `read_alerts` gives the long ones."""
-    slow = message_readings(messages).where(has("id") & is_congested() & is_timely())
+    readings = message_readings(messages, filtered_on=["event_time", "speed_kmh"])
+    slow = readings.where(has("id") & is_congested() & is_timely())
     instants = mark_first_sight(
         with_lateness(slow, "event_time", lateness), ["id", "event_time"], F.min("speed_kmh").alias("min_speed")
     )

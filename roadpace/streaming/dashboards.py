@@ -14,18 +14,17 @@ from roadpace.functions.aggregates import mae, rmse
 from roadpace.functions.geo import CELL, cell_columns, is_located
 from roadpace.functions.times import micros_between, millis_between, utc_date
 from roadpace.functions.values import is_present
+from roadpace.models.features import CONGESTED
+from roadpace.models.metrics import confusion_columns
 from roadpace.models.model import Model
 from roadpace.operators.messages import decode_messages, message_readings
 from roadpace.operators.monitoring import prediction_error
 from roadpace.operators.readings import congestion_flag, has, is_congested, is_scorable, located_readings
 from roadpace.operators.traffic import usual_speeds, with_cell_hour
-from roadpace.schemas import MESSAGE_KEY
+from roadpace.schemas import CLOCK_TOLERANCE_SECONDS, MESSAGE_KEY
 from roadpace.sources.tables import read_snapshot, save_snapshot
 from roadpace.streaming.runner import Batch, Run
 
-# A reading further than this from its record time is stale, or comes from a wrong clock.
-CLOCK_TOLERANCE_SECONDS = 600
-
 # A slowdown is a mean speed below this share of the usual one, with enough readings behind both.
 SLOWDOWN_BELOW_SHARE = 0.5
 _MIN_LIVE_MESSAGES = 5
@@ -55,7 +54,7 @@ def start_fleet_speed(
     messages: DataFrame, path: str, run: Run, lateness: str | None = None, window: str = "2 seconds"
 ) -> StreamingQuery:
     """Speed and congestion of the whole fleet in short windows of record time."""
-    speeds = message_readings(messages).where(has("speed_kmh"))
+    speeds = message_readings(messages, filtered_on=["speed_kmh"]).where(has("speed_kmh"))
     windows = (
         with_lateness(speeds, "record_time", lateness)
         .groupBy(F.window("record_time", window))
@@ -112,27 +111,35 @@ def start_slowdowns(
 def start_error_monitor(
     messages: DataFrame, model_path: str, path: str, run: Run, lateness: str | None = None
 ) -> StreamingQuery:
-    """A saved speed model's error on live messages, per hour of record time."""
+    """A saved model's error on live messages, per hour of record time.
+
+    A speed model gets its RMSE and MAE, and a congestion classifier its confusion counts.
+    """
     model = Model.load(messages.sparkSession, model_path)
-    scored = model.score(message_readings(messages).where(is_located() & has("speed_kmh")))
+    measured = message_readings(messages).where(is_located() & has("speed_kmh"))
+    scored = model.score(measured).withColumn(CONGESTED, congestion_flag())
+    errors = confusion_columns() if model.label == CONGESTED else _speed_errors()
     hours = (
         with_lateness(scored, "record_time", lateness)
         .groupBy(F.window("record_time", "1 hour"))
-        .agg(
-            F.count("*").alias("messages"),
-            F.avg("speed_kmh").alias("mean_speed"),
-            F.avg("prediction").alias("mean_prediction"),
-            rmse(prediction_error()).alias("rmse"),
-            mae(prediction_error()).alias("mae"),
-        )
+        .agg(F.count("*").alias("messages"), *errors)
     )
     return run.upsert_into(_by_start(hours, "hour_start"), path, ["hour_start"])
 
 
+def _speed_errors() -> list[Column]:
+    return [
+        F.avg("speed_kmh").alias("mean_speed"),
+        F.avg("prediction").alias("mean_prediction"),
+        rmse(prediction_error()).alias("rmse"),
+        mae(prediction_error()).alias("mae"),
+    ]
+
+
 def start_lag_monitor(messages: DataFrame, path: str, run: Run, lateness: str | None = None) -> StreamingQuery:
     """How long readings take to reach the topic, per hour, with quantiles from a bounded sketch."""
     lag = millis_between("event_time", "record_time")
-    timed = message_readings(messages).where(has("event_time"))
+    timed = message_readings(messages, filtered_on=["event_time"]).where(has("event_time"))
     hours = (
         with_lateness(timed, "record_time", lateness)
         .groupBy(F.window("record_time", "1 hour"))

@@ -24,7 +24,7 @@ def record_date() -> Column:
 
 def decoded(messages: DataFrame) -> DataFrame:
     """Every message as a typed reading, with its record time as an instant and as UTC text."""
-    return message_readings(messages).select(
+    return message_readings(messages, filtered_on=()).select(
         *MESSAGE_KEY, "record_time", utc_text("record_time").alias("datetime"), *TYPED_FIELDS
     )
 

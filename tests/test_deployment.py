@@ -87,6 +87,13 @@ def test_the_forest_beats_the_line_on_held_out_rows(spark, data_root):
     assert rmse(forest) < 0.95 * rmse(line)
 
 
+def test_the_cell_forecast_beats_expecting_no_change(spark, data_root):
+    rows = speed.cell_speed_forecast(spark, str(data_root / "sf0.1")).collect()
+    forecast = np.mean([(row.prediction - row.next_speed) ** 2 for row in rows])
+    unchanged = np.mean([(row.speed_kmh - row.next_speed) ** 2 for row in rows])
+    assert forecast < 0.9 * unchanged
+
+
 def test_a_reloaded_speed_forest_scores_like_the_fitted_one(spark, odd_tables, tmp_path):
     history = samples.frame(spark, odd_tables["observations"], schemas.HISTORY)
     held_out = training.train_speed_forest(history, str(tmp_path)).held_out_predictions().collect()

@@ -3,7 +3,7 @@
 import pytest
 
 from roadpace import schemas
-from roadpace.operators import traffic
+from roadpace.operators import trips
 from roadpace.operators.readings import located_readings
 from tests import samples
 from tests.samples import reading
@@ -19,7 +19,7 @@ def test_a_flow_joins_the_ends_of_a_trip_that_lasts_for_hours(spark):
     north = [reading(300 * n, latitude=43.605 + 0.001 * n, longitude=-100.305) for n in range(31)]
     over_the_equator = ((0, -0.005), (60, 0.005), (90, -0.005))
     there_and_back = [reading(second, id="8", latitude=y, longitude=0.005) for second, y in over_the_equator]
-    flows = traffic.trip_flows(driven(spark, *north, *there_and_back, reading(id="parked"))).collect()
+    flows = trips.trip_flows(driven(spark, *north, *there_and_back, reading(id="parked"))).collect()
     assert sorted(row[:6] for row in flows) == [(-1, 0, -1, 0, 1, 1), (4360, -10031, 4363, -10031, 1, 1)]
     assert sorted(row.mean_seconds for row in flows) == [90, 9_000]
 
@@ -27,7 +27,7 @@ def test_a_flow_joins_the_ends_of_a_trip_that_lasts_for_hours(spark):
 def test_consecutive_harsh_readings_are_one_event_and_jumps_add_no_distance(spark):
     accelerations = (-2, -3, "n/a", -2.5, 0, 2, 1.99)
     rows = [reading(10 * n, acceleration=a, latitude=43.6 + 0.001 * n) for n, a in enumerate(accelerations)]
-    (day,) = traffic.harsh_driving(driven(spark, *rows, reading(70, latitude=50))).collect()
+    (day,) = trips.harsh_driving(driven(spark, *rows, reading(70, latitude=50))).collect()
     assert (day.readings, day.harsh_brakes, day.harsh_starts) == (8, 2, 1)
     assert day.km == pytest.approx(0.006 * METRES_PER_DEGREE / 1_000)
     assert day.per_100_km == pytest.approx(300 / day.km)
