@@ -286,7 +286,7 @@ def sketch_vehicles(spark: SparkSession, args: Namespace) -> None:
 
 
 @_command(
-    ("name", {"choices": named_queries(), "metavar": "NAME", "help": "one of: %(choices)s"}),
+    ("name", {"choices": named_queries(), "metavar": "NAME", "help": "a name from list-queries"}),
     _required("--data", "dataset folder"),
     _optional("--output", "new folder for the result as Parquet; else its first rows are shown"),
 )
@@ -299,6 +299,13 @@ def query(spark: SparkSession, args: Namespace) -> None:
         result.show()
 
 
+@_command()
+def list_queries(spark: SparkSession, args: Namespace) -> None:
+    """List the named queries with their purposes."""
+    for name, function in named_queries().items():
+        print(f"{name:<30}{function.__doc__.splitlines()[0]}")
+
+
 def _history(spark: SparkSession, args: Namespace) -> DataFrame:
     read = csv_files.read_csv_history if args.format == "csv" else tables.read_history
     return read(spark, args.history)

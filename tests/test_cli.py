@@ -6,6 +6,7 @@ import pytest
 
 from roadpace import cli
 from roadpace.plans import speed
+from roadpace.plans.catalog import named_queries
 from roadpace.schemas import READING_FIELDS
 from tests import samples
 from tests.samples import write_csv
@@ -43,6 +44,23 @@ def test_a_named_query_is_written_to_its_output(spark, odd_dir, tmp_path):
     assert spark.read.parquet(str(tmp_path / "curve")).count() == 61
 
 
+def test_every_named_query_is_listed_with_its_purpose(spark, capsys):
+    cli.main(["list-queries"])
+    listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
+    assert listed.keys() == named_queries().keys()
+    assert all(purpose.endswith(".") for purpose in listed.values())
+
+
+def test_promotion_reports_both_models_and_which_one_serves(spark, odd_dir, tmp_path, capsys):
+    common = f"--history {odd_dir}/observations.parquet --format parquet --model {tmp_path}"
+    cli.main(f"train-speed-forest {common}".split())
+    assert json.loads(capsys.readouterr().out).keys() == {"errors", "importances"}
+    cli.main(f"promote {common} --messages {odd_dir}/topic_messages.parquet".split())
+    trial = json.loads(capsys.readouterr().out)
+    assert [row["model"] for row in trial] == ["current", "candidate"]
+    assert [row for row in trial if row["serving"]] == [min(trial, key=lambda row: row["rmse"])]
+
+
 def test_a_store_address_needs_its_settings(spark, odd_dir, tmp_path, monkeypatch):
     monkeypatch.delenv(cli.TOKEN_VARIABLE, raising=False)
     arguments = f"deliver-points --writes {odd_dir}/point_writes.parquet --rejects {tmp_path}"

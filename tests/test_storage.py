@@ -9,9 +9,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from roadpace import workspace
+from roadpace.plans.catalog import named_queries
 from roadpace.sources.merge_table import MergeTable
 from roadpace.sources.tables import read_snapshot, save_snapshot
 from roadpace.sources.versions import Versions
+from tests.comparing import assert_same_rows
 
 
 def rows_of(spark, *rows):
@@ -82,6 +84,18 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert any(shared.glob("rdd-*"))
 
 
+@pytest.mark.parametrize("name", ["train_speed_job", "traffic_jam_components", "nearby_traffic_speed"])
+def test_a_result_outlives_everything_that_an_executor_holds(spark, odd_dir, name):
+    result = named_queries()[name](spark, odd_dir)
+    before = result.toArrow()
+
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    for cached in list(spark._jsc.getPersistentRDDs()):
+        environment.blockManager().master().removeRdd(cached, True)
+    environment.mapOutputTracker().removeOutputsOnExecutor("driver")
+    assert_same_rows(result.toArrow(), before)
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     session = MagicMock()
