@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from roadpace import workspace
 from roadpace.functions.times import second_label, utc_date
-from roadpace.operators.lookup import Lookup, Size, measure
+from roadpace.operators.lookup import SALTS_FOR_LIVE_ROWS, Lookup, Size, measure
 from roadpace.operators.ordering import with_rank
 from roadpace.operators.readings import has
 
@@ -86,7 +86,7 @@ class Dictionary:
             *by, f"{stored} AS _key", f"label_index AS {name}", "frequency"
         )
         lookup = Lookup(entries, [*by, "_key"], "frequency", self.sizes[field])
-        return lookup.join(readings.withColumn("_key", F.expr(own)), [name]).drop("_key")
+        return lookup.join(readings.withColumn("_key", F.expr(own)), [name], SALTS_FOR_LIVE_ROWS).drop("_key")
 
     def index(self, readings: DataFrame, on_unseen: str = "keep") -> DataFrame:
         """Add every `<field>_num`, treating unknown labels in one of the ways in `ON_UNSEEN`."""

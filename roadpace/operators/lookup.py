@@ -18,6 +18,9 @@ _DEFAULT_BROADCAST_LIMIT = 256 * 2**20
 _MAX_HOT_KEYS = 10_000
 _MAX_HOT_ROW_BYTES = 4_096
 
+# Enough salts to cut a key with a third of all rows down to about 4% of them per task.
+SALTS_FOR_LIVE_ROWS = 8
+
 
 @dataclass(frozen=True)
 class Size:
@@ -59,13 +62,15 @@ class Lookup:
         stored = store(table)
         return cls(stored, keys, weight, measure(stored, weight, F.lit(True)).get(True, Size()))
 
-    def join(self, rows: DataFrame, values: Sequence[str]) -> DataFrame:
+    def join(self, rows: DataFrame, values: Sequence[str], salts: int = 1) -> DataFrame:
         """Add the table's `values` to a batch or a stream of rows; null where the key is absent.
 
         A table that measured small is broadcast. Of a larger one only the hot keys are; the rows
         they settle, and rows without a key, are scattered while the others meet the table in a
         sort-merge join, so that no task receives a hot key's rows or has to hold its part in memory.
-        A key that is hot only among these rows is left to adaptive execution's skew join.
+
+        The weights cannot foresee a flood among rows that the table was not built from. For such
+        rows, `salts` repeats the shuffled table and spreads every key over that many tasks.
         """
         keys = list(self.keys)
         if self.size.fits_one_task(rows.sparkSession):
@@ -75,12 +80,13 @@ class Lookup:
             (F.col(self.weight) > self.size.weight / _MAX_HOT_KEYS)
             & (_row_bytes(self.table) <= _MAX_HOT_ROW_BYTES)
         ).select(*keys, F.struct(*values).alias("_hot"))
-        key_hash = F.xxhash64(*keys)
-        rest = self.table.select(*keys, key_hash.alias("_lane"), F.struct(*values).alias("_rest"))
+        key_hash, task = F.xxhash64(*keys), F.spark_partition_id()
+        lanes = F.array(*[key_hash.bitwiseXOR(salt) for salt in range(salts)])
+        rest = self.table.select(*keys, F.explode(lanes).alias("_lane"), F.struct(*values).alias("_rest"))
         settled = F.col("_hot").isNotNull() | ~has(*keys)
         joined = (
             rows.join(F.broadcast(hot), keys, "left")
-            .withColumn("_lane", F.when(settled, F.spark_partition_id()).otherwise(key_hash))
+            .withColumn("_lane", F.when(settled, task).otherwise(key_hash.bitwiseXOR(task % salts)))
             .join(rest.hint("merge"), [*keys, "_lane"], "left")
         )
         found = F.coalesce("_hot", "_rest")

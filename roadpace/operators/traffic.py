@@ -7,7 +7,7 @@ from roadpace import workspace
 from roadpace.functions.aggregates import share
 from roadpace.functions.geo import CELL, cell_columns
 from roadpace.functions.times import utc_date, utc_hour
-from roadpace.operators.lookup import Lookup
+from roadpace.operators.lookup import SALTS_FOR_LIVE_ROWS, Lookup
 from roadpace.operators.ordering import top_per_group
 from roadpace.operators.readings import congestion_flag, is_congested
 from roadpace.operators.timeline import with_trailing
@@ -36,14 +36,19 @@ def congestion_map(located: DataFrame) -> DataFrame:
     )
 
 
-def usual_speeds(located: DataFrame) -> Lookup:
-    """The mean speed of each cell and hour of the day, ready to be looked up."""
+def with_usual_speed(readings: DataFrame, located_history: DataFrame) -> DataFrame:
+    """Add each reading's cell and hour, with the history's `usual_speed` there and its `history_rows`.
+
+    The history is summarised once, so the readings may be a stream.
+    """
     profile = (
-        with_cell_hour(located)
+        with_cell_hour(located_history)
         .groupBy(*CELL_HOUR)
         .agg(F.count("*").alias("history_rows"), F.avg("speed_kmh").alias("usual_speed"))
     )
-    return Lookup.of(profile, CELL_HOUR, "history_rows")
+    usual = Lookup.of(profile, CELL_HOUR, "history_rows")
+    compared = usual.join(with_cell_hour(readings), ["history_rows", "usual_speed"], SALTS_FOR_LIVE_ROWS)
+    return compared.fillna(0, ["history_rows"])
 
 
 def hotspots(located: DataFrame, k: int = 10) -> DataFrame:

@@ -20,7 +20,7 @@ from roadpace.models.model import Model
 from roadpace.operators.messages import decode_messages, message_readings
 from roadpace.operators.monitoring import prediction_error
 from roadpace.operators.readings import congestion_flag, has, is_congested, is_scorable, located_readings
-from roadpace.operators.traffic import usual_speeds, with_cell_hour
+from roadpace.operators.traffic import with_usual_speed
 from roadpace.schemas import CLOCK_TOLERANCE_SECONDS, MESSAGE_KEY
 from roadpace.sources.tables import read_snapshot, save_snapshot
 from roadpace.streaming.runner import Batch, Run
@@ -92,8 +92,8 @@ def start_slowdowns(
     `slowdown` marks the windows far below it, which tells an incident from the daily rush hour.
     Places and hours of which the history knows too little are left out.
     """
-    readings = with_cell_hour(message_readings(messages).where(is_located() & has("speed_kmh") & is_timely()))
-    compared = usual_speeds(located_readings(history)).join(readings, ["history_rows", "usual_speed"])
+    readings = message_readings(messages).where(is_located() & has("speed_kmh") & is_timely())
+    compared = with_usual_speed(readings, located_readings(history))
     windows = (
         with_lateness(compared.where(F.col("history_rows") >= _MIN_HISTORY_ROWS), "event_time", lateness)
         .groupBy(F.window("event_time", "10 minutes"), *CELL)

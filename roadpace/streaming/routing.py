@@ -10,7 +10,7 @@ from roadpace.functions.geo import CELL, is_located
 from roadpace.functions.times import utc_date, utc_text
 from roadpace.operators.messages import message_readings, unscorable_reason
 from roadpace.operators.readings import TYPED_FIELDS, has, is_complete, is_scorable, located_readings
-from roadpace.operators.traffic import usual_speeds, with_cell_hour
+from roadpace.operators.traffic import with_usual_speed
 from roadpace.schemas import MESSAGE_KEY
 from roadpace.streaming.runner import Batch, Run
 from roadpace.streaming.sinks import RowTable
@@ -113,9 +113,5 @@ def start_deduplication(messages: DataFrame, path: str, run: Run, within: str |
 def against_usual(messages: DataFrame, history: DataFrame) -> DataFrame:
     """Each live speed beside the history's mean for its cell and hour, summarised once at start."""
     readings = message_readings(messages).where(is_located() & has("event_time", "speed_kmh"))
-    compared = usual_speeds(located_readings(history)).join(
-        with_cell_hour(readings), ["history_rows", "usual_speed"]
-    )
-    return compared.fillna(0, ["history_rows"]).select(
-        *MESSAGE_KEY, *CELL, "speed_kmh", "history_rows", "usual_speed"
-    )
+    compared = with_usual_speed(readings, located_readings(history))
+    return compared.select(*MESSAGE_KEY, *CELL, "speed_kmh", "history_rows", "usual_speed")

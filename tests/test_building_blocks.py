@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from roadpace import workspace
 from roadpace.operators import ordering, timeline
 from roadpace.operators.components import connected_components
-from roadpace.operators.lookup import BROADCAST_LIMIT_SETTING, Lookup
+from roadpace.operators.lookup import BROADCAST_LIMIT_SETTING, SALTS_FOR_LIVE_ROWS, Lookup
 
 
 @pytest.fixture
@@ -144,3 +144,19 @@ def test_lookup_beyond_the_broadcast_limit_spreads_hot_and_missing_keys(scattere
     assert sum(task[1] for task in tasks) == sum(task[2] for task in tasks) == 90_000
     assert len(tasks) == 8
     assert max(task[2] for task in tasks) < 90_000 / 4
+
+
+def test_salts_spread_a_flood_that_the_table_does_not_know_of(scattered):
+    """A third of the rows have a key that is rare in the table, and another third one that it lacks."""
+    number = F.col("id")
+    key = F.when(number % 3 == 0, 5).when(number % 3 == 1, -1).otherwise(number)
+    rows = scattered.range(90_000, numPartitions=64).select(key.alias("key"))
+    table = scattered.range(60_000).select(number.alias("key"), F.lit(1).alias("count"), (number * 2).alias("double"))
+
+    scattered.conf.set(BROADCAST_LIMIT_SETTING, 0)
+    scattered.conf.set("spark.sql.shuffle.partitions", 64)
+    joined = Lookup.of(table, ["key"], "count").join(rows, ["double"], SALTS_FOR_LIVE_ROWS)
+    right = F.col("double").eqNullSafe(F.when(F.col("key").between(0, 59_999), F.col("key") * 2))
+    tasks = joined.groupBy(F.spark_partition_id().alias("task")).agg(F.count_if(right), F.count("*")).collect()
+    assert sum(task[1] for task in tasks) == sum(task[2] for task in tasks) == 90_000
+    assert max(task[2] for task in tasks) < 90_000 / 6
