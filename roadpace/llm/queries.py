@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpace.llm import language, mixing, packing, quality
+from roadpace.llm import embeddings, extraction, jaccard, language, mixing, packing, quality, toxicity
 
 # The mean weights are 5, 2 and 1. Training starts broad and ends on the favoured sources.
 CURRICULUM = ((4.0, 5.0, 6.0), (2.0, 2.0, 2.0), (1.5, 1.0, 0.5))
@@ -52,3 +52,27 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say how often and when each document is trained on, for a mix as large as the corpus."""
     return mixing.plan_mix(read_table(spark, data_dir, "documents"), CURRICULUM)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each document for toxicity, having learned from the labels that are not held out."""
+    documents = read_table(spark, data_dir, "documents")
+    model = toxicity.train(documents, read_table(spark, data_dir, "labels").where(~held_out()))
+    scored = documents.select("doc_id", held_out().alias("held_out"), toxicity.toxicity(spark, model, F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose three-word shingles have a Jaccard similarity of at least 0.9."""
+    linked = jaccard.link_documents(read_table(spark, data_dir, "documents"), jaccard.JaccardJoin(width=3, percent=90))
+    return linked.select("doc_id", "n_shingles", "component_id", "n_links")
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the vectors of one label whose cosine is at least 0.98, and keep one of each group."""
+    return embeddings.link_vectors(read_table(spark, data_dir, "embeddings"), threshold=0.98)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the main text of each web page."""
+    return extraction.extract_main_text(read_table(spark, data_dir, "pages"))
