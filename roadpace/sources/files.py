@@ -71,3 +71,9 @@ def remove_at_exit(spark: SparkSession, own_folder: str) -> None:
     """Have a scratch folder that this application created removed when it ends."""
     system, location = _locate(spark, own_folder)
     system.deleteOnExit(location)
+
+
+def remove(spark: SparkSession, own_folder: str) -> None:
+    """Remove a folder that this application created and that nothing needs any more."""
+    system, location = _locate(spark, own_folder)
+    system.delete(location, True)

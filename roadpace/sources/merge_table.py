@@ -1,5 +1,6 @@
 """A partitioned Parquet table that is updated by key, all or nothing."""
 
+from collections import deque
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,16 +11,24 @@ from roadpace import workspace
 from roadpace.sources import files
 from roadpace.sources.versions import Versions
 
+# So many appends of a partition are folded into one, so many of those again, and so on.
+_FOLD_EVERY = 8
+
 
 class MergeTable:
-    """Merges rewrite only the partitions they touch, then commit which folder holds each one.
+    """A change writes new folders for the partitions it touches, then commits which folders are current.
 
-    `partition_by` names a date or integer column without nulls; an existing table keeps its own.
+    `merge` rewrites those partitions, which suits a daily job. `append` writes only the new rows, which
+    suits a stream. `partition_by` names a date or integer column without nulls; an existing table keeps
+    its own. Folders that this object wrote and later superseded are removed `grace_commits` commits on.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str = "day") -> None:
+    def __init__(self, spark: SparkSession, path: str, partition_by: str = "day", grace_commits: int = 100) -> None:
         self._spark = spark
         self._versions = Versions(spark, path)
+        self._grace_commits = grace_commits
+        self._own_folders: set[str] = set()
+        self._expiring: deque[set[str]] = deque()
         self.partition_by = self._manifest.get("partition_by", partition_by)
 
     @property
@@ -32,58 +41,68 @@ class MergeTable:
         return self._manifest.get("batch")
 
     @property
-    def partitions(self) -> dict[str, str]:
-        """Each partition's value as text, with the write that holds its current rows."""
-        return self._manifest.get("partitions", {})
+    def partitions(self) -> dict[str, dict[str, int]]:
+        """Each partition's value as text, with the writes that hold its rows and how often each was folded."""
+        stored = self._manifest.get("partitions", {})
+        return {value: {writes: 0} if isinstance(writes, str) else writes for value, writes in stored.items()}
 
-    def create_if_missing(self, schema: StructType) -> None:
+    def create_if_missing(self, schema: StructType, keys: Sequence[str] = (), order: Sequence[str] = ()) -> None:
+        """With `keys`, readers see one row per key: the greatest by `order`, and then the last appended."""
         if not self.exists:
-            self._commit(schema, {}, None)
+            self._commit(schema, {}, None, keys=list(keys), order=list(order))
 
     def read(self, only: Iterable[str] | None = None) -> DataFrame:
         """The current rows, of all partitions or of those named."""
         if not self.exists:
             raise FileNotFoundError(f"nothing has been committed to {self._versions.data}")
-        schema = StructType.fromJson(self._manifest["schema"])
-        wanted = self.partitions.keys() if only is None else self.partitions.keys() & set(only)
-        if not wanted:
-            return workspace.small_frame(self._spark, [], schema)
-        folders = [self._folder(self.partitions[value], value) for value in sorted(wanted)]
-        reader = self._spark.read.schema(schema).option("basePath", self._versions.data)
-        return reader.parquet(*folders).select(*schema.names)
-
-    def replace(self, rows: DataFrame, dropped: Iterable[str] = (), batch: str | None = None) -> None:
-        """Commit `rows` in place of the partitions they fall in and of those `dropped`."""
-        write = self._versions.new_write()
-        folder = f"{self._versions.data}/{write}"
-        balanced = rows.hint("rebalance", self.partition_by)
-        balanced.write.partitionBy(self.partition_by).parquet(folder)
+        partitions = self.partitions
+        return self._read({value: partitions[value] for value in (partitions.keys() if only is None else partitions.keys() & set(only))})
 
-        written = [name.partition("=")[2] for name in files.list_names(self._spark, folder)]
-        kept = {value: self.partitions[value] for value in self.partitions.keys() - set(dropped)}
-        self._commit(rows.schema, kept | dict.fromkeys(written, write), batch)
+    def replace(self, rows: DataFrame, batch: str | None = None) -> None:
+        """Commit `rows` in place of the partitions they fall in."""
+        write, values = self._write(rows)
+        self._commit(rows.schema, self.partitions | {value: {write: 0} for value in values}, batch)
 
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Rewrite the partitions that `changes` fall in as `combine(their rows, changes)`."""
+    def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], batch: str | None = None) -> None:
+        """Rewrite the partitions that `changes` fall in as `combine(their rows, changes)`, once per `batch`."""
+        if batch and batch == self.last_batch:
+            return
         if not self.partitions:
-            self.replace(combine(self.read() if self.exists else changes.limit(0), changes))
+            self.replace(combine(self.read() if self.exists else changes.limit(0), changes), batch)
             return
         with workspace.cached(changes):
             touched = changes.select(F.col(self.partition_by).cast("string")).distinct().collect()
-            self.replace(combine(self.read(only=[value for (value,) in touched]), changes))
+            self.replace(combine(self.read(only=[value for (value,) in touched]), changes), batch)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
-        """Put each changed row in place of the stored row with its key."""
-
-        def changed_first(stored: DataFrame, changed: DataFrame) -> DataFrame:
-            return changed.unionByName(stored.join(changed, list(keys), "left_anti"))
-
-        self.merge(changes, changed_first)
+        """Put each changed row, of which a key has one, in place of the stored row with its key."""
+        self.create_if_missing(changes.schema, keys)
+        self.append(changes)
+
+    def append(self, rows: DataFrame, batch: str | None = None, fold: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Add `rows`, at most one per key and once per `batch`, without reading the table.
+
+        Now and then a partition's newest writes are folded into one, by its keys and by `fold`. A row is
+        thus rewritten a logarithmic number of times, and a reader opens logarithmically many folders.
+        """
+        write, values = self._write(rows) if not batch or batch != self.last_batch else (None, [])
+        partitions = self.partitions
+        if values:
+            self._commit(rows.schema, partitions | {value: partitions.get(value, {}) | {write: 0} for value in values}, batch)
+        elif write:
+            self._expiring.append({f"{self._versions.data}/{write}"})
+
+        while due := self._due_for_folding():
+            write, _ = self._write(self._read(due).transform(fold or (lambda same: same)))
+            partitions = self.partitions
+            for value, folded in due.items():
+                older = {name: folds for name, folds in partitions[value].items() if name not in folded}
+                partitions[value] = older | {write: max(folded.values()) + 1}
+            self._commit(rows.schema, partitions, self.last_batch)
 
     def superseded_folders(self) -> list[str]:
         """Folders of earlier versions, which a retention policy may remove once nobody reads them."""
-        data = self._versions.data
-        current = {self._folder(write, value) for value, write in self.partitions.items()}
+        data, current = self._versions.data, self._folders(self.partitions)
         found = (
             f"{data}/{write}/{name}"
             for write in self._versions.finished_writes()
@@ -95,15 +114,41 @@ class MergeTable:
     def _manifest(self) -> dict:
         return self._versions.current or {}
 
-    def _folder(self, write: str, value: str) -> str:
-        return f"{self._versions.data}/{write}/{self.partition_by}={value}"
-
-    def _commit(self, schema: StructType, partitions: dict[str, str], batch: str | None) -> None:
-        self._versions.commit(
-            {
-                "schema": schema.jsonValue(),
-                "partition_by": self.partition_by,
-                "partitions": dict(sorted(partitions.items())),
-                "batch": batch,
-            }
-        )
+    def _folders(self, partitions: dict[str, Iterable[str]]) -> set[str]:
+        data = self._versions.data
+        return {f"{data}/{write}/{self.partition_by}={value}" for value, writes in partitions.items() for write in writes}
+
+    def _read(self, partitions: dict[str, dict[str, int]]) -> DataFrame:
+        schema, keys = StructType.fromJson(self._manifest["schema"]), self._manifest.get("keys")
+        if not partitions:
+            return workspace.small_frame(self._spark, [], schema)
+        reader = self._spark.read.schema(StructType(list(schema.fields)).add("write", "string"))
+        rows = reader.option("basePath", self._versions.data).parquet(*sorted(self._folders(partitions)))
+        if keys and any(len(writes) > 1 for writes in partitions.values()):
+            groups = list(dict.fromkeys([*keys, self.partition_by]))
+            values = F.struct(*[name for name in schema.names if name not in groups])
+            latest = F.max_by(values, F.struct(*self._manifest["order"], "write")).alias("latest")
+            rows = rows.groupBy(*groups).agg(latest).select(*groups, "latest.*")
+        return rows.select(*schema.names)
+
+    def _due_for_folding(self) -> dict[str, dict[str, int]]:
+        newest = {value: dict(list(writes.items())[-_FOLD_EVERY:]) for value, writes in self.partitions.items()}
+        return {value: writes for value, writes in newest.items() if len(writes) == _FOLD_EVERY and len(set(writes.values())) == 1}
+
+    def _write(self, rows: DataFrame) -> tuple[str, list[str]]:
+        write = self._versions.new_write()
+        folder = f"{self._versions.data}/{write}"
+        rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by).parquet(folder)
+        values = [name.partition("=")[2] for name in files.list_names(self._spark, folder)]
+        self._own_folders |= self._folders(dict.fromkeys(values, [write]))
+        return write, values
+
+    def _commit(self, schema: StructType, partitions: dict[str, dict[str, int]], batch: str | None, **settings: list[str]) -> None:
+        layout = {"schema": schema.jsonValue(), "partition_by": self.partition_by, "partitions": dict(sorted(partitions.items()))}
+        self._versions.commit(self._manifest | settings | layout | {"batch": batch})
+        superseded = self._own_folders - self._folders(partitions)
+        self._own_folders -= superseded
+        self._expiring.append(superseded)
+        while len(self._expiring) > self._grace_commits:
+            for folder in self._expiring.popleft():
+                files.remove(self._spark, folder)

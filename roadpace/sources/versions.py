@@ -1,8 +1,8 @@
 """Replace what a folder holds without ever leaving it half written.
 
 Data goes to a fresh subfolder of `data/`, and a numbered JSON file in `commits/` then makes it
-current. A job that stops midway commits nothing, and a reader keeps the version it opened. Nothing
-is deleted here, and the commit files must be kept. A folder takes one writer at a time; a second one
+current. A job that stops midway commits nothing, and a reader keeps the version it opened. The
+commit files must be kept. A folder takes one writer at a time; a second one
 fails at its commit.
 """
 

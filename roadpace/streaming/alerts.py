@@ -2,17 +2,15 @@
 
 Spark's session windows would send all of a vehicle's messages to one task and hold a spell back
 until it is over. Here the stream only marks which slow readings are new. Each micro-batch condenses
-them to one piece per vehicle and minute and joins the pieces to the spells in a table, so a spell is
-visible while it lasts and a late message can still lengthen one or connect two.
+them to one piece per vehicle and minute and appends those to a table. Pieces are joined when the table
+is folded and when it is read, so a spell is visible while it lasts and a late message can still
+lengthen one or connect two.
 """
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from roadpace import workspace
 from roadpace.functions.times import micros_between, period_number, utc_date
 from roadpace.operators.messages import message_readings
 from roadpace.operators.readings import has, is_congested
@@ -26,7 +24,7 @@ MIN_ALERT_SECONDS = 30
 
 
 def start_spells(messages: DataFrame, path: str, run: Run, lateness: str | None = None) -> StreamingQuery:
-    """Keep a table of all spells, divided by the day they end. `read_alerts` gives the long ones."""
+    """Keep a table of the pieces of all spells, by the day they end. `read_alerts` gives the long spells."""
     readings = message_readings(messages, filtered_on=["event_time", "speed_kmh"])
     slow = readings.where(has("id") & is_congested() & is_timely())
     instants = mark_first_sight(
@@ -36,15 +34,7 @@ def start_spells(messages: DataFrame, path: str, run: Run, lateness: str | None
     spells.create_if_missing(_pieces(instants).schema)
 
     def extend(changed: DataFrame, batch: Batch) -> None:
-        with workspace.cached(_pieces(changed)) as pieces:
-            reach = F.timestamp_seconds(F.unix_seconds(F.min("start_time")) - MAX_GAP_SECONDS)
-            first_day = pieces.agg(utc_date(reach)).first()[0]
-            # Counts are added up, so a batch that Spark repeats must not be merged again.
-            if first_day is None or spells.last_batch == batch.name:
-                return
-            in_reach = [day for day in spells.partitions if date.fromisoformat(day) >= first_day]
-            joined = _join_overlapping(spells.read(only=in_reach).unionByName(pieces))
-            spells.replace(joined, dropped=in_reach, batch=batch.name)
+        spells.append(_pieces(changed), batch.name, fold=_join_overlapping)
 
     return run.each_batch(instants, [extend], "update")
 
@@ -52,7 +42,7 @@ def start_spells(messages: DataFrame, path: str, run: Run, lateness: str | None
 def read_alerts(spark: SparkSession, path: str) -> DataFrame:
     """The spells that have lasted long enough for an alert, ongoing ones included."""
     duration = micros_between("start_time", "end_time")
-    return MergeTable(spark, path).read().where(duration >= MIN_ALERT_SECONDS * 1_000_000).drop("day")
+    return _join_overlapping(MergeTable(spark, path).read()).where(duration >= MIN_ALERT_SECONDS * 1_000_000).drop("day")
 
 
 def _pieces(instants: DataFrame) -> DataFrame:
@@ -69,7 +59,7 @@ def _pieces(instants: DataFrame) -> DataFrame:
 
 
 def _join_overlapping(spans: DataFrame) -> DataFrame:
-    """Join each vehicle's spans that come within the gap. It has at most two of them per minute."""
+    """Join each vehicle's spans that come within the gap. It has few of them per minute."""
     timeline = Window.partitionBy("id").orderBy("start_time", "end_time")
     reached = F.max("end_time").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
     apart = micros_between(reached, "start_time") > MAX_GAP_SECONDS * 1_000_000

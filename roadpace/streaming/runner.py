@@ -65,9 +65,9 @@ class Run:
     def upsert_into(
         self, aggregates: DataFrame, path: str, keys: Sequence[str], partition_by: str = "day"
     ) -> StreamingQuery:
-        """Keep a `MergeTable` equal to a running aggregation by writing the groups that change."""
+        """Keep a `MergeTable` equal to a running aggregation by appending the groups that change."""
         table = MergeTable(aggregates.sparkSession, path, partition_by)
-        table.create_if_missing(aggregates.schema)
+        table.create_if_missing(aggregates.schema, keys)
         return self.each_batch(aggregates, [lambda changed, _: table.upsert(changed, keys)], "update")
 
     def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:

@@ -81,32 +81,33 @@ class StoreDelivery:
             deliver(lines, self.receiver, self.policy)
 
 
-@dataclass(frozen=True)
 class PointTable:
     """Scored readings as a table of one point per vehicle and event time.
 
-    Of several messages for a point it keeps the one recorded last, whichever arrives first.
+    Of several messages for a point it keeps the one recorded last, whichever arrives first. A batch
+    appends only its own points.
     """
 
-    path: str
+    def __init__(self, path: str) -> None:
+        self.path = path
+        self._table: MergeTable | None = None
 
     def __call__(self, scored: DataFrame, batch: Batch) -> None:
-        changes = points.to_points(scored).select(
-            *POINT_KEY, utc_date("point_time").alias("day"), "record_time", *MESSAGE_KEY, *POINT_FIELDS
-        )
-        MergeTable(scored.sparkSession, self.path).merge(changes, _latest_points)
+        self.add(scored)
+
+    def add(self, scored: DataFrame, repaired: bool = False) -> None:
+        """Add scored readings; `repaired` marks those whose body was replaced. Repeats change nothing."""
+        content = F.struct("record_time", *MESSAGE_KEY, *POINT_FIELDS)
+        latest = points.to_points(scored).groupBy(*POINT_KEY).agg(F.max_by(content, points.arrival_order()).alias("latest"))
+        changes = latest.select(*POINT_KEY, utc_date("point_time").alias("day"), "latest.*", F.lit(repaired).alias("repaired"))
+        self._table = self._table or MergeTable(scored.sparkSession, self.path)
+        self._table.create_if_missing(changes.schema, POINT_KEY, order=["record_time", *MESSAGE_KEY])
+        self._table.append(changes)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return MergeTable(spark, self.path).read()
 
 
-def _latest_points(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    content = F.struct("record_time", *MESSAGE_KEY, *POINT_FIELDS)
-    latest = F.max_by(content, points.arrival_order()).alias("latest")
-    folded = stored.unionByName(changes).groupBy(*POINT_KEY, "day").agg(latest)
-    return folded.select(*POINT_KEY, "day", "latest.*")
-
-
 def _lines(scored: DataFrame, batch: Batch, rejects: str, measurement: str, at_write_time: bool) -> DataFrame:
     candidates = points.to_points(scored, points.write_time() if at_write_time else None)
     reason = points.line_rejection()

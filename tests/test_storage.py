@@ -4,6 +4,7 @@ from pathlib import Path
 from unittest.mock import MagicMock
 from urllib.parse import urlsplit
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -24,15 +25,26 @@ def content(table):
     return sorted(tuple(row) for row in table.read().collect())
 
 
-def test_upsert_rewrites_only_the_partitions_it_touches(spark, tmp_path):
+def test_merge_rewrites_only_the_partitions_it_touches(spark, tmp_path):
     table = MergeTable(spark, str(tmp_path), "part")
     table.upsert(rows_of(spark, (1, "a", 1), (1, "b", 1), (-2, "c", 1)), ["key"])
     before = table.partitions
-    table.upsert(rows_of(spark, (1, "a", 2), (3, "d", 2)), ["key"])
+    table.merge(rows_of(spark, (1, "a", 2), (3, "d", 2)), lambda stored, changes: stored.where("key != 'a'").union(changes))
 
     assert content(MergeTable(spark, str(tmp_path))) == [(-2, "c", 1), (1, "a", 2), (1, "b", 1), (3, "d", 2)]
     assert table.partitions["-2"] == before["-2"]
-    assert table.superseded_folders() == [f"{tmp_path}/data/{before['1']}/part=1"]
+    assert table.superseded_folders() == [f"{tmp_path}/data/{write}/part=1" for write in before["1"]]
+
+
+@pytest.mark.parametrize(("grace_commits", "rows_on_disk"), [(100, 20 * 6 + 2 * 41), (1, 4 * 6 + 2 * 41)])
+def test_upserts_write_about_what_they_hold_and_superseded_rows_expire(spark, tmp_path, grace_commits, rows_on_disk):
+    """Twenty batches each add five keys and change one; the first and second eight are folded once."""
+    table = MergeTable(spark, str(tmp_path), "part", grace_commits)
+    for batch in range(20):
+        table.upsert(rows_of(spark, (1, "last", batch), *((1, f"{batch}-{n}", n) for n in range(5))).coalesce(1), ["key"])
+
+    assert content(table) == sorted([(1, "last", 19), *((1, f"{batch}-{n}", n) for batch in range(20) for n in range(5))])
+    assert sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")) == rows_on_disk
 
 
 def test_a_failed_merge_changes_nothing_and_readers_keep_their_version(spark, tmp_path):
