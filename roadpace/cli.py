@@ -6,7 +6,7 @@ import logging
 import os
 from argparse import Namespace
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,13 +17,14 @@ from roadpace.models.dictionary import ON_UNSEEN
 from roadpace.models.features import HOURLY, PER_SECOND
 from roadpace.models.model import CLASSIFIERS
 from roadpace.models.regression import Penalty
+from roadpace.operators import roads, routes
 from roadpace.operators.readings import located_readings
 from roadpace.plans.catalog import named_queries
 from roadpace.schemas import TOPIC
 from roadpace.sources import csv_files, files, tables
 from roadpace.sources.receivers import FolderReceiver, InfluxReceiver, Receiver
 from roadpace.sources.topics import STARTS, FolderTopic, Topic, open_topic
-from roadpace.streaming import alerts, dashboards, routing
+from roadpace.streaming import alerts, dashboards, routing, trips
 from roadpace.streaming.refresh import DailyRefresh
 from roadpace.streaming.runner import Run
 from roadpace.streaming.scoring import start_scoring
@@ -70,6 +71,8 @@ _REJECTS = _required("--rejects", "folder for the rows that are set aside")
 _WRITES = _required("--writes", "Parquet table of queued point writes")
 _POINTS = _required("--points", "Parquet table of points")
 _FEATURES = _optional("--features", "feature list", choices=_FEATURE_SETS, default="per-second")
+_PREDICTIONS = _optional("--predictions", "folder for the held-out rows, label beside prediction")
+_ROADS = _required("--roads", "Parquet table of road segments")
 _LATENESS = _optional("--lateness", "bound the state by ignoring messages later than this, e.g. '1 day'")
 _TOPIC = (
     _required("--broker", "kafka://host:port[,host:port], or a folder that holds one folder per topic"),
@@ -93,13 +96,14 @@ _STORE = (
     *_HISTORY,
     _MODEL,
     _FEATURES,
+    _PREDICTIONS,
     _optional("--strength", "strength of the penalty", type=float, default=Penalty.strength),
     _optional("--mix", "lasso share of the penalty", type=float, default=Penalty.mix),
 )
 def train_speed(spark: SparkSession, args: Namespace) -> None:
     """Train and save the speed regression, and print its report."""
     features, penalty = _FEATURE_SETS[args.features], Penalty(args.strength, args.mix)
-    _print(training.train_speed(_history(spark, args), args.model, features, penalty).model.report)
+    _print(training.train_speed(_history(spark, args), args.model, features, penalty, args.predictions).model.report)
 
 
 @_command(*_HISTORY, _MODEL)
@@ -108,17 +112,24 @@ def train_speed_forest(spark: SparkSession, args: Namespace) -> None:
     _print(training.train_speed_forest(_history(spark, args), args.model).model.report)
 
 
-@_command(*_HISTORY, _MODEL, _required("--messages", "folder of the topic's records"))
+@_command(
+    *_HISTORY,
+    _MODEL,
+    _required("--messages", "folder of the topic's records"),
+    _optional("--trial-day", "record date to try the models on; else the last with real traffic", type=date.fromisoformat),
+)
 def promote(spark: SparkSession, args: Namespace) -> None:
-    """Retrain on the history and the topic, and replace the speed model if that wins on the last day."""
-    trial = promotion.retrain_and_promote(_history(spark, args), FolderTopic(args.messages).read(spark), args.model)
+    """Retrain on the history and the topic, and replace the speed model if that wins on the trial day."""
+    messages = FolderTopic(args.messages).read(spark)
+    trial = promotion.retrain_and_promote(_history(spark, args), messages, args.model, args.trial_day)
     _print([vars(contestant) for contestant in trial])
 
 
-@_command(*_HISTORY, _MODEL, _optional("--method", "classifier", choices=CLASSIFIERS, default="multinomial"))
+@_command(*_HISTORY, _MODEL, _PREDICTIONS, _optional("--method", "classifier", choices=CLASSIFIERS, default="multinomial"))
 def train_congestion(spark: SparkSession, args: Namespace) -> None:
     """Train and save a congestion classifier, and print its report."""
-    _print(training.train_congestion(_history(spark, args), args.model, args.method).model.report)
+    trained = training.train_congestion(_history(spark, args), args.model, args.method, predictions_path=args.predictions)
+    _print(trained.model.report)
 
 
 @_command(*_HISTORY, _MODEL)
@@ -133,11 +144,22 @@ def train_per_type(spark: SparkSession, args: Namespace) -> None:
     training.train_speed_per_type(_history(spark, args), args.output)
 
 
-@_command(*_HISTORY, *_TOPIC, _optional("--clock", "fixed ISO send time", type=datetime.fromisoformat))
+@_command(
+    *_HISTORY,
+    *_TOPIC,
+    _optional("--clock", "fixed ISO send time", type=datetime.fromisoformat),
+    _optional("--all-columns", "send every column of the CSV headers, not only the ten fields", action="store_true"),
+    _optional("--rejects", "with --all-columns, folder for the lines that are too short"),
+)
 def publish(spark: SparkSession, args: Namespace) -> None:
     """Publish a history to the topic as JSON messages."""
     clock = F.lit(args.clock) if args.clock else None
-    replay.publish_history(_history(spark, args), _topic(args), clock)
+    if not args.all_columns:
+        replay.publish_history(_history(spark, args), _topic(args), clock)
+    elif args.format == "csv" and args.rejects:
+        replay.publish_all_columns(csv_files.read_csv_lines(spark, args.history), _topic(args), args.rejects, clock)
+    else:
+        raise SystemExit("--all-columns needs CSV files and --rejects")
 
 
 @_command(
@@ -173,11 +195,41 @@ def rehearse(spark: SparkSession, args: Namespace) -> None:
     _print({"scored": scored.count()})
 
 
-@_command(*_STREAM, *_HISTORY, _OUTPUT)
+@_command(*_STREAM, *_HISTORY, _OUTPUT, _optional("--finish", "when caught up, score the messages still held", action="store_true"))
 def score_with_refresh(spark: SparkSession, args: Namespace) -> None:
     """Score the topic with a speed model that is retrained for each new day."""
     refresh = DailyRefresh(spark, args.output)
     refresh.start(_history(spark, args), _messages(spark, args), _run(args)).awaitTermination()
+    if args.finish:
+        refresh.finish()
+
+
+@_command(
+    _required("--letters", "folder that dead-letters wrote"),
+    _required("--repairs", "Parquet table of replacement bodies"),
+    _required("--point-table", "the scorer's table of points; stop the scorer first"),
+    _MODEL,
+    _REJECTS,
+)
+def replay_dead_letters(spark: SparkSession, args: Namespace) -> None:
+    """Score dead letters again with their repaired bodies, without doubling any point."""
+    repairs = tables.read_repairs(spark, args.repairs)
+    replay.replay_dead_letters(args.letters, repairs, args.model, PointTable(args.point_table), args.rejects)
+
+
+@_command(*_STREAM, _OUTPUT)
+def track_trips(spark: SparkSession, args: Namespace) -> None:
+    """Keep each vehicle's open and closed trips current."""
+    trips.start_trips(_messages(spark, args), args.output, _run(args)).awaitTermination()
+
+
+@_command(*_HISTORY, _ROADS, _OUTPUT, _optional("--origin", "also find travel times from this LATITUDE LONGITUDE", type=float, nargs=2))
+def road_speeds(spark: SparkSession, args: Namespace) -> None:
+    """Write each road segment's hourly speeds, and the travel times that they give, into a new folder."""
+    segments = tables.read_roads(spark, args.roads)
+    roads.segment_speeds(located_readings(_history(spark, args)), segments).write.parquet(f"{args.output}/speeds")
+    if args.origin:
+        routes.travel_times(segments, spark.read.parquet(f"{args.output}/speeds"), *args.origin).write.parquet(f"{args.output}/times")
 
 
 @_command(*_STREAM, _OUTPUT, _REJECTS)
@@ -212,11 +264,11 @@ def slowdowns(spark: SparkSession, args: Namespace) -> None:
     dashboards.start_slowdowns(messages, history, args.output, _run(args), args.lateness).awaitTermination()
 
 
-@_command(*_STREAM, _MODEL, _OUTPUT, _LATENESS)
+@_command(*_STREAM, _MODEL, _OUTPUT)
 def monitor_error(spark: SparkSession, args: Namespace) -> None:
     """Keep a table of a saved speed or congestion model's hourly error on the topic."""
     messages = _messages(spark, args)
-    dashboards.start_error_monitor(messages, args.model, args.output, _run(args), args.lateness).awaitTermination()
+    dashboards.start_error_monitor(messages, args.model, args.output, _run(args)).awaitTermination()
 
 
 @_command(*_STREAM, _OUTPUT)

@@ -1,6 +1,7 @@
 """Jobs around the time-series store: export, deliver, merge and roll up points."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +40,12 @@ def deliver_writes(
     return delivered
 
 
+def copy_points(stored: DataFrame, receiver: Receiver, rejects_path: str) -> Delivered:
+    """Send stored points to another store. Those that give no line are kept aside with the reason."""
+    accepted = _set_aside(stored, points.line_rejection(), rejects_path, POINT_KEY)
+    return deliver(points.with_lines(accepted), receiver)
+
+
 def received_points(spark: SparkSession, inbox: FolderReceiver) -> DataFrame:
     """The distinct points in the requests that a folder took. Like the store, it takes no note of repeats."""
     files.make_folder(spark, inbox.path)
@@ -79,12 +86,12 @@ def _lines(writes: DataFrame, rejects_path: str, measurement: str) -> DataFrame:
     return points.with_lines(accepted.dropDuplicates(["write_id"]), measurement)
 
 
-def _set_aside(writes: DataFrame, reason: Column, rejects_path: str) -> DataFrame:
-    """Keep the rejected writes with their reason, each once however often this runs; return the rest."""
-    rejected = writes.withColumn("reason", reason).where("reason IS NOT NULL").dropDuplicates(["write_id"])
-    known = read_partitioned(writes.sparkSession, rejects_path, "write_id long")
-    rejected.join(known, "write_id", "left_anti").write.mode("append").parquet(rejects_path)
-    return writes.where(reason.isNull())
+def _set_aside(rows: DataFrame, reason: Column, rejects_path: str, key: Sequence[str] = ("write_id",)) -> DataFrame:
+    """Keep the rejected rows with their reason, each once however often this runs; return the rest."""
+    rejected = rows.withColumn("reason", reason).where("reason IS NOT NULL").dropDuplicates(list(key))
+    known = read_partitioned(rows.sparkSession, rejects_path, rows.select(*key).schema)
+    rejected.join(known, list(key), "left_anti").write.mode("append").parquet(rejects_path)
+    return rows.where(reason.isNull())
 
 
 def _as_store_rows(rows: DataFrame, is_new: bool) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import logging
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,12 +21,19 @@ log = logging.getLogger(__name__)
 # A candidate has to lower the RMSE by more than this, so that rounding never swaps a model.
 MIN_GAIN_KMH = 0.001
 
+# A smaller trial decides nothing, and a day with less than this share of the busiest is no real traffic.
+MIN_TRIAL_ROWS = 30
+_MIN_SHARE_OF_BUSIEST_DAY = 0.1
+
 _LEARNED_FROM = ("event_time", "id", "type", "latitude", "longitude", SPEED)
 
 
 @dataclass(frozen=True)
 class Contestant:
-    """How the 'current' or the 'candidate' model did in a trial, and whether it serves afterwards."""
+    """How the 'current' or the 'candidate' model did in a trial, and whether it serves afterwards.
+
+    `decided` is false if the trial was too small, in which case the current model stays.
+    """
 
     model: str
     train_rows: int
@@ -33,10 +41,11 @@ class Contestant:
     rmse: float
     mae: float
     serving: bool
+    decided: bool
 
 
-def promote_if_better(candidate: Model, model_path: str, trial: DataFrame) -> list[Contestant]:
-    """Try both models on typed readings with a speed, and save the candidate if it wins.
+def promote_if_better(candidate: Model, model_path: str, trial: DataFrame, min_rows: int = MIN_TRIAL_ROWS) -> list[Contestant]:
+    """Try both models on typed readings with a speed, and save the candidate if it wins on at least `min_rows`.
 
     Without trial readings nothing is decided and nothing is returned.
     """
@@ -51,25 +60,40 @@ def promote_if_better(candidate: Model, model_path: str, trial: DataFrame) -> li
         return []
 
     gain = errors["current"]["rmse"] - errors["candidate"]["rmse"]
-    winner = "candidate" if gain > MIN_GAIN_KMH else "current"
+    decided = errors["current"]["n"] >= min_rows
+    winner = "candidate" if decided and gain > MIN_GAIN_KMH else "current"
     if winner == "candidate":
         candidate.with_report(trial={name: row.asDict() for name, row in errors.items()}).save(model_path)
     log.info("the candidate gains %.3f km/h of RMSE, so the %s model serves", gain, winner)
     return [
-        Contestant(name, model.scaler.n, errors[name]["n"], errors[name]["rmse"], errors[name]["mae"], name == winner)
+        Contestant(name, model.scaler.n, *(errors[name][figure] for figure in ("n", "rmse", "mae")), name == winner, decided)
         for name, model in models.items()
     ]
 
 
-def retrain_and_promote(history: DataFrame, messages: DataFrame, model_path: str) -> list[Contestant]:
-    """Refit the hourly model on a raw history and the topic, whose last day is kept back as the trial."""
+def retrain_and_promote(
+    history: DataFrame, messages: DataFrame, model_path: str, trial_day: date | None = None, min_rows: int = MIN_TRIAL_ROWS
+) -> list[Contestant]:
+    """Refit the hourly model on a raw history and on the topic before `trial_day`, and try it on that day.
+
+    The default is the last day with real traffic, since any sender can date a message years ahead.
+    Messages that repeat a reading known before the trial are not part of it.
+    """
     live = workspace.spool(
         located_readings(decode_messages(messages)).select(*_LEARNED_FROM, utc_date("record_time").alias("day"))
     )
-    last_day = live.agg(F.max("day")).first()[0]
-    if last_day is None:
-        raise NothingToLearn("the topic holds no complete, located message to try a model on")
-    earlier = live.where(F.col("day") < last_day).drop("day")
-    known = complete_readings(history).select(*_LEARNED_FROM).unionByName(earlier)
+    trial_day = trial_day or _last_busy_day(live)
+    earlier = live.where(F.col("day") < trial_day).drop("day")
+    known = workspace.spool(complete_readings(history).select(*_LEARNED_FROM).unionByName(earlier))
     candidate = cohorts.fit_hourly(workspace.checkpoint(cohorts.summarise(known)))
-    return promote_if_better(candidate, model_path, live.where(F.col("day") == last_day))
+    seen = known.select("id", "event_time").distinct()
+    unseen = live.where(F.col("day") == trial_day).join(seen, ["id", "event_time"], "left_anti")
+    return promote_if_better(candidate, model_path, workspace.spool(unseen), min_rows)
+
+
+def _last_busy_day(live: DataFrame) -> date:
+    days = workspace.checkpoint(live.groupBy("day").count())
+    busiest = days.agg(F.max("count")).first()[0]
+    if busiest is None:
+        raise NothingToLearn("the topic holds no complete, located message to try a model on")
+    return days.where(F.col("count") >= _MIN_SHARE_OF_BUSIEST_DAY * busiest).agg(F.max("day")).first()[0]

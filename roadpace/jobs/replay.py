@@ -1,16 +1,25 @@
-"""Publish a history as messages, and rehearse the whole system on it."""
+"""Send data through the topic again: a history, landed files, or dead letters that were repaired."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from roadpace import workspace
 from roadpace.jobs.training import train_speed
 from roadpace.models.features import PER_SECOND, FeatureSet
-from roadpace.operators.messages import encode_messages
+from roadpace.models.model import Model
+from roadpace.operators.messages import encode_entries, encode_messages
+from roadpace.schemas import LINE_KEY, MESSAGE_KEY
+from roadpace.sources.csv_files import scan_all_columns
+from roadpace.sources.tables import read_partitioned, save_snapshot
 from roadpace.sources.topics import FolderTopic, Topic
+from roadpace.streaming.routing import dead_letters
 from roadpace.streaming.runner import Run
-from roadpace.streaming.scoring import start_scoring
-from roadpace.streaming.sinks import LineFiles, RowTable
+from roadpace.streaming.scoring import score_messages, start_scoring
+from roadpace.streaming.sinks import LineFiles, PointTable, RowTable
+
+_LETTERS = "topic_partition long, topic_offset long, record_time timestamp, value binary"
 
 
 def publish_history(
@@ -20,6 +29,31 @@ def publish_history(
     topic.publish(encode_messages(history, clock, extra_fields))
 
 
+def publish_all_columns(lines: DataFrame, topic: Topic, rejects_path: str, clock: Column | None = None) -> None:
+    """Send each line of CSV files with every column that its header names, known or not.
+
+    Lines with fewer values than their header are not sent; they replace the snapshot at `rejects_path`.
+    """
+    rows = scan_all_columns(lines)
+    topic.publish(encode_entries(rows.where(~F.col("short")), clock))
+    save_snapshot(rows.where("short").select(*LINE_KEY, "line", F.lit("short_line").alias("reason")), rejects_path)
+
+
+def replay_dead_letters(letters_path: str, repairs: DataFrame, model_path: str, sink: PointTable, still_dead_path: str) -> None:
+    """Give stored dead letters their repaired bodies, and add those that can now be scored to the sink.
+
+    A letter keeps its record time, so it takes a point only from a message recorded before it, and a
+    second replay changes nothing. The letters that stay dead are saved as a snapshot with their reason.
+    """
+    spark = repairs.sparkSession
+    bodies = repairs.dropDuplicates(list(MESSAGE_KEY)).select(*MESSAGE_KEY, F.struct("value").alias("repair"))
+    letters = read_partitioned(spark, letters_path, _LETTERS).join(bodies, list(MESSAGE_KEY), "left")
+    body = F.when(F.col("repair").isNotNull(), F.col("repair.value")).otherwise(F.col("value"))
+    with workspace.cached(letters.select(*MESSAGE_KEY, F.col("record_time").alias("timestamp"), body.alias("value"))) as messages:
+        sink.add(score_messages(messages, Model.load(spark, model_path)), repaired=True)
+        save_snapshot(dead_letters(messages), still_dead_path)
+
+
 def replay_and_score(history: DataFrame, folder: str, features: FeatureSet = PER_SECOND) -> DataFrame:
     """Train on the history, publish it, score that stream into points, and return the scored rows.
 

@@ -26,6 +26,8 @@ from roadpace.sources.tables import save_snapshot
 
 log = logging.getLogger(__name__)
 
+_IDENTITY = ("id", "event_time")
+
 DEFAULT_FEATURES = {
     "multinomial": PER_SECOND,
     "gaussian": HOURLY,
@@ -47,22 +49,26 @@ class Training:
 
 
 def train_speed(
-    history: DataFrame, model_path: str, features: FeatureSet = PER_SECOND, penalty: Penalty = Penalty()
+    history: DataFrame,
+    model_path: str,
+    features: FeatureSet = PER_SECOND,
+    penalty: Penalty = Penalty(),
+    predictions_path: str | None = None,
 ) -> Training:
     """Fit the speed regression on the history's complete rows and make it current at `model_path`.
 
     The model's report holds summary statistics of those rows, and RMSE, MAE and R² for both sides
-    of the split.
+    of the split. The held-out rows, speed beside prediction, replace the snapshot at `predictions_path`.
     """
     features.check_label(SPEED)
-    examples = Examples.from_history(history, features).spooled(*MEASURES)
+    examples = Examples.from_history(history, features).spooled(*MEASURES, *_IDENTITY)
     model = fit_regression(examples, penalty)
     described = list(dict.fromkeys((*MEASURES, CONGESTED, *features.names)))
     model = model.with_report(
         summary=_keyed(describe(examples.rows, described)),
         errors=_keyed(regression_errors(model.predict(examples.rows))),
     )
-    return _saved(model, examples, model_path)
+    return _saved(model, examples, model_path, predictions_path)
 
 
 def train_speed_forest(history: DataFrame, model_path: str, features: FeatureSet = PLACE_TIME_TYPE) -> Training:
@@ -81,23 +87,28 @@ def train_speed_forest(history: DataFrame, model_path: str, features: FeatureSet
 
 
 def train_congestion(
-    history: DataFrame, model_path: str, method: str = "multinomial", features: FeatureSet | None = None
+    history: DataFrame,
+    model_path: str,
+    method: str = "multinomial",
+    features: FeatureSet | None = None,
+    predictions_path: str | None = None,
 ) -> Training:
     """Fit a congestion classifier and make it current at `model_path`.
 
     The report holds confusion counts and accuracy on the test rows. Tree models add each feature's
-    importance, and a single tree its rules.
+    importance, and a single tree its rules. The held-out rows, label beside prediction, replace the
+    snapshot at `predictions_path`.
     """
     features = features or DEFAULT_FEATURES[method]
     features.check_label(CONGESTED)
-    examples = Examples.from_history(history, features).spooled()
+    examples = Examples.from_history(history, features).spooled(*_IDENTITY)
     model = fit_classifier(examples, method)
     model = model.with_report(**_keyed(confusion(model.predict(examples.test), "split")))
     if isinstance(model.predictor, Trees):
         model = model.with_report(importances=model.predictor.importances(features.names))
     if method == "tree":
         model = model.with_report(rules=model.predictor.rules(features.names))
-    return _saved(model, examples, model_path)
+    return _saved(model, examples, model_path, predictions_path)
 
 
 def tune_speed(history: DataFrame, model_path: str, features: FeatureSet = HOURLY) -> experiments.Tuning:
@@ -118,7 +129,12 @@ def _keyed(small: DataFrame) -> dict[str, dict]:
     return {key: dict(zip(small.columns[1:], values, strict=True)) for key, *values in small.collect()}
 
 
-def _saved(model: Model, examples: Examples, path: str) -> Training:
+def _saved(model: Model, examples: Examples, path: str, predictions_path: str | None = None) -> Training:
     model.save(path)
     log.info("saved a model of %s at %s: %s", model.label, path, model.report)
-    return Training(model, examples)
+    trained = Training(model, examples)
+    if predictions_path:
+        predicted = trained.held_out_predictions()
+        outputs = [name for name in ("probability", "prediction") if name in predicted.columns]
+        save_snapshot(predicted.select("row_id", *_IDENTITY, model.label, *outputs), predictions_path)
+    return trained

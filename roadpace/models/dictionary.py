@@ -4,8 +4,9 @@ A dictionary grows with the fleet and with the calendar, so it is a table that i
 held in one process as MLlib's StringIndexer has it. The indices are the same as StringIndexer's.
 """
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
@@ -27,6 +28,8 @@ ON_UNSEEN = ("keep", "skip", "error")
 # formatted once per distinct second instead of once per reading.
 TABLE_SCHEMA = "field string, label string, second long, frequency long, label_index long"
 
+_PARTITION_BYTES = 128 * 2**20
+
 
 def index_name(field: str) -> str:
     return f"{field}_num"
@@ -50,10 +53,11 @@ def count_labels(readings: DataFrame, fields: Sequence[str], weight: Column, by:
 
 @dataclass(frozen=True)
 class Dictionary:
-    """The table of labels, and each field's measured size."""
+    """The table of labels, and each field's measured size. `excerpt` has the sizes if the table is only a part."""
 
     table: DataFrame
     sizes: Mapping[str, Size]
+    excerpt: Mapping[str, Size] | None = None
 
     @classmethod
     def learn(
@@ -85,7 +89,7 @@ class Dictionary:
         entries = self.table.where(f"field = '{field}'").selectExpr(
             *by, f"{stored} AS _key", f"label_index AS {name}", "frequency"
         )
-        lookup = Lookup(entries, [*by, "_key"], "frequency", self.sizes[field])
+        lookup = Lookup(entries, [*by, "_key"], "frequency", (self.excerpt or self.sizes)[field])
         return lookup.join(readings.withColumn("_key", F.expr(own)), [name], SALTS_FOR_LIVE_ROWS).drop("_key")
 
     def index(self, readings: DataFrame, on_unseen: str = "keep") -> DataFrame:
@@ -122,6 +126,44 @@ class Dictionary:
         )
 
 
+class ResidentDictionary:
+    """A dictionary that is read once and then stays on the executors, partitioned by entry, to serve a stream.
+
+    A micro-batch sends its distinct labels to those partitions and gets back only their entries, so the
+    dictionary is never shuffled or broadcast again. Lost partitions are rebuilt from a copy in the shared
+    folder, not from the saved model, which may be removed meanwhile.
+    """
+
+    def __init__(self, dictionary: Dictionary) -> None:
+        self._whole = dictionary
+        context = dictionary.table.sparkSession.sparkContext
+        n_partitions = max(context.defaultParallelism, sum(size.bytes for size in dictionary.sizes.values()) // _PARTITION_BYTES)
+        entries = workspace.spool(dictionary.table).withColumn("entry", _entry())
+        self._entries = entries.repartition(n_partitions, "entry").persist()
+        self._entries.count()
+
+    def release(self) -> None:
+        self._entries.unpersist()
+
+    def entries_for(self, readings: DataFrame) -> DataFrame:
+        labels = count_labels(readings, list(self._whole.sizes), F.lit(1)).select(_entry().alias("entry"))
+        return self._entries.join(labels.hint("shuffle_hash"), "entry").drop("entry")
+
+    @contextmanager
+    def excerpt_for(self, readings: DataFrame) -> Iterator[Dictionary]:
+        """The part that these readings need, measured anew. It gives them the same indices as the whole."""
+        if not self._whole.sizes:
+            yield self._whole
+            return
+        with workspace.cached(self.entries_for(readings)) as entries:
+            measured = measure(entries, "frequency", F.col("field"))
+            yield replace(self._whole, table=entries, excerpt={field: measured.get(field, Size()) for field in self._whole.sizes})
+
+
+def _entry() -> Column:
+    return F.concat_ws(":", "field", F.coalesce(F.col("second").cast("string"), "label"))
+
+
 def estimate_sizes(readings: DataFrame) -> DataFrame:
     """How many labels each dictionary would get, to about 1%, without shuffling any of them.
 

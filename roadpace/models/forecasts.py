@@ -2,16 +2,17 @@
 
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadpace import workspace
 from roadpace.functions.geo import CELL, cell_columns
 from roadpace.functions.times import HOUR, period_number
+from roadpace.models.dictionary import Dictionary
 from roadpace.models.features import SPEED, Examples, FeatureSet, NothingToLearn
+from roadpace.models.model import regression_from_moments
 from roadpace.models.moments import moments_by
-from roadpace.models.regression import LinearRegression, Penalty
-from roadpace.models.scaler import Scaler
+from roadpace.models.regression import Penalty
 from roadpace.operators.lookup import Lookup
 from roadpace.operators.readings import has, is_training, latest_per_instant, with_split
 from roadpace.operators.timeline import with_previous
@@ -33,35 +34,46 @@ def next_speed_examples(readings: DataFrame, max_gap_seconds: int = 60) -> Examp
     return Examples.from_readings(pairs, MOTION).spooled(NEXT_SPEED)
 
 
-def forecast_cells(located: DataFrame, penalty: Penalty = Penalty()) -> DataFrame:
-    """Forecast each cell's mean speed in the next quarter hour, for the hours held out of training.
+def forecast_cells(located: DataFrame, model_path: str, penalty: Penalty = Penalty()) -> DataFrame:
+    """Forecast the next quarter hour's mean speed for every cell and quarter hour with readings.
 
-    The regression sees the cell's mean speed now, that of the three by three cells around it, and
-    its usual speed in the training hours. Whole hours are held out, because the readings of one
-    hour tell too much about each other.
+    The regression, which is saved at `model_path`, sees the cell's mean speed now, that of the three by
+    three cells around it, and its usual speed without the quarter hour in question. Whole hours are held
+    out of the fit and of the usual speeds, because the readings of one hour tell too much about each
+    other; `split` is the side of the hour that is forecast. `next_speed` is the outcome, null if unknown.
     """
     slot = period_number("event_time", _SLOT_SECONDS).alias("slot")
     totals = located.withColumns(cell_columns()).groupBy(slot, *CELL)
-    totals = totals.agg(F.count("*").alias("n"), F.sum(SPEED).alias("total"))
-    hour = F.floor(F.col("slot") * _SLOT_SECONDS / HOUR)
-    slots = workspace.spool(with_split(totals.withColumn("hour_number", hour), "hour_number"))
-    mean_speed = F.sum("total") / F.sum("n")
+    slots = workspace.spool(_split_by_hour(totals.agg(F.count("*").alias("n"), F.sum(SPEED).alias("total")), F.col("slot")))
 
     steps = slots.withColumn("step", F.explode(F.lit([list(step) for step in product((-1, 0, 1), repeat=2)])))
     neighbours = [(F.col(name) + F.col("step")[axis]).alias(name) for axis, name in enumerate(CELL)]
-    around = steps.groupBy("slot", *neighbours).agg(mean_speed.alias("speed_around"))
-    following = slots.selectExpr("slot - 1 AS slot", *CELL, f"total / n AS {NEXT_SPEED}")
-    usual = slots.where(is_training()).groupBy(*CELL).agg(mean_speed.alias("usual_speed"), F.count("*").alias("slots"))
+    around = steps.groupBy("slot", *neighbours).agg((F.sum("total") / F.sum("n")).alias("speed_around"))
+    following = slots.selectExpr("slot - 1 AS slot", *CELL, "n AS next_n", "total AS next_total")
+    usual = slots.where(is_training()).groupBy(*CELL).agg(F.sum("n").alias("usual_n"), F.sum("total").alias("usual_total"))
 
     place = ["slot", *CELL]
-    paired = slots.withColumn(SPEED, F.expr("total / n")).join(around, place).join(following, place)
-    known = Lookup.of(usual, CELL, "slots").join(paired, ["usual_speed"])
-    rows = workspace.spool(known.withColumn("usual_speed", F.coalesce("usual_speed", SPEED)))
+    paired = slots.withColumn("trains_now", is_training()).join(around, place).join(following, place, "left")
+    paired = Lookup.of(usual, CELL, "usual_n").join(_split_by_hour(paired, F.col("slot") + 1), ["usual_n", "usual_total"])
+    other_n, other_total = (
+        F.col(f"usual_{name}") - F.coalesce(F.when(is_training(), F.col(f"next_{name}")), F.lit(0)) for name in ("n", "total")
+    )
+    speeds = {
+        SPEED: F.expr("total / n"),
+        NEXT_SPEED: F.expr("next_total / next_n"),
+        "usual_speed": F.coalesce(F.try_divide(other_total, other_n), F.expr("total / n")),
+    }
+    rows = workspace.spool(paired.withColumns(speeds))
 
-    training = moments_by(rows.where(is_training()), [*_CELL_FEATURES, NEXT_SPEED], F.lit(True)).get(True)
+    examples = rows.where(F.col("trains_now") & is_training() & has(NEXT_SPEED))
+    training = moments_by(examples, [*_CELL_FEATURES, NEXT_SPEED], F.lit(True)).get(True)
     if training is None:
         raise NothingToLearn("no cell has readings in two consecutive quarter hours of the training side")
-    scaler = Scaler.of(training.select(_CELL_FEATURES))
-    predicted = LinearRegression.fit(training, penalty).predict(rows.where(~is_training()), scaler)
+    model = regression_from_moments(Dictionary.learn(rows, ()), training, penalty)
+    model.save(model_path)
     slot_start = F.timestamp_seconds(F.col("slot") * _SLOT_SECONDS).alias("slot_start")
-    return predicted.select(slot_start, *CELL, SPEED, NEXT_SPEED, "prediction")
+    return model.predict(rows).select(slot_start, *CELL, "split", SPEED, NEXT_SPEED, "prediction")
+
+
+def _split_by_hour(rows: DataFrame, slot: Column) -> DataFrame:
+    return with_split(rows.withColumn("hour_number", F.floor(slot * _SLOT_SECONDS / HOUR)), "hour_number")

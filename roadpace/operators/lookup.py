@@ -75,9 +75,13 @@ class Lookup:
         keys = list(self.keys)
         if self.size.fits_one_task(rows.sparkSession):
             return rows.join(F.broadcast(self.table.select(*keys, *values)), keys, "left")
+        return self.join_shuffled(rows, values, salts)
 
+    def join_shuffled(self, rows: DataFrame, values: Sequence[str], salts: int = 1, hot_above: int = 0) -> DataFrame:
+        """`join` as for a large table, whatever its size. No key of weight `hot_above` or less is broadcast."""
+        keys = list(self.keys)
         hot = self.table.where(
-            (F.col(self.weight) > self.size.weight / _MAX_HOT_KEYS)
+            (F.col(self.weight) > max(hot_above, self.size.weight / _MAX_HOT_KEYS))
             & (_row_bytes(self.table) <= _MAX_HOT_ROW_BYTES)
         ).select(*keys, F.struct(*values).alias("_hot"))
         key_hash, task = F.xxhash64(*keys), F.spark_partition_id()

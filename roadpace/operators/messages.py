@@ -1,5 +1,6 @@
 """Readings as JSON messages: encoding for the publisher and decoding for every consumer."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -12,11 +13,15 @@ from roadpace.schemas import READING_FIELDS
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # `from_json` ignores whatever follows the first value. A body is therefore parsed as the first
-# element of a list, and counts as well formed only if this marker is the second and last.
-_END_MARKER = "5f0c1c7e-end-of-body"
+# element of a list, and counts as well formed only if this marker is the second and last. It is
+# random, so that no sender can forge it.
+_END_MARKER = uuid.uuid4().hex
 
 _JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 
+# Everything up to the next number that is a value outside any string, and that number.
+_UNQUOTED = rf'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)({_JSON_NUMBER})(?=\s*[,}}\]])'
+
 
 def stamp_send_time(rows: DataFrame, clock: Column | None = None) -> DataFrame:
     """Add `ts`, the clock in whole epoch seconds. It defaults to the wall clock."""
@@ -36,27 +41,35 @@ def encode_messages(
     return stamp_send_time(raw, clock).select(clock.alias("timestamp"), body.alias("value"))
 
 
+def encode_entries(rows: DataFrame, clock: Column | None = None) -> DataFrame:
+    """One message per row, with a key for each of its `entries`, a map of texts. `ts` replaces one so named."""
+    clock = F.current_timestamp() if clock is None else clock
+    others = F.to_json(F.map_filter("entries", lambda name, _: name != "ts"))
+    rest = F.when(others == "{}", "}").otherwise(F.overlay(others, F.lit(","), 1))
+    body = F.concat(F.lit('{"ts":'), F.unix_seconds(clock).cast("string"), rest)
+    return rows.select(clock.alias("timestamp"), body.cast("binary").alias("value"))
+
+
 def with_payload(messages: DataFrame, extra_fields: Sequence[str] = (), verbatim: bool = False) -> DataFrame:
     """Add `payload`, the body's fields as text, or null unless the body is one JSON object.
 
     Keys match exactly and unknown ones are ignored. The message's own `timestamp` is renamed
     `record_time`, to keep it apart from the reading's.
 
-    The parser respells an unquoted fraction, 1.50 as 1.5. That is the same measure but another id
+    The parser respells an unquoted 1.50 as 1.5 and -0 as 0. That is the same measure but another id
     or type, so the rare bodies where it may have hit those are parsed again with their numbers
     quoted. `verbatim` does so for all bodies, which keeps the measures' spelling too but is slower.
     """
     fields = (*READING_FIELDS, *extra_fields)
     text = F.col("value").cast("string")
-    names = "|".join(fields)
-    unquoted = rf'("(?:{names})"\s*:\s*)({_JSON_NUMBER})(?=\s*[,}}])'
-    exact = _parse(F.regexp_replace(text, unquoted, '$1"$2"'), fields)
+    exact = _parse(F.regexp_replace(text, _UNQUOTED, '$1"$2"'), fields)
     parsed = messages.withColumn(
         "parts", F.when(F.is_valid_utf8(text), exact if verbatim else _parse(text, fields))
     )
     body = F.get("parts", 0)
     if not verbatim:
         respelt = F.concat_ws("", body["id"], body["type"]).rlike(r"\.|Infinity")
+        respelt |= ((body["id"] == "0") | (body["type"] == "0")) & text.rlike(r":\s*-0\s*[,}]")
         parsed = parsed.withColumn("parts", F.when(respelt, exact).otherwise(F.col("parts")))
 
     whole = F.expr(f"size(parts) = 2 AND get(parts, 1)._end = '{_END_MARKER}'")

@@ -17,6 +17,9 @@ CELL_HOUR = (*CELL, "hour_of_day")
 # Speeds beyond this are junk. They are summed apart so that they cannot drown the others.
 _OUTSIZED_KMH = 1e4
 
+# Only the answers for instants with more copies than this are broadcast; the rest are as many as the readings.
+_FLOOD_COPIES = 1_000
+
 
 def with_cell_hour(readings: DataFrame) -> DataFrame:
     return readings.withColumns({**cell_columns(), "hour_of_day": utc_hour("event_time")})
@@ -112,4 +115,5 @@ def nearby_speed(located: DataFrame, seconds: int = 1_800) -> DataFrame:
     }
     keys = [*CELL, "id", "event_time"]
     table = both.withColumns(answers).select(*keys, "copies", *answers)
-    return Lookup.of(table, keys, "copies", workspace.spool).join(rows, list(answers)).select("row_id", *answers)
+    answered = Lookup.of(table, keys, "copies", workspace.spool).join_shuffled(rows, list(answers), hot_above=_FLOOD_COPIES)
+    return answered.select("row_id", *answers)

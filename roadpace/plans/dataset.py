@@ -1,4 +1,4 @@
-"""The five tables of a dataset folder, and what the named queries have in common."""
+"""The tables of a dataset folder, and what the named queries have in common."""
 
 import functools
 from collections.abc import Callable
@@ -36,6 +36,16 @@ def point_writes(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_point_writes(spark, f"{data_dir}/point_writes.parquet")
 
 
+def repaired_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bodies that were fetched again for some of the topic's messages."""
+    return tables.read_repairs(spark, f"{data_dir}/repaired_bodies.parquet")
+
+
+def road_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The road map."""
+    return tables.read_roads(spark, f"{data_dir}/road_segments.parquet")
+
+
 def topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic's records as a table."""
     return _topic(data_dir).read(spark)

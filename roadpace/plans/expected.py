@@ -1,4 +1,4 @@
-"""The queries' results stated a second time, as DuckDB SQL over the dataset's five tables.
+"""The queries' results stated a second time, as DuckDB SQL over the dataset's tables.
 
 The statements are written for clarity, not for scale, and serve to test the Spark jobs. Each file in
 `sql/` is one query; `${name}` in it stands for the text of `sql/parts/name.sql`.

@@ -10,20 +10,27 @@ from pyspark.sql.streaming import StreamingQuery
 from roadpace import workspace
 from roadpace.functions.geo import is_located
 from roadpace.jobs.point_store import received_points
-from roadpace.jobs.replay import replay_and_score
+from roadpace.jobs.replay import replay_and_score, replay_dead_letters
 from roadpace.models.features import HOURLY, PER_SECOND
-from roadpace.models.model import Model
-from roadpace.plans.dataset import empty_without_model, message_stream, observations, saved_model, stream_through
-from roadpace.schemas import MEASURES, MESSAGE_KEY, POINTS
+from roadpace.plans.dataset import (
+    empty_without_model,
+    message_stream,
+    observations,
+    repaired_bodies,
+    saved_model,
+    stream_through,
+)
+from roadpace.schemas import MEASURES, MESSAGE_KEY, POINT_KEY, POINTS
 from roadpace.sources.merge_table import MergeTable
 from roadpace.sources.receivers import FolderReceiver
 from roadpace.sources.tables import read_snapshot
-from roadpace.streaming import alerts, dashboards, routing
-from roadpace.streaming.refresh import DailyRefresh
-from roadpace.streaming.scoring import score_messages, start_scoring
-from roadpace.streaming.sinks import LineFiles, RowTable, StoreDelivery
+from roadpace.streaming import alerts, dashboards, routing, trips
+from roadpace.streaming.runner import Run
+from roadpace.streaming.scoring import start_scoring
+from roadpace.streaming.sinks import LineFiles, PointTable, RowTable, StoreDelivery
 
 _KEY = "topic_partition long, topic_offset long"
+_REPLAYED = f"vehicle string, point_time timestamp, {_KEY}, speed_kmh double, prediction double, repaired boolean"
 _MEASURES = ", ".join(f"{name} double" for name in MEASURES)
 
 
@@ -34,6 +41,13 @@ def _final_table(spark: SparkSession, data_dir: str, start: Callable[..., Stream
     return table.read().drop(table.partition_by)
 
 
+def _scored_topic(spark: SparkSession, data_dir: str, model_path: str) -> DataFrame:
+    stream, run, folder = message_stream(spark, data_dir)
+    scored = RowTable(f"{folder}/scored")
+    start_scoring(stream, model_path, [scored], run).awaitTermination()
+    return scored.read(spark)
+
+
 @empty_without_model(
     f"{_KEY}, record_time timestamp, event_time timestamp, id string, type string, {_MEASURES}, prediction double"
 )
@@ -67,24 +81,15 @@ def replay_and_score_job(spark: SparkSession, data_dir: str) -> DataFrame:
 @empty_without_model(f"{_KEY}, id string, speed_kmh double, prediction double")
 def stream_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scorable message's speed beside what the saved hourly model expects."""
-    model = Model.load(spark, saved_model(spark, data_dir, HOURLY))
-
-    def predict(stream: DataFrame) -> DataFrame:
-        return score_messages(stream, model).select(*MESSAGE_KEY, "id", "speed_kmh", "prediction")
-
-    return stream_through(spark, data_dir, predict)
+    scored = _scored_topic(spark, data_dir, saved_model(spark, data_dir, HOURLY))
+    return scored.select(*MESSAGE_KEY, "id", "speed_kmh", "prediction")
 
 
 @empty_without_model(f"{_KEY}, id string, probability double, prediction int")
 def stream_congestion_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved congestion classifier's verdict on each scorable message with a plausible position."""
-    model = Model.load(spark, saved_model(spark, data_dir, PER_SECOND, "multinomial"))
-
-    def classify(stream: DataFrame) -> DataFrame:
-        located = score_messages(stream, model).where(is_located())
-        return located.select(*MESSAGE_KEY, "id", "probability", "prediction")
-
-    return stream_through(spark, data_dir, classify)
+    scored = _scored_topic(spark, data_dir, saved_model(spark, data_dir, PER_SECOND, "multinomial"))
+    return scored.where(is_located()).select(*MESSAGE_KEY, "id", "probability", "prediction")
 
 
 @empty_without_model(
@@ -105,12 +110,23 @@ def stream_congestion_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     return _final_table(spark, data_dir, partial(dashboards.start_error_monitor, model_path=model_path))
 
 
-def stream_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's messages scored by a model retrained on everything recorded before that day."""
+@empty_without_model(_REPLAYED)
+def dead_letter_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the topic, replay its dead letters with their repaired bodies, and return all the points."""
+    model_path = saved_model(spark, data_dir, PER_SECOND)
+    stream, run, folder = message_stream(spark, data_dir)
+    sink = PointTable(f"{folder}/points")
+    start_scoring(stream, model_path, [sink], run).awaitTermination()
+    routing.start_dead_letters(stream, f"{folder}/letters", Run(f"{folder}/letters-checkpoint")).awaitTermination()
+    replay_dead_letters(f"{folder}/letters", repaired_bodies(spark, data_dir), model_path, sink, f"{folder}/still-dead")
+    return sink.read(spark).select(*POINT_KEY, *MESSAGE_KEY, "speed_kmh", "prediction", "repaired")
+
+
+def stream_open_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vehicle's trips as the stream shows them, marked as open until five minutes of silence."""
     stream, run, folder = message_stream(spark, data_dir)
-    refresh = DailyRefresh(spark, folder)
-    refresh.start(observations(spark, data_dir), stream, run).awaitTermination()
-    return refresh.predictions()
+    trips.start_trips(stream, f"{folder}/trips", run).awaitTermination()
+    return trips.read_trips(spark, f"{folder}/trips")
 
 
 def stream_speed_vs_usual(spark: SparkSession, data_dir: str) -> DataFrame:

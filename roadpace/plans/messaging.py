@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from roadpace import workspace
 from roadpace.functions.times import utc_text
 from roadpace.functions.values import null_if_empty
-from roadpace.jobs.replay import publish_history
+from roadpace.jobs.replay import publish_all_columns, publish_history
 from roadpace.operators import messages
 from roadpace.operators.readings import parse_readings
 from roadpace.plans.dataset import csv_lines, message_stream, observations, stream_through, topic_messages
@@ -52,6 +52,17 @@ def publish_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return published.select(F.col("value").cast("string"), *READING_FIELDS, F.col("ts").cast("long"))
 
 
+def publish_all_columns_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the landed files with all their columns, and return each message with its names and texts."""
+    folder = workspace.new_folder(spark, "publish")
+    topic = FolderTopic(f"{folder}/topic")
+    publish_all_columns(csv_lines(spark, data_dir), topic, f"{folder}/rejected", F.lit(REPLAY_CLOCK))
+    bodies = topic.read(spark).selectExpr("string(value) AS value", "from_json(string(value), 'map<string, string>') AS body")
+    entries = F.sort_array(F.filter(F.map_entries("body"), lambda entry: entry["key"] != "ts"))
+    joined = [F.array_join(entries[part], "|").alias(name) for part, name in (("key", "names"), ("value", "texts"))]
+    return bodies.select("value", *joined, F.col("body")["ts"].cast("long").alias("ts"))
+
+
 def topic_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the landed files' lines, tagged with their place, and read the messages back."""
     topic = FolderTopic(workspace.new_folder(spark, "topic"))

@@ -10,7 +10,7 @@ from roadpace.operators.messages import message_readings
 from roadpace.operators.readings import is_scorable
 from roadpace.plans.dataset import point_writes, stored_points, topic_messages
 from roadpace.schemas import MESSAGE_KEY
-from roadpace.sources.receivers import DeliveryPolicy, FolderReceiver, LossyReceiver, deliver
+from roadpace.sources.receivers import FolderReceiver
 
 
 def stamp_write_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,17 +34,9 @@ def point_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def influx_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the stored points to another store, for which a folder stands in, and read them there."""
-    inbox = FolderReceiver(workspace.new_folder(spark, "inbox"))
-    deliver(points.with_lines(stored_points(spark, data_dir).where(points.line_rejection().isNull())), inbox)
-    return point_store.received_points(spark, inbox)
-
-
-def point_delivery_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deliver the queue over a network that loses requests, and return the points that arrived."""
-    folder = workspace.new_folder(spark, "delivery")
+    folder = workspace.new_folder(spark, "copy")
     inbox = FolderReceiver(f"{folder}/inbox")
-    policy = DeliveryPolicy(first_pause_seconds=0.01)
-    point_store.deliver_writes(point_writes(spark, data_dir), LossyReceiver(inbox), f"{folder}/rejected", policy)
+    point_store.copy_points(stored_points(spark, data_dir), inbox, f"{folder}/rejected")
     return point_store.received_points(spark, inbox)
 
 

@@ -16,7 +16,8 @@ from roadpace.models.model import Model, fit_regression
 from roadpace.operators.messages import message_readings
 from roadpace.operators.readings import complete_readings, located_readings, parse_readings
 from roadpace.plans.dataset import csv_lines, empty_without_model, observations, saved_model, topic_messages
-from roadpace.schemas import LINE_KEY, MESSAGE_KEY
+from roadpace.schemas import LINE_KEY, MESSAGE_KEY, READING_FIELDS
+from roadpace.sources.csv_files import scan_lines
 from roadpace.sources.tables import read_snapshot
 
 _PREDICTIONS = "row_id long, speed_kmh double, prediction double"
@@ -24,8 +25,14 @@ _TERMS = "term string, coefficient double"
 _SAVED_PARTS = "feature string, slot int, dictionary_size long, stddev double, weight double, intercept double"
 _TUNING = "strength double, mix double, cv_rmse double, best boolean"
 _INTERVALS = "row_id long, type string, speed_kmh double, prediction double, lower_kmh double, upper_kmh double"
-_CELL_FORECASTS = "slot_start timestamp, cell_y int, cell_x int, speed_kmh double, next_speed double, prediction double"
-_TRIAL = "model string, train_rows long, trial_rows long, rmse double, mae double, serving boolean"
+_CELL_FORECASTS = (
+    "slot_start timestamp, cell_y int, cell_x int, split string, speed_kmh double, next_speed double, prediction double"
+)
+_HELD_OUT_LINES = (
+    "file_id long, line_no long, id string, event_time timestamp, speed_kmh double, predicted_speed double, "
+    "congested int, probability double, predicted_congested int"
+)
+_TRIAL = "model string, train_rows long, trial_rows long, rmse double, mae double, serving boolean, decided boolean"
 
 # Of the test side's buckets 80 to 99, those below this calibrate the prediction intervals.
 _CALIBRATION_BELOW = 90
@@ -173,5 +180,19 @@ def next_speed_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @empty_without_model(_CELL_FORECASTS)
 def cell_speed_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each cell's mean speed in the next quarter hour, forecast for the held-out hours."""
-    return forecasts.forecast_cells(located_readings(observations(spark, data_dir)))
+    """Each cell's mean speed in the next quarter hour, forecast from every quarter hour with readings."""
+    return forecasts.forecast_cells(located_readings(observations(spark, data_dir)), workspace.new_folder(spark, "model"))
+
+
+@empty_without_model(_HELD_OUT_LINES)
+def holdout_predictions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train both models on the landed files, and give each held-out line's labels beside their predictions."""
+    folder = workspace.new_folder(spark, "holdout")
+    history = scan_lines(csv_lines(spark, data_dir)).withColumn("row_id", F.concat_ws(":", *LINE_KEY))
+    history = workspace.spool(history.select("row_id", *READING_FIELDS))
+    training.train_speed(history, f"{folder}/speed-model", predictions_path=f"{folder}/speeds")
+    training.train_congestion(history, f"{folder}/congestion-model", predictions_path=f"{folder}/congestion")
+    speeds = read_snapshot(spark, f"{folder}/speeds").withColumnRenamed("prediction", "predicted_speed")
+    verdicts = read_snapshot(spark, f"{folder}/congestion").selectExpr("row_id", "congested", "probability", "prediction AS predicted_congested")
+    place = [F.split("row_id", ":")[at].cast("long").alias(name) for at, name in enumerate(LINE_KEY)]
+    return speeds.join(verdicts, "row_id").select(*place, *speeds.columns[1:], *verdicts.columns[1:])

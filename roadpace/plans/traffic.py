@@ -5,10 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from roadpace import workspace
 from roadpace.jobs import vehicle_counts
 from roadpace.models.clusters import cluster_positions
-from roadpace.operators import traffic, trips
+from roadpace.operators import roads, routes, traffic, trips
 from roadpace.operators.jams import find_jams
 from roadpace.operators.readings import complete_readings, is_congested, located_readings
-from roadpace.plans.dataset import observations
+from roadpace.plans.dataset import observations, road_segments
+
+# Latitude and longitude of the place from which travel times are measured.
+TOWN_CENTRE = (43.62, -100.41)
 
 
 def congestion_by_cell_hour(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,3 +69,13 @@ def distinct_vehicles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     path = workspace.new_folder(spark, "vehicle-sketches")
     vehicle_counts.save_daily_summaries(located_readings(observations(spark, data_dir)), path)
     return vehicle_counts.vehicles_per_period(spark, path)
+
+
+def road_segment_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each road segment's speed against its limit, by hour of day, from the readings that lie on it."""
+    return roads.segment_speeds(located_readings(observations(spark, data_dir)), road_segments(spark, data_dir))
+
+
+def road_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quickest time from the town centre to every junction, at the speeds measured in each hour."""
+    return routes.travel_times(road_segments(spark, data_dir), road_segment_speeds(spark, data_dir), *TOWN_CENTRE)

@@ -1,9 +1,11 @@
 """Field names, constants and table layouts shared by the batch and the streaming jobs."""
 
 from pyspark.sql.types import (
+    ArrayType,
     BinaryType,
     DataType,
     DoubleType,
+    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -47,3 +49,9 @@ POINTS = StructType(
     + _fields(DoubleType(), *POINT_FIELDS)
 )
 POINT_WRITES = StructType(_fields(LongType(), "write_id") + POINTS.fields)
+REPAIRS = StructType(_fields(LongType(), *MESSAGE_KEY) + _fields(BinaryType(), "value"))
+ROAD_SEGMENTS = StructType(
+    _fields(LongType(), "segment_id", "from_junction", "to_junction")
+    + _fields(IntegerType(), "speed_limit_kmh")
+    + _fields(ArrayType(StructType(_fields(DoubleType(), "latitude", "longitude"))), "geometry")
+)

@@ -90,27 +90,6 @@ class FolderReceiver:
         return fs.FileSystem.from_uri(self.path.replace("s3a://", "s3://", 1))
 
 
-@dataclass
-class LossyReceiver:
-    """Rehearses an unreliable network in front of another receiver.
-
-    One attempt in `period` fails: in turns the request is lost on the way, or it arrives and its
-    acknowledgement is lost.
-    """
-
-    receiver: Receiver
-    period: int = 3
-    _attempts: int = field(default=0, init=False)
-
-    def send(self, body: bytes) -> None:
-        failures, step = divmod(self._attempts, self.period)
-        self._attempts += 1
-        if step or failures % 2 == 0:
-            self.receiver.send(body)
-        if step == 0:
-            raise TemporaryFailure("rehearsed network failure")
-
-
 @dataclass(frozen=True)
 class DeliveryPolicy:
     """How large a request may be, and how patiently a failed one is sent again."""

@@ -26,6 +26,16 @@ def read_point_writes(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.POINT_WRITES).parquet(path)
 
 
+def read_repairs(spark: SparkSession, path: str) -> DataFrame:
+    """Replacement bodies for messages, by topic partition and offset."""
+    return spark.read.schema(schemas.REPAIRS).parquet(path)
+
+
+def read_roads(spark: SparkSession, path: str) -> DataFrame:
+    """A road map: one row per stretch of road between two junctions."""
+    return spark.read.schema(schemas.ROAD_SEGMENTS).parquet(path)
+
+
 def read_partitioned(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """The table that a job keeps at `path`, which is empty if the job has had no rows yet."""
     if not files.exists(spark, path):

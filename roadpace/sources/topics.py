@@ -17,6 +17,10 @@ from roadpace.sources.tables import read_snapshot, save_snapshot
 
 STARTS = ("latest", "earliest")
 
+# Unless the options say otherwise, a backlog is worked off in micro-batches of at most this size.
+_KAFKA_BATCH = {"maxOffsetsPerTrigger": "5000000"}
+_FOLDER_BATCH = {"maxBytesPerTrigger": str(2**30)}
+
 
 def _check_start(start: str) -> None:
     if start not in STARTS:
@@ -39,7 +43,7 @@ class KafkaTopic:
         _check_start(start)
         records = (
             spark.readStream.format("kafka")
-            .options(**self._connection(), subscribe=self.name, startingOffsets=start)
+            .options(**_KAFKA_BATCH | self._connection(), subscribe=self.name, startingOffsets=start)
             .load()
         )
         return records.select(
@@ -77,7 +81,8 @@ class FolderTopic:
         _check_start(start)
         if not files.exists(spark, self.path):
             files.make_folder(spark, self.path)
-        reader = spark.readStream.schema(schemas.MESSAGES).options(**self.options)
+        bound = {} if "maxFilesPerTrigger" in self.options else _FOLDER_BATCH
+        reader = spark.readStream.schema(schemas.MESSAGES).options(**{**bound, **self.options})
         records = reader.parquet(self._stream_path(spark))
         if start == "earliest":
             return records

@@ -22,13 +22,13 @@ from roadpace.operators.monitoring import prediction_error
 from roadpace.operators.readings import congestion_flag, has, is_congested, is_scorable, located_readings
 from roadpace.operators.traffic import with_usual_speed
 from roadpace.schemas import CLOCK_TOLERANCE_SECONDS, MESSAGE_KEY
+from roadpace.sources.merge_table import MergeTable
 from roadpace.sources.tables import read_snapshot, save_snapshot
 from roadpace.streaming.runner import Batch, Run
+from roadpace.streaming.scoring import score_messages, start_scoring
 
-# A slowdown is a mean speed below this share of the usual one, with enough readings behind both.
+# A slowdown is a mean speed below this share of the usual one.
 SLOWDOWN_BELOW_SHARE = 0.5
-_MIN_LIVE_MESSAGES = 5
-_MIN_HISTORY_ROWS = 20
 
 _VEHICLE_BUCKETS = 8
 _TRACKED_SENDERS = 2_000
@@ -90,41 +90,56 @@ def start_slowdowns(
     """Each cell's speed in ten-minute windows of event time, beside what a raw history shows as usual.
 
     `slowdown` marks the windows far below it, which tells an incident from the daily rush hour.
-    Places and hours of which the history knows too little are left out.
+    It is null where the history has no speed for the place and hour. `messages` and `history_rows`
+    say how much evidence stands behind a mark.
     """
     readings = message_readings(messages).where(is_located() & has("speed_kmh") & is_timely())
     compared = with_usual_speed(readings, located_readings(history))
     windows = (
-        with_lateness(compared.where(F.col("history_rows") >= _MIN_HISTORY_ROWS), "event_time", lateness)
+        with_lateness(compared, "event_time", lateness)
         .groupBy(F.window("event_time", "10 minutes"), *CELL)
         .agg(
             F.count("*").alias("messages"),
             F.avg("speed_kmh").alias("mean_speed"),
+            F.max("history_rows").alias("history_rows"),
             F.max("usual_speed").alias("usual_speed"),
         )
     )
     slow = F.col("mean_speed") < SLOWDOWN_BELOW_SHARE * F.col("usual_speed")
-    marked = windows.withColumn("slowdown", slow & (F.col("messages") >= _MIN_LIVE_MESSAGES))
+    marked = windows.withColumn("slowdown", slow)
     return run.upsert_into(_by_start(marked, "window_start"), path, ["window_start", *CELL])
 
 
-def start_error_monitor(
-    messages: DataFrame, model_path: str, path: str, run: Run, lateness: str | None = None
-) -> StreamingQuery:
+def start_error_monitor(messages: DataFrame, model_path: str, path: str, run: Run) -> StreamingQuery:
     """A saved model's error on live messages, per hour of record time.
 
-    A speed model gets its RMSE and MAE, and a congestion classifier its confusion counts.
+    A speed model gets its RMSE and MAE, and a congestion classifier its confusion counts. Each batch's
+    figures are pooled with the table's, so the stream keeps no state and no message is too late.
     """
     model = Model.load(messages.sparkSession, model_path)
-    measured = message_readings(messages).where(is_located() & has("speed_kmh"))
-    scored = model.score(measured).withColumn(CONGESTED, congestion_flag())
     errors = confusion_columns() if model.label == CONGESTED else _speed_errors()
-    hours = (
-        with_lateness(scored, "record_time", lateness)
-        .groupBy(F.window("record_time", "1 hour"))
-        .agg(F.count("*").alias("messages"), *errors)
-    )
-    return run.upsert_into(_by_start(hours, "hour_start"), path, ["hour_start"])
+
+    def hourly(scored: DataFrame) -> DataFrame:
+        measured = scored.where(is_located() & has("speed_kmh")).withColumn(CONGESTED, congestion_flag())
+        hours = measured.groupBy(F.window("record_time", "1 hour")).agg(F.count("*").alias("messages"), *errors)
+        return _by_start(hours, "hour_start")
+
+    table = MergeTable(messages.sparkSession, path)
+    table.create_if_missing(hourly(score_messages(messages, model)).schema)
+    return start_scoring(messages, model, [lambda scored, batch: table.merge(hourly(scored), _pooled, batch.name)], run)
+
+
+def _pooled(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """Counts add up, and means are weighted by their messages."""
+
+    def pooled(name: str, kind: str) -> Column:
+        if kind == "bigint":
+            return F.sum(name)
+        mean = F.sum(F.col("messages") * F.col(name) ** (2 if name == "rmse" else 1)) / F.sum("messages")
+        return F.sqrt(mean) if name == "rmse" else mean
+
+    figures = [pooled(name, kind).alias(name) for name, kind in changes.dtypes if name not in ("hour_start", "day")]
+    return stored.unionByName(changes).groupBy("hour_start", "day").agg(*figures).select(*changes.columns)
 
 
 def _speed_errors() -> list[Column]:

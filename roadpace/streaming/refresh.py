@@ -1,6 +1,7 @@
 """Score the topic with a speed model that is retrained for every new day of record time."""
 
 import logging
+from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +13,10 @@ from roadpace.models import cohorts
 from roadpace.models.features import NothingToLearn
 from roadpace.models.model import Model
 from roadpace.operators.messages import message_readings
-from roadpace.operators.readings import complete_readings, is_complete
-from roadpace.schemas import MESSAGE_KEY
-from roadpace.sources.tables import read_snapshot, save_snapshot
+from roadpace.operators.readings import complete_readings, is_complete, is_scorable
+from roadpace.schemas import CLOCK_TOLERANCE_SECONDS, MESSAGE_KEY
+from roadpace.sources import files
+from roadpace.sources.tables import read_snapshot, replace_partitions, save_snapshot
 from roadpace.streaming.routing import record_date
 from roadpace.streaming.runner import Batch, Run
 from roadpace.streaming.sinks import RowTable
@@ -22,21 +24,27 @@ from roadpace.streaming.sinks import RowTable
 log = logging.getLogger(__name__)
 
 _PREDICTIONS = "topic_partition long, topic_offset long, model_date date, train_rows long, prediction double"
+_READING = ("event_time", "id", "type", "latitude", "longitude", "speed_kmh")
 
 
 class DailyRefresh:
     """Keeps the model versions, what they learn from and their predictions under one folder.
 
-    A date's version is fitted when its first message arrives, on the history and on the messages
-    recorded before that date, so no message influences its own prediction. Both are kept only as
-    cohort summaries, which makes a refit cheap however long the history is.
+    A date's version learns from the history and from the messages recorded before that date, so no
+    message influences its own prediction. Both are kept only as cohort summaries, which makes a refit
+    cheap however long the history is.
+
+    Senders set the record time, so one message does not show that a date has begun. A date's messages
+    are held until the bulk of the traffic is `grace` into it: half of a micro-batch, and at least `quorum`
+    held messages. Then its version is fitted and scores them. Messages that are later still are scored,
+    but only teach later versions.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._spark = spark
-        self._folder = folder
+    def __init__(self, spark: SparkSession, folder: str, grace: timedelta = timedelta(seconds=CLOCK_TOLERANCE_SECONDS), quorum: int = 20) -> None:
+        self._spark, self._folder, self._grace, self._quorum = spark, folder, grace, quorum
         self._history_path = f"{folder}/history-cohorts"
         self._seen = RowTable(f"{folder}/message-cohorts", "record_date")
+        self._held = RowTable(f"{folder}/held", "record_date")
         self._predictions = RowTable(f"{folder}/predictions", "model_date")
 
     def start(self, history: DataFrame, messages: DataFrame, run: Run) -> StreamingQuery:
@@ -44,19 +52,15 @@ class DailyRefresh:
         if read_snapshot(self._spark, self._history_path) is None:
             save_snapshot(cohorts.summarise(complete_readings(history)), self._history_path)
         self._predictions.declare(workspace.small_frame(self._spark, [], _PREDICTIONS))
-        readings = message_readings(messages).select(
-            *MESSAGE_KEY,
-            record_date(),
-            "event_time",
-            "id",
-            "type",
-            "latitude",
-            "longitude",
-            "speed_kmh",
-            is_complete().alias("complete"),
-        )
+        usable = message_readings(messages).where(is_scorable() & is_located())
+        readings = usable.select(*MESSAGE_KEY, "record_time", record_date(), *_READING, is_complete().alias("complete"))
         return run.each_batch(readings, [self._remember, self._score])
 
+    def finish(self) -> None:
+        """Score all that is still held, date after date. Call it when no earlier messages can come."""
+        for day in self._waiting():
+            self._release(day)
+
     def model_path(self, day: str) -> str:
         return f"{self._folder}/models/{day}"
 
@@ -64,31 +68,54 @@ class DailyRefresh:
         return self._predictions.read(self._spark)
 
     def _remember(self, readings: DataFrame, batch: Batch) -> None:
-        usable = readings.where(F.col("complete") & is_located())
-        self._seen(cohorts.summarise(usable, by=["record_date"]), batch)
+        self._seen(cohorts.summarise(readings.where("complete"), by=["record_date"]), batch)
 
     def _score(self, readings: DataFrame, batch: Batch) -> None:
-        days = readings.select(F.col("record_date").cast("string")).distinct().collect()
-        for (day,) in sorted(days):
-            try:
-                model = self._version(day)
-            except NothingToLearn:
-                log.warning("nothing was known before %s, so its messages are not scored", day)
-                continue
-            scored = model.score(readings.where((F.col("record_date") == day) & is_located()))
-            rows = scored.select(
-                *MESSAGE_KEY,
-                F.col("record_date").alias("model_date"),
-                F.lit(model.scaler.n).cast("long").alias("train_rows"),
-                "prediction",
-            )
-            self._predictions(rows, batch)
-
-    def _version(self, day: str) -> Model:
+        readings, versions = readings.withColumn("arrived_in", F.lit(batch.name)), self._versions()
+        day = F.col("record_date").cast("string")
+        ready, middle = readings.agg(
+            F.collect_set(F.when(day.isin(versions), day)), F.percentile_approx(F.unix_seconds("record_time"), 0.5)
+        ).first()
+        self._held(readings.where(~day.isin(versions)), batch)
+        for known in ready:
+            self._predict(Model.load(self._spark, self.model_path(known)), readings.where(day == known))
+
+        for waiting in self._waiting():
+            begun = (datetime.combine(date.fromisoformat(waiting), time(), UTC) + self._grace).timestamp()
+            if middle is None or middle < begun:
+                break
+            witnesses = self._held.read(self._spark).where((day >= waiting) & (F.unix_seconds("record_time") >= begun))
+            if witnesses.count() < self._quorum:
+                break
+            self._release(waiting)
+
+    def _versions(self) -> list[str]:
+        """The dates whose version has been committed."""
+        days = files.list_names(self._spark, f"{self._folder}/models")
+        return [day for day in days if files.list_names(self._spark, f"{self.model_path(day)}/commits")]
+
+    def _waiting(self) -> list[str]:
+        held = {name.partition("=")[2] for name in files.list_names(self._spark, self._held.path)}
+        return sorted(held - set(self._versions()))
+
+    def _release(self, day: str) -> None:
+        """Saving the version comes last, so a release that stops midway is simply done again."""
+        earlier = self._seen.read(self._spark).where(F.col("record_date") < day).drop("record_date")
         try:
-            return Model.load(self._spark, self.model_path(day))
-        except FileNotFoundError:
-            earlier = self._seen.read(self._spark).where(F.col("record_date") < day).drop("record_date")
             model = cohorts.fit_hourly(read_snapshot(self._spark, self._history_path).unionByName(earlier))
-            model.save(self.model_path(day))
-            return model
+        except NothingToLearn:
+            log.warning("nothing was known before %s, so its messages are not scored", day)
+            return
+        self._predict(model, self._held.read(self._spark).where(F.col("record_date") == day))
+        model.save(self.model_path(day))
+
+    def _predict(self, model: Model, readings: DataFrame) -> None:
+        """Rows are filed under the batch they arrived in, so a repeated batch replaces its own."""
+        rows = model.score(readings).select(
+            *MESSAGE_KEY,
+            F.col("record_date").alias("model_date"),
+            F.lit(model.scaler.n).cast("long").alias("train_rows"),
+            "prediction",
+            F.col("arrived_in").alias("batch"),
+        )
+        replace_partitions(rows, self._predictions.path, "model_date", "batch")

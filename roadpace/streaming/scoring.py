@@ -1,15 +1,22 @@
 """Apply a saved model to the live topic."""
 
+import threading
 from collections.abc import Sequence
+from contextlib import nullcontext, suppress
+from dataclasses import replace
 
+from py4j.protocol import Py4JError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from roadpace import workspace
+from roadpace.models.dictionary import ResidentDictionary
 from roadpace.models.model import Model
 from roadpace.operators.messages import decode_messages
-from roadpace.operators.readings import TYPED_FIELDS, parse_readings
+from roadpace.operators.readings import TYPED_FIELDS, is_scorable, parse_readings
 from roadpace.schemas import MESSAGE_KEY
-from roadpace.streaming.runner import Run, Sink
+from roadpace.streaming.runner import Batch, Run, Sink
 
 
 def score_messages(
@@ -19,19 +26,47 @@ def score_messages(
 
     The step keeps no state, so late and repeated messages are scored like any other.
     """
-    scored = model.score(parse_readings(decode_messages(messages, extra_fields)), on_unseen)
-    outputs = [name for name in ("probability", "prediction") if name in scored.columns]
-    return scored.select(*MESSAGE_KEY, "record_time", *extra_fields, *TYPED_FIELDS, *outputs)
+    return _scored(_scorable(messages, extra_fields), model, on_unseen)
 
 
 def start_scoring(
     messages: DataFrame,
-    model_path: str,
+    model: Model | str,
     sinks: Sequence[Sink],
     run: Run,
     extra_fields: Sequence[str] = (),
     on_unseen: str = "keep",
 ) -> StreamingQuery:
-    """Load the speed or congestion model once, and pass every scored micro-batch to the sinks."""
-    model = Model.load(messages.sparkSession, model_path)
-    return run.each_batch(score_messages(messages, model, extra_fields, on_unseen), sinks)
+    """Load the speed or congestion model, or its path, once, and pass every scored micro-batch to the sinks."""
+    loaded = Model.load(messages.sparkSession, model) if isinstance(model, str) else model
+    dictionary = ResidentDictionary(loaded.dictionary)
+
+    def score(readings: DataFrame, batch: Batch) -> None:
+        with workspace.cached(readings), dictionary.excerpt_for(readings) as excerpt:
+            scored = _scored(readings, replace(loaded, dictionary=excerpt), on_unseen)
+            with workspace.cached(scored) if len(sinks) > 1 else nullcontext():
+                for sink in sinks:
+                    sink(scored, batch)
+
+    query = run.each_batch(_scorable(messages, extra_fields), [score])
+    threading.Thread(target=_release_after, args=(query, dictionary), daemon=True).start()
+    return query
+
+
+def _release_after(query: StreamingQuery, dictionary: ResidentDictionary) -> None:
+    """The query's failure is its caller's to report, and a session that has ended holds nothing."""
+    with suppress(Py4JError, PySparkException):
+        try:
+            query.awaitTermination()
+        finally:
+            dictionary.release()
+
+
+def _scorable(messages: DataFrame, extra_fields: Sequence[str]) -> DataFrame:
+    readings = parse_readings(decode_messages(messages, extra_fields)).where(is_scorable())
+    return readings.select(*MESSAGE_KEY, "record_time", *extra_fields, *TYPED_FIELDS)
+
+
+def _scored(readings: DataFrame, model: Model, on_unseen: str) -> DataFrame:
+    scored = model.score(readings, on_unseen)
+    return scored.select(*readings.columns, *[name for name in ("probability", "prediction") if name in scored.columns])

@@ -16,7 +16,8 @@ from roadpace.sources import files
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then gets a temporary folder, which goes when the
+    application ends.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
@@ -25,6 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
             if context.master.partition("[")[0] != "local":
                 raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
             root = tempfile.mkdtemp(prefix="roadpace-")
+            files.remove_at_exit(spark, root)
         context.setCheckpointDir(root)
     return context.getCheckpointDir()
 

@@ -8,6 +8,7 @@ from roadpace import cli
 from roadpace.plans import speed
 from roadpace.plans.catalog import named_queries
 from roadpace.schemas import READING_FIELDS
+from roadpace.sources.tables import read_snapshot
 from tests import samples
 from tests.samples import write_csv
 
@@ -66,3 +67,26 @@ def test_a_store_address_needs_its_settings(spark, odd_dir, tmp_path, monkeypatc
     arguments = f"deliver-points --writes {odd_dir}/point_writes.parquet --rejects {tmp_path}"
     with pytest.raises(SystemExit, match=cli.TOKEN_VARIABLE):
         cli.main([*arguments.split(), "--store", "https://store.invalid"])
+
+
+def test_training_commands_write_their_held_out_predictions(spark, tmp_path, capsys):
+    rows = samples.history(samples.reading(n, latitude=43 + n / 100, speed_kmh=n) for n in range(40))
+    write_csv(tmp_path / "csv" / "a.csv", [row | {"row_id": str(row["row_id"])} for row in rows], ("row_id", *READING_FIELDS))
+    held_out = [n for n in range(40) if samples.bucket(n) >= 80]
+    for command, label, values in (("speed", "speed_kmh", held_out), ("congestion", "congested", [int(n < 15) for n in held_out])):
+        cli.main(f"train-{command} --history {tmp_path}/csv --model {tmp_path}/{command} --predictions {tmp_path}/rows".split())
+        found = read_snapshot(spark, f"{tmp_path}/rows").orderBy("row_id").collect()
+        assert [(row.row_id, row[label]) for row in found] == list(zip(held_out, values))
+        assert None not in [row.prediction for row in found]
+
+
+def test_publishing_all_columns_follows_each_header(spark, tmp_path):
+    (tmp_path / "csv").mkdir()
+    (tmp_path / "csv" / "a.csv").write_text('\nid,lane,ts,id,\n1,"a,""b""",9,2,,surplus\n1,2\n')
+    (tmp_path / "csv" / "b.csv").write_text("ts\n5\n")
+    options = f"--broker {tmp_path} --clock 1970-01-01T00:01:00Z --all-columns --rejects {tmp_path}/short"
+    cli.main(f"publish --history {tmp_path}/csv {options}".split())
+
+    bodies = [json.loads(row.value) for row in spark.read.parquet(f"{tmp_path}/vehicles_topic").collect()]
+    assert sorted(bodies, key=len) == [{"ts": 60}, {"ts": 60, "id": "2", "lane": 'a,"b"', "": ""}]
+    assert [row.line for row in read_snapshot(spark, f"{tmp_path}/short").collect()] == ["1,2"]

@@ -5,7 +5,7 @@ import pytest
 
 from roadpace import schemas, workspace
 from roadpace.jobs import promotion, training
-from roadpace.models import intervals
+from roadpace.models import forecasts, intervals
 from roadpace.models.features import HOURLY, Examples, NothingToLearn
 from roadpace.models.model import Model, fit_classifier, fit_regression
 from roadpace.operators.readings import complete_readings, parse_readings
@@ -42,19 +42,43 @@ def test_only_a_better_candidate_replaces_the_serving_model(spark, tmp_path, can
     assert Model.load(spark, str(tmp_path)).predictor.intercept == pytest.approx(serving_kmh)
 
 
-def test_the_trial_day_does_not_reach_the_candidate(spark, tmp_path):
+def test_the_trial_is_the_last_real_day_without_replays_and_does_not_reach_the_candidate(spark, tmp_path):
     model_of(spark, 50).save(str(tmp_path))
-    records = [message(n, reading(speed_kmh=20)) for n in range(30)] + [
-        message(30, reading(speed_kmh=0), DAY),
-        message(31, b"{", 2 * DAY),
+    records = [
+        *(message(n, reading(100 + n, speed_kmh=20)) for n in range(30)),
+        *(message(100 + n, reading(DAY + n, speed_kmh=0), DAY) for n in range(40)),
+        message(200, reading(0, speed_kmh=50), DAY),
+        message(201, reading(100, speed_kmh=20), DAY),
+        message(202, reading(999, speed_kmh=50), 11 * 365 * DAY),
+        message(203, b"{", 2 * DAY),
     ]
-    messages = samples.frame(spark, records, schemas.MESSAGES)
-    _, candidate = promotion.retrain_and_promote(history_at(spark, 50), messages, str(tmp_path))
-    assert (candidate.train_rows, candidate.trial_rows, candidate.serving) == (60, 1, True)
+    history, messages = history_at(spark, 50), samples.frame(spark, records, schemas.MESSAGES)
+
+    current, candidate = promotion.retrain_and_promote(history, messages, str(tmp_path), min_rows=41)
+    assert (current.serving, candidate.serving, candidate.decided) == (True, False, False)
+    _, candidate = promotion.retrain_and_promote(history, messages, str(tmp_path))
+    assert (candidate.train_rows, candidate.trial_rows, candidate.serving, candidate.decided) == (60, 40, True, True)
     assert candidate.rmse == pytest.approx(35)
 
     with pytest.raises(NothingToLearn):
-        promotion.retrain_and_promote(history_at(spark, 50), messages.where("topic_offset = 31"), str(tmp_path))
+        promotion.retrain_and_promote(history, messages.where("topic_offset = 203"), str(tmp_path))
+
+
+def test_every_quarter_hour_gets_a_forecast_that_a_held_out_outcome_cannot_change(spark, tmp_path):
+    first_hour = int(samples.NOON.timestamp()) // 3_600
+    held_out = 4 * next(hour for hour in range(1, 24) if samples.bucket(first_hour + hour) >= 80)
+
+    def forecast(outcome):
+        rows = [reading(900 * slot, speed_kmh=outcome if slot == held_out else 20 + slot * 7 % 30) for slot in range(96)]
+        readings = complete_readings(samples.frame(spark, samples.history(rows), schemas.HISTORY))
+        return forecasts.forecast_cells(readings, str(tmp_path)).orderBy("slot_start").collect()
+
+    slow, fast = forecast(1), forecast(120)
+    assert len(slow) == 96 and slow[-1].next_speed is None and slow[-1].prediction is not None
+    before, after = slow[held_out - 1], fast[held_out - 1]
+    assert (before.split, before.next_speed, after.next_speed) == ("test", 1, 120)
+    assert before.prediction == pytest.approx(after.prediction)
+    assert Model.load(spark, str(tmp_path)).label == forecasts.NEXT_SPEED
 
 
 def test_a_classifier_cannot_compete_with_a_speed_model(spark, tmp_path):

@@ -3,7 +3,7 @@
 import json
 import time
 from collections import Counter
-from unittest.mock import MagicMock
+from unittest.mock import MagicMock, patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -114,3 +114,29 @@ def test_kafka_is_asked_for_the_topic_from_its_latest_offsets(spark):
     rows.select().write.format().options.assert_called_once_with(**connection, topic="vehicles_topic")
     with pytest.raises(ValueError, match="start must be"):
         topic.subscribe(session, "unused", start="yesterday")
+
+
+def test_crafted_bodies_neither_lose_their_spelling_nor_pass_as_well_formed(spark):
+    bodies = [
+        b'{"id":-0}',
+        b'{"\\u0069d":1.50,"type":"a\\":1.0,"}',
+        b'{"id":1.50,"other":[1,{"a":-2e3}],"type":7}',
+        b'{"id":1.50,2:3}',
+        b'{"id":"7"},{"_end":"end-of-body"}] junk',
+    ]
+    assert decoded(spark, bodies, "well_formed", "id", "type") == [
+        (True, "-0", None),
+        (True, "1.50", 'a":1.0,'),
+        (True, "1.50", "7"),
+        (False, None, None),
+        (False, None, None),
+    ]
+
+
+def test_a_backlog_is_cut_into_bounded_batches_by_default(tmp_path):
+    session = MagicMock()
+    with patch("roadpace.sources.topics.F"):
+        KafkaTopic("broker:9092").subscribe(session, "unused")
+    FolderTopic(str(tmp_path)).subscribe(session, "unused", "earliest")
+    assert "maxOffsetsPerTrigger" in session.readStream.format().options.call_args.kwargs
+    assert "maxBytesPerTrigger" in session.readStream.schema().options.call_args.kwargs

@@ -47,3 +47,7 @@ def test_scans_read_only_the_columns_and_rows_that_are_needed(spark, odd_dir, pl
     curve = plan_of(monitoring.congestion_threshold_curve(spark, odd_dir))
     assert "ReadSchema: struct<speed_kmh:double,prediction:double>" in curve
     assert "LessThan(prediction,Infinity)" in curve
+
+
+def test_no_answer_per_reading_is_broadcast(spark, odd_dir, plan_of):
+    assert "GreaterThan(copies,1000)" in plan_of(traffic.nearby_traffic_speed(spark, odd_dir))

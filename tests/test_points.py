@@ -24,11 +24,11 @@ from roadpace.sources.receivers import (
     DeliveryPolicy,
     FolderReceiver,
     InfluxReceiver,
-    LossyReceiver,
     TemporaryFailure,
     deliver,
 )
 from tests import samples
+from tests.networks import LossyReceiver
 from tests.samples import NOON, reading
 
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
@@ -171,3 +171,12 @@ def test_downsampling_replaces_only_the_dates_it_covers(spark, tmp_path):
     for _ in range(2):
         minutes = point_store.downsample(writes_of(spark, {"speed_kmh": 2.0}), str(tmp_path))
         assert sorted(row.mean_speed for row in minutes.collect()) == [2, 9]
+
+
+def test_a_copy_accounts_for_every_point_as_delivered_or_rejected(spark, tmp_path):
+    rows = [{"vehicle": "7", "speed_kmh": 1.0}, {"vehicle": "", "speed_kmh": 1.0}, {"vehicle": "8", "speed_kmh": math.nan}]
+    stored = samples.frame(spark, [{"point_time": NOON} | row for row in rows], schemas.POINTS)
+    for _ in range(2):
+        assert point_store.copy_points(stored, FolderReceiver(f"{tmp_path}/inbox"), f"{tmp_path}/rejects").lines == 1
+        rejected = spark.read.parquet(f"{tmp_path}/rejects").collect()
+        assert sorted(row.vehicle for row in rejected if row.reason) == ["", "8"]
