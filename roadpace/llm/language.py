@@ -248,7 +248,7 @@ def _label(texts: pa.Array, alphabet: tuple, writes: np.ndarray, log_probabiliti
     winner = np.where(counts > 0, letters.argmax(1), n_languages)
     share = letters.max(1) / np.maximum(np.bincount(text, lengths, n_texts), 1)
     own = path == winner[text]
-    evidence = np.array([np.bincount(text, row * own, n_texts) for row in scores]).reshape(n_languages, n_texts)
+    evidence = np.array([np.bincount(text, row * own, n_texts) for row in scores], float).reshape(n_languages, n_texts)
     certainty = 1 / np.maximum(np.exp(evidence - evidence.max(0, initial=-np.inf)).sum(0), 1)
 
     firsts = np.flatnonzero((np.diff(path, prepend=-1) != 0) | (np.diff(text, prepend=-1) != 0))
