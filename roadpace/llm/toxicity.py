@@ -14,10 +14,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadpace import workspace
 from roadpace.llm import recurrent
 from roadpace.llm.arrays import offsets_of, ranges, text_slices
 from roadpace.llm.words import hash_words, split_words
-from roadpace.operators.ordering import top_per_group
 
 _BUCKET_BITS = 22
 _WORD_BUCKETS = 2**20
@@ -61,9 +61,10 @@ def train(documents: DataFrame, labels: DataFrame, training: Training = Training
     both labels is toxic. If the sample lacks a label, every text gets the same score, leaning to the other.
     """
     labelled = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
-    labelled = labelled.join(documents.select("doc_id"), "doc_id", "left_semi")
+    labelled = workspace.spool(labelled.join(documents.select("doc_id"), "doc_id", "left_semi"))
     totals = dict(labelled.groupBy("toxic").count().collect())
-    drawn = top_per_group(labelled, "toxic", [F.xxhash64("doc_id"), "doc_id"], training.texts_per_class).drop("position")
+    by_hash = [labelled.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id") for label in (0, 1)]
+    drawn = by_hash[0].limit(training.texts_per_class).union(by_hash[1].limit(training.texts_per_class))
     texts = documents.select("doc_id", F.col("text").cast("string")).join(F.broadcast(drawn), "doc_id")
     texts = texts.where((F.length("text") <= training.max_chars) & F.col("text").rlike(r"\S")).select("text", "toxic").distinct()
     sample = texts.orderBy("text", "toxic").limit(2 * training.texts_per_class).toArrow()
