@@ -15,7 +15,11 @@ from roadpace.llm.arrays import offsets_of, ranges
 
 Weights = dict[str, np.ndarray]
 
-_ATTENTION_GAIN = 2.0
+# Soft attention and strong values make the logit follow how dense the bad words are, so one stray word in a
+# long stretch does not decide it.
+_ATTENTION_GAIN = 0.3
+_VALUE_GAIN = 4.0
+
 _WINDOWS_AT_ONCE = 1024
 
 
@@ -70,7 +74,7 @@ def loss_gradients(
     by_logit = shares * (sigmoid(logit) - labels) * (counts > 0)
     by_value = attention / np.bincount(text, attention.sum(0))[text] * by_logit[text]
     by_score = _ATTENTION_GAIN * by_value * (value - (logit - weights["bias"])[text])
-    by_readout = np.stack([by_score, by_value], axis=1).astype(np.float32)
+    by_readout = np.stack([by_score, _VALUE_GAIN * by_value], axis=1).astype(np.float32)
 
     gradients = {name: np.zeros_like(values) for name, values in weights.items()}
     gradients["bias"][0] = by_logit.sum()
@@ -123,7 +127,7 @@ def _read(weights: Weights, projected: np.ndarray, windows: np.ndarray, real: np
             readouts[at[direction]] += readout
         if trace is not None:
             trace.append((before, reset, update, recalled, proposal, state))
-    return np.exp(_ATTENTION_GAIN * readouts[:, 0], dtype=np.float64) * real, readouts[:, 1]
+    return np.exp(_ATTENTION_GAIN * readouts[:, 0], dtype=np.float64) * real, _VALUE_GAIN * readouts[:, 1]
 
 
 def _best_stretches(
@@ -140,8 +144,8 @@ def _best_stretches(
     spans = np.minimum(counts, shape.stretch)
     n_stretches = np.where(counts > 0, counts - spans + 1, 0)
     starts, lengths = ranges(offsets_of(counts)[:-1], n_stretches), np.repeat(spans, n_stretches)
-    pooled = sum((sums.take(starts + step, axis=1, mode="clip") * (step < lengths) for step in range(shape.stretch)))
-    pooled = pooled[0] / pooled[1]
+    weighted, total = sum(sums.take(starts + at, axis=1, mode="clip") * (at < lengths) for at in range(shape.stretch))
+    pooled = weighted / total
     best = np.lexsort((-pooled, np.repeat(np.arange(len(counts)), n_stretches)))[offsets_of(n_stretches)[:-1][counts > 0]]
     logit, firsts = np.full(len(counts), -np.inf), np.zeros_like(counts)
     logit[counts > 0], firsts[counts > 0] = pooled[best] + weights["bias"], starts[best]
