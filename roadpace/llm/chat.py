@@ -106,11 +106,17 @@ def unescape(text: str) -> str:
 def with_text_parts(turns: DataFrame) -> DataFrame:
     """Turns that have a plain `text` as turns of one text part."""
     sizes = {"uri": "string", "width": "int", "height": "int", "seconds": "double", "pages": "int"}
-    part = F.struct(F.lit("text").alias("type"), F.col("text").cast("string").alias("text"), *[F.lit(None).cast(kind).alias(name) for name, kind in sizes.items()])
+    part = F.struct(
+        F.lit("text").alias("type"),
+        F.col("text").cast("string").alias("text"),
+        *[F.lit(None).cast(kind).alias(name) for name, kind in sizes.items()],
+    )
     return turns.select("conv_id", "turn", "role", F.array(part).alias("parts"))
 
 
-def format_turns(turns: DataFrame, trained_role: str = "assistant", expansion: Expansion = Expansion(), tokenizer: str | None = None) -> DataFrame:
+def format_turns(
+    turns: DataFrame, trained_role: str = "assistant", expansion: Expansion = Expansion(), tokenizer: str | None = None
+) -> DataFrame:
     """Flatten each row of `conv_id`, `turn`, `role` and `parts` (an array of `PART`), without a shuffle.
 
     Gives the turn's `text`, its `loss_spans` (code point ranges of what `trained_role` says, without
@@ -133,12 +139,19 @@ def format_turns(turns: DataFrame, trained_role: str = "assistant", expansion: E
                 texts += flattener.plain_texts
                 owners += [len(formatted)] * len(flattener.plain_texts)
                 formatted.append({"conv_id": row["conv_id"], "turn": row["turn"], **flattener.result()})
-            counts = [np.diff(encoder.encode(some)[0]) for _, some in text_slices(pa.array(texts, pa.large_string()), 2**22)]
+            counts = [
+                np.diff(encoder.encode(some)[0]) for _, some in text_slices(pa.array(texts, pa.large_string()), 2**22)
+            ]
             for turn, n_tokens in zip(formatted, np.bincount(owners, np.concatenate(counts))):
                 turn["n_tokens"] += int(n_tokens)
             yield pa.RecordBatch.from_pylist(formatted, layout)
 
-    typed = [F.col("conv_id").cast("long"), F.col("turn").cast("long"), F.col("role").cast("string"), F.col("parts").cast(f"array<{PART}>")]
+    typed = [
+        F.col("conv_id").cast("long"),
+        F.col("turn").cast("long"),
+        F.col("role").cast("string"),
+        F.col("parts").cast(f"array<{PART}>"),
+    ]
     return turns.select(*typed).mapInArrow(flatten, schema)
 
 
@@ -158,8 +171,12 @@ def join_turns(formatted: DataFrame, segment_chars: int = 2**20) -> DataFrame:
                 texts, spans, attachments, length, n_tokens = [], [], [], 0, 0
                 for turn in itertools.chain([first], turns):
                     texts.append(turn["text"])
-                    spans += [{"start": span["start"] + length, "end": span["end"] + length} for span in turn["loss_spans"]]
-                    attachments += [attachment | {"start": attachment["start"] + length} for attachment in turn["attachments"]]
+                    spans += [
+                        {"start": span["start"] + length, "end": span["end"] + length} for span in turn["loss_spans"]
+                    ]
+                    attachments += [
+                        attachment | {"start": attachment["start"] + length} for attachment in turn["attachments"]
+                    ]
                     length, n_tokens = length + len(turn["text"]), n_tokens + turn["n_tokens"]
                     if length >= segment_chars:
                         break
@@ -169,7 +186,9 @@ def join_turns(formatted: DataFrame, segment_chars: int = 2**20) -> DataFrame:
         for rows in itertools.batched(segments(batches), 32):
             yield pa.RecordBatch.from_pylist(list(rows), layout)
 
-    ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", F.col("turn").asc_nulls_last(), "text", "attachments")
+    ordered = formatted.repartition("conv_id").sortWithinPartitions(
+        "conv_id", F.col("turn").asc_nulls_last(), "text", "attachments"
+    )
     return ordered.mapInArrow(join, schema)
 
 
@@ -189,10 +208,19 @@ def read_back(conversations: DataFrame) -> DataFrame:
                 for role, content in _TURN.findall(segment["text"]):
                     turns_hash.update(f"{unescape(role)}\n{unescape(content)}\n".encode())
                     n_turns += 1
-                trained = "".join(unescape(segment["text"][span["start"] : span["end"]]) for span in segment["loss_spans"])
+                trained = "".join(
+                    unescape(segment["text"][span["start"] : span["end"]]) for span in segment["loss_spans"]
+                )
                 loss_hash.update(trained.encode())
-                loss_chars, chars, n_tokens = loss_chars + len(trained), chars + len(segment["text"]), n_tokens + segment["n_tokens"]
-            yield dict(zip(layout.names, (conv_id, n_turns, turns_hash.hexdigest(), loss_chars, loss_hash.hexdigest(), chars, n_tokens)))
+                loss_chars, chars, n_tokens = loss_chars + len(trained), chars + len(
+                    segment["text"]
+                ), n_tokens + segment["n_tokens"]
+            yield dict(
+                zip(
+                    layout.names,
+                    (conv_id, n_turns, turns_hash.hexdigest(), loss_chars, loss_hash.hexdigest(), chars, n_tokens),
+                )
+            )
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in itertools.batched(digests(batches), _ROWS_AT_ONCE):

@@ -56,12 +56,22 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.98, block_vectors: int
 def _fold_copies(vectors: DataFrame) -> DataFrame:
     """One row per id, whose `vector` is null if unusable, and whose `node` is the smallest id with an equal one."""
     vector = F.col("embedding").cast("array<double>")
-    usable = F.forall(vector, lambda x: F.abs(x) < math.inf) & F.exists(vector, lambda x: x != 0) & F.col("label").isNotNull()
+    usable = (
+        F.forall(vector, lambda x: F.abs(x) < math.inf)
+        & F.exists(vector, lambda x: x != 0)
+        & F.col("label").isNotNull()
+    )
     rows = vectors.where(F.col("vec_id").isNotNull()).groupBy(F.col("vec_id").cast("long").alias("vec_id"))
-    once = rows.agg(F.max(F.when(usable, F.struct("label", vector.alias("vector")))).alias("row")).select("vec_id", "row.*")
+    once = rows.agg(
+        F.max(F.when(usable, F.struct("label", vector.alias("vector")))).alias("row")
+    ).select("vec_id", "row.*")
     digest = F.struct(*[F.xxhash64(F.lit(seed), "label", "vector") for seed in (1, 2)])
     once = workspace.spool(once.withColumn("digest", digest))
-    classes = once.where(F.col("vector").isNotNull()).groupBy("digest").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
+    classes = (
+        once.where(F.col("vector").isNotNull())
+        .groupBy("digest")
+        .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
+    )
     return once.join(workspace.spool(classes.where(F.col("copies") > 1)), "digest", "left").withColumns(
         {"node": F.coalesce("node", "vec_id"), "copies": F.coalesce("copies", F.lit(1))}
     )
@@ -76,7 +86,9 @@ def principal_axes(nodes: DataFrame) -> np.ndarray:
         extended = np.column_stack([_unit(_matrix(batch["vector"])), np.ones(len(batch))])
         moments += extended.T @ extended
 
-    moments = total_over(nodes.where(F.col("width") == width).select("vector"), add_moments, (width + 1, width + 1), np.float64)
+    moments = total_over(
+        nodes.where(F.col("width") == width).select("vector"), add_moments, (width + 1, width + 1), np.float64
+    )
     moments /= max(moments[-1, -1], 1)
     mean = moments[-1, :-1]
     return np.linalg.eigh(moments[:-1, :-1] - np.outer(mean, mean)).eigenvectors[:, ::-1].copy()
@@ -93,9 +105,13 @@ def _tiles(nodes: DataFrame, axes: np.ndarray, threshold: float, block_vectors:
         return pa.array(places)
 
     group = ["label", "width"]
-    ranked = with_rank(workspace.spool(nodes.withColumn("place", on_first_axis("vector"))), group, ["place", "node"], "rank")
+    ranked = with_rank(
+        workspace.spool(nodes.withColumn("place", on_first_axis("vector"))), group, ["place", "node"], "rank"
+    )
     blocks = workspace.spool(ranked.withColumn("block", F.call_function("div", F.col("rank"), F.lit(block_vectors))))
-    extents = workspace.spool(blocks.groupBy(*group, "block").agg(F.min("place").alias("low"), F.max("place").alias("high")))
+    extents = workspace.spool(
+        blocks.groupBy(*group, "block").agg(F.min("place").alias("low"), F.max("place").alias("high"))
+    )
     reach = math.sqrt(max(2 - 2 * threshold, 0) + _ROUNDING_SLACK)
     partners = extents.join(extents.toDF(*group, "partner", "partner_low", "partner_high"), group).where(
         (F.col("partner_low") <= F.col("high") + reach) & (F.col("partner_high") >= F.col("low") - reach)
@@ -104,11 +120,21 @@ def _tiles(nodes: DataFrame, axes: np.ndarray, threshold: float, block_vectors:
     return (
         blocks.join(spans, [*group, "block"])
         .withColumn("partner", F.explode(F.sequence("first", "last")))
-        .select(*group, F.least("block", "partner").alias("row_block"), F.greatest("block", "partner").alias("column_block"), "block", "node", "copies", "vector")
+        .select(
+            *group,
+            F.least("block", "partner").alias("row_block"),
+            F.greatest("block", "partner").alias("column_block"),
+            "block",
+            "node",
+            "copies",
+            "vector",
+        )
     )
 
 
-def similar_pairs(original: np.ndarray, rotated: np.ndarray, rows: np.ndarray, columns: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+def similar_pairs(
+    original: np.ndarray, rotated: np.ndarray, rows: np.ndarray, columns: np.ndarray, threshold: float
+) -> tuple[np.ndarray, np.ndarray]:
     """The pairs of one of `rows` and one of `columns` that reach the threshold; each once if both are the same."""
     width = rotated.shape[1]
     suffix_norms = np.sqrt(np.cumsum(np.column_stack([np.zeros(len(rotated)), rotated[:, ::-1] ** 2]), axis=1))[:, ::-1]

@@ -38,21 +38,38 @@ def extract_main_text(pages: DataFrame, min_votes: int = 2, min_share: float = 0
 
     @F.arrow_udf("text string, path string")
     def extracted(pages: pa.Array, winners: pa.Array) -> pa.Array:
-        found = [main_text(page.as_py() or "", (paths or "").split()) for page, paths in zip(pages, winners.to_pylist())]
+        found = [
+            main_text(page.as_py() or "", (paths or "").split()) for page, paths in zip(pages, winners.to_pylist())
+        ]
         return pa.array(found, pa.struct([("text", pa.string()), ("path", pa.string())]))
 
-    host = F.regexp_extract(F.lower("url"), r"^\s*(?:[a-z][a-z0-9+.-]*:)?(?://)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:\s]+)", 1)
+    host = F.regexp_extract(
+        F.lower("url"), r"^\s*(?:[a-z][a-z0-9+.-]*:)?(?://)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:\s]+)", 1
+    )
     pages = pages.select("page_id", "url", F.col("html").cast("string"), F.nullif(host, F.lit("")).alias("host"))
-    votes = pages.where(F.col("host").isNotNull()).select("host", best_paths("html").alias("path")).groupBy("host", "path").count()
+    votes = (
+        pages.where(F.col("host").isNotNull())
+        .select("host", best_paths("html").alias("path"))
+        .groupBy("host", "path")
+        .count()
+    )
     winners = (
-        votes.withColumn("voters", F.sum(F.when(F.col("path").isNotNull(), F.col("count"))).over(Window.partitionBy("host")))
-        .where(F.col("path").isNotNull() & (F.col("count") >= F.greatest(F.lit(min_votes), min_share * F.col("voters"))))
+        votes.withColumn(
+            "voters", F.sum(F.when(F.col("path").isNotNull(), F.col("count"))).over(Window.partitionBy("host"))
+        )
+        .where(
+            F.col("path").isNotNull() & (F.col("count") >= F.greatest(F.lit(min_votes), min_share * F.col("voters")))
+        )
         .groupBy("host", "voters")
-        .agg(F.array_join(F.sort_array(F.collect_list(F.struct(-F.col("count"), "path")))["path"], " ").alias("winners"))
+        .agg(
+            F.array_join(F.sort_array(F.collect_list(F.struct(-F.col("count"), "path")))["path"], " ").alias("winners")
+        )
     )
     guided = Lookup.of(winners, ["host"], "voters", workspace.spool).join(pages, ["winners"])
     found = guided.select("page_id", "url", extracted("html", "winners").alias("found"))
-    return found.select("page_id", "url", "found.text", F.length("found.text").cast("long").alias("n_chars"), "found.path")
+    return found.select(
+        "page_id", "url", "found.text", F.length("found.text").cast("long").alias("n_chars"), "found.path"
+    )
 
 
 def best_path(page: Outline) -> str | None:
@@ -70,7 +87,9 @@ def best_path(page: Outline) -> str | None:
         if element.clutter or id(element.parent) in buried:
             buried.add(id(element))
         if element.container:
-            score = element.score * (_ARTICLE_BONUS if element.tag == "article" else _HINT_BONUS if element.hinted else 1)
+            score = (
+                element.score * (_ARTICLE_BONUS if element.tag == "article" else _HINT_BONUS if element.hinted else 1)
+            )
             score *= _HEADLINE_BONUS if element.has_headline else 1
             if id(element) in buried:
                 score *= _WITHIN_CLUTTER * (element.tag in ("article", "main") or element.has_headline)
@@ -89,7 +108,9 @@ def main_text(html: str, winners: Sequence[str] = ()) -> tuple[str, str | None]:
         parent = element.parent
         headline = element.tag == "h1" and element.in_article and parent.clutter and parent.parent.shown
         inherits = parent is not None and parent.shown and not element.clutter
-        element.shown = (element.container and element.path == path) or inherits or (headline and "header" in parent.path)
+        element.shown = (
+            (element.container and element.path == path) or inherits or (headline and "header" in parent.path)
+        )
 
     blocks, block, only_links = [], [], True
     for run in [*page.runs, None]:

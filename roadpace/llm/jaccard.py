@@ -58,10 +58,14 @@ def link_documents(documents: DataFrame, join: JaccardJoin = JaccardJoin()) -> D
     document; should their texts differ, the one with most shingles stands for it. Rows without an id are
     left out, other columns are ignored, and no rows give no rows.
     """
-    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where(F.col("doc_id").isNotNull())
+    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where(
+        F.col("doc_id").isNotNull()
+    )
     sets = workspace.spool(_with_prefixes(texts, join))
     members = workspace.spool(_fold_copies(sets))
-    nodes = members.where((F.col("doc_id") == F.col("node")) & (F.col("size") > 0)).select("node", "size", "fingerprint", "copies")
+    nodes = members.where((F.col("doc_id") == F.col("node")) & (F.col("size") > 0)).select(
+        "node", "size", "fingerprint", "copies"
+    )
 
     families = links.components(_candidates(_shared_prefixes(sets, members, join), join)).toDF("node", "family")
     summaries = set_tiles.verify(texts, nodes.join(families, "node"), join.width, join.percent, join.tiling)
@@ -72,7 +76,11 @@ def link_documents(documents: DataFrame, join: JaccardJoin = JaccardJoin()) -> D
 def drop_near_duplicates(documents: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
     """Keep, with all its columns, one row of the smallest id of each component, and the rows without an id."""
     surplus = (F.col("component_id") != F.col("doc_id")).alias("surplus")
-    affected = link_documents(documents, join).select("doc_id", surplus, "n_rows").where(F.col("surplus") | (F.col("n_rows") > 1))
+    affected = (
+        link_documents(documents, join)
+        .select("doc_id", surplus, "n_rows")
+        .where(F.col("surplus") | (F.col("n_rows") > 1))
+    )
     lookup = Lookup.of(affected, ["doc_id"], "n_rows", workspace.spool)
     rows = lookup.join(documents.select(F.col("doc_id").cast("long"), F.struct("*").alias("row")), ["surplus"])
     kept = rows.where(F.col("surplus").isNull())
@@ -105,7 +113,9 @@ def _with_prefixes(texts: DataFrame, join: JaccardJoin) -> DataFrame:
                 sizes.append(size)
                 fingerprints.append(fingerprint(shingles))
                 prefixes.append(np.partition(tokens, length)[:length].copy() if length < size else tokens)
-            columns = [batch["doc_id"], pa.array(sizes, pa.int32()), pa.array(fingerprints, pa.binary()), as_lists(prefixes)]
+            columns = [
+                batch["doc_id"], pa.array(sizes, pa.int32()), pa.array(fingerprints, pa.binary()), as_lists(prefixes)
+            ]
             yield pa.record_batch(columns, ["doc_id", "size", "fingerprint", "prefix"])
 
     return texts.mapInArrow(describe, "doc_id long, size int, fingerprint binary, prefix array<long>")
@@ -119,8 +129,14 @@ def _overlap_needed(size: Column) -> Column:
 def _fold_copies(sets: DataFrame) -> DataFrame:
     """Give each document the smallest id with the same set as its `node`, and the number of its `copies`."""
     chosen = F.max(F.struct("size", "fingerprint")).alias("chosen")
-    documents = workspace.spool(sets.groupBy("doc_id").agg(chosen, F.count("*").alias("n_rows")).select("doc_id", "chosen.*", "n_rows"))
-    classes = documents.where(F.col("size") > 0).groupBy("fingerprint").agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"))
+    documents = workspace.spool(
+        sets.groupBy("doc_id").agg(chosen, F.count("*").alias("n_rows")).select("doc_id", "chosen.*", "n_rows")
+    )
+    classes = (
+        documents.where(F.col("size") > 0)
+        .groupBy("fingerprint")
+        .agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"))
+    )
     repeated = workspace.spool(classes.where(F.col("copies") > 1))
     return documents.join(repeated, "fingerprint", "left").withColumns(
         {"node": F.coalesce("node", "doc_id"), "copies": F.coalesce("copies", F.lit(1))}
@@ -133,7 +149,9 @@ def _shared_prefixes(sets: DataFrame, members: DataFrame, join: JaccardJoin) ->
     Nodes with too few of those can link with nothing, and leave the search here.
     """
     copies = members.where(F.col("doc_id") != F.col("node")).select("doc_id", "n_rows")
-    nodes = Lookup.of(copies, ["doc_id"], "n_rows", workspace.spool).join(sets, ["n_rows"]).where(F.col("n_rows").isNull())
+    nodes = (
+        Lookup.of(copies, ["doc_id"], "n_rows", workspace.spool).join(sets, ["n_rows"]).where(F.col("n_rows").isNull())
+    )
     postings = nodes.select(F.col("doc_id").alias("node"), "size", F.explode("prefix").alias("token"))
     lists = workspace.spool(postings.groupBy("token").agg(F.count("*").alias("length")).where(F.col("length") > 1))
     tokens = F.sort_array(F.collect_set(F.struct("token", "length"))).alias("tokens")
@@ -144,10 +162,16 @@ def _shared_prefixes(sets: DataFrame, members: DataFrame, join: JaccardJoin) ->
 def choose_boundary(shared: DataFrame, join: JaccardJoin) -> int:
     """The size up to which enumerating subsets, and beyond which scanning lists, touches fewest entries."""
     n_tokens = F.size("tokens").cast("double")
-    scanned = F.aggregate("tokens.length", F.lit(0.0), lambda total, length: total + F.least(length, F.lit(join.long_list)))
+    scanned = F.aggregate(
+        "tokens.length", F.lit(0.0), lambda total, length: total + F.least(length, F.lit(join.long_list))
+    )
     classes = (
         shared.groupBy(F.floor(F.log2("size") * _SIZE_CLASSES_PER_DOUBLING))
-        .agg(F.max("size").alias("size"), F.sum(n_tokens * (n_tokens - 1) / 2).alias("subsets"), F.sum(scanned).alias("scans"))
+        .agg(
+            F.max("size").alias("size"),
+            F.sum(n_tokens * (n_tokens - 1) / 2).alias("subsets"),
+            F.sum(scanned).alias("scans"),
+        )
         .collect()
     )
 
@@ -180,7 +204,9 @@ def _candidates(shared: DataFrame, join: JaccardJoin) -> DataFrame:
     )
     crowded = large.where(2 * F.size("long") > _overlap_needed(F.col("size") * join.percent / 100))
     buckets = subsets.unionByName(crowded.select("node", F.explode("long").alias("bucket")))
-    heads = workspace.spool(buckets.groupBy("bucket").agg(F.min("node").alias("head"), F.count("*").alias("n")).where(F.col("n") > 1))
+    heads = workspace.spool(
+        buckets.groupBy("bucket").agg(F.min("node").alias("head"), F.count("*").alias("n")).where(F.col("n") > 1)
+    )
     return buckets.join(heads, "bucket").select("node", "head").toDF("a", "b").unionByName(_scan_lists(large, join))
 
 

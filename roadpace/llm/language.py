@@ -126,13 +126,16 @@ def identify(spark: SparkSession, model: LanguageModel, text: Column, switch_pen
         alphabet, writes, log_probabilities = shared.value
         group_bytes = 4 * _DECODE_SCORES // (len(writes) + 4)
         return pa.concat_arrays([
-            _label(group, alphabet, writes, log_probabilities, names, switch_penalty) for _, group in text_slices(texts, group_bytes)
+            _label(group, alphabet, writes, log_probabilities, names, switch_penalty)
+            for _, group in text_slices(texts, group_bytes)
         ])
 
     return label(text.cast("string"))
 
 
-def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float = 0.3, languages: list[str] | None = None) -> DataFrame:
+def keep_identified(
+    documents: DataFrame, model: LanguageModel, min_score: float = 0.3, languages: list[str] | None = None
+) -> DataFrame:
     """The rows, with all their columns, whose text is clearly in a language, or in one of `languages`.
 
     Null texts and texts without letters go. If the model knows no language, all others stay.
@@ -184,7 +187,15 @@ def _find_words(texts: pa.Array, script_of: np.ndarray, form_of: np.ndarray) ->
         hashed = (hashed * np.uint32(0x01000193) + earlier) * np.uint32(0x9E3779B1)
         reaches = earlier != 0
         grams.append((hashed >> np.uint32(32 - _BUCKET_BITS)).astype(np.intp))
-    return _Words(np.searchsorted(starts, text_starts), starts, changes[opening + 1] - starts, scripts[starts], text_starts, grams, scripts != 0)
+    return _Words(
+        np.searchsorted(starts, text_starts),
+        starts,
+        changes[opening + 1] - starts,
+        scripts[starts],
+        text_starts,
+        grams,
+        scripts != 0,
+    )
 
 
 def _word_scores(words: _Words, writes: np.ndarray, log_probabilities: np.ndarray) -> np.ndarray:
@@ -230,14 +241,24 @@ def viterbi(scores: np.ndarray, offsets: np.ndarray, penalty: float) -> np.ndarr
     return path[cell]
 
 
-def _label(texts: pa.Array, alphabet: tuple, writes: np.ndarray, log_probabilities: np.ndarray, names: pa.Array, penalty: float) -> pa.Array:
+def _label(
+    texts: pa.Array, alphabet: tuple, writes: np.ndarray, log_probabilities: np.ndarray, names: pa.Array, penalty: float
+) -> pa.Array:
     parts = []
     for _, some in text_slices(texts, _SLICE_BYTES):
         words = _find_words(some, *alphabet)
         counts = np.diff(words.offsets) * bool(len(writes))
         kept = slice(counts.sum())
         starts = words.starts[kept] - np.repeat(words.text_starts[:-1], counts)
-        parts.append((counts, starts, words.lengths[kept], words.scripts[kept], _word_scores(words, writes, log_probabilities)[:, kept]))
+        parts.append(
+            (
+                counts,
+                starts,
+                words.lengths[kept],
+                words.scripts[kept],
+                _word_scores(words, writes, log_probabilities)[:, kept],
+            )
+        )
     counts, starts, lengths, scripts, scores = (np.concatenate(column, axis=-1) for column in zip(*parts))
     n_texts, n_languages, offsets = len(texts), len(writes), offsets_of(counts)
     path = viterbi(scores, offsets, penalty) if len(starts) else np.zeros(0, np.intp)
@@ -256,4 +277,6 @@ def _label(texts: pa.Array, alphabet: tuple, writes: np.ndarray, log_probabiliti
     bounds = [starts[firsts].astype(np.int32), (starts[lasts] + lengths[lasts]).astype(np.int32)]
     spans = pa.StructArray.from_arrays([*bounds, names.take(path[firsts])], ["start", "end", "lang"])
     span_lists = pa.ListArray.from_arrays(np.searchsorted(firsts, offsets).astype(np.int32), spans)
-    return pa.StructArray.from_arrays([names.take(winner), pa.array(share * certainty), span_lists], ["lang_pred", "score", "spans"])
+    return pa.StructArray.from_arrays(
+        [names.take(winner), pa.array(share * certainty), span_lists], ["lang_pred", "score", "spans"]
+    )

@@ -66,13 +66,20 @@ def components(links: DataFrame, links_per_task: int = 500_000) -> DataFrame:
             return workspace.spool(pairs.repartition(1).mapInArrow(_union_find, "node long, component long"))
 
         a_leads = F.xxhash64("a", F.lit(seed)) < F.xxhash64("b", F.lit(seed))
-        offers = pairs.select(F.when(a_leads, F.col("a")).otherwise(F.col("b")).alias("leader"), F.explode(F.array("a", "b")).alias("node"))
-        leaders = workspace.spool(offers.groupBy("node").agg(F.min_by("leader", F.xxhash64("leader", F.lit(seed))).alias("leader")))
+        offers = pairs.select(
+            F.when(a_leads, F.col("a")).otherwise(F.col("b")).alias("leader"),
+            F.explode(F.array("a", "b")).alias("node"),
+        )
+        leaders = workspace.spool(
+            offers.groupBy("node").agg(F.min_by("leader", F.xxhash64("leader", F.lit(seed))).alias("leader"))
+        )
         names = workspace.spool(leaders.groupBy("leader").agg(F.min("node").alias("group")))
         groups = workspace.spool(leaders.join(names, "leader").select("node", "group"))
         between = pairs.join(groups.toDF("a", "group_a"), "a").join(groups.toDF("b", "group_b"), "b")
         later = contracted(between.select("group_a", "group_b").toDF("a", "b"), seed + 1).toDF("group", "component")
-        return workspace.spool(groups.join(later, "group", "left").select("node", F.coalesce("component", "group").alias("component")))
+        return workspace.spool(
+            groups.join(later, "group", "left").select("node", F.coalesce("component", "group").alias("component"))
+        )
 
     return contracted(links, 0)
 

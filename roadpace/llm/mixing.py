@@ -24,7 +24,9 @@ _MIN_BLOCKS = 1024
 _EARLIER = (Window.unboundedPreceding, -1)
 
 
-def plan_mix(documents: DataFrame, schedules: Schedules, share: float = 1.0, max_epochs: int = 3, seed: int = 0) -> DataFrame:
+def plan_mix(
+    documents: DataFrame, schedules: Schedules, share: float = 1.0, max_epochs: int = 3, seed: int = 0
+) -> DataFrame:
     """Decide how often and when each row of `doc_id`, `source` and `text` is trained on.
 
     `schedules` maps sources to their schedule, and others weigh nothing. If it is a list instead, the
@@ -44,7 +46,9 @@ def plan_mix(documents: DataFrame, schedules: Schedules, share: float = 1.0, max
     return planned.orderBy(F.get("positions", 0).asc_nulls_last(), "doc_id")
 
 
-def mix(documents: DataFrame, schedules: Schedules, share: float = 1.0, max_epochs: int = 3, seed: int = 0) -> DataFrame:
+def mix(
+    documents: DataFrame, schedules: Schedules, share: float = 1.0, max_epochs: int = 3, seed: int = 0
+) -> DataFrame:
     """The rows that `plan_mix` takes, with all their columns, once per copy and sorted by position.
 
     The sort is by range, so files written from the result hold the curriculum in the order of their names.
@@ -55,7 +59,9 @@ def mix(documents: DataFrame, schedules: Schedules, share: float = 1.0, max_epoc
     return copies.orderBy("position", "doc_id").select("row.*")
 
 
-def _with_positions(sized: DataFrame, n_rows: int, schedules: Schedules, share: float, max_epochs: int, seed: int) -> DataFrame:
+def _with_positions(
+    sized: DataFrame, n_rows: int, schedules: Schedules, share: float, max_epochs: int, seed: int
+) -> DataFrame:
     """A source's running size is summed within blocks of the random order, so no task holds a source."""
     n_blocks = max(_MIN_BLOCKS, n_rows // _ROWS_PER_BLOCK)
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 1)

@@ -40,7 +40,11 @@ class Limits:
 
 
 def token_pieces(
-    documents: DataFrame, max_tokens: int = 2048, end_id: int = 0, tokenizer: str | None = None, phase: Column | None = None
+    documents: DataFrame,
+    max_tokens: int = 2048,
+    end_id: int = 0,
+    tokenizer: str | None = None,
+    phase: Column | None = None,
 ) -> DataFrame:
     """Tokenise each `text`, append `end_id`, and cut only what is longer than `max_tokens`.
 
@@ -73,7 +77,9 @@ def token_pieces(
                 })
 
     phase = F.lit(0) if phase is None else F.coalesce(phase, F.lit(0))
-    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), phase.cast("long").alias("phase"))
+    texts = documents.select(
+        F.col("doc_id").cast("long"), F.col("text").cast("string"), phase.cast("long").alias("phase")
+    )
     return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary, phase long")
 
 
@@ -100,7 +106,9 @@ def pack(
         sequence += rows["shard"][0].as_py() * _SEQUENCES_PER_SHARD
         return rows.drop_columns("shard").append_column("sequence_id", [sequence]).append_column("offset", [offset])
 
-    schema = pieces.select("*", F.lit(0).cast("long").alias("sequence_id"), F.lit(0).cast("long").alias("offset")).schema
+    schema = pieces.select(
+        "*", F.lit(0).cast("long").alias("sequence_id"), F.lit(0).cast("long").alias("offset")
+    ).schema
     return pieces.withColumn("shard", shard).groupBy("shard").applyInArrow(pack_shard, schema.toNullable())
 
 

@@ -55,7 +55,9 @@ class Rules:
     word_noise: float = 6.0
 
 
-def learn_references(documents: DataFrame, common_words: int = 24, min_documents: int = 10, max_languages: int = 100) -> list[Reference]:
+def learn_references(
+    documents: DataFrame, common_words: int = 24, min_documents: int = 10, max_languages: int = 100
+) -> list[Reference]:
     """A reference for each value of `lang`, null included, counted over all of its texts.
 
     Class shares are medians over the texts, so a minority of junk does not move them. Common words are
@@ -73,7 +75,11 @@ def learn_references(documents: DataFrame, common_words: int = 24, min_documents
         .withColumns({"texts": F.sum("count").over(of_class), "through": F.sum("count").over(of_class.orderBy("step"))})
         .where((2 * F.col("through") >= F.col("texts")) & (F.col("texts") >= min_documents))
         .groupBy("lang", "texts")
-        .agg(F.array(*[F.min(F.when(F.col("class") == index, F.col("step"))) for index in range(len(_MARKED_CLASSES) + 2)]))
+        .agg(
+            F.array(
+                *[F.min(F.when(F.col("class") == index, F.col("step"))) for index in range(len(_MARKED_CLASSES) + 2)]
+            )
+        )
         .orderBy(F.desc("texts"), "lang")
         .limit(max_languages)
         .collect()
@@ -82,13 +88,19 @@ def learn_references(documents: DataFrame, common_words: int = 24, min_documents
         return []
     frequent = _frequent_words(texts, [lang for lang, *_ in languages], common_words)
     return [
-        Reference(lang, tuple((step + 0.5) / (sum(medians) + len(medians) / 2) for step in medians), frequent.get(lang, {}))
+        Reference(
+            lang, tuple((step + 0.5) / (sum(medians) + len(medians) / 2) for step in medians), frequent.get(lang, {})
+        )
         for lang, _, medians in languages
     ]
 
 
-def _frequent_words(texts: DataFrame, languages: Sequence[str | None], limit: int) -> dict[str | None, dict[str, float]]:
-    known = F.array_contains(F.lit([lang for lang in languages if lang is not None]).cast("array<string>"), F.col("lang"))
+def _frequent_words(
+    texts: DataFrame, languages: Sequence[str | None], limit: int
+) -> dict[str | None, dict[str, float]]:
+    known = F.array_contains(
+        F.lit([lang for lang in languages if lang is not None]).cast("array<string>"), F.col("lang")
+    )
     word = F.when(F.length("word") <= _MAX_COMMON_WORD_CHARS, F.col("word"))
     counts = workspace.spool(
         texts.where(F.coalesce(known, F.lit(None in languages)))
@@ -135,7 +147,9 @@ def _verdict(text: Column, references: Sequence[Reference], rules: Rules) -> Col
             n_words.alias("n_words"),
             F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
             classes[1 + _MARKED_CLASSES.index(SYMBOLS)].cast("long").alias("n_symbols"),
-            _let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))).cast("long").alias("n_dup_lines"),
+            _let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found)))
+            .cast("long")
+            .alias("n_dup_lines"),
             _repeated_words(words).cast("long").alias("n_repeat_words"),
             n_chars.alias("n_chars"),
             F.when(n_chars >= rules.class_guard_chars, _class_distance(classes, references)).alias("class_distance"),
@@ -144,12 +158,22 @@ def _verdict(text: Column, references: Sequence[Reference], rules: Rules) -> Col
 
     def judged(measures: Column) -> Column:
         n_words = measures["n_words"]
-        base_failed = (n_words < rules.min_words) | (100 * measures["n_repeat_words"] > rules.max_repeat_percent * n_words)
+        base_failed = (
+            (n_words < rules.min_words) | (100 * measures["n_repeat_words"] > rules.max_repeat_percent * n_words)
+        )
         odd_classes = _exceeds(measures["class_distance"], rules.class_limit, rules.class_noise, measures["n_chars"])
         odd_words = _exceeds(measures["word_distance"], rules.word_limit, rules.word_noise, n_words)
-        counts = [measures[name].alias(name) for name in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")]
+        counts = [
+            measures[name].alias(name)
+            for name in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+        ]
         distances = [measures[name].alias(name) for name in ("class_distance", "word_distance")]
-        return F.struct(*counts, base_failed.alias("base_failed"), (~(base_failed | odd_classes | odd_words)).alias("kept"), *distances)
+        return F.struct(
+            *counts,
+            base_failed.alias("base_failed"),
+            (~(base_failed | odd_classes | odd_words)).alias("kept"),
+            *distances,
+        )
 
     parts = F.struct(words_of(text).alias("words"), _class_counts(text).alias("classes"))
     return _let(_let(parts, measured), judged)
@@ -161,7 +185,9 @@ def _exceeds(distance: Column, limit: float, noise: float, items: Column) -> Col
 
 def _class_counts(text: Column) -> Column:
     def counted(marked: Column) -> Column:
-        counts = F.array(F.length(text) - F.length(marked), *[F.regexp_count(marked, F.lit(kind)) for kind in _MARKED_CLASSES])
+        counts = F.array(
+            F.length(text) - F.length(marked), *[F.regexp_count(marked, F.lit(kind)) for kind in _MARKED_CLASSES]
+        )
         return _let(counts, lambda known: F.array_append(known, F.length(text) - _total(known)))
 
     return _let(F.regexp_replace(text, _PLAIN, ""), counted)
@@ -169,7 +195,9 @@ def _class_counts(text: Column) -> Column:
 
 def _class_distance(counts: Column, references: Sequence[Reference]) -> Column:
     typical = F.lit([list(reference.classes) for reference in references]).cast("array<array<double>>")
-    return _let(_normalised(counts), lambda shares: F.array_min(F.transform(typical, lambda other: _distance(shares, other))))
+    return _let(
+        _normalised(counts), lambda shares: F.array_min(F.transform(typical, lambda other: _distance(shares, other)))
+    )
 
 
 def _word_distance(words: Column, references: Sequence[Reference]) -> Column:
@@ -177,7 +205,9 @@ def _word_distance(words: Column, references: Sequence[Reference]) -> Column:
     vocabulary = sorted({word for reference in references for word in reference.words})
     if not vocabulary:
         return F.lit(None).cast("double")
-    places = F.lit([[vocabulary.index(word) for word in reference.words] for reference in references]).cast("array<array<int>>")
+    places = F.lit(
+        [[vocabulary.index(word) for word in reference.words] for reference in references]
+    ).cast("array<array<int>>")
     typical = F.lit([[*reference.words.values(), 1.0 - sum(reference.words.values())] for reference in references])
 
     def shares_of(common: Column) -> Column:
@@ -185,7 +215,12 @@ def _word_distance(words: Column, references: Sequence[Reference]) -> Column:
             return (F.size(common) - F.size(F.array_remove(common, word))) / F.size(words)
 
         present = F.array_distinct(common)
-        return _let(present, lambda seen: F.transform(F.lit(vocabulary), lambda word: F.when(F.array_contains(seen, word), share(word)).otherwise(0.0)))
+        return _let(
+            present,
+            lambda seen: F.transform(
+                F.lit(vocabulary), lambda word: F.when(F.array_contains(seen, word), share(word)).otherwise(0.0)
+            ),
+        )
 
     def nearest(shares: Column) -> Column:
         def distance(listed: Column, other: Column) -> Column:
@@ -212,22 +247,32 @@ def _repeated_words(words: Column) -> Column:
     def doubled(hashes: Column, step: int) -> Column:
         def paired(known: Column) -> Column:
             count = F.size(known) - step
-            return F.zip_with(F.slice(known, 1, count), F.slice(known, step + 1, count), lambda left, right: F.xxhash64(left, right))
+            return F.zip_with(
+                F.slice(known, 1, count), F.slice(known, step + 1, count), lambda left, right: F.xxhash64(left, right)
+            )
 
         return _let(hashes, paired)
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(window: Column, at: Column) -> Column:
-            return (F.get(ordered, at - 1)["hash"] == window["hash"]) | (F.get(ordered, at + 1)["hash"] == window["hash"])
+            return (
+                (F.get(ordered, at - 1)["hash"] == window["hash"]) | (F.get(ordered, at + 1)["hash"] == window["hash"])
+            )
 
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
     def covered(starts: Column) -> Column:
-        return _total(F.transform(starts, lambda start, at: F.least(F.get(starts, at + 1) - start, F.lit(_WINDOW_WORDS))))
+        return _total(
+            F.transform(starts, lambda start, at: F.least(F.get(starts, at + 1) - start, F.lit(_WINDOW_WORDS)))
+        )
 
     def counted(windows: Column) -> Column:
-        ordered = F.sort_array(F.transform(windows, lambda window, at: F.struct(window.alias("hash"), at.alias("start"))))
-        return F.when(F.size(F.array_distinct(windows)) < F.size(windows), _let(_let(ordered, repeated_starts), covered)).otherwise(0)
+        ordered = F.sort_array(
+            F.transform(windows, lambda window, at: F.struct(window.alias("hash"), at.alias("start")))
+        )
+        return F.when(
+            F.size(F.array_distinct(windows)) < F.size(windows), _let(_let(ordered, repeated_starts), covered)
+        ).otherwise(0)
 
     windows = reduce(doubled, (1, 2, 4), F.transform(words, lambda word: F.xxhash64(word)))
     return F.when(F.size(words) > _WINDOW_WORDS, _let(windows, counted)).otherwise(0)

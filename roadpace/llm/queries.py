@@ -35,7 +35,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict each document's language and label its spans."""
     documents = read_table(spark, data_dir, "documents")
     found = language.identify(spark, language_model(documents), F.col("text"))
-    return documents.select("doc_id", held_out().alias("held_out"), found.alias("found")).select("doc_id", "held_out", "found.*")
+    return documents.select("doc_id", held_out().alias("held_out"), found.alias("found")).select(
+        "doc_id", "held_out", "found.*"
+    )
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +60,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each document for toxicity, having learned from the labels that are not held out."""
     documents = read_table(spark, data_dir, "documents")
     model = toxicity.train(documents, read_table(spark, data_dir, "labels").where(~held_out()))
-    scored = documents.select("doc_id", held_out().alias("held_out"), toxicity.toxicity(spark, model, F.col("text")).alias("score"))
+    scored = documents.select(
+        "doc_id", held_out().alias("held_out"), toxicity.toxicity(spark, model, F.col("text")).alias("score")
+    )
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 

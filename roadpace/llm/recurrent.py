@@ -61,7 +61,13 @@ def logits(weights: Weights, inputs: np.ndarray, offsets: np.ndarray, words: np.
 
 
 def loss_gradients(
-    weights: Weights, inputs: np.ndarray, offsets: np.ndarray, words: np.ndarray, labels: np.ndarray, shares: np.ndarray, shape: Shape
+    weights: Weights,
+    inputs: np.ndarray,
+    offsets: np.ndarray,
+    words: np.ndarray,
+    labels: np.ndarray,
+    shares: np.ndarray,
+    shape: Shape,
 ) -> tuple[Weights, np.ndarray]:
     """The gradients of the cross-entropy, weighted by `shares`, by the weights and by the inputs."""
     counts, windows, real = cut_windows(offsets, words, shape)
@@ -107,7 +113,9 @@ def _projected(weights: Weights, inputs: np.ndarray) -> np.ndarray:
     return weights["input"] @ inputs + weights["gate_bias"]
 
 
-def _read(weights: Weights, projected: np.ndarray, windows: np.ndarray, real: np.ndarray, trace: list | None = None) -> tuple[np.ndarray, np.ndarray]:
+def _read(
+    weights: Weights, projected: np.ndarray, windows: np.ndarray, real: np.ndarray, trace: list | None = None
+) -> tuple[np.ndarray, np.ndarray]:
     """The unnormalised attention on each word of the windows, and the logit that its states suggest."""
     n_steps, n_windows = windows.shape
     hidden = weights["state"].shape[2]
@@ -146,7 +154,9 @@ def _best_stretches(
     starts, lengths = ranges(offsets_of(counts)[:-1], n_stretches), np.repeat(spans, n_stretches)
     weighted, total = sum(sums.take(starts + at, axis=1, mode="clip") * (at < lengths) for at in range(shape.stretch))
     pooled = weighted / total
-    best = np.lexsort((-pooled, np.repeat(np.arange(len(counts)), n_stretches)))[offsets_of(n_stretches)[:-1][counts > 0]]
+    best = np.lexsort((-pooled, np.repeat(np.arange(len(counts)), n_stretches)))[
+        offsets_of(n_stretches)[:-1][counts > 0]
+    ]
     logit, firsts = np.full(len(counts), -np.inf), np.zeros_like(counts)
     logit[counts > 0], firsts[counts > 0] = pooled[best] + weights["bias"], starts[best]
     return logit, firsts, spans

@@ -73,19 +73,27 @@ def _whole_sets(texts: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
     """Shingle the nodes' texts again, which is cheaper than keeping the sets of the whole corpus."""
     wanted = Lookup.of(nodes, ["node"], "copies", workspace.spool)
     details = ["family", "blocks", "size", "copies"]
-    found = wanted.join(texts.withColumnRenamed("doc_id", "node"), [*details, "fingerprint"]).where(F.col("family").isNotNull())
+    found = wanted.join(texts.withColumnRenamed("doc_id", "node"), [*details, "fingerprint"]).where(
+        F.col("family").isNotNull()
+    )
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
             rows, sets = [], []
-            claims = zip(batch["node"].to_pylist(), batch["fingerprint"].to_pylist(), shingle_sets(batch["text"], width))
+            claims = zip(
+                batch["node"].to_pylist(), batch["fingerprint"].to_pylist(), shingle_sets(batch["text"], width)
+            )
             for row, (node, expected, shingles) in enumerate(claims):
                 if node not in seen and fingerprint(shingles) == expected:
                     seen.add(node)
                     rows.append(row)
                     sets.append(shingles)
-            yield batch.select(["node", *details]).take(pa.array(rows, pa.int64())).append_column("tokens", as_lists(sets))
+            yield (
+                batch.select(["node", *details])
+                .take(pa.array(rows, pa.int64()))
+                .append_column("tokens", as_lists(sets))
+            )
 
     return found.mapInArrow(shingle, "node long, family long, blocks long, size int, copies long, tokens array<long>")
 
@@ -99,13 +107,19 @@ def _from_centres(sets: DataFrame, percent: int) -> DataFrame:
 
     def majority(rows: pa.Table) -> pa.Table:
         tokens, counts = np.unique(pc.list_flatten(rows["tokens"]).to_numpy(), return_counts=True)
-        return pa.table({"family": rows["family"][:1], "centre": as_lists([tokens[2 * counts > len(rows)].view(np.uint64)])})
+        return pa.table(
+            {"family": rows["family"][:1], "centre": as_lists([tokens[2 * counts > len(rows)].view(np.uint64)])}
+        )
 
     first_block = sets.where(F.pmod(F.xxhash64("node"), F.col("blocks")) == 0).select("family", "tokens")
     centres = workspace.spool(first_block.groupBy("family").applyInArrow(majority, "family long, centre array<long>"))
     centre = F.coalesce("centre", F.array().cast("array<long>"))
     parts = sets.dropDuplicates(["node"]).join(centres, "family", "left").withColumns(
-        {"lacks": F.array_except(centre, "tokens"), "adds": F.array_except("tokens", centre), "n_centre": F.size(centre).cast("long")}
+        {
+            "lacks": F.array_except(centre, "tokens"),
+            "adds": F.array_except("tokens", centre),
+            "n_centre": F.size(centre).cast("long"),
+        }
     )
     slack_used = 100 * F.size("lacks").cast("long") + percent * F.size("adds").cast("long")
     close = (2 * slack_used <= (100 - percent) * F.col("n_centre")).alias("close")
@@ -125,7 +139,9 @@ def _compare(tiles: DataFrame, percent: int) -> DataFrame:
             linked &= np.not_equal.outer(blocks, blocks)
         return summarise_tile(nodes, rows["copies"].to_numpy(), *np.nonzero(np.triu(linked, 1)))
 
-    return tiles.select(*_TILE_COLUMNS).groupBy("family", "row_block", "column_block").applyInArrow(compare, TILE_SUMMARY)
+    return (
+        tiles.select(*_TILE_COLUMNS).groupBy("family", "row_block", "column_block").applyInArrow(compare, TILE_SUMMARY)
+    )
 
 
 def _overlaps(tokens: np.ndarray, lengths: np.ndarray) -> np.ndarray:

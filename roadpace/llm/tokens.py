@@ -22,7 +22,9 @@ DEFAULT_TOKENIZER = "word_bpe_49k.json"
 _STEM_AND_TAIL = r"(?s)^(?:(?P<stem>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<tail>(?:[^A-Za-z[:^ascii:]].*)?)|(?P<whole>.*))$"
 
 # The steps before the BPE model in tokenizers that fold case, drop white space and split off letters.
-_WORDWISE_NORMALIZERS = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
+_WORDWISE_NORMALIZERS = [
+    {"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}
+]
 _WORDWISE_SPLIT = {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}
 
 _MAX_REMEMBERED = 500_000
@@ -60,7 +62,9 @@ class BatchEncoder:
         distinct = words.dictionary_encode()
         parts = pc.extract_regex(distinct.dictionary, _STEM_AND_TAIL)
         stems = pc.utf8_lower(parts.field("stem")).dictionary_encode()
-        tails = pc.coalesce(pc.if_else(pc.equal(parts.field("stem"), ""), None, parts.field("tail")), parts.field("whole"))
+        tails = pc.coalesce(
+            pc.if_else(pc.equal(parts.field("stem"), ""), None, parts.field("tail")), parts.field("whole")
+        )
         tails = tails.dictionary_encode()
         part_ids = _flattened(self._stems.ids(stems.dictionary) + self._tails.ids(tails.dictionary))
 
@@ -99,7 +103,9 @@ def _is_wordwise(definition: dict) -> bool:
         and [step["type"] for step in steps] == ["Split", "ByteLevel"]
         and steps[0]["pattern"] == _WORDWISE_SPLIT
         and not steps[1]["add_prefix_space"]
-        and all(token["content"].startswith("<") and " " not in token["content"] for token in definition["added_tokens"])
+        and all(
+            token["content"].startswith("<") and " " not in token["content"] for token in definition["added_tokens"]
+        )
     )
 
 

@@ -54,19 +54,27 @@ class ToxicityModel:
     shape: recurrent.Shape
 
 
-def train(documents: DataFrame, labels: DataFrame, training: Training = Training(), shape: recurrent.Shape = recurrent.Shape()) -> ToxicityModel:
+def train(
+    documents: DataFrame, labels: DataFrame, training: Training = Training(), shape: recurrent.Shape = recurrent.Shape()
+) -> ToxicityModel:
     """Fit on a bounded sample, drawn by hash, of the documents whose `doc_id` has a `toxic` label of 0 or 1.
 
     Null labels, null ids and texts without words teach nothing. Repeated texts count once, and an id with
     both labels is toxic. If the sample lacks a label, every text gets the same score, leaning to the other.
     """
-    labelled = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
+    labelled = (
+        labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
+    )
     labelled = workspace.spool(labelled.join(documents.select("doc_id"), "doc_id", "left_semi"))
     totals = dict(labelled.groupBy("toxic").count().collect())
     by_hash = [labelled.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id") for label in (0, 1)]
     drawn = by_hash[0].limit(training.texts_per_class).union(by_hash[1].limit(training.texts_per_class))
     texts = documents.select("doc_id", F.col("text").cast("string")).join(F.broadcast(drawn), "doc_id")
-    texts = texts.where((F.length("text") <= training.max_chars) & F.col("text").rlike(r"\S")).select("text", "toxic").distinct()
+    texts = (
+        texts.where((F.length("text") <= training.max_chars) & F.col("text").rlike(r"\S"))
+        .select("text", "toxic")
+        .distinct()
+    )
     sample = texts.orderBy("text", "toxic").limit(2 * training.texts_per_class).toArrow()
     odds = (totals.get(1, 0) + 0.5) / (totals.get(0, 0) + 1)
     return fit(pa.array(sample["text"].to_pylist(), pa.string()), sample["toxic"].to_numpy(), odds, training, shape)
@@ -78,24 +86,34 @@ def fit(texts: pa.Array, labels: np.ndarray, odds: float, training: Training, sh
     weights = recurrent.initial_weights(2 * _EMBEDDING_SIZE, shape, random)
     classes = [np.flatnonzero(labels == label) for label in (0, 1)]
     if not all(map(len, classes)):
-        constant = {"readout": 0 * weights["readout"], "bias": np.log([odds]), "embeddings": np.zeros((1, _EMBEDDING_SIZE), np.float32)}
+        constant = {
+            "readout": 0 * weights["readout"],
+            "bias": np.log([odds]),
+            "embeddings": np.zeros((1, _EMBEDDING_SIZE), np.float32),
+        }
         return ToxicityModel(np.zeros(0, np.int64), weights | constant, shape)
 
     features, lifts = _select_features(texts, labels, training.max_features)
-    weights["embeddings"] = (random.normal(0, 0.05, (len(features) + 1, _EMBEDDING_SIZE)) + np.append(0, lifts)[:, None] / 6).astype(np.float32)
+    weights["embeddings"] = (
+        random.normal(0, 0.05, (len(features) + 1, _EMBEDDING_SIZE)) + np.append(0, lifts)[:, None] / 6
+    ).astype(np.float32)
     weights["bias"][0] = np.log(odds) / 2
     offsets, words, spelling = _encode(texts, _feature_table(features))
     batch_labels = np.repeat([0, 1], training.batch_per_class)
     shares = np.where(batch_labels, np.sqrt(odds), 1) / training.batch_per_class
 
-    first_moments, second_moments = ({name: np.zeros_like(values) for name, values in weights.items()} for _ in range(2))
+    first_moments, second_moments = (
+        {name: np.zeros_like(values) for name, values in weights.items()} for _ in range(2)
+    )
     for step in range(1, training.steps + 1):
         batch = np.concatenate([random.choice(members, training.batch_per_class) for members in classes])
         counts = np.diff(offsets)[batch]
         used, batch_words = np.unique(np.append(0, words[ranges(offsets[batch], counts)]), return_inverse=True)
         batch_spelling = spelling.of(used)
         inputs = batch_spelling.inputs(weights["embeddings"])
-        gradients, by_inputs = recurrent.loss_gradients(weights, inputs, offsets_of(counts), batch_words[1:], batch_labels, shares, shape)
+        gradients, by_inputs = recurrent.loss_gradients(
+            weights, inputs, offsets_of(counts), batch_words[1:], batch_labels, shares, shape
+        )
         gradients["embeddings"] = batch_spelling.embedding_gradients(by_inputs, len(features) + 1)
         rate = training.learning_rate * min(1, 2 * (1 - step / training.steps) + 0.05)
         for name, gradient in gradients.items():
@@ -124,7 +142,9 @@ def score_texts(model: ToxicityModel, texts: pa.Array) -> np.ndarray:
     table, scores = _feature_table(model.features), np.zeros(len(texts))
     for first, some in text_slices(texts, _SLICE_BYTES):
         offsets, words, spelling = _encode(some, table)
-        found = recurrent.logits(model.weights, spelling.inputs(model.weights["embeddings"]), offsets, words, model.shape)
+        found = recurrent.logits(
+            model.weights, spelling.inputs(model.weights["embeddings"]), offsets, words, model.shape
+        )
         scores[first : first + len(some)] = recurrent.sigmoid(found)
     return scores
 
@@ -149,7 +169,8 @@ class _Spelling:
     def embedding_gradients(self, by_inputs: np.ndarray, n_features: int) -> np.ndarray:
         owners, shares = self._owners()
         return np.column_stack([
-            np.bincount(self.own, by_own * (self.own > 0), n_features) + np.bincount(self.grams, by_spelt[owners] * shares, n_features)
+            np.bincount(self.own, by_own * (self.own > 0), n_features)
+            + np.bincount(self.grams, by_spelt[owners] * shares, n_features)
             for by_own, by_spelt in zip(*np.split(by_inputs, 2))
         ])
 
@@ -179,7 +200,9 @@ def _buckets(forms: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     eight_bytes = np.ndarray((len(data) - 7,), "<u8", data, strides=(1,))[places]
     grams = np.empty((len(places), len(_GRAM_BYTES)), np.int32)
     for column, n_bytes in enumerate(_GRAM_BYTES):
-        hashed = (eight_bytes & np.uint64(2 ** (8 * n_bytes) - 1)) * np.uint64(0x9E3779B97F4A7C15) >> (64 - _BUCKET_BITS)
+        hashed = (
+            (eight_bytes & np.uint64(2 ** (8 * n_bytes) - 1)) * np.uint64(0x9E3779B97F4A7C15) >> (64 - _BUCKET_BITS)
+        )
         grams[:, column] = (hashed + _WORD_BUCKETS) * (left >= n_bytes)
     return (1 + hash_words(forms) % (_WORD_BUCKETS - 1)).astype(np.int64), offsets_of(counts), grams
 

@@ -15,17 +15,23 @@ _SYLLABLES = {
     "de": "sch ung keit ein ver ich äu ge zu pf".split(),
     "ru": "ко ст на ли ен ов то ра ны за".split(),
 }
-_COMMON_WORDS = {"en": "the of and to in is".split(), "de": "der die und das von mit".split(), "ru": "и в не на что он".split()}
+_COMMON_WORDS = {
+    "en": "the of and to in is".split(), "de": "der die und das von mit".split(), "ru": "и в не на что он".split()
+}
 
 
 def prose(seed: int, n_words: int, lang: str = "en") -> str:
     """Sentences of an invented language, in which a third of the words are its few common ones."""
     draw = random.Random(f"{lang}{seed}")
     words = [
-        draw.choice(_COMMON_WORDS[lang]) if draw.random() < 0.35 else "".join(draw.choices(_SYLLABLES[lang], k=draw.randint(2, 4)))
+        draw.choice(_COMMON_WORDS[lang])
+        if draw.random() < 0.35
+        else "".join(draw.choices(_SYLLABLES[lang], k=draw.randint(2, 4)))
         for _ in range(n_words)
     ]
-    return " ".join(word + "." if at % 12 == 11 else word.capitalize() if at % 12 == 0 else word for at, word in enumerate(words))
+    return " ".join(
+        word + "." if at % 12 == 11 else word.capitalize() if at % 12 == 0 else word for at, word in enumerate(words)
+    )
 
 
 def edited(text: str, seed: int, n_edits: int) -> str:
@@ -42,7 +48,9 @@ def words(text: str | None) -> list[str]:
 def frame(spark: SparkSession, rows: Iterable[Sequence], schema: str, clashing: Sequence[str] = ()) -> DataFrame:
     """The rows, with an extra text column for each name in `clashing`."""
     extended = [(*row, *["extra"] * len(clashing)) for row in rows]
-    return workspace.small_frame(spark, extended, ", ".join([schema, *(f"`{name}` string" for name in clashing)])).coalesce(2)
+    return workspace.small_frame(
+        spark, extended, ", ".join([schema, *(f"`{name}` string" for name in clashing)])
+    ).coalesce(2)
 
 
 def smallest_linked(ids: Iterable[int], pairs: Iterable[tuple[int, int]]) -> dict[int, int]:

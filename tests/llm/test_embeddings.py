@@ -10,7 +10,9 @@ VECTORS = "vec_id long, embedding array<double>, label int"
 
 
 def cosine(a: list, b: list) -> float:
-    if not a or not b or len(a) != len(b) or not all(x is not None and math.isfinite(x) for x in a + b) or not (any(a) and any(b)):
+    if not a or not b or len(a) != len(b) or not all(
+        x is not None and math.isfinite(x) for x in a + b
+    ) or not (any(a) and any(b)):
         return 0.0
     return sum(x / math.hypot(*a) * (y / math.hypot(*b)) for x, y in zip(a, b))
 
@@ -20,17 +22,25 @@ def test_links_equal_brute_force(spark):
     centres = random.normal(size=(12, 40)) * np.linspace(3, 0.3, 40)
     near = [(centres[at % 12] + random.normal(size=40) * random.uniform(0.05, 0.45)).tolist() for at in range(300)]
     first = near[0]
-    odd = [None, [], [0.0] * 40, [None, *first[1:]], [math.nan, *first[1:]], [math.inf, *first[1:]], [1.0, 2.0], [2.0, 4.1]]
+    odd = [
+        None, [], [0.0] * 40, [None, *first[1:]], [math.nan, *first[1:]], [math.inf, *first[1:]], [1.0, 2.0], [2.0, 4.1]
+    ]
     scaled = [[x * scale for x in first] for scale in (1, 1, 1e200, 1e-200, -1)]
     rows = [(at - 20, vector, at % 2 if at < 300 else 0) for at, vector in enumerate([*near, *odd, *odd, *scaled])]
     rows += [(900, first, None), (901, first, None)]
 
-    pairs = [(a[0], b[0]) for a, b in itertools.combinations(rows, 2) if a[2] is not None and a[2] == b[2] and cosine(a[1], b[1]) >= 0.98]
+    pairs = [
+        (a[0], b[0])
+        for a, b in itertools.combinations(rows, 2)
+        if a[2] is not None and a[2] == b[2] and cosine(a[1], b[1]) >= 0.98
+    ]
     component = smallest_linked([row[0] for row in rows], pairs)
     vectors = frame(spark, [*rows, *rows[:5], (None, first, 0)], VECTORS, ["node", "vector", "kept"])
     found = embeddings.link_vectors(vectors, block_vectors=32).collect()
     assert len(pairs) > 500
-    assert sorted(map(tuple, found)) == [(one, sum(one in pair for pair in pairs), root, one == root) for one, root in component.items()]
+    assert sorted(map(tuple, found)) == [
+        (one, sum(one in pair for pair in pairs), root, one == root) for one, root in component.items()
+    ]
 
 
 def test_a_cosine_equal_to_the_threshold_links_and_one_just_below_does_not():

@@ -41,11 +41,22 @@ def test_the_host_s_consensus_overrules_a_misled_page(spark):
 
     long = prose(1, 50_000)
     rows = [(at, f"https://www.news.example/{at}", page(at, prose(at, 80))) for at in range(6)]
-    rows += [(6, "HTTP://News.example:80/a?b", page(6, "Short.")), (7, "https://other.example", page(7, "Short.")), (8, None, page(8, long))]
-    rows += [(9, "https://news.example/9", None), (10, "", ""), (11, "https://news.example/11", "<p>Other template 😀"), rows[0]]
+    rows += [
+        (6, "HTTP://News.example:80/a?b", page(6, "Short.")),
+        (7, "https://other.example", page(7, "Short.")),
+        (8, None, page(8, long)),
+    ]
+    rows += [
+        (9, "https://news.example/9", None),
+        (10, "", ""),
+        (11, "https://news.example/11", "<p>Other template 😀"),
+        rows[0],
+    ]
     found = extraction.extract_main_text(frame(spark, rows, PAGES, ["host", "text", "winners"])).collect()
 
-    texts = [*(prose(at, 80) for at in range(6)), "Short.", prose(0, 30), long, "", "", "Other template 😀", prose(0, 80)]
+    texts = [
+        *(prose(at, 80) for at in range(6)), "Short.", prose(0, 30), long, "", "", "Other template 😀", prose(0, 80)
+    ]
     assert [tuple(row)[:4] for row in found] == [(*row[:2], text, len(text)) for row, text in zip(rows, texts)]
 
 

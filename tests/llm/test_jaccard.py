@@ -26,7 +26,22 @@ def corpus() -> list[tuple[int, str | None]]:
         edited(long, 0, 40),
         long[: len(long) // 2] + prose(5, 15_000),
         *(TWENTY, TWENTY.rsplit(" ", 2)[0], TWENTY.rsplit(" ", 3)[0]),
-        *(None, "", " \t\n", None, "One", "oNE", "one two", "one\vTWO ", "É", "é", "a b c", "a b c", "a a a a a a", "a a a"),
+        *(
+            None,
+            "",
+            " \t\n",
+            None,
+            "One",
+            "oNE",
+            "one two",
+            "one\vTWO ",
+            "É",
+            "é",
+            "a b c",
+            "a b c",
+            "a a a a a a",
+            "a a a",
+        ),
     ]
     random.Random(0).shuffle(texts)
     return [(3 * at - 40, text) for at, text in enumerate(texts)]
@@ -57,19 +72,34 @@ def brute_force(rows: list[tuple[int, str | None]], width: int, percent: int) ->
 )
 def test_links_equal_brute_force(spark, join):
     rows = corpus()
-    documents = frame(spark, [*rows, *rows[:9], (None, rows[0][1])], "doc_id long, text string", ["node", "size", "n_links"])
+    documents = frame(
+        spark, [*rows, *rows[:9], (None, rows[0][1])], "doc_id long, text string", ["node", "size", "n_links"]
+    )
     found = jaccard.link_documents(documents, join).collect()
     assert len(found) == len(rows)
-    assert {row.doc_id: (row.n_shingles, row.component_id, row.n_links) for row in found} == brute_force(rows, join.width, join.percent)
+    assert {row.doc_id: (row.n_shingles, row.component_id, row.n_links) for row in found} == brute_force(
+        rows, join.width, join.percent
+    )
 
 
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     text = prose(1, 200)
-    rows = [(5, text), (5, text), (7, edited(text, 1, 1)), (8, prose(2, 200)), (8, "shorter"), (9, None), (10, None), (None, text)]
+    rows = [
+        (5, text),
+        (5, text),
+        (7, edited(text, 1, 1)),
+        (8, prose(2, 200)),
+        (8, "shorter"),
+        (9, None),
+        (10, None),
+        (None, text),
+    ]
     documents = frame(spark, rows, "doc_id long, text string", ["surplus", "row"])
     kept = jaccard.drop_near_duplicates(documents, jaccard.JaccardJoin(counters=1024))
     assert kept.columns == documents.columns
-    assert sorted((row.doc_id or 0, row.surplus) for row in kept.collect()) == [(one, "extra") for one in (0, 5, 8, 9, 10)]
+    assert sorted((row.doc_id or 0, row.surplus) for row in kept.collect()) == [
+        (one, "extra") for one in (0, 5, 8, 9, 10)
+    ]
 
 
 def test_boundary_follows_the_cost(spark):

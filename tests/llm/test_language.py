@@ -32,9 +32,19 @@ def test_unseen_texts_get_their_language(spark, model):
 
 def test_mixed_and_odd_texts(spark, model):
     english, german, russian = prose(1, 40), prose(2, 100, "de"), prose(3, 1, "ru")
-    texts = [f"😀 {english} {german} {russian}", f"{english} schungkeit {english}", f"{english} {prose(4, 40_000, 'de')}", "日本語", None, "", "1 + ́"]
+    texts = [
+        f"😀 {english} {german} {russian}",
+        f"{english} schungkeit {english}",
+        f"{english} {prose(4, 40_000, 'de')}",
+        "日本語",
+        None,
+        "",
+        "1 + ́",
+    ]
     mixed, loanword, long, foreign, *letterless = identified(spark, model, texts)
-    assert [(texts[0][span.start : span.end], span.lang) for span in mixed.spans] == [(english, "en"), (german, "de"), (russian, "ru")]
+    assert [(texts[0][span.start : span.end], span.lang) for span in mixed.spans] == [
+        (english, "en"), (german, "de"), (russian, "ru")
+    ]
     assert mixed.lang_pred == "de" and 0.6 < mixed.score < 0.9
     assert [span.lang for span in loanword.spans] == ["en"]
     assert long.lang_pred == "de"
@@ -60,5 +70,8 @@ def test_viterbi_finds_the_best_path():
     path = language.viterbi(scores, offsets, 1.5)
     for start, end in itertools.pairwise(offsets):
         paths = itertools.product(range(3), repeat=end - start)
-        best = max(paths, key=lambda each: scores[list(each), np.arange(start, end)].sum() - 1.5 * np.count_nonzero(np.diff(each)))
+        best = max(
+            paths,
+            key=lambda each: scores[list(each), np.arange(start, end)].sum() - 1.5 * np.count_nonzero(np.diff(each)),
+        )
         assert tuple(path[start:end]) == best

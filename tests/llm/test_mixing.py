@@ -11,7 +11,11 @@ SOURCES = "doc_id long, source string, text string"
 
 def test_capped_targets_are_reshared_and_met(spark):
     sizes = {"B": 10, "a": 300, "é": 290, None: 400}
-    rows = [(1000 * at + n, source, "w\tw " * 5) for at, (source, count) in enumerate(sizes.items()) for n in range(count - 1)]
+    rows = [
+        (1000 * at + n, source, "w\tw " * 5)
+        for at, (source, count) in enumerate(sizes.items())
+        for n in range(count - 1)
+    ]
     rows += [*(row for row in rows if row[0] % 1000 == 0), (None, "a", None), (9001, "a", " ")]
     planned = mixing.plan_mix(frame(spark, rows, SOURCES, ["size", "block", "target"]), [(5,), (2,), (1,)]).collect()
 

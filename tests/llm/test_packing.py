@@ -30,23 +30,34 @@ def test_batch_ids_equal_those_of_the_tokenizer(name):
     @given(st.lists(st.lists(st.sampled_from(TRICKY)).map("".join) | st.text(), min_size=1))
     def agree(texts):
         offsets, ids = encoder.encode(pa.array(texts))
-        assert [ids[a:b].tolist() for a, b in itertools.pairwise(offsets)] == [plain.encode(text, add_special_tokens=False).ids for text in texts]
+        assert [ids[a:b].tolist() for a, b in itertools.pairwise(offsets)] == [
+            plain.encode(text, add_special_tokens=False).ids for text in texts
+        ]
 
     agree()
 
 
 def test_sequences_hold_every_token_once_without_gaps(spark):
-    rows = [(at, prose(at, at % 40)) for at in range(120)] + [(7, prose(7, 7)), (200, None), (201, prose(0, 3000)), (202, "a " * 63), (None, "x")]
+    rows = (
+        [(at, prose(at, at % 40)) for at in range(120)]
+        + [(7, prose(7, 7)), (200, None), (201, prose(0, 3000)), (202, "a " * 63), (None, "x")]
+    )
     documents = frame(spark, rows, "doc_id long, text string", ["piece", "ids", "phase"])
-    pieces = packing.token_pieces(documents, max_tokens=64, phase=(F.col("doc_id") >= 100).cast("int")).withColumn("offset", F.lit("stale"))
+    pieces = packing.token_pieces(
+        documents, max_tokens=64, phase=(F.col("doc_id") >= 100).cast("int")
+    ).withColumn("offset", F.lit("stale"))
     packed = packing.pack(pieces, packing.Limits(tokens=64), shard_pieces=100).cache()
     placed = packed.collect()
 
     plain, expected = Tokenizer.from_str(definition()), Counter()
     for doc_id, text in rows:
         ids = [*plain.encode(text or "", add_special_tokens=False).ids, 0]
-        expected.update((doc_id, start // 64, start, tuple(ids[start : start + 64])) for start in range(0, len(ids), 64))
-    assert Counter((row.doc_id, row.piece, row.start, tuple(np.frombuffer(row.ids, "<u4").tolist())) for row in placed) == expected
+        expected.update(
+            (doc_id, start // 64, start, tuple(ids[start : start + 64])) for start in range(0, len(ids), 64)
+        )
+    assert Counter(
+        (row.doc_id, row.piece, row.start, tuple(np.frombuffer(row.ids, "<u4").tolist())) for row in placed
+    ) == expected
 
     sequences = packing.sequences_of(packed).collect()
     for sequence in sequences:
@@ -54,7 +65,9 @@ def test_sequences_hold_every_token_once_without_gaps(spark):
         assert [row.offset for row in members] == [0, *itertools.accumulate(sequence.lengths)][:-1]
         assert sequence.ids == b"".join(row.ids for row in members) and len(sequence.ids) <= 4 * 64
     assert len(sequences) <= sum(row.length for row in placed) / 64 * 1.05 + 6
-    assert max(row.sequence_id for row in placed if row.phase == 0) < min(row.sequence_id for row in placed if row.phase == 1)
+    assert max(row.sequence_id for row in placed if row.phase == 0) < min(
+        row.sequence_id for row in placed if row.phase == 1
+    )
 
 
 @pytest.mark.parametrize("rule", ["norm", "dot"])

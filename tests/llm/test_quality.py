@@ -16,7 +16,17 @@ JUNK = [
     prose(3, 200).upper(),
     " ".join(word for word in words(prose(4, 900)) if len(word) > 4),
 ]
-ODD = [None, "", " \n\n \n", "a\nb\n a\na\n\n\n\t\n\t\nb", "😀 é <#> \x1c\vx", "x " * 8, "x " * 9, prose(5, 40) * 3, prose(6, 60_000) + " " + prose(6, 11)]
+ODD = [
+    None,
+    "",
+    " \n\n \n",
+    "a\nb\n a\na\n\n\n\t\n\t\nb",
+    "😀 é <#> \x1c\vx",
+    "x " * 8,
+    "x " * 9,
+    prose(5, 40) * 3,
+    prose(6, 60_000) + " " + prose(6, 11),
+]
 
 
 def base_counts(text: str | None) -> tuple:
@@ -26,7 +36,9 @@ def base_counts(text: str | None) -> tuple:
     seen = Counter(windows)
     repeated = len({at + step for at, window in enumerate(windows) if seen[window] > 1 for step in range(8)})
     failed = len(found) < 20 or 100 * repeated > 30 * len(found)
-    return len(found), sum(map(len, found)), len(re.findall("[#*$%&|<>]", text or "")), len(lines) - len(set(lines)), repeated, failed
+    return len(found), sum(map(len, found)), len(
+        re.findall("[#*$%&|<>]", text or "")
+    ), len(lines) - len(set(lines)), repeated, failed
 
 
 @pytest.fixture(scope="module")
@@ -48,11 +60,15 @@ def verdicts(documents, references):
 
 def test_references_hold_each_language_s_common_words(references):
     assert {reference.lang for reference in references} == {"en", "de", "ru"}
-    assert next(set(reference.words) for reference in references if reference.lang == "de") == {"der", "die", "und", "das", "von", "mit"}
+    assert next(set(reference.words) for reference in references if reference.lang == "de") == {
+        "der", "die", "und", "das", "von", "mit"
+    }
 
 
 def test_counts_equal_brute_force(documents, verdicts):
-    assert {doc_id: tuple(row)[1:7] for doc_id, row in verdicts.items()} == {row.doc_id: base_counts(row.text) for row in documents.collect()}
+    assert {doc_id: tuple(row)[1:7] for doc_id, row in verdicts.items()} == {
+        row.doc_id: base_counts(row.text) for row in documents.collect()
+    }
 
 
 def test_word_distance_is_the_jensen_shannon_distance_to_the_nearest_reference(references, verdicts):
@@ -68,7 +84,9 @@ def test_word_distance_is_the_jensen_shannon_distance_to_the_nearest_reference(r
 
 
 def test_junk_goes_and_clean_texts_stay(documents, references, verdicts):
-    assert [(verdicts[100 + at].base_failed, verdicts[100 + at].kept) for at in range(len(JUNK))] == [(False, False)] * len(JUNK)
+    assert [
+        (verdicts[100 + at].base_failed, verdicts[100 + at].kept) for at in range(len(JUNK))
+    ] == [(False, False)] * len(JUNK)
     kept = quality.keep_good(documents, references)
     assert kept.columns == documents.columns
     assert sorted(row.doc_id for row in kept.collect()) == [0, *range(len(CLEAN)), 208]

@@ -26,17 +26,29 @@ def tables(folder) -> dict[str, dict[int, dict]]:
 
 def test_held_out_languages_are_recognised(spark, folder, tables):
     held_out = [row for row in queries.document_languages(spark, folder).collect() if row.held_out]
-    assert sum(row.lang_pred == tables["documents"][row.doc_id]["lang"] for row in held_out) >= 0.98 * len(held_out) > 100
+    assert sum(
+        row.lang_pred == tables["documents"][row.doc_id]["lang"] for row in held_out
+    ) >= 0.98 * len(held_out) > 100
 
 
 def test_held_out_toxic_documents_rank_above_clean_ones(spark, folder, tables):
-    held_out = [row for row in queries.toxicity_scores(spark, folder).collect() if row.held_out and row.doc_id in tables["labels"]]
-    clean, toxic = ([row.score for row in held_out if tables["labels"][row.doc_id]["toxic"] == label] for label in (0, 1))
+    held_out = [
+        row
+        for row in queries.toxicity_scores(spark, folder).collect()
+        if row.held_out and row.doc_id in tables["labels"]
+    ]
+    clean, toxic = (
+        [row.score for row in held_out if tables["labels"][row.doc_id]["toxic"] == label] for label in (0, 1)
+    )
     assert sum(high > low for high in toxic for low in clean) >= 0.85 * len(toxic) * len(clean) > 0
 
 
 def test_verdicts_agree_with_the_quality_labels(spark, folder, tables):
-    judged = [row for row in queries.document_quality(spark, folder).collect() if row.doc_id in tables["labels"] and not row.base_failed]
+    judged = [
+        row
+        for row in queries.document_quality(spark, folder).collect()
+        if row.doc_id in tables["labels"] and not row.base_failed
+    ]
     poor, good = ([row.kept for row in judged if tables["labels"][row.doc_id]["quality"] == label] for label in (0, 1))
     assert sum(good) >= 0.99 * len(good) and sum(poor) <= 0.2 * len(poor)
 
@@ -56,7 +68,9 @@ def test_the_mix_is_as_large_as_the_corpus(spark, folder, tables):
 def test_the_command_line_extracts_each_article(spark, folder, tables, tmp_path):
     def article(page: str) -> str:
         blocks = re.split("<p>|<h1>", page.partition("<article>")[2].partition("</article>")[0])
-        return "\n".join(filter(None, (" ".join(html.unescape(re.sub("<[^>]*>", "", block)).split()) for block in blocks)))
+        return "\n".join(
+            filter(None, (" ".join(html.unescape(re.sub("<[^>]*>", "", block)).split()) for block in blocks))
+        )
 
     main(["extract", "--data", folder, "--output", f"{tmp_path}/texts"])
     found = {row.page_id: row.text for row in spark.read.parquet(f"{tmp_path}/texts").collect()}

@@ -20,13 +20,20 @@ def insulting(seed: int, n_words: int) -> str:
 
 
 def scores(spark, model, texts):
-    return [row[0] for row in frame(spark, [(text,) for text in texts], "text string").select(toxicity.toxicity(spark, model, F.col("text"))).collect()]
+    return [
+        row[0]
+        for row in frame(
+            spark, [(text,) for text in texts], "text string"
+        ).select(toxicity.toxicity(spark, model, F.col("text"))).collect()
+    ]
 
 
 def test_unseen_texts_are_told_apart_wherever_the_insults_stand(spark):
     rows = [(at, (insulting if at % 5 == 0 else prose)(at, 20 + at % 130)) for at in range(300)]
     labels = [(at, int(at % 5 == 0)) for at in range(300)] + [(0, 1), (300, 1), (301, None), (None, 1), (999, 1)]
-    documents = frame(spark, [*rows, rows[0], (300, None), (301, "x"), (None, "y")], "doc_id long, text string", ["toxic", "position"])
+    documents = frame(
+        spark, [*rows, rows[0], (300, None), (301, "x"), (None, "y")], "doc_id long, text string", ["toxic", "position"]
+    )
     model = toxicity.train(documents, frame(spark, labels, LABELS, ["text"]), toxicity.Training(steps=80))
 
     long = prose(7, 50_000)
@@ -43,7 +50,9 @@ def test_without_labels_no_text_is_flagged(spark):
 
 
 def test_windows_overlap_and_cover_every_word():
-    counts, windows, real = recurrent.cut_windows(np.array([0, 2, 2, 10]), np.arange(1, 11), recurrent.Shape(window=4, stride=3))
+    counts, windows, real = recurrent.cut_windows(
+        np.array([0, 2, 2, 10]), np.arange(1, 11), recurrent.Shape(window=4, stride=3)
+    )
     assert counts.tolist() == [1, 0, 3]
     assert windows.T.tolist() == [[1, 2, 0, 0], [3, 4, 5, 6], [6, 7, 8, 9], [9, 10, 0, 0]]
     assert np.array_equal(real, windows > 0)
@@ -51,7 +60,9 @@ def test_windows_overlap_and_cover_every_word():
 
 def test_gradients_equal_finite_differences():
     draw, shape = np.random.default_rng(0), recurrent.Shape(window=5, stride=3, stretch=2, hidden=3)
-    weights = {name: draw.normal(0, 0.5, values.shape) for name, values in recurrent.initial_weights(4, shape, draw).items()}
+    weights = {
+        name: draw.normal(0, 0.5, values.shape) for name, values in recurrent.initial_weights(4, shape, draw).items()
+    }
     inputs, offsets, read = draw.normal(size=(4, 7)), np.array([0, 3, 20]), draw.integers(1, 7, 20)
     labels, shares = np.array([1, 0]), np.array([0.3, 0.7])
 
@@ -60,7 +71,9 @@ def test_gradients_equal_finite_differences():
         return shares @ (np.logaddexp(0, found) - labels * found)
 
     gradients, by_inputs = recurrent.loss_gradients(weights, inputs, offsets, read, labels, shares, shape)
-    for values, gradient in [*((weights[name], gradients[name]) for name in weights), (inputs[:, 1:], by_inputs[:, 1:])]:
+    for values, gradient in [
+        *((weights[name], gradients[name]) for name in weights), (inputs[:, 1:], by_inputs[:, 1:])
+    ]:
         for at in np.ndindex(values.shape):
             before = loss()
             values[at] += 1e-6
