@@ -116,7 +116,9 @@ def train_speed_forest(spark: SparkSession, args: Namespace) -> None:
     *_HISTORY,
     _MODEL,
     _required("--messages", "folder of the topic's records"),
-    _optional("--trial-day", "record date to try the models on; else the last with real traffic", type=date.fromisoformat),
+    _optional(
+        "--trial-day", "record date to try the models on; else the last with real traffic", type=date.fromisoformat
+    ),
 )
 def promote(spark: SparkSession, args: Namespace) -> None:
     """Retrain on the history and the topic, and replace the speed model if that wins on the trial day."""
@@ -125,10 +127,14 @@ def promote(spark: SparkSession, args: Namespace) -> None:
     _print([vars(contestant) for contestant in trial])
 
 
-@_command(*_HISTORY, _MODEL, _PREDICTIONS, _optional("--method", "classifier", choices=CLASSIFIERS, default="multinomial"))
+@_command(
+    *_HISTORY, _MODEL, _PREDICTIONS, _optional("--method", "classifier", choices=CLASSIFIERS, default="multinomial")
+)
 def train_congestion(spark: SparkSession, args: Namespace) -> None:
     """Train and save a congestion classifier, and print its report."""
-    trained = training.train_congestion(_history(spark, args), args.model, args.method, predictions_path=args.predictions)
+    trained = training.train_congestion(
+        _history(spark, args), args.model, args.method, predictions_path=args.predictions
+    )
     _print(trained.model.report)
 
 
@@ -195,7 +201,12 @@ def rehearse(spark: SparkSession, args: Namespace) -> None:
     _print({"scored": scored.count()})
 
 
-@_command(*_STREAM, *_HISTORY, _OUTPUT, _optional("--finish", "when caught up, score the messages still held", action="store_true"))
+@_command(
+    *_STREAM,
+    *_HISTORY,
+    _OUTPUT,
+    _optional("--finish", "when caught up, score the messages still held", action="store_true"),
+)
 def score_with_refresh(spark: SparkSession, args: Namespace) -> None:
     """Score the topic with a speed model that is retrained for each new day."""
     refresh = DailyRefresh(spark, args.output)
@@ -223,13 +234,20 @@ def track_trips(spark: SparkSession, args: Namespace) -> None:
     trips.start_trips(_messages(spark, args), args.output, _run(args)).awaitTermination()
 
 
-@_command(*_HISTORY, _ROADS, _OUTPUT, _optional("--origin", "also find travel times from this LATITUDE LONGITUDE", type=float, nargs=2))
+@_command(
+    *_HISTORY,
+    _ROADS,
+    _OUTPUT,
+    _optional("--origin", "also find travel times from this LATITUDE LONGITUDE", type=float, nargs=2),
+)
 def road_speeds(spark: SparkSession, args: Namespace) -> None:
     """Write each road segment's hourly speeds, and the travel times that they give, into a new folder."""
     segments = tables.read_roads(spark, args.roads)
     roads.segment_speeds(located_readings(_history(spark, args)), segments).write.parquet(f"{args.output}/speeds")
     if args.origin:
-        routes.travel_times(segments, spark.read.parquet(f"{args.output}/speeds"), *args.origin).write.parquet(f"{args.output}/times")
+        routes.travel_times(
+            segments, spark.read.parquet(f"{args.output}/speeds"), *args.origin
+        ).write.parquet(f"{args.output}/times")
 
 
 @_command(*_STREAM, _OUTPUT, _REJECTS)

@@ -44,7 +44,9 @@ class Contestant:
     decided: bool
 
 
-def promote_if_better(candidate: Model, model_path: str, trial: DataFrame, min_rows: int = MIN_TRIAL_ROWS) -> list[Contestant]:
+def promote_if_better(
+    candidate: Model, model_path: str, trial: DataFrame, min_rows: int = MIN_TRIAL_ROWS
+) -> list[Contestant]:
     """Try both models on typed readings with a speed, and save the candidate if it wins on at least `min_rows`.
 
     Without trial readings nothing is decided and nothing is returned.
@@ -66,13 +68,19 @@ def promote_if_better(candidate: Model, model_path: str, trial: DataFrame, min_r
         candidate.with_report(trial={name: row.asDict() for name, row in errors.items()}).save(model_path)
     log.info("the candidate gains %.3f km/h of RMSE, so the %s model serves", gain, winner)
     return [
-        Contestant(name, model.scaler.n, *(errors[name][figure] for figure in ("n", "rmse", "mae")), name == winner, decided)
+        Contestant(
+            name, model.scaler.n, *(errors[name][figure] for figure in ("n", "rmse", "mae")), name == winner, decided
+        )
         for name, model in models.items()
     ]
 
 
 def retrain_and_promote(
-    history: DataFrame, messages: DataFrame, model_path: str, trial_day: date | None = None, min_rows: int = MIN_TRIAL_ROWS
+    history: DataFrame,
+    messages: DataFrame,
+    model_path: str,
+    trial_day: date | None = None,
+    min_rows: int = MIN_TRIAL_ROWS,
 ) -> list[Contestant]:
     """Refit the hourly model on a raw history and on the topic before `trial_day`, and try it on that day.
 

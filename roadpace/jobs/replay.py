@@ -39,7 +39,9 @@ def publish_all_columns(lines: DataFrame, topic: Topic, rejects_path: str, clock
     save_snapshot(rows.where("short").select(*LINE_KEY, "line", F.lit("short_line").alias("reason")), rejects_path)
 
 
-def replay_dead_letters(letters_path: str, repairs: DataFrame, model_path: str, sink: PointTable, still_dead_path: str) -> None:
+def replay_dead_letters(
+    letters_path: str, repairs: DataFrame, model_path: str, sink: PointTable, still_dead_path: str
+) -> None:
     """Give stored dead letters their repaired bodies, and add those that can now be scored to the sink.
 
     A letter keeps its record time, so it takes a point only from a message recorded before it, and a
@@ -49,7 +51,9 @@ def replay_dead_letters(letters_path: str, repairs: DataFrame, model_path: str,
     bodies = repairs.dropDuplicates(list(MESSAGE_KEY)).select(*MESSAGE_KEY, F.struct("value").alias("repair"))
     letters = read_partitioned(spark, letters_path, _LETTERS).join(bodies, list(MESSAGE_KEY), "left")
     body = F.when(F.col("repair").isNotNull(), F.col("repair.value")).otherwise(F.col("value"))
-    with workspace.cached(letters.select(*MESSAGE_KEY, F.col("record_time").alias("timestamp"), body.alias("value"))) as messages:
+    with workspace.cached(
+        letters.select(*MESSAGE_KEY, F.col("record_time").alias("timestamp"), body.alias("value"))
+    ) as messages:
         sink.add(score_messages(messages, Model.load(spark, model_path)), repaired=True)
         save_snapshot(dead_letters(messages), still_dead_path)
 

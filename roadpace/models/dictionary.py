@@ -137,7 +137,9 @@ class ResidentDictionary:
     def __init__(self, dictionary: Dictionary) -> None:
         self._whole = dictionary
         context = dictionary.table.sparkSession.sparkContext
-        n_partitions = max(context.defaultParallelism, sum(size.bytes for size in dictionary.sizes.values()) // _PARTITION_BYTES)
+        n_partitions = max(
+            context.defaultParallelism, sum(size.bytes for size in dictionary.sizes.values()) // _PARTITION_BYTES
+        )
         entries = workspace.spool(dictionary.table).withColumn("entry", _entry())
         self._entries = entries.repartition(n_partitions, "entry").persist()
         self._entries.count()
@@ -157,7 +159,9 @@ class ResidentDictionary:
             return
         with workspace.cached(self.entries_for(readings)) as entries:
             measured = measure(entries, "frequency", F.col("field"))
-            yield replace(self._whole, table=entries, excerpt={field: measured.get(field, Size()) for field in self._whole.sizes})
+            yield replace(
+                self._whole, table=entries, excerpt={field: measured.get(field, Size()) for field in self._whole.sizes}
+            )
 
 
 def _entry() -> Column:

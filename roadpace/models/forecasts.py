@@ -44,19 +44,26 @@ def forecast_cells(located: DataFrame, model_path: str, penalty: Penalty = Penal
     """
     slot = period_number("event_time", _SLOT_SECONDS).alias("slot")
     totals = located.withColumns(cell_columns()).groupBy(slot, *CELL)
-    slots = workspace.spool(_split_by_hour(totals.agg(F.count("*").alias("n"), F.sum(SPEED).alias("total")), F.col("slot")))
+    slots = workspace.spool(
+        _split_by_hour(totals.agg(F.count("*").alias("n"), F.sum(SPEED).alias("total")), F.col("slot"))
+    )
 
     steps = slots.withColumn("step", F.explode(F.lit([list(step) for step in product((-1, 0, 1), repeat=2)])))
     neighbours = [(F.col(name) + F.col("step")[axis]).alias(name) for axis, name in enumerate(CELL)]
     around = steps.groupBy("slot", *neighbours).agg((F.sum("total") / F.sum("n")).alias("speed_around"))
     following = slots.selectExpr("slot - 1 AS slot", *CELL, "n AS next_n", "total AS next_total")
-    usual = slots.where(is_training()).groupBy(*CELL).agg(F.sum("n").alias("usual_n"), F.sum("total").alias("usual_total"))
+    usual = (
+        slots.where(is_training()).groupBy(*CELL).agg(F.sum("n").alias("usual_n"), F.sum("total").alias("usual_total"))
+    )
 
     place = ["slot", *CELL]
     paired = slots.withColumn("trains_now", is_training()).join(around, place).join(following, place, "left")
-    paired = Lookup.of(usual, CELL, "usual_n").join(_split_by_hour(paired, F.col("slot") + 1), ["usual_n", "usual_total"])
+    paired = Lookup.of(usual, CELL, "usual_n").join(
+        _split_by_hour(paired, F.col("slot") + 1), ["usual_n", "usual_total"]
+    )
     other_n, other_total = (
-        F.col(f"usual_{name}") - F.coalesce(F.when(is_training(), F.col(f"next_{name}")), F.lit(0)) for name in ("n", "total")
+        F.col(f"usual_{name}") - F.coalesce(F.when(is_training(), F.col(f"next_{name}")), F.lit(0))
+        for name in ("n", "total")
     )
     speeds = {
         SPEED: F.expr("total / n"),

@@ -36,12 +36,18 @@ def match_positions(positions: DataFrame, segments: DataFrame) -> DataFrame:
     Each straight piece is entered in the grid cells within reach of it, so a position meets only its own cell's.
     """
     row = F.floor(F.col("latitude") / _GRID_DEGREES)
-    placed = positions.withColumns({"grid_y": row, "grid_x": F.floor(F.col("longitude") * _narrowing(row) / _GRID_DEGREES)})
+    placed = positions.withColumns(
+        {"grid_y": row, "grid_x": F.floor(F.col("longitude") * _narrowing(row) / _GRID_DEGREES)}
+    )
     near = placed.join(_pieces_by_cell(segments), ["grid_y", "grid_x"]).withColumn("metres", _metres_to_piece())
     found = F.collect_list(F.struct("segment_id", "speed_limit_kmh", "metres")).alias("found")
-    candidates = near.where(F.col("metres") <= MAX_MATCH_METRES).groupBy(*_POSITION).agg(found, F.min("metres").alias("least"))
+    candidates = (
+        near.where(F.col("metres") <= MAX_MATCH_METRES).groupBy(*_POSITION).agg(found, F.min("metres").alias("least"))
+    )
     nearest = F.array_min(F.filter("found", lambda each: each["metres"] <= F.col("least") + _TIE_METRES))
-    return candidates.select(*_POSITION, nearest.alias("nearest")).select(*_POSITION, "nearest.segment_id", "nearest.speed_limit_kmh")
+    return candidates.select(*_POSITION, nearest.alias("nearest")).select(
+        *_POSITION, "nearest.segment_id", "nearest.speed_limit_kmh"
+    )
 
 
 def segment_speeds(located: DataFrame, segments: DataFrame) -> DataFrame:
@@ -49,7 +55,9 @@ def segment_speeds(located: DataFrame, segments: DataFrame) -> DataFrame:
 
     Readings that match no segment form rows without one. Equal readings are folded before the match.
     """
-    folded = workspace.spool(located.groupBy(*_POSITION, utc_hour("event_time").alias("hour_of_day"), "speed_kmh").count())
+    folded = workspace.spool(
+        located.groupBy(*_POSITION, utc_hour("event_time").alias("hour_of_day"), "speed_kmh").count()
+    )
     matches = workspace.spool(match_positions(folded.select(*_POSITION).distinct(), segments))
     limit, n = F.col("speed_limit_kmh"), F.col("count")
     hours = folded.join(matches, _POSITION, "left").groupBy("segment_id", "hour_of_day", limit).agg(
@@ -72,7 +80,12 @@ def _pieces_by_cell(segments: DataFrame) -> DataFrame:
     reach = 1.001 * MAX_MATCH_METRES / METRES_PER_DEGREE
 
     def cells(low: Column, high: Column) -> Column:
-        return F.explode(F.sequence(F.floor((F.least(low, high) - reach) / _GRID_DEGREES), F.floor((F.greatest(low, high) + reach) / _GRID_DEGREES)))
+        return F.explode(
+            F.sequence(
+                F.floor((F.least(low, high) - reach) / _GRID_DEGREES),
+                F.floor((F.greatest(low, high) + reach) / _GRID_DEGREES),
+            )
+        )
 
     def east_at(latitude: Column, if_level: float) -> Column:
         along = F.coalesce(F.try_divide(latitude - a["latitude"], b["latitude"] - a["latitude"]), F.lit(if_level))
@@ -80,7 +93,9 @@ def _pieces_by_cell(segments: DataFrame) -> DataFrame:
 
     pieces = usable_segments(segments).select("segment_id", "speed_limit_kmh", F.inline(straight_pieces()))
     rows = pieces.withColumn("grid_y", cells(a["latitude"], b["latitude"]))
-    return rows.withColumn("grid_x", cells(east_at(row * _GRID_DEGREES - reach, 0.0), east_at((row + 1) * _GRID_DEGREES + reach, 1.0)))
+    return rows.withColumn(
+        "grid_x", cells(east_at(row * _GRID_DEGREES - reach, 0.0), east_at((row + 1) * _GRID_DEGREES + reach, 1.0))
+    )
 
 
 def _metres_to_piece() -> Column:

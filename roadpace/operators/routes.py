@@ -24,7 +24,9 @@ _PLACE = ["hour_of_day", "junction"]
 _TASK = ["region", "hour_of_day"]
 
 
-def travel_times(segments: DataFrame, speeds: DataFrame, latitude: float, longitude: float, region_degrees: float = 1.0) -> DataFrame:
+def travel_times(
+    segments: DataFrame, speeds: DataFrame, latitude: float, longitude: float, region_degrees: float = 1.0
+) -> DataFrame:
     """The least `seconds` to every reachable `junction` in each `hour_of_day`, driving both ways.
 
     Routes start at the `from_junction` of the segment whose first vertex is nearest to the given place.
@@ -32,31 +34,50 @@ def travel_times(segments: DataFrame, speeds: DataFrame, latitude: float, longit
     `DEFAULT_KMH`, and never below `SLOWEST_KMH`. Without a network there are no rows.
     """
     spark, first = segments.sparkSession, F.col("geometry")[0]
-    lengths = F.transform(straight_pieces(), lambda piece: great_circle_metres(*[piece[end][axis] for end in "ab" for axis in ("latitude", "longitude")]))
+    lengths = F.transform(
+        straight_pieces(),
+        lambda piece: great_circle_metres(*[piece[end][axis] for end in "ab" for axis in ("latitude", "longitude")]),
+    )
     network = workspace.spool(usable_segments(segments).dropna(subset=["from_junction", "to_junction"]).select(
         "segment_id",
         "from_junction",
         "to_junction",
         "speed_limit_kmh",
         F.aggregate(lengths, F.lit(0.0), lambda total, metres: total + metres).alias("metres"),
-        F.xxhash64(F.floor(first["latitude"] / region_degrees), F.floor(first["longitude"] / region_degrees)).alias("region"),
-        great_circle_metres(F.lit(latitude), F.lit(longitude), first["latitude"], first["longitude"]).alias("from_origin"),
+        F.xxhash64(
+            F.floor(first["latitude"] / region_degrees), F.floor(first["longitude"] / region_degrees)
+        ).alias("region"),
+        great_circle_metres(
+            F.lit(latitude), F.lit(longitude), first["latitude"], first["longitude"]
+        ).alias("from_origin"),
     ))
     start = network.orderBy("from_origin", "segment_id").first()
-    best = workspace.small_frame(spark, [(hour, start["from_junction"], 0.0) for hour in range(24)] if start else [], _TIMES)
+    best = workspace.small_frame(
+        spark, [(hour, start["from_junction"], 0.0) for hour in range(24)] if start else [], _TIMES
+    )
 
     kmh = F.greatest(F.coalesce("mean_speed", "speed_limit_kmh", F.lit(DEFAULT_KMH)), F.lit(SLOWEST_KMH))
     hourly = network.withColumn("hour_of_day", F.explode(F.sequence(F.lit(0), F.lit(23))))
-    measured = hourly.join(speeds.select("segment_id", "hour_of_day", "mean_speed"), ["segment_id", "hour_of_day"], "left")
-    roads = workspace.spool(measured.select(*_TASK, "from_junction", "to_junction", (3.6 * F.col("metres") / kmh).alias("seconds")))
-    homes = workspace.spool(network.select("region", F.explode(F.array("from_junction", "to_junction")).alias("junction")).distinct())
+    measured = hourly.join(
+        speeds.select("segment_id", "hour_of_day", "mean_speed"), ["segment_id", "hour_of_day"], "left"
+    )
+    roads = workspace.spool(
+        measured.select(*_TASK, "from_junction", "to_junction", (3.6 * F.col("metres") / kmh).alias("seconds"))
+    )
+    homes = workspace.spool(
+        network.select("region", F.explode(F.array("from_junction", "to_junction")).alias("junction")).distinct()
+    )
 
     seeds = workspace.spool(best.join(homes, "junction"))
     while not seeds.isEmpty():
         active = roads.join(seeds.select(*_TASK).distinct(), _TASK, "left_semi")
-        reached = seeds.groupBy(*_TASK).cogroup(active.groupBy(*_TASK)).applyInArrow(_dijkstra, f"{_TIMES}, found_in long")
+        reached = (
+            seeds.groupBy(*_TASK).cogroup(active.groupBy(*_TASK)).applyInArrow(_dijkstra, f"{_TIMES}, found_in long")
+        )
         ranked = reached.unionByName(best, allowMissingColumns=True).groupBy(*_PLACE)
-        merged = workspace.spool(ranked.agg(F.min(F.struct("seconds", "found_in")).alias("least")).select(*_PLACE, "least.*"))
+        merged = workspace.spool(
+            ranked.agg(F.min(F.struct("seconds", "found_in")).alias("least")).select(*_PLACE, "least.*")
+        )
         best = merged.drop("found_in")
         improved = merged.where(F.col("found_in").isNotNull()).join(homes, "junction")
         seeds = workspace.spool(improved.where(F.col("region") != F.col("found_in")).drop("found_in"))
@@ -77,4 +98,6 @@ def _dijkstra(seeds: pa.Table, roads: pa.Table) -> pa.Table:
                 if neighbour not in settled:
                     heapq.heappush(queue, (seconds + further, neighbour))
     hours, regions = (pa.repeat(seeds[name][0], len(settled)) for name in ("hour_of_day", "region"))
-    return pa.table({"hour_of_day": hours, "junction": list(settled), "seconds": list(settled.values()), "found_in": regions})
+    return pa.table(
+        {"hour_of_day": hours, "junction": list(settled), "seconds": list(settled.values()), "found_in": regions}
+    )

@@ -115,5 +115,7 @@ def nearby_speed(located: DataFrame, seconds: int = 1_800) -> DataFrame:
     }
     keys = [*CELL, "id", "event_time"]
     table = both.withColumns(answers).select(*keys, "copies", *answers)
-    answered = Lookup.of(table, keys, "copies", workspace.spool).join_shuffled(rows, list(answers), hot_above=_FLOOD_COPIES)
+    answered = Lookup.of(table, keys, "copies", workspace.spool).join_shuffled(
+        rows, list(answers), hot_above=_FLOOD_COPIES
+    )
     return answered.select("row_id", *answers)

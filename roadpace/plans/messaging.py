@@ -57,7 +57,9 @@ def publish_all_columns_job(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = workspace.new_folder(spark, "publish")
     topic = FolderTopic(f"{folder}/topic")
     publish_all_columns(csv_lines(spark, data_dir), topic, f"{folder}/rejected", F.lit(REPLAY_CLOCK))
-    bodies = topic.read(spark).selectExpr("string(value) AS value", "from_json(string(value), 'map<string, string>') AS body")
+    bodies = topic.read(spark).selectExpr(
+        "string(value) AS value", "from_json(string(value), 'map<string, string>') AS body"
+    )
     entries = F.sort_array(F.filter(F.map_entries("body"), lambda entry: entry["key"] != "ts"))
     joined = [F.array_join(entries[part], "|").alias(name) for part, name in (("key", "names"), ("value", "texts"))]
     return bodies.select("value", *joined, F.col("body")["ts"].cast("long").alias("ts"))

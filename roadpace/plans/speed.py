@@ -181,7 +181,9 @@ def next_speed_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 @empty_without_model(_CELL_FORECASTS)
 def cell_speed_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cell's mean speed in the next quarter hour, forecast from every quarter hour with readings."""
-    return forecasts.forecast_cells(located_readings(observations(spark, data_dir)), workspace.new_folder(spark, "model"))
+    return forecasts.forecast_cells(
+        located_readings(observations(spark, data_dir)), workspace.new_folder(spark, "model")
+    )
 
 
 @empty_without_model(_HELD_OUT_LINES)
@@ -193,6 +195,8 @@ def holdout_predictions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     training.train_speed(history, f"{folder}/speed-model", predictions_path=f"{folder}/speeds")
     training.train_congestion(history, f"{folder}/congestion-model", predictions_path=f"{folder}/congestion")
     speeds = read_snapshot(spark, f"{folder}/speeds").withColumnRenamed("prediction", "predicted_speed")
-    verdicts = read_snapshot(spark, f"{folder}/congestion").selectExpr("row_id", "congested", "probability", "prediction AS predicted_congested")
+    verdicts = read_snapshot(spark, f"{folder}/congestion").selectExpr(
+        "row_id", "congested", "probability", "prediction AS predicted_congested"
+    )
     place = [F.split("row_id", ":")[at].cast("long").alias(name) for at, name in enumerate(LINE_KEY)]
     return speeds.join(verdicts, "row_id").select(*place, *speeds.columns[1:], *verdicts.columns[1:])

@@ -56,14 +56,21 @@ class MergeTable:
         if not self.exists:
             raise FileNotFoundError(f"nothing has been committed to {self._versions.data}")
         partitions = self.partitions
-        return self._read({value: partitions[value] for value in (partitions.keys() if only is None else partitions.keys() & set(only))})
+        return self._read(
+            {
+                value: partitions[value]
+                for value in (partitions.keys() if only is None else partitions.keys() & set(only))
+            }
+        )
 
     def replace(self, rows: DataFrame, batch: str | None = None) -> None:
         """Commit `rows` in place of the partitions they fall in."""
         write, values = self._write(rows)
         self._commit(rows.schema, self.partitions | {value: {write: 0} for value in values}, batch)
 
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], batch: str | None = None) -> None:
+    def merge(
+        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], batch: str | None = None
+    ) -> None:
         """Rewrite the partitions that `changes` fall in as `combine(their rows, changes)`, once per `batch`."""
         if batch and batch == self.last_batch:
             return
@@ -79,7 +86,9 @@ class MergeTable:
         self.create_if_missing(changes.schema, keys)
         self.append(changes)
 
-    def append(self, rows: DataFrame, batch: str | None = None, fold: Callable[[DataFrame], DataFrame] | None = None) -> None:
+    def append(
+        self, rows: DataFrame, batch: str | None = None, fold: Callable[[DataFrame], DataFrame] | None = None
+    ) -> None:
         """Add `rows`, at most one per key and once per `batch`, without reading the table.
 
         Now and then a partition's newest writes are folded into one, by its keys and by `fold`. A row is
@@ -88,7 +97,9 @@ class MergeTable:
         write, values = self._write(rows) if not batch or batch != self.last_batch else (None, [])
         partitions = self.partitions
         if values:
-            self._commit(rows.schema, partitions | {value: partitions.get(value, {}) | {write: 0} for value in values}, batch)
+            self._commit(
+                rows.schema, partitions | {value: partitions.get(value, {}) | {write: 0} for value in values}, batch
+            )
         elif write:
             self._expiring.append({f"{self._versions.data}/{write}"})
 
@@ -116,7 +127,9 @@ class MergeTable:
 
     def _folders(self, partitions: dict[str, Iterable[str]]) -> set[str]:
         data = self._versions.data
-        return {f"{data}/{write}/{self.partition_by}={value}" for value, writes in partitions.items() for write in writes}
+        return {
+            f"{data}/{write}/{self.partition_by}={value}" for value, writes in partitions.items() for write in writes
+        }
 
     def _read(self, partitions: dict[str, dict[str, int]]) -> DataFrame:
         schema, keys = StructType.fromJson(self._manifest["schema"]), self._manifest.get("keys")
@@ -133,7 +146,11 @@ class MergeTable:
 
     def _due_for_folding(self) -> dict[str, dict[str, int]]:
         newest = {value: dict(list(writes.items())[-_FOLD_EVERY:]) for value, writes in self.partitions.items()}
-        return {value: writes for value, writes in newest.items() if len(writes) == _FOLD_EVERY and len(set(writes.values())) == 1}
+        return {
+            value: writes
+            for value, writes in newest.items()
+            if len(writes) == _FOLD_EVERY and len(set(writes.values())) == 1
+        }
 
     def _write(self, rows: DataFrame) -> tuple[str, list[str]]:
         write = self._versions.new_write()
@@ -143,8 +160,14 @@ class MergeTable:
         self._own_folders |= self._folders(dict.fromkeys(values, [write]))
         return write, values
 
-    def _commit(self, schema: StructType, partitions: dict[str, dict[str, int]], batch: str | None, **settings: list[str]) -> None:
-        layout = {"schema": schema.jsonValue(), "partition_by": self.partition_by, "partitions": dict(sorted(partitions.items()))}
+    def _commit(
+        self, schema: StructType, partitions: dict[str, dict[str, int]], batch: str | None, **settings: list[str]
+    ) -> None:
+        layout = {
+            "schema": schema.jsonValue(),
+            "partition_by": self.partition_by,
+            "partitions": dict(sorted(partitions.items())),
+        }
         self._versions.commit(self._manifest | settings | layout | {"batch": batch})
         superseded = self._own_folders - self._folders(partitions)
         self._own_folders -= superseded

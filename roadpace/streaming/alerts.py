@@ -42,7 +42,9 @@ def start_spells(messages: DataFrame, path: str, run: Run, lateness: str | None
 def read_alerts(spark: SparkSession, path: str) -> DataFrame:
     """The spells that have lasted long enough for an alert, ongoing ones included."""
     duration = micros_between("start_time", "end_time")
-    return _join_overlapping(MergeTable(spark, path).read()).where(duration >= MIN_ALERT_SECONDS * 1_000_000).drop("day")
+    return (
+        _join_overlapping(MergeTable(spark, path).read()).where(duration >= MIN_ALERT_SECONDS * 1_000_000).drop("day")
+    )
 
 
 def _pieces(instants: DataFrame) -> DataFrame:

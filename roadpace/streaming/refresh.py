@@ -40,7 +40,13 @@ class DailyRefresh:
     but only teach later versions.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, grace: timedelta = timedelta(seconds=CLOCK_TOLERANCE_SECONDS), quorum: int = 20) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        grace: timedelta = timedelta(seconds=CLOCK_TOLERANCE_SECONDS),
+        quorum: int = 20,
+    ) -> None:
         self._spark, self._folder, self._grace, self._quorum = spark, folder, grace, quorum
         self._history_path = f"{folder}/history-cohorts"
         self._seen = RowTable(f"{folder}/message-cohorts", "record_date")

@@ -98,8 +98,12 @@ class PointTable:
     def add(self, scored: DataFrame, repaired: bool = False) -> None:
         """Add scored readings; `repaired` marks those whose body was replaced. Repeats change nothing."""
         content = F.struct("record_time", *MESSAGE_KEY, *POINT_FIELDS)
-        latest = points.to_points(scored).groupBy(*POINT_KEY).agg(F.max_by(content, points.arrival_order()).alias("latest"))
-        changes = latest.select(*POINT_KEY, utc_date("point_time").alias("day"), "latest.*", F.lit(repaired).alias("repaired"))
+        latest = (
+            points.to_points(scored).groupBy(*POINT_KEY).agg(F.max_by(content, points.arrival_order()).alias("latest"))
+        )
+        changes = latest.select(
+            *POINT_KEY, utc_date("point_time").alias("day"), "latest.*", F.lit(repaired).alias("repaired")
+        )
         self._table = self._table or MergeTable(scored.sparkSession, self.path)
         self._table.create_if_missing(changes.schema, POINT_KEY, order=["record_time", *MESSAGE_KEY])
         self._table.append(changes)

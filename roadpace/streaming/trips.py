@@ -30,14 +30,18 @@ def start_trips(messages: DataFrame, path: str, run: Run) -> StreamingQuery:
     usable = message_readings(messages).where(is_scorable() & is_located() & plausible)
     spark = messages.sparkSession
     readings, hours = MergeTable(spark, f"{path}/readings"), MergeTable(spark, f"{path}/hours")
-    readings.create_if_missing(_latest(usable).schema, [*_VEHICLE_HOUR, "event_time"], order=["record_time", *MESSAGE_KEY])
+    readings.create_if_missing(
+        _latest(usable).schema, [*_VEHICLE_HOUR, "event_time"], order=["record_time", *MESSAGE_KEY]
+    )
     hours.create_if_missing(_pieces_by_hour(readings.read()).schema, _VEHICLE_HOUR)
 
     def update(arrived: DataFrame, _: Batch) -> None:
         with workspace.cached(_latest(arrived)) as changes:
             readings.append(changes)
             days = [day for (day,) in changes.select(F.col("day").cast("string")).distinct().collect()]
-            touched = readings.read(only=days).join(changes.select(*_VEHICLE_HOUR).distinct(), _VEHICLE_HOUR, "left_semi")
+            touched = readings.read(only=days).join(
+                changes.select(*_VEHICLE_HOUR).distinct(), _VEHICLE_HOUR, "left_semi"
+            )
             hours.append(_pieces_by_hour(touched))
 
     return run.each_batch(usable, [update])
@@ -79,7 +83,11 @@ def _pieces_by_hour(readings: DataFrame) -> DataFrame:
         "metres": F.lit(0.0),
     }
     groups = [*_VEHICLE_HOUR, "day"]
-    return _joined(readings.withColumns(single), groups).groupBy(*groups).agg(F.collect_list(F.struct(*single)).alias("pieces"))
+    return (
+        _joined(readings.withColumns(single), groups)
+        .groupBy(*groups)
+        .agg(F.collect_list(F.struct(*single)).alias("pieces"))
+    )
 
 
 def _joined(pieces: DataFrame, groups: list[str]) -> DataFrame:
@@ -89,7 +97,12 @@ def _joined(pieces: DataFrame, groups: list[str]) -> DataFrame:
     continues = F.coalesce(micros_between(before["time"], first["time"]) <= MAX_GAP_SECONDS * 1_000_000, F.lit(False))
     return (
         pieces.withColumn("before", F.lag("last").over(timeline))
-        .withColumns({"trip": F.count_if(~continues).over(timeline), "way": F.when(continues, _metres(before, first)).otherwise(0.0)})
+        .withColumns(
+            {
+                "trip": F.count_if(~continues).over(timeline),
+                "way": F.when(continues, _metres(before, first)).otherwise(0.0),
+            }
+        )
         .groupBy(*groups, "trip")
         .agg(
             F.min("first").alias("first"),

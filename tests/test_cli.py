@@ -71,10 +71,16 @@ def test_a_store_address_needs_its_settings(spark, odd_dir, tmp_path, monkeypatc
 
 def test_training_commands_write_their_held_out_predictions(spark, tmp_path, capsys):
     rows = samples.history(samples.reading(n, latitude=43 + n / 100, speed_kmh=n) for n in range(40))
-    write_csv(tmp_path / "csv" / "a.csv", [row | {"row_id": str(row["row_id"])} for row in rows], ("row_id", *READING_FIELDS))
+    write_csv(
+        tmp_path / "csv" / "a.csv", [row | {"row_id": str(row["row_id"])} for row in rows], ("row_id", *READING_FIELDS)
+    )
     held_out = [n for n in range(40) if samples.bucket(n) >= 80]
-    for command, label, values in (("speed", "speed_kmh", held_out), ("congestion", "congested", [int(n < 15) for n in held_out])):
-        cli.main(f"train-{command} --history {tmp_path}/csv --model {tmp_path}/{command} --predictions {tmp_path}/rows".split())
+    for command, label, values in (
+        ("speed", "speed_kmh", held_out), ("congestion", "congested", [int(n < 15) for n in held_out])
+    ):
+        cli.main(
+            f"train-{command} --history {tmp_path}/csv --model {tmp_path}/{command} --predictions {tmp_path}/rows".split()
+        )
         found = read_snapshot(spark, f"{tmp_path}/rows").orderBy("row_id").collect()
         assert [(row.row_id, row[label]) for row in found] == list(zip(held_out, values))
         assert None not in [row.prediction for row in found]

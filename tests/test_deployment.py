@@ -69,7 +69,9 @@ def test_every_quarter_hour_gets_a_forecast_that_a_held_out_outcome_cannot_chang
     held_out = 4 * next(hour for hour in range(1, 24) if samples.bucket(first_hour + hour) >= 80)
 
     def forecast(outcome):
-        rows = [reading(900 * slot, speed_kmh=outcome if slot == held_out else 20 + slot * 7 % 30) for slot in range(96)]
+        rows = [
+            reading(900 * slot, speed_kmh=outcome if slot == held_out else 20 + slot * 7 % 30) for slot in range(96)
+        ]
         readings = complete_readings(samples.frame(spark, samples.history(rows), schemas.HISTORY))
         return forecasts.forecast_cells(readings, str(tmp_path)).orderBy("slot_start").collect()
 

@@ -174,7 +174,9 @@ def test_downsampling_replaces_only_the_dates_it_covers(spark, tmp_path):
 
 
 def test_a_copy_accounts_for_every_point_as_delivered_or_rejected(spark, tmp_path):
-    rows = [{"vehicle": "7", "speed_kmh": 1.0}, {"vehicle": "", "speed_kmh": 1.0}, {"vehicle": "8", "speed_kmh": math.nan}]
+    rows = [
+        {"vehicle": "7", "speed_kmh": 1.0}, {"vehicle": "", "speed_kmh": 1.0}, {"vehicle": "8", "speed_kmh": math.nan}
+    ]
     stored = samples.frame(spark, [{"point_time": NOON} | row for row in rows], schemas.POINTS)
     for _ in range(2):
         assert point_store.copy_points(stored, FolderReceiver(f"{tmp_path}/inbox"), f"{tmp_path}/rejects").lines == 1

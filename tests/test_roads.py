@@ -21,8 +21,15 @@ def road(segment_id, junctions, limit, *vertices):
 
 def metres_to(position, segment):
     scale = math.cos(math.radians(position[0]))
-    points = [complex((at["longitude"] - position[1]) * scale, at["latitude"] - position[0]) for at in segment["geometry"]]
-    return 111_195 * min(abs(a + (b - a) * (min(1, max(0, (-a / (b - a)).real)) if a != b else 0)) for a, b in itertools.pairwise(points))
+    points = [
+        complex((at["longitude"] - position[1]) * scale, at["latitude"] - position[0]) for at in segment["geometry"]
+    ]
+    return (
+        111_195 * min(
+            abs(a + (b - a) * (min(1, max(0, (-a / (b - a)).real)) if a != b else 0))
+            for a, b in itertools.pairwise(points)
+        )
+    )
 
 
 def test_segment_speeds_equal_brute_force(spark):
@@ -32,10 +39,17 @@ def test_segment_speeds_equal_brute_force(spark):
         return tuple(round(at + chance.uniform(-degrees, degrees), 6) for at in place)
 
     places = [(43.6, -100.3), (-0.001, 0.001), (89.9, 170)]
-    usable = [road(n, (0, 0), chance.choice([30, 50, 0, -1, None]), *(near(places[n % 3], 0.004) for _ in range(3))) for n in range(30)]
+    usable = [
+        road(n, (0, 0), chance.choice([30, 50, 0, -1, None]), *(near(places[n % 3], 0.004) for _ in range(3)))
+        for n in range(30)
+    ]
     usable += [road(40, (0, 0), 90, (43.3, -100.9), (43.9, -99.7)), road(41, (0, 0), 10, (43.9, -99.7), (43.3, -100.9))]
     usable += [road(42, (0, 0), 50, (43.601, -100.31), (43.601, -100.31), (43.601, -100.29))]
-    broken = [road(-1, (0, 0), 50), road(-2, (0, 0), 50, places[0]), *(road(-3 - n, (0, 0), 50, places[0], bad) for n, bad in enumerate([None, (0, 0), (math.nan, 1), (999, 1)]))]
+    broken = [
+        road(-1, (0, 0), 50),
+        road(-2, (0, 0), 50, places[0]),
+        *(road(-3 - n, (0, 0), 50, places[0], bad) for n, bad in enumerate([None, (0, 0), (math.nan, 1), (999, 1)])),
+    ]
     taken = [(near(places[n % 3], 0.005), n % 2, chance.choice([-1, 30, 60])) for n in range(1500)]
 
     groups = defaultdict(list)
@@ -44,15 +58,27 @@ def test_segment_speeds_equal_brute_force(spark):
         limit = min(30, min(distances.values()) + 0.001)
         groups[min((one for one, metres in distances.items() if metres <= limit), default=None), 12 + hour].append(kmh)
 
-    history = samples.history(reading(3_600 * hour, latitude=at[0], longitude=at[1], speed_kmh=kmh) for at, hour, kmh in taken * 2)
+    history = samples.history(
+        reading(3_600 * hour, latitude=at[0], longitude=at[1], speed_kmh=kmh) for at, hour, kmh in taken * 2
+    )
     segments = samples.frame(spark, usable + broken, schemas.ROAD_SEGMENTS)
     found = roads.segment_speeds(located_readings(samples.frame(spark, history, schemas.HISTORY)), segments).collect()
-    limits = {segment["segment_id"]: segment["speed_limit_kmh"] for segment in usable if (segment["speed_limit_kmh"] or 0) > 0}
+    limits = {
+        segment["segment_id"]: segment["speed_limit_kmh"] for segment in usable if (segment["speed_limit_kmh"] or 0) > 0
+    }
     assert sorted((row[:2] for row in found), key=str) == sorted(groups, key=str)
     for row in found:
         speeds, limit = groups[row[:2]], limits.get(row.segment_id)
         mean = sum(speeds) / len(speeds)
-        assert row[2:] == pytest.approx((len(speeds), mean, limit, limit and mean / limit, limit and sum(kmh > limit for kmh in speeds) / len(speeds)))
+        assert row[2:] == pytest.approx(
+            (
+                len(speeds),
+                mean,
+                limit,
+                limit and mean / limit,
+                limit and sum(kmh > limit for kmh in speeds) / len(speeds),
+            )
+        )
 
 
 @pytest.mark.parametrize("region_degrees", [1.0, 0.015], ids=["one region", "several regions"])
@@ -66,13 +92,19 @@ def test_travel_times_follow_each_hour_s_speeds(spark, region_degrees):
         road(5, (3, None), 50, at[3], at[4]),
         road(6, (8, 9), 50, at[3], at[4]),
     ]
-    speeds = workspace.small_frame(spark, [(1, 8, -1.0), (None, 8, 9.0)], "segment_id long, hour_of_day int, mean_speed double")
-    found = routes.travel_times(samples.frame(spark, segments, schemas.ROAD_SEGMENTS), speeds, 9.9, 20, region_degrees).collect()
+    speeds = workspace.small_frame(
+        spark, [(1, 8, -1.0), (None, 8, 9.0)], "segment_id long, hour_of_day int, mean_speed double"
+    )
+    found = routes.travel_times(
+        samples.frame(spark, segments, schemas.ROAD_SEGMENTS), speeds, 9.9, 20, region_degrees
+    ).collect()
 
     at_60_kmh = math.radians(0.01) * 6_371_000 * 3.6 / 60
     steps = {hour: (0, 6, 4, 4.5) if hour == 8 else (0, 1, 3, 3.5) for hour in range(24)}
     assert len(found) == 24 * 4
-    assert [row.seconds for row in found] == pytest.approx([at_60_kmh * steps[row.hour_of_day][row.junction] for row in found])
+    assert [row.seconds for row in found] == pytest.approx(
+        [at_60_kmh * steps[row.hour_of_day][row.junction] for row in found]
+    )
 
 
 def test_without_a_network_there_are_no_travel_times(spark):

@@ -29,7 +29,9 @@ def test_merge_rewrites_only_the_partitions_it_touches(spark, tmp_path):
     table = MergeTable(spark, str(tmp_path), "part")
     table.upsert(rows_of(spark, (1, "a", 1), (1, "b", 1), (-2, "c", 1)), ["key"])
     before = table.partitions
-    table.merge(rows_of(spark, (1, "a", 2), (3, "d", 2)), lambda stored, changes: stored.where("key != 'a'").union(changes))
+    table.merge(
+        rows_of(spark, (1, "a", 2), (3, "d", 2)), lambda stored, changes: stored.where("key != 'a'").union(changes)
+    )
 
     assert content(MergeTable(spark, str(tmp_path))) == [(-2, "c", 1), (1, "a", 2), (1, "b", 1), (3, "d", 2)]
     assert table.partitions["-2"] == before["-2"]
@@ -41,9 +43,13 @@ def test_upserts_write_about_what_they_hold_and_superseded_rows_expire(spark, tm
     """Twenty batches each add five keys and change one; the first and second eight are folded once."""
     table = MergeTable(spark, str(tmp_path), "part", grace_commits)
     for batch in range(20):
-        table.upsert(rows_of(spark, (1, "last", batch), *((1, f"{batch}-{n}", n) for n in range(5))).coalesce(1), ["key"])
+        table.upsert(
+            rows_of(spark, (1, "last", batch), *((1, f"{batch}-{n}", n) for n in range(5))).coalesce(1), ["key"]
+        )
 
-    assert content(table) == sorted([(1, "last", 19), *((1, f"{batch}-{n}", n) for batch in range(20) for n in range(5))])
+    assert content(table) == sorted(
+        [(1, "last", 19), *((1, f"{batch}-{n}", n) for batch in range(20) for n in range(5))]
+    )
     assert sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")) == rows_on_disk
 
 
