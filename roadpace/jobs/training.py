@@ -26,8 +26,6 @@ from roadpace.sources.tables import save_snapshot
 
 log = logging.getLogger(__name__)
 
-_IDENTITY = ("id", "event_time")
-
 DEFAULT_FEATURES = {
     "multinomial": PER_SECOND,
     "gaussian": HOURLY,
@@ -61,7 +59,7 @@ def train_speed(
     of the split. The held-out rows, speed beside prediction, replace the snapshot at `predictions_path`.
     """
     features.check_label(SPEED)
-    examples = Examples.from_history(history, features).spooled(*MEASURES, *_IDENTITY)
+    examples = Examples.stored_from_history(history, features, *MEASURES, *_identity(predictions_path))
     model = fit_regression(examples, penalty)
     described = list(dict.fromkeys((*MEASURES, CONGESTED, *features.names)))
     model = model.with_report(
@@ -77,7 +75,7 @@ def train_speed_forest(history: DataFrame, model_path: str, features: FeatureSet
     The report holds RMSE, MAE and R² for both sides of the split, and each feature's importance.
     """
     features.check_label(SPEED)
-    examples = Examples.from_history(history, features).spooled()
+    examples = Examples.stored_from_history(history, features)
     model = fit_speed_forest(examples)
     model = model.with_report(
         errors=_keyed(regression_errors(model.predict(examples.rows))),
@@ -101,7 +99,7 @@ def train_congestion(
     """
     features = features or DEFAULT_FEATURES[method]
     features.check_label(CONGESTED)
-    examples = Examples.from_history(history, features).spooled(*_IDENTITY)
+    examples = Examples.stored_from_history(history, features, *_identity(predictions_path))
     model = fit_classifier(examples, method)
     model = model.with_report(**_keyed(confusion(model.predict(examples.test), "split")))
     if isinstance(model.predictor, Trees):
@@ -124,6 +122,11 @@ def train_speed_per_type(history: DataFrame, models_path: str) -> None:
     save_snapshot(experiments.fit_per_type(complete_readings(history)), models_path)
 
 
+def _identity(predictions_path: str | None) -> tuple[str, ...]:
+    """Written predictions say which reading they are for."""
+    return ("id", "event_time") if predictions_path else ()
+
+
 def _keyed(small: DataFrame) -> dict[str, dict]:
     """A result of a few rows as a mapping from its first column to the others."""
     return {key: dict(zip(small.columns[1:], values, strict=True)) for key, *values in small.collect()}
@@ -136,5 +139,5 @@ def _saved(model: Model, examples: Examples, path: str, predictions_path: str |
     if predictions_path:
         predicted = trained.held_out_predictions()
         outputs = [name for name in ("probability", "prediction") if name in predicted.columns]
-        save_snapshot(predicted.select("row_id", *_IDENTITY, model.label, *outputs), predictions_path)
+        save_snapshot(predicted.select("row_id", *_identity(predictions_path), model.label, *outputs), predictions_path)
     return trained

@@ -71,6 +71,14 @@ class Examples:
         """The examples in a raw history: its complete rows."""
         return cls.from_readings(complete_readings(history), features)
 
+    @classmethod
+    def stored_from_history(cls, history: DataFrame, features: FeatureSet, *extra: str) -> Self:
+        """`from_history` and `spooled` in one, reading and parsing the raw text only once."""
+        needed = dict.fromkeys(("row_id", "event_time", "id", "type", SPEED, *features.names, *extra))
+        readings = complete_readings(history)
+        typed = workspace.spool(readings.select(*[name for name in needed if name in readings.columns]))
+        return cls.from_readings(typed, features).spooled(*extra)
+
     @classmethod
     def from_readings(cls, readings: DataFrame, features: FeatureSet) -> Self:
         rows = with_split(readings).withColumn(CONGESTED, congestion_flag())

@@ -48,8 +48,8 @@ class MergeTable:
 
     def create_if_missing(self, schema: StructType, keys: Sequence[str] = (), order: Sequence[str] = ()) -> None:
         """With `keys`, readers see one row per key: the greatest by `order`, and then the last appended."""
-        if not self.exists:
-            self._commit(schema, {}, None, keys=list(keys), order=list(order))
+        if not self.exists or (keys and not self._manifest.get("keys")):
+            self._commit(schema, self.partitions, self.last_batch, keys=list(keys), order=list(order))
 
     def read(self, only: Iterable[str] | None = None) -> DataFrame:
         """The current rows, of all partitions or of those named."""
@@ -94,22 +94,24 @@ class MergeTable:
         Now and then a partition's newest writes are folded into one, by its keys and by `fold`. A row is
         thus rewritten a logarithmic number of times, and a reader opens logarithmically many folders.
         """
-        write, values = self._write(rows) if not batch or batch != self.last_batch else (None, [])
+        if batch and batch == self.last_batch:
+            return
+        write, values = self._write(rows)
         partitions = self.partitions
         if values:
             self._commit(
                 rows.schema, partitions | {value: partitions.get(value, {}) | {write: 0} for value in values}, batch
             )
-        elif write:
+        else:
             self._expiring.append({f"{self._versions.data}/{write}"})
 
         while due := self._due_for_folding():
-            write, _ = self._write(self._read(due).transform(fold or (lambda same: same)))
+            write, values = self._write(self._read(due).transform(fold or (lambda same: same)))
             partitions = self.partitions
             for value, folded in due.items():
                 older = {name: folds for name, folds in partitions[value].items() if name not in folded}
-                partitions[value] = older | {write: max(folded.values()) + 1}
-            self._commit(rows.schema, partitions, self.last_batch)
+                partitions[value] = older | ({write: max(folded.values()) + 1} if value in values else {})
+            self._commit(rows.schema, {value: held for value, held in partitions.items() if held}, self.last_batch)
 
     def superseded_folders(self) -> list[str]:
         """Folders of earlier versions, which a retention policy may remove once nobody reads them."""

@@ -1,6 +1,7 @@
 """Score the topic with a speed model that is retrained for every new day of record time."""
 
 import logging
+from dataclasses import replace
 from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from roadpace import workspace
 from roadpace.functions.geo import is_located
 from roadpace.models import cohorts
+from roadpace.models.dictionary import ResidentDictionary
 from roadpace.models.features import NothingToLearn
 from roadpace.models.model import Model
 from roadpace.operators.messages import message_readings
@@ -52,6 +54,7 @@ class DailyRefresh:
         self._seen = RowTable(f"{folder}/message-cohorts", "record_date")
         self._held = RowTable(f"{folder}/held", "record_date")
         self._predictions = RowTable(f"{folder}/predictions", "model_date")
+        self._serving: tuple[str, Model, ResidentDictionary] | None = None
 
     def start(self, history: DataFrame, messages: DataFrame, run: Run) -> StreamingQuery:
         """Summarise the raw history, on the first start only, and begin to score."""
@@ -66,6 +69,7 @@ class DailyRefresh:
         """Score all that is still held, date after date. Call it when no earlier messages can come."""
         for day in self._waiting():
             self._release(day)
+        self._retire()
 
     def model_path(self, day: str) -> str:
         return f"{self._folder}/models/{day}"
@@ -83,8 +87,8 @@ class DailyRefresh:
             F.collect_set(F.when(day.isin(versions), day)), F.percentile_approx(F.unix_seconds("record_time"), 0.5)
         ).first()
         self._held(readings.where(~day.isin(versions)), batch)
-        for known in ready:
-            self._predict(Model.load(self._spark, self.model_path(known)), readings.where(day == known))
+        for known in sorted(ready):
+            self._serve(known, readings.where(day == known))
 
         for waiting in self._waiting():
             begun = (datetime.combine(date.fromisoformat(waiting), time(), UTC) + self._grace).timestamp()
@@ -95,6 +99,24 @@ class DailyRefresh:
                 break
             self._release(waiting)
 
+    def _serve(self, day: str, readings: DataFrame) -> None:
+        """The newest version in use stays resident; a straggler's older one is loaded just for it."""
+        if self._serving and day < self._serving[0]:
+            self._predict(Model.load(self._spark, self.model_path(day)), readings)
+            return
+        if not self._serving or day > self._serving[0]:
+            self._retire()
+            model = Model.load(self._spark, self.model_path(day))
+            self._serving = (day, model, ResidentDictionary(model.dictionary))
+        _, model, dictionary = self._serving
+        with dictionary.excerpt_for(readings) as excerpt:
+            self._predict(replace(model, dictionary=excerpt), readings)
+
+    def _retire(self) -> None:
+        if self._serving:
+            self._serving[2].release()
+        self._serving = None
+
     def _versions(self) -> list[str]:
         """The dates whose version has been committed."""
         days = files.list_names(self._spark, f"{self._folder}/models")

@@ -7,7 +7,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 
-TABLES = ("observations", "csv_lines", "topic_messages", "stored_points", "point_writes")
+TABLES = ("observations", "csv_lines", "topic_messages", "stored_points", "point_writes", "repaired_bodies")
 
 
 def run_sql(statement: str, data_dir: str | Path) -> pa.Table:

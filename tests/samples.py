@@ -26,6 +26,7 @@ LAYOUTS = {
     "topic_messages": schemas.MESSAGES,
     "stored_points": schemas.POINTS,
     "point_writes": schemas.POINT_WRITES,
+    "repaired_bodies": schemas.REPAIRS,
 }
 
 NOON = datetime(2025, 1, 6, 12, tzinfo=UTC)
@@ -130,18 +131,21 @@ def write_dataset(folder: Path, parts: int = 1, **tables: Sequence[dict]) -> str
 
 
 def odd_tables() -> dict[str, list[dict]]:
-    """All five tables, small but full of copies, dirt and values that sit on a boundary."""
+    """The tables of readings and points, small but full of copies, dirt and values that sit on a boundary."""
     chance = random.Random(7)
     past = [fields for _, fields in _drive(chance, NOON - timedelta(days=10), days=10, trips=70)]
     live = list(_drive(chance, NOON, days=3, trips=45))
     stored = _points(chance, trips=30)
-    return {
+    tables = {
         "observations": history(past),
         "csv_lines": _lines(chance, [fields for _, fields in live[:200]] + chance.sample(past, 80)),
         "topic_messages": _messages(chance, live, past),
         "stored_points": stored,
         "point_writes": _writes(chance, stored),
     }
+    bodies = [row["value"] for row in tables["topic_messages"]]
+    repairs = [row | {"value": chance.choice(bodies)} for row in tables["topic_messages"][::2]]
+    return tables | {"repaired_bodies": repairs + repairs[:20]}
 
 
 def _trips(chance: random.Random, first_day: datetime, days: int, trips: int) -> Iterator[tuple[str, list[datetime]]]:

@@ -1,12 +1,17 @@
 """The command line, from CSV files to points in a folder that stands in for the store."""
 
 import json
+import shutil
+from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow.parquet as pq
 import pytest
 
 from roadpace import cli
+from roadpace.models.features import HOURLY
 from roadpace.plans import speed
 from roadpace.plans.catalog import named_queries
+from roadpace.plans.dataset import saved_model
 from roadpace.schemas import READING_FIELDS
 from roadpace.sources.tables import read_snapshot
 from tests import samples
@@ -78,9 +83,8 @@ def test_training_commands_write_their_held_out_predictions(spark, tmp_path, cap
     for command, label, values in (
         ("speed", "speed_kmh", held_out), ("congestion", "congested", [int(n < 15) for n in held_out])
     ):
-        cli.main(
-            f"train-{command} --history {tmp_path}/csv --model {tmp_path}/{command} --predictions {tmp_path}/rows".split()
-        )
+        paths = f"--history {tmp_path}/csv --model {tmp_path}/{command} --predictions {tmp_path}/rows"
+        cli.main(f"train-{command} {paths}".split())
         found = read_snapshot(spark, f"{tmp_path}/rows").orderBy("row_id").collect()
         assert [(row.row_id, row[label]) for row in found] == list(zip(held_out, values))
         assert None not in [row.prediction for row in found]
@@ -96,3 +100,53 @@ def test_publishing_all_columns_follows_each_header(spark, tmp_path):
     bodies = [json.loads(row.value) for row in spark.read.parquet(f"{tmp_path}/vehicles_topic").collect()]
     assert sorted(bodies, key=len) == [{"ts": 60}, {"ts": 60, "id": "2", "lane": 'a,"b"', "": ""}]
     assert [row.line for row in read_snapshot(spark, f"{tmp_path}/short").collect()] == ["1,2"]
+
+
+HISTORY = "--history {data}/observations.parquet --format parquet"
+LANDED = "--landed {data}/csv_lines.parquet --format parquet"
+STREAM = "--broker {data} --topic topic_messages.parquet --start earliest --checkpoint {here}/progress"
+WRITES = "--writes {data}/point_writes.parquet --rejects {here}/rejects"
+OUTPUT = "--output {here}/out"
+COMMANDS = (
+    f"tune-speed {HISTORY} --model {{here}}/out",
+    f"train-per-type {HISTORY} {OUTPUT}",
+    f"rehearse {HISTORY} {OUTPUT}",
+    f"sketch-vehicles {HISTORY} {OUTPUT}",
+    f"road-speeds {HISTORY} --roads {{data}}/road_segments.parquet --origin 43.62 -100.41 {OUTPUT}",
+    f"score-with-refresh {STREAM} {HISTORY} --finish {OUTPUT}",
+    f"slowdowns {STREAM} {HISTORY} {OUTPUT}",
+    f"archive {STREAM} --rejects {{here}}/rejects {OUTPUT}",
+    f"monitor-error {STREAM} --model {{model}} {OUTPUT}",
+    f"dashboard lag {STREAM} {OUTPUT}",
+    *(f"{name} {STREAM} {OUTPUT}" for name in ("deduplicate", "vehicle-state", "top-senders", "track-trips")),
+    f"dead-letters {STREAM} --output {{here}}/letters; replay-dead-letters --letters {{here}}/letters"
+    " --repairs {data}/repaired_bodies.parquet --model {model} --rejects {here}/dead --point-table {here}/out",
+    f"ingest {LANDED} --rejects {{here}}/rejects --checkpoint {{here}}/progress {OUTPUT}",
+    f"merge-history {LANDED} {OUTPUT}",
+    f"backfill {LANDED} --model {{model}} {OUTPUT}",
+    f"export-points {WRITES} {OUTPUT}",
+    f"merge-points {WRITES} {OUTPUT}",
+    f"deliver-points {WRITES} --store {{here}}/out",
+    f"downsample --points {{data}}/stored_points.parquet {OUTPUT}",
+)
+
+
+def test_each_command_writes_rows(spark, data_root, tmp_path):
+    data = str(data_root / "sf0.001")
+    dataset = tmp_path / "dataset"
+    for table in ("csv_lines", "topic_messages"):
+        (dataset / f"{table}.parquet").mkdir(parents=True)
+        shutil.copy(f"{data}/{table}.parquet", dataset / f"{table}.parquet")
+    for table in ("observations", "road_segments", "repaired_bodies", "point_writes", "stored_points"):
+        shutil.copy(f"{data}/{table}.parquet", dataset)
+    model = saved_model(spark, data, HOURLY)
+
+    def wrote_rows(commands: str) -> bool:
+        here = tmp_path / commands.split()[0]
+        for command in commands.format(data=dataset, here=here, model=model).split(";"):
+            cli.main(command.split())
+        tables, texts = ((here / "out").rglob(pattern) for pattern in ("*.parquet", "*.txt"))
+        return any(pq.read_metadata(file).num_rows for file in tables) or any(file.stat().st_size for file in texts)
+
+    with ThreadPoolExecutor(6) as pool:
+        assert dict(zip(COMMANDS, pool.map(wrote_rows, COMMANDS))) == dict.fromkeys(COMMANDS, True)

@@ -2,11 +2,12 @@
 
 import pytest
 
+from roadpace.jobs import training
 from roadpace.models.features import PER_SECOND
 from roadpace.models.model import Model
 from roadpace.operators.lookup import BROADCAST_LIMIT_SETTING
 from roadpace.plans import monitoring, preparation, traffic
-from roadpace.plans.dataset import saved_model, topic_messages
+from roadpace.plans.dataset import observations, saved_model, topic_messages
 from roadpace.streaming.scoring import score_messages
 
 
@@ -51,3 +52,16 @@ def test_scans_read_only_the_columns_and_rows_that_are_needed(spark, odd_dir, pl
 
 def test_no_answer_per_reading_is_broadcast(spark, odd_dir, plan_of):
     assert "GreaterThan(copies,1000)" in plan_of(traffic.nearby_traffic_speed(spark, odd_dir))
+
+
+def test_training_reads_the_raw_history_once(spark, odd_dir, odd_tables, tmp_path):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    history = observations(spark, odd_dir)
+    training.train_speed(history.mapInArrow(counted, history.schema), str(tmp_path))
+    assert rows_read.value == len(odd_tables["observations"])

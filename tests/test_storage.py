@@ -122,3 +122,13 @@ def test_a_cluster_must_name_its_shared_folder(master):
     session.conf.get.return_value = None
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         workspace.shared_folder(session)
+
+
+def test_folding_may_move_all_of_a_partition_s_rows_to_another(spark, tmp_path):
+    def totals(rows):
+        return rows.groupBy("key").agg(F.max("part").alias("part"), F.sum("value").alias("value")).select(*rows.columns)
+
+    table = MergeTable(spark, str(tmp_path), "part")
+    for batch in [*range(8), 7]:
+        table.append(rows_of(spark, (1, "a", 1), (2, "a", 10)).coalesce(1), f"batch-{batch}", totals)
+    assert content(table) == [(2, "a", 88)]
