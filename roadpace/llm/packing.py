@@ -98,7 +98,9 @@ def pack(
     pieces = workspace.spool(pieces.drop("sequence_id", "offset", "shard"))
     largest_phase = pieces.groupBy("phase").count().agg(F.max("count")).first()[0] or 1
     shards = -(-largest_phase // shard_pieces)
-    shard = F.col("phase") * shards + F.pmod(F.xxhash64("doc_id", "piece"), F.lit(shards))
+    # The place in the stored file spreads even a flood of one id, and is the same when a task is retried.
+    draw = F.xxhash64("doc_id", "piece", pieces.metadataColumn("_metadata")["row_index"])
+    shard = F.col("phase") * shards + F.pmod(draw, F.lit(shards))
 
     def pack_shard(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")])

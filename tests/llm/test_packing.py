@@ -70,6 +70,12 @@ def test_sequences_hold_every_token_once_without_gaps(spark):
     )
 
 
+def test_a_flood_of_one_row_is_spread_over_the_shards(spark):
+    pieces = frame(spark, [(1, 0, 1, 0)] * 1000, "doc_id long, piece int, length long, phase long")
+    sizes = packing.pack(pieces, shard_pieces=100).groupBy("sequence_id").count().collect()
+    assert len(sizes) == 10 and max(size["count"] for size in sizes) < 200
+
+
 @pytest.mark.parametrize("rule", ["norm", "dot"])
 def test_every_limit_binds(rule):
     lengths = np.sort(np.random.default_rng(0).geometric(0.08, 600).clip(1, 50))[::-1]
