@@ -34,7 +34,10 @@ _FORMATTED = (
     "text string, loss_spans array<struct<start: long, end: long>>, "
     "attachments array<struct<type: string, uri: string, start: long, n_tokens: long>>, n_tokens long"
 )
-_DIGESTS = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long, n_tokens long"
+_DIGESTS = (
+    "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
+    "formatted_chars long, n_tokens long"
+)
 _ROWS_AT_ONCE = 512
 
 

@@ -38,7 +38,9 @@ def test_parts_become_ordered_placeholders_with_their_token_counts(spark):
     )
     (row,) = chat.join_turns(chat.format_turns(turns)).collect()
 
-    assert row.text == "<turn>user\nsee<image/><audio/></turn>\n<turn>assistant\na<document/>b</turn>\n<turn>user\n</turn>\n"
+    assert row.text == (
+        "<turn>user\nsee<image/><audio/></turn>\n<turn>assistant\na<document/>b</turn>\n<turn>user\n</turn>\n"
+    )
     assert [row.text[span.start : span.end] for span in row.loss_spans] == ["a", "b"]
     assert [(each.uri, each.n_tokens) for each in row.attachments] == [("a.png", 6), ("b.wav", 50), ("c.pdf", 1536)]
     assert all(row.text.startswith(f"<{each.type}/>", each.start) for each in row.attachments)

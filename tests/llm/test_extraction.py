@@ -7,12 +7,14 @@ PAGES = "page_id long, url string, html string"
 
 # The pages are made up for the test.
 CLUTTERED = """<!DOCTYPE html><html><head><title>Tab</title><style>p{}</style><script>var t="</p>";</script></head>
-<body class="has-sidebar"><header><h1>Site</h1></header><nav><ul><li><a href="/">Home</a><li><a href="/a>b">More</a></ul></nav>
+<body class="has-sidebar"><header><h1>Site</h1></header>
+<nav><ul><li><a href="/">Home</a><li><a href="/a>b">More</a></ul></nav>
 <div id="cookieNotice">We use cookies on this site, and this notice is longer than the article itself is.</div>
 <main><ARTICLE><header><h1>Fish &amp; chips</h1><p>By someone</header><!-- <p>no</p> -->
 <p>One <b>bo</b>ld\n  word,<br>a <a href=x>link</a> &lt;p&gt; &#233;&nbsp;1 < 2<p class="ad-slot">Buy<p>Two
 <div class="body"><ul><li>first<li>second</ul></div><form><input value="x">Sign up</form><p hidden>no</p>
-<section class="comments"><article><p>A reader writes far more than the author did, at very great length.</article></section>
+<section class="comments">
+<article><p>A reader writes far more than the author did, at very great length.</article></section>
 </ARTICLE><aside>Teasers</aside></main><footer>&copy; Site</footer></body></html>"""
 
 
@@ -37,7 +39,7 @@ def test_one_page_by_itself(html, text):
 
 def test_the_host_s_consensus_overrules_a_misled_page(spark):
     def page(number: int, story: str) -> str:
-        return f'<body><div class="c{number} wide"><p>{story}</p></div><div class="x"><p>{prose(0, 30)}</p></div></body>'
+        return f'<body><div class="c{number} wide"><p>{story}</p></div><div class="x"><p>{prose(0, 30)}</p></div>'
 
     long = prose(1, 50_000)
     rows = [(at, f"https://www.news.example/{at}", page(at, prose(at, 80))) for at in range(6)]
