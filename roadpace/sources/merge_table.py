@@ -95,6 +95,8 @@ class MergeTable:
         thus rewritten a logarithmic number of times, and a reader opens logarithmically many folders.
         """
         if batch and batch == self.last_batch:
+            # A stream commits its state only if the batch is computed, even one that is here already.
+            rows.write.format("noop").mode("overwrite").save()
             return
         write, values = self._write(rows)
         partitions = self.partitions

@@ -114,7 +114,11 @@ def test_the_forest_beats_the_line_on_held_out_rows(spark, data_root):
 
 
 def test_the_cell_forecast_beats_expecting_no_change(spark, data_root):
-    rows = speed.cell_speed_forecast(spark, str(data_root / "sf0.1")).collect()
+    rows = (
+        speed.cell_speed_forecast(spark, str(data_root / "sf0.1"))
+        .where("split = 'test' AND next_speed IS NOT NULL")
+        .collect()
+    )
     forecast = np.mean([(row.prediction - row.next_speed) ** 2 for row in rows])
     unchanged = np.mean([(row.speed_kmh - row.next_speed) ** 2 for row in rows])
     assert forecast < 0.9 * unchanged
