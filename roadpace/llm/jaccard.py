@@ -156,15 +156,20 @@ def _shared_prefixes(sets: DataFrame, members: DataFrame, join: JaccardJoin) ->
     lists = workspace.spool(postings.groupBy("token").agg(F.count("*").alias("length")).where(F.col("length") > 1))
     tokens = F.sort_array(F.collect_set(F.struct("token", "length"))).alias("tokens")
     shared = postings.join(lists, "token").groupBy("node", "size").agg(tokens)
-    return workspace.spool(shared.where(F.size("tokens") >= _overlap_needed(F.col("size") * join.percent / 100)))
+    return workspace.spool(
+        shared.where(F.size("tokens") >= _overlap_needed(F.col("size").cast("long") * join.percent / 100))
+    )
 
 
 def choose_boundary(shared: DataFrame, join: JaccardJoin) -> int:
     """The size up to which enumerating subsets, and beyond which scanning lists, touches fewest entries."""
     n_tokens = F.size("tokens").cast("double")
-    scanned = F.aggregate(
-        "tokens.length", F.lit(0.0), lambda total, length: total + F.least(length, F.lit(join.long_list))
-    )
+
+    def with_scan(total: Column, length: Column) -> Column:
+        """A short list costs each member its share of the pairs; a crowd costs it one entry."""
+        return total + F.when(length <= join.long_list, (length + 1) / 2).otherwise(1)
+
+    scanned = F.aggregate("tokens.length", F.lit(0.0), with_scan)
     classes = (
         shared.groupBy(F.floor(F.log2("size") * _SIZE_CLASSES_PER_DOUBLING))
         .agg(
@@ -202,7 +207,7 @@ def _candidates(shared: DataFrame, join: JaccardJoin) -> DataFrame:
         F.filter("tokens", lambda entry: entry["length"] <= join.long_list)["token"].alias("short"),
         F.filter("tokens", lambda entry: entry["length"] > join.long_list)["token"].alias("long"),
     )
-    crowded = large.where(2 * F.size("long") > _overlap_needed(F.col("size") * join.percent / 100))
+    crowded = large.where(2 * F.size("long") > _overlap_needed(F.col("size").cast("long") * join.percent / 100))
     buckets = subsets.unionByName(crowded.select("node", F.explode("long").alias("bucket")))
     heads = workspace.spool(
         buckets.groupBy("bucket").agg(F.min("node").alias("head"), F.count("*").alias("n")).where(F.col("n") > 1)
