@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadpace import workspace
@@ -23,22 +23,30 @@ from roadpace.operators.ordering import with_rank
 _ROUNDING_SLACK = 1e-9
 _LEADING_AXES = 12
 _PAIRS_AT_ONCE = 2**15
+_GROUP = ["label", "width"]
 
 
-def link_vectors(vectors: DataFrame, threshold: float = 0.98, block_vectors: int = 1024) -> DataFrame:
+def link_vectors(vectors: DataFrame, threshold: float = 0.98, block_vectors: int = 2048) -> DataFrame:
     """Link the rows of `vec_id`, `embedding` and `label` whose labels are equal and whose cosine is ≥ `threshold`.
 
     Returns one row per id: `n_links` (others linked directly), `component_id` (the smallest id that links
     lead to) and `kept` (it is that id). A vector links with nothing if its label is null, or if it is null,
     empty, zero or has a null or non-finite component. Vectors of different lengths never link. Equal
-    vectors are compared once. Rows that repeat an id are one vector, the greatest should they differ. Rows
+    vectors are compared once. Rows that repeat an id are one vector, chosen by hash should they differ. Rows
     without an id are left out, other columns are ignored, and no rows give no rows.
     """
-    members = workspace.spool(_fold_copies(vectors))
-    nodes = members.where((F.col("vec_id") == F.col("node")) & F.col("vector").isNotNull())
-    nodes = nodes.select("node", "copies", "label", F.size("vector").alias("width"), "vector")
-    axes = principal_axes(nodes)
-    tiles = _tiles(nodes, axes, threshold, block_vectors)
+    rows = _usable(vectors)
+    axes = principal_axes(rows.where(F.col("vector").isNotNull()))
+    members = workspace.spool(_fold_copies(rows, axes))
+    nodes = members.where((F.col("vec_id") == F.col("node")) & F.col("place").isNotNull())
+    originals = rows.select("vec_id", "digest", "vector").dropDuplicates(["vec_id", "digest"])
+    tiles = (
+        _with_blocks(nodes, threshold, block_vectors)
+        .join(originals, ["vec_id", "digest"])
+        .withColumn("partner", F.explode(F.sequence("first_partner", "last_partner")))
+        .withColumns({"row_block": F.least("block", "partner"), "column_block": F.greatest("block", "partner")})
+        .select(*_GROUP, "row_block", "column_block", "block", "node", "copies", "vector")
+    )
 
     def compare(tile: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("node")
@@ -48,27 +56,41 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.98, block_vectors: int
         left, right = similar_pairs(original, _rotated(original, axes), *sides, threshold)
         return links.summarise_tile(rows["node"].to_numpy(), rows["copies"].to_numpy(), left, right)
 
-    summaries = tiles.groupBy("label", "width", "row_block", "column_block").applyInArrow(compare, links.TILE_SUMMARY)
+    summaries = tiles.groupBy(*_GROUP, "row_block", "column_block").applyInArrow(compare, links.TILE_SUMMARY)
     linked = links.with_links(members.select("vec_id", "node", "copies"), summaries)
     return linked.select("vec_id", "n_links", "component_id", (F.col("vec_id") == F.col("component_id")).alias("kept"))
 
 
-def _fold_copies(vectors: DataFrame) -> DataFrame:
-    """One row per id, whose `vector` is null if unusable, and whose `node` is the smallest id with an equal one."""
-    vector = F.col("embedding").cast("array<double>")
-    usable = (
-        F.forall(vector, lambda x: F.abs(x) < math.inf)
-        & F.exists(vector, lambda x: x != 0)
-        & F.col("label").isNotNull()
+def _usable(vectors: DataFrame) -> DataFrame:
+    """The rows with their `vector`, null if it can link with nothing, its `width` and a 128-bit `digest`."""
+    finite = F.forall("embedding", lambda x: F.abs(x) < math.inf)
+    usable = finite & F.exists("embedding", lambda x: x != 0) & F.col("label").isNotNull()
+    rows = vectors.where(F.col("vec_id").isNotNull()).select(
+        F.col("vec_id").cast("long"), "label", F.when(usable, F.col("embedding")).alias("vector")
     )
-    rows = vectors.where(F.col("vec_id").isNotNull()).groupBy(F.col("vec_id").cast("long").alias("vec_id"))
-    once = rows.agg(
-        F.max(F.when(usable, F.struct("label", vector.alias("vector")))).alias("row")
-    ).select("vec_id", "row.*")
     digest = F.struct(*[F.xxhash64(F.lit(seed), "label", "vector") for seed in (1, 2)])
-    once = workspace.spool(once.withColumn("digest", digest))
+    return rows.withColumns({"width": F.array_size("vector"), "digest": digest})
+
+
+def _fold_copies(rows: DataFrame, axes: np.ndarray) -> DataFrame:
+    """Per id its `place` on the first axis, and as its `node` the smallest id with an equal vector.
+
+    The vectors themselves stay behind until the tiles are known.
+    """
+
+    @F.arrow_udf("double")
+    def on_first_axis(vectors: pa.Array) -> pa.Array:
+        widths, places = pc.fill_null(pc.list_value_length(vectors), 0).to_numpy(), np.zeros(len(vectors))
+        for width in np.unique(widths[widths > 0]):
+            places[widths == width] = _rotated(_matrix(vectors.filter(widths == width)), axes)[:, 0]
+        return pa.array(places, mask=widths == 0)
+
+    described = rows.select(
+        "vec_id", F.struct("width", "digest", "label", on_first_axis("vector").alias("place")).alias("row")
+    )
+    once = workspace.spool(described.groupBy("vec_id").agg(F.max("row").alias("row")).select("vec_id", "row.*"))
     classes = (
-        once.where(F.col("vector").isNotNull())
+        once.where(F.col("place").isNotNull())
         .groupBy("digest")
         .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
     )
@@ -77,9 +99,9 @@ def _fold_copies(vectors: DataFrame) -> DataFrame:
     )
 
 
-def principal_axes(nodes: DataFrame) -> np.ndarray:
+def principal_axes(rows: DataFrame) -> np.ndarray:
     """As columns by falling variance, the axes of all unit vectors of the commonest `width`."""
-    commonest = nodes.groupBy("width").count().orderBy(F.desc("count"), "width").first()
+    commonest = rows.groupBy("width").count().orderBy(F.desc("count"), "width").first()
     width = commonest["width"] if commonest else 1
 
     def add_moments(batch: pa.RecordBatch, moments: np.ndarray) -> None:
@@ -87,49 +109,34 @@ def principal_axes(nodes: DataFrame) -> np.ndarray:
         moments += extended.T @ extended
 
     moments = total_over(
-        nodes.where(F.col("width") == width).select("vector"), add_moments, (width + 1, width + 1), np.float64
+        rows.where(F.col("width") == width).select("vector"), add_moments, (width + 1, width + 1), np.float64
     )
     moments /= max(moments[-1, -1], 1)
     mean = moments[-1, :-1]
     return np.linalg.eigh(moments[:-1, :-1] - np.outer(mean, mean)).eigenvectors[:, ::-1].copy()
 
 
-def _tiles(nodes: DataFrame, axes: np.ndarray, threshold: float, block_vectors: int) -> DataFrame:
-    """Each node once for every block within reach of its own."""
-
-    @F.arrow_udf("double")
-    def on_first_axis(vectors: pa.Array) -> pa.Array:
-        widths, places = pc.list_value_length(vectors).to_numpy(), np.zeros(len(vectors))
-        for width in np.unique(widths):
-            places[widths == width] = _rotated(_matrix(vectors.filter(widths == width)), axes)[:, 0]
-        return pa.array(places)
+def _with_blocks(nodes: DataFrame, threshold: float, block_vectors: int) -> DataFrame:
+    """Add each node's `block`, and the first and last block within reach of it.
 
-    group = ["label", "width"]
-    ranked = with_rank(
-        workspace.spool(nodes.withColumn("place", on_first_axis("vector"))), group, ["place", "node"], "rank"
-    )
+    Each block is an interval of the first axis, widened by half the reach on either side. One sweep over the
+    intervals' ends counts the blocks that ended before it began, and those that began before it ended.
+    """
+    ranked = with_rank(nodes, _GROUP, ["place", "node"], "rank")
     blocks = workspace.spool(ranked.withColumn("block", F.call_function("div", F.col("rank"), F.lit(block_vectors))))
-    extents = workspace.spool(
-        blocks.groupBy(*group, "block").agg(F.min("place").alias("low"), F.max("place").alias("high"))
+    half_reach = math.sqrt(max(2 - 2 * threshold, 0) + _ROUNDING_SLACK) / 2
+    ends = F.array(F.min("place") - half_reach, F.max("place") + half_reach).alias("ends")
+    events = (
+        blocks.groupBy(*_GROUP, "block").agg(ends).select(*_GROUP, "block", F.posexplode("ends").alias("closes", "at"))
     )
-    reach = math.sqrt(max(2 - 2 * threshold, 0) + _ROUNDING_SLACK)
-    partners = extents.join(extents.toDF(*group, "partner", "partner_low", "partner_high"), group).where(
-        (F.col("partner_low") <= F.col("high") + reach) & (F.col("partner_high") >= F.col("low") - reach)
+    sweep = Window.partitionBy(*_GROUP).orderBy("at", "closes")
+    counted = events.withColumns(
+        {"ended": F.sum("closes").over(sweep), "begun": F.sum(1 - F.col("closes")).over(sweep)}
     )
-    spans = partners.groupBy(*group, "block").agg(F.min("partner").alias("first"), F.max("partner").alias("last"))
-    return (
-        blocks.join(spans, [*group, "block"])
-        .withColumn("partner", F.explode(F.sequence("first", "last")))
-        .select(
-            *group,
-            F.least("block", "partner").alias("row_block"),
-            F.greatest("block", "partner").alias("column_block"),
-            "block",
-            "node",
-            "copies",
-            "vector",
-        )
+    spans = counted.groupBy(*_GROUP, "block").agg(
+        F.min("ended").alias("first_partner"), (F.max("begun") - 1).alias("last_partner")
     )
+    return blocks.join(spans, [*_GROUP, "block"])
 
 
 def similar_pairs(
@@ -166,7 +173,7 @@ def _doublings(start: int, width: int) -> Iterator[tuple[int, int]]:
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """The vectors as rows, each scaled by a power of two, which changes no cosine, so that no square overflows."""
-    matrix = pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1)
+    matrix = pc.list_flatten(vectors).to_numpy().astype(np.float64).reshape(len(vectors), -1)
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(1, keepdims=True))[1])
 
 
