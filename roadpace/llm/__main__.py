@@ -12,6 +12,7 @@ JOBS = {
     "quality": queries.document_quality,
     "language": queries.document_languages,
     "toxicity": queries.toxicity_scores,
+    "perplexity": queries.document_perplexities,
     "similar-documents": queries.similar_documents,
     "similar-embeddings": queries.similar_embeddings,
     "mix": queries.curriculum_mix,

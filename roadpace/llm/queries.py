@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpace.llm import embeddings, extraction, jaccard, language, mixing, packing, quality, toxicity
+from roadpace.llm import backoff, embeddings, extraction, jaccard, language, mixing, packing, quality, toxicity
 
 # The mean weights are 5, 2 and 1. Training starts broad and ends on the favoured sources.
 CURRICULUM = ((4.0, 5.0, 6.0), (2.0, 2.0, 2.0), (1.5, 1.0, 0.5))
@@ -80,3 +80,8 @@ def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the main text of each web page."""
     return extraction.extract_main_text(read_table(spark, data_dir, "pages"))
+
+
+def document_perplexities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each document by stupid backoff over the trigram counts of all documents."""
+    return backoff.score_documents(read_table(spark, data_dir, "documents"), order=3)
