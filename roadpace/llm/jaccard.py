@@ -10,6 +10,7 @@
 The order comes from a fixed number of counters. It affects the work, never the result.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -173,7 +174,8 @@ def choose_boundary(shared: DataFrame, join: JaccardJoin) -> int:
     classes = (
         shared.groupBy(F.floor(F.log2("size") * _SIZE_CLASSES_PER_DOUBLING))
         .agg(
-            F.max("size").alias("size"),
+            F.min("size").alias("smallest"),
+            F.max("size").alias("largest"),
             F.sum(n_tokens * (n_tokens - 1) / 2).alias("subsets"),
             F.sum(scanned).alias("scans"),
         )
@@ -181,10 +183,12 @@ def choose_boundary(shared: DataFrame, join: JaccardJoin) -> int:
     )
 
     def cost(boundary: int) -> float:
-        subsets = sum(row["subsets"] for row in classes if row["size"] <= boundary)
-        return subsets + sum(row["scans"] for row in classes if 100 * row["size"] > join.percent * boundary)
+        """Sets just below the boundary pay both ways, since they may link with one above it."""
+        subsets = sum(row["subsets"] for row in classes if row["smallest"] <= boundary)
+        return subsets + sum(row["scans"] for row in classes if 100 * row["largest"] > join.percent * boundary)
 
-    return min(sorted([0, *(row["size"] for row in classes)]), key=cost)
+    clearing_a_class = [math.ceil(100 * row["largest"] / join.percent) for row in classes]
+    return min(sorted([0, *clearing_a_class]), key=cost)
 
 
 def _candidates(shared: DataFrame, join: JaccardJoin) -> DataFrame:

@@ -103,11 +103,15 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
 
 
 def test_boundary_follows_the_cost(spark):
-    few_tokens_on_long_lists = (1, 30, [{"token": n, "length": 500} for n in range(4)])
-    many_tokens_on_short_lists = (2, 900, [{"token": n, "length": 2} for n in range(90)])
+    def node(size: int, n_tokens: int, length: int) -> tuple:
+        return size, size, [{"token": token, "length": length} for token in range(n_tokens)]
+
+    few_tokens_with_many_pairs, member_of_a_crowd, many_tokens_with_few_pairs = node(30, 4, 20), node(
+        150, 20, 5000
+    ), node(900, 90, 2)
     schema = "node long, size int, tokens array<struct<token: long, length: long>>"
-    shared = frame(spark, [few_tokens_on_long_lists, many_tokens_on_short_lists], schema)
-    assert jaccard.choose_boundary(shared, jaccard.JaccardJoin()) == 30
+    shared = frame(spark, [few_tokens_with_many_pairs, member_of_a_crowd, many_tokens_with_few_pairs], schema)
+    assert 30 / 0.8 <= jaccard.choose_boundary(shared, jaccard.JaccardJoin()) < 150
 
 
 def test_components_of_a_graph_too_large_for_one_task(spark):
