@@ -18,11 +18,13 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are in none of the corpus's languages. The `lang` column only serves to learn them."""
+    queries.use_small_batches(spark)
     return language.keep_identified(docs, queries.language_model(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group whose five-word shingles have a Jaccard similarity of 0.8 or more."""
+    queries.use_small_batches(spark)
     return jaccard.drop_near_duplicates(docs, jaccard.JaccardJoin(width=5, percent=80))
 
 
@@ -33,6 +35,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every copy's pieces in sequences. Each file of the mix is a phase, so sequence ids follow its order."""
+    queries.use_small_batches(spark)
     file_number = F.regexp_extract(F.input_file_name(), r"/part-(\d+)[^/]*$", 1).try_cast("long")
     return queries.packed_digests(docs, phase=file_number)
 
