@@ -40,10 +40,10 @@ def plan_mix(
     rows and null ids are documents like any other. Other columns are ignored; no rows give no rows.
     """
     sized = workspace.spool(documents.select("doc_id", "source", word_count(F.col("text")).alias("size")))
-    placed = _with_positions(sized, sized.count(), schedules, share, max_epochs, seed)
+    placed = _with_positions(sized, schedules, share, max_epochs, seed)
     taken = (F.col("size") * F.size("positions")).alias("taken")
-    planned = placed.select("doc_id", "source", "size", "source_size", "target", taken, "positions")
-    return planned.orderBy(F.get("positions", 0).asc_nulls_last(), "doc_id")
+    planned = placed.select("doc_id", "source", "size", "source_size", "target", taken, "positions", "draw")
+    return planned.orderBy(F.get("positions", 0).asc_nulls_last(), "doc_id", "draw").drop("draw")
 
 
 def mix(
@@ -54,21 +54,42 @@ def mix(
     The sort is by range, so files written from the result hold the curriculum in the order of their names.
     """
     sized = documents.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.struct("*").alias("row"))
-    placed = _with_positions(sized, documents.count(), schedules, share, max_epochs, seed)
+    placed = _with_positions(sized, schedules, share, max_epochs, seed)
     copies = placed.select("row", "doc_id", F.explode("positions").alias("position"))
     return copies.orderBy("position", "doc_id").select("row.*")
 
 
-def _with_positions(
-    sized: DataFrame, n_rows: int, schedules: Schedules, share: float, max_epochs: int, seed: int
-) -> DataFrame:
+def _with_draws(sized: DataFrame, seed: int) -> tuple[DataFrame, int]:
+    """The rows with `draw`, their key in the random order, and how many there are.
+
+    Rows that repeat an id draw by their copy number too, so that a flood of one id spreads like any others.
+    """
+    ids = sized.groupBy("doc_id").count()
+    n_rows, repeated = ids.agg(F.coalesce(F.sum("count"), F.lit(0)), F.bool_or(F.col("count") > 1)).first()
+    numbered = _with_copy_numbers(sized) if repeated else sized.withColumn("copy", F.lit(0))
+    draw = F.xxhash64(F.lit(seed), "doc_id", F.nullif(F.col("copy"), F.lit(0)))
+    return numbered.withColumn("draw", F.shiftrightunsigned(draw, 1)), n_rows
+
+
+def _with_copy_numbers(sized: DataFrame) -> DataFrame:
+    """Number the rows that agree in id, source and size from 0, each input partition after the one before."""
+    rows = workspace.spool(
+        sized.withColumns({"kind": F.xxhash64("doc_id", "source", "size"), "part": F.spark_partition_id()})
+    )
+    earlier = F.sum("count").over(Window.partitionBy("kind").orderBy("part").rowsBetween(*_EARLIER))
+    firsts = rows.groupBy("kind", "part").count().select("kind", "part", F.coalesce(earlier, F.lit(0)).alias("first"))
+    in_part = F.row_number().over(Window.partitionBy("kind", "part").orderBy("first")) - 1
+    numbered = rows.join(firsts, ["kind", "part"]).select(*sized.columns, (F.col("first") + in_part).alias("copy"))
+    return workspace.spool(numbered)
+
+
+def _with_positions(sized: DataFrame, schedules: Schedules, share: float, max_epochs: int, seed: int) -> DataFrame:
     """A source's running size is summed within blocks of the random order, so no task holds a source."""
+    drawn, n_rows = _with_draws(sized, seed)
     n_blocks = max(_MIN_BLOCKS, n_rows // _ROWS_PER_BLOCK)
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 1)
-    rows = sized.withColumns({
+    rows = drawn.withColumns({
         "source_key": F.coalesce(F.concat(F.lit("0"), F.col("source").cast("string")), F.lit("1")),
-        "draw": draw,
-        "block": F.call_function("div", draw, F.lit(2**63 // n_blocks)),
+        "block": F.call_function("div", F.col("draw"), F.lit(2**63 // n_blocks)),
     })
     blocks = workspace.spool(rows.groupBy("source_key", "block").agg(F.sum("size").alias("block_size")))
     sources = blocks.groupBy("source_key").agg(F.sum("block_size").alias("source_size"))

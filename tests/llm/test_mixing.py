@@ -56,3 +56,17 @@ def test_a_very_long_document_is_taken_whole_or_not_at_all(spark):
     rows = [(1, "a", "w " * 200_000), (2, "b", "w " * 50_000)]
     planned = mixing.plan_mix(frame(spark, rows, SOURCES), {"a": (1,), "b": (1,)}).collect()
     assert {row.doc_id: (row.target, row.taken) for row in planned} == {1: (125_000, 200_000), 2: (125_000, 100_000)}
+
+
+@pytest.mark.parametrize("hot_id", [7, None])
+def test_a_flood_of_one_id_is_spread_over_the_mix_whatever_the_partitions(spark, hot_id):
+    rows = [(hot_id, "a", "w w")] * 300 + [(at, "a", "w w") for at in range(100, 700)]
+    documents = frame(spark, rows, SOURCES, ["copy", "kind", "part", "first"])
+
+    def mixed_ids(n_partitions: int) -> list[int | None]:
+        return [row.doc_id for row in mixing.mix(documents.repartition(n_partitions), [(1,)]).collect()]
+
+    in_order = mixed_ids(2)
+    assert Counter(in_order) == Counter(row[0] for row in rows)
+    assert all(70 <= in_order[start : start + 300].count(hot_id) <= 130 for start in (0, 300, 600))
+    assert mixed_ids(5) == in_order
