@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadpace import workspace
 from roadpace.llm.arrays import offsets_of, ranges, scramble, text_slices
 from roadpace.llm.words import hash_words, split_words
 
@@ -45,8 +46,7 @@ def score_documents(
     each time, as do rows without an id. Other columns are ignored, and no rows give no rows.
     """
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    n_bytes = texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 16)).first()[0] or 1
-    n_blocks = -(-n_bytes // block_bytes)
+    dealt, n_bytes, n_blocks = _deal_into_blocks(texts, block_bytes)
     key_bits = min(64, n_bytes.bit_length() + _SPARE_KEY_BITS)
     partition_shift = np.uint64(key_bits - n_blocks.bit_length())
 
@@ -70,11 +70,27 @@ def score_documents(
         by_order = np.split(counts, offsets_of([len(some) for some in keys])[1:-1])
         return _summed(rows["doc_id"], offsets, by_order, alpha)
 
-    blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks))).groupBy("block")
+    blocks = dealt.groupBy("block")
     joined = blocks.applyInArrow(explode, _NGRAMS).groupBy("partition").applyInArrow(_count_and_join, _JOINED)
     return blocks.cogroup(joined.groupBy("block")).applyInArrow(score, _SCORES)
 
 
+def _deal_into_blocks(texts: DataFrame, block_bytes: int) -> tuple[DataFrame, int, int]:
+    """The rows with their `block`, the corpus's size in bytes, and the number of blocks.
+
+    Blocks are read twice and must agree, so the id decides. If the rows of one id, or those without any,
+    would overfill a block, rows are dealt by their place instead, and that deal is stored.
+    """
+    row_bytes = F.coalesce(F.octet_length("text"), F.lit(0)) + 16
+    ids = texts.groupBy("doc_id").agg(F.sum(row_bytes).alias("bytes"), F.count("*").alias("n_rows"))
+    overfills = (F.col("n_rows") > 1) & (F.col("bytes") > block_bytes)
+    n_bytes, flooded = ids.agg(F.coalesce(F.sum("bytes"), F.lit(1)), F.bool_or(overfills)).first()
+    n_blocks = -(-n_bytes // block_bytes)
+    key = F.monotonically_increasing_id() if flooded else F.col("doc_id")
+    dealt = texts.withColumn("block", F.pmod(F.xxhash64(key), F.lit(n_blocks)))
+    return workspace.spool(dealt) if flooded else dealt, n_bytes, n_blocks
+
+
 def _ngram_keys(rows: pa.Table, order: int, key_bits: int) -> tuple[np.ndarray, list[np.ndarray]]:
     """Where each text's words begin, and for n from 0 to `order` the keys of the n-grams that end at each word.
 

@@ -48,6 +48,17 @@ def test_scores_equal_brute_force(spark, order, block_bytes):
     assert [tuple(row) for row in sorted(found, key=by_id)] == [pytest.approx(row) for row in expected]
 
 
+@pytest.mark.parametrize("hot_id", [7, None])
+def test_a_flood_of_one_id_fills_many_blocks_and_scores_the_same(spark, hot_id):
+    rows = [(hot_id, prose(1, 30))] * 300 + [(at, prose(at, 30)) for at in range(100, 200)]
+    documents = frame(spark, rows, TEXTS)
+    dealt, _, n_blocks = backoff._deal_into_blocks(documents, 8_000)
+    assert max(Counter(row.block for row in dealt.collect()).values()) < 2 * len(rows) / n_blocks < 300
+
+    found = backoff.score_documents(documents, block_bytes=8_000).orderBy("doc_id").collect()
+    assert [tuple(row) for row in found] == [pytest.approx(row) for row in brute_force(rows, 3)]
+
+
 def test_a_corpus_without_words_has_no_perplexity(spark):
     assert backoff.score_documents(frame(spark, [(1, None)], TEXTS)).collect() == [(1, 0, 0, 0.0, None)]
     assert backoff.score_documents(frame(spark, [], TEXTS)).collect() == []
