@@ -2,17 +2,23 @@
 
 Every page scores its containers and votes for the path of the best. Pages of one host share a template,
 so the winning paths also find the article where a page alone would be misled, as by a short article beside
-a long list of teasers. The pages are read twice and never shuffled unless the hosts are too many to broadcast.
+a long list of teasers. The same vote finds the template's furniture inside the article, whatever it is named:
+the parts that are mostly links, or say the same beside many different articles.
+
+The pages are read twice and never shuffled unless the hosts are too many to broadcast.
 """
 
-from collections.abc import Sequence
+import zlib
+from collections import Counter, defaultdict
+from collections.abc import Collection, Sequence
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadpace import workspace
-from roadpace.llm.markup import Outline, outline
+from roadpace.llm.markup import Element, Outline, outline
 from roadpace.operators.lookup import Lookup
 
 # A container inherits this share of an inner container's score, so the tightest fit around the text wins.
@@ -20,26 +26,46 @@ _INHERITED = 0.7
 _ARTICLE_BONUS, _HINT_BONUS, _HEADLINE_BONUS = 3.0, 1.3, 1.5
 _WITHIN_CLUTTER = 0.1
 
+# A part is furniture if this share of it is links on most pages, or each wording stands beside so many articles.
+_LINK_SHARE = 0.7
+_ARTICLES_PER_WORDING = 4
+
+
+class Vote(NamedTuple):
+    """A page's vote for its main container, or its report on a minor part inside, with digests of both texts."""
+
+    path: str
+    inside: bool = False
+    mostly_links: bool = False
+    wording: int | None = None
+    article: int | None = None
+
+
+_VOTES = "array<struct<path: string, inside: boolean, mostly_links: boolean, wording: long, article: long>>"
+_ARROW_VOTES = pa.list_(pa.struct(zip(Vote._fields, [pa.string(), pa.bool_(), pa.bool_(), pa.int64(), pa.int64()])))
+
 
 def extract_main_text(pages: DataFrame, min_votes: int = 2, min_share: float = 0.2) -> DataFrame:
     """One row per row of `page_id`, `url` and `html`: `page_id`, `url`, `text`, `n_chars` and the `path` used.
 
     A path wins with `min_votes` and `min_share` of its host's votes; ties go to the smaller path. A page
     takes the best winning path that it has, or else its own best container, as do pages without a host.
-    Menus, headers, footers, sidebars, notices, adverts, forms and comments within it are left out, but an
-    article keeps its headline. White space and line breaks in a block become one space, and blocks are
-    joined by a newline. Null or empty HTML gives an empty text. Broken markup is read as far as it goes,
-    however long. Repeated rows vote and are returned each time; other columns are ignored.
+    Menus, headers, footers, sidebars, notices, adverts, forms and comments within it are left out, and so is
+    the furniture that as many pages report, but an article keeps its headline and all its plain paragraphs.
+    White space and line breaks in a block become one space, and blocks are joined by a newline. Null or
+    empty HTML gives an empty text. Broken markup is read as far as it goes, however long. Repeated rows vote
+    and are returned each time; other columns are ignored, and no rows give no rows.
     """
 
-    @F.arrow_udf("string")
-    def best_paths(pages: pa.Array) -> pa.Array:
-        return pa.array([best_path(outline(page.as_py() or "")) for page in pages], pa.string())
+    @F.arrow_udf(_VOTES)
+    def ballots(pages: pa.Array) -> pa.Array:
+        return pa.array([votes_of(page.as_py() or "") for page in pages], _ARROW_VOTES)
 
     @F.arrow_udf("text string, path string")
-    def extracted(pages: pa.Array, winners: pa.Array) -> pa.Array:
+    def extracted(pages: pa.Array, winners: pa.Array, furniture: pa.Array) -> pa.Array:
         found = [
-            main_text(page.as_py() or "", (paths or "").split()) for page, paths in zip(pages, winners.to_pylist())
+            main_text(page.as_py() or "", (best or "").split(), set((unwanted or "").split()))
+            for page, best, unwanted in zip(pages, winners.to_pylist(), furniture.to_pylist())
         ]
         return pa.array(found, pa.struct([("text", pa.string()), ("path", pa.string())]))
 
@@ -47,71 +73,67 @@ def extract_main_text(pages: DataFrame, min_votes: int = 2, min_share: float = 0
         F.lower("url"), r"^\s*(?:[a-z][a-z0-9+.-]*:)?(?://)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:\s]+)", 1
     )
     pages = pages.select("page_id", "url", F.col("html").cast("string"), F.nullif(host, F.lit("")).alias("host"))
-    votes = (
-        pages.where(F.col("host").isNotNull())
-        .select("host", best_paths("html").alias("path"))
-        .groupBy("host", "path")
-        .count()
-    )
-    winners = (
-        votes.withColumn(
-            "voters", F.sum(F.when(F.col("path").isNotNull(), F.col("count"))).over(Window.partitionBy("host"))
-        )
-        .where(
-            F.col("path").isNotNull() & (F.col("count") >= F.greatest(F.lit(min_votes), min_share * F.col("voters")))
-        )
-        .groupBy("host", "voters")
-        .agg(
-            F.array_join(F.sort_array(F.collect_list(F.struct(-F.col("count"), "path")))["path"], " ").alias("winners")
-        )
-    )
-    guided = Lookup.of(winners, ["host"], "voters", workspace.spool).join(pages, ["winners"])
-    found = guided.select("page_id", "url", extracted("html", "winners").alias("found"))
+    votes = pages.where(F.col("host").isNotNull()).select("host", F.inline(ballots("html")))
+    consensus = Lookup.of(_consensus(votes, min_votes, min_share), ["host"], "voters", workspace.spool)
+    guided = consensus.join(pages, ["winners", "furniture"])
+    found = guided.select("page_id", "url", extracted("html", "winners", "furniture").alias("found"))
     return found.select(
         "page_id", "url", "found.text", F.length("found.text").cast("long").alias("n_chars"), "found.path"
     )
 
 
-def best_path(page: Outline) -> str | None:
-    """The path of the container that best holds the text outside links and clutter; None if there is none."""
-    for element, text in filter(None, page.runs):
-        if not element.in_link:
-            element.score += len(text.strip())
-    for element in reversed(page.elements[1:]):
-        if not element.clutter:
-            element.parent.score += element.score * (_INHERITED if element.container else 1)
-            element.parent.has_headline |= element.has_headline or element.tag == "h1"
+def _consensus(votes: DataFrame, min_votes: int, min_share: float) -> DataFrame:
+    """Per host its `voters`, and its `winners` and `furniture` as paths between spaces, the commonest first."""
+    inside, count = F.col("inside"), F.col("count")
+    repeats = F.count_distinct("article") >= _ARTICLES_PER_WORDING * F.count_distinct("wording")
+    tally = votes.groupBy("host", "path", "inside").agg(
+        F.count("*").alias("count"), (repeats | (2 * F.count_if("mostly_links") > F.count("*"))).alias("fixed")
+    )
 
-    best, best_score, buried = None, 0.0, set()
-    for element in page.elements:
-        if element.clutter or id(element.parent) in buried:
-            buried.add(id(element))
-        if element.container:
-            score = (
-                element.score * (_ARTICLE_BONUS if element.tag == "article" else _HINT_BONUS if element.hinted else 1)
-            )
-            score *= _HEADLINE_BONUS if element.has_headline else 1
-            if id(element) in buried:
-                score *= _WITHIN_CLUTTER * (element.tag in ("article", "main") or element.has_headline)
-            if score > best_score:
-                best, best_score = element.path, score
-    return best
+    def listed(wanted: Column) -> Column:
+        return F.array_join(F.sort_array(F.collect_list(F.when(wanted, F.struct(-count, "path"))))["path"], " ")
+
+    return (
+        tally.where(~inside | F.col("fixed"))
+        .withColumn("voters", F.sum(F.when(~inside, count)).over(Window.partitionBy("host")))
+        .where(count >= F.greatest(F.lit(min_votes), min_share * F.col("voters")))
+        .groupBy("host", "voters")
+        .agg(listed(~inside).alias("winners"), listed(inside).alias("furniture"))
+    )
 
 
-def main_text(html: str, winners: Sequence[str] = ()) -> tuple[str, str | None]:
+def votes_of(html: str) -> list[Vote]:
+    """The page's best path, then the parts inside that hold less than half its text; nothing without text."""
+    page = outline(html)
+    main = _mark_main(page, ())
+    if main is None:
+        return []
+    texts, linked = defaultdict(list), Counter()
+    for element, text in filter(None, page.runs):
+        if element.shown and (squeezed := "".join(text.split())):
+            texts[element.part].append(squeezed)
+            linked[element.part] += len(squeezed) * element.in_link
+    parts = {part: "".join(runs) for part, runs in texts.items()}
+    whole = "".join(parts.values())
+    article = zlib.crc32(whole.encode())
+    return [Vote(main.path)] + [
+        Vote(part, True, linked[part] >= _LINK_SHARE * len(text), zlib.crc32(text.encode()), article)
+        for part, text in parts.items()
+        if part != main.path and 2 * len(text) < len(whole)
+    ]
+
+
+def main_text(html: str, winners: Sequence[str] = (), furniture: Collection[str] = ()) -> tuple[str, str | None]:
     """The text under the first of `winners` that the page has, or under its own best path; and that path."""
     page = outline(html)
-    present = {element.path for element in page.elements if element.container}
-    path = next((winner for winner in winners if winner in present), None) or best_path(page)
-    whole_page = path in ("/", "/body/")
-    for element in page.elements:
-        parent = element.parent
-        headline = element.tag == "h1" and element.in_article and parent.clutter and parent.parent.shown
-        inherits = parent is not None and parent.shown and not element.clutter
-        element.shown = (
-            (element.container and element.path == path) or inherits or (headline and "header" in parent.path)
-        )
+    main = _mark_main(page, winners)
+    if main is None:
+        return "", None
+
+    def wanted(element: Element) -> bool:
+        return element.shown and (element.part == main.path or element.part not in furniture or element.tag == "h1")
 
+    whole_page = main.path in ("/", "/body/")
     blocks, block, only_links = [], [], True
     for run in [*page.runs, None]:
         if run is None:
@@ -119,7 +141,57 @@ def main_text(html: str, winners: Sequence[str] = ()) -> tuple[str, str | None]:
             if text and not (whole_page and only_links):
                 blocks.append(text)
             block, only_links = [], True
-        elif run[0].shown:
+        elif wanted(run[0]):
             block.append(run[1])
             only_links &= run[0].in_link or not run[1].strip(" \t\r\n|·")
-    return "\n".join(blocks), path
+    return "\n".join(blocks), main.path
+
+
+def _mark_main(page: Outline, winners: Sequence[str]) -> Element | None:
+    """Mark as `shown` what the main container and its equals hold, and return it; None if no container has text.
+
+    Paths ignore digits, so `col-8` and `col-4` share one. Equals must agree in their exact classes as well.
+    """
+    containers = _scored_containers(page)
+    present = {element.path for element in containers}
+    path = next((winner for winner in winners if winner in present), None)
+    if path is None:
+        best = max(containers, key=lambda element: element.merit)
+        if not best.merit:
+            return None
+        path = best.path
+    main = max((each for each in containers if each.path == path), key=lambda each: (each.has_headline, each.merit))
+
+    headline_beside = not main.has_headline and main.parent is not None and main.parent.tag not in ("", "body")
+    for element in page.elements:
+        parent = element.parent
+        equal = element.container and (element.path, element.classes) == (path, main.classes)
+        inherits = parent is not None and parent.shown and not element.clutter
+        headline = element.tag == "h1" and (
+            (headline_beside and parent is main.parent and not element.clutter)
+            or (element.in_article and parent.clutter and parent.parent.shown and "header" in parent.path)
+        )
+        element.shown = equal or inherits or headline
+    return main
+
+
+def _scored_containers(page: Outline) -> list[Element]:
+    """The containers in page order. Their `merit` says how well each holds the text outside links and clutter."""
+    for element, text in filter(None, page.runs):
+        if not element.in_link:
+            element.score += len(text.strip())
+    for element in reversed(page.elements[1:]):
+        if not element.clutter:
+            element.parent.score += element.score * (_INHERITED if element.container else 1)
+            element.parent.has_headline |= element.has_headline or element.tag == "h1"
+
+    buried = set()
+    for element in page.elements:
+        if element.clutter or id(element.parent) in buried:
+            buried.add(id(element))
+        if element.container:
+            bonus = _ARTICLE_BONUS if element.tag == "article" else _HINT_BONUS if element.hinted else 1
+            element.merit = element.score * bonus * (_HEADLINE_BONUS if element.has_headline else 1)
+            if id(element) in buried:
+                element.merit *= _WITHIN_CLUTTER * (element.tag in ("article", "main") or element.has_headline)
+    return [element for element in page.elements if element.container]

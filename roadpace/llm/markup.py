@@ -4,6 +4,7 @@ import html
 import re
 from collections import Counter
 from dataclasses import dataclass, field
+from itertools import takewhile
 
 # Comments, elements whose content is never shown, and tags. What is left open runs to the end of the page.
 _MARKUP = re.compile(
@@ -33,12 +34,19 @@ _CLUTTER_WORDS = frozenset(
 )
 _ARTICLE_WORDS = frozenset("article content entry main post story".split())
 
+# What follows these words in a name, as in `has-comments` or `tag-cookies`, does not say what the element is.
+_QUALIFIERS = frozenset("category has no tag with without".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+
 _MAX_PATH_CHARS = 300
 
 
 @dataclass(slots=True)
 class Element:
-    """`path` names the tag and first class, without digits, of each ancestor. Only containers are candidates."""
+    """`path` names the tag and first class, without digits, of each ancestor. Only containers are candidates.
+
+    `part` is the path of the nearest block, itself included, that the template sets apart by a name or a box.
+    """
 
     tag: str
     parent: "Element | None"
@@ -48,7 +56,10 @@ class Element:
     hinted: bool = False
     in_link: bool = False
     in_article: bool = False
+    classes: str = ""
+    part: str = "/"
     score: float = 0.0
+    merit: float = 0.0
     has_headline: bool = False
     shown: bool = False
 
@@ -101,21 +112,30 @@ def outline(page: str) -> Outline:
 
 
 def _element(tag: str, attribute_text: str, parent: Element) -> Element:
-    step, words, hidden = tag, set(), False
+    step, classes, words, hidden = tag, "", set(), False
     if attribute_text and tag != "body":
         attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attribute_text)}
-        names = f"{attributes.get('class', '')} {attributes.get('id', '')} {attributes.get('role', '')}".split()
-        words = {word.lower() for name in names for word in _NAME_WORD.findall(name)}
+        classes = attributes.get("class", "")
+        names = f"{classes} {attributes.get('id', '')} {attributes.get('role', '')}".split()
+        words = {word for name in names for word in _telling_words(name)}
         step = f"{tag}.{'-'.join(_NAME_WORD.findall(names[0]))}" if names else tag
         hidden = "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")
     clutter = hidden or tag in _CLUTTER_TAGS or not _CLUTTER_WORDS.isdisjoint(words)
+    path = f"{parent.path}{step}/"[-_MAX_PATH_CHARS:]
+    set_apart = tag in _CONTAINERS or (step != tag and tag in _BLOCKS and tag not in _HEADINGS)
     return Element(
         tag,
         parent,
-        f"{parent.path}{step}/"[-_MAX_PATH_CHARS:],
-        tag in _CONTAINERS and not clutter,
-        clutter,
-        tag in ("article", "main") or not _ARTICLE_WORDS.isdisjoint(words),
-        tag == "a" or parent.in_link,
-        tag == "article" or parent.in_article,
+        path,
+        container=tag in _CONTAINERS and not clutter,
+        clutter=clutter,
+        hinted=tag in ("article", "main") or not _ARTICLE_WORDS.isdisjoint(words),
+        in_link=tag == "a" or parent.in_link,
+        in_article=tag == "article" or parent.in_article,
+        classes=classes,
+        part=path if set_apart else parent.part,
     )
+
+
+def _telling_words(name: str) -> list[str]:
+    return list(takewhile(lambda word: word not in _QUALIFIERS, map(str.lower, _NAME_WORD.findall(name))))

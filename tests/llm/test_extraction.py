@@ -30,8 +30,12 @@ CLUTTERED = """<!DOCTYPE html><html><head><title>Tab</title><style>p{}</style><s
         ("<p>cut off <a href='", "cut off"),
         ("<div>" * 20_000 + "deep", "deep"),
         ("<a " * 50_000, ""),
+        ('<div class="post has-comments tag-cookies"><p>Story</p></div><div class="comments">Reply</div>', "Story"),
+        ('<div class="col-8"><h1>Title</h1><p>The story, at its full length</div><div class="col-4">Teaser</div>',
+         "Title\nThe story, at its full length"),
+        (f'<div><h1>Title</h1><div class="entry"><p>{prose(0, 90)}</div></div>', f"Title\n{prose(0, 90)}"),
     ],
-    ids=range(9),
+    ids=range(12),
 )
 def test_one_page_by_itself(html, text):
     assert extraction.main_text(html)[0] == text
@@ -62,5 +66,29 @@ def test_the_host_s_consensus_overrules_a_misled_page(spark):
     assert [tuple(row)[:4] for row in found] == [(*row[:2], text, len(text)) for row, text in zip(rows, texts)]
 
 
+def furnished(story: str, at: int) -> str:
+    """An article whose template gives no telling name to its notice, its links or the story's own lead."""
+    links = "".join(f'<li><a href="/{n}">{prose(100 + at + n, 3)}</a>' for n in range(2))
+    return (
+        f'<article><h1>Title {at}</h1><p class="k">Lead {at}</p><div class="q"><h3>Read on</h3><ul class="z">{links}'
+        f'</ul></div><p>{story}</p><p>All rights reserved.</p><p class="w">Please log in.</p></article>'
+    )
+
+
+def test_the_host_s_furniture_leaves_the_article_and_plain_paragraphs_stay(spark):
+    stories = [*(prose(at, 60) for at in range(8)), "Short."]
+    rows = [(at, f"https://news.example/{at}", furnished(story, at)) for at, story in enumerate(stories)]
+    found = extraction.extract_main_text(frame(spark, rows, PAGES, ["inside", "furniture"])).collect()
+    assert {row.page_id: row.text for row in found} == {
+        at: f"Title {at}\nLead {at}\n{story}\nAll rights reserved." for at, story in enumerate(stories)
+    }
+
+
+def test_copies_of_one_page_do_not_make_its_text_furniture(spark):
+    html = f'<article><p class="k">Lead</p><p>{prose(0, 60)}</p></article>'
+    found = extraction.extract_main_text(frame(spark, [(at, "http://a.example", html) for at in range(9)], PAGES))
+    assert {row.text for row in found.collect()} == {f"Lead\n{prose(0, 60)}"}
+
+
 def test_no_rows_give_no_rows(spark):
     assert extraction.extract_main_text(frame(spark, [], PAGES)).isEmpty()
