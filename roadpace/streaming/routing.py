@@ -17,6 +17,9 @@ from roadpace.streaming.sinks import RowTable
 
 READING_IDENTITY = ("id", "event_time", "type", "latitude", "longitude", "speed_kmh")
 
+# A flood of one reading is thinned out by this many tasks, before one of them decides.
+_FLOOD_LANES = 64
+
 
 def record_date() -> Column:
     return utc_date("record_time").alias("record_date")
@@ -96,12 +99,14 @@ def start_deduplication(messages: DataFrame, path: str, run: Run, within: str |
 
     Readings are remembered for good, however far apart their copies arrive. Setting `within` (such
     as "2 days") bounds the state instead: it forgets a reading after that much record time, and
-    ignores messages that are recorded further back than that.
+    ignores messages that are recorded further back than that. Either way no task gets all copies of a reading.
     """
-    readings = message_readings(messages).where(is_scorable()).select("record_time", *READING_IDENTITY)
+    lane = F.pmod(F.xxhash64(*MESSAGE_KEY), F.lit(_FLOOD_LANES)).alias("lane")
+    readings = message_readings(messages).where(is_scorable()).select("record_time", *READING_IDENTITY, lane)
     if within:
         remembered = readings.withWatermark("record_time", within)
-        fresh = remembered.dropDuplicatesWithinWatermark(list(READING_IDENTITY))
+        thinned = remembered.dropDuplicatesWithinWatermark([*READING_IDENTITY, "lane"])
+        fresh = thinned.dropDuplicatesWithinWatermark(list(READING_IDENTITY))
     else:
         fresh = mark_first_sight(readings, READING_IDENTITY).where("is_new")
     fresh = fresh.select(*READING_IDENTITY)
