@@ -239,15 +239,20 @@ def track_trips(spark: SparkSession, args: Namespace) -> None:
     _ROADS,
     _OUTPUT,
     _optional("--origin", "also find travel times from this LATITUDE LONGITUDE", type=float, nargs=2),
+    _optional("--closed", "with --origin, also find the delays if these segment ids close", type=int, nargs="+"),
 )
 def road_speeds(spark: SparkSession, args: Namespace) -> None:
     """Write each road segment's hourly speeds, and the travel times that they give, into a new folder."""
+    if args.closed and not args.origin:
+        raise SystemExit("--closed needs --origin")
     segments = tables.read_roads(spark, args.roads)
     roads.segment_speeds(located_readings(_history(spark, args)), segments).write.parquet(f"{args.output}/speeds")
+    speeds = spark.read.parquet(f"{args.output}/speeds")
     if args.origin:
-        routes.travel_times(
-            segments, spark.read.parquet(f"{args.output}/speeds"), *args.origin
-        ).write.parquet(f"{args.output}/times")
+        routes.travel_times(segments, speeds, *args.origin).write.parquet(f"{args.output}/times")
+    if args.closed:
+        closed = segments.where(segments.segment_id.isin(args.closed))
+        routes.closure_delays(segments, speeds, closed, *args.origin).write.parquet(f"{args.output}/delays")
 
 
 @_command(*_STREAM, _OUTPUT, _REJECTS)

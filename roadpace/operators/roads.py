@@ -69,6 +69,12 @@ def segment_speeds(located: DataFrame, segments: DataFrame) -> DataFrame:
     return hours.select("segment_id", "hour_of_day", "readings", "mean_speed", limit, ratio, "speeding_share")
 
 
+def busiest_segments(speeds: DataFrame, count: int) -> DataFrame:
+    """The `count` segments of `segment_speeds` with the most readings over all hours; the lower id wins a tie."""
+    totals = speeds.dropna(subset=["segment_id"]).groupBy("segment_id").agg(F.sum("readings").alias("readings"))
+    return totals.orderBy(F.desc("readings"), "segment_id").limit(count)
+
+
 def _narrowing(row: Column) -> Column:
     """The least length, within this grid row, of a degree of longitude relative to one of latitude."""
     return F.greatest(F.cos(F.radians(F.greatest(F.abs(row), F.abs(row + 1)) * _GRID_DEGREES)), F.lit(0.0))

@@ -25,13 +25,19 @@ _TASK = ["region", "hour_of_day"]
 
 
 def travel_times(
-    segments: DataFrame, speeds: DataFrame, latitude: float, longitude: float, region_degrees: float = 1.0
+    segments: DataFrame,
+    speeds: DataFrame,
+    latitude: float,
+    longitude: float,
+    region_degrees: float = 1.0,
+    closed: DataFrame | None = None,
 ) -> DataFrame:
     """The least `seconds` to every reachable `junction` in each `hour_of_day`, driving both ways.
 
     Routes start at the `from_junction` of the segment whose first vertex is nearest to the given place.
     A segment is driven at its `mean_speed` in `speeds` for that hour, else at its limit, else at
-    `DEFAULT_KMH`, and never below `SLOWEST_KMH`. Without a network there are no rows.
+    `DEFAULT_KMH`, and never below `SLOWEST_KMH`. The `segment_id`s in `closed` are not driven, but still
+    count for the start. Without a network there are no rows.
     """
     spark, first = segments.sparkSession, F.col("geometry")[0]
     lengths = F.transform(
@@ -57,7 +63,8 @@ def travel_times(
     )
 
     kmh = F.greatest(F.coalesce("mean_speed", "speed_limit_kmh", F.lit(DEFAULT_KMH)), F.lit(SLOWEST_KMH))
-    hourly = network.withColumn("hour_of_day", F.explode(F.sequence(F.lit(0), F.lit(23))))
+    passable = network if closed is None else network.join(closed.select("segment_id"), "segment_id", "left_anti")
+    hourly = passable.withColumn("hour_of_day", F.explode(F.sequence(F.lit(0), F.lit(23))))
     measured = hourly.join(
         speeds.select("segment_id", "hour_of_day", "mean_speed"), ["segment_id", "hour_of_day"], "left"
     )
@@ -84,6 +91,22 @@ def travel_times(
     return best
 
 
+def closure_delays(
+    segments: DataFrame, speeds: DataFrame, closed: DataFrame, latitude: float, longitude: float
+) -> DataFrame:
+    """What closing the `segment_id`s in `closed` costs every junction that `travel_times` reaches, by hour.
+
+    Gives the usual `seconds`, the `detour_seconds` over the remaining roads and the `delay_seconds` between
+    them. Both are null where the junction is `cut_off`. The other roads keep their measured speeds.
+    """
+    usual = travel_times(segments, speeds, latitude, longitude)
+    detours = travel_times(segments, speeds, latitude, longitude, closed=closed)
+    return usual.join(detours.withColumnRenamed("seconds", "detour_seconds"), _PLACE, "left").withColumns({
+        "delay_seconds": F.col("detour_seconds") - F.col("seconds"),
+        "cut_off": F.col("detour_seconds").isNull(),
+    })
+
+
 def _dijkstra(seeds: pa.Table, roads: pa.Table) -> pa.Table:
     neighbours = defaultdict(list)
     for a, b, seconds in zip(*(roads[name].to_pylist() for name in ("from_junction", "to_junction", "seconds"))):

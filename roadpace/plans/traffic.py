@@ -12,6 +12,7 @@ from roadpace.plans.dataset import observations, road_segments
 
 # Latitude and longitude of the place from which travel times are measured.
 TOWN_CENTRE = (43.62, -100.41)
+CLOSED_SEGMENTS = 10
 
 
 def congestion_by_cell_hour(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,3 +80,10 @@ def road_segment_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
 def road_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quickest time from the town centre to every junction, at the speeds measured in each hour."""
     return routes.travel_times(road_segments(spark, data_dir), road_segment_speeds(spark, data_dir), *TOWN_CENTRE)
+
+
+def road_closure_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much later every junction is reached from the town centre, by hour, if the busiest segments close."""
+    speeds = workspace.spool(road_segment_speeds(spark, data_dir))
+    closed = roads.busiest_segments(speeds, CLOSED_SEGMENTS)
+    return routes.closure_delays(road_segments(spark, data_dir), speeds, closed, *TOWN_CENTRE)

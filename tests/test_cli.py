@@ -112,7 +112,7 @@ COMMANDS = (
     f"train-per-type {HISTORY} {OUTPUT}",
     f"rehearse {HISTORY} {OUTPUT}",
     f"sketch-vehicles {HISTORY} {OUTPUT}",
-    f"road-speeds {HISTORY} --roads {{data}}/road_segments.parquet --origin 43.62 -100.41 {OUTPUT}",
+    f"road-speeds {HISTORY} --roads {{data}}/road_segments.parquet --origin 43.62 -100.41 --closed 1 2 {OUTPUT}",
     f"score-with-refresh {STREAM} {HISTORY} --finish {OUTPUT}",
     f"slowdowns {STREAM} {HISTORY} {OUTPUT}",
     f"archive {STREAM} --rejects {{here}}/rejects {OUTPUT}",

@@ -107,6 +107,29 @@ def test_travel_times_follow_each_hour_s_speeds(spark, region_degrees):
     )
 
 
+def test_closing_the_busiest_segments_delays_or_cuts_off_what_lies_behind_them(spark):
+    at = [(10 + step / 100, 20) for step in range(4)]
+    segments = [
+        road(1, (0, 1), 60, at[0], at[1]),
+        road(2, (0, 2), 60, at[0], at[2]),
+        road(3, (2, 1), 60, at[2], at[1]),
+        road(4, (2, 3), 60, at[2], at[3]),
+    ]
+    speeds = workspace.small_frame(
+        spark,
+        [(1, 8, 60.0, 4), (1, 9, 60.0, 4), (4, 8, 60.0, 6), (2, 8, 60.0, 5), (None, 8, 9.0, 99)],
+        "segment_id long, hour_of_day int, mean_speed double, readings long",
+    )
+    network = samples.frame(spark, segments, schemas.ROAD_SEGMENTS)
+    found = routes.closure_delays(network, speeds, roads.busiest_segments(speeds, 2), 9.9, 20).collect()
+
+    step = math.radians(0.01) * 6_371_000 * 3.6 / 60
+    delays = {0: 0, 1: 2 * step, 2: 0, 3: None}
+    assert len(found) == 24 * 4
+    assert [row.delay_seconds for row in found] == pytest.approx([delays[row.junction] for row in found], abs=1e-6)
+    assert {row.junction for row in found if row.cut_off} == {3}
+
+
 def test_without_a_network_there_are_no_travel_times(spark):
     speeds = workspace.small_frame(spark, [], "segment_id long, hour_of_day int, mean_speed double")
     assert routes.travel_times(samples.frame(spark, [], schemas.ROAD_SEGMENTS), speeds, 1, 1).isEmpty()
