@@ -42,17 +42,18 @@ class Reference:
 class Rules:
     """The thresholds. A text shorter than a guard is not tested by that histogram.
 
-    A histogram of n items strays by chance, so a distance may reach `sqrt(limit² + noise / n)`.
+    A histogram of n items strays by chance, so a distance may reach `sqrt(limit² + noise / n)`. Where common
+    words are a fifth of a language, a text without any lies at 0.33, so the word limit starts just below that.
     """
 
     min_words: int = 20
     max_repeat_percent: int = 30
     class_guard_chars: int = 100
     class_limit: float = 0.15
-    class_noise: float = 15.0
+    class_noise: float = 5.0
     word_guard_words: int = 50
     word_limit: float = 0.22
-    word_noise: float = 6.0
+    word_noise: float = 3.0
 
 
 def learn_references(

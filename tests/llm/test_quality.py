@@ -92,6 +92,17 @@ def test_junk_goes_and_clean_texts_stay(documents, references, verdicts):
     assert sorted(row.doc_id for row in kept.collect()) == [0, *range(len(CLEAN)), 208]
 
 
+@pytest.mark.parametrize(("separator", "sizes"), [(" ", (50, 60, 75, 90)), (" | ", (18, 24, 30, 45))])
+def test_short_junk_goes(spark, separator, sizes):
+    common = dict.fromkeys(["the", "of", "and", "to", "in", "is"], 0.035)
+    reference = quality.Reference("en", (0.9605, 0.0143, 0.0003, 0.0003, 0.0243, 0.0003), common)
+    # Junk made up for the test: lists without a common word.
+    rare = [word for word in words(prose(7, 400)) if len(word) > 5]
+    junk = frame(spark, [(size, separator.join(rare[:size]), "en", "s") for size in sizes], DOCUMENTS)
+    judged = quality.assess(junk, [reference]).collect()
+    assert [(row.base_failed, row.kept) for row in judged] == [(False, False)] * len(sizes)
+
+
 def test_without_references_only_the_base_rules_judge(documents):
     assert all(row.kept != row.base_failed for row in quality.assess(documents.where("doc_id < 208"), []).collect())
 
