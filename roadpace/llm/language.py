@@ -71,18 +71,18 @@ class _Words(NamedTuple):
     in_word: np.ndarray
 
 
-def train(labelled: DataFrame, chars_per_language: int = 5_000_000, max_languages: int = 200) -> LanguageModel:
+def train(labelled: DataFrame, chars_per_language: int = 5_000_000) -> LanguageModel:
     """Learn from the rows whose `text` and `lang` are not null.
 
     A language with more than `chars_per_language` is learned from a sample of about that size: its texts
-    whose hash is among the smallest. The model has the `max_languages` largest languages and a fixed size.
+    whose hash is among the smallest. The model has a row of 256 KiB for every language, however rare.
     Without any labelled letters it knows no language, and calls every text undetermined.
     """
     rows = labelled.select(F.col("lang").cast("string"), F.col("text").cast("string"))
     rows = rows.where((F.col("lang") != UNDETERMINED) & F.col("text").rlike(r"\p{L}"))
     draw = F.pmod(F.xxhash64("text"), F.lit(2**30)) / 2**30
     sizes = rows.groupBy("lang").agg(F.sum(F.length("text")).alias("chars"), F.min(draw).alias("first"))
-    sizes = sizes.orderBy(F.desc("chars"), "lang").limit(max_languages).collect()
+    sizes = sorted(sizes.collect(), key=lambda row: (-row["chars"], row["lang"]))
     languages = tuple(row["lang"] for row in sizes)
     if not languages:
         return LanguageModel((), np.zeros((0, _N_SCRIPTS), bool), np.zeros((0, 2**_BUCKET_BITS), np.float32))
@@ -103,10 +103,10 @@ def train(labelled: DataFrame, chars_per_language: int = 5_000_000, max_language
 
     counts = total_over(sample, count, (len(languages), _N_SCRIPTS + 2**_BUCKET_BITS), np.float64)
     letters, grams = counts[:, :_N_SCRIPTS], counts[:, _N_SCRIPTS:]
-    shares = grams / np.maximum(grams.sum(1, keepdims=True), 1)
-    smoothed = shares + _SMOOTHING / 2**_BUCKET_BITS
+    grams /= np.maximum(grams.sum(1, keepdims=True), 1)
+    grams += _SMOOTHING / 2**_BUCKET_BITS
     writes = letters > _MIN_SCRIPT_SHARE * letters.sum(1, keepdims=True)
-    return LanguageModel(languages, writes, np.log(smoothed).astype(np.float32))
+    return LanguageModel(languages, writes, np.log(grams, out=grams).astype(np.float32))
 
 
 def identify(spark: SparkSession, model: LanguageModel, text: Column, switch_penalty: float = 15.0) -> Column:

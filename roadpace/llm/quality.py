@@ -2,7 +2,8 @@
 
 A language's reference holds two histograms: its character classes, and its commonest words with one bin
 for all others. A text is compared with each reference by Jensen-Shannon distance and judged by the
-nearest. Every rule works on its own row, so judging needs no shuffle.
+nearest, unless its own language is too rare to have one. Every rule works on its own row, so judging
+needs no shuffle.
 """
 
 from collections.abc import Callable, Sequence
@@ -56,14 +57,12 @@ class Rules:
     word_noise: float = 3.0
 
 
-def learn_references(
-    documents: DataFrame, common_words: int = 24, min_documents: int = 10, max_languages: int = 100
-) -> list[Reference]:
+def learn_references(documents: DataFrame, common_words: int = 24, min_documents: int = 10) -> list[Reference]:
     """A reference for each value of `lang`, null included, counted over all of its texts.
 
     Class shares are medians over the texts, so a minority of junk does not move them. Common words are
-    the most frequent ones of up to four letters, ties in code point order. Only the `max_languages`
-    largest languages with at least `min_documents` non-empty texts get a reference; there may be none.
+    the most frequent ones of up to four letters, ties in code point order. Every language with at least
+    `min_documents` non-empty texts gets a reference; there may be none. Fewer texts would only mirror themselves.
     """
     texts = documents.select(F.col("lang").cast("string"), F.col("text").cast("string")).where(F.col("text") != "")
     shares = _let(_class_counts(F.col("text")), _normalised)
@@ -81,12 +80,11 @@ def learn_references(
                 *[F.min(F.when(F.col("class") == index, F.col("step"))) for index in range(len(_MARKED_CLASSES) + 2)]
             )
         )
-        .orderBy(F.desc("texts"), "lang")
-        .limit(max_languages)
         .collect()
     )
     if not languages:
         return []
+    languages.sort(key=lambda row: (-row["texts"], row["lang"] is not None, row["lang"]))
     frequent = _frequent_words(texts, [lang for lang, *_ in languages], common_words)
     return [
         Reference(
@@ -126,23 +124,35 @@ def assess(documents: DataFrame, references: Sequence[Reference], rules: Rules =
     `class_distance` and `word_distance` (0 to 1) are to the nearest reference, and null below their
     guard or without references. `kept` is true unless the base rules or a distance reject the text.
 
+    A text whose `lang` has no reference is judged by the base rules alone, and its distances are null. One
+    whose `lang` is null, or that has no such column, is compared with all references like any other.
+
     A null text counts as empty and is rejected. Whole texts are read, however long. Repeated rows are
     judged alike, other columns are ignored, and no rows give no rows.
     """
-    return documents.select("doc_id", F.inline(F.array(_verdict(F.col("text"), references, rules))))
+    return documents.select("doc_id", F.inline(F.array(_verdict(documents, references, rules))))
 
 
 def keep_good(documents: DataFrame, references: Sequence[Reference], rules: Rules = Rules()) -> DataFrame:
     """The rows that `assess` keeps, with all their columns as they are."""
-    return documents.where(_verdict(F.col("text"), references, rules)["kept"])
+    return documents.where(_verdict(documents, references, rules)["kept"])
+
 
+def _has_reference(documents: DataFrame, references: Sequence[Reference]) -> Column:
+    if "lang" not in map(str.lower, documents.columns):
+        return F.lit(True)
+    lang = F.col("lang").cast("string")
+    return lang.isNull() | lang.isin([reference.lang for reference in references if reference.lang is not None])
 
-def _verdict(text: Column, references: Sequence[Reference], rules: Rules) -> Column:
-    text = F.coalesce(text.cast("string"), F.lit(""))
+
+def _verdict(documents: DataFrame, references: Sequence[Reference], rules: Rules) -> Column:
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
 
     def measured(parts: Column) -> Column:
         words, classes = parts["words"], parts["classes"]
         n_words, n_chars = F.size(words).cast("long"), _total(classes)
+        test_classes = parts["comparable"] & (n_chars >= rules.class_guard_chars)
+        test_words = parts["comparable"] & (n_words >= rules.word_guard_words)
         lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
         return F.struct(
             n_words.alias("n_words"),
@@ -153,8 +163,8 @@ def _verdict(text: Column, references: Sequence[Reference], rules: Rules) -> Col
             .alias("n_dup_lines"),
             _repeated_words(words).cast("long").alias("n_repeat_words"),
             n_chars.alias("n_chars"),
-            F.when(n_chars >= rules.class_guard_chars, _class_distance(classes, references)).alias("class_distance"),
-            F.when(n_words >= rules.word_guard_words, _word_distance(words, references)).alias("word_distance"),
+            F.when(test_classes, _class_distance(classes, references)).alias("class_distance"),
+            F.when(test_words, _word_distance(words, references)).alias("word_distance"),
         )
 
     def judged(measures: Column) -> Column:
@@ -176,7 +186,11 @@ def _verdict(text: Column, references: Sequence[Reference], rules: Rules) -> Col
             *distances,
         )
 
-    parts = F.struct(words_of(text).alias("words"), _class_counts(text).alias("classes"))
+    parts = F.struct(
+        words_of(text).alias("words"),
+        _class_counts(text).alias("classes"),
+        _has_reference(documents, references).alias("comparable"),
+    )
     return _let(_let(parts, measured), judged)
 
 
@@ -206,9 +220,8 @@ def _word_distance(words: Column, references: Sequence[Reference]) -> Column:
     vocabulary = sorted({word for reference in references for word in reference.words})
     if not vocabulary:
         return F.lit(None).cast("double")
-    places = F.lit(
-        [[vocabulary.index(word) for word in reference.words] for reference in references]
-    ).cast("array<array<int>>")
+    place_of = {word: place for place, word in enumerate(vocabulary)}
+    places = F.lit([[place_of[word] for word in reference.words] for reference in references]).cast("array<array<int>>")
     typical = F.lit([[*reference.words.values(), 1.0 - sum(reference.words.values())] for reference in references])
 
     def shares_of(common: Column) -> Column:

@@ -59,6 +59,13 @@ def test_the_filter_keeps_columns_and_repeated_rows(spark, model):
     assert [(row.doc_id, row.score) for row in kept] == [(1, "extra"), (1, "extra"), (2, "extra")]
 
 
+def test_the_rarest_of_many_languages_is_recognised(spark):
+    rows = [(at, prose(at, 60), f"dialect-{at}", "s") for at in range(205)] + [(205, prose(0, 20, "ru"), "ru", "s")]
+    model = language.train(frame(spark, rows, DOCUMENTS))
+    assert len(model.languages) == 206 and model.languages[-1] == "ru"
+    assert identified(spark, model, [prose(1, 30, "ru")])[0].lang_pred == "ru"
+
+
 def test_without_labels_every_text_is_undetermined(spark):
     model = language.train(frame(spark, [], DOCUMENTS))
     assert [tuple(result) for result in identified(spark, model, ["word", None])] == [("und", 0, [])] * 2

@@ -103,6 +103,24 @@ def test_short_junk_goes(spark, separator, sizes):
     assert [(row.base_failed, row.kept) for row in judged] == [(False, False)] * len(sizes)
 
 
+def test_every_language_with_enough_texts_gets_a_reference(spark):
+    rows = [(at, prose(at, 30), f"dialect-{at % 105}", "s") for at in range(1050)]
+    assert len(quality.learn_references(frame(spark, rows, DOCUMENTS), common_words=2)) == 105
+
+
+def test_a_language_without_a_reference_is_judged_by_the_base_rules(spark, references):
+    others = [reference for reference in references if reference.lang != "ru"]
+    text = prose(1, 300, "ru")
+    rows = [(0, text, "ru", "s"), (1, prose(1, 5, "ru"), "ru", "s"), (2, text, "en", "s"), (3, text, None, "s")]
+    documents = frame(spark, rows, DOCUMENTS)
+    judged = quality.assess(documents, others).collect()
+    assert [(row.kept, row.word_distance is None) for row in judged] == [
+        (True, True), (False, True), (False, False), (False, False)
+    ]
+    assert [row.doc_id for row in quality.keep_good(documents, others).collect()] == [0]
+    assert quality.keep_good(documents.drop("lang"), others).isEmpty()
+
+
 def test_without_references_only_the_base_rules_judge(documents):
     assert all(row.kept != row.base_failed for row in quality.assess(documents.where("doc_id < 208"), []).collect())
 
