@@ -1,8 +1,8 @@
 """Quickest travel times over a road network, for each hour of the day.
 
 Relaxing one segment per step would take as many Spark jobs as the longest route has segments. Instead
-the map is cut into regions. A task runs Dijkstra within one region and hour, and only the junctions that
-regions share start another step, so the steps are as many as the regions that a route crosses.
+the map is cut into regions of bounded size. A task runs Dijkstra within one region and hour, and only the
+junctions that regions share start another step, so the steps are as many as the regions that a route crosses.
 """
 
 import heapq
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from roadpace import workspace
 from roadpace.functions.geo import great_circle_metres
+from roadpace.operators.ordering import in_sorted_blocks, with_rank, with_running_sum
 from roadpace.operators.roads import straight_pieces, usable_segments
 
 DEFAULT_KMH = 30.0
@@ -31,6 +32,7 @@ def travel_times(
     longitude: float,
     region_degrees: float = 1.0,
     closed: DataFrame | None = None,
+    region_segments: int = 2000,
 ) -> DataFrame:
     """The least `seconds` to every reachable `junction` in each `hour_of_day`, driving both ways.
 
@@ -38,13 +40,16 @@ def travel_times(
     A segment is driven at its `mean_speed` in `speeds` for that hour, else at its limit, else at
     `DEFAULT_KMH`, and never below `SLOWEST_KMH`. The `segment_id`s in `closed` are not driven, but still
     count for the start. Without a network there are no rows.
+
+    A region lies within one square of `region_degrees` and has at most `region_segments` segments. Neither
+    changes the result: smaller regions take less memory and more steps.
     """
     spark, first = segments.sparkSession, F.col("geometry")[0]
     lengths = F.transform(
         straight_pieces(),
         lambda piece: great_circle_metres(*[piece[end][axis] for end in "ab" for axis in ("latitude", "longitude")]),
     )
-    network = workspace.spool(usable_segments(segments).dropna(subset=["from_junction", "to_junction"]).select(
+    located = workspace.spool(usable_segments(segments).dropna(subset=["from_junction", "to_junction"]).select(
         "segment_id",
         "from_junction",
         "to_junction",
@@ -52,11 +57,14 @@ def travel_times(
         F.aggregate(lengths, F.lit(0.0), lambda total, metres: total + metres).alias("metres"),
         F.xxhash64(
             F.floor(first["latitude"] / region_degrees), F.floor(first["longitude"] / region_degrees)
-        ).alias("region"),
+        ).alias("square"),
+        first["latitude"].alias("latitude"),
+        first["longitude"].alias("longitude"),
         great_circle_metres(
             F.lit(latitude), F.lit(longitude), first["latitude"], first["longitude"]
         ).alias("from_origin"),
     ))
+    network = workspace.spool(_with_regions(located, region_segments))
     start = network.orderBy("from_origin", "segment_id").first()
     best = workspace.small_frame(
         spark, [(hour, start["from_junction"], 0.0) for hour in range(24)] if start else [], _TIMES
@@ -107,6 +115,21 @@ def closure_delays(
     })
 
 
+def _with_regions(segments: DataFrame, limit: int) -> DataFrame:
+    """Cut each square into strips by latitude, and those by longitude into regions of at most `limit` segments.
+
+    The cuts go by rank, so the limit holds even where many segments start at one point.
+    """
+    northward = ["latitude", "segment_id"]
+    ranked = with_running_sum(in_sorted_blocks(segments, ["square", *northward]), ["square"], northward, F.lit(1))
+    strip_size = limit * F.ceil(F.sqrt(F.col("total") / limit))
+    strips = ranked.select(*segments.columns, F.floor(F.col("before") / strip_size).alias("strip"))
+    placed = with_rank(strips, ["square", "strip"], ["longitude", "segment_id"], "place")
+    return placed.select(
+        *segments.columns, F.xxhash64("square", "strip", F.floor(F.col("place") / limit)).alias("region")
+    )
+
+
 def _dijkstra(seeds: pa.Table, roads: pa.Table) -> pa.Table:
     neighbours = defaultdict(list)
     for a, b, seconds in zip(*(roads[name].to_pylist() for name in ("from_junction", "to_junction", "seconds"))):

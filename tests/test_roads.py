@@ -107,6 +107,27 @@ def test_travel_times_follow_each_hour_s_speeds(spark, region_degrees):
     )
 
 
+def test_a_crowded_square_is_searched_in_bounded_regions(spark, monkeypatch):
+    """A chain of 1,200 segments leads to a junction at which 1,300 more start."""
+    at = [(10 + step / 10_000, 20) for step in range(1202)]
+    chain = [road(step, (step, step + 1), 60, at[step], at[step + 1]) for step in range(1200)]
+    spokes = [road(step, (1200, step + 1), 60, at[1200], at[1201]) for step in range(1200, 2500)]
+    search = routes._dijkstra
+
+    def bounded_search(seeds, segments):
+        if len(segments) > 2000:
+            raise ValueError(f"one task holds {len(segments)} segments")
+        return search(seeds, segments)
+
+    monkeypatch.setattr(routes, "_dijkstra", bounded_search)
+    speeds = workspace.small_frame(spark, [], "segment_id long, hour_of_day int, mean_speed double")
+    found = routes.travel_times(samples.frame(spark, chain + spokes, schemas.ROAD_SEGMENTS), speeds, 9.9, 20).collect()
+
+    step = math.radians(0.0001) * 6_371_000 * 3.6 / 60
+    assert len(found) == 24 * 2501
+    assert [row.seconds for row in found] == pytest.approx([step * min(row.junction, 1201) for row in found])
+
+
 def test_closing_the_busiest_segments_delays_or_cuts_off_what_lies_behind_them(spark):
     at = [(10 + step / 100, 20) for step in range(4)]
     segments = [
