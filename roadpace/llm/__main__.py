@@ -17,6 +17,9 @@ JOBS = {
     "similar-embeddings": queries.similar_embeddings,
     "mix": queries.curriculum_mix,
     "pack": queries.packed_sequences,
+    "tokenize": queries.token_round_trips,
+    "infill": queries.infilling_examples,
+    "cluster": queries.embedding_clusters,
 }
 
 

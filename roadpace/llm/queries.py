@@ -3,7 +3,20 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpace.llm import backoff, embeddings, extraction, jaccard, language, mixing, packing, quality, toxicity
+from roadpace.llm import (
+    backoff,
+    bpe,
+    centroids,
+    embeddings,
+    extraction,
+    infilling,
+    jaccard,
+    language,
+    mixing,
+    packing,
+    quality,
+    toxicity,
+)
 
 # The mean weights are 5, 2 and 1. Training starts broad and ends on the favoured sources.
 CURRICULUM = ((4.0, 5.0, 6.0), (2.0, 2.0, 2.0), (1.5, 1.0, 0.5))
@@ -93,3 +106,37 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_perplexities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each document by stupid backoff over the trigram counts of all documents."""
     return backoff.score_documents(read_table(spark, data_dir, "documents"), order=3)
+
+
+def token_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode each document and decode it again, with digests of the ids and of the decoded text."""
+    decoded = bpe.decode(bpe.encode(read_table(spark, data_dir, "documents")))
+    return decoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        _digest_of_numbers("ids", " ").alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move some lines of each document to its end, with digests of the example and of the text restored from it."""
+    stored = infilling.to_frames(read_table(spark, data_dir, "documents"), unit="line")
+    return infilling.with_digests(infilling.rearrange(stored))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Assign each vector to one of forty centroids, with the spread of its cluster and of all."""
+    members, clusters = centroids.cluster(read_table(spark, data_dir, "embeddings"))
+    (overall,) = clusters.agg(F.when(F.count("inertia") == F.count("*"), F.try_sum("inertia"))).first()
+    described = clusters.select(
+        "cluster",
+        F.col("inertia").alias("cluster_inertia"),
+        F.lit(overall).cast("long").alias("inertia"),
+        _digest_of_numbers("centroid", ",").alias("centroid_sha256"),
+    )
+    return members.join(F.broadcast(described), "cluster", "left").select(*members.columns, *described.columns[1:])
+
+
+def _digest_of_numbers(numbers: str, separator: str) -> Column:
+    return F.sha2(F.array_join(F.col(numbers).cast("array<string>"), separator), 256)

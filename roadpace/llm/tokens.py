@@ -30,10 +30,15 @@ _WORDWISE_SPLIT = {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}
 _MAX_REMEMBERED = 500_000
 
 
-def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
-    """Send a tokenizer's JSON file to the executors; by default one from the folder `$TOKENIZER_DIR`."""
+def read_tokenizer(path: str | None = None) -> str:
+    """The text of a tokenizer's JSON file; by default one from the folder `$TOKENIZER_DIR`."""
     file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
-    return spark.sparkContext.broadcast(file.read_text(encoding="utf-8"))
+    return file.read_text(encoding="utf-8")
+
+
+def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
+    """Send a tokenizer's JSON file to the executors."""
+    return spark.sparkContext.broadcast(read_tokenizer(path))
 
 
 class BatchEncoder:

@@ -5,10 +5,15 @@ import re
 
 import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
 from roadpace.llm import queries
 from roadpace.llm.__main__ import JOBS, main
+from roadpace.llm.centroids import KMeans
+from roadpace.llm.tokens import read_tokenizer
 from tests.llm.samples import words
+from tests.llm.test_centroids import lloyd
+from tests.llm.test_infilling import by_slicing, sha256
 
 TABLES = ("documents", "labels", "embeddings", "pages")
 
@@ -77,6 +82,35 @@ def test_the_command_line_extracts_each_article(spark, folder, tables, tmp_path)
     assert found == {page_id: article(row["html"]) for page_id, row in tables["pages"].items()}
 
 
+def test_token_digests_are_those_of_the_library(spark, folder, tables):
+    library = Tokenizer.from_str(read_tokenizer())
+
+    def digests(text: str) -> tuple:
+        ids = library.encode(text, add_special_tokens=False).ids
+        return len(ids), sha256(" ".join(map(str, ids))), sha256(library.decode(ids, skip_special_tokens=False))
+
+    found = {row.doc_id: row[1:] for row in queries.token_round_trips(spark, folder).collect()}
+    assert found == {doc_id: digests(row["text"]) for doc_id, row in tables["documents"].items()}
+
+
+def test_every_infilling_example_gives_its_document_back(spark, folder, tables):
+    def digests(doc_id: int, text: str) -> tuple:
+        *described, output = by_slicing(doc_id, text)
+        return *described, sha256(output), sha256(text)
+
+    assert sorted(queries.infilling_examples(spark, folder).collect()) == sorted(
+        digests(doc_id, row["text"]) for doc_id, row in tables["documents"].items()
+    )
+
+
+def test_embedding_clusters_equal_brute_force(spark, folder, tables):
+    members, centres = lloyd([(vec_id, row["embedding"]) for vec_id, row in tables["embeddings"].items()], KMeans())
+    inertias = [sum(row[2] for row in members if row[1] == at) for at in range(40)]
+    assert sorted(queries.embedding_clusters(spark, folder).collect()) == sorted(
+        (*row, inertias[row[1]], sum(inertias), sha256(",".join(map(str, centres[row[1]])))) for row in members
+    )
+
+
 @pytest.mark.parametrize("job", JOBS)
 def test_empty_tables_give_no_rows(spark, folder, tmp_path, job):
     for name in TABLES:
