@@ -51,3 +51,9 @@ def utc_text(time: Column | str) -> Column:
 def second_label(time: Column | str) -> Column:
     """`time` as MM-dd-yyyy HH:mm:ss, the form in which a second is a category."""
     return F.regexp_replace(utc_text(time), r"^(.+?)-(\d\d-\d\d) ", "$2-$1 ")
+
+
+def second_of_label(label: Column) -> Column:
+    """The epoch second whose `second_label` this text is, or null if there is none."""
+    time = F.regexp_replace(label, r"^(\d\d-\d\d)-(\S+) (.*)", "$2-$1T$3Z").try_cast("timestamp")
+    return F.when(second_label(time) == label, F.unix_seconds(time))

@@ -1,10 +1,12 @@
 """Train a model from a raw history, measure it, and save it with that report."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from roadpace import workspace
 from roadpace.models import experiments
 from roadpace.models.features import (
     CONGESTED,
@@ -19,8 +21,10 @@ from roadpace.models.metrics import confusion, regression_errors
 from roadpace.models.model import Model, fit_classifier, fit_regression, fit_speed_forest
 from roadpace.models.regression import Penalty
 from roadpace.models.trees import Trees
+from roadpace.models.vectors import VectorLayout, numbers_among
+from roadpace.models.wide import fit_ridge
 from roadpace.operators.quality import describe
-from roadpace.operators.readings import complete_readings
+from roadpace.operators.readings import complete_readings, congestion_flag, has, is_training, located_readings, with_split
 from roadpace.schemas import MEASURES
 from roadpace.sources.tables import save_snapshot
 
@@ -34,6 +38,9 @@ DEFAULT_FEATURES = {
     "forest": PLACE_TIME_TYPE,
 }
 
+WIDE_FEATURES = ("id", "type", "hour", "cell")
+WIDE_PENALTY = 10.0
+
 
 @dataclass(frozen=True)
 class Training:
@@ -84,6 +91,37 @@ def train_speed_forest(history: DataFrame, model_path: str, features: FeatureSet
     return _saved(model, examples, model_path)
 
 
+def train_speed_wide(
+    history: DataFrame,
+    model_path: str,
+    features: Sequence[str] = WIDE_FEATURES,
+    penalty: float = WIDE_PENALTY,
+    predictions_path: str | None = None,
+) -> Training:
+    """Fit a ridge regression with a weight for every label of the listed categories, and for each listed number.
+
+    It learns from the complete, located training rows, and becomes current at `model_path` for the same scorer
+    to serve. The report holds the number of weights, and RMSE, MAE and R² for both sides of the split.
+    """
+    numbers = FeatureSet(tuple(numbers_among(features)))
+    numbers.check_label(SPEED)
+    needed = dict.fromkeys(("row_id", "split", "event_time", "id", "type", "latitude", "longitude", SPEED, *numbers.names))
+    rows = workspace.spool(with_split(located_readings(history)).where(has(*numbers.names)).select(*needed))
+    layout = VectorLayout.learn(rows.where(is_training()), features)
+    dictionary, line = fit_ridge(rows.where(is_training()), layout, SPEED, penalty)
+
+    model, examples = Model(dictionary, layout.scaler, line, SPEED), Examples(dictionary.index(rows), numbers, dictionary)
+    model = model.with_report(weights=layout.size, errors=_keyed(regression_errors(model.predict(examples.rows))))
+    return _saved(model, examples, model_path, predictions_path)
+
+
+def vector_examples(history: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Each complete, located row's split, labels and vector columns, laid out and scaled by the training rows."""
+    rows = workspace.spool(with_split(located_readings(history)).withColumn(CONGESTED, congestion_flag()))
+    examples = VectorLayout.learn(rows.where(is_training()), features).with_vectors(rows)
+    return examples.select("row_id", "split", SPEED, CONGESTED, "features", "scaled_features")
+
+
 def train_congestion(
     history: DataFrame,
     model_path: str,

@@ -13,13 +13,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadpace import workspace
-from roadpace.functions.times import second_label, utc_date
+from roadpace.functions.geo import cell_columns
+from roadpace.functions.times import second_label, utc_date, utc_hour
 from roadpace.operators.lookup import SALTS_FOR_LIVE_ROWS, Lookup, Size, measure
 from roadpace.operators.ordering import with_rank
 from roadpace.operators.readings import has
 
 FIELDS = ("id", "timestamp", "type")
 
+# A model with a weight for every label can also take the hour of day and the map cell as categories.
+CATEGORIES = (*FIELDS, "hour", "cell")
+
 # What becomes of a reading with an unknown label: it gets the dictionary's size as its index, it is
 # dropped, or it fails the job.
 ON_UNSEEN = ("keep", "skip", "error")
@@ -28,6 +32,9 @@ ON_UNSEEN = ("keep", "skip", "error")
 # formatted once per distinct second instead of once per reading.
 TABLE_SCHEMA = "field string, label string, second long, frequency long, label_index long"
 
+# Such a model's table has these doubles too. A lookup gives them as `<field>_deviation` and `<field>_weight`.
+LABEL_VALUES = ("deviation", "weight")
+
 _PARTITION_BYTES = 128 * 2**20
 
 
@@ -35,16 +42,29 @@ def index_name(field: str) -> str:
     return f"{field}_num"
 
 
+def _key(field: str) -> Column:
+    """What a reading is counted and looked up by."""
+    match field:
+        case "timestamp":
+            return F.unix_seconds("event_time")
+        case "hour":
+            return utc_hour("event_time").cast("string")
+        case "cell":
+            return F.concat_ws(":", *cell_columns().values())
+        case _:
+            return F.col(field)
+
+
 def count_labels(readings: DataFrame, fields: Sequence[str], weight: Column, by: Sequence[str] = ()) -> DataFrame:
     """The `frequency` of each field's labels within each group of `by`."""
-    entries = ", ".join(
-        "struct('timestamp' AS field, string(NULL) AS label, unix_seconds(event_time) AS second)"
-        if field == "timestamp"
-        else f"struct('{field}' AS field, `{field}` AS label, bigint(NULL) AS second)"
-        for field in fields
-    )
+
+    def entry(field: str) -> Column:
+        label, second = (F.lit(None), _key(field)) if field == "timestamp" else (_key(field), F.lit(None))
+        parts = F.lit(field).alias("field"), label.cast("string").alias("label"), second.cast("long").alias("second")
+        return F.struct(*parts)
+
     return (
-        readings.select(*by, weight.alias("weight"), F.expr(f"inline(array({entries}))"))
+        readings.select(*by, weight.alias("weight"), F.inline(F.array(*map(entry, fields))))
         .groupBy(*by, "field", "label", "second")
         .agg(F.sum("weight").alias("frequency"))
         .withColumn("label", F.coalesce("label", second_label(F.timestamp_seconds("second"))))
@@ -84,13 +104,14 @@ class Dictionary:
 
     def look_up(self, readings: DataFrame, field: str, by: Sequence[str] = ()) -> DataFrame:
         """Add `<field>_num` to a batch or stream; null for a label that is not in here."""
-        name = index_name(field)
-        stored, own = ("second", "unix_seconds(event_time)") if field == "timestamp" else ("label", field)
+        values = {index_name(field): "label_index"}
+        values |= {f"{field}_{name}": name for name in LABEL_VALUES if name in self.table.columns}
+        stored = "second" if field == "timestamp" else "label"
         entries = self.table.where(f"field = '{field}'").selectExpr(
-            *by, f"{stored} AS _key", f"label_index AS {name}", "frequency"
+            *by, f"{stored} AS _key", *[f"{column} AS {name}" for name, column in values.items()], "frequency"
         )
         lookup = Lookup(entries, [*by, "_key"], "frequency", (self.excerpt or self.sizes)[field])
-        return lookup.join(readings.withColumn("_key", F.expr(own)), [name], SALTS_FOR_LIVE_ROWS).drop("_key")
+        return lookup.join(readings.withColumn("_key", _key(field)), list(values), SALTS_FOR_LIVE_ROWS).drop("_key")
 
     def index(self, readings: DataFrame, on_unseen: str = "keep") -> DataFrame:
         """Add every `<field>_num`, treating unknown labels in one of the ways in `ON_UNSEEN`."""
@@ -153,15 +174,18 @@ class ResidentDictionary:
 
     @contextmanager
     def excerpt_for(self, readings: DataFrame) -> Iterator[Dictionary]:
-        """The part that these readings need, measured anew. It gives them the same indices as the whole."""
-        if not self._whole.sizes:
-            yield self._whole
+        """The part that these readings need. It gives them the same indices as the whole.
+
+        It is measured only if the whole is too large to be broadcast.
+        """
+        whole, spark = self._whole, readings.sparkSession
+        if not whole.sizes:
+            yield whole
             return
         with workspace.cached(self.entries_for(readings)) as entries:
-            measured = measure(entries, "frequency", F.col("field"))
-            yield replace(
-                self._whole, table=entries, excerpt={field: measured.get(field, Size()) for field in self._whole.sizes}
-            )
+            small = all(size.fits_one_task(spark) for size in whole.sizes.values())
+            sizes = whole.sizes if small else measure(entries, "frequency", F.col("field"))
+            yield replace(whole, table=entries, excerpt={field: sizes.get(field, Size()) for field in whole.sizes})
 
 
 def _entry() -> Column:

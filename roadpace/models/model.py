@@ -13,23 +13,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpace.models.classifiers import GaussianBayes, LogisticRegression, MultinomialBayes
-from roadpace.models.dictionary import TABLE_SCHEMA, Dictionary
+from roadpace.models.dictionary import LABEL_VALUES, TABLE_SCHEMA, Dictionary
 from roadpace.models.features import CONGESTED, SPEED, Examples, NothingToLearn, with_features
 from roadpace.models.moments import Moments, moments_by
 from roadpace.models.regression import LinearRegression, Penalty
 from roadpace.models.scaler import Scaler
 from roadpace.models.trees import Trees
+from roadpace.models.wide import WideRegression
 from roadpace.operators.lookup import Size
 from roadpace.operators.readings import has, is_scorable
 from roadpace.sources.versions import Versions
 
-Predictor = LinearRegression | MultinomialBayes | GaussianBayes | LogisticRegression | Trees
+Predictor = LinearRegression | WideRegression | MultinomialBayes | GaussianBayes | LogisticRegression | Trees
 
 CLASSIFIERS = ("multinomial", "gaussian", "logistic", "tree", "forest")
 
 _FORMULAS = {
     kind.__name__: kind
-    for kind in (LinearRegression, MultinomialBayes, GaussianBayes, LogisticRegression)
+    for kind in (LinearRegression, WideRegression, MultinomialBayes, GaussianBayes, LogisticRegression)
 }
 
 
@@ -90,7 +91,8 @@ class Model:
             raise FileNotFoundError(f"no model has been saved at {path}")
 
         folder = f"{versions.data}/{saved['write']}"
-        table = spark.read.schema(TABLE_SCHEMA).parquet(f"{folder}/dictionary")
+        values = [f"{name} double" for name in LABEL_VALUES if saved["predictor"] == WideRegression.__name__]
+        table = spark.read.schema(", ".join([TABLE_SCHEMA, *values])).parquet(f"{folder}/dictionary")
         sizes = {name: Size(**size) for name, size in saved["dictionary"].items()}
         predictor = None
         if saved["predictor"] == Trees.__name__:

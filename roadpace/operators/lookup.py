@@ -6,7 +6,7 @@ from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 from roadpace import workspace
 from roadpace.operators.readings import has
@@ -98,7 +98,10 @@ class Lookup:
 
 
 def _row_bytes(table: DataFrame) -> Column:
-    """A generous estimate for a row of scalars: a broadcast holds its key twice."""
-    texts = [column.name for column in table.schema if isinstance(column.dataType, StringType)]
-    sizes = [f"{32 + 16 * len(table.columns)}L", *(f"2L * coalesce(octet_length(`{name}`), 0)" for name in texts)]
+    """A generous estimate: a broadcast holds a row's key twice, and a nested value takes a few times its text."""
+    sizes = [f"{32 + 16 * len(table.columns)}L"]
+    for column in table.schema:
+        if isinstance(column.dataType, StringType | ArrayType | StructType):
+            factor = 2 if isinstance(column.dataType, StringType) else 4
+            sizes.append(f"{factor}L * coalesce(octet_length(string(`{column.name}`)), 0)")
     return F.expr(" + ".join(sizes))

@@ -22,6 +22,8 @@ TRAIN_PERCENT = 80
 
 # The parsed columns that a complete reading has.
 ESSENTIALS = ("event_time", "latitude", "longitude", "speed_kmh")
+# Those that a scorable one has.
+SCORABLE = ("event_time", "id", "type", "latitude", "longitude")
 
 
 def parse_readings(raw: DataFrame, filtered_on: Sequence[str] = ESSENTIALS) -> DataFrame:
@@ -45,7 +47,7 @@ def parse_readings(raw: DataFrame, filtered_on: Sequence[str] = ESSENTIALS) -> D
 
 def has(*columns: str) -> Column:
     """None of the columns is null."""
-    return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in columns))
+    return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in columns) or "true")
 
 
 def is_complete() -> Column:
@@ -53,7 +55,7 @@ def is_complete() -> Column:
 
 
 def is_scorable() -> Column:
-    return has("event_time", "id", "type", "latitude", "longitude")
+    return has(*SCORABLE)
 
 
 def is_congested() -> Column:

@@ -62,6 +62,13 @@ def speed_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     return trained.held_out_predictions().select("row_id", "speed_kmh", "prediction")
 
 
+@empty_without_model(_PREDICTIONS)
+def train_speed_wide_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and save a regression with a weight per vehicle, type, hour and cell, and predict each held-out row."""
+    trained = training.train_speed_wide(observations(spark, data_dir), workspace.new_folder(spark, "model"))
+    return trained.held_out_predictions().select("row_id", "speed_kmh", "prediction")
+
+
 @empty_without_model(_INTERVALS)
 def speed_prediction_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bounds that hold nine speeds in ten: half of the test rows calibrate them, by type, for the rest."""

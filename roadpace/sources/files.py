@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from contextlib import closing
 from typing import Any
 
 from py4j.java_gateway import JavaObject
@@ -67,6 +68,24 @@ def create_json(spark: SparkSession, path: str, content: Any) -> None:
         raise FileExistsError(path)
 
 
+def move(spark: SparkSession, own_path: str, unused_path: str) -> None:
+    """Give something that this application wrote its final place on the same file system."""
+    system, source = _locate(spark, own_path)
+    _, target = _locate(spark, unused_path)
+    system.mkdirs(target.getParent())
+    if system.exists(target) or not system.rename(source, target):
+        raise FileExistsError(unused_path)
+
+
+def copy(spark: SparkSession, small_file: str, path: str) -> None:
+    """Make the content of a small file that of `path` too, on the same file system."""
+    system, source = _locate(spark, small_file)
+    with closing(system.open(source)) as stream:
+        content = stream.readAllBytes()
+    with closing(system.create(_locate(spark, path)[1], True)) as stream:
+        stream.write(content)
+
+
 def remove_at_exit(spark: SparkSession, own_folder: str) -> None:
     """Have a scratch folder that this application created removed when it ends."""
     system, location = _locate(spark, own_folder)
