@@ -19,6 +19,7 @@ from roadpace.operators.readings import (
 )
 from roadpace.schemas import LINE_KEY, MEASURES
 from roadpace.sources.csv_files import number_lines, scan_lines, text_columns
+from roadpace.sources.csv_records import join_records
 from roadpace.sources.merge_table import MergeTable
 from roadpace.sources.tables import read_partitioned, replace_partitions
 from roadpace.streaming.runner import Batch, Run
@@ -46,18 +47,22 @@ def ingest(
     quarantine: str,
     checkpoint: str,
     as_line_tables: bool = False,
+    multiline: bool = True,
 ) -> Counter[str]:
     """Take in the files that have landed since the last run, and count their lines by status.
 
     Complete readings go to `table`, typed and divided by event date. Other lines go to `quarantine`
     with their text and the reason. `checkpoint` remembers which files are done. The landing folder
-    holds CSV files, or with `as_line_tables` Parquet tables of whole files' numbered lines.
+    holds CSV files, or with `as_line_tables` Parquet tables of whole files' numbered lines. With
+    `multiline`, the quoted values of CSV files may span lines.
     """
     accepted, rejected = RowTable(table, "event_date"), RowTable(quarantine)
     counts: Counter[str] = Counter()
 
     def take_in(landed: DataFrame, batch: Batch) -> None:
         lines = landed if as_line_tables else number_lines(landed)
+        if multiline and not as_line_tables:
+            lines = join_records(lines)
         readings = parse_readings(scan_lines(lines)).withColumn("status", line_status())
         source = [name for name in lines.columns if name != "line"]
         with workspace.cached(readings):
