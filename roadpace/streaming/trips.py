@@ -1,117 +1,128 @@
 """Each vehicle's trips from the stream, open until five minutes of silence.
 
-A late reading can fall anywhere in a trip, so the readings are kept. A micro-batch appends its own, and
-then summarises again only the hours of the vehicles that it touched. A reader joins the hours' pieces
-into trips. Both tables hold one row per key, so a repeated batch changes nothing.
+A late reading can fall anywhere in a trip, so the readings are kept, as Spark's state for each vehicle and
+period of five minutes. No gap within such a period can end a trip, so its readings are always one piece of one.
+A micro-batch loads only the periods that it touches and appends their new summaries; it reads no table. A reader
+joins the pieces into trips. A period holds at most one reading per millisecond, however hot its vehicle is.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from roadpace import workspace
-from roadpace.functions.geo import great_circle_metres, is_located
-from roadpace.functions.times import HOUR, micros_between, period_number, utc_date
+from roadpace.functions.geo import EARTH_RADIUS_M, great_circle_metres, is_located
+from roadpace.functions.times import micros_between, period_number, utc_date
 from roadpace.operators.messages import message_readings
-from roadpace.operators.points import arrival_order
 from roadpace.operators.readings import is_scorable
 from roadpace.schemas import CLOCK_TOLERANCE_SECONDS, MESSAGE_KEY
 from roadpace.sources.merge_table import MergeTable
-from roadpace.streaming.runner import Batch, Run
+from roadpace.streaming.runner import Run
 
 MAX_GAP_SECONDS = 300
 
-_VEHICLE_HOUR = ["id", "hour_number"]
-
+_PERIOD = ["id", "period"]
 
-def start_trips(messages: DataFrame, path: str, run: Run) -> StreamingQuery:
-    """Keep the tables under `path` current. Of several messages for an instant, the last recorded counts."""
-    plausible = micros_between("record_time", "event_time") <= CLOCK_TOLERANCE_SECONDS * 1_000_000
-    usable = message_readings(messages).where(is_scorable() & is_located() & plausible)
-    spark = messages.sparkSession
-    readings, hours = MergeTable(spark, f"{path}/readings"), MergeTable(spark, f"{path}/hours")
-    readings.create_if_missing(
-        _latest(usable).schema, [*_VEHICLE_HOUR, "event_time"], order=["record_time", *MESSAGE_KEY]
-    )
-    hours.create_if_missing(_pieces_by_hour(readings.read()).schema, _VEHICLE_HOUR)
+# A reading in the state. Times are epoch microseconds, and the first four fields order the readings.
+_ORDER = ["time", "recorded", *MESSAGE_KEY]
+_MEASURED = ["latitude", "longitude", "speed_kmh"]
+_READING = np.dtype([(name, "<i8") for name in _ORDER] + [(name, "<f8") for name in _MEASURED])
 
-    def update(arrived: DataFrame, _: Batch) -> None:
-        with workspace.cached(_latest(arrived)) as changes:
-            readings.append(changes)
-            days = [day for (day,) in changes.select(F.col("day").cast("string")).distinct().collect()]
-            touched = readings.read(only=days).join(
-                changes.select(*_VEHICLE_HOUR).distinct(), _VEHICLE_HOUR, "left_semi"
-            )
-            hours.append(_pieces_by_hour(touched))
+_PIECE = (
+    "id string, period long, first_time long, first_latitude double, first_longitude double, last_time long, "
+    "last_latitude double, last_longitude double, readings long, speeds long, speed_sum double, metres double"
+)
 
-    return run.each_batch(usable, [update])
 
+def start_trips(messages: DataFrame, path: str, run: Run, lateness: str | None = None) -> StreamingQuery:
+    """Keep the table at `path` current. Of several messages for an instant, the last recorded counts.
 
-def read_trips(spark: SparkSession, path: str) -> DataFrame:
-    """One row per trip. It `is_open` if it ends within the longest gap of the newest reading of any vehicle."""
-    pieces = MergeTable(spark, f"{path}/hours").read().select("id", F.inline("pieces"))
-    newest = pieces.agg(F.max(F.unix_micros("last.time"))).first()[0] or 0
-    return _joined(pieces, ["id"]).select(
+    By default no reading is too late. With `lateness`, such as "2 days", older ones are ignored, and a timer
+    frees each period's state once none can come for it.
+    """
+    plausible = micros_between("record_time", "event_time") <= CLOCK_TOLERANCE_SECONDS * 1_000_000
+    usable = message_readings(messages).where(is_scorable() & is_located() & plausible).select(
         "id",
-        F.col("first.time").alias("start_time"),
-        F.col("last.time").alias("end_time"),
-        "readings",
-        F.try_divide("speed_sum", "speeds").alias("mean_speed"),
-        "metres",
-        F.col("last.latitude").alias("last_latitude"),
-        F.col("last.longitude").alias("last_longitude"),
-        (newest - F.unix_micros("last.time") <= MAX_GAP_SECONDS * 1_000_000).alias("is_open"),
-    )
-
-
-def _latest(readings: DataFrame) -> DataFrame:
-    content = F.struct("record_time", *MESSAGE_KEY, "latitude", "longitude", "speed_kmh")
-    latest = readings.groupBy("id", "event_time").agg(F.max_by(content, arrival_order()).alias("latest"))
-    hour = period_number("event_time", HOUR).alias("hour_number")
-    return latest.select("id", hour, "event_time", "latest.*", utc_date("event_time").alias("day"))
-
-
-def _pieces_by_hour(readings: DataFrame) -> DataFrame:
-    """An hour holds at most twelve pieces, since a gap of over five minutes lies between two."""
-    place = F.struct(F.col("event_time").alias("time"), "latitude", "longitude")
-    single = {
-        "first": place,
-        "last": place,
-        "readings": F.lit(1),
-        "speeds": F.col("speed_kmh").isNotNull().cast("int"),
-        "speed_sum": F.col("speed_kmh"),
-        "metres": F.lit(0.0),
-    }
-    groups = [*_VEHICLE_HOUR, "day"]
-    return (
-        _joined(readings.withColumns(single), groups)
-        .groupBy(*groups)
-        .agg(F.collect_list(F.struct(*single)).alias("pieces"))
+        period_number("event_time", MAX_GAP_SECONDS).alias("period"),
+        F.unix_micros("event_time").alias("time"),
+        F.unix_micros("record_time").alias("recorded"),
+        *MESSAGE_KEY,
+        *_MEASURED,
     )
+    thinned = usable.mapInPandas(_without_copies, usable.schema)
+    if lateness:
+        since_1970 = F.timestamp_micros(F.greatest("time", F.lit(0)))
+        thinned = thinned.withColumn("clock", since_1970).withWatermark("clock", lateness)
+
+    def update(key: tuple[str, int], arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
+        readings = np.frombuffer(state.get[0] if state.exists else b"", _READING)
+        for arrived in arrivals:
+            readings = _merged(readings, arrived)
+        state.update((readings.tobytes(),))
+        if lateness:
+            ends_ms = (int(key[1]) + 1) * MAX_GAP_SECONDS * 1_000
+            state.setTimeoutTimestamp(max(ends_ms, state.getCurrentWatermarkMs() + 1))
+        yield pd.DataFrame([dict(zip(_PERIOD, key)) | _summary(readings)])
+
+    timeout = GroupStateTimeout.EventTimeTimeout if lateness else GroupStateTimeout.NoTimeout
+    pieces = thinned.groupBy(*_PERIOD).applyInPandasWithState(update, _PIECE, "readings binary", "update", timeout)
+    return run.upsert_into(pieces.withColumn("day", utc_date(F.timestamp_micros("first_time"))), path, _PERIOD)
 
 
-def _joined(pieces: DataFrame, groups: list[str]) -> DataFrame:
-    """Join each group's pieces that follow within the longest gap, adding the way between them."""
-    timeline = Window.partitionBy(*groups).orderBy("first.time")
-    before, first = F.col("before"), F.col("first")
-    continues = F.coalesce(micros_between(before["time"], first["time"]) <= MAX_GAP_SECONDS * 1_000_000, F.lit(False))
+def read_trips(spark: SparkSession, path: str) -> DataFrame:
+    """One row per trip. It `is_open` if it ends within the longest gap of the newest reading of any vehicle."""
+    pieces, max_gap = MergeTable(spark, path).read(), MAX_GAP_SECONDS * 1_000_000
+    newest = pieces.agg(F.max("last_time")).first()[0] or 0
+    timeline = Window.partitionBy("id").orderBy("period")
+    ended, *left_at = (F.lag(f"last_{name}").over(timeline) for name in ("time", "latitude", "longitude"))
+    way = great_circle_metres(*left_at, F.col("first_latitude"), F.col("first_longitude"))
     return (
-        pieces.withColumn("before", F.lag("last").over(timeline))
-        .withColumns(
-            {
-                "trip": F.count_if(~continues).over(timeline),
-                "way": F.when(continues, _metres(before, first)).otherwise(0.0),
-            }
-        )
-        .groupBy(*groups, "trip")
+        pieces.withColumn("way", F.when(F.col("first_time") - ended <= max_gap, way))
+        .withColumn("trip", F.count_if(F.col("way").isNull()).over(timeline))
+        .groupBy("id", "trip")
         .agg(
-            F.min("first").alias("first"),
-            F.max("last").alias("last"),
-            *[F.sum(name).alias(name) for name in ("readings", "speeds", "speed_sum")],
-            F.sum(F.col("metres") + F.col("way")).alias("metres"),
+            F.timestamp_micros(F.min("first_time")).alias("start_time"),
+            F.timestamp_micros(F.max("last_time")).alias("end_time"),
+            F.sum("readings").alias("readings"),
+            F.try_divide(F.sum("speed_sum"), F.sum("speeds")).alias("mean_speed"),
+            F.sum(F.col("metres") + F.zeroifnull("way")).alias("metres"),
+            *[F.max_by(name, "period").alias(name) for name in ("last_latitude", "last_longitude")],
+            (newest - F.max("last_time") <= max_gap).alias("is_open"),
         )
+        .drop("trip")
     )
 
 
-def _metres(a: Column, b: Column) -> Column:
-    return great_circle_metres(a["latitude"], a["longitude"], b["latitude"], b["longitude"])
+def _without_copies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Thin out a flood of one reading before the shuffle."""
+    for batch in batches:
+        yield batch.sort_values(_ORDER).drop_duplicates(["id", "time"], keep="last")
+
+
+def _merged(known: np.ndarray, arrived: pd.DataFrame) -> np.ndarray:
+    """All readings in order of time, with only the last recorded of each instant."""
+    added = np.rec.fromarrays([arrived[name].to_numpy() for name in _READING.names], _READING)
+    both = np.concatenate([known, added])
+    both = both[np.lexsort([both[name] for name in reversed(_ORDER)])]
+    return both[np.append(np.diff(both["time"]) > 0, True)]
+
+
+def _summary(readings: np.ndarray) -> dict:
+    north, east, speeds = np.radians(readings["latitude"]), np.radians(readings["longitude"]), readings["speed_kmh"]
+    narrowing = np.cos(north[:-1]) * np.cos(north[1:])
+    haversines = np.sin(np.diff(north) / 2) ** 2 + narrowing * np.sin(np.diff(east) / 2) ** 2
+    ends = {"first": readings[0], "last": readings[-1]}
+    return {
+        **{f"{end}_{name}": ends[end][name] for end in ends for name in ("time", "latitude", "longitude")},
+        "readings": len(readings),
+        "speeds": np.count_nonzero(~np.isnan(speeds)),
+        "speed_sum": np.nansum(speeds),
+        "metres": 2 * EARTH_RADIUS_M * np.arcsin(np.sqrt(haversines.clip(max=1))).sum(),
+    }
