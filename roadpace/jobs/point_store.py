@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from roadpace.operators import points
 from roadpace.schemas import POINT_FIELDS, POINT_KEY, TOPIC
 from roadpace.sources import files
 from roadpace.sources.merge_table import MergeTable
-from roadpace.sources.receivers import Delivered, DeliveryPolicy, FolderReceiver, Receiver, deliver
+from roadpace.sources.receivers import Delivered, DeliveryPolicy, FolderReceiver, Receiver, deliver, refused_folder
 from roadpace.sources.tables import read_partitioned, replace_partitions
 
 log = logging.getLogger(__name__)
@@ -34,8 +35,12 @@ def deliver_writes(
     policy: DeliveryPolicy = DeliveryPolicy(),
     measurement: str = TOPIC,
 ) -> Delivered:
-    """Send each acceptable queued write to the store; fail if a request keeps failing."""
-    delivered = deliver(_lines(writes, rejects_path, measurement), receiver, policy)
+    """Send each acceptable queued write to the store; fail if a request keeps failing.
+
+    Lines that the store refuses are kept, with its reason, in the `refused_folder` of `rejects_path`.
+    """
+    lines = _lines(writes, rejects_path, measurement)
+    delivered = deliver(lines, receiver, policy, partial(_keep_refused, rejects_path))
     log.info("%s", delivered)
     return delivered
 
@@ -43,7 +48,12 @@ def deliver_writes(
 def copy_points(stored: DataFrame, receiver: Receiver, rejects_path: str) -> Delivered:
     """Send stored points to another store. Those that give no line are kept aside with the reason."""
     accepted = _set_aside(stored, points.line_rejection(), rejects_path, POINT_KEY)
-    return deliver(points.with_lines(accepted), receiver)
+    return deliver(points.with_lines(accepted), receiver, set_aside=partial(_keep_refused, rejects_path))
+
+
+def refused_lines(spark: SparkSession, rejects_path: str) -> DataFrame:
+    """Each `line` that the store has refused of a job with this folder of rejects, and the `reason` it gave."""
+    return read_partitioned(spark, refused_folder(rejects_path), "line string, reason string").select("line", "reason")
 
 
 def received_points(spark: SparkSession, inbox: FolderReceiver) -> DataFrame:
@@ -94,6 +104,10 @@ def _set_aside(rows: DataFrame, reason: Column, rejects_path: str, key: Sequence
     return rows.where(reason.isNull())
 
 
+def _keep_refused(rejects_path: str, refused: DataFrame) -> None:
+    _set_aside(refused, F.col("reason"), refused_folder(rejects_path), ["line"])
+
+
 def _as_store_rows(rows: DataFrame, is_new: bool) -> DataFrame:
     day = utc_date("point_time").alias("day")
     return rows.select(*POINT_KEY, *POINT_FIELDS, "writes", F.lit(is_new).alias("is_new"), day)

@@ -6,7 +6,7 @@ import urllib.error
 import urllib.parse
 import urllib.request
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
 from http import HTTPStatus
 from http.client import HTTPException
@@ -17,6 +17,14 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadpace import workspace
+
+# Answers that blame what a request holds, not who sent it or where to.
+_BAD_CONTENT = (HTTPStatus.BAD_REQUEST, HTTPStatus.REQUEST_ENTITY_TOO_LARGE, HTTPStatus.UNPROCESSABLE_ENTITY)
+_MAX_REASON_BYTES = 1_000
+
+_OUTCOME = pa.struct({"lines": pa.int64(), "resent": pa.int64(), "line": pa.string(), "reason": pa.string()})
+
 
 class TemporaryFailure(Exception):
     """The request did not provably arrive, and sending it again may work."""
@@ -26,11 +34,15 @@ class DeliveryError(Exception):
     """The store refused a request for good, or kept failing."""
 
 
+class Refusal(DeliveryError):
+    """The store will not take a request because of what it holds, but may take parts of it."""
+
+
 class Receiver(Protocol):
     """Takes requests on executors. It is pickled, so it must connect only in `send`."""
 
     def send(self, body: bytes) -> None:
-        """Return once the store has accepted the lines; raise `TemporaryFailure` to be retried."""
+        """Return once the store has accepted the lines; raise `TemporaryFailure` to be retried, or `Refusal`."""
 
 
 @dataclass(frozen=True)
@@ -60,6 +72,8 @@ class InfluxReceiver:
             busy = error.code in (HTTPStatus.REQUEST_TIMEOUT, HTTPStatus.TOO_MANY_REQUESTS)
             if busy or error.code >= HTTPStatus.INTERNAL_SERVER_ERROR:
                 raise TemporaryFailure(f"the store answered {error.code}") from error
+            if error.code in _BAD_CONTENT:
+                raise Refusal(f"{error.code} {error.read(_MAX_REASON_BYTES).decode(errors='replace')}") from error
             raise DeliveryError(f"the store refused a request with {error.code}") from error
         except (OSError, HTTPException) as error:
             raise TemporaryFailure(f"the store is unreachable: {error}") from error
@@ -105,27 +119,60 @@ class Delivered:
     lines: int
     requests: int
     resent: int
+    refused: int
+
+
+def refused_folder(rejects: str) -> str:
+    """Where a job that keeps its rejected rows in `rejects` keeps the lines that the store refused."""
+    return f"{rejects.rstrip('/')}-refused"
 
 
 def deliver(
-    lines: DataFrame, receiver: Receiver, policy: DeliveryPolicy = DeliveryPolicy()
+    lines: DataFrame,
+    receiver: Receiver,
+    policy: DeliveryPolicy = DeliveryPolicy(),
+    set_aside: Callable[[DataFrame], None] | None = None,
 ) -> Delivered:
     """Send the column `line` and wait for every request's outcome.
 
     Delivery is at least once: a resent request or a repeated task sends lines again. That is
     harmless, because the store identifies a point by its series and time.
+
+    A request that is refused for its content is halved until each bad line stands alone, so all others arrive.
+    `set_aside` then gets those as `line` and the store's `reason`. Without it, a bad line fails the job.
     """
+    keeps_refused = set_aside is not None
 
     def send_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoded = (line for batch in batches for line in batch.column(0).to_pylist())
         for request in _requests(encoded, policy):
-            resent = _send(receiver, b"".join(request), policy)
-            yield pa.record_batch({"lines": [len(request)], "resent": [resent]})
+            outcomes = list(_send_in_halves(receiver, request, policy, keeps_refused))
+            yield pa.RecordBatch.from_struct_array(pa.array(outcomes, _OUTCOME))
 
     terminated = lines.select(F.concat("line", F.lit("\n")).cast("binary"))
-    outcomes = terminated.mapInArrow(send_partition, "lines long, resent long")
-    sent, requests, resent = outcomes.agg(F.sum("lines"), F.count("*"), F.sum("resent")).first()
-    return Delivered(sent or 0, requests, resent or 0)
+    sent = terminated.mapInArrow(send_partition, "lines long, resent long, line string, reason string")
+    with workspace.cached(sent) as outcomes:
+        totals = outcomes.agg(F.sum("lines"), F.count("lines"), F.sum("resent"), F.count("line")).first()
+        delivered = Delivered(*(total or 0 for total in totals))
+        if delivered.refused:
+            set_aside(outcomes.select("line", "reason").dropna(subset=["line"]))
+    return delivered
+
+
+def _send_in_halves(
+    receiver: Receiver, request: list[bytes], policy: DeliveryPolicy, keeps_refused: bool
+) -> Iterator[dict]:
+    """An outcome for each accepted part and each refused line. One bad line among n costs 2 log n more requests."""
+    try:
+        yield {"lines": len(request), "resent": _send(receiver, b"".join(request), policy)}
+    except Refusal as refusal:
+        if len(request) > 1:
+            for half in (request[: len(request) // 2], request[len(request) // 2 :]):
+                yield from _send_in_halves(receiver, half, policy, keeps_refused)
+        elif keeps_refused:
+            yield {"line": request[0][:-1].decode(errors="replace"), "reason": str(refusal)}
+        else:
+            raise
 
 
 def _requests(lines: Iterable[bytes], policy: DeliveryPolicy) -> Iterator[list[bytes]]:

@@ -1,6 +1,7 @@
 """Destinations for micro-batches. Each is unchanged by a batch that reaches it twice."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from roadpace.operators import points
 from roadpace.schemas import MESSAGE_KEY, POINT_FIELDS, POINT_KEY, TOPIC
 from roadpace.sources import files
 from roadpace.sources.merge_table import MergeTable
-from roadpace.sources.receivers import DeliveryPolicy, Receiver, deliver
+from roadpace.sources.receivers import DeliveryPolicy, Receiver, deliver, refused_folder
 from roadpace.sources.tables import read_partitioned, replace_partitions
 from roadpace.streaming.runner import Batch
 
@@ -65,6 +66,7 @@ class LineFiles:
 class StoreDelivery:
     """Scored readings sent as point lines to the time-series store.
 
+    Readings that give no line go to `rejects`, and lines that the store refuses to its `refused_folder`.
     `at_write_time` stamps points with the wall clock instead of the event time. A repeated batch
     then does add points, and a vehicle's points of one batch overwrite each other.
     """
@@ -78,7 +80,7 @@ class StoreDelivery:
     def __call__(self, scored: DataFrame, batch: Batch) -> None:
         with workspace.cached(scored):
             lines = _lines(scored, batch, self.rejects, self.measurement, self.at_write_time)
-            deliver(lines, self.receiver, self.policy)
+            deliver(lines, self.receiver, self.policy, partial(RowTable(refused_folder(self.rejects)), batch=batch))
 
 
 class PointTable:

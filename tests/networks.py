@@ -1,11 +1,11 @@
-"""An unreliable network for tests of delivery."""
+"""An unreliable network and a choosy store for tests of delivery."""
 
 import sys
 from dataclasses import dataclass, field
 
 from pyspark import cloudpickle
 
-from roadpace.sources.receivers import Receiver, TemporaryFailure
+from roadpace.sources.receivers import Receiver, Refusal, TemporaryFailure
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -29,3 +29,16 @@ class LossyReceiver:
             self.receiver.send(body)
         if step == 0:
             raise TemporaryFailure("rehearsed network failure")
+
+
+@dataclass
+class ChoosyReceiver:
+    """Refuses every request that holds the `unwanted` bytes, and passes the others on."""
+
+    receiver: Receiver
+    unwanted: bytes
+
+    def send(self, body: bytes) -> None:
+        if self.unwanted in body:
+            raise Refusal(f"cannot take {self.unwanted.decode()}")
+        self.receiver.send(body)

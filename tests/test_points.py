@@ -1,6 +1,7 @@
 """Point lines, their delivery and the store jobs. Addresses and tokens are made up for the tests."""
 
 import gzip
+import io
 import math
 import re
 import time
@@ -24,11 +25,12 @@ from roadpace.sources.receivers import (
     DeliveryPolicy,
     FolderReceiver,
     InfluxReceiver,
+    Refusal,
     TemporaryFailure,
     deliver,
 )
 from tests import samples
-from tests.networks import LossyReceiver
+from tests.networks import ChoosyReceiver, LossyReceiver
 from tests.samples import NOON, reading
 
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
@@ -119,6 +121,33 @@ def test_delivery_fails_when_a_request_keeps_failing(spark, tmp_path):
         deliver(lines, always_failing, DeliveryPolicy(attempts=3, **IMPATIENT))
 
 
+def test_a_refused_line_is_kept_aside_once_and_all_others_arrive(spark, tmp_path):
+    writes = writes_of(spark, *({"write_id": n, "pos": float(n)} for n in range(256)))
+    store = LossyReceiver(ChoosyReceiver(FolderReceiver(f"{tmp_path}/inbox"), b"pos=77.0"))
+    for _ in range(2):
+        delivered = point_store.deliver_writes(writes, store, f"{tmp_path}/rejects", DeliveryPolicy(**IMPATIENT))
+        assert (delivered.lines, delivered.refused) == (255, 1) and delivered.requests < 16
+
+    received = {line.split()[1] for request in requests_in(tmp_path / "inbox") for line in request}
+    assert received == {f"pos={n}.0" for n in range(256) if n != 77}
+    (refused,) = point_store.refused_lines(spark, f"{tmp_path}/rejects").collect()
+    assert (refused.line.split(" ")[1:], refused.reason) == (["pos=77.0", "1736164800000"], "cannot take pos=77.0")
+
+
+def test_a_refused_line_fails_a_delivery_that_cannot_keep_it(spark, tmp_path):
+    lines = spark.range(9).select(F.col("id").cast("string").alias("line"))
+    with pytest.raises(PythonException, match="cannot take 7"):
+        deliver(lines, ChoosyReceiver(FolderReceiver(str(tmp_path)), b"7"))
+
+
+@pytest.mark.parametrize(("status", "blames_lines"), [(400, True), (413, True), (422, True), (401, False), (404, False)])
+def test_only_answers_that_blame_the_lines_are_refusals(status, blames_lines):
+    error = urllib.error.HTTPError("url", status, "", {}, io.BytesIO(b"field type conflict"))
+    with patch("urllib.request.urlopen", side_effect=error), pytest.raises(DeliveryError) as raised:
+        InfluxReceiver("https://store.invalid", "org", "bucket", "made-up-token").send(b"")
+    assert isinstance(raised.value, Refusal) == ("field type conflict" in str(raised.value)) == blames_lines
+
+
 def test_influx_request_carries_the_settings():
     receiver = InfluxReceiver("https://store.invalid/", "my org", "fleet", "made-up-token")
     with patch("urllib.request.urlopen") as urlopen:
