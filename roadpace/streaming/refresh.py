@@ -1,6 +1,7 @@
 """Score the topic with a speed model that is retrained for every new day of record time."""
 
 import logging
+from collections import defaultdict
 from dataclasses import replace
 from datetime import UTC, date, datetime, time, timedelta
 
@@ -19,6 +20,7 @@ from roadpace.operators.readings import complete_readings, is_complete, is_scora
 from roadpace.schemas import CLOCK_TOLERANCE_SECONDS, MESSAGE_KEY
 from roadpace.sources import files
 from roadpace.sources.tables import read_snapshot, replace_partitions, save_snapshot
+from roadpace.streaming.progress import PartitionProgress
 from roadpace.streaming.routing import record_date
 from roadpace.streaming.runner import Batch, Run
 from roadpace.streaming.sinks import RowTable
@@ -36,10 +38,10 @@ class DailyRefresh:
     message influences its own prediction. Both are kept only as cohort summaries, which makes a refit
     cheap however long the history is.
 
-    Senders set the record time, so one message does not show that a date has begun. A date's messages
-    are held until the bulk of the traffic is `grace` into it: half of a micro-batch, and at least `quorum`
-    held messages. Then its version is fitted and scores them. Messages that are later still are scored,
-    but only teach later versions.
+    A date's messages are held until every partition of the topic is `grace` into it, so one that lags still
+    teaches that date's version. Then the version is fitted and scores them. Name the number of `partitions` to
+    wait also for those that have sent nothing yet. A partition that falls silent holds all later dates until
+    `finish`. Messages whose record time runs back further than `grace` are scored, but only teach later versions.
     """
 
     def __init__(
@@ -47,9 +49,11 @@ class DailyRefresh:
         spark: SparkSession,
         folder: str,
         grace: timedelta = timedelta(seconds=CLOCK_TOLERANCE_SECONDS),
-        quorum: int = 20,
+        partitions: int = 1,
     ) -> None:
-        self._spark, self._folder, self._grace, self._quorum = spark, folder, grace, quorum
+        self._spark, self._folder, self._grace, self._partitions = spark, folder, grace, partitions
+        self._progress = PartitionProgress(spark, f"{folder}/progress")
+        self._own_held: defaultdict[str, set[str]] = defaultdict(set)
         self._history_path = f"{folder}/history-cohorts"
         self._seen = RowTable(f"{folder}/message-cohorts", "record_date")
         self._held = RowTable(f"{folder}/held", "record_date")
@@ -61,9 +65,9 @@ class DailyRefresh:
         if read_snapshot(self._spark, self._history_path) is None:
             save_snapshot(cohorts.summarise(complete_readings(history)), self._history_path)
         self._predictions.declare(workspace.small_frame(self._spark, [], _PREDICTIONS))
-        usable = message_readings(messages).where(is_scorable() & is_located())
-        readings = usable.select(*MESSAGE_KEY, "record_time", record_date(), *_READING, is_complete().alias("complete"))
-        return run.each_batch(readings, [self._remember, self._score])
+        flags = (is_scorable() & is_located()).alias("usable"), is_complete().alias("complete")
+        readings = message_readings(messages).select(*MESSAGE_KEY, "record_time", record_date(), *_READING, *flags)
+        return run.each_batch(readings, [self._remember, self._progress, self._score])
 
     def finish(self) -> None:
         """Score all that is still held, date after date. Call it when no earlier messages can come."""
@@ -78,26 +82,25 @@ class DailyRefresh:
         return self._predictions.read(self._spark)
 
     def _remember(self, readings: DataFrame, batch: Batch) -> None:
-        self._seen(cohorts.summarise(readings.where("complete"), by=["record_date"]), batch)
+        self._seen(cohorts.summarise(readings.where("usable AND complete"), by=["record_date"]), batch)
 
     def _score(self, readings: DataFrame, batch: Batch) -> None:
-        readings, versions = readings.withColumn("arrived_in", F.lit(batch.name)), self._versions()
+        readings, versions = readings.where("usable").withColumn("arrived_in", F.lit(batch.name)), self._versions()
         day = F.col("record_date").cast("string")
-        ready, middle = readings.agg(
-            F.collect_set(F.when(day.isin(versions), day)), F.percentile_approx(F.unix_seconds("record_time"), 0.5)
-        ).first()
         self._held(readings.where(~day.isin(versions)), batch)
-        for known in sorted(ready):
-            self._serve(known, readings.where(day == known))
-
-        for waiting in self._waiting():
-            begun = (datetime.combine(date.fromisoformat(waiting), time(), UTC) + self._grace).timestamp()
-            if middle is None or middle < begun:
-                break
-            witnesses = self._held.read(self._spark).where((day >= waiting) & (F.unix_seconds("record_time") >= begun))
-            if witnesses.count() < self._quorum:
+        for arrived in sorted(readings.agg(F.collect_set(day)).first()[0]):
+            if arrived in versions:
+                self._serve(arrived, readings.where(day == arrived))
+            else:
+                self._own_held[arrived].add(f"{self._held.path}/record_date={arrived}/batch={batch.name}")
+
+        waiting = self._waiting()
+        reached = self._progress.low_watermark(self._partitions) if waiting else None
+        for held in waiting:
+            begun = datetime.combine(date.fromisoformat(held), time(), UTC) + self._grace
+            if reached is None or reached < begun.timestamp():
                 break
-            self._release(waiting)
+            self._release(held)
 
     def _serve(self, day: str, readings: DataFrame) -> None:
         """The newest version in use stays resident; a straggler's older one is loaded just for it."""
@@ -127,7 +130,7 @@ class DailyRefresh:
         return sorted(held - set(self._versions()))
 
     def _release(self, day: str) -> None:
-        """Saving the version comes last, so a release that stops midway is simply done again."""
+        """A release that stops before the version is saved is done again. After that, what this run held can go."""
         earlier = self._seen.read(self._spark).where(F.col("record_date") < day).drop("record_date")
         try:
             model = cohorts.fit_hourly(read_snapshot(self._spark, self._history_path).unionByName(earlier))
@@ -136,6 +139,8 @@ class DailyRefresh:
             return
         self._predict(model, self._held.read(self._spark).where(F.col("record_date") == day))
         model.save(self.model_path(day))
+        for folder in self._own_held.pop(day, ()):
+            files.remove(self._spark, folder)
 
     def _predict(self, model: Model, readings: DataFrame) -> None:
         """Rows are filed under the batch they arrived in, so a repeated batch replaces its own."""
