@@ -4,14 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpace import workspace
+from roadpace.jobs.training import WIDE_FEATURES, vector_examples
 from roadpace.models.dictionary import FIELDS, Dictionary, estimate_sizes, index_name
 from roadpace.models.features import CONGESTED, PER_SECOND, Examples, NothingToLearn, with_features
+from roadpace.models.growth import GrowingDictionary
 from roadpace.models.model import Model, training_moments
 from roadpace.models.moments import correlations
 from roadpace.models.scaler import Scaler
 from roadpace.operators.messages import message_readings
 from roadpace.operators.quality import describe
-from roadpace.operators.readings import complete_readings, is_scorable
+from roadpace.operators.readings import complete_readings, is_complete, is_scorable
 from roadpace.plans.dataset import empty_without_model, observations, topic_messages
 from roadpace.schemas import MEASURES, MESSAGE_KEY
 
@@ -50,6 +52,16 @@ def unseen_category_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return _dictionary(spark, data_dir).unseen(live)
 
 
+def dictionary_growth_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extend the history's dictionaries with each day's new labels on the topic, and list the last version."""
+    path = workspace.new_folder(spark, "dictionaries")
+    growing = GrowingDictionary(spark, path)
+    growing.start(_dictionary(spark, data_dir))
+    growing.extend(message_readings(topic_messages(spark, data_dir)).where(is_complete()))
+    last = GrowingDictionary(spark, path).version()
+    return last.table.select("field", "label", "label_index", "added_on", "frequency")
+
+
 def dictionary_size_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of each dictionary's size, cheap enough to ask before training."""
     return estimate_sizes(complete_readings(observations(spark, data_dir)))
@@ -67,6 +79,15 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return featured.select(*MESSAGE_KEY, *[F.col(name).cast("double") for name in PER_SECOND.names])
 
 
+@empty_without_model("row_id long, split string, slot int, value double, scaled double")
+def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The filled slots of each located row's sparse vectors of position, vehicle, type, hour and cell."""
+    examples = vector_examples(observations(spark, data_dir), ("latitude", "longitude", *WIDE_FEATURES))
+    raw, scaled = F.unwrap_udt("features"), F.unwrap_udt("scaled_features")
+    entries = F.inline(F.arrays_zip(raw["indices"], raw["values"], scaled["values"]))
+    return examples.select("row_id", "split", entries.alias("slot", "value", "scaled"))
+
+
 def describe_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, deviation and range of each column of the training table."""
     return describe(_examples(spark, data_dir).rows, [*MEASURES, CONGESTED, *_INDICES])
