@@ -22,6 +22,9 @@ _JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 # Everything up to the next number that is a value outside any string, and that number.
 _UNQUOTED = rf'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)({_JSON_NUMBER})(?=\s*[,}}\]])'
 
+# JSON's names for the types that Spark gives a variant. All others are numbers.
+_JSON_KINDS = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "ARRAY": "array", "OBJECT": "object"}
+
 
 def stamp_send_time(rows: DataFrame, clock: Column | None = None) -> DataFrame:
     """Add `ts`, the clock in whole epoch seconds. It defaults to the wall clock."""
@@ -89,6 +92,27 @@ def message_readings(messages: DataFrame, filtered_on: Sequence[str] = ESSENTIAL
     return parse_readings(decode_messages(messages), filtered_on)
 
 
+def payload_keys(messages: DataFrame) -> DataFrame:
+    """Every top-level key and kind of value in the well-formed bodies, to show what the fixed fields leave out.
+
+    Gives the key's `name`, the `kind`, whether it is a `known` field, its `messages`, and the record times at
+    which it was `first_seen` and `last_seen`. Bodies are read as variants, so no key need be named beforehand.
+    One that has a key twice is no variant, and counts as malformed here.
+    """
+    text = F.col("value").cast("string")
+    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARKER}"]')))
+    parsed = compute_once(messages.select("timestamp", F.when(F.is_valid_utf8(text), framed).alias("parts")), ["parts"])
+    entries = parsed.where(F.try_variant_get("parts", "$[1]", "string") == _END_MARKER).select(
+        "timestamp", F.explode(F.try_variant_get("parts", "$[0]", "map<string, variant>")).alias("name", "content")
+    )
+    sql_type = F.substring_index(F.coalesce(F.schema_of_variant("content"), F.lit("VOID")), "<", 1)
+    kinds = F.create_map(*[F.lit(name) for pair in _JSON_KINDS.items() for name in pair])
+    kind = F.coalesce(F.try_element_at(kinds, sql_type), F.lit("number"))
+    return entries.groupBy("name", kind.alias("kind"), F.col("name").isin(*READING_FIELDS).alias("known")).agg(
+        F.count("*").alias("messages"), F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen")
+    )
+
+
 def unscorable_reason() -> Column:
     """Why a row of `message_readings` cannot be scored, or null if it can."""
     return (

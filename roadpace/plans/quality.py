@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from roadpace.functions.times import utc_hour
 from roadpace.operators import quality
-from roadpace.operators.messages import decode_messages, message_readings
+from roadpace.operators.messages import decode_messages, message_readings, payload_keys
 from roadpace.operators.readings import complete_readings, located_readings
-from roadpace.plans.dataset import csv_lines, observations, topic_messages
+from roadpace.plans.dataset import csv_lines, message_stream, observations, topic_messages
 from roadpace.sources.csv_files import scan_lines
+from roadpace.streaming.progress import PartitionProgress
 
 
 def field_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +40,19 @@ def topic_partition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.audit_partitions(topic_messages(spark, data_dir))
 
 
+def stream_partition_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far in record time each partition of the stream has come, and which one holds the others back."""
+    stream, run, folder = message_stream(spark, data_dir)
+    progress = PartitionProgress(spark, f"{folder}/progress")
+    run.each_batch(stream.drop("value").withColumnRenamed("timestamp", "record_time"), [progress]).awaitTermination()
+    return progress.report()
+
+
+def payload_schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every key that the topic's messages carry, with its kinds of value and when it was first and last seen."""
+    return payload_keys(topic_messages(spark, data_dir))
+
+
 def tracker_clock_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vehicle's typical lag from reading to record, which exposes trackers with a wrong clock."""
     return quality.clock_report(message_readings(topic_messages(spark, data_dir), filtered_on=["event_time"]))

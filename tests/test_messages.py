@@ -140,3 +140,25 @@ def test_a_backlog_is_cut_into_bounded_batches_by_default(tmp_path):
     FolderTopic(str(tmp_path)).subscribe(session, "unused", "earliest")
     assert "maxOffsetsPerTrigger" in session.readStream.format().options.call_args.kwargs
     assert "maxBytesPerTrigger" in session.readStream.schema().options.call_args.kwargs
+
+
+def test_payload_keys_are_found_by_kind_in_well_formed_bodies_only(spark):
+    # The bodies are made up for the test, and most are broken on purpose.
+    bodies = [
+        rb'{"id": "7", "ID": 1e999, "a.b": null, "": [1], "meta": {"id": 1}, "ok": false}',
+        rb' {"id": 7, "ID": -0, "a.b": ""} ',
+        *(b'{"id": "7"}' + tail for tail in (b" x", b",{}", b"]", b',"y"]')),
+        *(b'[{"id": "7"}]', b"{'id': '7'}", b'{"id": NaN}', b'"{}"', *samples.BAD_BODIES),
+    ]
+    records = samples.frame(spark, [samples.message(n, body, n) for n, body in enumerate(bodies)], schemas.MESSAGES)
+    found = messages.payload_keys(records).collect()
+    assert sorted((*row[:4], (row.last_seen - row.first_seen).seconds) for row in found) == [
+        ("", "array", False, 1, 0),
+        ("ID", "number", False, 2, 1),
+        ("a.b", "null", False, 1, 0),
+        ("a.b", "string", False, 1, 0),
+        ("id", "number", True, 1, 0),
+        ("id", "string", True, 1, 0),
+        ("meta", "object", False, 1, 0),
+        ("ok", "boolean", False, 1, 0),
+    ]
