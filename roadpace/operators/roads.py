@@ -1,9 +1,10 @@
 """Match readings to the segments of a road map, and report the speeds driven on each."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadpace import workspace
+from roadpace.functions.geo import great_circle_metres
 from roadpace.functions.times import utc_hour
 
 METRES_PER_DEGREE = 111_195
@@ -30,20 +31,35 @@ def straight_pieces() -> Column:
     return F.expr("transform(slice(geometry, 2, size(geometry)), (b, at) -> struct(geometry[at] AS a, b AS b))")
 
 
-def match_positions(positions: DataFrame, segments: DataFrame) -> DataFrame:
-    """The `segment_id` and `speed_limit_kmh` of the nearest usable segment, for distinct positions that have one.
+def road_network(segments: DataFrame) -> DataFrame:
+    """The usable segments that join two junctions, with their `length` in metres."""
+    length = F.aggregate(straight_pieces(), F.lit(0.0), lambda total, piece: total + _length(piece["a"], piece["b"]))
+    return usable_segments(segments).dropna(subset=["from_junction", "to_junction"]).withColumn("length", length)
+
+
+def nearest_points(positions: DataFrame, network: DataFrame) -> DataFrame:
+    """For distinct positions near a `road_network`, the `points`: each segment's nearest one, the earliest of equals.
 
-    Each straight piece is entered in the grid cells within reach of it, so a position meets only its own cell's.
+    A point has its `segment_id`, its distance in `metres`, the segment's two `junctions`, and the way `to_ends`.
     """
-    row = F.floor(F.col("latitude") / _GRID_DEGREES)
-    placed = positions.withColumns(
-        {"grid_y": row, "grid_x": F.floor(F.col("longitude") * _narrowing(row) / _GRID_DEGREES)}
-    )
-    near = placed.join(_pieces_by_cell(segments), ["grid_y", "grid_x"]).withColumn("metres", _metres_to_piece())
+    junctions = F.array("from_junction", "to_junction").alias("junctions")
+    numbered = network.select("segment_id", "length", junctions, F.posexplode(straight_pieces()).alias("at", "piece"))
+    own = _length(F.col("a"), F.col("b"))
+    earlier = Window.partitionBy("segment_id").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
+    pieces = numbered.select("*", "piece.*").withColumn("before", F.zeroifnull(F.sum(own).over(earlier)))
+
+    offset = F.col("before") + F.col("along") * own
+    point = F.struct("segment_id", "metres", "junctions", F.array(offset, F.col("length") - offset).alias("to_ends"))
+    nearest = F.min_by(point, F.struct(F.round("metres", 6), "at")).alias("point")
+    per_segment = _pieces_in_reach(positions, pieces).groupBy(*_POSITION, "segment_id").agg(nearest)
+    return per_segment.groupBy(*_POSITION).agg(F.sort_array(F.collect_list("point")).alias("points"))
+
+
+def match_positions(positions: DataFrame, segments: DataFrame) -> DataFrame:
+    """The `segment_id` and `speed_limit_kmh` of the nearest usable segment, for distinct positions that have one."""
+    pieces = usable_segments(segments).select("segment_id", "speed_limit_kmh", F.inline(straight_pieces()))
     found = F.collect_list(F.struct("segment_id", "speed_limit_kmh", "metres")).alias("found")
-    candidates = (
-        near.where(F.col("metres") <= MAX_MATCH_METRES).groupBy(*_POSITION).agg(found, F.min("metres").alias("least"))
-    )
+    candidates = _pieces_in_reach(positions, pieces).groupBy(*_POSITION).agg(found, F.min("metres").alias("least"))
     nearest = F.array_min(F.filter("found", lambda each: each["metres"] <= F.col("least") + _TIE_METRES))
     return candidates.select(*_POSITION, nearest.alias("nearest")).select(
         *_POSITION, "nearest.segment_id", "nearest.speed_limit_kmh"
@@ -75,12 +91,29 @@ def busiest_segments(speeds: DataFrame, count: int) -> DataFrame:
     return totals.orderBy(F.desc("readings"), "segment_id").limit(count)
 
 
+def _pieces_in_reach(positions: DataFrame, pieces: DataFrame) -> DataFrame:
+    """Each position with every straight piece in reach: the `metres` to it, and how far `along` it that point lies.
+
+    A piece is entered in the grid cells within reach of it, so a position meets only its own cell's.
+    """
+    row = F.floor(F.col("latitude") / _GRID_DEGREES)
+    placed = positions.withColumns(
+        {"grid_y": row, "grid_x": F.floor(F.col("longitude") * _narrowing(row) / _GRID_DEGREES)}
+    )
+    near = placed.join(_pieces_by_cell(pieces), ["grid_y", "grid_x"]).withColumns(_nearest_on_piece())
+    return near.where(F.col("metres") <= MAX_MATCH_METRES)
+
+
+def _length(a: Column, b: Column) -> Column:
+    return great_circle_metres(*[end[axis] for end in (a, b) for axis in _POSITION])
+
+
 def _narrowing(row: Column) -> Column:
     """The least length, within this grid row, of a degree of longitude relative to one of latitude."""
     return F.greatest(F.cos(F.radians(F.greatest(F.abs(row), F.abs(row + 1)) * _GRID_DEGREES)), F.lit(0.0))
 
 
-def _pieces_by_cell(segments: DataFrame) -> DataFrame:
+def _pieces_by_cell(pieces: DataFrame) -> DataFrame:
     """A piece crosses a range of rows, and within reach of each row it spans a range of cells."""
     a, b, row = F.col("a"), F.col("b"), F.col("grid_y")
     reach = 1.001 * MAX_MATCH_METRES / METRES_PER_DEGREE
@@ -97,21 +130,20 @@ def _pieces_by_cell(segments: DataFrame) -> DataFrame:
         along = F.coalesce(F.try_divide(latitude - a["latitude"], b["latitude"] - a["latitude"]), F.lit(if_level))
         return (a["longitude"] + _clamped(along) * (b["longitude"] - a["longitude"])) * _narrowing(row)
 
-    pieces = usable_segments(segments).select("segment_id", "speed_limit_kmh", F.inline(straight_pieces()))
     rows = pieces.withColumn("grid_y", cells(a["latitude"], b["latitude"]))
     return rows.withColumn(
         "grid_x", cells(east_at(row * _GRID_DEGREES - reach, 0.0), east_at((row + 1) * _GRID_DEGREES + reach, 1.0))
     )
 
 
-def _metres_to_piece() -> Column:
+def _nearest_on_piece() -> dict[str, Column]:
     """On a plane that is true to scale at the position's latitude."""
     narrowing = F.cos(F.radians("latitude"))
     ax, bx = ((F.col(end)["longitude"] - F.col("longitude")) * narrowing for end in "ab")
     ay, by = (F.col(end)["latitude"] - F.col("latitude") for end in "ab")
     dx, dy = bx - ax, by - ay
     along = _clamped(F.coalesce(F.try_divide(-(ax * dx + ay * dy), dx * dx + dy * dy), F.lit(0.0)))
-    return METRES_PER_DEGREE * F.hypot(ax + along * dx, ay + along * dy)
+    return {"along": along, "metres": METRES_PER_DEGREE * F.hypot(ax + along * dx, ay + along * dy)}
 
 
 def _clamped(fraction: Column) -> Column:

@@ -8,6 +8,7 @@ from roadpace.models.clusters import cluster_positions
 from roadpace.operators import roads, routes, traffic, trips
 from roadpace.operators.jams import find_jams
 from roadpace.operators.readings import complete_readings, is_congested, located_readings
+from roadpace.operators.route_match import match_routes
 from roadpace.plans.dataset import observations, road_segments
 
 # Latitude and longitude of the place from which travel times are measured.
@@ -77,6 +78,11 @@ def road_segment_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
     return roads.segment_speeds(located_readings(observations(spark, data_dir)), road_segments(spark, data_dir))
 
 
+def trip_route_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The connected road segments that each trip most likely drove, in legs that end where no road leads on."""
+    return match_routes(located_readings(observations(spark, data_dir)), road_segments(spark, data_dir))
+
+
 def road_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quickest time from the town centre to every junction, at the speeds measured in each hour."""
     return routes.travel_times(road_segments(spark, data_dir), road_segment_speeds(spark, data_dir), *TOWN_CENTRE)
