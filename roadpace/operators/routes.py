@@ -1,11 +1,13 @@
 """Quickest travel times over a road network, for each hour of the day.
 
 Relaxing one segment per step would take as many Spark jobs as the longest route has segments. Instead
-the map is cut into regions of bounded size. A task runs Dijkstra within one region and hour, and only the
-junctions that regions share start another step, so the steps are as many as the regions that a route crosses.
+the map is cut into regions of bounded size, and a task runs Dijkstra within one region, for all hours. The
+steps keep times only for the gates, the junctions that regions share, and search only the regions where one has
+improved. They are as many as the regions that a route crosses. All other junctions are filled in once at the end.
 """
 
 import heapq
+import math
 from collections import defaultdict
 
 import pyarrow as pa
@@ -15,14 +17,16 @@ from pyspark.sql import functions as F
 from roadpace import workspace
 from roadpace.functions.geo import great_circle_metres
 from roadpace.operators.ordering import in_sorted_blocks, with_rank, with_running_sum
-from roadpace.operators.roads import straight_pieces, usable_segments
+from roadpace.operators.roads import road_network
 
 DEFAULT_KMH = 30.0
 SLOWEST_KMH = 5.0
 
-_TIMES = "hour_of_day int, junction long, seconds double"
-_PLACE = ["hour_of_day", "junction"]
-_TASK = ["region", "hour_of_day"]
+_HOURS = 24
+
+# A layer is one set of driving times for all roads: an hour of the day, or an hour with some roads closed.
+_REACHED = pa.struct({"layer": pa.int32(), "junction": pa.int64(), "seconds": pa.float64(), "is_gate": pa.bool_()})
+_FOUND = "layer int, junction long, seconds double, is_gate boolean, found_in long"
 
 
 def travel_times(
@@ -31,72 +35,19 @@ def travel_times(
     latitude: float,
     longitude: float,
     region_degrees: float = 1.0,
-    closed: DataFrame | None = None,
     region_segments: int = 2000,
 ) -> DataFrame:
     """The least `seconds` to every reachable `junction` in each `hour_of_day`, driving both ways.
 
     Routes start at the `from_junction` of the segment whose first vertex is nearest to the given place.
     A segment is driven at its `mean_speed` in `speeds` for that hour, else at its limit, else at
-    `DEFAULT_KMH`, and never below `SLOWEST_KMH`. The `segment_id`s in `closed` are not driven, but still
-    count for the start. Without a network there are no rows.
+    `DEFAULT_KMH`, and never below `SLOWEST_KMH`. Without a network there are no rows.
 
     A region lies within one square of `region_degrees` and has at most `region_segments` segments. Neither
     changes the result: smaller regions take less memory and more steps.
     """
-    spark, first = segments.sparkSession, F.col("geometry")[0]
-    lengths = F.transform(
-        straight_pieces(),
-        lambda piece: great_circle_metres(*[piece[end][axis] for end in "ab" for axis in ("latitude", "longitude")]),
-    )
-    located = workspace.spool(usable_segments(segments).dropna(subset=["from_junction", "to_junction"]).select(
-        "segment_id",
-        "from_junction",
-        "to_junction",
-        "speed_limit_kmh",
-        F.aggregate(lengths, F.lit(0.0), lambda total, metres: total + metres).alias("metres"),
-        F.xxhash64(
-            F.floor(first["latitude"] / region_degrees), F.floor(first["longitude"] / region_degrees)
-        ).alias("square"),
-        first["latitude"].alias("latitude"),
-        first["longitude"].alias("longitude"),
-        great_circle_metres(
-            F.lit(latitude), F.lit(longitude), first["latitude"], first["longitude"]
-        ).alias("from_origin"),
-    ))
-    network = workspace.spool(_with_regions(located, region_segments))
-    start = network.orderBy("from_origin", "segment_id").first()
-    best = workspace.small_frame(
-        spark, [(hour, start["from_junction"], 0.0) for hour in range(24)] if start else [], _TIMES
-    )
-
-    kmh = F.greatest(F.coalesce("mean_speed", "speed_limit_kmh", F.lit(DEFAULT_KMH)), F.lit(SLOWEST_KMH))
-    passable = network if closed is None else network.join(closed.select("segment_id"), "segment_id", "left_anti")
-    hourly = passable.withColumn("hour_of_day", F.explode(F.sequence(F.lit(0), F.lit(23))))
-    measured = hourly.join(
-        speeds.select("segment_id", "hour_of_day", "mean_speed"), ["segment_id", "hour_of_day"], "left"
-    )
-    roads = workspace.spool(
-        measured.select(*_TASK, "from_junction", "to_junction", (3.6 * F.col("metres") / kmh).alias("seconds"))
-    )
-    homes = workspace.spool(
-        network.select("region", F.explode(F.array("from_junction", "to_junction")).alias("junction")).distinct()
-    )
-
-    seeds = workspace.spool(best.join(homes, "junction"))
-    while not seeds.isEmpty():
-        active = roads.join(seeds.select(*_TASK).distinct(), _TASK, "left_semi")
-        reached = (
-            seeds.groupBy(*_TASK).cogroup(active.groupBy(*_TASK)).applyInArrow(_dijkstra, f"{_TIMES}, found_in long")
-        )
-        ranked = reached.unionByName(best, allowMissingColumns=True).groupBy(*_PLACE)
-        merged = workspace.spool(
-            ranked.agg(F.min(F.struct("seconds", "found_in")).alias("least")).select(*_PLACE, "least.*")
-        )
-        best = merged.drop("found_in")
-        improved = merged.where(F.col("found_in").isNotNull()).join(homes, "junction")
-        seeds = workspace.spool(improved.where(F.col("region") != F.col("found_in")).drop("found_in"))
-    return best
+    roads, start = _timed_roads(segments, speeds, latitude, longitude, region_degrees, region_segments)
+    return _quickest(roads, start, _HOURS).withColumnRenamed("layer", "hour_of_day")
 
 
 def closure_delays(
@@ -107,12 +58,81 @@ def closure_delays(
     Gives the usual `seconds`, the `detour_seconds` over the remaining roads and the `delay_seconds` between
     them. Both are null where the junction is `cut_off`. The other roads keep their measured speeds.
     """
-    usual = travel_times(segments, speeds, latitude, longitude)
-    detours = travel_times(segments, speeds, latitude, longitude, closed=closed)
-    return usual.join(detours.withColumnRenamed("seconds", "detour_seconds"), _PLACE, "left").withColumns({
-        "delay_seconds": F.col("detour_seconds") - F.col("seconds"),
-        "cut_off": F.col("detour_seconds").isNull(),
-    })
+    roads, start = _timed_roads(segments, speeds, latitude, longitude)
+    barred = closed.select("segment_id", F.array_repeat(F.lit(math.inf), _HOURS).alias("barred")).distinct()
+    both = roads.join(barred, "segment_id", "left").withColumn(
+        "seconds", F.concat("seconds", F.coalesce("barred", "seconds"))
+    )
+    layer, seconds = F.col("layer"), F.col("seconds")
+    times = _quickest(both, start, 2 * _HOURS).groupBy((layer % _HOURS).alias("hour_of_day"), "junction").agg(
+        F.min(F.when(layer < _HOURS, seconds)).alias("seconds"),
+        F.min(F.when(layer >= _HOURS, seconds)).alias("detour_seconds"),
+    )
+    return times.withColumns(
+        {"delay_seconds": F.col("detour_seconds") - seconds, "cut_off": F.col("detour_seconds").isNull()}
+    )
+
+
+def _timed_roads(
+    segments: DataFrame,
+    speeds: DataFrame,
+    latitude: float,
+    longitude: float,
+    region_degrees: float = 1.0,
+    region_segments: int = 2000,
+) -> tuple[DataFrame, int | None]:
+    """The network's segments with their `region` and their `seconds` in each hour, and the junction to start at."""
+    first = {axis: F.col("geometry")[0][axis] for axis in ("latitude", "longitude")}
+    square = F.xxhash64(*[F.floor(degrees / region_degrees) for degrees in first.values()])
+    network = workspace.spool(road_network(segments).withColumns({**first, "square": square}).drop("geometry"))
+    from_origin = great_circle_metres(F.lit(latitude), F.lit(longitude), *map(F.col, first))
+    nearest = network.orderBy(from_origin, "segment_id").first()
+
+    measured = speeds.dropna(subset=["segment_id"]).groupBy("segment_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("hour_of_day", "mean_speed"))).alias("measured")
+    )
+    otherwise = F.coalesce("speed_limit_kmh", F.lit(DEFAULT_KMH))
+    kmh = F.transform(
+        F.sequence(F.lit(0), F.lit(_HOURS - 1)), lambda hour: F.coalesce(F.try_element_at("measured", hour), otherwise)
+    )
+    seconds = F.transform(kmh, lambda speed: 3.6 * F.col("length") / F.greatest(speed, F.lit(SLOWEST_KMH)))
+    roads = _with_regions(network, region_segments).join(measured, "segment_id", "left").withColumn("seconds", seconds)
+    return roads, nearest and nearest["from_junction"]
+
+
+def _quickest(timed: DataFrame, start: int | None, layers: int) -> DataFrame:
+    """The least `seconds` to every reachable `junction` in each `layer`.
+
+    `times` has a row for every gate, region beside it and layer. It is `fresh` until that region has been
+    searched from it. The start counts as a gate.
+    """
+    roads = workspace.spool(timed.select("region", "from_junction", "to_junction", "seconds"))
+    is_start, seconds = F.col("junction") == F.lit(start), F.col("seconds")
+    gates = workspace.spool(
+        roads.select("region", F.explode(F.array("from_junction", "to_junction")).alias("junction"))
+        .groupBy("junction")
+        .agg(F.collect_set("region").alias("regions"))
+        .where((F.size("regions") > 1) | is_start)
+        .select("junction", F.explode("regions").alias("region"))
+    )
+
+    def searched(times: DataFrame) -> DataFrame:
+        active = times.where("fresh").select("region").distinct()
+        seeds, near = (rows.join(active, "region", "left_semi").groupBy("region") for rows in (times, roads))
+        return seeds.cogroup(near).applyInArrow(_dijkstra, _FOUND)
+
+    unreached = gates.withColumns({"seconds": F.when(is_start, 0.0).otherwise(math.inf), "fresh": is_start})
+    times = workspace.spool(unreached.withColumn("layer", F.explode(F.sequence(F.lit(0), F.lit(layers - 1)))))
+    while not times.where("fresh").isEmpty():
+        improved = searched(times).where("is_gate").join(gates, "junction")
+        offers = improved.withColumn("fresh", F.col("region") != F.col("found_in")).select(*times.columns)
+        places = times.withColumn("fresh", F.lit(False)).union(offers).groupBy("junction", "region", "layer")
+        least = places.agg(F.min(F.struct("seconds", "fresh")).alias("least"))
+        times = workspace.spool(least.select("*", "least.*").drop("least"))
+
+    reached = times.withColumn("fresh", seconds < math.inf)
+    at_gates = reached.where("fresh").groupBy("layer", "junction").agg(F.min(seconds).alias("seconds"))
+    return at_gates.union(searched(reached).where(~F.col("is_gate")).select(*at_gates.columns))
 
 
 def _with_regions(segments: DataFrame, limit: int) -> DataFrame:
@@ -130,20 +150,28 @@ def _with_regions(segments: DataFrame, limit: int) -> DataFrame:
     )
 
 
-def _dijkstra(seeds: pa.Table, roads: pa.Table) -> pa.Table:
-    neighbours = defaultdict(list)
+def _dijkstra(gates: pa.Table, roads: pa.Table) -> pa.Table:
+    """In each layer, what one region's fresh gates reach. A search stops at the gates that it does not improve."""
+    neighbours, known, queues = defaultdict(list), defaultdict(dict), defaultdict(list)
     for a, b, seconds in zip(*(roads[name].to_pylist() for name in ("from_junction", "to_junction", "seconds"))):
         neighbours[a].append((b, seconds))
         neighbours[b].append((a, seconds))
-    queue, settled = sorted(zip(seeds["seconds"].to_pylist(), seeds["junction"].to_pylist())), {}
-    while queue:
-        seconds, junction = heapq.heappop(queue)
-        if junction not in settled:
-            settled[junction] = seconds
-            for neighbour, further in neighbours[junction]:
-                if neighbour not in settled:
-                    heapq.heappush(queue, (seconds + further, neighbour))
-    hours, regions = (pa.repeat(seeds[name][0], len(settled)) for name in ("hour_of_day", "region"))
-    return pa.table(
-        {"hour_of_day": hours, "junction": list(settled), "seconds": list(settled.values()), "found_in": regions}
-    )
+    for layer, junction, seconds, fresh in zip(
+        *(gates[name].to_pylist() for name in ("layer", "junction", "seconds", "fresh"))
+    ):
+        known[layer][junction] = seconds
+        if fresh:
+            heapq.heappush(queues[layer], (seconds, junction))
+
+    found = []
+    for layer, queue in queues.items():
+        before, best = known[layer], dict(known[layer])
+        while queue:
+            seconds, junction = heapq.heappop(queue)
+            for neighbour, further in neighbours[junction] if seconds == best[junction] else ():
+                if (arrival := seconds + further[layer]) < best.get(neighbour, math.inf):
+                    best[neighbour] = arrival
+                    heapq.heappush(queue, (arrival, neighbour))
+        found += [(layer, at, seconds, at in before) for at, seconds in best.items() if seconds != before.get(at)]
+    reached = pa.Table.from_struct_array(pa.array(found, _REACHED))
+    return reached.append_column("found_in", pa.repeat(gates["region"][0], len(found)))
