@@ -11,8 +11,8 @@ from roadpace import workspace
 from roadpace.sources import files
 from roadpace.sources.versions import Versions
 
-# So many appends of a partition are folded into one, so many of those again, and so on.
-_FOLD_EVERY = 8
+# A partition with fewer folders than this is not worth compacting.
+_MIN_FOLDERS = 8
 
 
 class MergeTable:
@@ -42,9 +42,9 @@ class MergeTable:
 
     @property
     def partitions(self) -> dict[str, dict[str, int]]:
-        """Each partition's value as text, with the writes that hold its rows and how often each was folded."""
+        """Each partition's value as text, with the writes that hold its rows and the number of batches in each."""
         stored = self._manifest.get("partitions", {})
-        return {value: {writes: 0} if isinstance(writes, str) else writes for value, writes in stored.items()}
+        return {value: {writes: 1} if isinstance(writes, str) else writes for value, writes in stored.items()}
 
     def create_if_missing(self, schema: StructType, keys: Sequence[str] = (), order: Sequence[str] = ()) -> None:
         """With `keys`, readers see one row per key: the greatest by `order`, and then the last appended."""
@@ -66,7 +66,7 @@ class MergeTable:
     def replace(self, rows: DataFrame, batch: str | None = None) -> None:
         """Commit `rows` in place of the partitions they fall in."""
         write, values = self._write(rows)
-        self._commit(rows.schema, self.partitions | {value: {write: 0} for value in values}, batch)
+        self._commit(rows.schema, self.partitions | {value: {write: 1} for value in values}, batch)
 
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], batch: str | None = None
@@ -91,8 +91,9 @@ class MergeTable:
     ) -> None:
         """Add `rows`, at most one per key and once per `batch`, without reading the table.
 
-        Now and then a partition's newest writes are folded into one, by its keys and by `fold`. A row is
-        thus rewritten a logarithmic number of times, and a reader opens logarithmically many folders.
+        A partition is one base plus the batches appended since. Once those are as many as went into the base,
+        one Spark job makes a new base of all, by the keys and by `fold`. Bases double, so all of them together
+        hold at most twice what was appended.
         """
         if batch and batch == self.last_batch:
             # A stream commits its state only if the batch is computed, even one that is here already.
@@ -102,18 +103,16 @@ class MergeTable:
         partitions = self.partitions
         if values:
             self._commit(
-                rows.schema, partitions | {value: partitions.get(value, {}) | {write: 0} for value in values}, batch
+                rows.schema, partitions | {value: partitions.get(value, {}) | {write: 1} for value in values}, batch
             )
         else:
             self._expiring.append({f"{self._versions.data}/{write}"})
 
-        while due := self._due_for_folding():
+        if due := {value: writes for value, writes in self.partitions.items() if _outgrew_base(writes)}:
             write, values = self._write(self._read(due).transform(fold or (lambda same: same)))
-            partitions = self.partitions
-            for value, folded in due.items():
-                older = {name: folds for name, folds in partitions[value].items() if name not in folded}
-                partitions[value] = older | ({write: max(folded.values()) + 1} if value in values else {})
-            self._commit(rows.schema, {value: held for value, held in partitions.items() if held}, self.last_batch)
+            others = {value: writes for value, writes in self.partitions.items() if value not in due}
+            bases = {value: {write: sum(due[value].values())} for value in values}
+            self._commit(rows.schema, others | bases, self.last_batch)
 
     def superseded_folders(self) -> list[str]:
         """Folders of earlier versions, which a retention policy may remove once nobody reads them."""
@@ -148,14 +147,6 @@ class MergeTable:
             rows = rows.groupBy(*groups).agg(latest).select(*groups, "latest.*")
         return rows.select(*schema.names)
 
-    def _due_for_folding(self) -> dict[str, dict[str, int]]:
-        newest = {value: dict(list(writes.items())[-_FOLD_EVERY:]) for value, writes in self.partitions.items()}
-        return {
-            value: writes
-            for value, writes in newest.items()
-            if len(writes) == _FOLD_EVERY and len(set(writes.values())) == 1
-        }
-
     def _write(self, rows: DataFrame) -> tuple[str, list[str]]:
         write = self._versions.new_write()
         folder = f"{self._versions.data}/{write}"
@@ -179,3 +170,8 @@ class MergeTable:
         while len(self._expiring) > self._grace_commits:
             for folder in self._expiring.popleft():
                 files.remove(self._spark, folder)
+
+
+def _outgrew_base(writes: dict[str, int]) -> bool:
+    base, *appended = writes.values()
+    return len(writes) >= _MIN_FOLDERS and len(appended) >= base

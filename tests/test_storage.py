@@ -38,9 +38,9 @@ def test_merge_rewrites_only_the_partitions_it_touches(spark, tmp_path):
     assert table.superseded_folders() == [f"{tmp_path}/data/{write}/part=1" for write in before["1"]]
 
 
-@pytest.mark.parametrize(("grace_commits", "rows_on_disk"), [(100, 20 * 6 + 2 * 41), (1, 4 * 6 + 2 * 41)])
+@pytest.mark.parametrize(("grace_commits", "rows_on_disk"), [(100, 20 * 6 + 41 + 81), (1, 4 * 6 + 81)])
 def test_upserts_write_about_what_they_hold_and_superseded_rows_expire(spark, tmp_path, grace_commits, rows_on_disk):
-    """Twenty batches each add five keys and change one; the first and second eight are folded once."""
+    """Twenty batches each add five keys and change one; a base is written after eight and after sixteen."""
     table = MergeTable(spark, str(tmp_path), "part", grace_commits)
     for batch in range(20):
         table.upsert(
@@ -51,6 +51,8 @@ def test_upserts_write_about_what_they_hold_and_superseded_rows_expire(spark, tm
         [(1, "last", 19), *((1, f"{batch}-{n}", n) for batch in range(20) for n in range(5))]
     )
     assert sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")) == rows_on_disk
+    assert rows_on_disk <= 3 * 20 * 6
+    assert list(table.partitions["1"].values()) == [16, 1, 1, 1, 1]
 
 
 def test_a_failed_merge_changes_nothing_and_readers_keep_their_version(spark, tmp_path):
