@@ -13,14 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpace.jobs import landed_files, point_store, promotion, replay, training, vehicle_counts
-from roadpace.models.dictionary import ON_UNSEEN
+from roadpace.models import exchange
+from roadpace.models.dictionary import CATEGORIES, ON_UNSEEN, Dictionary
 from roadpace.models.features import HOURLY, PER_SECOND
-from roadpace.models.model import CLASSIFIERS
+from roadpace.models.growth import GrowingDictionary
+from roadpace.models.model import CLASSIFIERS, Model
 from roadpace.models.regression import Penalty
 from roadpace.operators import roads, routes
-from roadpace.operators.readings import located_readings
+from roadpace.operators.messages import message_readings, payload_keys
+from roadpace.operators.readings import complete_readings, is_complete, located_readings
+from roadpace.operators.route_match import match_routes
 from roadpace.plans.catalog import named_queries
-from roadpace.schemas import TOPIC
+from roadpace.schemas import MEASURES, TOPIC
 from roadpace.sources import csv_files, files, tables
 from roadpace.sources.receivers import FolderReceiver, InfluxReceiver, Receiver
 from roadpace.sources.topics import STARTS, FolderTopic, Topic, open_topic
@@ -62,7 +66,12 @@ def _command(*options: Option) -> Callable[[Command], Command]:
     return register
 
 
-_FORMAT = _optional("--format", "how the input is stored", choices=("csv", "parquet"), default="csv")
+_FORMAT = _optional(
+    "--format",
+    "how the input is stored; in csv quoted values may span lines, in csv-lines every line is a record",
+    choices=("csv", "csv-lines", "parquet"),
+    default="csv",
+)
 _HISTORY = (_required("--history", "raw readings: header CSV files or a Parquet table"), _FORMAT)
 _LANDED = (_required("--landed", "header CSV files, or a Parquet table of their lines"), _FORMAT)
 _MODEL = _required("--model", "folder of the saved model")
@@ -71,6 +80,10 @@ _REJECTS = _required("--rejects", "folder for the rows that are set aside")
 _WRITES = _required("--writes", "Parquet table of queued point writes")
 _POINTS = _required("--points", "Parquet table of points")
 _FEATURES = _optional("--features", "feature list", choices=_FEATURE_SETS, default="per-second")
+_ANY_FEATURES = _optional(
+    "--features", "numbers and categories", nargs="+", choices=(*MEASURES, *CATEGORIES), default=training.WIDE_FEATURES
+)
+_MESSAGES = _required("--messages", "folder of the topic's records")
 _PREDICTIONS = _optional("--predictions", "folder for the held-out rows, label beside prediction")
 _ROADS = _required("--roads", "Parquet table of road segments")
 _LATENESS = _optional("--lateness", "bound the state by ignoring messages later than this, e.g. '1 day'")
@@ -106,6 +119,66 @@ def train_speed(spark: SparkSession, args: Namespace) -> None:
     _print(training.train_speed(_history(spark, args), args.model, features, penalty, args.predictions).model.report)
 
 
+@_command(
+    *_HISTORY,
+    _MODEL,
+    _ANY_FEATURES,
+    _PREDICTIONS,
+    _optional("--penalty", "factor on the sum of squared weights", type=float, default=training.WIDE_PENALTY),
+)
+def train_speed_wide(spark: SparkSession, args: Namespace) -> None:
+    """Train and save a speed regression with a weight for every label, and print its report."""
+    trained = training.train_speed_wide(_history(spark, args), args.model, args.features, args.penalty, args.predictions)
+    _print(trained.model.report)
+
+
+@_command(*_HISTORY, _ANY_FEATURES, _OUTPUT)
+def write_vectors(spark: SparkSession, args: Namespace) -> None:
+    """Write the history with raw and scaled vector columns, for any MLlib learner, into a new folder."""
+    training.vector_examples(_history(spark, args), args.features).write.parquet(args.output)
+
+
+@_command(
+    _required("--indexer", "folder of a saved StringIndexerModel"),
+    _required("--scaler", "folder of a saved StandardScalerModel"),
+    _required("--regression", "folder of a saved linear or logistic regression, or multinomial naive Bayes"),
+    _FEATURES,
+    _MODEL,
+)
+def import_model(spark: SparkSession, args: Namespace) -> None:
+    """Make three folders in Spark's stock format the current model, for the scorer to serve."""
+    features = _FEATURE_SETS[args.features]
+    exchange.import_model(spark, args.indexer, args.scaler, args.regression, features).save(args.model)
+
+
+@_command(_MODEL, _required("--export", "folder for the PipelineModel; an earlier export there is replaced"))
+def export_model(spark: SparkSession, args: Namespace) -> None:
+    """Hand the saved speed model over as a PipelineModel of stock stages."""
+    exchange.export_model(Model.load(spark, args.model), args.export)
+
+
+@_command(
+    _MESSAGES,
+    _OUTPUT,
+    _optional("--history", "raw readings for the first version; read only if there is none yet"),
+    _FORMAT,
+    _optional("--through", "the last record date that is finished; else all are", type=date.fromisoformat),
+)
+def grow_dictionaries(spark: SparkSession, args: Namespace) -> None:
+    """Give the dictionaries a version for each new record date, keeping every index."""
+    growing = GrowingDictionary(spark, args.output)
+    if args.history and not growing.names:
+        growing.start(Dictionary.learn(complete_readings(_history(spark, args))))
+    readings = message_readings(FolderTopic(args.messages).read(spark)).where(is_complete())
+    _print({"added": growing.extend(readings, args.through)})
+
+
+@_command(_MESSAGES, _OUTPUT)
+def list_payload_keys(spark: SparkSession, args: Namespace) -> None:
+    """Write every key that the topic's messages carry, with its kinds of value, into a new folder."""
+    payload_keys(FolderTopic(args.messages).read(spark)).write.parquet(args.output)
+
+
 @_command(*_HISTORY, _MODEL)
 def train_speed_forest(spark: SparkSession, args: Namespace) -> None:
     """Train and save a random forest of speed, and print its report."""
@@ -115,7 +188,7 @@ def train_speed_forest(spark: SparkSession, args: Namespace) -> None:
 @_command(
     *_HISTORY,
     _MODEL,
-    _required("--messages", "folder of the topic's records"),
+    _MESSAGES,
     _optional(
         "--trial-day", "record date to try the models on; else the last with real traffic", type=date.fromisoformat
     ),
@@ -162,8 +235,9 @@ def publish(spark: SparkSession, args: Namespace) -> None:
     clock = F.lit(args.clock) if args.clock else None
     if not args.all_columns:
         replay.publish_history(_history(spark, args), _topic(args), clock)
-    elif args.format == "csv" and args.rejects:
-        replay.publish_all_columns(csv_files.read_csv_lines(spark, args.history), _topic(args), args.rejects, clock)
+    elif args.format != "parquet" and args.rejects:
+        lines = csv_files.read_csv_lines(spark, args.history, multiline=args.format == "csv")
+        replay.publish_all_columns(lines, _topic(args), args.rejects, clock)
     else:
         raise SystemExit("--all-columns needs CSV files and --rejects")
 
@@ -206,10 +280,11 @@ def rehearse(spark: SparkSession, args: Namespace) -> None:
     *_HISTORY,
     _OUTPUT,
     _optional("--finish", "when caught up, score the messages still held", action="store_true"),
+    _optional("--partitions", "how many the topic has, to wait for those not heard from yet", type=int, default=1),
 )
 def score_with_refresh(spark: SparkSession, args: Namespace) -> None:
     """Score the topic with a speed model that is retrained for each new day."""
-    refresh = DailyRefresh(spark, args.output)
+    refresh = DailyRefresh(spark, args.output, partitions=args.partitions)
     refresh.start(_history(spark, args), _messages(spark, args), _run(args)).awaitTermination()
     if args.finish:
         refresh.finish()
@@ -228,10 +303,17 @@ def replay_dead_letters(spark: SparkSession, args: Namespace) -> None:
     replay.replay_dead_letters(args.letters, repairs, args.model, PointTable(args.point_table), args.rejects)
 
 
-@_command(*_STREAM, _OUTPUT)
+@_command(*_STREAM, _OUTPUT, _LATENESS)
 def track_trips(spark: SparkSession, args: Namespace) -> None:
     """Keep each vehicle's open and closed trips current."""
-    trips.start_trips(_messages(spark, args), args.output, _run(args)).awaitTermination()
+    trips.start_trips(_messages(spark, args), args.output, _run(args), args.lateness).awaitTermination()
+
+
+@_command(*_HISTORY, _ROADS, _OUTPUT)
+def match_trips(spark: SparkSession, args: Namespace) -> None:
+    """Write the road segments that each trip most likely drove into a new folder."""
+    readings, segments = located_readings(_history(spark, args)), tables.read_roads(spark, args.roads)
+    match_routes(readings, segments).write.parquet(args.output)
 
 
 @_command(
@@ -309,8 +391,8 @@ def top_senders(spark: SparkSession, args: Namespace) -> None:
 @_command(*_LANDED, _OUTPUT, _REJECTS, _required("--checkpoint", "folder that remembers ingested files"))
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Validate newly landed files into a typed table by day, quarantining bad lines."""
-    as_tables = args.format == "parquet"
-    _print(landed_files.ingest(spark, args.landed, args.output, args.rejects, args.checkpoint, as_tables))
+    layout = {"as_line_tables": args.format == "parquet", "multiline": args.format == "csv"}
+    _print(landed_files.ingest(spark, args.landed, args.output, args.rejects, args.checkpoint, **layout))
 
 
 @_command(*_LANDED, _OUTPUT, _optional("--history", "Parquet history to merge first"))
@@ -382,13 +464,15 @@ def list_queries(spark: SparkSession, args: Namespace) -> None:
 
 
 def _history(spark: SparkSession, args: Namespace) -> DataFrame:
-    read = csv_files.read_csv_history if args.format == "csv" else tables.read_history
-    return read(spark, args.history)
+    if args.format == "parquet":
+        return tables.read_history(spark, args.history)
+    return csv_files.read_csv_history(spark, args.history, multiline=args.format == "csv")
 
 
 def _lines(spark: SparkSession, args: Namespace) -> DataFrame:
-    read = csv_files.read_csv_lines if args.format == "csv" else tables.read_lines
-    return read(spark, args.landed)
+    if args.format == "parquet":
+        return tables.read_lines(spark, args.landed)
+    return csv_files.read_csv_lines(spark, args.landed, multiline=args.format == "csv")
 
 
 def _topic(args: Namespace) -> Topic:

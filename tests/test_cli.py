@@ -113,6 +113,9 @@ COMMANDS = (
     f"rehearse {HISTORY} {OUTPUT}",
     f"sketch-vehicles {HISTORY} {OUTPUT}",
     f"road-speeds {HISTORY} --roads {{data}}/road_segments.parquet --origin 43.62 -100.41 --closed 1 2 {OUTPUT}",
+    f"match-trips {HISTORY} --roads {{data}}/road_segments.parquet {OUTPUT}",
+    f"grow-dictionaries {HISTORY} --messages {{data}}/topic_messages.parquet --through 2025-01-06 {OUTPUT}",
+    f"list-payload-keys --messages {{data}}/topic_messages.parquet {OUTPUT}",
     f"score-with-refresh {STREAM} {HISTORY} --finish {OUTPUT}",
     f"slowdowns {STREAM} {HISTORY} {OUTPUT}",
     f"archive {STREAM} --rejects {{here}}/rejects {OUTPUT}",
