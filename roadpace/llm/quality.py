@@ -1,12 +1,13 @@
-"""Quality rules in Spark SQL alone: reject texts whose make-up is far from that of every language.
+"""Quality rules in Spark SQL alone: reject texts whose make-up is far from that of their language.
 
-A language's reference holds two histograms: its character classes, and its commonest words with one bin
-for all others. A text is compared with each reference by Jensen-Shannon distance and judged by the
-nearest, unless its own language is too rare to have one. Every rule works on its own row, so judging
-needs no shuffle.
+A reference holds two histograms: character classes, and the commonest words by rank with one bin for all others.
+Both look much alike in all languages, so a language's own are blended with those of the whole corpus, and the more
+so the fewer and the odder its texts are. A text is judged by its Jensen-Shannon distances from the reference of
+its `lang`, or from the pooled one if that has none. The references are a table, joined like any lookup.
 """
 
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 from operator import add
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from roadpace import workspace
 from roadpace.llm.words import words_of
+from roadpace.operators.lookup import Lookup
 from roadpace.operators.ordering import top_per_group
 
 SYMBOLS = "[#*$%&|<>]"
@@ -29,14 +31,24 @@ _WINDOW_WORDS = 8
 _MAX_COMMON_WORD_CHARS = 4
 _SHARE_STEPS = 2000
 
+# The pooled reference ranks so many of the corpus's commonest words, each as the language that uses it most does.
+_POOLED_WORDS = 1000
+
+# A `lang` whose typical character classes are this far from the corpus's is no language, and has no say at all.
+_IMPLAUSIBLE = 0.25
+
+_REFERENCE = "classes array<double>, ranked array<array<string>>, shares array<double>"
+
 
 @dataclass(frozen=True)
-class Reference:
-    """A language's typical share of each character class, and each common word's share of all words."""
+class References:
+    """A table of each `lang` with its `reference`, and the `pooled` one, which is None for a corpus without text.
 
-    lang: str | None
-    classes: tuple[float, ...]
-    words: dict[str, float]
+    A reference has the typical share of each character class, the words of each rank, and each rank's share.
+    """
+
+    languages: Lookup
+    pooled: dict[str, list] | None
 
 
 @dataclass(frozen=True)
@@ -57,102 +69,131 @@ class Rules:
     word_noise: float = 3.0
 
 
-def learn_references(documents: DataFrame, common_words: int = 24, min_documents: int = 10) -> list[Reference]:
-    """A reference for each value of `lang`, null included, counted over all of its texts.
+def learn_references(documents: DataFrame, common_words: int = 24, prior_texts: int = 100) -> References:
+    """Learn both histograms of every value of `lang` and of the whole corpus, in one pass over all texts.
 
-    Class shares are medians over the texts, so a minority of junk does not move them. Common words are
-    the most frequent ones of up to four letters, ties in code point order. Every language with at least
-    `min_documents` non-empty texts gets a reference; there may be none. Fewer texts would only mirror themselves.
+    Class shares are medians over the texts, so a minority of junk does not move them. Common words are the
+    most frequent ones of up to four letters, ties in code point order. In a language's reference the pooled
+    shares count as `prior_texts` texts beside its own, so a few texts cannot vouch for themselves.
     """
-    texts = documents.select(F.col("lang").cast("string"), F.col("text").cast("string")).where(F.col("text") != "")
-    shares = _let(_class_counts(F.col("text")), _normalised)
-    steps = texts.select("lang", F.posexplode(shares).alias("class", "share")).groupBy(
-        "lang", "class", F.round(F.col("share") * _SHARE_STEPS).alias("step")
-    )
-    of_class = Window.partitionBy("lang", "class")
-    languages = (
-        steps.count()
-        .withColumns({"texts": F.sum("count").over(of_class), "through": F.sum("count").over(of_class.orderBy("step"))})
-        .where((2 * F.col("through") >= F.col("texts")) & (F.col("texts") >= min_documents))
-        .groupBy("lang", "texts")
-        .agg(
-            F.array(
-                *[F.min(F.when(F.col("class") == index, F.col("step"))) for index in range(len(_MARKED_CLASSES) + 2)]
-            )
-        )
-        .collect()
+    counts = workspace.spool(_item_counts(documents))
+    steps, words = counts.where(F.col("step").isNotNull()), counts.where(F.col("step").isNull())
+    short = words.where(F.col("word").rlike(r"^[\p{L}\p{M}]+$"))
+    top = workspace.spool(top_per_group(short, "lang", [F.desc("count"), "word"], common_words))
+    totals = words.groupBy("lang").agg(F.sum("count").alias("n_words"))
+    pooled = _pooled(steps, top, totals, common_words)
+
+    listed = top.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("position", "word", "count"))).alias("top"))
+    own = _typical_classes(steps).join(totals, "lang").join(listed, "lang", "left")
+    pool = _constant(pooled)
+    plausible = F.greatest(1 - (_distance(F.col("classes"), pool["classes"]) / _IMPLAUSIBLE) ** 2, F.lit(0.0))
+    by_rank = F.transform(pool["shares"], lambda _, rank: F.get("top", rank))
+
+    def blended(shares: Column, name: str) -> Column:
+        return F.zip_with(shares, pool[name], lambda p, q: F.col("say") * p + (1 - F.col("say")) * q).alias(name)
+
+    reference = F.struct(
+        blended(F.col("classes"), "classes"),
+        F.transform(by_rank, lambda entry: F.array_compact(F.array(entry["word"]))).alias("ranked"),
+        blended(F.transform(by_rank, lambda entry: F.coalesce(entry["count"] / F.col("n_words"), F.lit(0.0))), "shares"),
     )
-    if not languages:
-        return []
-    languages.sort(key=lambda row: (-row["texts"], row["lang"] is not None, row["lang"]))
-    frequent = _frequent_words(texts, [lang for lang, *_ in languages], common_words)
-    return [
-        Reference(
-            lang, tuple((step + 0.5) / (sum(medians) + len(medians) / 2) for step in medians), frequent.get(lang, {})
-        )
-        for lang, _, medians in languages
-    ]
+    weighed = own.withColumn("say", plausible * F.col("texts") / (F.col("texts") + prior_texts))
+    table = weighed.select("lang", "texts", reference.alias("reference"))
+    return References(Lookup.of(table, ["lang"], "texts", workspace.spool), pooled)
+
 
+def _item_counts(documents: DataFrame) -> DataFrame:
+    """Per `lang` the `count` of each short `word`, of all longer ones, and of the texts at each `step` of a `class`.
 
-def _frequent_words(
-    texts: DataFrame, languages: Sequence[str | None], limit: int
-) -> dict[str | None, dict[str, float]]:
-    known = F.array_contains(
-        F.lit([lang for lang in languages if lang is not None]).cast("array<string>"), F.col("lang")
+    The steps are exploded together with the words, and told from them by a leading space.
+    """
+    texts = documents.select(_lang(documents), F.col("text").cast("string")).where(F.col("text") != "")
+    steps = F.transform(
+        _let(_class_counts(F.col("text")), _normalised),
+        lambda share, at: F.concat_ws(" ", F.lit(""), at, F.round(share * _SHARE_STEPS).cast("int")),
     )
-    word = F.when(F.length("word") <= _MAX_COMMON_WORD_CHARS, F.col("word"))
-    counts = workspace.spool(
-        texts.where(F.coalesce(known, F.lit(None in languages)))
-        .select("lang", F.explode(words_of(F.col("text"))).alias("word"))
-        .groupBy("lang", word.alias("word"))
-        .count()
+    item = F.col("item")
+    is_step, parts = item.startswith(" "), F.split(item, " ")
+    items = texts.select("lang", F.explode(F.concat(steps, words_of(F.col("text")))).alias("item"))
+    kept = F.when(is_step | (F.length(item) <= _MAX_COMMON_WORD_CHARS), item)
+    return items.groupBy("lang", kept.alias("item")).count().select(
+        "lang",
+        F.when(~is_step, item).alias("word"),
+        *[F.when(is_step, parts[at].cast("int")).alias(name) for at, name in ((1, "class"), (2, "step"))],
+        "count",
     )
-    totals = dict(counts.groupBy("lang").sum("count").collect())
-    top = top_per_group(counts.where(F.col("word").rlike(r"^[\p{L}\p{M}]+$")), "lang", [F.desc("count"), "word"], limit)
-    frequent: dict[str | None, dict[str, float]] = {}
-    for row in sorted(top.collect(), key=lambda row: row["position"]):
-        frequent.setdefault(row["lang"], {})[row["word"]] = row["count"] / totals[row["lang"]]
-    return frequent
 
 
-def assess(documents: DataFrame, references: Sequence[Reference], rules: Rules = Rules()) -> DataFrame:
+def _typical_classes(steps: DataFrame) -> DataFrame:
+    """Per `lang` its `texts`, and the median share of each class, scaled to a sum of 1."""
+    of_class = Window.partitionBy("lang", "class")
+    placed = steps.withColumns(
+        {"texts": F.sum("count").over(of_class), "through": F.sum("count").over(of_class.orderBy("step"))}
+    )
+    medians = [F.min(F.when(F.col("class") == at, F.col("step") + 0.5)) for at in range(len(_MARKED_CLASSES) + 2)]
+    upper_halves = placed.where(2 * F.col("through") >= F.col("texts")).groupBy("lang", "texts")
+    return upper_halves.agg(F.array(*[median / reduce(add, medians) for median in medians]).alias("classes"))
+
+
+def _pooled(steps: DataFrame, top: DataFrame, totals: DataFrame, common_words: int) -> dict[str, list] | None:
+    together = steps.groupBy(F.lit("all").alias("lang"), "class", "step").agg(F.sum("count").alias("count"))
+    typical = _typical_classes(together).first()
+    if typical is None:
+        return None
+    n_words = totals.agg(F.sum("n_words")).first()[0] or 1
+    at_rank = dict(top.groupBy("position").sum("count").collect())
+    rank = F.max_by("position", F.struct("count", "position"))
+    commonest = top.groupBy("word").agg(rank, F.sum("count").alias("uses")).orderBy(F.desc("uses"), "word")
+    vocabulary, ranks = commonest.take(_POOLED_WORDS), range(1, common_words + 1)
+    return {
+        "classes": typical["classes"],
+        "ranked": [[word for word, position, _ in vocabulary if position == one] for one in ranks],
+        "shares": [at_rank.get(one, 0) / n_words for one in ranks],
+    }
+
+
+def assess(documents: DataFrame, references: References, rules: Rules = Rules()) -> DataFrame:
     """One row per row: `doc_id`, the counts, the distances and the verdict.
 
     `word_chars` counts the code points in words, `n_symbols` the characters of `SYMBOLS`, `n_dup_lines`
     the lines with a word that equal an earlier line, and `n_repeat_words` the words within eight-word
     windows that occur more than once. `base_failed` marks too few words or too many repeated ones.
-    `class_distance` and `word_distance` (0 to 1) are to the nearest reference, and null below their
-    guard or without references. `kept` is true unless the base rules or a distance reject the text.
-
-    A text whose `lang` has no reference is judged by the base rules alone, and its distances are null. One
-    whose `lang` is null, or that has no such column, is compared with all references like any other.
+    `class_distance` and `word_distance` (0 to 1) are null below their guard, or if the references were learned
+    from no text. `kept` is true unless the base rules or a distance reject the text.
 
-    A null text counts as empty and is rejected. Whole texts are read, however long. Repeated rows are
-    judged alike, other columns are ignored, and no rows give no rows.
+    A text whose `lang` is null, absent or not among the references is held against the pooled one. A null text
+    counts as empty and is rejected. Whole texts are read, however long. Repeated rows are judged alike, other
+    columns are ignored, and no rows give no rows.
     """
-    return documents.select("doc_id", F.inline(F.array(_verdict(documents, references, rules))))
+    return _with_references(documents, references).select("row.doc_id", F.inline(F.array(_verdict(references, rules))))
 
 
-def keep_good(documents: DataFrame, references: Sequence[Reference], rules: Rules = Rules()) -> DataFrame:
+def keep_good(documents: DataFrame, references: References, rules: Rules = Rules()) -> DataFrame:
     """The rows that `assess` keeps, with all their columns as they are."""
-    return documents.where(_verdict(documents, references, rules)["kept"])
+    return _with_references(documents, references).where(_verdict(references, rules)["kept"]).select("row.*")
+
+
+def _lang(documents: DataFrame) -> Column:
+    return (F.col("lang") if "lang" in map(str.lower, documents.columns) else F.lit(None)).cast("string").alias("lang")
+
 
+def _constant(reference: dict[str, list] | None) -> Column:
+    return F.from_json(F.lit(reference and json.dumps(reference)).cast("string"), _REFERENCE)
 
-def _has_reference(documents: DataFrame, references: Sequence[Reference]) -> Column:
-    if "lang" not in map(str.lower, documents.columns):
-        return F.lit(True)
-    lang = F.col("lang").cast("string")
-    return lang.isNull() | lang.isin([reference.lang for reference in references if reference.lang is not None])
 
+def _with_references(documents: DataFrame, references: References) -> DataFrame:
+    return references.languages.join(documents.select(_lang(documents), F.struct("*").alias("row")), ["reference"])
 
-def _verdict(documents: DataFrame, references: Sequence[Reference], rules: Rules) -> Column:
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+
+def _verdict(references: References, rules: Rules) -> Column:
+    text = F.coalesce(F.col("row.text").cast("string"), F.lit(""))
+    reference = F.coalesce("reference", _constant(references.pooled))
 
     def measured(parts: Column) -> Column:
         words, classes = parts["words"], parts["classes"]
         n_words, n_chars = F.size(words).cast("long"), _total(classes)
-        test_classes = parts["comparable"] & (n_chars >= rules.class_guard_chars)
-        test_words = parts["comparable"] & (n_words >= rules.word_guard_words)
+        test_classes = reference.isNotNull() & (n_chars >= rules.class_guard_chars)
+        test_words = reference.isNotNull() & (n_words >= rules.word_guard_words)
         lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
         return F.struct(
             n_words.alias("n_words"),
@@ -163,8 +204,8 @@ def _verdict(documents: DataFrame, references: Sequence[Reference], rules: Rules
             .alias("n_dup_lines"),
             _repeated_words(words).cast("long").alias("n_repeat_words"),
             n_chars.alias("n_chars"),
-            F.when(test_classes, _class_distance(classes, references)).alias("class_distance"),
-            F.when(test_words, _word_distance(words, references)).alias("word_distance"),
+            F.when(test_classes, _distance(_normalised(classes), reference["classes"])).alias("class_distance"),
+            F.when(test_words, _word_distance(words, reference)).alias("word_distance"),
         )
 
     def judged(measures: Column) -> Column:
@@ -186,11 +227,7 @@ def _verdict(documents: DataFrame, references: Sequence[Reference], rules: Rules
             *distances,
         )
 
-    parts = F.struct(
-        words_of(text).alias("words"),
-        _class_counts(text).alias("classes"),
-        _has_reference(documents, references).alias("comparable"),
-    )
+    parts = F.struct(words_of(text).alias("words"), _class_counts(text).alias("classes"))
     return _let(_let(parts, measured), judged)
 
 
@@ -208,42 +245,22 @@ def _class_counts(text: Column) -> Column:
     return _let(F.regexp_replace(text, _PLAIN, ""), counted)
 
 
-def _class_distance(counts: Column, references: Sequence[Reference]) -> Column:
-    typical = F.lit([list(reference.classes) for reference in references]).cast("array<array<double>>")
-    return _let(
-        _normalised(counts), lambda shares: F.array_min(F.transform(typical, lambda other: _distance(shares, other)))
-    )
+def _word_distance(words: Column, reference: Column) -> Column:
+    def with_rest(shares: Column) -> Column:
+        return F.array_append(shares, 1.0 - _total(shares, "double"))
 
+    def by_rank(short: Column) -> Column:
+        def uses(word: Column) -> Column:
+            return F.size(short) - F.size(F.array_remove(short, word))
 
-def _word_distance(words: Column, references: Sequence[Reference]) -> Column:
-    """Against each reference, the words that it does not list fall into its last bin."""
-    vocabulary = sorted({word for reference in references for word in reference.words})
-    if not vocabulary:
-        return F.lit(None).cast("double")
-    place_of = {word: place for place, word in enumerate(vocabulary)}
-    places = F.lit([[place_of[word] for word in reference.words] for reference in references]).cast("array<array<int>>")
-    typical = F.lit([[*reference.words.values(), 1.0 - sum(reference.words.values())] for reference in references])
-
-    def shares_of(common: Column) -> Column:
-        def share(word: Column) -> Column:
-            return (F.size(common) - F.size(F.array_remove(common, word))) / F.size(words)
-
-        present = F.array_distinct(common)
-        return _let(
-            present,
-            lambda seen: F.transform(
-                F.lit(vocabulary), lambda word: F.when(F.array_contains(seen, word), share(word)).otherwise(0.0)
-            ),
-        )
-
-    def nearest(shares: Column) -> Column:
-        def distance(listed: Column, other: Column) -> Column:
-            own = F.transform(listed, lambda place: shares[place])
-            return _let(own, lambda bins: _distance(F.array_append(bins, 1.0 - _total(bins, "double")), other))
+        def share(ranked: Column, seen: Column) -> Column:
+            return _total(F.transform(F.array_intersect(seen, ranked), uses)) / F.size(words)
 
-        return F.array_min(F.zip_with(places, typical, distance))
+        present = F.array_intersect(short, F.flatten(reference["ranked"]))
+        return _let(present, lambda seen: F.transform(reference["ranked"], lambda ranked: share(ranked, seen)))
 
-    return _let(_let(F.filter(words, lambda word: word.isin(vocabulary)), shares_of), nearest)
+    shares = _let(F.filter(words, lambda word: F.length(word) <= _MAX_COMMON_WORD_CHARS), by_rank)
+    return _distance(_let(shares, with_rest), with_rest(reference["shares"]))
 
 
 def _distance(shares: Column, other: Column) -> Column:

@@ -1,10 +1,12 @@
 import math
 import re
+import statistics
 from collections import Counter
 
 import pytest
 
 from roadpace.llm import quality
+from roadpace.operators.lookup import BROADCAST_LIMIT_SETTING
 from tests.llm.samples import DOCUMENTS, frame, prose, words
 
 CLEAN = [(at, prose(at, 20 + 9 * at, lang), lang, "s") for at, lang in enumerate(["en", "de", "ru"] * 14)]
@@ -45,7 +47,7 @@ def base_counts(text: str | None) -> tuple:
 def documents(spark):
     junk = [(100 + at, text, "en", "s") for at, text in enumerate(JUNK)]
     odd = [(200 + at, text, None, None) for at, text in enumerate(ODD)]
-    return frame(spark, [*CLEAN, CLEAN[0], *junk, *odd], DOCUMENTS, ["kept", "word", "n_words"])
+    return frame(spark, [*CLEAN, CLEAN[0], *junk, *odd], DOCUMENTS, ["kept", "word", "n_words", "row", "reference"])
 
 
 @pytest.fixture(scope="module")
@@ -58,11 +60,34 @@ def verdicts(documents, references):
     return {row.doc_id: row for row in quality.assess(documents, references).collect()}
 
 
-def test_references_hold_each_language_s_common_words(references):
-    assert {reference.lang for reference in references} == {"en", "de", "ru"}
-    assert next(set(reference.words) for reference in references if reference.lang == "de") == {
-        "der", "die", "und", "das", "von", "mit"
-    }
+@pytest.fixture(scope="module")
+def by_language(references):
+    return {row.lang: row.reference for row in references.languages.table.collect()}
+
+
+def class_shares(text: str) -> list[float]:
+    def kind(char: str) -> int:
+        tests = (char.islower() or char.isspace(), char.isupper(), char.isdigit(), char in "#*$%&|<>", char in ".,", True)
+        return tests.index(True)
+
+    kinds = Counter(map(kind, text))
+    return [kinds[number] / len(text) for number in range(6)]
+
+
+def jensen_shannon(own: list[float], typical: list[float]) -> float:
+    return math.sqrt(sum(x * math.log2(2 * x / (p + q)) / 2 for p, q in zip(own, typical) for x in (p, q) if x))
+
+
+def test_references_hold_each_language_s_common_words(by_language):
+    assert by_language.keys() == {"en", "de", "ru"}
+    assert {word for (word,) in by_language["de"].ranked} == {"der", "die", "und", "das", "von", "mit"}
+
+
+def test_a_reference_blends_the_language_s_medians_with_the_pool(references, by_language):
+    shares = [class_shares(text) for _, text, lang, _ in CLEAN if lang == "de"]
+    own, pooled = [statistics.median_low(column) for column in zip(*shares)], references.pooled["classes"]
+    say = 14 / (14 + 100)
+    assert by_language["de"].classes == pytest.approx([say * p + (1 - say) * q for p, q in zip(own, pooled)], abs=2e-4)
 
 
 def test_counts_equal_brute_force(documents, verdicts):
@@ -71,15 +96,13 @@ def test_counts_equal_brute_force(documents, verdicts):
     }
 
 
-def test_word_distance_is_the_jensen_shannon_distance_to_the_nearest_reference(references, verdicts):
-    found = words(CLEAN[30][1])
-
-    def distance(reference: quality.Reference) -> float:
-        own, typical = [found.count(word) / len(found) for word in reference.words], list(reference.words.values())
-        bins = zip([*own, 1 - sum(own)], [*typical, 1 - sum(typical)])
-        return math.sqrt(sum(x * math.log2(2 * x / (p + q)) / 2 for p, q in bins for x in (p, q) if x))
-
-    assert verdicts[30].word_distance == pytest.approx(min(map(distance, references)))
+def test_distances_are_jensen_shannon_distances_to_the_language_s_reference(by_language, verdicts):
+    reference = by_language["en"]
+    for doc_id, text in [(30, CLEAN[30][1]), *enumerate(JUNK, 100)]:
+        own = [words(text).count(word) / len(words(text)) for (word,) in reference.ranked]
+        typical = [*reference.shares, 1 - sum(reference.shares)]
+        assert verdicts[doc_id].word_distance == pytest.approx(jensen_shannon([*own, 1 - sum(own)], typical))
+        assert verdicts[doc_id].class_distance == pytest.approx(jensen_shannon(class_shares(text), reference.classes))
     assert verdicts[0].word_distance is None
 
 
@@ -93,38 +116,45 @@ def test_junk_goes_and_clean_texts_stay(documents, references, verdicts):
 
 
 @pytest.mark.parametrize(("separator", "sizes"), [(" ", (50, 60, 75, 90)), (" | ", (18, 24, 30, 45))])
-def test_short_junk_goes(spark, separator, sizes):
-    common = dict.fromkeys(["the", "of", "and", "to", "in", "is"], 0.035)
-    reference = quality.Reference("en", (0.9605, 0.0143, 0.0003, 0.0003, 0.0243, 0.0003), common)
+def test_short_junk_goes(spark, references, separator, sizes):
+    reference = {
+        "classes": [0.9605, 0.0143, 0.0003, 0.0003, 0.0243, 0.0003],
+        "ranked": [["the"], ["of"], ["and"], ["to"], ["in"], ["is"]],
+        "shares": [0.035] * 6,
+    }
     # Junk made up for the test: lists without a common word.
     rare = [word for word in words(prose(7, 400)) if len(word) > 5]
-    junk = frame(spark, [(size, separator.join(rare[:size]), "en", "s") for size in sizes], DOCUMENTS)
-    judged = quality.assess(junk, [reference]).collect()
+    junk = frame(spark, [(size, separator.join(rare[:size]), None, "s") for size in sizes], DOCUMENTS)
+    judged = quality.assess(junk, quality.References(references.languages, reference)).collect()
     assert [(row.base_failed, row.kept) for row in judged] == [(False, False)] * len(sizes)
 
 
-def test_every_language_with_enough_texts_gets_a_reference(spark):
-    rows = [(at, prose(at, 30), f"dialect-{at % 105}", "s") for at in range(1050)]
-    assert len(quality.learn_references(frame(spark, rows, DOCUMENTS), common_words=2)) == 105
+@pytest.mark.parametrize("limit", [2**28, 0], ids=["references broadcast", "references shuffled"])
+def test_junk_goes_under_any_label_and_excuses_no_other_text(own_session, limit):
+    own_session.conf.set(BROADCAST_LIMIT_SETTING, limit)
+    labels = ["en", "EN", "", None, *["und"] * 10]
+    junk = [(1000 + at, text, lang, "s") for at, text in enumerate(JUNK) for lang in labels]
+    clean = [(at, prose(at, 120), "en", "s") for at in range(100)]
+    clean += [(100 + at, prose(at, 150, ("de", "ru")[at % 2]), f"dialect-{at}", "s") for at in range(105)]
+    documents = frame(own_session, clean + junk, DOCUMENTS)
+    references = quality.learn_references(documents, common_words=6)
+    assert references.languages.size.rows == 4 + 105
+    assert sorted(row.doc_id for row in quality.keep_good(documents, references).collect()) == list(range(205))
 
 
-def test_a_language_without_a_reference_is_judged_by_the_base_rules(spark, references):
-    others = [reference for reference in references if reference.lang != "ru"]
+def test_a_text_without_a_known_label_may_be_in_any_language_but_a_labelled_one_not(spark, references):
     text = prose(1, 300, "ru")
-    rows = [(0, text, "ru", "s"), (1, prose(1, 5, "ru"), "ru", "s"), (2, text, "en", "s"), (3, text, None, "s")]
-    documents = frame(spark, rows, DOCUMENTS)
-    judged = quality.assess(documents, others).collect()
-    assert [(row.kept, row.word_distance is None) for row in judged] == [
-        (True, True), (False, True), (False, False), (False, False)
-    ]
-    assert [row.doc_id for row in quality.keep_good(documents, others).collect()] == [0]
-    assert quality.keep_good(documents.drop("lang"), others).isEmpty()
+    rows = [(0, text, "ru", "s"), (1, text, None, "s"), (2, text, "new", "s"), (3, text, "en", "s")]
+    documents = frame(spark, [*rows, (4, JUNK[3], "new", "s")], DOCUMENTS)
+    assert [row.doc_id for row in quality.keep_good(documents, references).collect()] == [0, 1, 2]
+    assert [row.doc_id for row in quality.keep_good(documents.drop("lang"), references).collect()] == [0, 1, 2, 3]
 
 
-def test_without_references_only_the_base_rules_judge(documents):
-    assert all(row.kept != row.base_failed for row in quality.assess(documents.where("doc_id < 208"), []).collect())
+def test_without_references_only_the_base_rules_judge(spark, documents):
+    nothing = quality.learn_references(frame(spark, [], DOCUMENTS))
+    assert all(row.kept != row.base_failed for row in quality.assess(documents.where("doc_id < 208"), nothing).collect())
 
 
 def test_judging_needs_no_python_and_no_shuffle(documents, references):
     plan = quality.assess(documents, references)._jdf.queryExecution().executedPlan().toString()
-    assert not re.search("Python|Arrow|Pandas|Exchange", plan)
+    assert not re.search("Python|Arrow|Pandas|(?<!Broadcast)Exchange", plan)
