@@ -18,13 +18,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadpace import workspace
-from roadpace.llm.markup import Element, Outline, outline
+from roadpace.llm.markup import HEADINGS, Element, Outline, outline
 from roadpace.operators.lookup import Lookup
 
 # A container inherits this share of an inner container's score, so the tightest fit around the text wins.
 _INHERITED = 0.7
 _ARTICLE_BONUS, _HINT_BONUS, _HEADLINE_BONUS = 3.0, 1.3, 1.5
-_WITHIN_CLUTTER = 0.1
+
+# What is left of a container's merit if its name is suspect, if it lies in a form, which may wrap a whole page,
+# and if it lies in other clutter, with the page's headline or without.
+_SUSPECT, _WITHIN_FORM, _HEADED_CLUTTER, _WITHIN_CLUTTER = 0.5, 0.3, 0.1, 0.02
 
 # A part is furniture if this share of it is links on most pages, or each wording stands beside so many articles.
 _LINK_SHARE = 0.7
@@ -164,34 +167,58 @@ def _mark_main(page: Outline, winners: Sequence[str]) -> Element | None:
 
     headline_beside = not main.has_headline and main.parent is not None and main.parent.tag not in ("", "body")
     for element in page.elements:
-        parent = element.parent
-        equal = element.container and (element.path, element.classes) == (path, main.classes)
-        inherits = parent is not None and parent.shown and not element.clutter
-        headline = element.tag == "h1" and (
-            (headline_beside and parent is main.parent and not element.clutter)
-            or (element.in_article and parent.clutter and parent.parent.shown and "header" in parent.path)
-        )
-        element.shown = equal or inherits or headline
+        parent, owner = element.parent, element.heads
+        equal = element.container and not element.hidden and (element.path, element.classes) == (path, main.classes)
+        unwanted = element.clutter or (element.suspect and element.linked > element.score)
+        inherits = parent is not None and parent.shown and not unwanted
+        # Of a header only the headings stay, and a first-level one only if it is the article's and not the site's.
+        heading = element.tag in HEADINGS and owner is not None and owner.shown
+        heading = heading and (element.in_article or (element.tag != "h1" and owner.tag not in ("", "body")))
+        beside = parent is main.parent or (element.in_article and owner is main.parent)
+        headline = element.tag == "h1" and headline_beside and beside
+        element.shown = equal or inherits or ((heading or headline) and not element.clutter)
     return main
 
 
 def _scored_containers(page: Outline) -> list[Element]:
-    """The containers in page order. Their `merit` says how well each holds the text outside links and clutter."""
+    """The containers that are not hidden, in page order. Their `merit` says how well each holds the page's own text.
+
+    A container within clutter stays a candidate, for templates wrap articles in odd things. On its page alone it
+    can win only if something marks it as an article; its host's vote can choose it in any case.
+    """
     for element, text in filter(None, page.runs):
-        if not element.in_link:
+        if element.in_link:
+            element.linked += len(text.strip())
+        else:
             element.score += len(text.strip())
     for element in reversed(page.elements[1:]):
+        parent = element.parent
         if not element.clutter:
-            element.parent.score += element.score * (_INHERITED if element.container else 1)
-            element.parent.has_headline |= element.has_headline or element.tag == "h1"
+            parent.score += element.score * (_INHERITED if element.container else 1)
+            parent.linked += element.linked
+            parent.has_headline |= element.has_headline or element.tag == "h1"
+            parent.has_heading |= element.has_heading or element.tag in HEADINGS
+            parent.has_paragraph |= element.has_paragraph or element.tag == "p"
 
-    buried = set()
+    in_form, buried = set(), set()
     for element in page.elements:
-        if element.clutter or id(element.parent) in buried:
+        if element.tag == "form" or id(element.parent) in in_form:
+            in_form.add(id(element))
+        if (element.clutter and element.tag != "form") or id(element.parent) in buried:
             buried.add(id(element))
         if element.container:
-            bonus = _ARTICLE_BONUS if element.tag == "article" else _HINT_BONUS if element.hinted else 1
-            element.merit = element.score * bonus * (_HEADLINE_BONUS if element.has_headline else 1)
-            if id(element) in buried:
-                element.merit *= _WITHIN_CLUTTER * (element.tag in ("article", "main") or element.has_headline)
-    return [element for element in page.elements if element.container]
+            element.merit = element.score * _standing(element, id(element) in in_form, id(element) in buried)
+    return [element for element in page.elements if element.container and not element.hidden]
+
+
+def _standing(container: Element, in_form: bool, buried: bool) -> float:
+    factor = _ARTICLE_BONUS if container.tag == "article" else _HINT_BONUS if container.hinted else 1
+    factor *= _HEADLINE_BONUS if container.has_headline else 1
+    factor *= _SUSPECT if container.suspect and not container.hinted else 1
+    marked = container.hinted or container.has_headline
+    if buried:
+        marked = marked or (container.has_heading and container.has_paragraph and not container.clutter)
+        return factor * marked * (_HEADED_CLUTTER if container.has_headline else _WITHIN_CLUTTER)
+    if in_form:
+        return factor * (marked or container.has_heading or container.has_paragraph) * _WITHIN_FORM
+    return factor

@@ -1,5 +1,6 @@
 """A forgiving outline of an HTML page: its elements with their generalised paths, and its text between them."""
 
+import hashlib
 import html
 import re
 from collections import Counter
@@ -18,10 +19,10 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?"
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-_CONTAINERS = frozenset("article body center div main section td".split())
+_CONTAINERS = frozenset("article body center div form main section td".split())
 _ENDED_BY_SIBLING = frozenset("dd dt li td th tr".split())
 _BLOCKS = _CONTAINERS | _ENDED_BY_SIBLING | frozenset(
-    "address aside blockquote caption details dialog dl fieldset figcaption figure footer form "
+    "address aside blockquote caption details dialog dl fieldset figcaption figure footer "
     "h1 h2 h3 h4 h5 h6 header hr menu nav ol p pre summary table ul".split()
 )
 
@@ -34,33 +35,51 @@ _CLUTTER_WORDS = frozenset(
 )
 _ARTICLE_WORDS = frozenset("article content entry main post story".split())
 
+# Words that only say which piece of such a thing an element is, or where, as in `comment-list` or `site-footer`.
+_FILLER_WORDS = frozenset(
+    "area article articles bar block bottom box button buttons container entry form inner item items left links list "
+    "main outer page panel post posts primary reader right section signup site slot stories thread top unit user "
+    "wrap wrapper".split()
+)
+
 # What follows these words in a name, as in `has-comments` or `tag-cookies`, does not say what the element is.
 _QUALIFIERS = frozenset("category has no tag with without".split())
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
-_MAX_PATH_CHARS = 300
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_NAMED_BLOCKS = _BLOCKS - HEADINGS - {"th", "tr"}
+
+# In a longer path, a digest stands for all ancestors.
+_SPELT_PATH_CHARS = 300
 
 
 @dataclass(slots=True)
 class Element:
     """`path` names the tag and first class, without digits, of each ancestor. Only containers are candidates.
 
-    `part` is the path of the nearest block, itself included, that the template sets apart by a name or a box.
+    `clutter` rests on evidence: the element is hidden, its tag says so, or it is a block with a whole name that
+    does. One telling word within another name only makes it `suspect`. `part` is the path of the nearest block,
+    itself included, that the template sets apart by a name or a box. `heads` is the owner of the header it is in.
     """
 
     tag: str
     parent: "Element | None"
     path: str
     container: bool = False
+    hidden: bool = False
     clutter: bool = False
+    suspect: bool = False
     hinted: bool = False
     in_link: bool = False
     in_article: bool = False
     classes: str = ""
     part: str = "/"
+    heads: "Element | None" = None
     score: float = 0.0
+    linked: int = 0
     merit: float = 0.0
     has_headline: bool = False
+    has_heading: bool = False
+    has_paragraph: bool = False
     shown: bool = False
 
 
@@ -112,28 +131,41 @@ def outline(page: str) -> Outline:
 
 
 def _element(tag: str, attribute_text: str, parent: Element) -> Element:
-    step, classes, words, hidden = tag, "", set(), False
+    step, classes, names, hidden = tag, "", [], False
     if attribute_text and tag != "body":
         attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attribute_text)}
         classes = attributes.get("class", "")
-        names = f"{classes} {attributes.get('id', '')} {attributes.get('role', '')}".split()
-        words = {word for name in names for word in _telling_words(name)}
-        step = f"{tag}.{'-'.join(_NAME_WORD.findall(names[0]))}" if names else tag
+        spelt = f"{classes} {attributes.get('id', '')} {attributes.get('role', '')}".split()
+        names = [set(_telling_words(name)) for name in spelt] if tag in _NAMED_BLOCKS else []
+        step = f"{tag}.{'-'.join(_NAME_WORD.findall(spelt[0]))}" if spelt else tag
         hidden = "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")
-    clutter = hidden or tag in _CLUTTER_TAGS or not _CLUTTER_WORDS.isdisjoint(words)
-    path = f"{parent.path}{step}/"[-_MAX_PATH_CHARS:]
-    set_apart = tag in _CONTAINERS or (step != tag and tag in _BLOCKS and tag not in _HEADINGS)
+
+    telling = [name for name in names if name & _CLUTTER_WORDS]
+    named_article = any(name and name <= _ARTICLE_WORDS for name in names)
+    named_clutter = not named_article and any(name - _CLUTTER_WORDS <= _FILLER_WORDS for name in telling)
+    clutter = hidden or tag in _CLUTTER_TAGS or named_clutter
+    is_header = not hidden and (tag == "header" or any("header" in name for name in telling))
+    heads = (parent.heads or parent if is_header else None) if clutter else parent.heads
+
+    ancestors = parent.path
+    if len(ancestors) > _SPELT_PATH_CHARS:
+        ancestors = f"/#{hashlib.blake2b(ancestors.encode(), digest_size=12).hexdigest()}/"
+    path = f"{ancestors}{step}/"
+    set_apart = tag in _CONTAINERS or (step != tag and tag in _BLOCKS and tag not in HEADINGS)
     return Element(
         tag,
         parent,
         path,
-        container=tag in _CONTAINERS and not clutter,
+        container=tag in _CONTAINERS,
+        hidden=hidden or parent.hidden,
         clutter=clutter,
-        hinted=tag in ("article", "main") or not _ARTICLE_WORDS.isdisjoint(words),
+        suspect=bool(telling),
+        hinted=tag in ("article", "main") or any(name & _ARTICLE_WORDS for name in names if name not in telling),
         in_link=tag == "a" or parent.in_link,
-        in_article=tag == "article" or parent.in_article,
+        in_article=tag == "article" or named_article or parent.in_article,
         classes=classes,
         part=path if set_apart else parent.part,
+        heads=heads,
     )
 
 

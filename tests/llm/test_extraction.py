@@ -1,3 +1,5 @@
+from collections import Counter
+
 import pytest
 
 from roadpace.llm import extraction
@@ -41,6 +43,58 @@ def test_one_page_by_itself(html, text):
     assert extraction.main_text(html)[0] == text
 
 
+STORY = prose(0, 40)
+HEADED = f"<div><h2>Title</h2><p>{STORY}</p></div>"
+AROUND = (
+    '<nav><a href="/">Home</a></nav><div class="cookie-banner"><p>We use cookies.</p></div>{}'
+    f'<div id="comments"><h3>Replies</h3><div class="comment"><p>{prose(1, 300)}</p></div></div><footer>End</footer>'
+)
+
+
+@pytest.mark.parametrize(
+    "article",
+    [
+        f'<article class="post comments-open"><h2>Title</h2><p>{STORY}</p></article>',
+        f'<div class="content-sidebar-wrap">{HEADED}<div class="sidebar"><p>{prose(2, 90)}</div></div>',
+        f'<form id="page"><input name="state">{HEADED}<button>Send</button></form>',
+        f'<div class="widget"><div class="post"><h2>Title</h2><p>{STORY}</p></div></div>',
+        f'<article><h2><span class="share-price">Title</span></h2><p>{STORY}</p></article>',
+        f'<article><h2 class="section-header">Title</h2><p>{STORY}</p></article>',
+        f'<article><div class="section-header"><h2>Title</h2>Share</div><p>{STORY}</p></article>',
+        f'<article><h2>Title</h2><section id="social-policy"><p>{STORY}</p></section></article>',
+        f'<article><h2>Title</h2><p>{STORY}</p><ul class="social-icons"><li><a href="/a">Follow us</a></ul>'
+        '<div class="post-comments"><p>First!</p></div></article>',
+        "".join(
+            f'<div class="{name}">' + '<div class="nesting-level">' * 30 + inner + "</div>" * 31
+            for name, inner in (("a", HEADED), ("b", "<div><p>A teaser</p></div>"))
+        ),
+    ],
+    ids=range(10),
+)
+def test_a_word_in_a_name_loses_no_text_while_notices_and_comments_go(article):
+    assert extraction.main_text(AROUND.format(article))[0] == f"Title\n{STORY}"
+
+
+def test_hosts_with_several_templates_are_extracted_as_by_a_plain_vote(spark):
+    def page(at: int, template: str) -> str:
+        story = f'<div class="{template}"><p>{prose(at, 80 if at % 7 else 5)}</p></div>'
+        return AROUND.format(f'{story}<div class="teasers"><p>{prose(1000 + at, 25)}</p></div>')
+
+    templates = {"a": "xxxxxxxxyyyyyy", "b": "yyyyyyyyyyyyyz", "c": "zzzzzzzxxxxxxx"}
+    pages = {(host, at): page(at, name) for host, names in templates.items() for at, name in enumerate(names)}
+    expected = {}
+    for host in templates:
+        own = {at: html for (other, at), html in pages.items() if other == host}
+        votes = Counter(extraction.main_text(html)[1] for html in own.values())
+        winners = sorted((path for path in votes if votes[path] >= 0.2 * len(own)), key=lambda one: (-votes[one], one))
+        expected |= {f"http://{host}.example/{at}": extraction.main_text(html, winners) for at, html in own.items()}
+
+    rows = [(at, f"http://{host}.example/{at}", html) for (host, at), html in pages.items()]
+    found = extraction.extract_main_text(frame(spark, rows, PAGES)).collect()
+    assert {row.url: (row.text, row.path) for row in found} == expected
+    assert all(row.text == prose(row.page_id, 80 if row.page_id % 7 else 5) for row in found)
+
+
 def test_the_host_s_consensus_overrules_a_misled_page(spark):
     def page(number: int, story: str) -> str:
         return f'<body><div class="c{number} wide"><p>{story}</p></div><div class="x"><p>{prose(0, 30)}</p></div>'
