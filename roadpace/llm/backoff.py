@@ -1,38 +1,44 @@
-"""Score every text by stupid backoff (Brants et al., 2007) against the n-gram counts of the whole corpus.
+"""Score every text by stupid backoff (Brants et al., 2007), with tables and joins alone.
 
-The counts grow with the corpus, so they are a table partitioned by n-gram hash, never a broadcast model:
+1. The texts are exploded into n-grams, which are grouped into one count table per order. A key is the row of its
+   words' 64-bit hashes. Above order 1 only counts of two or more are kept, as no other can change a score.
+2. Every part of a known n-gram is known too. So a word's log score is that of backing off all the way, plus a
+   gain for each known n-gram that it ends. Joining each table with the one below gives those gains.
+3. The exploded n-grams are joined to the gains, which are summed per document. The few commonest are broadcast,
+   and all others meet their table in hash partitions, so no task gets all occurrences of a frequent n-gram.
 
-1. Documents are dealt into blocks. A block is exploded into its n-grams, which are counted and sent to
-   their hash partitions. However frequent an n-gram is, each block sends it once.
-2. Each partition sums its count table and joins it to the n-grams that every block sent.
-3. The joined counts return to their block, where the words' scores are summed per document.
-
-One row per n-gram would shuffle over ten times the input. So a row holds a whole column instead: all that
-one block has for one partition, sorted and compressed.
+The tables grow with the corpus and never leave the executors. To bound the disk, each order is worked through in
+hash ranges, and a range's shuffle files are freed before the next begins.
 """
 
+import math
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadpace import workspace
-from roadpace.llm.arrays import offsets_of, ranges, scramble, text_slices
+from roadpace.llm.arrays import text_slices
 from roadpace.llm.words import hash_words, split_words
 
-# Keys have this many bits more than the corpus's size, so about one n-gram in ten million shares its key.
-_SPARE_KEY_BITS = 21
-_NEXT_WORD = np.uint64(0xD1342543DE82EF95)
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SLICE_BYTES = 2**20
+_ROW_BYTES = 64
+
+# Gains are summed as multiples of this, so that a text's score does not depend on the order of the sum.
+_GAIN_UNIT = 2.0**-28
+
 
-_NGRAMS = "partition int, block long, n int, key_steps binary, counts binary"
-_JOINED = "block long, partition int, n int, totals binary"
-_SCORES = "doc_id long, n_words long, n_backoffs long, log10_score double, perplexity double"
+def count_ngrams(documents: DataFrame, order: int = 3, block_bytes: int = 2**26) -> DataFrame:
+    """The corpus's count table, to be saved for scoring other texts: `n`, the word hashes `w1` … and `count`."""
+    return _counted(*_as_words(documents), order, block_bytes)
 
 
 def score_documents(
-    documents: DataFrame, order: int = 3, alpha: float = 0.4, block_bytes: int = 6 * 2**20
+    documents: DataFrame, order: int = 3, alpha: float = 0.4, block_bytes: int = 2**26, counts: DataFrame | None = None
 ) -> DataFrame:
     """One row per row of `doc_id` and `text`: `n_words`, `n_backoffs`, `log10_score` and `perplexity`.
 
@@ -42,112 +48,123 @@ def score_documents(
     `alpha`; a single word scores its share of all words. `log10_score` sums the whole text, and `perplexity`
     is ten to the minus mean. The scores are not probabilities, but rank texts by how typical they are.
 
-    A text that is null or has no word gets a sum of 0 and a null perplexity. Repeated rows count, and score,
-    each time, as do rows without an id. Other columns are ignored, and no rows give no rows.
-    """
-    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    dealt, n_bytes, n_blocks = _deal_into_blocks(texts, block_bytes)
-    key_bits = min(64, n_bytes.bit_length() + _SPARE_KEY_BITS)
-    partition_shift = np.uint64(key_bits - n_blocks.bit_length())
-
-    def explode(rows: pa.Table) -> pa.Table:
-        keys, counts = np.unique(np.concatenate(_ngram_keys(rows, order, key_bits)[1]), return_counts=True)
-        partitions, firsts = np.unique(keys >> partition_shift, return_index=True)
-        columns = [np.split(values, firsts)[1:] for values in (keys, counts)]
-        return pa.table({
-            "partition": partitions.astype(np.int32),
-            "block": pa.repeat(rows["block"][0], len(firsts)),
-            "n": np.diff(firsts, append=len(keys)).astype(np.int32),
-            "key_steps": _packed([np.diff(some, prepend=np.uint64(0)) for some in columns[0]]),
-            "counts": _packed(columns[1]),
-        })
-
-    def score(rows: pa.Table, joined: pa.Table) -> pa.Table:
-        offsets, keys = _ngram_keys(rows, order, key_bits)
-        joined = joined.sort_by("partition")
-        totals = np.concatenate([np.zeros(0, np.uint64), *_unpacked(joined, "totals")]).astype(np.float64)
-        counts = totals[np.unique(np.concatenate(keys), return_inverse=True)[1]]
-        by_order = np.split(counts, offsets_of([len(some) for some in keys])[1:-1])
-        return _summed(rows["doc_id"], offsets, by_order, alpha)
-
-    blocks = dealt.groupBy("block")
-    joined = blocks.applyInArrow(explode, _NGRAMS).groupBy("partition").applyInArrow(_count_and_join, _JOINED)
-    return blocks.cogroup(joined.groupBy("block")).applyInArrow(score, _SCORES)
-
-
-def _deal_into_blocks(texts: DataFrame, block_bytes: int) -> tuple[DataFrame, int, int]:
-    """The rows with their `block`, the corpus's size in bytes, and the number of blocks.
-
-    Blocks are read twice and must agree, so the id decides. If the rows of one id, or those without any,
-    would overfill a block, rows are dealt by their place instead, and that deal is stored.
-    """
-    row_bytes = F.coalesce(F.octet_length("text"), F.lit(0)) + 16
-    ids = texts.groupBy("doc_id").agg(F.sum(row_bytes).alias("bytes"), F.count("*").alias("n_rows"))
-    overfills = (F.col("n_rows") > 1) & (F.col("bytes") > block_bytes)
-    n_bytes, flooded = ids.agg(F.coalesce(F.sum("bytes"), F.lit(1)), F.bool_or(overfills)).first()
-    n_blocks = -(-n_bytes // block_bytes)
-    key = F.monotonically_increasing_id() if flooded else F.col("doc_id")
-    dealt = texts.withColumn("block", F.pmod(F.xxhash64(key), F.lit(n_blocks)))
-    return workspace.spool(dealt) if flooded else dealt, n_bytes, n_blocks
-
-
-def _ngram_keys(rows: pa.Table, order: int, key_bits: int) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Where each text's words begin, and for n from 0 to `order` the keys of the n-grams that end at each word.
+    With the `counts` of another corpus nothing is taken off, and a single word counts once more than it did there.
+    `block_bytes` bounds the part of a table that a task holds or that is broadcast, and changes no result.
 
-    A word too near its text's start has no such n-gram. The one empty n-gram counts all words.
+    A text that is null or has no word gets a sum of 0 and a null perplexity, and long ones count whole. Repeated
+    rows count, and score, each time, as do rows without an id. Other columns are ignored; no rows give no rows.
     """
-    n_words, hashes = [], []
-    for _, texts in text_slices(rows["text"].combine_chunks(), _SLICE_BYTES):
-        offsets, words = split_words(pc.ascii_lower(texts))
-        n_words.append(np.diff(offsets))
-        hashes.append(hash_words(words))
-    n_words, hashes = np.concatenate(n_words), np.concatenate(hashes)
-    place, ngrams = ranges(np.zeros_like(n_words), n_words), np.zeros_like(hashes)
-    keys = [ngrams]
+    texts, n_words = _as_words(documents)
+    own = int(counts is None)
+    counts = _counted(texts, n_words, order, block_bytes) if own else counts
+    words = counts.where(F.col("n") == 1)
+    unseen, gain = -math.log10(_total(words) + 1 - own), F.log10(F.col("count") + 1 - own)
+
+    tables = [words.select("w1", "count", gain.alias("gain"), (unseen + gain).alias("score"))]
+    for n in range(2, order + 1):
+        tables.append(_stored(_with_gains(counts.where(F.col("n") == n), tables[-1], n, alpha, own)))
+    sums = [_gains_by_text(texts, n_words, table, n, block_bytes) for n, table in enumerate(tables, 1)]
+    gained = reduce(DataFrame.union, sums).groupBy("row").agg(*[F.sum(name).alias(name) for name in ("gain", "known")])
+
+    length = F.col("n_words")
+    contexts = sum((F.greatest(length - n, F.lit(0)) for n in range(1, order)), F.lit(0))
+    score = length * unseen + contexts * math.log10(alpha) + F.zeroifnull("gain") * _GAIN_UNIT
+    return texts.join(gained, "row", "left").select(
+        "doc_id",
+        length,
+        (contexts - F.zeroifnull("known")).alias("n_backoffs"),
+        score.alias("log10_score"),
+        F.pow(10, F.try_divide(-score, length)).alias("perplexity"),
+    )
+
+
+def _as_words(documents: DataFrame) -> tuple[DataFrame, int]:
+    """The stored rows with their number `row` and the hashes of their `words`; and how many words there are."""
+
+    @F.arrow_udf("array<long>")
+    def hashed(texts: pa.Array) -> pa.Array:
+        slices = (split_words(pc.ascii_lower(some)) for _, some in text_slices(texts, _SLICE_BYTES))
+        return pa.concat_arrays([
+            pa.ListArray.from_arrays(offsets.astype(np.int32), hash_words(words).view(np.int64))
+            for offsets, words in slices
+        ])
+
+    words = documents.select(F.col("doc_id").cast("long"), hashed(F.col("text").cast("string")).alias("words"))
+    texts = workspace.spool(
+        words.withColumns({"row": F.monotonically_increasing_id(), "n_words": F.size("words").cast("long")})
+    )
+    return texts, texts.agg(F.sum("n_words")).first()[0] or 0
+
+
+def _key(n: int) -> list[str]:
+    return [f"w{place}" for place in range(1, n + 1)]
+
+
+def _exploded(texts: DataFrame, n: int) -> DataFrame:
+    count = F.greatest(F.size("words") - n + 1, F.lit(0))
+    shifted = [F.slice("words", place, count).alias(name) for place, name in enumerate(_key(n), 1)]
+    return texts.select("row", F.inline(F.arrays_zip(*shifted)))
+
+
+def _hash_ranges(n_words: int, n: int, block_bytes: int) -> list[Column]:
+    """Conditions that cut the n-grams into parts of about the size of the words themselves."""
+    count = n if 8 * n_words > block_bytes else 1
+    return [F.pmod(F.xxhash64(*_key(n)), F.lit(count)) == part for part in range(count)]
+
+
+def _counted(texts: DataFrame, n_words: int, order: int, block_bytes: int) -> DataFrame:
+    parts = []
     for n in range(1, order + 1):
-        ngrams = scramble(np.roll(ngrams, 1) * _NEXT_WORD + hashes)
-        keys.append(ngrams[place >= n - 1] >> np.uint64(64 - key_bits))
-    return offsets_of(n_words), keys
-
-
-def _count_and_join(rows: pa.Table) -> pa.Table:
-    """One partition's count table, joined to the n-grams of each block in the order that it sent them."""
-    keys = np.concatenate([np.cumsum(steps) for steps in _unpacked(rows, "key_steps")])
-    entry = np.unique(keys, return_inverse=True)[1]
-    table = np.bincount(entry, np.concatenate(_unpacked(rows, "counts")).astype(np.float64))
-    totals = np.split(table[entry], np.cumsum(rows["n"].to_numpy())[:-1])
-    return rows.select(["block", "partition", "n"]).append_column("totals", _packed(totals))
-
-
-def _summed(doc_ids: pa.ChunkedArray, offsets: np.ndarray, counts: list[np.ndarray], alpha: float) -> pa.Table:
-    """Work up from single words: each longer n-gram replaces the score if it is known, or else discounts it."""
-    n_words = np.diff(offsets)
-    place, text = ranges(np.zeros_like(n_words), n_words), np.repeat(np.arange(len(n_words)), n_words)
-    shorter, scores, backoffs = counts[1], counts[1] / counts[0], np.zeros(len(place))
-    for n, found in enumerate(counts[2:], 2):
-        at = np.flatnonzero(place >= n - 1)
-        known = found > 1
-        scores[at] = np.where(known, (found - 1) / np.maximum(shorter[at - 1] - 1, 1), alpha * scores[at])
-        backoffs[at] = np.where(known, 0, backoffs[at] + 1)
-        shorter = np.zeros(len(place))
-        shorter[at] = found
-    log10_score = np.bincount(text, np.log10(scores), len(n_words)).astype(np.float64)
-    return pa.table({
-        "doc_id": doc_ids,
-        "n_words": n_words,
-        "n_backoffs": np.bincount(text, backoffs, len(n_words)).astype(np.int64),
-        "log10_score": log10_score,
-        "perplexity": pa.array(10 ** (-log10_score / np.maximum(n_words, 1)), mask=n_words == 0),
-    })
-
-
-def _packed(columns: list[np.ndarray]) -> pa.Array:
-    """Each column's numbers byte plane by byte plane, so that their many zero bytes compress away."""
-    planes = (column.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes() for column in columns)
-    return pa.array([pa.compress(data, "zstd", asbytes=True) for data in planes], pa.binary())
-
-
-def _unpacked(rows: pa.Table, name: str) -> list[np.ndarray]:
-    sized = zip(rows[name], rows["n"].to_pylist())
-    planes = (np.frombuffer(pa.decompress(data.as_py(), 8 * n, "zstd"), np.uint8) for data, n in sized)
-    return [plane.reshape(8, -1).T.copy().view("<u8").ravel() for plane in planes]
+        for in_range in _hash_ranges(n_words, n, block_bytes):
+            counts = _exploded(texts, n).where(in_range).groupBy(*_key(n)).count()
+            parts.append(_stored(counts.where(F.col("count") >= min(n, 2))).withColumn("n", F.lit(n)))
+    table = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts)
+    return table.select("n", *_key(order), "count")
+
+
+def _with_gains(counts: DataFrame, shorter: DataFrame, n: int, alpha: float, own: int) -> DataFrame:
+    """Each n-gram's `count`, its log `score`, and the `gain` of that over backing off."""
+    key = _key(n)
+    contexts = shorter.select(*key[:-1], "count").toDF(*key[:-1], "context_count")
+    endings = shorter.select(*key[:-1], "score").toDF(*key[1:], "shorter_score")
+    score = F.log10((F.col("count") - own) / (F.col("context_count") - own))
+    gain = score - F.col("shorter_score") - math.log10(alpha)
+    joined = counts.join(contexts, key[:-1]).join(endings, key[1:])
+    return joined.select(*key, "count", gain.alias("gain"), score.alias("score"))
+
+
+def _total(counts: DataFrame) -> int:
+    return counts.agg(F.sum("count")).first()[0] or 1
+
+
+def _gains_by_text(texts: DataFrame, n_words: int, table: DataFrame, n: int, block_bytes: int) -> DataFrame:
+    """Partial sums per `row` of the `gain` of its n-grams, and of how many were `known` with a context."""
+
+    def summed(matched: DataFrame) -> DataFrame:
+        return matched.groupBy("row").agg(F.sum("gain").alias("gain"), F.count_if(F.lit(n > 1)).alias("known"))
+
+    key, ngrams, rows_per_block = _key(n), _exploded(texts, n), block_bytes // _ROW_BYTES
+    gains = table.withColumn("gain", F.round(F.col("gain") / _GAIN_UNIT).cast("long"))
+    # Fewer than `rows_per_block` n-grams can each have more than this share of all occurrences.
+    frequent = F.col("count") > _total(table) / rows_per_block
+    sums = [summed(ngrams.join(F.broadcast(gains.where(frequent).select(*key, "gain")), key))]
+
+    others = gains.where(~frequent).select(*key, "gain")
+    if n_others := others.count():
+        n_partitions = max(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), n_others // rows_per_block)
+        for in_range in _hash_ranges(n_words, n, block_bytes):
+            rare = ngrams.where(in_range).join(F.broadcast(table.where(frequent).select(*key)), key, "left_anti")
+            asked, known = (side.repartition(n_partitions, *key) for side in (rare, others.where(in_range)))
+            sums.append(_stored(summed(asked.join(known.hint("shuffle_hash"), key))))
+    return reduce(DataFrame.union, sums)
+
+
+def _stored(rows: DataFrame) -> DataFrame:
+    """Spool the rows, and have Spark free their shuffle files at once instead of at some later collection."""
+    settings = rows.sparkSession.conf
+    before = settings.get(_FREE_SHUFFLES)
+    settings.set(_FREE_SHUFFLES, "true")
+    try:
+        return workspace.spool(rows)
+    finally:
+        settings.set(_FREE_SHUFFLES, before)

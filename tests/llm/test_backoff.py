@@ -1,8 +1,10 @@
 import math
 import string
 from collections import Counter
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
 from roadpace.llm import backoff
 from tests.llm.samples import frame, prose, words
@@ -49,14 +51,30 @@ def test_scores_equal_brute_force(spark, order, block_bytes):
 
 
 @pytest.mark.parametrize("hot_id", [7, None])
-def test_a_flood_of_one_id_fills_many_blocks_and_scores_the_same(spark, hot_id):
+def test_a_flood_of_one_text_is_neither_shuffled_nor_scored_differently(spark, hot_id):
     rows = [(hot_id, prose(1, 30))] * 300 + [(at, prose(at, 30)) for at in range(100, 200)]
-    documents = frame(spark, rows, TEXTS)
-    dealt, _, n_blocks = backoff._deal_into_blocks(documents, 8_000)
-    assert max(Counter(row.block for row in dealt.collect()).values()) < 2 * len(rows) / n_blocks < 300
+    documents, shuffled = frame(spark, rows, TEXTS), []
+    repartition = type(documents).repartition
 
-    found = backoff.score_documents(documents, block_bytes=8_000).orderBy("doc_id").collect()
+    def noted(ngrams, n_partitions, *key):
+        shuffled.append(ngrams.select(F.array(*key).alias("key")))
+        return repartition(ngrams, n_partitions, *key)
+
+    with patch.object(type(documents), "repartition", noted):
+        found = backoff.score_documents(documents, block_bytes=100_000).orderBy("doc_id").collect()
     assert [tuple(row) for row in found] == [pytest.approx(row) for row in brute_force(rows, 3)]
+    assert max(Counter(tuple(row.key) for side in shuffled for row in side.collect()).values()) < 10
+
+
+def test_saved_counts_score_another_corpus_by_joins(spark, tmp_path):
+    backoff.count_ngrams(frame(spark, [(1, "a b a b"), (2, "A c")], TEXTS), order=2).write.parquet(f"{tmp_path}/counts")
+    others = frame(spark, [(9, "a b new a c")], TEXTS)
+    scores = backoff.score_documents(others, order=2, counts=spark.read.parquet(f"{tmp_path}/counts"))
+    (found,) = scores.collect()
+    expected = 4 / 7 * 2 / 3 * (0.4 * 1 / 7) * (0.4 * 4 / 7) * (0.4 * 2 / 7)
+    assert (found.n_backoffs, found.log10_score) == (3, pytest.approx(math.log10(expected)))
+    plan = scores._jdf.queryExecution().executedPlan().toString()
+    assert all(step in plan for step in ("Generate", "Join", "HashAggregate")) and "Arrow" not in plan
 
 
 def test_a_corpus_without_words_has_no_perplexity(spark):
