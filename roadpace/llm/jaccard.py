@@ -5,7 +5,7 @@
 2. Small sets enumerate their prefixes' subsets of two shingles and meet in equal subsets. Large sets scan
    the inverted lists of their prefixes and count overlaps. The size that divides them minimises the cost.
 3. Candidates are never listed within a crowd: its members are only tied into one family. The families
-   are then verified tile by tile on their whole sets (see `set_tiles`).
+   are then verified tile by tile on their whole sets, each set only where it has a candidate (see `set_tiles`).
 
 The order comes from a fixed number of counters. It affects the work, never the result.
 """
@@ -68,8 +68,9 @@ def link_documents(documents: DataFrame, join: JaccardJoin = JaccardJoin()) -> D
         "node", "size", "fingerprint", "copies"
     )
 
-    families = links.components(_candidates(_shared_prefixes(sets, members, join), join)).toDF("node", "family")
-    summaries = set_tiles.verify(texts, nodes.join(families, "node"), join.width, join.percent, join.tiling)
+    ties = workspace.spool(_candidates(_shared_prefixes(sets, members, join), join))
+    families = links.components(ties.select("node", "head").toDF("a", "b")).toDF("node", "family")
+    summaries = set_tiles.verify(texts, nodes.join(families, "node"), ties, join.width, join.percent, join.tiling)
     linked = links.with_links(members.drop("fingerprint"), summaries)
     return linked.select("doc_id", F.col("size").cast("long").alias("n_shingles"), "component_id", "n_links", "n_rows")
 
@@ -192,7 +193,7 @@ def choose_boundary(shared: DataFrame, join: JaccardJoin) -> int:
 
 
 def _candidates(shared: DataFrame, join: JaccardJoin) -> DataFrame:
-    """Links `(a, b)` whose components hold every pair of similar nodes.
+    """Each `node` with its buckets, of `n` nodes from `head` on, so that any two similar nodes share a `bucket`.
 
     A similar pair of large sets shares enough tokens. Either both have so many tokens on long lists that
     they are tied to those lists' crowds, or the short lists hold the rest, and the pair is counted there.
@@ -216,7 +217,13 @@ def _candidates(shared: DataFrame, join: JaccardJoin) -> DataFrame:
     heads = workspace.spool(
         buckets.groupBy("bucket").agg(F.min("node").alias("head"), F.count("*").alias("n")).where(F.col("n") > 1)
     )
-    return buckets.join(heads, "bucket").select("node", "head").toDF("a", "b").unionByName(_scan_lists(large, join))
+    pairs = _scan_lists(large, join).select(
+        F.xxhash64("a", "b").alias("bucket"),
+        F.explode(F.array("a", "b")).alias("node"),
+        F.least("a", "b").alias("head"),
+        F.lit(2).alias("n"),
+    )
+    return buckets.join(heads, "bucket").unionByName(pairs)
 
 
 def _scan_lists(large: DataFrame, join: JaccardJoin) -> DataFrame:

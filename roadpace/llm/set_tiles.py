@@ -3,7 +3,8 @@
 A small family is one tile. A large one is cut into blocks, and a tile compares two blocks. There each set
 is replaced by its difference from the family's centre, which keeps all distances and is far shorter. Sets
 so near the centre that any two of them must link are counted without being compared, so a flood of close
-copies costs linear work.
+copies costs linear work. So does a long chain of revisions: neighbours share a block, and a set goes only to the
+tiles in which it has a candidate.
 """
 
 from collections.abc import Iterator
@@ -12,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadpace import workspace
@@ -20,6 +21,7 @@ from roadpace.llm.arrays import ranges
 from roadpace.llm.links import TILE_SUMMARY, summarise_tile
 from roadpace.llm.shingles import as_lists, fingerprint, shingle_sets
 from roadpace.operators.lookup import Lookup
+from roadpace.operators.ordering import in_sorted_blocks, with_running_sum
 
 _DENSE_LIST = 16
 _DENSE_COLUMNS = 2048
@@ -34,8 +36,11 @@ class Tiling:
     shingles: int = 600_000
 
 
-def verify(texts: DataFrame, nodes: DataFrame, width: int, percent: int, tiling: Tiling) -> DataFrame:
-    """Tile summaries (see `links`) for rows of `node`, `family`, `size`, `fingerprint` and `copies`."""
+def verify(texts: DataFrame, nodes: DataFrame, ties: DataFrame, width: int, percent: int, tiling: Tiling) -> DataFrame:
+    """Tile summaries (see `links`) for rows of `node`, `family`, `size`, `fingerprint` and `copies`.
+
+    Two nodes are candidates if `ties` gives them one `bucket`, which holds `n` nodes from `head` on.
+    """
     nodes = workspace.spool(nodes)
     load = F.greatest(F.lit(1 / tiling.sets), F.col("size") / tiling.shingles)
     large = workspace.spool(nodes.groupBy("family").agg(F.ceil(F.sum(load)).alias("blocks")).where(F.col("blocks") > 1))
@@ -46,29 +51,37 @@ def verify(texts: DataFrame, nodes: DataFrame, width: int, percent: int, tiling:
 
     sets = workspace.spool(sets)
     differences = workspace.spool(_from_centres(sets.where(F.col("blocks").isNotNull()), percent))
-    close, close_node = F.col("close"), F.when(F.col("close"), F.col("node"))
-    families = workspace.spool(differences.groupBy("family").agg(
-        F.ceil(F.sum(F.when(~close, load).otherwise(0))).cast("int").alias("far_blocks"),
-        F.ceil(F.sum(F.when(close, load).otherwise(0))).cast("int").alias("close_blocks"),
-        F.sum(F.when(close, F.col("copies"))).alias("close_copies"),
-        F.min(close_node).alias("root"),
-    ))
-    members = differences.join(families, "family")
-    sure = members.where(close).select("node", (F.col("close_copies") - F.col("copies")).alias("n_links"), "root")
-
-    far_blocks, draw = F.col("far_blocks"), F.xxhash64("node")
-    block = F.when(close, far_blocks + F.pmod(draw, F.col("close_blocks"))).otherwise(F.pmod(draw, far_blocks))
-    partners = F.sequence(F.lit(0), F.when(close, far_blocks).otherwise(far_blocks + F.col("close_blocks")) - 1)
-    tiled = (
-        members.where(far_blocks > 0)
-        .withColumns({"block": block.cast("int"), "partners": partners})
-        .withColumn("partner", F.explode("partners"))
-        .withColumns({"row_block": F.least("block", "partner"), "column_block": F.greatest("block", "partner")})
+    close = differences.where("close")
+    cores = close.groupBy("family").agg(F.sum("copies").alias("close_copies"), F.min("node").alias("root"))
+    sure = close.join(workspace.spool(cores), "family").select(
+        "node", (F.col("close_copies") - F.col("copies")).alias("n_links"), "root"
+    )
+    tiled = differences.join(workspace.spool(_visits(differences, ties, load, tiling)), "node").withColumns(
+        {"row_block": F.least("block", "partner"), "column_block": F.greatest("block", "partner")}
     )
     small = sets.where(F.col("blocks").isNull()).withColumns(one_tile)
     return _compare(small.select(*_TILE_COLUMNS).unionByName(tiled.select(*_TILE_COLUMNS)), percent).unionByName(sure)
 
 
+def _visits(members: DataFrame, ties: DataFrame, load: Column, tiling: Tiling) -> DataFrame:
+    """Each `node` with its own `block` and every `partner` block that holds a candidate which must be compared.
+
+    Blocks are cut from the nodes in the order of their smallest candidate, close ones apart from the others. All
+    buckets of a family that outgrow a block count as one, so a crowd's member is listed once and not per shingle.
+    """
+    close, groups, order = F.col("close"), ["family", "close"], ["anchor", "node"]
+    bucket = F.when(F.col("n") <= tiling.sets, F.col("bucket")).otherwise(F.col("family")).alias("bucket")
+    tied = ties.join(members.select("node", "size", *groups), "node").groupBy("node", "size", *groups)
+    anchored = workspace.spool(tied.agg(F.min("head").alias("anchor"), F.collect_set(bucket).alias("buckets")))
+    ranked = with_running_sum(in_sorted_blocks(anchored, [*groups, *order]), groups, order, load)
+    block = (2 * F.floor("before") + close.cast("int")).cast("int").alias("block")
+    seats = workspace.spool(ranked.select("node", *groups, block, F.explode("buckets").alias("bucket")))
+
+    visitors = F.explode(F.when(close, F.lit([False])).otherwise(F.lit([False, True])))
+    hosts = seats.select("family", "bucket", F.col("block").alias("partner"), visitors.alias("close")).distinct()
+    return seats.join(hosts, [*groups, "bucket"]).select("node", "block", "partner").distinct()
+
+
 def _whole_sets(texts: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
     """Shingle the nodes' texts again, which is cheaper than keeping the sets of the whole corpus."""
     wanted = Lookup.of(nodes, ["node"], "copies", workspace.spool)

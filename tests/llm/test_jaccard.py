@@ -1,10 +1,12 @@
 import itertools
 import random
 import string
+from collections import Counter
+from unittest.mock import patch
 
 import pytest
 
-from roadpace.llm import jaccard, links
+from roadpace.llm import jaccard, links, set_tiles
 from roadpace.llm.set_tiles import Tiling
 from tests.llm.samples import edited, frame, prose, smallest_linked, words
 
@@ -82,6 +84,27 @@ def test_links_equal_brute_force(spark, join):
     )
 
 
+def test_a_long_chain_of_revisions_sends_each_set_to_a_few_tiles(spark):
+    draw, text, texts = random.Random(0), [f"w{at}" for at in range(120)], []
+    for revision in range(20_000):
+        text[draw.randrange(len(text))] = f"r{revision}"
+        texts.append(tuple(text))
+    ids = draw.sample(range(len(texts)), len(texts))
+    documents = frame(spark, zip(ids, map(" ".join, texts)), "doc_id long, text string").repartition(8)
+    with patch.object(set_tiles, "_compare", wraps=set_tiles._compare) as compare:
+        found = jaccard.link_documents(documents, jaccard.JaccardJoin(3, 90)).collect()
+    assert compare.call_args.args[0].count() < 6 * len(texts)
+
+    # No word ever returns, so a revision links with the later ones up to the first that differs too much.
+    sets, n_links = [set(zip(text, text[1:], text[2:])) for text in texts], Counter()
+    for one, own in enumerate(sets):
+        for other in range(one + 1, len(sets)):
+            if 10 * len(own & sets[other]) < 9 * len(own | sets[other]):
+                break
+            n_links.update((ids[one], ids[other]))
+    assert {row.doc_id: (row.component_id, row.n_links) for row in found} == {one: (0, n_links[one]) for one in ids}
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     text = prose(1, 200)
     rows = [
