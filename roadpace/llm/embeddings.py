@@ -1,6 +1,7 @@
 """Near-duplicate vectors by exact cosine, compared in tiles along the principal axes.
 
-Unit vectors are sorted along the first axis and cut into blocks. Two blocks that lie too far apart on it
+Unit vectors are sorted along the first axis and cut into large blocks. Only blocks that lie near each other on
+it meet in a task. There they are cut further along the leading axes, and two parts whose boxes lie too far apart
 form no tile. Within a tile the products are accumulated from the leading axes on. What the remaining axes
 can add is at most the product of the two suffix norms, so a pair is dropped as soon as it cannot reach the
 threshold. The few that remain are decided on the original vectors in double precision.
@@ -23,10 +24,13 @@ from roadpace.operators.ordering import with_rank
 _ROUNDING_SLACK = 1e-9
 _LEADING_AXES = 12
 _PAIRS_AT_ONCE = 2**15
+_BLOCK_COMPONENTS = 2**21
 _GROUP = ["label", "width"]
 
 
-def link_vectors(vectors: DataFrame, threshold: float = 0.98, block_vectors: int = 2048) -> DataFrame:
+def link_vectors(
+    vectors: DataFrame, threshold: float = 0.98, block_vectors: int | None = None, tile_vectors: int = 512
+) -> DataFrame:
     """Link the rows of `vec_id`, `embedding` and `label` whose labels are equal and whose cosine is ≥ `threshold`.
 
     Returns one row per id: `n_links` (others linked directly), `component_id` (the smallest id that links
@@ -34,6 +38,8 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.98, block_vectors: int
     empty, zero or has a null or non-finite component. Vectors of different lengths never link. Equal
     vectors are compared once. Rows that repeat an id are one vector, chosen by hash should they differ. Rows
     without an id are left out, other columns are ignored, and no rows give no rows.
+
+    The sizes of blocks and tiles change no result. By default a block has two million components.
     """
     rows = _usable(vectors)
     axes = principal_axes(rows.where(F.col("vector").isNotNull()))
@@ -41,7 +47,7 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.98, block_vectors: int
     nodes = members.where((F.col("vec_id") == F.col("node")) & F.col("place").isNotNull())
     originals = rows.select("vec_id", "digest", "vector").dropDuplicates(["vec_id", "digest"])
     tiles = (
-        _with_blocks(nodes, threshold, block_vectors)
+        _with_blocks(nodes, threshold, block_vectors or -(-_BLOCK_COMPONENTS // len(axes)))
         .join(originals, ["vec_id", "digest"])
         .withColumn("partner", F.explode(F.sequence("first_partner", "last_partner")))
         .withColumns({"row_block": F.least("block", "partner"), "column_block": F.greatest("block", "partner")})
@@ -51,10 +57,15 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.98, block_vectors: int
     def compare(tile: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("node")
         original, blocks = _matrix(rows["vector"]), rows["block"].to_numpy()
-        row_block, column_block = tile[2].as_py(), tile[3].as_py()
-        sides = np.flatnonzero(blocks == row_block), np.flatnonzero(blocks == column_block)
-        left, right = similar_pairs(original, _rotated(original, axes), *sides, threshold)
-        return links.summarise_tile(rows["node"].to_numpy(), rows["copies"].to_numpy(), left, right)
+        rotated, ids, copies = _rotated(original, axes), rows["node"].to_numpy(), rows["copies"].to_numpy()
+        sides = (np.flatnonzero(blocks == block.as_py()) for block in tile[2:])
+        found = [links.summarise_tile(*[ids[:0]] * 4)]
+        for one, other in near_tiles(rotated, *sides, threshold, tile_vectors):
+            both = np.union1d(one, other)
+            pairs = similar_pairs(original[both], rotated[both], *map(both.searchsorted, (one, other)), threshold)
+            if len(pairs[0]):
+                found.append(links.summarise_tile(ids[both], copies[both], *pairs))
+        return pa.concat_tables(found).combine_chunks()
 
     summaries = tiles.groupBy(*_GROUP, "row_block", "column_block").applyInArrow(compare, links.TILE_SUMMARY)
     linked = links.with_links(members.select("vec_id", "node", "copies"), summaries)
@@ -139,6 +150,29 @@ def _with_blocks(nodes: DataFrame, threshold: float, block_vectors: int) -> Data
     return blocks.join(spans, [*_GROUP, "block"])
 
 
+def near_tiles(
+    rotated: np.ndarray, rows: np.ndarray, columns: np.ndarray, threshold: float, tile_vectors: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The parts of `rows` and of `columns` whose boxes on the leading axes are near enough to hold a link."""
+    leading = rotated[:, :_LEADING_AXES]
+
+    def parts(members: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Cut the widest axis at its mean until small. A part is its members and two corners of its box."""
+        low, high = leading[members].min(0), leading[members].max(0)
+        if len(members) <= tile_vectors:
+            return [(members, low, high)]
+        places, least = leading[members, np.argmax(high - low)], -(-len(members) // 8)
+        cut = np.clip(np.count_nonzero(places < places.mean()), least, len(members) - least)
+        return [part for side in np.split(members[np.argsort(places, kind="stable")], [cut]) for part in parts(side)]
+
+    same, column_parts = np.array_equal(rows, columns), parts(columns)
+    for at, (one, low, high) in enumerate(column_parts if same else parts(rows)):
+        for other, other_low, other_high in column_parts[at if same else 0 :]:
+            gaps = np.maximum(np.maximum(low - other_high, other_low - high), 0)
+            if gaps @ gaps <= 2 - 2 * threshold + _ROUNDING_SLACK:
+                yield one, other
+
+
 def similar_pairs(
     original: np.ndarray, rotated: np.ndarray, rows: np.ndarray, columns: np.ndarray, threshold: float
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -36,7 +36,7 @@ def test_links_equal_brute_force(spark):
     ]
     component = smallest_linked([row[0] for row in rows], pairs)
     vectors = frame(spark, [*rows, *rows[:5], (None, first, 0)], VECTORS, ["node", "vector", "kept"])
-    found = embeddings.link_vectors(vectors, block_vectors=32).collect()
+    found = embeddings.link_vectors(vectors, block_vectors=32, tile_vectors=10).collect()
     assert len(pairs) > 500
     assert sorted(map(tuple, found)) == [
         (one, sum(one in pair for pair in pairs), root, one == root) for one, root in component.items()
@@ -50,5 +50,15 @@ def test_a_cosine_equal_to_the_threshold_links_and_one_just_below_does_not():
     assert np.array(embeddings.similar_pairs(vectors, unit, everything, everything, 0.6)).tolist() == [[0], [1]]
 
 
+def test_tiles_that_lie_apart_on_any_leading_axis_are_skipped():
+    """Four clusters that the first axis cannot tell apart."""
+    vectors = np.repeat(np.eye(6)[1:5], 50, axis=0) + np.random.default_rng(0).normal(0, 0.01, (200, 6))
+    everything = np.arange(200)
+    tiles = list(embeddings.near_tiles(vectors, everything, everything, 0.98, 13))
+    covered = {frozenset((a, b)) for one, other in tiles for a in one for b in other}
+    assert all(frozenset((a, b)) in covered for a, b in itertools.combinations(range(200), 2) if a // 50 == b // 50)
+    assert len(covered) < 0.6 * 200 * 199 / 2
+
+
 def test_no_rows_give_no_rows(spark):
     assert embeddings.link_vectors(frame(spark, [], VECTORS)).isEmpty()
