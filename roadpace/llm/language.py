@@ -7,6 +7,7 @@ for every word, paying a penalty for each switch, so a stray loanword starts no
 
 import sys
 import unicodedata
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -15,7 +16,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpace.llm.arrays import offsets_of, text_slices, total_over
+from roadpace import workspace
+from roadpace.llm.arrays import offsets_of, text_slices
+from roadpace.operators.lookup import BROADCAST_LIMIT_SETTING, Lookup, Size
 
 UNDETERMINED = "und"
 
@@ -41,7 +44,8 @@ _MIN_SCRIPT_SHARE = 0.01
 
 _BUCKET_BITS = 16
 _GRAM_CHARS = 4
-_SMOOTHING = 0.1
+_SMOOTHING = 0.1 / 2**_BUCKET_BITS
+_CELL_BYTES = 12
 _MAX_WORD_EVIDENCE = 6.0
 _RULED_OUT = -1e4
 _SLICE_BYTES = 2**20
@@ -49,14 +53,17 @@ _DECODE_SCORES = 2**23
 
 _RESULT = "lang_pred string, score double, spans array<struct<start: int, end: int, lang: string>>"
 
+# Per language, the n-gram buckets that it was seen to use, and their log-probabilities.
+Grams = list[tuple[np.ndarray, np.ndarray]]
+
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Languages from most to least common, the scripts that each writes, and n-gram log-probabilities."""
+    """Languages from most to least common, the scripts that each writes, and the n-gram buckets that each uses."""
 
     languages: tuple[str, ...]
     writes: np.ndarray
-    log_probabilities: np.ndarray
+    log_probabilities: Grams
 
 
 class _Words(NamedTuple):
@@ -75,38 +82,49 @@ def train(labelled: DataFrame, chars_per_language: int = 5_000_000) -> LanguageM
     """Learn from the rows whose `text` and `lang` are not null.
 
     A language with more than `chars_per_language` is learned from a sample of about that size: its texts
-    whose hash is among the smallest. The model has a row of 256 KiB for every language, however rare.
-    Without any labelled letters it knows no language, and calls every text undetermined.
+    whose hash is among the smallest. Every language is learned, however rare, and takes room only for the
+    n-grams that it uses; a model beyond the broadcast limit is an error. Without any labelled letters, as in
+    an empty table, it knows no language and calls every text undetermined. Other columns are ignored.
     """
-    rows = labelled.select(F.col("lang").cast("string"), F.col("text").cast("string"))
+    spark, rows = labelled.sparkSession, labelled.select(F.col("lang").cast("string"), F.col("text").cast("string"))
     rows = rows.where((F.col("lang") != UNDETERMINED) & F.col("text").rlike(r"\p{L}"))
-    draw = F.pmod(F.xxhash64("text"), F.lit(2**30)) / 2**30
-    sizes = rows.groupBy("lang").agg(F.sum(F.length("text")).alias("chars"), F.min(draw).alias("first"))
-    sizes = sorted(sizes.collect(), key=lambda row: (-row["chars"], row["lang"]))
-    languages = tuple(row["lang"] for row in sizes)
-    if not languages:
-        return LanguageModel((), np.zeros((0, _N_SCRIPTS), bool), np.zeros((0, 2**_BUCKET_BITS), np.float32))
-
-    place = F.array_position(F.lit(list(languages)), F.col("lang")).cast("int") - 1
-    rates = F.lit([max(chars_per_language / row["chars"], row["first"]) for row in sizes])
-    sample = rows.where(draw <= F.get(rates, place)).select(place.alias("place"), "text")
-    alphabet = labelled.sparkSession.sparkContext.broadcast(_alphabet())
-
-    def count(batch: pa.RecordBatch, table: np.ndarray) -> None:
-        places = batch["place"].to_numpy()
-        for place in np.unique(places):
-            for _, texts in text_slices(batch["text"].filter(places == place), _SLICE_BYTES):
-                words = _find_words(texts, *alphabet.value)
-                table[place, :_N_SCRIPTS] += np.bincount(words.scripts, words.lengths, _N_SCRIPTS)
-                for buckets in words.grams:
-                    table[place, _N_SCRIPTS:] += np.bincount(buckets[words.in_word], minlength=2**_BUCKET_BITS)
-
-    counts = total_over(sample, count, (len(languages), _N_SCRIPTS + 2**_BUCKET_BITS), np.float64)
-    letters, grams = counts[:, :_N_SCRIPTS], counts[:, _N_SCRIPTS:]
-    grams /= np.maximum(grams.sum(1, keepdims=True), 1)
-    grams += _SMOOTHING / 2**_BUCKET_BITS
-    writes = letters > _MIN_SCRIPT_SHARE * letters.sum(1, keepdims=True)
-    return LanguageModel(languages, writes, np.log(grams, out=grams).astype(np.float32))
+    draw, chars = F.pmod(F.xxhash64("text"), F.lit(2**30)) / 2**30, F.sum(F.length("text"))
+    rate = F.greatest(chars_per_language / chars, F.min(draw)).alias("rate")
+    sizes = Lookup.of(rows.groupBy("lang").agg(chars.alias("chars"), rate), ["lang"], "chars", workspace.spool)
+    counts = workspace.spool(_cell_counts(sizes.join(rows, ["rate"]).where(draw <= F.col("rate"))))
+    if not Size(bytes=sizes.size.bytes + _CELL_BYTES * counts.count()).fits_one_task(spark):
+        raise ValueError(f"a model of {sizes.size.rows} languages exceeds {BROADCAST_LIMIT_SETTING}")
+
+    cells = counts.groupBy("lang").agg(F.collect_list(F.struct("cell", "count")).alias("cells"))
+    learned = cells.join(sizes.table, "lang").toArrow().sort_by([("chars", "descending"), ("lang", "ascending")])
+    writes, log_probabilities = np.zeros((len(learned), _N_SCRIPTS), bool), []
+    for language, found in enumerate(learned["cells"]):
+        cell, count = (column.to_numpy() for column in found.values.flatten())
+        is_script = cell < _N_SCRIPTS
+        letters, grams = count[is_script], count[~is_script]
+        writes[language, cell[is_script]] = letters > _MIN_SCRIPT_SHARE * letters.sum()
+        buckets = (cell[~is_script] - _N_SCRIPTS).astype(np.uint16)
+        log_probabilities.append((buckets, np.log(grams / grams.sum() + _SMOOTHING).astype(np.float32)))
+    return LanguageModel(tuple(learned["lang"].to_pylist()), writes, log_probabilities)
+
+
+def _cell_counts(sample: DataFrame) -> DataFrame:
+    """Per `lang` the `count` in each `cell`: first the letters of each script, then the n-grams of each bucket."""
+    alphabet = sample.sparkSession.sparkContext.broadcast(_alphabet())
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            grouped = pa.table(batch).group_by("lang", use_threads=False).aggregate([("text", "list")])
+            for lang, texts in zip(grouped["lang"], grouped["text_list"]):
+                for _, some in text_slices(texts.values, _SLICE_BYTES):
+                    words = _find_words(some, *alphabet.value)
+                    grams = [_N_SCRIPTS + buckets[words.in_word] for buckets in words.grams]
+                    found = np.unique_counts(np.concatenate([np.repeat(words.scripts, words.lengths), *grams]))
+                    columns = [pa.repeat(lang, len(found.values)), found.values.astype(np.int32), found.counts]
+                    yield pa.record_batch(columns, ["lang", "cell", "count"])
+
+    parts = sample.select("lang", "text").mapInArrow(count, "lang string, cell int, count long")
+    return parts.groupBy("lang", "cell").agg(F.sum("count").alias("count"))
 
 
 def identify(spark: SparkSession, model: LanguageModel, text: Column, switch_penalty: float = 15.0) -> Column:
@@ -117,6 +135,7 @@ def identify(spark: SparkSession, model: LanguageModel, text: Column, switch_pen
     `score` is the share of all letters that lie in those spans and in a script that the language
     writes, times its probability given these words. So mixed, ambiguous and foreign texts score low.
     A text that is null or has no letter is `und`, with score 0 and no spans. Equal texts get equal results.
+    It reads no other column, whatever their names, and an empty table stays empty.
     """
     shared = spark.sparkContext.broadcast((_alphabet(), model.writes, model.log_probabilities))
     names = pa.array([*model.languages, UNDETERMINED], pa.string())
@@ -198,12 +217,14 @@ def _find_words(texts: pa.Array, script_of: np.ndarray, form_of: np.ndarray) ->
     )
 
 
-def _word_scores(words: _Words, writes: np.ndarray, log_probabilities: np.ndarray) -> np.ndarray:
+def _word_scores(words: _Words, writes: np.ndarray, log_probabilities: Grams) -> np.ndarray:
     """Each word's log-likelihood under each language, relative to its best; all 0 in an unknown script."""
     scores = np.full((len(writes), len(words.starts)), _RULED_OUT, np.float32)
     candidates = writes[:, words.scripts]
     for language in np.flatnonzero(candidates.any(1)):
-        per_char = sum(log_probabilities[language].take(buckets) for buckets in words.grams) * words.in_word
+        row = np.full(2**_BUCKET_BITS, np.log(_SMOOTHING), np.float32)
+        row.put(*log_probabilities[language])
+        per_char = sum(row.take(buckets) for buckets in words.grams) * words.in_word
         scores[language] = np.add.reduceat(per_char, words.starts) / len(words.grams)
     scores[~candidates] = -np.inf
     known = candidates.any(0)
@@ -242,7 +263,7 @@ def viterbi(scores: np.ndarray, offsets: np.ndarray, penalty: float) -> np.ndarr
 
 
 def _label(
-    texts: pa.Array, alphabet: tuple, writes: np.ndarray, log_probabilities: np.ndarray, names: pa.Array, penalty: float
+    texts: pa.Array, alphabet: tuple, writes: np.ndarray, log_probabilities: Grams, names: pa.Array, penalty: float
 ) -> pa.Array:
     parts = []
     for _, some in text_slices(texts, _SLICE_BYTES):

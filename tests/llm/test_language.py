@@ -1,4 +1,8 @@
 import itertools
+import math
+import pickle
+import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -82,3 +86,35 @@ def test_viterbi_finds_the_best_path():
             key=lambda each: scores[list(each), np.arange(start, end)].sum() - 1.5 * np.count_nonzero(np.diff(each)),
         )
         assert tuple(path[start:end]) == best
+
+
+def test_spans_equal_a_plain_search_over_all_labellings(spark):
+    """Scores come from unhashed n-grams here, and every labelling of a text's words is tried."""
+
+    def grams(word: str) -> list[str]:
+        padded = f"  {word.lower()} "
+        return [padded[at - back : at + 2] for at in range(2, len(word) + 2) for back in range(3)]
+
+    corpus = {lang: prose(0, 600, lang) for lang in ("de", "en")}
+    counts = [Counter(gram for word in re.findall(r"\w+", text) for gram in grams(word)) for text in corpus.values()]
+
+    def evidence(word: str) -> np.ndarray:
+        scores = [sum(math.log(seen[gram] / seen.total() + 0.1 / 2**16) for gram in grams(word)) / 3 for seen in counts]
+        return np.maximum(np.array(scores) - max(scores), -6)
+
+    def labels_of(text: str) -> list[str]:
+        scores = np.array([evidence(word) for word in re.findall(r"\w+", text)])
+        paths = np.array(list(itertools.product(range(2), repeat=len(scores))))
+        totals = scores[np.arange(len(scores)), paths].sum(1) - 15 * np.count_nonzero(np.diff(paths), axis=1)
+        return [list(corpus)[at] for at in paths[totals.argmax()]]
+
+    sizes = itertools.product((1, 3, 5), (2, 6), (0, 3))
+    texts = [f"{prose(a, a)} {prose(b, b, 'de')} {prose(9, c)}" for a, b, c in sizes]
+    model = language.train(frame(spark, corpus.items(), "lang string, text string"))
+    for text, found in zip(texts, identified(spark, model, texts)):
+        assert [span.lang for span in found.spans for _ in text[span.start : span.end].split()] == labels_of(text)
+
+
+def test_a_rare_label_takes_room_only_for_its_own_n_grams(spark):
+    model = language.train(frame(spark, [(at, "a few words", f"typo-{at}", "s") for at in range(2000)], DOCUMENTS))
+    assert len(pickle.dumps(model.log_probabilities)) < 400 * len(model.languages) == 400 * 2000
