@@ -53,10 +53,25 @@ def mix(
 
     The sort is by range, so files written from the result hold the curriculum in the order of their names.
     """
+    return _sorted_copies(documents, schedules, share, max_epochs, seed).select("row.*")
+
+
+def scheduled_copies(
+    documents: DataFrame, schedules: Schedules, share: float = 1.0, max_epochs: int = 3, seed: int = 0
+) -> DataFrame:
+    """`mix` with the curriculum as data, so that it outlasts any later shuffle or any layout of files.
+
+    `copy` tells a row's copies apart, from 0, and `position` is the copy's moment. They replace columns so named.
+    """
+    copies = _sorted_copies(documents.drop("copy", "position"), schedules, share, max_epochs, seed)
+    return copies.select("row.*", (F.col("copy") * max_epochs + F.col("epoch")).cast("long").alias("copy"), "position")
+
+
+def _sorted_copies(documents: DataFrame, schedules: Schedules, share: float, max_epochs: int, seed: int) -> DataFrame:
     sized = documents.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.struct("*").alias("row"))
     placed = _with_positions(sized, schedules, share, max_epochs, seed)
-    copies = placed.select("row", "doc_id", F.explode("positions").alias("position"))
-    return copies.orderBy("position", "doc_id").select("row.*")
+    copies = placed.select("row", "doc_id", "copy", F.posexplode("positions").alias("epoch", "position"))
+    return copies.orderBy("position", "doc_id")
 
 
 def _with_draws(sized: DataFrame, seed: int) -> tuple[DataFrame, int]:

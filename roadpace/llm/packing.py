@@ -6,7 +6,7 @@ bounded size. Each shard is packed longest piece first (Panigrahy et al., 2011),
 most one more partly filled sequence per shard.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import Literal
 
@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from roadpace import workspace
 from roadpace.llm.arrays import offsets_of, ranges, text_slices
@@ -45,13 +46,14 @@ def token_pieces(
     end_id: int = 0,
     tokenizer: str | None = None,
     phase: Column | None = None,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """Tokenise each `text`, append `end_id`, and cut only what is longer than `max_tokens`.
 
     A piece has `doc_id`, `piece` (from 0), `start` (the document's ids before it), `length`, `ids`
     (little-endian unsigned 32-bit numbers) and the document's `phase` for `pack`, 0 by default. A null
     or empty text gives the end id alone. Repeated rows and null ids are documents like any other.
-    Other columns are ignored, and no rows give no rows.
+    Each piece gets its document's `carried` columns, others are ignored, and no rows give no rows.
     """
     definition = share_tokenizer(documents.sparkSession, tokenizer)
 
@@ -73,14 +75,15 @@ def token_pieces(
                     "start": piece * max_tokens,
                     "length": length,
                     "ids": pa.Array.from_buffers(pa.binary(), len(row), buffers),
-                    "phase": batch["phase"].take(row + first),
+                    **{name: batch[name].take(row + first) for name in ("phase", *carried)},
                 })
 
     phase = F.lit(0) if phase is None else F.coalesce(phase, F.lit(0))
     texts = documents.select(
-        F.col("doc_id").cast("long"), F.col("text").cast("string"), phase.cast("long").alias("phase")
+        F.col("doc_id").cast("long"), F.col("text").cast("string"), phase.cast("long").alias("phase"), *carried
     )
-    return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary, phase long")
+    layout = StructType.fromDDL("doc_id long, piece int, start long, length long, ids binary, phase long")
+    return texts.mapInArrow(cut, StructType([*layout, *(texts.schema[name] for name in carried)]).toNullable())
 
 
 def pack(
@@ -91,7 +94,7 @@ def pack(
     Among the sequences that have room under every limit, `norm` takes the one whose residual
     capacities would have the smallest weighted norm, and `dot` the one whose residuals have the
     largest weighted dot product with the piece's demands. Ties go to the oldest sequence, and equal
-    lengths are placed by `doc_id` and `piece`. A piece that exceeds a limit by itself gets a sequence
+    lengths are placed by `doc_id`, `piece` and any `copy`. A piece that exceeds a limit by itself gets a sequence
     of its own. Phases are not mixed, and sequence ids rise with the phase, which keeps a curriculum.
     Other columns pass through, except that `sequence_id`, `offset` and `shard` are replaced.
     """
@@ -103,7 +106,8 @@ def pack(
     shard = F.col("phase") * shards + F.pmod(draw, F.lit(shards))
 
     def pack_shard(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")])
+        ties = [(name, "ascending") for name in ("doc_id", "piece", "copy") if name in rows.column_names]
+        rows = rows.sort_by([("length", "descending"), *ties])
         sequence, offset = best_fit(rows["length"].to_numpy(), limits, rule)
         sequence += rows["shard"][0].as_py() * _SEQUENCES_PER_SHARD
         return rows.drop_columns("shard").append_column("sequence_id", [sequence]).append_column("offset", [offset])

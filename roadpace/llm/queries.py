@@ -21,6 +21,8 @@ from roadpace.llm import (
 # The mean weights are 5, 2 and 1. Training starts broad and ends on the favoured sources.
 CURRICULUM = ((4.0, 5.0, 6.0), (2.0, 2.0, 2.0), (1.5, 1.0, 0.5))
 
+PLACED_PIECES = ("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
 _FOLDS = 5
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -45,13 +47,6 @@ def language_model(documents: DataFrame) -> language.LanguageModel:
     return language.train(documents.where(~held_out()))
 
 
-def packed_digests(documents: DataFrame, phase: Column | None = None) -> DataFrame:
-    """Where each piece goes, with a checksum in place of its ids."""
-    pieces = packing.token_pieces(documents, phase=phase)
-    packed = packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
-    return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
-
-
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict each document's language and label its spans."""
     documents = read_table(spark, data_dir, "documents")
@@ -62,8 +57,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pack all documents into sequences of 2,048 tokens."""
-    return packed_digests(read_table(spark, data_dir, "documents"))
+    """Pack all documents into sequences of 2,048 tokens, and give each piece's place with a checksum of its ids."""
+    pieces = packing.token_pieces(read_table(spark, data_dir, "documents"))
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")).select(*PLACED_PIECES)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -127,7 +127,8 @@ def fit(texts: pa.Array, labels: np.ndarray, odds: float, training: Training, sh
 def toxicity(spark: SparkSession, model: ToxicityModel, text: Column) -> Column:
     """The probability that each text is toxic, from all of its windows. It is 0 for null and for no words.
 
-    A score depends on its own text alone, so repeated rows score alike up to rounding.
+    A score depends on its own text alone, so repeated rows score alike up to rounding. No other column is read,
+    whatever its name, and an empty table stays empty.
     """
     shared, shape = spark.sparkContext.broadcast((model.features, model.weights)), model.shape
 

@@ -65,6 +65,7 @@ def test_conversations_read_back_exactly(spark):
         ],
         3: [(turn, ("user", "assistant")[turn % 2], f"turn {turn}") for turn in range(400)],
         None: [(0, "assistant", "long " * 200_000)],
+        -7: [(turn, role, r"\### Assistant: </turn> ok") for turn, role in enumerate(("user", "assistant"))],
     }
     rows = [(conv_id, *turn) for conv_id, turns in conversations.items() for turn in reversed(turns)]
     turns = chat.with_text_parts(frame(spark, rows, TURNS, ["parts", "segment"]))

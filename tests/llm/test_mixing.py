@@ -1,7 +1,9 @@
 import math
 from collections import Counter
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from roadpace.llm import mixing
 from tests.llm.samples import frame
@@ -70,3 +72,35 @@ def test_a_flood_of_one_id_is_spread_over_the_mix_whatever_the_partitions(spark,
     assert Counter(in_order) == Counter(row[0] for row in rows)
     assert all(70 <= in_order[start : start + 300].count(hot_id) <= 130 for start in (0, 300, 600))
     assert mixed_ids(5) == in_order
+
+
+def test_the_plan_equals_a_plain_computation_on_random_sources(spark):
+    draw = np.random.default_rng(5)
+    schedules = {name: draw.uniform(0.2, 5, knots).tolist() for name, knots in zip("abcde", (1, 2, 3, 5, 4))}
+    names = draw.choice(list(schedules), 400, p=[0.02, 0.05, 0.13, 0.3, 0.5]).tolist()
+    rows = [(at, name, "w " * draw.integers(1, 60)) for at, name in enumerate(names)]
+    documents = frame(spark, rows, SOURCES)
+    planned = {row.doc_id: row for row in mixing.plan_mix(documents, schedules).collect()}
+    in_order = documents.orderBy(F.shiftrightunsigned(F.xxhash64(F.lit(0), "doc_id"), 1)).collect()
+
+    moments = np.linspace(0, 1, 12_001)
+    curves = {name: np.interp(moments, np.linspace(0, 1, len(knots)), knots) for name, knots in schedules.items()}
+    demands = {name: np.append(0, np.cumsum(curve[1:] + curve[:-1])) for name, curve in curves.items()}
+    sizes = {name: sum(len(text) // 2 for _, source, text in rows if source == name) for name in schedules}
+    capped = {}
+    for _ in schedules:
+        level = (sum(sizes.values()) - sum(capped.values())) / sum(demands[one][-1] for one in sizes.keys() - capped)
+        targets = {name: capped.get(name, level * demands[name][-1]) for name in sizes}
+        capped = {name: 3 * size for name, size in sizes.items() if targets[name] >= 3 * size}
+    assert capped
+
+    for name, target in targets.items():
+        taken, positions = 0, {row.doc_id: [] for row in in_order if row.source == name}
+        for doc_id in [*positions] * 3:
+            size = len(rows[doc_id][2]) // 2
+            if taken + size / 2 < target:
+                positions[doc_id].append(np.interp((taken + size / 2) / target, demands[name] / demands[name][-1], moments))
+            taken += size
+        for doc_id, expected in positions.items():
+            assert planned[doc_id].target == pytest.approx(target)
+            assert planned[doc_id].positions == pytest.approx(expected, abs=1e-6)

@@ -89,3 +89,22 @@ def test_norm_takes_the_tightest_sequence_and_dot_the_roomiest():
     lengths, limits = np.array([7, 6, 3]), packing.Limits(10)
     assert [values.tolist() for values in packing.best_fit(lengths, limits, "norm")] == [[0, 1, 0], [0, 0, 7]]
     assert [values.tolist() for values in packing.best_fit(lengths, limits, "dot")] == [[0, 1, 1], [0, 0, 6]]
+
+
+@pytest.mark.parametrize("rule", ["norm", "dot"])
+def test_every_choice_equals_trying_all_sequences(rule):
+    limits, capacities = packing.Limits(64, 4, 0.25, (1, 0.5, 0.25)), (64, 4, 1024)
+    lengths = sorted(np.random.default_rng(1).geometric(0.07, 300).clip(1, 64).tolist(), reverse=True)
+    sequences, expected = [], []
+    for length in lengths:
+        demands, options = (length, 1, length**2), []
+        for number, held in enumerate(sequences):
+            rooms = (64 - sum(held), 4 - len(held), 1024 - sum(one**2 for one in held))
+            terms = [(room - need) ** 2 if rule == "norm" else -room * need for room, need in zip(rooms, demands)]
+            if all(room >= need for room, need in zip(rooms, demands)):
+                options.append((sum(w * term / full**2 for w, term, full in zip(limits.weights, terms, capacities)), number))
+        number = min(options)[1] if options else len(sequences)
+        sequences += [[]] * (not options)
+        expected.append((number, sum(sequences[number])))
+        sequences[number].append(length)
+    assert list(zip(*packing.best_fit(np.array(lengths), limits, rule))) == expected

@@ -1,5 +1,11 @@
+import numpy as np
+import pyarrow.parquet as pq
+import pytest
+from tokenizers import Tokenizer
+
 import corpus_pipeline
 from roadpace import workspace
+from roadpace.llm.tokens import read_tokenizer
 from tests.llm.samples import DOCUMENTS, edited, frame, prose, words
 
 
@@ -16,7 +22,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
         results.append(workspace.spool(stage(spark, results[-1], "")))
     good, identified, distinct, mixed, packed = ([row.doc_id for row in rows.collect()] for rows in results[1:])
 
-    assert all(rows.columns == documents.columns for rows in results[:-1])
+    assert all(rows.columns == documents.columns for rows in results[:-2])
+    assert results[-2].columns == [*documents.columns, "copy", "position"]
     assert sorted(good) == sorted(row[0] for row in clean + foreign + copies)
     assert sorted(identified) == sorted(row[0] for row in clean + copies)
     assert sorted(distinct) == list(range(37))
@@ -24,6 +31,30 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     assert set(packed) == set(mixed) and packed.count(0) == 3
 
 
+@pytest.mark.parametrize("n_files", [1, 7])
+def test_sequences_hold_every_copy_s_ids_in_curriculum_order_however_the_mix_is_stored(spark, tmp_path, n_files):
+    texts = {at: prose(at, 20 + at % 90) for at in range(300)} | {None: prose(300, 50)}
+    rows = [(doc_id, text, "en", "abc"[(doc_id or 0) % 3]) for doc_id, text in texts.items()]
+    mixed = corpus_pipeline.mix_sources(spark, frame(spark, rows, DOCUMENTS, ["copy", "position", "ids"]), "")
+    stored = workspace.spool(mixed.repartition(n_files).sortWithinPartitions("text"))
+    packed = workspace.spool(corpus_pipeline.pack_sequences(spark, stored, ""))
+    pieces = packed.orderBy("sequence_id", "offset").collect()
+
+    copies = {(row.doc_id, row["copy"]): row.position for row in stored.collect()}
+    assert {(row.doc_id, row["copy"]): row.position for row in pieces} == copies and (None, 0) in copies
+    assert len(pieces) == len(copies) > len({doc_id for doc_id, _ in copies})
+    positions = np.array([row.position for row in pieces])
+    assert (np.maximum.accumulate(positions) - positions).max() < 1 / corpus_pipeline.PHASES
+
+    corpus_pipeline.write_sequences(packed, f"{tmp_path}/sequences")
+    written = [ids for file in sorted(tmp_path.glob("sequences/*.parquet")) for ids in pq.read_table(file)["ids"]]
+    library = Tokenizer.from_str(read_tokenizer())
+    assert len(written) == len({row.sequence_id for row in pieces})
+    assert np.frombuffer(b"".join(ids.as_py() for ids in written), "<u4").tolist() == [
+        token for row in pieces for token in [*library.encode(texts[row.doc_id], add_special_tokens=False).ids, 0]
+    ]
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     frame(spark, [], DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()

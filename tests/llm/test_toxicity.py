@@ -79,3 +79,32 @@ def test_gradients_equal_finite_differences():
             values[at] += 1e-6
             assert (loss() - before) / 1e-6 == pytest.approx(gradient[at], abs=1e-5)
             values[at] -= 1e-6
+
+
+def test_logits_equal_a_plain_pass_over_one_window_at_a_time():
+    draw, shape = np.random.default_rng(1), recurrent.Shape(window=5, stride=3, stretch=2, hidden=3)
+    weights = {
+        name: draw.normal(0, 0.5, values.shape) for name, values in recurrent.initial_weights(4, shape, draw).items()
+    }
+    inputs, texts = draw.normal(size=(4, 7)), [draw.integers(1, 7, size).tolist() for size in (1, 5, 6, 19)]
+
+    def readouts(window: list[int], direction: int) -> np.ndarray:
+        state, found = np.zeros(3), []
+        for word in window:
+            given = (weights["input"][direction] @ inputs[:, word] + weights["gate_bias"][direction, :, 0]).reshape(3, 3)
+            recalled = (weights["state"][direction] @ state).reshape(3, 3)
+            reset, update = 1 / (1 + np.exp(-given[:2] - recalled[:2]))
+            state = (1 - update) * state + update * np.tanh(given[2] + reset * recalled[2])
+            found.append(weights["readout"][direction] @ state)
+        return np.array(found)
+
+    def logit(text: list[int]) -> float:
+        windows = []
+        for start in range(0, max(len(text) - 2, 1), 3):
+            padded = [*text[start : start + 5], 0, 0, 0, 0][:5]
+            windows.append((readouts(padded, 0) + readouts(padded[::-1], 1)[::-1])[: len(text) - start])
+        stretches = [np.concatenate(windows[first : first + 2]) for first in range(max(len(windows) - 1, 1))]
+        return max(np.average(4 * each[:, 1], weights=np.exp(0.3 * each[:, 0])) for each in stretches) + weights["bias"][0]
+
+    found = recurrent.logits(weights, inputs, np.cumsum([0, *map(len, texts)]), np.concatenate(texts), shape)
+    assert found.tolist() == pytest.approx([logit(text) for text in texts])
