@@ -4,40 +4,71 @@ Every stage takes the documents that the one before it kept. Between two stages
 Parquet to the shared folder, so a lost executor never costs more than the running stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpace import workspace
-from roadpace.llm import jaccard, language, mixing, quality, queries
+from roadpace.llm import jaccard, language, mixing, packing, quality, queries
+
+# Training is cut into so many stretches. Pieces are packed within their own, so none moves further than that.
+PHASES = 20
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, too short, repetitive, or unlike every language of the corpus."""
+    """Drop texts that are null, empty, too short, repetitive, or unlike their language; without `lang`, unlike all.
+
+    Long texts are judged whole, repeated rows and null ids like any others. All columns pass through, whatever
+    their names, and no rows give no rows.
+    """
     return quality.keep_good(docs, quality.learn_references(docs))
 
 
 def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are in none of the corpus's languages. The `lang` column only serves to learn them."""
+    """Drop texts that are null, have no letter or are in none of the corpus's languages, which `lang` teaches.
+
+    Long texts are judged whole, repeated rows and null ids like any others. All columns pass through, whatever
+    their names, and no rows give no rows.
+    """
     queries.use_small_batches(spark)
     return language.keep_identified(docs, queries.language_model(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group whose five-word shingles have a Jaccard similarity of 0.8 or more."""
+    """Keep the smallest id of each group whose five-word shingles have a Jaccard similarity of 0.8 or more.
+
+    Long texts are compared whole. One of the rows that repeat an id stays, as do all rows without an id or
+    without words. All columns pass through, whatever their names, and no rows give no rows.
+    """
     queries.use_small_batches(spark)
     return jaccard.drop_near_duplicates(docs, jaccard.JaccardJoin(width=5, percent=80))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until each source meets its target, in the order of the curriculum."""
-    return mixing.mix(docs, queries.CURRICULUM)
+    """Repeat or leave out documents until each source meets its target, in the order of the curriculum.
+
+    After the documents' columns come each copy's number `copy` and its `position` in training, which replace
+    any so named. Long texts are taken whole or not at all, and texts without words never. A null source is one
+    of its own, repeated rows and null ids are documents like any other, and no rows give no rows.
+    """
+    return mixing.scheduled_copies(docs, queries.CURRICULUM)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every copy's pieces in sequences. Each file of the mix is a phase, so sequence ids follow its order."""
+    """Place every copy's pieces, with their token `ids`, in sequences whose ids rise with the copies' `position`.
+
+    Documents that were not mixed have no order to keep, and count as first copies at position 0. Long texts are
+    cut into pieces, a null or empty one gives the end id alone, and repeated rows and null ids are packed like
+    any others. Other columns are ignored, and no rows give no rows.
+    """
     queries.use_small_batches(spark)
-    file_number = F.regexp_extract(F.input_file_name(), r"/part-(\d+)[^/]*$", 1).try_cast("long")
-    return queries.packed_digests(docs, phase=file_number)
+    defaults = {name: F.lit(value) for name, value in (("copy", 0), ("position", 0.0)) if name not in docs.columns}
+    phase = F.floor(F.col("position").try_cast("double") * PHASES)
+    pieces = packing.token_pieces(docs.withColumns(defaults), phase=phase, carried=["copy", "position"])
+    return packing.pack(pieces).withColumn("ids_crc32", F.crc32("ids")).select(
+        *queries.PLACED_PIECES, "copy", "position", "ids"
+    )
 
 
 STAGES = [
@@ -50,8 +81,21 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's `documents`, and return where each piece lies in the sequences."""
+    """Apply all stages to the folder's `documents`, and return each piece with its ids and its place in a sequence."""
     docs = queries.read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = workspace.spool(stage(spark, docs, sf_dir))
     return docs
+
+
+def write_sequences(pieces: DataFrame, path: str) -> None:
+    """Write one row per sequence of `run`, with all its ids, into a new folder whose files are in training order."""
+    packing.sequences_of(pieces.repartitionByRange("sequence_id")).sortWithinPartitions("sequence_id").write.parquet(path)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--data", required=True, help="folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="new folder for the training sequences")
+    args = parser.parse_args()
+    write_sequences(run(SparkSession.builder.appName("corpus_pipeline").getOrCreate(), args.data), args.output)
