@@ -10,10 +10,12 @@ The tokenizer's own normaliser and splitter say where words end, since that depe
 Every row is handled where it lies; only the vocabulary's tables are broadcast.
 """
 
+import itertools
 import json
 import re
 from array import array
 from collections.abc import Callable, Hashable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import ahocorasick
@@ -33,22 +35,25 @@ _VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 # Where a vocabulary marks the ends of words, the last symbol of a word is moved up by this many code points.
 _WORD_END = 0x400
 
-_AFTER_WORD = re.compile(r"(?<=\S)(?=[ \n])")
-_SPACING_PROBE = "It's 12 34,  A - b.\n\nc d "
+# A chunk is a plain word of Latin-1 letters, or anything else up to the white space that follows it.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]++")
+_CHUNK = re.compile(rf"{_PLAIN_WORD.pattern}(?![^ \n.,])|.+?(?<=\S)(?=[ \n])|.+", re.DOTALL)
+_PLAIN_LETTERS = "".join(filter(_PLAIN_WORD.fullmatch, map(chr, range(256))))
+_PROBE = f"It's 12 34,  A - b.\n\nc d,e {_PLAIN_LETTERS} "
+
 _NEVER = 2**31
 _SLICE_BYTES = 2**20
 _MAX_TABLE_ENTRIES = 400_000
 
 
 class MergeTables(NamedTuple):
-    """Tokens are numbered by age here: the `n_symbols` single symbols, then one for each merge in order.
+    """Tokens are numbered by age here: the single symbols, then one for each merge in order.
 
     Per token, `ids` has its id in the vocabulary, `parts` the two that it is merged from, and `shorter` the
     longest other token that it ends with, or -1. `merges` leads from the parts back to the token.
     """
 
     automaton: ahocorasick.Automaton
-    n_symbols: int
     ids: list[int]
     lengths: list[int]
     parts: list[tuple[int, int] | None]
@@ -108,8 +113,7 @@ def merge_tables(model: dict) -> MergeTables:
     vocabulary, suffix = model["vocab"], model.get("end_of_word_suffix") or ""
     symbols = {name: name for name in vocabulary if len(name) == 1}
     symbols |= {name: chr(ord(name[0]) + _WORD_END) for name in vocabulary if suffix and name[1:] == suffix}
-    n_symbols, numbers = len(symbols), {name: token for token, name in enumerate(symbols)}
-    parts = [None] * n_symbols
+    numbers, parts = {name: token for token, name in enumerate(symbols)}, [None] * len(symbols)
     for merge in model["merges"]:
         left, right = merge.split(" ") if isinstance(merge, str) else merge
         if left not in numbers or right not in numbers or left + right in numbers:
@@ -120,7 +124,6 @@ def merge_tables(model: dict) -> MergeTables:
     spellings, automaton = list(symbols.values()), ahocorasick.Automaton(ahocorasick.STORE_INTS)
     tables = MergeTables(
         automaton,
-        n_symbols,
         ids=[vocabulary[name] for name in symbols],
         lengths=[len(spelling) for spelling in spellings],
         parts=parts,
@@ -146,37 +149,47 @@ def _stay_apart(tables: MergeTables, left: int, right: int, until: int = _NEVER)
 
     Equal merges run from left to right, so one across the border beats its equal on the right only.
     """
-    while tables.merges.get((left, right), _NEVER) >= until:
-        if max(left, right) < tables.n_symbols:
-            return True
-        if left > right:
-            until, left = left, tables.parts[left][1]
+    merges, parts = tables.merges, tables.parts
+    while merges.get((left, right), _NEVER) >= until:
+        if left > right and parts[left]:
+            until, left = left, parts[left][1]
+        elif parts[right]:
+            until, right = right + 1, parts[right][0]
         else:
-            until, right = right + 1, tables.parts[right][0]
+            return True
     return False
 
 
 def word_encoder(tables: MergeTables) -> Callable[[str], list[int]]:
     """From one word, spelt in the vocabulary's symbols, to its ids."""
     matches, ids, lengths, shorter = tables.automaton.iter, tables.ids, tables.lengths, tables.shorter
-    compatible = _Table(lambda pair: _stay_apart(tables, *pair))
+    checks = itertools.count(1)
+
+    def checked(left: int, right: int) -> bool:
+        if next(checks) % _MAX_TABLE_ENTRIES == 0:
+            compatible.clear()
+        return _stay_apart(tables, left, right)
+
+    # For each token, which tokens may stand before it. Anything may end a word.
+    compatible, anything = _Table(lambda right: _Table(partial(checked, right=right))), _Table(lambda left: True)
 
     def ids_of(word: str) -> list[int]:
         # Of the matches that end at one place, the automaton reports the longest first.
         longest = dict(reversed(list(matches(word[:-1] + chr(ord(word[-1]) + tables.word_end)))))
-        taken, end = [], len(word) - 1
+        taken, end, fits = [], len(word) - 1, anything
         token = longest[end]
         while True:
-            if not taken or compatible[token, taken[-1]]:
+            if fits[token]:
                 taken.append(token)
                 end -= lengths[token]
                 if end < 0:
                     return [ids[token] for token in reversed(taken)]
-                token = longest[end]
+                fits, token = compatible[token], longest[end]
             else:
                 while (token := shorter[token]) < 0:
                     token = taken.pop()
                     end += lengths[token]
+                    fits = compatible[taken[-1]] if taken else anything
 
     return ids_of
 
@@ -184,39 +197,50 @@ def word_encoder(tables: MergeTables) -> Callable[[str], list[int]]:
 def splitter_of(definition: dict) -> dict:
     """A tokenizer's JSON without its vocabulary, once it has shown that texts may be cut after their words."""
     splitter = definition | {"model": {"type": "BPE", "vocab": {}, "merges": []}}
-    words_of = _word_finder(splitter)
-    one_by_one = [word for chunk in _AFTER_WORD.split(_SPACING_PROBE) for word in words_of(chunk)]
-    if '"ByteLevel"' not in json.dumps(definition["pre_tokenizer"]) or one_by_one != words_of(_SPACING_PROBE):
-        raise ValueError("the tokenizer must work on bytes, and start a new word at white space")
+    if '"ByteLevel"' not in json.dumps(definition["pre_tokenizer"]) or not _cuts_after_words(splitter):
+        raise ValueError("the tokenizer must work on bytes, and end a word of letters at white space or punctuation")
     options = ("single_word", "lstrip", "rstrip", *["normalized"] * bool(definition["normalizer"]))
     for token in definition["added_tokens"]:
-        if any(map(token.get, options)) or _AFTER_WORD.search(token["content"]):
-            raise ValueError(f"the added token {token['content']!r} must be one word that is matched as it stands")
+        if any(map(token.get, options)) or not re.fullmatch(r"[^\w\s]\S*", token["content"]):
+            raise ValueError(f"the added token {token['content']!r} must be a marker that is matched as it stands")
     return splitter
 
 
-def _word_finder(splitter: dict) -> Callable[[str], list[str]]:
+def _cuts_after_words(splitter: dict) -> bool:
+    words_of, spelling = _word_finder(splitter)
+    chunks = _CHUNK.findall(_PROBE)
+    found = [[chunk.translate(spelling)] if _PLAIN_WORD.fullmatch(chunk) else words_of(chunk) for chunk in chunks]
+    return list(itertools.chain(*found)) == words_of(_PROBE)
+
+
+def _word_finder(splitter: dict) -> tuple[Callable[[str], list[str]], dict[int, str | None]]:
+    """From any text to its words in the vocabulary's symbols; and the symbols for each character of a plain word."""
     steps = Tokenizer.from_str(json.dumps(splitter | {"added_tokens": []}))
-    normalise = steps.normalizer.normalize_str if steps.normalizer else str
-    split = steps.pre_tokenizer.pre_tokenize_str if steps.pre_tokenizer else lambda text: [(text, None)]
-    return lambda text: [word for word, _ in split(normalise(text))]
+    normalise, split = steps.normalizer.normalize_str if steps.normalizer else str, steps.pre_tokenizer.pre_tokenize_str
+
+    def words_of(text: str) -> list[str]:
+        return [word for word, _ in split(normalise(text))]
+
+    return words_of, {ord(char): "".join(words_of(f"{char}a"))[:-1] or None for char in f" {_PLAIN_LETTERS}"}
 
 
 def text_encoder(tables: MergeTables, splitter: dict) -> Callable[[str], np.ndarray]:
-    """From a text to its ids. What stands between two spaces is split and encoded only when first met."""
-    words_of, word_ids = _word_finder(splitter), word_encoder(tables)
+    """From a text to its ids. A chunk is split and encoded only when first met."""
+    (words_of, spelling), word_ids = _word_finder(splitter), word_encoder(tables)
     special = {token["content"]: array("i", [token["id"]]).tobytes() for token in splitter["added_tokens"]}
     around_special = re.compile(f"({'|'.join(map(re.escape, sorted(special, key=len, reverse=True))) or '(?!)'})")
     words = _Table(lambda word: array("i", word_ids(word)).tobytes())
 
     def chunk_ids(chunk: str) -> bytes:
+        if _PLAIN_WORD.fullmatch(chunk):
+            return words[chunk.translate(spelling)]
         return b"".join([
             special.get(part) or b"".join(map(words.__getitem__, words_of(part)))
             for part in around_special.split(chunk)
         ])
 
     chunks = _Table(chunk_ids)
-    return lambda text: np.frombuffer(b"".join(map(chunks.__getitem__, _AFTER_WORD.split(text))), np.int32)
+    return lambda text: np.frombuffer(b"".join(map(chunks.__getitem__, _CHUNK.findall(text))), np.int32)
 
 
 class _Table(dict):
