@@ -84,7 +84,7 @@ def _by_lbfgs(folded: DataFrame, layout: VectorLayout, penalty: float) -> DataFr
             solver="l-bfgs",
             standardization=False,
             regParam=penalty * deviation / total,
-            tol=1e-11,
+            tol=1e-13,
             maxIter=_MAX_ITERATIONS,
         )
         fitted = learner.fit(folded.select(layout.vector(F.col("entries"), "features"), n, y))
@@ -126,7 +126,8 @@ def _by_joins(folded: DataFrame, layout: VectorLayout, penalty: float) -> DataFr
             return table.select("slot", "weight")
         step = error / curvature
         carried = max(1 - step * (2 * crossed - step * changed) / error, 0.0)
-        stepped = table.withColumns({"weight": F.col("weight") + step * direction, "residual": residual - step * change})
+        weight = F.col("weight") + step * direction
+        stepped = table.withColumns({"weight": weight, "residual": residual - step * change})
         state = replace(
             state, table=stepped.withColumn("direction", residual / diagonal + carried * direction).drop("change")
         )
