@@ -128,8 +128,8 @@ def train_speed(spark: SparkSession, args: Namespace) -> None:
 )
 def train_speed_wide(spark: SparkSession, args: Namespace) -> None:
     """Train and save a speed regression with a weight for every label, and print its report."""
-    trained = training.train_speed_wide(_history(spark, args), args.model, args.features, args.penalty, args.predictions)
-    _print(trained.model.report)
+    history = _history(spark, args)
+    _print(training.train_speed_wide(history, args.model, args.features, args.penalty, args.predictions).model.report)
 
 
 @_command(*_HISTORY, _ANY_FEATURES, _OUTPUT)

@@ -24,7 +24,15 @@ from roadpace.models.trees import Trees
 from roadpace.models.vectors import VectorLayout, numbers_among
 from roadpace.models.wide import fit_ridge
 from roadpace.operators.quality import describe
-from roadpace.operators.readings import complete_readings, congestion_flag, has, is_training, located_readings, with_split
+from roadpace.operators.readings import (
+    SCORABLE,
+    complete_readings,
+    congestion_flag,
+    has,
+    is_training,
+    located_readings,
+    with_split,
+)
 from roadpace.schemas import MEASURES
 from roadpace.sources.tables import save_snapshot
 
@@ -105,12 +113,13 @@ def train_speed_wide(
     """
     numbers = FeatureSet(tuple(numbers_among(features)))
     numbers.check_label(SPEED)
-    needed = dict.fromkeys(("row_id", "split", "event_time", "id", "type", "latitude", "longitude", SPEED, *numbers.names))
+    needed = dict.fromkeys(("row_id", "split", *SCORABLE, SPEED, *numbers.names))
     rows = workspace.spool(with_split(located_readings(history)).where(has(*numbers.names)).select(*needed))
     layout = VectorLayout.learn(rows.where(is_training()), features)
     dictionary, line = fit_ridge(rows.where(is_training()), layout, SPEED, penalty)
 
-    model, examples = Model(dictionary, layout.scaler, line, SPEED), Examples(dictionary.index(rows), numbers, dictionary)
+    examples = Examples(dictionary.index(rows), numbers, dictionary)
+    model = Model(dictionary, layout.scaler, line, SPEED)
     model = model.with_report(weights=layout.size, errors=_keyed(regression_errors(model.predict(examples.rows))))
     return _saved(model, examples, model_path, predictions_path)
 

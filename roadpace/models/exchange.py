@@ -55,7 +55,7 @@ def import_model(
     label, reads, intercept, weights = _linear_form(spark, predictor)
     features.check_label(label)
     if not len(weights) == len(scaling.std) == len(features.names):
-        raise ValueError(f"{len(features.names)} features cannot feed {len(scaling.std)} scales and {len(weights)} weights")
+        raise ValueError(f"{len(features.names)} features, but {len(scaling.std)} scales and {len(weights)} weights")
 
     scaled = reads != scaling.getInputCol()
     mean = scaling.mean.toArray()

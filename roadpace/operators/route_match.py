@@ -106,13 +106,13 @@ def _with_fix_before(located: DataFrame, network: DataFrame, block_seconds: int)
             period_number("event_time", block_seconds).alias("block"),
         )
     )
-    candidates = nearest_points(readings.select(*_POSITION).distinct(), network)
+    candidates = workspace.spool(nearest_points(readings.select(*_POSITION).distinct(), network))
     fix = F.when(F.col("points").isNotNull(), F.struct("time", *_POSITION, "points")).alias("fix")
-    fixes = workspace.spool(readings.join(workspace.spool(candidates), _POSITION, "left").select(*readings.columns, fix))
+    fixes = workspace.spool(readings.join(candidates, _POSITION, "left").select(*readings.columns, fix))
     carried = with_running_max(fixes, ["id"], "time", {"trip": "departure", "before": "fix"})
     trip = F.coalesce("departure", "trip")
-    before = F.when(F.col("before.time") >= trip, F.col("before"))
-    return carried.where(F.col("fix").isNotNull()).select("id", trip.alias("trip"), "block", "fix", before.alias("before"))
+    before = F.when(F.col("before.time") >= trip, F.col("before")).alias("before")
+    return carried.where(F.col("fix").isNotNull()).select("id", trip.alias("trip"), "block", "fix", before)
 
 
 def _priced(fixes: DataFrame, network: DataFrame) -> DataFrame:

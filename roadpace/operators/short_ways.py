@@ -48,20 +48,23 @@ def short_ways(network: DataFrame, sources: DataFrame, limit_metres: float, squa
     pending = workspace.spool(homes.join(sources, "junction", "left_semi").toDF("source", "task"))
     loaded, finished = with_neighbours(pending.withColumn("square", F.col("task"))).distinct(), []
     while True:
-        tasks = pending.groupBy("task").cogroup(roads.join(workspace.spool(loaded), "square").groupBy("task"))
+        loaded = workspace.spool(loaded)
+        tasks = pending.groupBy("task").cogroup(roads.join(loaded, "square").groupBy("task"))
         ways = workspace.spool(tasks.applyInArrow(search, _WAYS))
         finished.append(ways.where(F.col("metres").isNotNull()).drop("task"))
         stuck = ways.where(F.col("metres").isNull())
         if stuck.isEmpty():
             return reduce(DataFrame.union, finished)
         pending = stuck.select("source", "task").distinct()
-        loaded = loaded.join(pending, "task", "left_semi").union(with_neighbours(stuck.join(homes, "junction"))).distinct()
+        further = with_neighbours(stuck.join(homes, "junction"))
+        loaded = loaded.join(pending, "task", "left_semi").union(further).distinct()
 
 
 def _search(sources: list[int], roads: pa.Table, limit: float) -> list[tuple]:
     """Dijkstra from each source. One that meets junctions without roads gives only those, without a distance."""
     neighbours, found = defaultdict(list), []
-    for junction, *road in zip(*(roads[name].to_pylist() for name in ("junction", "neighbour", "segment_id", "length"))):
+    columns = (roads[name].to_pylist() for name in ("junction", "neighbour", "segment_id", "length"))
+    for junction, *road in zip(*columns):
         neighbours[junction].append(road)
     for source in sources:
         queue, settled = [(0.0, source, ())], {}

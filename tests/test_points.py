@@ -140,7 +140,9 @@ def test_a_refused_line_fails_a_delivery_that_cannot_keep_it(spark, tmp_path):
         deliver(lines, ChoosyReceiver(FolderReceiver(str(tmp_path)), b"7"))
 
 
-@pytest.mark.parametrize(("status", "blames_lines"), [(400, True), (413, True), (422, True), (401, False), (404, False)])
+@pytest.mark.parametrize(
+    ("status", "blames_lines"), [(400, True), (413, True), (422, True), (401, False), (404, False)]
+)
 def test_only_answers_that_blame_the_lines_are_refusals(status, blames_lines):
     error = urllib.error.HTTPError("url", status, "", {}, io.BytesIO(b"field type conflict"))
     with patch("urllib.request.urlopen", side_effect=error), pytest.raises(DeliveryError) as raised:
