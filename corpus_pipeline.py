@@ -90,7 +90,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def write_sequences(pieces: DataFrame, path: str) -> None:
     """Write one row per sequence of `run`, with all its ids, into a new folder whose files are in training order."""
-    packing.sequences_of(pieces.repartitionByRange("sequence_id")).sortWithinPartitions("sequence_id").write.parquet(path)
+    sequences = packing.sequences_of(pieces.repartitionByRange("sequence_id"))
+    sequences.sortWithinPartitions("sequence_id").write.parquet(path)
 
 
 if __name__ == "__main__":
