@@ -99,7 +99,8 @@ def test_the_plan_equals_a_plain_computation_on_random_sources(spark):
         for doc_id in [*positions] * 3:
             size = len(rows[doc_id][2]) // 2
             if taken + size / 2 < target:
-                positions[doc_id].append(np.interp((taken + size / 2) / target, demands[name] / demands[name][-1], moments))
+                demanded = (taken + size / 2) / target * demands[name][-1]
+                positions[doc_id].append(np.interp(demanded, demands[name], moments))
             taken += size
         for doc_id, expected in positions.items():
             assert planned[doc_id].target == pytest.approx(target)

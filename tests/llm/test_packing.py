@@ -102,7 +102,8 @@ def test_every_choice_equals_trying_all_sequences(rule):
             rooms = (64 - sum(held), 4 - len(held), 1024 - sum(one**2 for one in held))
             terms = [(room - need) ** 2 if rule == "norm" else -room * need for room, need in zip(rooms, demands)]
             if all(room >= need for room, need in zip(rooms, demands)):
-                options.append((sum(w * term / full**2 for w, term, full in zip(limits.weights, terms, capacities)), number))
+                misfit = sum(weight * term / full**2 for weight, term, full in zip(limits.weights, terms, capacities))
+                options.append((misfit, number))
         number = min(options)[1] if options else len(sequences)
         sequences += [[]] * (not options)
         expected.append((number, sum(sequences[number])))

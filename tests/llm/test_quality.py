@@ -67,8 +67,8 @@ def by_language(references):
 
 def class_shares(text: str) -> list[float]:
     def kind(char: str) -> int:
-        tests = (char.islower() or char.isspace(), char.isupper(), char.isdigit(), char in "#*$%&|<>", char in ".,", True)
-        return tests.index(True)
+        tests = (char.islower() or char.isspace(), char.isupper(), char.isdigit(), char in "#*$%&|<>", char in ".,")
+        return (*tests, True).index(True)
 
     kinds = Counter(map(kind, text))
     return [kinds[number] / len(text) for number in range(6)]
@@ -152,7 +152,8 @@ def test_a_text_without_a_known_label_may_be_in_any_language_but_a_labelled_one_
 
 def test_without_references_only_the_base_rules_judge(spark, documents):
     nothing = quality.learn_references(frame(spark, [], DOCUMENTS))
-    assert all(row.kept != row.base_failed for row in quality.assess(documents.where("doc_id < 208"), nothing).collect())
+    judged = quality.assess(documents.where("doc_id < 208"), nothing).collect()
+    assert all(row.kept != row.base_failed for row in judged)
 
 
 def test_judging_needs_no_python_and_no_shuffle(documents, references):

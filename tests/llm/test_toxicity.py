@@ -91,7 +91,7 @@ def test_logits_equal_a_plain_pass_over_one_window_at_a_time():
     def readouts(window: list[int], direction: int) -> np.ndarray:
         state, found = np.zeros(3), []
         for word in window:
-            given = (weights["input"][direction] @ inputs[:, word] + weights["gate_bias"][direction, :, 0]).reshape(3, 3)
+            given = (weights["input"] @ inputs[:, [word]] + weights["gate_bias"])[direction].reshape(3, 3)
             recalled = (weights["state"][direction] @ state).reshape(3, 3)
             reset, update = 1 / (1 + np.exp(-given[:2] - recalled[:2]))
             state = (1 - update) * state + update * np.tanh(given[2] + reset * recalled[2])
@@ -104,7 +104,8 @@ def test_logits_equal_a_plain_pass_over_one_window_at_a_time():
             padded = [*text[start : start + 5], 0, 0, 0, 0][:5]
             windows.append((readouts(padded, 0) + readouts(padded[::-1], 1)[::-1])[: len(text) - start])
         stretches = [np.concatenate(windows[first : first + 2]) for first in range(max(len(windows) - 1, 1))]
-        return max(np.average(4 * each[:, 1], weights=np.exp(0.3 * each[:, 0])) for each in stretches) + weights["bias"][0]
+        pooled = [np.average(4 * each[:, 1], weights=np.exp(0.3 * each[:, 0])) for each in stretches]
+        return max(pooled) + weights["bias"][0]
 
     found = recurrent.logits(weights, inputs, np.cumsum([0, *map(len, texts)]), np.concatenate(texts), shape)
     assert found.tolist() == pytest.approx([logit(text) for text in texts])
