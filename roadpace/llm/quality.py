@@ -88,6 +88,7 @@ def learn_references(documents: DataFrame, common_words: int = 24, prior_texts:
     pool = _constant(pooled)
     plausible = F.greatest(1 - (_distance(F.col("classes"), pool["classes"]) / _IMPLAUSIBLE) ** 2, F.lit(0.0))
     by_rank = F.transform(pool["shares"], lambda _, rank: F.get("top", rank))
+    word_shares = F.transform(by_rank, lambda entry: F.coalesce(entry["count"] / F.col("n_words"), F.lit(0.0)))
 
     def blended(shares: Column, name: str) -> Column:
         return F.zip_with(shares, pool[name], lambda p, q: F.col("say") * p + (1 - F.col("say")) * q).alias(name)
@@ -95,7 +96,7 @@ def learn_references(documents: DataFrame, common_words: int = 24, prior_texts:
     reference = F.struct(
         blended(F.col("classes"), "classes"),
         F.transform(by_rank, lambda entry: F.array_compact(F.array(entry["word"]))).alias("ranked"),
-        blended(F.transform(by_rank, lambda entry: F.coalesce(entry["count"] / F.col("n_words"), F.lit(0.0))), "shares"),
+        blended(word_shares, "shares"),
     )
     weighed = own.withColumn("say", plausible * F.col("texts") / (F.col("texts") + prior_texts))
     table = weighed.select("lang", "texts", reference.alias("reference"))
@@ -114,7 +115,9 @@ def _item_counts(documents: DataFrame) -> DataFrame:
     )
     item = F.col("item")
     is_step, parts = item.startswith(" "), F.split(item, " ")
-    items = texts.select("lang", F.explode(F.concat(steps, words_of(F.col("text")))).alias("item"))
+    # Exploding a finished column keeps it in generated code, and only an outer explode does not compute it twice.
+    listed = texts.select("lang", F.concat(steps, words_of(F.col("text"))).alias("items"))
+    items = listed.select("lang", F.explode_outer("items").alias("item"))
     kept = F.when(is_step | (F.length(item) <= _MAX_COMMON_WORD_CHARS), item)
     return items.groupBy("lang", kept.alias("item")).count().select(
         "lang",
