@@ -4,11 +4,12 @@
    words' 64-bit hashes. Above order 1 only counts of two or more are kept, as no other can change a score.
 2. Every part of a known n-gram is known too. So a word's log score is that of backing off all the way, plus a
    gain for each known n-gram that it ends. Joining each table with the one below gives those gains.
-3. The exploded n-grams are joined to the gains, which are summed per document. The few commonest are broadcast,
-   and all others meet their table in hash partitions, so no task gets all occurrences of a frequent n-gram.
+3. The exploded n-grams are joined to the gains by their 64-bit hash, and those are summed per document. The few
+   commonest are broadcast, and all others meet their table in hash partitions, so no task gets all occurrences of
+   a frequent n-gram.
 
-The tables grow with the corpus and never leave the executors. To bound the disk, each order is worked through in
-hash ranges, and a range's shuffle files are freed before the next begins.
+The tables grow with the corpus and never leave the executors. To bound the disk, each order is counted and joined
+in hash ranges, and every step's shuffle files are freed before the next begins.
 """
 
 import math
@@ -24,7 +25,12 @@ from roadpace import workspace
 from roadpace.llm.arrays import text_slices
 from roadpace.llm.words import hash_words, split_words
 
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Defaults for the steps here, unless the session has settings of its own.
+_SPARING_DISK = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
+    "parquet.dictionary.page.size": str(2**24),
+}
 _SLICE_BYTES = 2**20
 _ROW_BYTES = 64
 
@@ -60,13 +66,15 @@ def score_documents(
     words = counts.where(F.col("n") == 1)
     unseen, gain = -math.log10(_total(words) + 1 - own), F.log10(F.col("count") + 1 - own)
 
-    tables = [words.select("w1", "count", gain.alias("gain"), (unseen + gain).alias("score"))]
+    table = _keyed(words.withColumns({"gain": gain, "score": unseen + gain}), 1)
+    sums = [_gains_by_text(texts, table, 1, block_bytes)]
     for n in range(2, order + 1):
-        tables.append(_stored(_with_gains(counts.where(F.col("n") == n), tables[-1], n, alpha, own)))
-    sums = [_gains_by_text(texts, n_words, table, n, block_bytes) for n, table in enumerate(tables, 1)]
+        table = _keyed(_with_gains(counts.where(F.col("n") == n), table, n, alpha, own), n)
+        table = _stored(table if n < order else table.select("key", "count", "gain"))
+        sums.append(_gains_by_text(texts, table, n, block_bytes))
     gained = reduce(DataFrame.union, sums).groupBy("row").agg(*[F.sum(name).alias(name) for name in ("gain", "known")])
 
-    length = F.col("n_words")
+    length = F.col("n_words").cast("long")
     contexts = sum((F.greatest(length - n, F.lit(0)) for n in range(1, order)), F.lit(0))
     score = length * unseen + contexts * math.log10(alpha) + F.zeroifnull("gain") * _GAIN_UNIT
     return texts.join(gained, "row", "left").select(
@@ -90,9 +98,7 @@ def _as_words(documents: DataFrame) -> tuple[DataFrame, int]:
         ])
 
     words = documents.select(F.col("doc_id").cast("long"), hashed(F.col("text").cast("string")).alias("words"))
-    texts = workspace.spool(
-        words.withColumns({"row": F.monotonically_increasing_id(), "n_words": F.size("words").cast("long")})
-    )
+    texts = _stored(words.withColumns({"row": F.monotonically_increasing_id(), "n_words": F.size("words")}))
     return texts, texts.agg(F.sum("n_words")).first()[0] or 0
 
 
@@ -106,18 +112,15 @@ def _exploded(texts: DataFrame, n: int) -> DataFrame:
     return texts.select("row", F.inline(F.arrays_zip(*shifted)))
 
 
-def _hash_ranges(n_words: int, n: int, block_bytes: int) -> list[Column]:
-    """Conditions that cut the n-grams into parts of about the size of the words themselves."""
-    count = n if 8 * n_words > block_bytes else 1
-    return [F.pmod(F.xxhash64(*_key(n)), F.lit(count)) == part for part in range(count)]
-
-
 def _counted(texts: DataFrame, n_words: int, order: int, block_bytes: int) -> DataFrame:
+    """With n ranges for order n, each is of about the size of the words themselves."""
     parts = []
     for n in range(1, order + 1):
-        for in_range in _hash_ranges(n_words, n, block_bytes):
-            counts = _exploded(texts, n).where(in_range).groupBy(*_key(n)).count()
-            parts.append(_stored(counts.where(F.col("count") >= min(n, 2))).withColumn("n", F.lit(n)))
+        n_ranges = n if 8 * n_words > block_bytes else 1
+        for part in range(n_ranges):
+            in_range = _exploded(texts, n).where(F.pmod(F.xxhash64(*_key(n)), F.lit(n_ranges)) == part)
+            counts = in_range.groupBy(*_key(n)).count().where(F.col("count") >= min(n, 2))
+            parts.append(_stored(counts).withColumn("n", F.lit(n)))
     table = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts)
     return table.select("n", *_key(order), "count")
 
@@ -137,34 +140,40 @@ def _total(counts: DataFrame) -> int:
     return counts.agg(F.sum("count")).first()[0] or 1
 
 
-def _gains_by_text(texts: DataFrame, n_words: int, table: DataFrame, n: int, block_bytes: int) -> DataFrame:
+def _keyed(table: DataFrame, n: int) -> DataFrame:
+    return table.withColumns({"key": F.xxhash64(*_key(n)), "gain": F.rint(F.col("gain") / _GAIN_UNIT).cast("long")})
+
+
+def _gains_by_text(texts: DataFrame, table: DataFrame, n: int, block_bytes: int) -> DataFrame:
     """Partial sums per `row` of the `gain` of its n-grams, and of how many were `known` with a context."""
 
     def summed(matched: DataFrame) -> DataFrame:
         return matched.groupBy("row").agg(F.sum("gain").alias("gain"), F.count_if(F.lit(n > 1)).alias("known"))
 
-    key, ngrams, rows_per_block = _key(n), _exploded(texts, n), block_bytes // _ROW_BYTES
-    gains = table.withColumn("gain", F.round(F.col("gain") / _GAIN_UNIT).cast("long"))
+    ngrams = _exploded(texts, n).select("row", F.xxhash64(*_key(n)).alias("key"))
     # Fewer than `rows_per_block` n-grams can each have more than this share of all occurrences.
-    frequent = F.col("count") > _total(table) / rows_per_block
-    sums = [summed(ngrams.join(F.broadcast(gains.where(frequent).select(*key, "gain")), key))]
+    rows_per_block = block_bytes // _ROW_BYTES
+    is_frequent = F.col("count") > _total(table) / rows_per_block
+    frequent, others = (table.where(side).select("key", "gain") for side in (is_frequent, ~is_frequent))
+    sums = summed(ngrams.join(F.broadcast(frequent), "key"))
 
-    others = gains.where(~frequent).select(*key, "gain")
     if n_others := others.count():
         n_partitions = max(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), n_others // rows_per_block)
-        for in_range in _hash_ranges(n_words, n, block_bytes):
-            rare = ngrams.where(in_range).join(F.broadcast(table.where(frequent).select(*key)), key, "left_anti")
-            asked, known = (side.repartition(n_partitions, *key) for side in (rare, others.where(in_range)))
-            sums.append(_stored(summed(asked.join(known.hint("shuffle_hash"), key))))
-    return reduce(DataFrame.union, sums)
+        rare = ngrams.join(F.broadcast(frequent), "key", "left_anti")
+        for in_range in [F.col("key") < 0, F.col("key") >= 0] if n > 1 else [F.lit(True)]:
+            asked, known = (side.where(in_range).repartition(n_partitions, "key") for side in (rare, others))
+            sums = sums.union(_stored(summed(asked.join(known.hint("shuffle_hash"), "key"))))
+    return sums
 
 
 def _stored(rows: DataFrame) -> DataFrame:
-    """Spool the rows, and have Spark free their shuffle files at once instead of at some later collection."""
+    """Spool the rows tightly, and have Spark free their shuffle files at once instead of at some later collection."""
     settings = rows.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLES)
-    settings.set(_FREE_SHUFFLES, "true")
+    unset = [name for name in _SPARING_DISK if settings.get(name, None) is None]
+    for name in unset:
+        settings.set(name, _SPARING_DISK[name])
     try:
         return workspace.spool(rows)
     finally:
-        settings.set(_FREE_SHUFFLES, before)
+        for name in unset:
+            settings.unset(name)
