@@ -151,9 +151,15 @@ def import_model(spark: SparkSession, args: Namespace) -> None:
     exchange.import_model(spark, args.indexer, args.scaler, args.regression, features).save(args.model)
 
 
+@_command(_required("--pipeline", "folder of a PipelineModel that MLlib saved"), _MODEL)
+def import_pipeline(spark: SparkSession, args: Namespace) -> None:
+    """Make a whole pipeline in Spark's stock format the current model; it names its features itself."""
+    exchange.import_pipeline(spark, args.pipeline).save(args.model)
+
+
 @_command(_MODEL, _required("--export", "folder for the PipelineModel; an earlier export there is replaced"))
 def export_model(spark: SparkSession, args: Namespace) -> None:
-    """Hand the saved speed model over as a PipelineModel of stock stages."""
+    """Hand the saved model of speed or congestion over as a PipelineModel of stock stages."""
     exchange.export_model(Model.load(spark, args.model), args.export)
 
 

@@ -1,44 +1,36 @@
 """Bring models along from Spark's stock saved format, and hand models trained here back in it.
 
-An import reads the indexer's labels as a table, so they never pass through the driver. An export is a
+An import reads the indexers' labels as a table, so they never pass through the driver. An export is a
 `PipelineModel` of stock stages only, which any Spark program loads and applies without this library.
 """
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Sequence
+from functools import reduce
 
 import numpy as np
-from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegressionModel, NaiveBayesModel
-from pyspark.ml.common import callJavaFunc
-from pyspark.ml.feature import SQLTransformer, StandardScalerModel, StringIndexerModel, VectorAssembler
-from pyspark.ml.linalg import Vectors
+from pyspark.ml.feature import SQLTransformer, StandardScalerModel, VectorAssembler
 from pyspark.ml.regression import LinearRegressionModel
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpace import workspace
 from roadpace.functions.times import second_of_label
 from roadpace.models.classifiers import LogisticRegression
-from roadpace.models.dictionary import Dictionary, index_name
+from roadpace.models.dictionary import TABLE_SCHEMA, Dictionary, index_name
 from roadpace.models.features import CONGESTED, PER_SECOND, SPEED, FeatureSet
 from roadpace.models.model import Model
 from roadpace.models.regression import LinearRegression
 from roadpace.models.scaler import Scaler
-from roadpace.models.trees import Trees
-from roadpace.operators.lookup import BROADCAST_LIMIT_SETTING, Size, measure
-from roadpace.operators.readings import SCORABLE
+from roadpace.models.stock_stages import as_pipeline, label_column, preparation
+from roadpace.operators.lookup import Size, measure
 from roadpace.sources import files
 
-_SECOND_LABEL = "event_second"
-
-# The derived inputs of an exported model, in UTC whatever the time zone of the session that applies it.
-_UTC_CLOCK = "timestampadd(SECOND, unix_seconds(event_time), TIMESTAMP_NTZ '1970-01-01 00:00:00')"
-_DERIVED = {
-    "hour": f"hour({_UTC_CLOCK}) AS hour",
-    "timestamp_num": rf"regexp_replace(string({_UTC_CLOCK}), r'^(.+?)-(\d\d-\d\d) ', '$2-$1 ') AS {_SECOND_LABEL}",
-}
+_IMPORTABLE_STEPS = ("StringIndexerModel", "VectorAssembler", "StandardScalerModel", "SQLTransformer")
 
 
 def import_model(
@@ -51,30 +43,65 @@ def import_model(
     of congestion. The folders do not name the vector's slots, so `features` does. Nor do they say what the model
     was trained on: it counts as fitted on no rows, and each label as seen once.
     """
-    scaling = StandardScalerModel.load(scaler)
+    return _imported(spark, [indexer], scaler, predictor, features)
+
+
+def import_pipeline(spark: SparkSession, path: str) -> Model:
+    """Like `import_model`, for one saved `PipelineModel`, whose assembler says which features it takes.
+
+    Before its predictor it may have any number of indexers, one assembler, and at most one standard scaler of
+    the assembled vector. Any other stage could change the features unseen, so it is refused, except for the
+    preparation with which an export begins.
+    """
+    *steps, predictor = _stage_folders(spark, path)
+    folders = defaultdict(list)
+    for folder in steps:
+        folders[_kind(spark, folder)].append(folder)
+    indexers, assemblers, scalers, statements = (folders.pop(kind, []) for kind in _IMPORTABLE_STEPS)
+    if folders:
+        raise ValueError(f"the stages {sorted(folders)} of {path} cannot be imported")
+    if len(assemblers) != 1 or len(scalers) > 1:
+        raise ValueError(f"{path} must have one assembler and at most one scaler")
+
+    assembler, scaler = VectorAssembler.load(assemblers[0]), next(iter(scalers), None)
+    if scaler and StandardScalerModel.load(scaler).getInputCol() != assembler.getOutputCol():
+        raise ValueError(f"the scaler of {path} does not read the assembled vector")
+    indices = {output: index_name(field) for folder in indexers for field, output in _indexed_fields(spark, folder)}
+    features = FeatureSet(tuple(indices.get(name, name) for name in assembler.getInputCols()))
+    known = preparation(features.names, features.categories).getStatement()
+    if any(SQLTransformer.load(folder).getStatement() != known for folder in statements):
+        raise ValueError(f"{path} runs SQL of its own, which cannot be imported")
+    return _imported(spark, indexers, scaler, predictor, features)
+
+
+def _imported(
+    spark: SparkSession, indexers: Sequence[str], scaler: str | None, predictor: str, features: FeatureSet
+) -> Model:
     label, reads, intercept, weights = _linear_form(spark, predictor)
     features.check_label(label)
-    if not len(weights) == len(scaling.std) == len(features.names):
-        raise ValueError(f"{len(features.names)} features, but {len(scaling.std)} scales and {len(weights)} weights")
-
-    scaled = reads != scaling.getInputCol()
-    mean = scaling.mean.toArray()
-    stddev = scaling.std.toArray() if scaled and scaling.getWithStd() else np.ones(len(weights))
-    if scaled and scaling.getWithMean():
-        intercept -= weights @ np.divide(mean, stddev, out=np.zeros(len(mean)), where=stddev > 0)
+    scaling = StandardScalerModel.load(scaler) if scaler else None
+    mean, stddev = scaling.mean.toArray() if scaling else np.zeros(len(weights)), np.ones(len(weights))
+    if not len(weights) == len(mean) == len(features.names):
+        raise ValueError(f"{len(features.names)} features, but {len(mean)} scales and {len(weights)} weights")
+
+    if scaling and reads != scaling.getInputCol():
+        if scaling.getWithStd():
+            stddev = scaling.std.toArray()
+        if scaling.getWithMean():
+            intercept -= weights @ np.divide(mean, stddev, out=np.zeros(len(mean)), where=stddev > 0)
     formula = LinearRegression if label == SPEED else LogisticRegression
     return Model(
-        _imported_dictionary(spark, indexer, features.categories),
+        _imported_dictionary(spark, indexers, features.categories),
         Scaler(list(features.names), 0, mean.tolist(), stddev.tolist(), minimum=[], maximum=[]),
         formula(float(intercept), weights.tolist()),
         label,
-        {"imported_from": [indexer, scaler, predictor]},
+        {"imported_from": list(filter(None, [*indexers, scaler, predictor]))},
     )
 
 
 def _linear_form(spark: SparkSession, path: str) -> tuple[str, str, float, np.ndarray]:
     """The label, the vector column that is read, and the intercept and weights of the speed or the log-odds."""
-    match _metadata(spark, path)["class"].rpartition(".")[2]:
+    match _kind(spark, path):
         case "LinearRegressionModel":
             line = LinearRegressionModel.load(path)
             return SPEED, line.getFeaturesCol(), line.intercept, line.coefficients.toArray()
@@ -87,15 +114,19 @@ def _linear_form(spark: SparkSession, path: str) -> tuple[str, str, float, np.nd
             raise ValueError(f"the {other} at {path} is of a kind that cannot be imported")
 
 
-def _imported_dictionary(spark: SparkSession, path: str, fields: list[str]) -> Dictionary:
-    settings = _metadata(spark, path)["paramMap"]
-    columns = settings.get("inputCols") or [settings.get("inputCol")]
-    if missing := set(fields) - set(columns):
-        raise ValueError(f"the indexer at {path} has no labels for {sorted(missing)}")
-    lists = spark.read.parquet(f"{path}/data").select(F.posexplode("labelsArray").alias("at", "labels"))
-    entries = lists.select(
-        F.lit(columns)[F.col("at")].alias("field"), F.posexplode("labels").alias("label_index", "label")
-    )
+def _imported_dictionary(spark: SparkSession, indexers: Sequence[str], fields: list[str]) -> Dictionary:
+    if not fields:
+        return Dictionary(workspace.small_frame(spark, [], TABLE_SCHEMA), {})
+    indexed = {path: [field for field, _ in _indexed_fields(spark, path)] for path in indexers}
+    if unclear := [field for field in fields if sum(own.count(field) for own in indexed.values()) != 1]:
+        raise ValueError(f"the indexers at {list(indexers)} need exactly one list of labels for each of {unclear}")
+
+    def entries_of(path: str) -> DataFrame:
+        lists = spark.read.parquet(f"{path}/data").select(F.posexplode("labelsArray").alias("at", "labels"))
+        field = F.lit(indexed[path])[F.col("at")]
+        return lists.select(field.alias("field"), F.posexplode("labels").alias("label_index", "label"))
+
+    entries = reduce(DataFrame.union, map(entries_of, indexers))
     table = workspace.spool(
         entries.where(F.col("field").isin(fields)).hint("rebalance").select(
             "field",
@@ -109,48 +140,19 @@ def _imported_dictionary(spark: SparkSession, path: str, fields: list[str]) -> D
     return Dictionary(table, {field: sizes.get(field, Size()) for field in fields})
 
 
-def as_pipeline(model: Model) -> PipelineModel:
-    """The speed regression or forest as stock stages, which add `prediction` to the scorable typed readings.
+def _indexed_fields(spark: SparkSession, indexer: str) -> list[tuple[str, str | None]]:
+    """Each field that a saved indexer has labels for, in their order, with the column that gets its index."""
+    settings = _metadata(spark, indexer)["paramMap"]
+    inputs, outputs = (settings.get(f"{side}Cols") or [settings.get(f"{side}Col")] for side in ("input", "output"))
+    return [("timestamp" if name == label_column("timestamp") else name, index) for name, index in zip(inputs, outputs)]
 
-    A stock indexer holds all its labels in one process, so dictionaries beyond the broadcast limit are refused.
-    """
-    if model.label != SPEED or not isinstance(model.predictor, LinearRegression | Trees):
-        raise ValueError("only the elastic-net regression and the forest of speed can be exported")
-    names = model.scaler.features
-    selected = ", ".join(["*", *(_DERIVED[name] for name in names if name in _DERIVED)])
-    scorable = " AND ".join(f"{name} IS NOT NULL" for name in SCORABLE)
-    preparation = SQLTransformer(statement=f"SELECT {selected} FROM __THIS__ WHERE {scorable}")
-    stages = [preparation, *_stock_indexers(model.dictionary)]
-    if isinstance(model.predictor, Trees):
-        return PipelineModel(stages + model.predictor.pipeline.stages)
-    assembler = VectorAssembler(inputCols=names, outputCol="features", handleInvalid="skip")
-    return PipelineModel([*stages, assembler, *_stock_regression(model)])
-
-
-def _stock_indexers(dictionary: Dictionary) -> Iterator[Transformer]:
-    """One for each field, since an indexer made from several lists pads them all to the longest."""
-    for field, size in dictionary.sizes.items():
-        if not size.fits_one_task(dictionary.table.sparkSession):
-            raise ValueError(f"the labels of {field} exceed {BROADCAST_LIMIT_SETTING}, too many for a stock indexer")
-        entries = dictionary.table.where(F.col("field") == field).select("label_index", "label").toArrow()
-        labels = entries.sort_by("label_index")["label"].to_pylist()
-        column = _SECOND_LABEL if field == "timestamp" else field
-        yield StringIndexerModel.from_labels(labels, column, index_name(field), handleInvalid="keep")
-
-
-def _stock_regression(model: Model) -> list[Transformer]:
-    """MLlib's Python API makes these two only by fitting, so their JVM classes get the fitted values directly."""
-    spark, scaler, line = model.dictionary.table.sparkSession, model.scaler, model.predictor
-    stock, tag = spark._jvm.org.apache.spark.ml, uuid.uuid4().hex[:12]
-    deviations, means, weights = map(Vectors.dense, (scaler.stddev, scaler.mean, line.weights))
-    scaling = callJavaFunc(spark.sparkContext, stock.feature.StandardScalerModel, f"scaler_{tag}", deviations, means)
-    regression = callJavaFunc(
-        spark.sparkContext, stock.regression.LinearRegressionModel, f"regression_{tag}", weights, line.intercept
-    )
-    return [
-        StandardScalerModel(scaling).setInputCol("features").setOutputCol("scaled_features"),
-        LinearRegressionModel(regression).setFeaturesCol("scaled_features"),
-    ]
+
+def _stage_folders(spark: SparkSession, path: str) -> list[str]:
+    """A saved pipeline's stages in order. Loading the pipeline itself would bring all labels to the driver."""
+    if _kind(spark, path) != PipelineModel.__name__ or not (uids := _metadata(spark, path)["paramMap"]["stageUids"]):
+        raise ValueError(f"{path} holds no fitted pipeline")
+    digits = len(str(len(uids)))
+    return [f"{path}/stages/{at:0{digits}}_{uid}" for at, uid in enumerate(uids)]
 
 
 def export_model(model: Model, path: str) -> None:
@@ -161,7 +163,7 @@ def export_model(model: Model, path: str) -> None:
     """
     spark, pipeline = model.dictionary.table.sparkSession, as_pipeline(model)
     listings = files.list_names(spark, f"{path}/metadata")
-    if listings and not _metadata(spark, path)["class"].endswith(PipelineModel.__name__):
+    if listings and _kind(spark, path) != PipelineModel.__name__:
         raise ValueError(f"{path} holds something other than a pipeline; give the export a path of its own")
 
     draft = f"{path}/draft-{uuid.uuid4().hex}"
@@ -174,5 +176,9 @@ def export_model(model: Model, path: str) -> None:
     files.remove(spark, draft)
 
 
+def _kind(spark: SparkSession, path: str) -> str:
+    return _metadata(spark, path)["class"].rpartition(".")[2]
+
+
 def _metadata(spark: SparkSession, path: str) -> dict:
     return json.loads(spark.read.text(f"{path}/metadata").first()[0])

@@ -1,14 +1,19 @@
 """Training, inspecting and comparing the classifiers of congestion."""
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadpace import workspace
 from roadpace.jobs.training import Training, train_congestion
-from roadpace.models import experiments
-from roadpace.models.features import PER_SECOND, Examples
+from roadpace.models import exchange, experiments
+from roadpace.models.features import HOURLY, PER_SECOND, Examples
 from roadpace.models.model import Model, fit_classifier
+from roadpace.operators.messages import message_readings
 from roadpace.operators.readings import parse_readings
-from roadpace.plans.dataset import empty_without_model, observations, saved_model
+from roadpace.plans.dataset import empty_without_model, observations, saved_model, stream_through
+from roadpace.schemas import MESSAGE_KEY
 
 _DECISIONS = "row_id long, congested int, probability double, prediction int"
 _PARAMETERS = "congested int, feature string, class_rows long, log_prior double, log_theta double"
@@ -76,6 +81,21 @@ def congestion_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.score(parse_readings(history)).select("row_id", "probability", "prediction")
 
 
+@empty_without_model("topic_partition long, topic_offset long, probability double, prediction int")
+def congestion_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hand the Gaussian classifier over in Spark's stock format, and classify the stream with stock stages alone."""
+    export = workspace.new_folder(spark, "export")
+    exchange.export_model(Model.load(spark, saved_model(spark, data_dir, HOURLY, "gaussian")), export)
+    pipeline = PipelineModel.load(export)
+
+    def classified(messages: DataFrame) -> DataFrame:
+        return pipeline.transform(message_readings(messages)).select(
+            *MESSAGE_KEY, vector_to_array("probability")[1].alias("probability"), F.col("prediction").cast("int")
+        )
+
+    return stream_through(spark, data_dir, classified)
+
+
 @empty_without_model("model string, true_pos long, false_pos long, false_neg long, true_neg long, accuracy double")
 def classification_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both naive Bayes models against guessing the commoner class, as accuracy alone can flatter."""

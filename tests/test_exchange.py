@@ -5,17 +5,18 @@ from pathlib import Path
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import Normalizer, SQLTransformer, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
 from roadpace import cli, workspace
 from roadpace.functions.times import second_label, second_of_label
+from roadpace.jobs.training import train_speed_wide
 from roadpace.models import exchange
 from roadpace.models.dictionary import FIELDS, index_name
 from roadpace.models.features import CONGESTED, HOURLY, PER_SECOND, PLACE_TIME_TYPE, SPEED, Examples, FeatureSet
-from roadpace.models.model import fit_regression, fit_speed_forest
+from roadpace.models.model import CLASSIFIERS, Model, fit_classifier, fit_regression, fit_speed_forest
 from roadpace.models.regression import Penalty
 from roadpace.operators.lookup import BROADCAST_LIMIT_SETTING
 from roadpace.operators.messages import message_readings
@@ -110,6 +111,83 @@ def test_each_export_replaces_the_last_and_predicts_like_its_model(history, live
     assert {path.name for path in tmp_path.iterdir()} == {"notes.txt", "model", "metadata", "stages"}
 
 
+def reloaded_export(model, folder: Path) -> PipelineModel:
+    exchange.export_model(model, str(folder))
+    loaded = PipelineModel.load(str(folder))
+    assert all(type(stage).__module__.startswith("pyspark.ml.") for stage in loaded.stages)
+    return loaded
+
+
+def assert_same_decisions(pipeline, model, readings):
+    stock = pipeline.transform(readings).withColumn("probability", vector_to_array("probability")[1])
+    columns = [*MESSAGE_KEY, "probability", F.col("prediction").cast("int")]
+    assert_same_rows(stock.select(columns).toArrow(), model.score(readings).select(columns).toArrow())
+
+
+@pytest.fixture(scope="module")
+def hourly_examples(history):
+    return Examples.from_readings(history, HOURLY).spooled()
+
+
+@pytest.mark.parametrize("method", CLASSIFIERS)
+def test_an_exported_classifier_decides_alike_also_below_its_training_range(hourly_examples, live, tmp_path, method):
+    model = fit_classifier(hourly_examples, method)
+    below = live.withColumns({"latitude": F.lit(model.scaler.minimum[0] - 1), "topic_offset": -1 - live.topic_offset})
+    assert_same_decisions(reloaded_export(model, tmp_path), model, live.union(below))
+
+
+@pytest.mark.parametrize(("method", "only"), [("multinomial", 1), ("logistic", 0)])
+def test_a_classifier_that_met_one_class_stays_certain(hourly_examples, live, method, only):
+    one_class = Examples(hourly_examples.rows.where(F.col(CONGESTED) == only), HOURLY, hourly_examples.dictionary)
+    model = fit_classifier(one_class, method)
+    assert_same_decisions(exchange.as_pipeline(model), model, live)
+
+
+def test_the_wide_model_is_exported_with_a_slot_for_every_label(spark, live, odd_dir, tmp_path):
+    features = ("acceleration", "latitude", "id", "timestamp", "type", "hour", "cell")
+    model = train_speed_wide(observations(spark, odd_dir), f"{tmp_path}/model", features).model
+    loaded = reloaded_export(model, tmp_path / "export")
+    assert loaded.stages[-1].numFeatures == model.report["weights"]
+    assert_same_rows(predictions(loaded.transform(live)), predictions(model.score(live)))
+
+
+def test_a_whole_pipeline_is_imported_whatever_its_columns_are_called(spark, history, live, tmp_path):
+    stages = [
+        StringIndexer(inputCol="type", outputCol="kind", handleInvalid="keep", stringOrderType="alphabetDesc"),
+        StringIndexer(inputCols=["timestamp", "id"], outputCols=["second", "vehicle"], handleInvalid="keep"),
+        VectorAssembler(inputCols=["vehicle", "longitude", "kind", "second"], outputCol="features"),
+        LinearRegression(labelCol=SPEED, regParam=0.1),
+    ]
+    fitted = Pipeline(stages=stages).fit(with_text_time(history))
+    fitted.save(f"{tmp_path}/brought")
+    cli.main(f"import-pipeline --pipeline {tmp_path}/brought --model {tmp_path}/model".split())
+    imported = Model.load(spark, f"{tmp_path}/model")
+    assert imported.scaler.features == ["id_num", "longitude", "type_num", "timestamp_num"]
+    assert_same_rows(predictions(imported.score(live)), predictions(fitted.transform(with_text_time(live))))
+
+
+def test_an_exported_regression_can_be_imported_again(spark, history, live, tmp_path):
+    features = FeatureSet((*PER_SECOND.names, "hour"))
+    model = fit_regression(Examples.from_readings(history, features), Penalty(0.1, 0))
+    exchange.export_model(model, str(tmp_path))
+    imported = exchange.import_pipeline(spark, str(tmp_path))
+    assert_same_rows(predictions(imported.score(live)), predictions(model.score(live)))
+
+
+def test_a_pipeline_that_alters_its_features_is_refused(spark, history, tmp_path):
+    assembler = VectorAssembler(inputCols=["latitude"], outputCol="features")
+    line = LinearRegression(labelCol=SPEED).fit(assembler.transform(history))
+    refused = {
+        "SQL of its own": [SQLTransformer(statement="SELECT -latitude AS latitude FROM __THIS__"), assembler, line],
+        "Normalizer": [assembler, Normalizer(inputCol="features", outputCol="unit"), line],
+        "one assembler": [line],
+    }
+    for at, (complaint, stages) in enumerate(refused.items()):
+        PipelineModel(stages).save(f"{tmp_path}/{at}")
+        with pytest.raises(ValueError, match=complaint):
+            exchange.import_pipeline(spark, f"{tmp_path}/{at}")
+
+
 def test_dictionaries_too_large_for_one_process_are_not_exported(own_session, odd_dir):
     model = fit_regression(Examples.from_history(observations(own_session, odd_dir), HOURLY))
     own_session.conf.set(BROADCAST_LIMIT_SETTING, "100")
