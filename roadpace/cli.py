@@ -83,6 +83,7 @@ _FEATURES = _optional("--features", "feature list", choices=_FEATURE_SETS, defau
 _ANY_FEATURES = _optional(
     "--features", "numbers and categories", nargs="+", choices=(*MEASURES, *CATEGORIES), default=training.WIDE_FEATURES
 )
+_CROSSED_FEATURES = "--features", _ANY_FEATURES[1] | {"default": training.CROSSED_FEATURES}
 _MESSAGES = _required("--messages", "folder of the topic's records")
 _PREDICTIONS = _optional("--predictions", "folder for the held-out rows, label beside prediction")
 _ROADS = _required("--roads", "Parquet table of road segments")
@@ -132,6 +133,20 @@ def train_speed_wide(spark: SparkSession, args: Namespace) -> None:
     _print(training.train_speed_wide(history, args.model, args.features, args.penalty, args.predictions).model.report)
 
 
+@_command(
+    *_HISTORY,
+    _MODEL,
+    _CROSSED_FEATURES,
+    _PREDICTIONS,
+    _optional("--penalty", "factor on the squared weights", type=float, default=training.WIDE_CONGESTION_PENALTY),
+)
+def train_congestion_wide(spark: SparkSession, args: Namespace) -> None:
+    """Train and save a congestion classifier with a weight for every label, and print its report."""
+    history = _history(spark, args)
+    trained = training.train_congestion_wide(history, args.model, args.features, args.penalty, args.predictions)
+    _print(trained.model.report)
+
+
 @_command(*_HISTORY, _ANY_FEATURES, _OUTPUT)
 def write_vectors(spark: SparkSession, args: Namespace) -> None:
     """Write the history with raw and scaled vector columns, for any MLlib learner, into a new folder."""

@@ -22,7 +22,7 @@ from roadpace.models.model import Model, fit_classifier, fit_regression, fit_spe
 from roadpace.models.regression import Penalty
 from roadpace.models.trees import Trees
 from roadpace.models.vectors import VectorLayout, numbers_among
-from roadpace.models.wide import fit_ridge
+from roadpace.models.wide import fit_logistic, fit_ridge
 from roadpace.operators.quality import describe
 from roadpace.operators.readings import (
     SCORABLE,
@@ -47,7 +47,9 @@ DEFAULT_FEATURES = {
 }
 
 WIDE_FEATURES = ("id", "type", "hour", "cell")
+CROSSED_FEATURES = (*WIDE_FEATURES, "cell_hour", "type_hour")
 WIDE_PENALTY = 10.0
+WIDE_CONGESTION_PENALTY = 3.0
 
 
 @dataclass(frozen=True)
@@ -111,11 +113,7 @@ def train_speed_wide(
     It learns from the complete, located training rows, and becomes current at `model_path` for the same scorer
     to serve. The report holds the number of weights, and RMSE, MAE and R² for both sides of the split.
     """
-    numbers = FeatureSet(tuple(numbers_among(features)))
-    numbers.check_label(SPEED)
-    needed = dict.fromkeys(("row_id", "split", *SCORABLE, SPEED, *numbers.names))
-    rows = workspace.spool(with_split(located_readings(history)).where(has(*numbers.names)).select(*needed))
-    layout = VectorLayout.learn(rows.where(is_training()), features)
+    rows, numbers, layout = _laid_out(history, features, SPEED)
     dictionary, line = fit_ridge(rows.where(is_training()), layout, SPEED, penalty)
 
     examples = Examples(dictionary.index(rows), numbers, dictionary)
@@ -124,6 +122,36 @@ def train_speed_wide(
     return _saved(model, examples, model_path, predictions_path)
 
 
+def train_congestion_wide(
+    history: DataFrame,
+    model_path: str,
+    features: Sequence[str] = CROSSED_FEATURES,
+    penalty: float = WIDE_CONGESTION_PENALTY,
+    predictions_path: str | None = None,
+) -> Training:
+    """Like `train_speed_wide`, for a logistic regression of congestion.
+
+    The report holds the number of weights, and confusion counts and accuracy on the test rows.
+    """
+    rows, numbers, layout = _laid_out(history, features, CONGESTED)
+    dictionary, odds = fit_logistic(rows.where(is_training()), layout, penalty)
+
+    examples = Examples(dictionary.index(rows), numbers, dictionary)
+    model = Model(dictionary, layout.scaler, odds, CONGESTED)
+    model = model.with_report(weights=layout.size, **_keyed(confusion(model.predict(examples.test), "split")))
+    return _saved(model, examples, model_path, predictions_path)
+
+
+def _laid_out(history: DataFrame, features: Sequence[str], label: str) -> tuple[DataFrame, FeatureSet, VectorLayout]:
+    """The stored rows that a wide model can use, its numbers, and the layout that the training side teaches."""
+    numbers = FeatureSet(tuple(numbers_among(features)))
+    numbers.check_label(label)
+    needed = dict.fromkeys(("row_id", "split", *SCORABLE, label, *numbers.names))
+    labelled = with_split(located_readings(history)).withColumn(CONGESTED, congestion_flag())
+    rows = workspace.spool(labelled.where(has(*numbers.names)).select(*needed))
+    return rows, numbers, VectorLayout.learn(rows.where(is_training()), features)
+
+
 def vector_examples(history: DataFrame, features: Sequence[str]) -> DataFrame:
     """Each complete, located row's split, labels and vector columns, laid out and scaled by the training rows."""
     rows = workspace.spool(with_split(located_readings(history)).withColumn(CONGESTED, congestion_flag()))

@@ -28,7 +28,7 @@ def with_decision(rows: DataFrame, probability: Column) -> DataFrame:
     return rows.withColumn("probability", probability).withColumn("prediction", decision)
 
 
-def _logistic(log_odds: Column) -> Column:
+def logistic(log_odds: Column) -> Column:
     return 1 / (1 + F.exp(-log_odds))
 
 
@@ -62,7 +62,7 @@ class MultinomialBayes:
             return with_decision(rows, F.lit(float(self.classes[0])))
         weights = np.subtract(self.log_theta[1], self.log_theta[0]).tolist()
         log_odds = weighted_sum(self.log_prior[1] - self.log_prior[0], weights, scaler.by_range())
-        return with_decision(rows, _logistic(log_odds))
+        return with_decision(rows, logistic(log_odds))
 
 
 @dataclass(frozen=True)
@@ -95,7 +95,7 @@ class GaussianBayes:
         for slot, z in enumerate(scaler.by_deviation()):
             if scaler.stddev[slot]:
                 log_odds += self._log_density(1, slot, z) - self._log_density(0, slot, z)
-        return with_decision(rows, _logistic(log_odds))
+        return with_decision(rows, logistic(log_odds))
 
     def _log_density(self, label: int, slot: int, z: Column) -> Column:
         distance, variance = z - self.mean[label][slot], self.variance[label][slot]
@@ -152,14 +152,14 @@ class LogisticRegression:
         if self.only_class is not None:
             return with_decision(rows, F.lit(float(self.only_class)))
         log_odds = weighted_sum(self.intercept, self.weights, scaler.by_deviation())
-        return with_decision(rows, _logistic(log_odds))
+        return with_decision(rows, logistic(log_odds))
 
 
 def _log_loss(design: DataFrame, weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
     """The mean log loss at these weights, with its gradient and Hessian, in one pass."""
     x = [f"x{i}" for i in range(len(weights))]
     margin = weighted_sum(0.0, weights.tolist(), [F.col(name) for name in x])
-    scored = design.withColumn("margin", margin).withColumn("p", _logistic(F.col("margin")))
+    scored = design.withColumn("margin", margin).withColumn("p", logistic(F.col("margin")))
     loss, gradient, triangle = scored.agg(
         F.expr(f"avg(greatest(margin, 0) + log1p(exp(-abs(margin))) - {CONGESTED} * margin)"),
         array_of(f"avg((p - {CONGESTED}) * {name})" for name in x),

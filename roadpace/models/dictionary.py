@@ -21,8 +21,12 @@ from roadpace.operators.readings import has
 
 FIELDS = ("id", "timestamp", "type")
 
-# A model with a weight for every label can also take the hour of day and the map cell as categories.
-CATEGORIES = (*FIELDS, "hour", "cell")
+# Two categories as one, for what neither tells alone, such as one street's rush hour. Only the first part of
+# such a label is free text, so different pairs never get the same one.
+CROSSES = {"cell_hour": ("cell", "hour"), "type_hour": ("type", "hour"), "type_cell": ("type", "cell")}
+
+# A model with a weight for every label can also take the hour of day, the map cell and those pairs as categories.
+CATEGORIES = (*FIELDS, "hour", "cell", *CROSSES)
 
 # What becomes of a reading with an unknown label: it gets the dictionary's size as its index, it is
 # dropped, or it fails the job.
@@ -51,6 +55,8 @@ def _key(field: str) -> Column:
             return utc_hour("event_time").cast("string")
         case "cell":
             return F.concat_ws(":", *cell_columns().values())
+        case _ if field in CROSSES:
+            return F.concat_ws("@", *map(_key, CROSSES[field]))
         case _:
             return F.col(field)
 

@@ -19,7 +19,7 @@ from roadpace.models.moments import Moments, moments_by
 from roadpace.models.regression import LinearRegression, Penalty
 from roadpace.models.scaler import Scaler
 from roadpace.models.trees import Trees
-from roadpace.models.wide import WideRegression
+from roadpace.models.wide import WideClassifier, WideRegression
 from roadpace.operators.lookup import Size
 from roadpace.operators.readings import has, is_scorable
 from roadpace.sources.versions import Versions
@@ -30,7 +30,7 @@ CLASSIFIERS = ("multinomial", "gaussian", "logistic", "tree", "forest")
 
 _FORMULAS = {
     kind.__name__: kind
-    for kind in (LinearRegression, WideRegression, MultinomialBayes, GaussianBayes, LogisticRegression)
+    for kind in (LinearRegression, WideRegression, WideClassifier, MultinomialBayes, GaussianBayes, LogisticRegression)
 }
 
 
@@ -91,7 +91,8 @@ class Model:
             raise FileNotFoundError(f"no model has been saved at {path}")
 
         folder = f"{versions.data}/{saved['write']}"
-        values = [f"{name} double" for name in LABEL_VALUES if saved["predictor"] == WideRegression.__name__]
+        is_wide = saved["predictor"] in (WideRegression.__name__, WideClassifier.__name__)
+        values = [f"{name} double" for name in LABEL_VALUES if is_wide]
         table = spark.read.schema(", ".join([TABLE_SCHEMA, *values])).parquet(f"{folder}/dictionary")
         sizes = {name: Size(**size) for name, size in saved["dictionary"].items()}
         predictor = None

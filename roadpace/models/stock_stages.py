@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from roadpace import workspace
 from roadpace.models.classifiers import GaussianBayes, LogisticRegression, MultinomialBayes
-from roadpace.models.dictionary import Dictionary, index_name
+from roadpace.models.dictionary import CROSSES, Dictionary, index_name
 from roadpace.models.features import SPEED
 from roadpace.models.model import Model
 from roadpace.models.regression import LinearRegression
@@ -37,6 +37,10 @@ _DERIVED_LABELS = {
     "hour": ("event_hour", f"string(hour({_UTC_CLOCK}))"),
     "cell": ("cell", "concat_ws(':', try_cast(floor(latitude * 100) AS INT), try_cast(floor(longitude * 100) AS INT))"),
 }
+_FORMULAS = {"type": "type"} | {field: formula for field, (_, formula) in _DERIVED_LABELS.items()}
+_DERIVED_LABELS |= {
+    field: (field, f"concat_ws('@', {_FORMULAS[one]}, {_FORMULAS[other]})") for field, (one, other) in CROSSES.items()
+}
 
 
 def as_pipeline(model: Model) -> PipelineModel:
@@ -129,7 +133,8 @@ def _one_hot_regression(model: Model) -> list[Transformer]:
         encoders.append(OneHotEncoder(inputCol=index_name(field), outputCol=f"{field}_slots").fit(unknown))
         weights += _by_index(dictionary, field, "weight")
     assembler = _assembler([*scaler.features, *(encoder.getOutputCol() for encoder in encoders)])
-    return [*encoders, assembler, _stock(model, LinearRegressionModel, DenseVector(weights), line.intercept)]
+    kind = LinearRegressionModel if model.label == SPEED else LogisticRegressionModel
+    return [*encoders, assembler, _stock(model, kind, DenseVector(weights), line.intercept)]
 
 
 def _share_as_decision() -> list[Transformer]:

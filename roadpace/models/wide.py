@@ -1,24 +1,30 @@
-"""Ridge regression with a weight of its own for every label of every category, such as each vehicle and cell.
+"""Linear models with a weight of its own for every label of every category, such as each vehicle and cell.
 
-With the numbers divided by their deviation and the labels as 0 or 1, the fit minimises
+With the numbers divided by their deviation and the labels as 0 or 1, the fits of speed and of congestion minimise
 
-    Σ (label - b - w·x)²  +  penalty Σw².
+    Σ (speed - b - w·x)²  +  penalty Σw²    and    2 Σ log loss(congested, b + w·x)  +  penalty Σw².
 
 Readings with equal features are folded first, which also thins out a hot vehicle. While the solver's vectors
 are within the broadcast limit, MLlib's L-BFGS fits them. Beyond it the weights are a table throughout, and
 conjugate gradients run as joins. Either way they end up beside their labels in the dictionary table.
 """
 
+import math
+from collections.abc import Callable
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadpace import workspace
+from roadpace.models.classifiers import logistic, with_decision
 from roadpace.models.dictionary import Dictionary
+from roadpace.models.features import CONGESTED
 from roadpace.models.regression import weighted_sum
 from roadpace.models.scaler import Scaler
 from roadpace.models.vectors import VectorLayout
@@ -27,8 +33,12 @@ from roadpace.operators.lookup import Lookup, Size
 # L-BFGS keeps ten past steps and gradients, and about as many working vectors again.
 _SOLVER_BYTES_PER_WEIGHT = 32 * 8
 _MAX_ITERATIONS = 2_000
+_MAX_NEWTON_STEPS = 100
 _INTERCEPT = -1
 
+# From the folded readings, their layout and the penalty to a table of each `slot` and its `weight`.
+Solver = Callable[[DataFrame, VectorLayout, float], DataFrame]
+
 
 @dataclass(frozen=True)
 class WideRegression:
@@ -44,10 +54,39 @@ class WideRegression:
         return rows.withColumn("prediction", sum((F.zeroifnull(f"{name}_weight") for name in self.categories), numbers))
 
 
+@dataclass(frozen=True)
+class WideClassifier(WideRegression):
+    """The same sum, taken as the log-odds of congestion. After training on one class the intercept is infinite."""
+
+    def predict(self, rows: DataFrame, scaler: Scaler) -> DataFrame:
+        return with_decision(super().predict(rows, scaler), logistic(F.col("prediction")))
+
+
 def fit_ridge(
     training: DataFrame, layout: VectorLayout, label: str, penalty: float
 ) -> tuple[Dictionary, WideRegression]:
     """Fit the rows that `layout` was learned from. Gives its dictionary with each label's `weight`, and the rest."""
+    solver = _by_lbfgs if _fits_one_process(layout) else _by_joins
+    return _fitted(training, layout, label, penalty, solver, WideRegression)
+
+
+def fit_logistic(training: DataFrame, layout: VectorLayout, penalty: float) -> tuple[Dictionary, WideClassifier]:
+    """Like `fit_ridge`, for the probability that a reading is `congested`."""
+    low, high = training.agg(F.min(CONGESTED), F.max(CONGESTED)).first()
+    if low == high:
+        solver = _certain
+    else:
+        solver = _logistic_by_lbfgs if _fits_one_process(layout) else _logistic_by_joins
+    return _fitted(training, layout, CONGESTED, penalty, solver, WideClassifier)
+
+
+def _fits_one_process(layout: VectorLayout) -> bool:
+    return Size(bytes=layout.size * _SOLVER_BYTES_PER_WEIGHT).fits_one_task(layout.dictionary.table.sparkSession)
+
+
+def _fitted[Line: WideRegression](
+    training: DataFrame, layout: VectorLayout, label: str, penalty: float, solver: Solver, kind: type[Line]
+) -> tuple[Dictionary, Line]:
     if not penalty > 0:
         raise ValueError(f"the penalty must be above 0 for the weights to be unique, not {penalty}")
     scaler = layout.scaler
@@ -59,14 +98,11 @@ def fit_ridge(
         .agg(F.count("*").cast("double").alias("n"), F.avg(label).alias("y"))
         .withColumn("row", F.monotonically_increasing_id())
     )
-    small = Size(bytes=layout.size * _SOLVER_BYTES_PER_WEIGHT).fits_one_task(training.sparkSession)
-    weights = _by_lbfgs(folded, layout, penalty) if small else _by_joins(folded, layout, penalty)
+    weights = solver(folded, layout, penalty)
 
     leading = dict(weights.where(F.col("slot") < len(centre)).collect())
     of_numbers = [leading[slot] for slot in range(len(centre))]
-    line = WideRegression(
-        leading[_INTERCEPT] - float(np.dot(of_numbers, centre)), of_numbers, list(layout.dictionary.sizes)
-    )
+    line = kind(leading[_INTERCEPT] - float(np.dot(of_numbers, centre)), of_numbers, list(layout.dictionary.sizes))
     table = workspace.spool(layout.labels().join(weights, "slot").drop("slot"))
     return replace(layout.dictionary, table=table), line
 
@@ -87,11 +123,43 @@ def _by_lbfgs(folded: DataFrame, layout: VectorLayout, penalty: float) -> DataFr
             tol=1e-13,
             maxIter=_MAX_ITERATIONS,
         )
-        fitted = learner.fit(folded.select(layout.vector(F.col("entries"), "features"), n, y))
-        if fitted.summary.totalIterations >= _MAX_ITERATIONS:
-            raise ArithmeticError(f"no convergence in {_MAX_ITERATIONS} iterations")
-        found = np.append(fitted.intercept, fitted.coefficients.toArray())
-    return folded.sparkSession.createDataFrame(pa.table({"slot": np.arange(_INTERCEPT, layout.size), "weight": found}))
+        found = _converged(learner, folded.select(layout.vector(F.col("entries"), "features"), n, y))
+    return _as_table(folded, found)
+
+
+def _logistic_by_lbfgs(folded: DataFrame, layout: VectorLayout, penalty: float) -> DataFrame:
+    """Folded readings become one weighted row for each class among them. MLlib minimises the mean loss."""
+    n, y = F.col("n"), F.col("y")
+    classes = F.stack(F.lit(2), F.lit(0.0), n * (1 - y), F.lit(1.0), n * y).alias("label", "share")
+    rows = folded.select(layout.vector(F.col("entries"), "features"), classes).where(F.col("share") > 0)
+    learner = LogisticRegression(
+        weightCol="share", standardization=False, regParam=penalty / layout.scaler.n, tol=1e-11, maxIter=_MAX_ITERATIONS
+    )
+    return _as_table(folded, _converged(learner, rows))
+
+
+def _converged(learner: LinearRegression | LogisticRegression, rows: DataFrame) -> np.ndarray:
+    fitted = learner.fit(rows)
+    if fitted.summary.totalIterations >= _MAX_ITERATIONS:
+        raise ArithmeticError(f"no convergence in {_MAX_ITERATIONS} iterations")
+    return np.append(fitted.intercept, fitted.coefficients.toArray())
+
+
+def _as_table(folded: DataFrame, weights: np.ndarray) -> DataFrame:
+    slots = np.arange(len(weights)) + _INTERCEPT
+    return folded.sparkSession.createDataFrame(pa.table({"slot": slots, "weight": weights}))
+
+
+def _certain(folded: DataFrame, layout: VectorLayout, penalty: float) -> DataFrame:
+    intercept = math.inf if folded.first()["y"] else -math.inf
+    slots = folded.sparkSession.range(_INTERCEPT, layout.size).toDF("slot")
+    return slots.withColumn("weight", F.when(F.col("slot") == _INTERCEPT, intercept).otherwise(0.0))
+
+
+def _terms(folded: DataFrame) -> DataFrame:
+    """One row for each `slot` and `value` of each folded reading, the intercept's included."""
+    constant = F.struct(F.lit(_INTERCEPT).cast("long").alias("slot"), F.lit(1.0).alias("value"))
+    return folded.select("row", "n", "y", F.inline(F.array_append("entries", constant)))
 
 
 def _by_joins(folded: DataFrame, layout: VectorLayout, penalty: float) -> DataFrame:
@@ -103,8 +171,7 @@ def _by_joins(folded: DataFrame, layout: VectorLayout, penalty: float) -> DataFr
     n, value = F.col("n"), F.col("value")
     residual, direction, change, diagonal = map(F.col, ("residual", "direction", "change", "diagonal"))
     ridge = F.when(F.col("slot") == _INTERCEPT, 0.0).otherwise(penalty)
-    constant = F.struct(F.lit(_INTERCEPT).cast("long").alias("slot"), F.lit(1.0).alias("value"))
-    terms = folded.select("row", n, "y", F.inline(F.array_append("entries", constant)))
+    terms = _terms(folded)
     slots = terms.groupBy("slot").agg(
         F.count("*").alias("uses"),
         (F.sum(n * value * value) + ridge).alias("diagonal"),
@@ -132,3 +199,40 @@ def _by_joins(folded: DataFrame, layout: VectorLayout, penalty: float) -> DataFr
             state, table=stepped.withColumn("direction", residual / diagonal + carried * direction).drop("change")
         )
     raise ArithmeticError(f"no convergence in {_MAX_ITERATIONS} iterations")
+
+
+class _Trial(NamedTuple):
+    """Some weights, the folded readings with the `margin` that those give them, and the penalised loss."""
+
+    weights: DataFrame
+    rows: DataFrame
+    loss: float
+
+
+def _logistic_by_joins(folded: DataFrame, layout: VectorLayout, penalty: float) -> DataFrame:
+    """Newton's method. Each step is a reweighted ridge regression `_by_joins`, and is halved until it helps."""
+    n, y, margin, weight = map(F.col, ("n", "y", "margin", "weight"))
+    terms = _terms(folded)
+
+    def tried(weights: DataFrame) -> _Trial:
+        stored = Lookup.of(weights, ["slot"], "uses")
+        margins = stored.join(terms, ["weight"]).groupBy("row").agg(F.sum(F.col("value") * weight).alias("margin"))
+        rows = workspace.spool(folded.join(margins, "row"))
+        log_loss = F.greatest(margin, F.lit(0.0)) + F.log1p(F.exp(-F.abs(margin))) - y * margin
+        (misfit,) = rows.agg(F.sum(n * log_loss)).first()
+        (squares,) = stored.table.where(F.col("slot") != _INTERCEPT).agg(F.sum(weight**2)).first()
+        return _Trial(stored.table, rows, 2 * misfit + penalty * squares)
+
+    best = tried(terms.groupBy("slot").agg(F.count("*").alias("uses"), F.lit(0.0).alias("weight")))
+    curvature = F.greatest(logistic(margin) * logistic(-margin), F.lit(1e-12))
+    for _ in range(_MAX_NEWTON_STEPS):
+        reweighted = best.rows.withColumns({"n": n * curvature, "y": margin + (y - logistic(margin)) / curvature})
+        aims = best.weights.join(_by_joins(reweighted, layout, penalty).toDF("slot", "aim"), "slot")
+        for halvings in range(_MAX_NEWTON_STEPS):
+            trial = tried(aims.withColumn("weight", weight + (F.col("aim") - weight) / 2.0**halvings).drop("aim"))
+            if trial.loss <= best.loss * (1 + 1e-12):
+                break
+        if best.loss - trial.loss <= 1e-7 * best.loss:
+            return trial.weights.select("slot", "weight")
+        best = trial
+    raise ArithmeticError(f"no convergence in {_MAX_NEWTON_STEPS} steps")

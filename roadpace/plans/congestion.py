@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpace import workspace
-from roadpace.jobs.training import Training, train_congestion
+from roadpace.jobs.training import Training, train_congestion, train_congestion_wide
 from roadpace.models import exchange, experiments
 from roadpace.models.features import HOURLY, PER_SECOND, Examples
 from roadpace.models.model import Model, fit_classifier
@@ -52,6 +52,13 @@ def congestion_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     return _held_out(spark, data_dir, "forest")
 
 
+@empty_without_model(_DECISIONS)
+def train_congestion_wide_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and save a classifier with a weight per vehicle and per cell and hour, and classify the held-out rows."""
+    trained = train_congestion_wide(observations(spark, data_dir), workspace.new_folder(spark, "classifier"))
+    return trained.held_out_predictions().select("row_id", "congested", "probability", "prediction")
+
+
 @empty_without_model("row_id long, split string, congested int, leaf int, probability double")
 def congestion_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every complete row's leaf in a small tree of place, hour and type, with its congested share."""

@@ -69,6 +69,14 @@ def train_speed_wide_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return trained.held_out_predictions().select("row_id", "speed_kmh", "prediction")
 
 
+@empty_without_model("row_id long, speed_kmh double, prediction double")
+def train_speed_crossed_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wide regression with a weight for each cell's and each type's hour too, so that rush hours can differ."""
+    history, path = observations(spark, data_dir), workspace.new_folder(spark, "model")
+    trained = training.train_speed_wide(history, path, training.CROSSED_FEATURES)
+    return trained.held_out_predictions().select("row_id", "speed_kmh", "prediction")
+
+
 @empty_without_model(_INTERVALS)
 def speed_prediction_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bounds that hold nine speeds in ten: half of the test rows calibrate them, by type, for the rest."""
