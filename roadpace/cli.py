@@ -172,6 +172,12 @@ def import_pipeline(spark: SparkSession, args: Namespace) -> None:
     exchange.import_pipeline(spark, args.pipeline).save(args.model)
 
 
+@_command(_required("--pipeline", "folder of a PipelineModel that MLlib saved"), _MODEL)
+def adopt_pipeline(spark: SparkSession, args: Namespace) -> None:
+    """Make a stock pipeline with any encoders and any predictor the current model, keeping its stages."""
+    exchange.adopt_pipeline(spark, args.pipeline).save(args.model)
+
+
 @_command(_MODEL, _required("--export", "folder for the PipelineModel; an earlier export there is replaced"))
 def export_model(spark: SparkSession, args: Namespace) -> None:
     """Hand the saved model of speed or congestion over as a PipelineModel of stock stages."""

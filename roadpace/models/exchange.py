@@ -1,7 +1,8 @@
 """Bring models along from Spark's stock saved format, and hand models trained here back in it.
 
-An import reads the indexers' labels as a table, so they never pass through the driver. An export is a
-`PipelineModel` of stock stages only, which any Spark program loads and applies without this library.
+An import reads the indexers' labels as a table, so they never pass through the driver, and restates a linear
+model as a formula. An adoption does the same with the indexers, but keeps all other stages, whatever they are.
+An export is a `PipelineModel` of stock stages only, which any Spark program loads and applies without this library.
 """
 
 import json
@@ -11,17 +12,19 @@ from collections.abc import Sequence
 from functools import reduce
 
 import numpy as np
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegressionModel, NaiveBayesModel
+from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml.classification import LogisticRegressionModel, NaiveBayesModel, ProbabilisticClassificationModel
 from pyspark.ml.feature import SQLTransformer, StandardScalerModel, VectorAssembler
-from pyspark.ml.regression import LinearRegressionModel
+from pyspark.ml.regression import LinearRegressionModel, RegressionModel
+from pyspark.ml.util import DefaultParamsReader
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpace import workspace
 from roadpace.functions.times import second_of_label
+from roadpace.models.adopted import AdoptedStages
 from roadpace.models.classifiers import LogisticRegression
-from roadpace.models.dictionary import TABLE_SCHEMA, Dictionary, index_name
+from roadpace.models.dictionary import CATEGORIES, TABLE_SCHEMA, Dictionary, index_name
 from roadpace.models.features import CONGESTED, PER_SECOND, SPEED, FeatureSet
 from roadpace.models.model import Model
 from roadpace.models.regression import LinearRegression
@@ -74,6 +77,89 @@ def import_pipeline(spark: SparkSession, path: str) -> Model:
     return _imported(spark, indexers, scaler, predictor, features)
 
 
+def adopt_pipeline(spark: SparkSession, path: str) -> Model:
+    """Any saved `PipelineModel` that ends in a regression of speed or in a two-class classifier of congestion.
+
+    Its indexers of `CATEGORIES` become the dictionary table. All other stages are kept, such as encoders, buckets,
+    scalers, boosted trees or a perceptron, and may read those indices, the measures and `hour`. A reading with an
+    unknown label is skipped unless its indexer keeps such labels, as the later stages never met that index.
+
+    Stages that are not MLlib's, or that run SQL other than an export's preparation, are refused. So are
+    pipelines that read the speed or unknown columns, or that index their label, which may swap its classes.
+    """
+    folders = _stage_folders(spark, path)
+    indexers = [folder for folder in folders if _kind(spark, folder) == "StringIndexerModel"]
+    stages = [_stock_stage(spark, folder) for folder in folders if folder not in indexers]
+    statements = [stage.getStatement() for stage in stages if isinstance(stage, SQLTransformer)]
+    stages = [stage for stage in stages if not isinstance(stage, SQLTransformer)]
+    label = _predicted_label(stages[-1] if stages else None, path)
+
+    indexed = {index: (field, folder) for folder in indexers for field, index in _indexed_fields(spark, folder)}
+    if stages[-1].getLabelCol() in indexed:
+        raise ValueError(f"{path} indexes its label, so its classes may be swapped")
+    read = _columns_read(stages)
+    fields = {index: indexed[index][0] for index in read if index in indexed}
+    if unknown := set(fields.values()) - set(CATEGORIES):
+        raise ValueError(f"unknown categories {sorted(unknown)}; choose from {CATEGORIES}")
+    numbers = FeatureSet(tuple(name for name in read if name not in indexed))
+    numbers.check_label(label)
+    if numbers.categories:
+        raise ValueError(f"{path} has no indexer of {numbers.categories}")
+    if any(statement != preparation(numbers.names, fields.values()).getStatement() for statement in statements):
+        raise ValueError(f"{path} runs SQL of its own, which cannot be imported")
+
+    dictionary = _imported_dictionary(spark, indexers, list(fields.values()))
+    strict = [field for index, field in fields.items() if not _keeps_unknown_labels(spark, indexed[index][1])]
+    handover = [_handover(fields, {field: dictionary.sizes[field].rows for field in strict})] if fields else []
+    inputs = [*numbers.names, *map(index_name, fields.values())]
+    unscaled = Scaler(inputs, 0, [0.0] * len(inputs), [1.0] * len(inputs), minimum=[], maximum=[])
+    return Model(dictionary, unscaled, AdoptedStages(PipelineModel(handover + stages)), label, {"adopted_from": path})
+
+
+def _stock_stage(spark: SparkSession, folder: str) -> Transformer:
+    """Loading a stage imports the class that its folder names, so only MLlib's are loaded."""
+    if not (name := _metadata(spark, folder)["class"]).startswith("org.apache.spark.ml."):
+        raise ValueError(f"the stage {name} is not MLlib's and cannot be imported")
+    return DefaultParamsReader.loadParamsInstance(folder, spark)
+
+
+def _predicted_label(last: Transformer | None, path: str) -> str:
+    """What a pipeline's last stage predicts. Its outputs get the names that the scorer expects."""
+    if isinstance(last, RegressionModel):
+        last.setPredictionCol("prediction")
+        return SPEED
+    if isinstance(last, ProbabilisticClassificationModel) and last.numClasses == 2:
+        last.setPredictionCol("prediction").setProbabilityCol("probability")
+        return CONGESTED
+    raise ValueError(f"{path} must end in a regression, or in a classifier with probabilities of two classes")
+
+
+def _columns_read(stages: Sequence[Transformer]) -> list[str]:
+    """The columns that the stages read and that no earlier one of them makes."""
+
+    def named(stage: Transformer, *settings: str) -> list[str]:
+        values = [stage.getOrDefault(name) for name in settings if stage.hasParam(name) and stage.isDefined(name)]
+        return [name for value in values for name in ([value] if isinstance(value, str) else value)]
+
+    read, made = [], set()
+    for stage in stages:
+        read += [name for name in named(stage, "inputCol", "inputCols", "featuresCol", "offsetCol") if name not in made]
+        made.update(named(stage, "outputCol", "outputCols"))
+    return list(dict.fromkeys(filter(None, read)))
+
+
+def _keeps_unknown_labels(spark: SparkSession, indexer: str) -> bool:
+    return _metadata(spark, indexer)["paramMap"].get("handleInvalid") == "keep"
+
+
+def _handover(fields: dict[str, str], sizes: dict[str, int]) -> SQLTransformer:
+    """The stage that gives the dictionary's indices their former names, for the rows within these `sizes`."""
+    ours = ", ".join(map(index_name, fields.values()))
+    theirs = ", ".join(f"double({index_name(field)}) AS `{name.replace('`', '``')}`" for name, field in fields.items())
+    known = " AND ".join(f"{index_name(field)} < {size}" for field, size in sizes.items()) or "true"
+    return SQLTransformer(statement=f"SELECT * EXCEPT ({ours}), {theirs} FROM __THIS__ WHERE {known}")
+
+
 def _imported(
     spark: SparkSession, indexers: Sequence[str], scaler: str | None, predictor: str, features: FeatureSet
 ) -> Model:
@@ -144,7 +230,8 @@ def _indexed_fields(spark: SparkSession, indexer: str) -> list[tuple[str, str |
     """Each field that a saved indexer has labels for, in their order, with the column that gets its index."""
     settings = _metadata(spark, indexer)["paramMap"]
     inputs, outputs = (settings.get(f"{side}Cols") or [settings.get(f"{side}Col")] for side in ("input", "output"))
-    return [("timestamp" if name == label_column("timestamp") else name, index) for name, index in zip(inputs, outputs)]
+    fields = {label_column(field): field for field in CATEGORIES}
+    return [(fields.get(name, name), index) for name, index in zip(inputs, outputs)]
 
 
 def _stage_folders(spark: SparkSession, path: str) -> list[str]:

@@ -12,6 +12,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadpace.models.adopted import AdoptedStages
 from roadpace.models.classifiers import GaussianBayes, LogisticRegression, MultinomialBayes
 from roadpace.models.dictionary import LABEL_VALUES, TABLE_SCHEMA, Dictionary
 from roadpace.models.features import CONGESTED, SPEED, Examples, NothingToLearn, with_features
@@ -24,7 +25,9 @@ from roadpace.operators.lookup import Size
 from roadpace.operators.readings import has, is_scorable
 from roadpace.sources.versions import Versions
 
-Predictor = LinearRegression | WideRegression | MultinomialBayes | GaussianBayes | LogisticRegression | Trees
+Predictor = (
+    LinearRegression | WideRegression | MultinomialBayes | GaussianBayes | LogisticRegression | Trees | AdoptedStages
+)
 
 CLASSIFIERS = ("multinomial", "gaussian", "logistic", "tree", "forest")
 
@@ -68,6 +71,8 @@ class Model:
         parameters = None
         if isinstance(self.predictor, Trees):
             self.predictor.pipeline.save(f"{versions.data}/{write}/trees")
+        elif isinstance(self.predictor, AdoptedStages):
+            self.predictor.pipeline.save(f"{versions.data}/{write}/stages")
         elif self.predictor:
             parameters = asdict(self.predictor)
         versions.commit(
@@ -98,6 +103,8 @@ class Model:
         predictor = None
         if saved["predictor"] == Trees.__name__:
             predictor = Trees(PipelineModel.load(f"{folder}/trees"))
+        elif saved["predictor"] == AdoptedStages.__name__:
+            predictor = AdoptedStages(PipelineModel.load(f"{folder}/stages"))
         elif saved["predictor"]:
             predictor = _FORMULAS[saved["predictor"]](**saved["parameters"])
         scaler = saved["scaler"] and Scaler(**saved["scaler"])

@@ -20,6 +20,7 @@ from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import functions as F
 
 from roadpace import workspace
+from roadpace.models.adopted import AdoptedStages
 from roadpace.models.classifiers import GaussianBayes, LogisticRegression, MultinomialBayes
 from roadpace.models.dictionary import CROSSES, Dictionary, index_name
 from roadpace.models.features import SPEED
@@ -83,6 +84,8 @@ def _predicting(model: Model) -> list[Transformer]:
     match model.predictor:
         case Trees(pipeline):
             return pipeline.stages + ([] if model.label == SPEED else _share_as_decision())
+        case AdoptedStages(pipeline):
+            return pipeline.stages
         case WideRegression():
             return _one_hot_regression(model)
         case LinearRegression(intercept=intercept, weights=weights):
