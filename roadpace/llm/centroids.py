@@ -101,6 +101,21 @@ def cluster(vectors: DataFrame, kmeans: KMeans = KMeans()) -> Clustering:
     return Clustering(members, clusters)
 
 
+def assign(vectors: DataFrame, clusters: DataFrame, kmeans: KMeans = KMeans()) -> DataFrame:
+    """The `members` that further vectors would be, among the saved `clusters` of a clustering with `kmeans`.
+
+    No centroid moves, and nothing is stored or shuffled, so the vectors may be a stream. Odd vectors, ties,
+    repeated rows and other columns are treated as in `cluster`. At least one cluster is needed.
+    """
+    saved = clusters.select("cluster", "centroid").orderBy("cluster").take(kmeans.clusters + 1)
+    if not 0 < len(saved) <= kmeans.clusters or [row["cluster"] for row in saved] != list(range(len(saved))):
+        raise ValueError(f"the clusters must be numbered from 0 without gaps, and be at most {kmeans.clusters}")
+    centroids = np.array([row["centroid"] for row in saved], np.int64).reshape(len(saved), kmeans.width)
+    pivots, points = choose_pivots(centroids, kmeans.pivots), _as_integers(vectors, kmeans)
+    members = _assigned(_with_pivot_distances(points.dropna(subset=["point"]), pivots), centroids, pivots)
+    return members.unionByName(points.where(F.col("point").isNull()).select("vec_id"), allowMissingColumns=True)
+
+
 def _as_integers(vectors: DataFrame, kmeans: KMeans) -> DataFrame:
     components = F.col("embedding").cast("array<double>")
     kept = vectors.where((F.size(components) == kmeans.width) & F.forall(components, lambda x: F.abs(x) < math.inf))

@@ -63,6 +63,19 @@ def test_clusters_equal_brute_force(spark, vectors, kmeans):
     ]
 
 
+def test_further_vectors_join_the_nearest_saved_centroid(spark):
+    centres, kmeans = [[0, 0], [4, 0], [4, 0], [-3, 5]], KMeans(clusters=4, width=2, scale=1)
+    saved = spark.createDataFrame(list(enumerate(centres))[::-1], "cluster int, centroid array<long>")
+    grid = [[float(x), float(y)] for x in range(-4, 6) for y in range(-2, 7)]
+    vectors = frame(spark, [*enumerate(grid), (-1, None), (-2, [1e300, 0.0])], VECTORS, ["cluster", "point"])
+
+    squared = ((np.array(grid)[:, None] - centres) ** 2).sum(2)
+    wanted = [(-2, None, None), *zip(range(len(grid)), squared.argmin(1), squared.min(1))]
+    assert sorted(centroids.assign(vectors, saved, kmeans).collect()) == wanted
+    with pytest.raises(ValueError, match="without gaps"):
+        centroids.assign(vectors, saved.where("cluster != 1"), kmeans)
+
+
 def bounds_and_distances(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     pivots = centroids.choose_pivots(centres, 12)
     cached = centroids.distances_to(points, pivots.points).astype(np.float32)
