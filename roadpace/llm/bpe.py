@@ -7,6 +7,7 @@ compatible with the one after it, else the next shorter, and retreats when none
 row leads to any place, so each place is entered at most once and the time is linear.
 
 The tokenizer's own normaliser and splitter say where words end, since that depends on their Unicode tables.
+Texts are first cut, as arrays, where a word surely ends, so that Python meets each distinct chunk only once.
 Every row is handled where it lies; only the vocabulary's tables are broadcast.
 """
 
@@ -35,14 +36,17 @@ _VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 # Where a vocabulary marks the ends of words, the last symbol of a word is moved up by this many code points.
 _WORD_END = 0x400
 
-# A chunk is a plain word of Latin-1 letters, or anything else up to the white space that follows it.
+# The first bytes, in UTF-8, of the code points that are or may be white space.
+_MAYBE_BLANK = np.isin(np.arange(256), [*range(0x21), 0x7F, 0xC2, 0xE1, 0xE2, 0xE3])
+
+# A chunk that is one word of Latin-1 letters is spelt without the tokenizer's help.
 _PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]++")
-_CHUNK = re.compile(rf"{_PLAIN_WORD.pattern}(?![^ \n.,])|.+?(?<=\S)(?=[ \n])|.+", re.DOTALL)
 _PLAIN_LETTERS = "".join(filter(_PLAIN_WORD.fullmatch, map(chr, range(256))))
+_IS_PLAIN_LETTER = np.array([chr(code) in _PLAIN_LETTERS for code in range(256)])
 _PROBE = f"It's 12 34,  A - b.\n\nc d,e {_PLAIN_LETTERS} "
 
 _NEVER = 2**31
-_SLICE_BYTES = 2**20
+_SLICE_BYTES = 2**21
 _MAX_TABLE_ENTRIES = 400_000
 
 
@@ -77,15 +81,10 @@ def encode(documents: DataFrame, tokenizer: str | None = None) -> DataFrame:
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables, splitter = shared.value
-        ids_of = text_encoder(MergeTables(*tables), splitter)
+        ids_of = column_encoder(MergeTables(*tables), splitter)
         for batch in batches:
             for first, texts in text_slices(batch["text"], _SLICE_BYTES):
-                rows = [ids_of(text) for text in texts.to_pylist()]
-                offsets = offsets_of([len(ids) for ids in rows]).astype(np.int32)
-                yield pa.record_batch({
-                    "doc_id": batch["doc_id"].slice(first, len(rows)),
-                    "ids": pa.ListArray.from_arrays(offsets, np.concatenate(rows)),
-                })
+                yield pa.record_batch({"doc_id": batch["doc_id"].slice(first, len(texts)), "ids": ids_of(texts)})
 
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     return texts.mapInArrow(encoded, "doc_id long, ids array<int>")
@@ -208,11 +207,42 @@ def splitter_of(definition: dict) -> dict:
 
 def _cuts_after_words(splitter: dict) -> bool:
     words_of, spelling = _word_finder(splitter)
-    chunks = _CHUNK.findall(_PROBE)
+    chunks = chunks_of(pa.array([_PROBE]), _stops(splitter))[1].to_pylist()
     found = [[chunk.translate(spelling)] if _PLAIN_WORD.fullmatch(chunk) else words_of(chunk) for chunk in chunks]
     return list(itertools.chain(*found)) == words_of(_PROBE)
 
 
+def _stops(splitter: dict) -> list[int]:
+    """The punctuation before which a word of letters may be cut off, since no added token holds it."""
+    return [ord(mark) for mark in ".," if not any(mark in token["content"] for token in splitter["added_tokens"])]
+
+
+def chunks_of(texts: pa.Array, stops: list[int]) -> tuple[np.ndarray, pa.Array]:
+    """The offsets at which each text's chunks begin, and the chunks of all texts in a row; no text may be null.
+
+    A chunk ends before a space or line feed that follows no white space, and before `stops` that follow a
+    Latin-1 letter. A place that is passed over only makes a chunk longer.
+    """
+    texts = texts.cast(pa.large_string())
+    _, bounds, data = texts.buffers()
+    bounds = np.frombuffer(bounds, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    codes, bounds = np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+    places = np.flatnonzero(np.isin(np.arange(256), [*b" \n", *stops])[codes[1:]]) + 1
+    before = places - 1
+    for _ in range(3):
+        before -= codes[before] >> 6 == 0b10
+    first, last = codes[before], codes[places - 1]
+    # In UTF-8 the code points from U+00C0 to U+00FF are the byte C3 and then their own less 64.
+    after_letter = np.where(first == 0xC3, _IS_PLAIN_LETTER[last | 64], _IS_PLAIN_LETTER[last] & (first < 0x80))
+    cut = np.zeros(len(codes) + 1, bool)
+    cut[places] = np.where(np.isin(codes[places], stops), after_letter, ~_MAYBE_BLANK[first])
+    cut[bounds] = True
+    starts = np.flatnonzero(cut)
+    chunks = pa.Array.from_buffers(pa.large_string(), len(starts) - 1, [None, *map(pa.py_buffer, (starts, codes))])
+    return np.searchsorted(starts, bounds), chunks
+
+
 def _word_finder(splitter: dict) -> tuple[Callable[[str], list[str]], dict[int, str | None]]:
     """From any text to its words in the vocabulary's symbols; and the symbols for each character of a plain word."""
     steps = Tokenizer.from_str(json.dumps(splitter | {"added_tokens": []}))
@@ -224,8 +254,8 @@ def _word_finder(splitter: dict) -> tuple[Callable[[str], list[str]], dict[int,
     return words_of, {ord(char): "".join(words_of(f"{char}a"))[:-1] or None for char in f" {_PLAIN_LETTERS}"}
 
 
-def text_encoder(tables: MergeTables, splitter: dict) -> Callable[[str], np.ndarray]:
-    """From a text to its ids. A chunk is split and encoded only when first met."""
+def column_encoder(tables: MergeTables, splitter: dict) -> Callable[[pa.Array], pa.Array]:
+    """From texts that are not null to their lists of ids. A chunk is split and encoded only when first met."""
     (words_of, spelling), word_ids = _word_finder(splitter), word_encoder(tables)
     special = {token["content"]: array("i", [token["id"]]).tobytes() for token in splitter["added_tokens"]}
     around_special = re.compile(f"({'|'.join(map(re.escape, sorted(special, key=len, reverse=True))) or '(?!)'})")
@@ -239,8 +269,17 @@ def text_encoder(tables: MergeTables, splitter: dict) -> Callable[[str], np.ndar
             for part in around_special.split(chunk)
         ])
 
-    chunks = _Table(chunk_ids)
-    return lambda text: np.frombuffer(b"".join(map(chunks.__getitem__, _CHUNK.findall(text))), np.int32)
+    known, stops = _Table(chunk_ids), _stops(splitter)
+
+    def ids_of(texts: pa.Array) -> pa.Array:
+        firsts, chunks = chunks_of(texts, stops)
+        coded = chunks.dictionary_encode()
+        distinct = list(map(known.__getitem__, coded.dictionary.to_numpy(zero_copy_only=False)))
+        offsets = offsets_of(np.fromiter(map(len, distinct), np.int64, len(distinct)) // 4).astype(np.int32)
+        lists = pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(distinct), np.int32)).take(coded.indices)
+        return pa.ListArray.from_arrays(lists.offsets.take(firsts), lists.values)
+
+    return ids_of
 
 
 class _Table(dict):

@@ -1,5 +1,9 @@
 """The operators with production parameters, applied to the whole tables of a dataset folder."""
 
+import hashlib
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -106,11 +110,18 @@ def document_perplexities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each document and decode it again, with digests of the ids and of the decoded text."""
+
+    @F.arrow_udf("string")
+    def digest_of_ids(rows: pa.Array) -> pa.Array:
+        """Arrow spells hundreds of millions of ids much faster than a cast in SQL."""
+        spelt = pc.binary_join(rows.cast(pa.list_(pa.string())), " ")
+        return pa.array([hashlib.sha256(text.as_buffer()).hexdigest() for text in spelt], pa.string())
+
     decoded = bpe.decode(bpe.encode(read_table(spark, data_dir, "documents")))
     return decoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        _digest_of_numbers("ids", " ").alias("ids_sha256"),
+        digest_of_ids("ids").alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"),
     )
 

@@ -16,6 +16,7 @@ from tests.llm.samples import frame, prose
 
 TEXTS = "doc_id long, text string"
 TRICKY = [*"aZéÀßİΣς'’.,<|>1٣中😀 \t\n\r\x1c\x85\xa0̸́᠎\0", "  ", "'s", "'LL", "<|endoftext|>", "</w>"]
+TRICKY += [*"×÷ÿ\u1680\u2003\u2028\u3000あ\x7f"]
 
 
 @pytest.fixture(scope="module", params=[DEFAULT_TOKENIZER, "byte_bpe_50k.json"])
@@ -52,7 +53,7 @@ def test_backtracking_equals_merging_under_random_vocabularies(suffix):
 
 def test_any_text_and_any_ids_are_treated_as_by_the_library(path):
     definition, library = json.loads(read_tokenizer(path)), Tokenizer.from_file(path)
-    ids_of = bpe.text_encoder(bpe.merge_tables(definition["model"]), bpe.splitter_of(definition))
+    ids_of = bpe.column_encoder(bpe.merge_tables(definition["model"]), bpe.splitter_of(definition))
     table = bpe.offset_table(definition)
 
     @settings(deadline=None, max_examples=500, database=None)
@@ -61,13 +62,27 @@ def test_any_text_and_any_ids_are_treated_as_by_the_library(path):
         st.lists(st.integers(0, 300) | st.integers(0, 51_000)),
     )
     def agree(text, ids):
-        assert ids_of(text).tolist() == library.encode(text, add_special_tokens=False).ids
+        texts = [text, "", text[::-1]]
+        wanted = [library.encode(one, add_special_tokens=False).ids for one in texts]
+        assert ids_of(pa.array(["passed over", *texts]).slice(1)).to_pylist() == wanted
         decoded = bpe.texts_of(pa.array([ids], pa.list_(pa.int32())), *table)
         assert decoded.to_pylist() == [library.decode(ids, skip_special_tokens=False)]
 
     agree()
 
 
+def test_no_chunk_ends_after_white_space_or_inside_an_added_token():
+    blanks = [char for char in map(chr, range(0x3100)) if char.isspace()]
+    assert bpe.chunks_of(pa.array([f"{blank} a" for blank in blanks]), [])[0].tolist() == [*range(len(blanks) + 1)]
+
+    definition = json.loads(read_tokenizer())
+    definition["added_tokens"].append(definition["added_tokens"][0] | {"content": "<a.b>", "id": 49_408})
+    library, text = Tokenizer.from_str(json.dumps(definition)), "so, one.<a.b> two"
+    ids_of = bpe.column_encoder(bpe.merge_tables(definition["model"]), bpe.splitter_of(definition))
+    assert ids_of(pa.array([text])).to_pylist() == [library.encode(text, add_special_tokens=False).ids]
+    assert ids_of(pa.array([""])).to_pylist() == [[]]
+
+
 def test_a_long_word_s_places_are_entered_once_and_its_matches_tried_once():
     class Counting(list):
         reads = 0
