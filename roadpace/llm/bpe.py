@@ -46,8 +46,8 @@ _IS_PLAIN_LETTER = np.array([chr(code) in _PLAIN_LETTERS for code in range(256)]
 _PROBE = f"It's 12 34,  A - b.\n\nc d,e {_PLAIN_LETTERS} "
 
 _NEVER = 2**31
-_SLICE_BYTES = 2**21
-_MAX_TABLE_ENTRIES = 400_000
+_SLICE_BYTES = 2**20
+_MAX_TABLE_ENTRIES = 150_000
 
 
 class MergeTables(NamedTuple):
