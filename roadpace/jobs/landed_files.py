@@ -48,13 +48,15 @@ def ingest(
     checkpoint: str,
     as_line_tables: bool = False,
     multiline: bool = True,
+    stray_after: int | None = None,
 ) -> Counter[str]:
     """Take in the files that have landed since the last run, and count their lines by status.
 
     Complete readings go to `table`, typed and divided by event date. Other lines go to `quarantine`
     with their text and the reason. `checkpoint` remembers which files are done. The landing folder
     holds CSV files, or with `as_line_tables` Parquet tables of whole files' numbered lines. With
-    `multiline`, the quoted values of CSV files may span lines.
+    `multiline`, the quoted values of CSV files may span lines. With `stray_after` they may span only so many,
+    and a stray quote costs just its own line instead of the rest of its file, or the whole run.
     """
     accepted, rejected = RowTable(table, "event_date"), RowTable(quarantine)
     counts: Counter[str] = Counter()
@@ -62,7 +64,7 @@ def ingest(
     def take_in(landed: DataFrame, batch: Batch) -> None:
         lines = landed if as_line_tables else number_lines(landed)
         if multiline and not as_line_tables:
-            lines = join_records(lines)
+            lines = join_records(lines, stray_after=stray_after)
         readings = parse_readings(scan_lines(lines)).withColumn("status", line_status())
         source = [name for name in lines.columns if name != "line"]
         with workspace.cached(readings):

@@ -70,3 +70,41 @@ def test_training_publishing_and_ingesting_keep_every_record_whole(spark, tmp_pa
     run("publish --history @csv --broker @ --all-columns --rejects @short --clock 1970-01-01T00:00:09Z")
     bodies = [json.loads(row.value) for row in spark.read.parquet(f"{tmp_path}/{schemas.TOPIC}").collect()]
     assert sorted(bodies, key=lambda body: body["timestamp"]) == [row | {"ts": 9} for row in rows]
+
+
+def with_strays_apart(lines: list[str], stray_after: int) -> list[tuple[int, str]]:
+    """The `csv` module's records, but singly the lines of those that are too long or swallow a line past the end."""
+    reader, records, done = csv.reader(f"{line}\n" for line in [*lines, "past the end"]), [], 0
+    for _ in reader:
+        span = lines[done : reader.line_num]
+        is_stray = len(span) > stray_after or reader.line_num > len(lines)
+        records += enumerate(span if is_stray else ["\n".join(span)], done + 1)
+        done = reader.line_num
+    return records
+
+
+@pytest.mark.parametrize("block_lines", [3, 100_000])
+def test_the_lines_that_a_stray_quote_swallows_are_given_back(spark, block_lines):
+    chance, texts = random.Random(block_lines), ['"open', 'shut",1', 'a,"b"', '""', "", *["plain,1"] * 6]
+    files = [chance.choices(texts, k=size) for size in (600, 30, 31, 1)]
+    files += [["id", '"stray', *["swallowed"] * 30], ['"'], ['"a', "b", "c", 'd"', '"a', "b", "c", "d", 'e"']]
+    lines = [
+        {"file_id": file_id, "line_no": number, "line": text}
+        for file_id, file in enumerate(files)
+        for number, text in enumerate(file, 1)
+    ]
+    records = join_records(samples.frame(spark, lines, schemas.CSV_LINES), block_lines, 20, stray_after=4)
+    assert sorted(records.select("file_id", "line_no", "line").collect()) == [
+        (file_id, *record) for file_id, file in enumerate(files) for record in with_strays_apart(file, 4)
+    ]
+
+
+def test_ingesting_quarantines_only_the_line_with_the_stray_quote(spark, tmp_path, capsys):
+    rows = [samples.csv_line(samples.reading(n).values()) + (',"two\nlines"' if n < 3 else ",") for n in range(20)]
+    rows[5] = f'"{rows[5]}'
+    (tmp_path / "csv").mkdir()
+    (tmp_path / "csv" / "a.csv").write_text("\n".join([",".join([*samples.reading(), "note"]), *rows]))
+    line = "ingest --landed @csv --output @table --rejects @bad --checkpoint @seen --stray-after 50"
+    cli.main(line.replace("@", f"{tmp_path}/").split())
+    assert json.loads(capsys.readouterr().out) == {"accepted": 19, "bad_time": 1}
+    assert spark.read.parquet(f"{tmp_path}/bad").select("line_no", "line").collect() == [(10, rows[5])]
