@@ -28,7 +28,7 @@ from roadpace.schemas import MEASURES, TOPIC
 from roadpace.sources import csv_files, files, tables
 from roadpace.sources.receivers import FolderReceiver, InfluxReceiver, Receiver
 from roadpace.sources.topics import STARTS, FolderTopic, Topic, open_topic
-from roadpace.streaming import alerts, dashboards, routing, trips
+from roadpace.streaming import alerts, dashboards, routing, trips, unknown_fields
 from roadpace.streaming.refresh import DailyRefresh
 from roadpace.streaming.runner import Run
 from roadpace.streaming.scoring import start_scoring
@@ -72,8 +72,9 @@ _FORMAT = _optional(
     choices=("csv", "csv-lines", "parquet"),
     default="csv",
 )
-_HISTORY = (_required("--history", "raw readings: header CSV files or a Parquet table"), _FORMAT)
-_LANDED = (_required("--landed", "header CSV files, or a Parquet table of their lines"), _FORMAT)
+_STRAY = _optional("--stray-after", "in csv, a quote that is open for more lines than this is a stray one", type=int)
+_HISTORY = (_required("--history", "raw readings: header CSV files or a Parquet table"), _FORMAT, _STRAY)
+_LANDED = (_required("--landed", "header CSV files, or a Parquet table of their lines"), _FORMAT, _STRAY)
 _MODEL = _required("--model", "folder of the saved model")
 _OUTPUT = _required("--output", "folder to write to")
 _REJECTS = _required("--rejects", "folder for the rows that are set aside")
@@ -189,6 +190,7 @@ def export_model(spark: SparkSession, args: Namespace) -> None:
     _OUTPUT,
     _optional("--history", "raw readings for the first version; read only if there is none yet"),
     _FORMAT,
+    _STRAY,
     _optional("--through", "the last record date that is finished; else all are", type=date.fromisoformat),
 )
 def grow_dictionaries(spark: SparkSession, args: Namespace) -> None:
@@ -206,6 +208,25 @@ def list_payload_keys(spark: SparkSession, args: Namespace) -> None:
     payload_keys(FolderTopic(args.messages).read(spark)).write.parquet(args.output)
 
 
+@_command(*_STREAM, _OUTPUT)
+def keep_unknown_fields(spark: SparkSession, args: Namespace) -> None:
+    """Keep what the topic's messages carry beyond the ten fields, in a table by record date."""
+    unknown_fields.start_keeping(_messages(spark, args), args.output, _run(args)).awaitTermination()
+
+
+@_command(
+    _required("--archive", "folder that archive wrote"),
+    _required("--kept", "folder that keep-unknown-fields wrote"),
+    _optional("--field", "KEY=TYPE, such as lane=int; repeatable", action="append", required=True),
+    _OUTPUT,
+)
+def adopt_fields(spark: SparkSession, args: Namespace) -> None:
+    """Write the archive with a typed column for each named key, back to its first appearance, into a new folder."""
+    fields = dict(field.rsplit("=", 1) for field in args.field)
+    archived, kept = RowTable(args.archive).read(spark), unknown_fields.read_kept(spark, args.kept)
+    unknown_fields.with_adopted(archived, kept, fields).write.parquet(args.output)
+
+
 @_command(*_HISTORY, _MODEL)
 def train_speed_forest(spark: SparkSession, args: Namespace) -> None:
     """Train and save a random forest of speed, and print its report."""
@@ -263,7 +284,7 @@ def publish(spark: SparkSession, args: Namespace) -> None:
     if not args.all_columns:
         replay.publish_history(_history(spark, args), _topic(args), clock)
     elif args.format != "parquet" and args.rejects:
-        lines = csv_files.read_csv_lines(spark, args.history, multiline=args.format == "csv")
+        lines = csv_files.read_csv_lines(spark, args.history, **_csv_layout(args))
         replay.publish_all_columns(lines, _topic(args), args.rejects, clock)
     else:
         raise SystemExit("--all-columns needs CSV files and --rejects")
@@ -418,7 +439,7 @@ def top_senders(spark: SparkSession, args: Namespace) -> None:
 @_command(*_LANDED, _OUTPUT, _REJECTS, _required("--checkpoint", "folder that remembers ingested files"))
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Validate newly landed files into a typed table by day, quarantining bad lines."""
-    layout = {"as_line_tables": args.format == "parquet", "multiline": args.format == "csv"}
+    layout = {"as_line_tables": args.format == "parquet", **_csv_layout(args)}
     _print(landed_files.ingest(spark, args.landed, args.output, args.rejects, args.checkpoint, **layout))
 
 
@@ -493,13 +514,17 @@ def list_queries(spark: SparkSession, args: Namespace) -> None:
 def _history(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.format == "parquet":
         return tables.read_history(spark, args.history)
-    return csv_files.read_csv_history(spark, args.history, multiline=args.format == "csv")
+    return csv_files.read_csv_history(spark, args.history, **_csv_layout(args))
 
 
 def _lines(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.format == "parquet":
         return tables.read_lines(spark, args.landed)
-    return csv_files.read_csv_lines(spark, args.landed, multiline=args.format == "csv")
+    return csv_files.read_csv_lines(spark, args.landed, **_csv_layout(args))
+
+
+def _csv_layout(args: Namespace) -> dict[str, Any]:
+    return {"multiline": args.format == "csv", "stray_after": args.stray_after}
 
 
 def _topic(args: Namespace) -> Topic:

@@ -99,20 +99,29 @@ def payload_keys(messages: DataFrame) -> DataFrame:
     which it was `first_seen` and `last_seen`. Bodies are read as variants, so no key need be named beforehand.
     One that has a key twice is no variant, and counts as malformed here.
     """
-    text = F.col("value").cast("string")
-    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARKER}"]')))
-    parsed = compute_once(messages.select("timestamp", F.when(F.is_valid_utf8(text), framed).alias("parts")), ["parts"])
-    entries = parsed.where(F.try_variant_get("parts", "$[1]", "string") == _END_MARKER).select(
-        "timestamp", F.explode(F.try_variant_get("parts", "$[0]", "map<string, variant>")).alias("name", "content")
-    )
-    sql_type = F.substring_index(F.coalesce(F.schema_of_variant("content"), F.lit("VOID")), "<", 1)
-    kinds = F.create_map(*[F.lit(name) for pair in _JSON_KINDS.items() for name in pair])
-    kind = F.coalesce(F.try_element_at(kinds, sql_type), F.lit("number"))
+    entries = with_entries(messages).select("timestamp", F.explode("entries").alias("name", "content"))
+    kind = json_kind("content")
     return entries.groupBy("name", kind.alias("kind"), F.col("name").isin(*READING_FIELDS).alias("known")).agg(
         F.count("*").alias("messages"), F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen")
     )
 
 
+def with_entries(messages: DataFrame) -> DataFrame:
+    """The messages whose body is one JSON value, with `entries`: its variants by key, or null if it is no object."""
+    text = F.col("value").cast("string")
+    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARKER}"]')))
+    parsed = compute_once(messages.withColumn("parts", F.when(F.is_valid_utf8(text), framed)), ["parts"])
+    whole = parsed.where(F.try_variant_get("parts", "$[1]", "string") == _END_MARKER)
+    return whole.withColumn("entries", F.try_variant_get("parts", "$[0]", "map<string, variant>")).drop("parts")
+
+
+def json_kind(variant: str) -> Column:
+    """What JSON calls the value in that column: string, number, boolean, null, array or object."""
+    sql_type = F.substring_index(F.coalesce(F.schema_of_variant(variant), F.lit("VOID")), "<", 1)
+    kinds = F.create_map(*[F.lit(name) for pair in _JSON_KINDS.items() for name in pair])
+    return F.coalesce(F.try_element_at(kinds, sql_type), F.lit("number"))
+
+
 def unscorable_reason() -> Column:
     """Why a row of `message_readings` cannot be scored, or null if it can."""
     return (

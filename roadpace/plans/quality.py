@@ -11,6 +11,7 @@ from roadpace.operators.messages import decode_messages, message_readings, paylo
 from roadpace.operators.readings import complete_readings, located_readings
 from roadpace.plans.dataset import csv_lines, message_stream, observations, topic_messages
 from roadpace.sources.csv_files import scan_lines
+from roadpace.streaming import unknown_fields
 from roadpace.streaming.progress import PartitionProgress
 
 
@@ -53,6 +54,13 @@ def payload_schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return payload_keys(topic_messages(spark, data_dir))
 
 
+def stream_unknown_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep what the stream's messages carry beyond the ten fields, and list every value that was kept."""
+    stream, run, folder = message_stream(spark, data_dir)
+    unknown_fields.start_keeping(stream, f"{folder}/unknown", run).awaitTermination()
+    return unknown_fields.listed(unknown_fields.read_kept(spark, f"{folder}/unknown"))
+
+
 def tracker_clock_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vehicle's typical lag from reading to record, which exposes trackers with a wrong clock."""
     return quality.clock_report(message_readings(topic_messages(spark, data_dir), filtered_on=["event_time"]))
