@@ -7,7 +7,8 @@ compatible with the one after it, else the next shorter, and retreats when none
 row leads to any place, so each place is entered at most once and the time is linear.
 
 The tokenizer's own normaliser and splitter say where words end, since that depends on their Unicode tables.
-Texts are first cut, as arrays, where a word surely ends, so that Python meets each distinct chunk only once.
+Texts are first cut, as arrays, where a word surely ends. The distinct chunks that are one short, plain word are
+encoded all at once (see `bpe_lockstep`), and Python meets each of the others only once.
 Every row is handled where it lies; only the vocabulary's tables are broadcast.
 """
 
@@ -28,6 +29,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from roadpace.llm.arrays import offsets_of, text_slices
+from roadpace.llm.bpe_lockstep import LockstepEncoder, TokenArrays, automaton_arrays
 from roadpace.llm.tokens import read_tokenizer
 
 # Byte-level vocabularies spell these bytes as themselves, and the others in turn as the code points from 256.
@@ -40,21 +42,24 @@ _WORD_END = 0x400
 _MAYBE_BLANK = np.isin(np.arange(256), [*range(0x21), 0x7F, 0xC2, 0xE1, 0xE2, 0xE3])
 
 # A chunk that is one word of Latin-1 letters is spelt without the tokenizer's help.
-_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]++")
+_PLAIN_LETTER = "[A-Za-zÀ-ÖØ-öø-ÿ]"
+_PLAIN_WORD = re.compile(f" ?{_PLAIN_LETTER}++")
+_SHORT_PLAIN_WORD = f"^ ?{_PLAIN_LETTER}{{1,32}}$"
 _PLAIN_LETTERS = "".join(filter(_PLAIN_WORD.fullmatch, map(chr, range(256))))
 _IS_PLAIN_LETTER = np.array([chr(code) in _PLAIN_LETTERS for code in range(256)])
-_PROBE = f"It's 12 34,  A - b.\n\nc d,e {_PLAIN_LETTERS} "
+_PROBE = f"It's 12 34,  A - b.\n\nc d,e\nf\n(g {_PLAIN_LETTERS} "
 
 _NEVER = 2**31
-_SLICE_BYTES = 2**20
-_MAX_TABLE_ENTRIES = 150_000
+_SLICE_BYTES = 2**21
+_MAX_TABLE_ENTRIES = 50_000
 
 
 class MergeTables(NamedTuple):
     """Tokens are numbered by age here: the single symbols, then one for each merge in order.
 
     Per token, `ids` has its id in the vocabulary, `parts` the two that it is merged from, and `shorter` the
-    longest other token that it ends with, or -1. `merges` leads from the parts back to the token.
+    longest other token that it ends with, or -1. `merges` leads from the parts back to the token. `arrays` has
+    the same in numpy.
     """
 
     automaton: ahocorasick.Automaton
@@ -64,6 +69,7 @@ class MergeTables(NamedTuple):
     shorter: list[int]
     merges: dict[tuple[int, int], int]
     word_end: int
+    arrays: TokenArrays | None = None
 
 
 def encode(documents: DataFrame, tokenizer: str | None = None) -> DataFrame:
@@ -140,7 +146,9 @@ def merge_tables(model: dict) -> MergeTables:
     for spelling in spellings:
         endings = (spelling[start:] for start in range(1, len(spelling)))
         tables.shorter.append(next((arising[ending] for ending in endings if ending in arising), -1))
-    return tables
+    by_token = (np.array(column, np.int32) for column in (tables.ids, tables.lengths, tables.shorter))
+    merged = np.array(list(tables.merges), np.int32).reshape(-1, 2)
+    return tables._replace(arrays=TokenArrays(*automaton_arrays(arising), *by_token, merged))
 
 
 def _stay_apart(tables: MergeTables, left: int, right: int, until: int = _NEVER) -> bool:
@@ -221,7 +229,8 @@ def chunks_of(texts: pa.Array, stops: list[int]) -> tuple[np.ndarray, pa.Array]:
     """The offsets at which each text's chunks begin, and the chunks of all texts in a row; no text may be null.
 
     A chunk ends before a space or line feed that follows no white space, and before `stops` that follow a
-    Latin-1 letter. A place that is passed over only makes a chunk longer.
+    Latin-1 letter. A line feed between two such chunks is one of its own. A place that is passed over only makes
+    a chunk longer.
     """
     texts = texts.cast(pa.large_string())
     _, bounds, data = texts.buffers()
@@ -237,6 +246,8 @@ def chunks_of(texts: pa.Array, stops: list[int]) -> tuple[np.ndarray, pa.Array]:
     after_letter = np.where(first == 0xC3, _IS_PLAIN_LETTER[last | 64], _IS_PLAIN_LETTER[last] & (first < 0x80))
     cut = np.zeros(len(codes) + 1, bool)
     cut[places] = np.where(np.isin(codes[places], stops), after_letter, ~_MAYBE_BLANK[first])
+    feeds = places[(codes[places] == ord("\n")) & cut[places]]
+    cut[feeds + 1] |= ~_MAYBE_BLANK[codes.take(feeds + 1, mode="clip")]
     cut[bounds] = True
     starts = np.flatnonzero(cut)
     chunks = pa.Array.from_buffers(pa.large_string(), len(starts) - 1, [None, *map(pa.py_buffer, (starts, codes))])
@@ -255,7 +266,7 @@ def _word_finder(splitter: dict) -> tuple[Callable[[str], list[str]], dict[int,
 
 
 def column_encoder(tables: MergeTables, splitter: dict) -> Callable[[pa.Array], pa.Array]:
-    """From texts that are not null to their lists of ids. A chunk is split and encoded only when first met."""
+    """From texts that are not null to their lists of ids. Equal chunks of one call are encoded once."""
     (words_of, spelling), word_ids = _word_finder(splitter), word_encoder(tables)
     special = {token["content"]: array("i", [token["id"]]).tobytes() for token in splitter["added_tokens"]}
     around_special = re.compile(f"({'|'.join(map(re.escape, sorted(special, key=len, reverse=True))) or '(?!)'})")
@@ -269,19 +280,36 @@ def column_encoder(tables: MergeTables, splitter: dict) -> Callable[[pa.Array],
             for part in around_special.split(chunk)
         ])
 
-    known, stops = _Table(chunk_ids), _stops(splitter)
+    known, stops, lockstep = _Table(chunk_ids), _stops(splitter), LockstepEncoder(tables.arrays, tables.word_end)
+    symbols = pa.array([[*map(ord, spelling.get(code) or "")] for code in range(256)], pa.list_(pa.int32()))
+
+    def all_at_once(chunks: pa.Array) -> pa.Array:
+        joined = pc.binary_join(pa.ListArray.from_arrays([0, len(chunks)], chunks.cast(pa.string())), "")[0].as_py()
+        letters = np.frombuffer(joined.encode("latin-1"), np.uint8)
+        return lockstep.encode(_joined(symbols.take(letters), offsets_of(pc.utf8_length(chunks).to_numpy())))
+
+    def one_by_one(chunks: pa.Array) -> pa.Array:
+        found = list(map(known.__getitem__, chunks.to_numpy(zero_copy_only=False)))
+        offsets = offsets_of(np.fromiter(map(len, found), np.int64, len(found)) // 4).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(found), np.int32))
 
     def ids_of(texts: pa.Array) -> pa.Array:
         firsts, chunks = chunks_of(texts, stops)
         coded = chunks.dictionary_encode()
-        distinct = list(map(known.__getitem__, coded.dictionary.to_numpy(zero_copy_only=False)))
-        offsets = offsets_of(np.fromiter(map(len, distinct), np.int64, len(distinct)) // 4).astype(np.int32)
-        lists = pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(distinct), np.int32)).take(coded.indices)
-        return pa.ListArray.from_arrays(lists.offsets.take(firsts), lists.values)
+        short = pc.match_substring_regex(coded.dictionary, _SHORT_PLAIN_WORD).to_numpy(zero_copy_only=False)
+        plain, others = (coded.dictionary.filter(side) for side in (short, ~short))
+        lists = pa.concat_arrays([all_at_once(plain), one_by_one(others)])
+        places = np.where(short, np.cumsum(short), np.count_nonzero(short) + np.cumsum(~short)) - 1
+        return _joined(lists.take(places).take(coded.indices), firsts)
 
     return ids_of
 
 
+def _joined(lists: pa.ListArray, bounds: np.ndarray) -> pa.ListArray:
+    """The lists from each of the `bounds` to the next as one."""
+    return pa.ListArray.from_arrays(lists.offsets.take(bounds), lists.values)
+
+
 class _Table(dict):
     """A table too large to fill beforehand. An entry is computed when first read, and a full table starts afresh."""
 

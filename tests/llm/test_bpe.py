@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from roadpace.llm import bpe
+from roadpace.llm import bpe, bpe_lockstep
 from roadpace.llm.tokens import DEFAULT_TOKENIZER, read_tokenizer
 from tests.llm.samples import frame, prose
 
@@ -46,9 +46,28 @@ def test_backtracking_equals_merging_under_random_vocabularies(suffix):
                 names.append(left + right)
         draw.shuffle(names)
         model = {"type": "BPE", "vocab": dict(zip(names, itertools.count())), "merges": merges}
-        ids_of = bpe.word_encoder(bpe.merge_tables(model | {"end_of_word_suffix": suffix}))
-        for word in ("".join(letters) for n in range(1, 9) for letters in itertools.product("ab", repeat=n)):
-            assert [names[token] for token in ids_of(word)] == merged_one_by_one(word, merges, suffix)
+        tables = bpe.merge_tables(model | {"end_of_word_suffix": suffix})
+        words = ["".join(letters) for n in range(1, 9) for letters in itertools.product("ab", repeat=n)]
+        wanted = [[*map(names.index, merged_one_by_one(word, merges, suffix))] for word in words]
+        assert list(map(bpe.word_encoder(tables), words)) == wanted
+        lockstep = bpe_lockstep.LockstepEncoder(tables.arrays, tables.word_end)
+        assert lockstep.encode(pa.array([[*map(ord, word)] for word in words])).to_pylist() == wanted
+
+
+def test_pairs_that_share_a_slot_of_the_compatibility_table_keep_their_own_answers(path, monkeypatch):
+    monkeypatch.setattr(bpe_lockstep, "_PAIR_SLOTS", 16)
+    definition, draw = json.loads(read_tokenizer(path)), random.Random(0)
+    ids_of = bpe.column_encoder(bpe.merge_tables(definition["model"]), bpe.splitter_of(definition))
+    words = ["".join(draw.choices("eetanrsoiÉéßH", k=draw.randint(1, 40))) for _ in range(3_000)]
+    text = "".join(draw.choice([" ", " ", "\n", "\n\n", " \n", ".\n", "\n "]) + word for word in words)
+    wanted = Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+    assert [ids_of(pa.array([text])).to_pylist() for _ in range(2)] == [[wanted]] * 2
+
+
+def test_a_symbol_without_a_token_is_refused():
+    tables = bpe.merge_tables({"type": "BPE", "vocab": {"a": 0}, "merges": []})
+    with pytest.raises(ValueError, match="every symbol"):
+        bpe_lockstep.LockstepEncoder(tables.arrays, 0).encode(pa.array([[*b"ab"]]))
 
 
 def test_any_text_and_any_ids_are_treated_as_by_the_library(path):
