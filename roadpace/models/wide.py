@@ -16,12 +16,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadpace import workspace
+from roadpace.models import descent
 from roadpace.models.classifiers import logistic, with_decision
 from roadpace.models.dictionary import Dictionary
 from roadpace.models.features import CONGESTED
@@ -128,17 +128,10 @@ def _by_lbfgs(folded: DataFrame, layout: VectorLayout, penalty: float) -> DataFr
 
 
 def _logistic_by_lbfgs(folded: DataFrame, layout: VectorLayout, penalty: float) -> DataFrame:
-    """Folded readings become one weighted row for each class among them. MLlib minimises the mean loss."""
-    n, y = F.col("n"), F.col("y")
-    classes = F.stack(F.lit(2), F.lit(0.0), n * (1 - y), F.lit(1.0), n * y).alias("label", "share")
-    rows = folded.select(layout.vector(F.col("entries"), "features"), classes).where(F.col("share") > 0)
-    learner = LogisticRegression(
-        weightCol="share", standardization=False, regParam=penalty / layout.scaler.n, tol=1e-11, maxIter=_MAX_ITERATIONS
-    )
-    return _as_table(folded, _converged(learner, rows))
+    return descent.minimise(folded, layout, penalty, is_logistic=True, max_passes=_MAX_ITERATIONS)
 
 
-def _converged(learner: LinearRegression | LogisticRegression, rows: DataFrame) -> np.ndarray:
+def _converged(learner: LinearRegression, rows: DataFrame) -> np.ndarray:
     fitted = learner.fit(rows)
     if fitted.summary.totalIterations >= _MAX_ITERATIONS:
         raise ArithmeticError(f"no convergence in {_MAX_ITERATIONS} iterations")

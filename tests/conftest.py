@@ -35,9 +35,10 @@ def spark() -> Iterator[SparkSession]:
 
 
 @pytest.fixture
-def own_session(spark: SparkSession) -> SparkSession:
-    """A session whose settings a test may change."""
-    return spark.newSession()
+def own_session(spark: SparkSession) -> Iterator[SparkSession]:
+    """A session whose settings a test may change. Commands take the active session, so it must not stay that."""
+    yield spark.newSession()
+    spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
 
 
 @pytest.fixture(scope="session")

@@ -294,3 +294,21 @@ def _writes(chance: random.Random, stored: Sequence[dict]) -> list[dict]:
         }
         rows += [{"write_id": write_id, **key, **values}] * chance.choice((1, 1, 1, 2))
     return chance.sample(rows, len(rows))
+
+
+def town_history(count: int) -> list[dict]:
+    """Vehicles of two types, in twelve cells and four hours that are very unequally busy."""
+    chance, readings = random.Random(11), []
+    for _ in range(count):
+        vehicle, street, hour = (int(size * chance.random() ** 3) for size in (40, 12, 4))
+        usual = 10 + 5 * (vehicle % 3) + 7 * ((street + hour) % 4)
+        readings.append(
+            reading(
+                3_600 * hour,
+                id=str(vehicle),
+                type=str(vehicle % 2),
+                latitude=43.601 + street / 100,
+                speed_kmh=chance.randrange(2 * usual),
+            )
+        )
+    return history(readings)

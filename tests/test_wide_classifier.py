@@ -128,3 +128,13 @@ def test_it_beats_the_narrow_logistic_regression_on_held_out_rows(spark, data_ro
     missed = np.abs([[row.probability - row.congested, narrow[row.row_id] - row.congested] for row in held_out])
     own, other = -np.log1p(-missed).mean(0)
     assert own < 0.95 * other
+
+
+def test_pairs_converge_in_few_passes_when_the_readings_far_outweigh_the_penalty(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(wide, "_MAX_ITERATIONS", 80)
+    rows = samples.town_history(3_000)
+    history = samples.frame(spark, rows, schemas.HISTORY)
+    found = training.train_congestion_wide(history, str(tmp_path), penalty=0.01).held_out_predictions()
+    held_out = [row for row in rows if samples.bucket(row["row_id"]) >= 80]
+    wanted = by_newton(rows, held_out, training.CROSSED_FEATURES, 0.01)
+    assert [row.probability for row in found.orderBy("row_id").collect()] == pytest.approx(wanted, abs=1e-5)
