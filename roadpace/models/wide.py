@@ -5,7 +5,7 @@ With the numbers divided by their deviation and the labels as 0 or 1, the fits o
     Σ (speed - b - w·x)²  +  penalty Σw²    and    2 Σ log loss(congested, b + w·x)  +  penalty Σw².
 
 Readings with equal features are folded first, which also thins out a hot vehicle. While the solver's vectors
-are within the broadcast limit, MLlib's L-BFGS fits them. Beyond it the weights are a table throughout, and
+are within the broadcast limit, the L-BFGS of `descent` fits them. Beyond it the weights are a table throughout, and
 conjugate gradients run as joins. Either way they end up beside their labels in the dictionary table.
 """
 
@@ -15,8 +15,6 @@ from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,7 +32,7 @@ from roadpace.operators.lookup import Lookup, Size
 _SOLVER_BYTES_PER_WEIGHT = 32 * 8
 _MAX_ITERATIONS = 2_000
 _MAX_NEWTON_STEPS = 100
-_INTERCEPT = -1
+_INTERCEPT = descent.INTERCEPT
 
 # From the folded readings, their layout and the penalty to a table of each `slot` and its `weight`.
 Solver = Callable[[DataFrame, VectorLayout, float], DataFrame]
@@ -108,41 +106,13 @@ def _fitted[Line: WideRegression](
 
 
 def _by_lbfgs(folded: DataFrame, layout: VectorLayout, penalty: float) -> DataFrame:
-    """MLlib minimises the mean error, and divides its penalty by the labels' weighted deviation. Both are undone."""
-    n, y, total = F.col("n"), F.col("y"), layout.scaler.n
-    mean, varies = folded.agg(F.sum(n * y) / total, F.min(y) < F.max(y)).first()
-    found = np.append(mean, np.zeros(layout.size))
-    if varies:
-        (deviation,) = folded.agg(F.sqrt(F.sum(n * (y - mean) ** 2) / (total - F.sum(n * n) / total))).first()
-        learner = LinearRegression(
-            labelCol="y",
-            weightCol="n",
-            solver="l-bfgs",
-            standardization=False,
-            regParam=penalty * deviation / total,
-            tol=1e-13,
-            maxIter=_MAX_ITERATIONS,
-        )
-        found = _converged(learner, folded.select(layout.vector(F.col("entries"), "features"), n, y))
-    return _as_table(folded, found)
+    return descent.minimise(folded, layout, penalty, is_logistic=False, max_passes=_MAX_ITERATIONS)
 
 
 def _logistic_by_lbfgs(folded: DataFrame, layout: VectorLayout, penalty: float) -> DataFrame:
     return descent.minimise(folded, layout, penalty, is_logistic=True, max_passes=_MAX_ITERATIONS)
 
 
-def _converged(learner: LinearRegression, rows: DataFrame) -> np.ndarray:
-    fitted = learner.fit(rows)
-    if fitted.summary.totalIterations >= _MAX_ITERATIONS:
-        raise ArithmeticError(f"no convergence in {_MAX_ITERATIONS} iterations")
-    return np.append(fitted.intercept, fitted.coefficients.toArray())
-
-
-def _as_table(folded: DataFrame, weights: np.ndarray) -> DataFrame:
-    slots = np.arange(len(weights)) + _INTERCEPT
-    return folded.sparkSession.createDataFrame(pa.table({"slot": slots, "weight": weights}))
-
-
 def _certain(folded: DataFrame, layout: VectorLayout, penalty: float) -> DataFrame:
     intercept = math.inf if folded.first()["y"] else -math.inf
     slots = folded.sparkSession.range(_INTERCEPT, layout.size).toDF("slot")

@@ -39,7 +39,7 @@ def closed_form(rows: list[dict], subjects: list[dict], features: tuple[str, ...
     def labels(row: dict) -> set[tuple]:
         cell = tuple(math.floor(float(row[axis]) * 100) for axis in ("latitude", "longitude"))
         values = {"id": row["id"], "type": row["type"], "hour": row["timestamp"][11:13], "cell": cell}
-        return {item for item in values.items() if item[0] in features}
+        return {(name, *map(values.get, name.split("_"))) for name in features if name not in schemas.MEASURES}
 
     def design(some: list[dict]) -> np.ndarray:
         return np.array([
@@ -119,3 +119,12 @@ def test_it_beats_the_hourly_model_on_held_out_rows(spark, data_root):
     errors = np.array([[row.prediction - row.speed_kmh, line[row.row_id] - row.speed_kmh] for row in held_out])
     own, hourly = np.sqrt((errors**2).mean(0))
     assert own < 0.95 * hourly
+
+
+def test_pairs_converge_in_few_passes_when_the_readings_far_outweigh_the_penalty(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(wide, "_MAX_ITERATIONS", 50)
+    rows, features = samples.town_history(3_000), training.CROSSED_FEATURES
+    trained = training.train_speed_wide(samples.frame(spark, rows, schemas.HISTORY), str(tmp_path), features, 0.01)
+    found = [row.prediction for row in trained.held_out_predictions().orderBy("row_id").collect()]
+    held_out = [row for row in rows if samples.bucket(row["row_id"]) >= 80]
+    assert found == pytest.approx(closed_form(rows, held_out, features, 0.01), abs=1e-4)
