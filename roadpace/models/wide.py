@@ -79,7 +79,9 @@ def fit_logistic(training: DataFrame, layout: VectorLayout, penalty: float) -> t
 
 
 def _fits_one_process(layout: VectorLayout) -> bool:
-    return Size(bytes=layout.size * _SOLVER_BYTES_PER_WEIGHT).fits_one_task(layout.dictionary.table.sparkSession)
+    """The vehicles' own weights do not count, as they stay on the executors."""
+    held = Size(bytes=descent.Places.of(layout).size * _SOLVER_BYTES_PER_WEIGHT)
+    return held.fits_one_task(layout.dictionary.table.sparkSession)
 
 
 def _fitted[Line: WideRegression](

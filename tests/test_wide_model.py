@@ -11,7 +11,7 @@ from pyspark.ml.feature import StandardScaler
 
 from roadpace import cli, schemas
 from roadpace.jobs import training
-from roadpace.models import wide
+from roadpace.models import descent, wide
 from roadpace.models.model import Model
 from roadpace.operators.lookup import BROADCAST_LIMIT_SETTING
 from roadpace.plans import speed
@@ -128,3 +128,22 @@ def test_pairs_converge_in_few_passes_when_the_readings_far_outweigh_the_penalty
     found = [row.prediction for row in trained.held_out_predictions().orderBy("row_id").collect()]
     held_out = [row for row in rows if samples.bucket(row["row_id"]) >= 80]
     assert found == pytest.approx(closed_form(rows, held_out, features, 0.01), abs=1e-4)
+
+
+def test_the_driver_holds_only_the_busiest_vehicles_weights(own_session, tmp_path, monkeypatch):
+    own_session.conf.set(BROADCAST_LIMIT_SETTING, 10_000)
+    monkeypatch.delattr(wide, "_by_joins")
+    monkeypatch.setattr(descent, "_MOST_BLOCK_ROWS", 200)
+    rows, lengths, summed = samples.town_history(1_000), set(), descent._summed
+
+    def noted(blocks, of_block, shared):
+        lengths.add((blocks.getNumPartitions(), len(total := summed(blocks, of_block, shared))))
+        return total
+
+    monkeypatch.setattr(descent, "_summed", noted)
+    trained = training.train_speed_wide(samples.frame(own_session, rows, schemas.HISTORY), str(tmp_path))
+    found = [row.prediction for row in trained.held_out_predictions().orderBy("row_id").collect()]
+    held_out = [row for row in rows if samples.bucket(row["row_id"]) >= 80]
+    assert found == pytest.approx(closed_form(rows, held_out, training.WIDE_FEATURES, 10), abs=1e-4)
+    # The intercept, one of the 40 vehicles, types, hours and cells; with the gradient comes the loss.
+    assert lengths == {(3, 1 + 1 + 2 + 4 + 12), (3, 1 + 1 + 2 + 4 + 12 + 1)}
