@@ -50,9 +50,11 @@ def nearest_points(positions: DataFrame, network: DataFrame) -> DataFrame:
 
     offset = F.col("before") + F.col("along") * own
     point = F.struct("segment_id", "metres", "junctions", F.array(offset, F.col("length") - offset).alias("to_ends"))
-    nearest = F.min_by(point, F.struct(F.round("metres", 6), "at")).alias("point")
-    per_segment = _pieces_in_reach(positions, pieces).groupBy(*_POSITION, "segment_id").agg(nearest)
-    return per_segment.groupBy(*_POSITION).agg(F.sort_array(F.collect_list("point")).alias("points"))
+    ranked = F.struct("segment_id", F.round("metres", 6), "at", point.alias("point"))
+    in_order = F.sort_array(F.collect_list(ranked)).alias("found")
+    found = _pieces_in_reach(positions, pieces).groupBy(*_POSITION).agg(in_order)
+    nearest = F.filter("found", lambda each, at: ~each["segment_id"].eqNullSafe(F.get("found", at - 1)["segment_id"]))
+    return found.select(*_POSITION, nearest["point"].alias("points"))
 
 
 def match_positions(positions: DataFrame, segments: DataFrame) -> DataFrame:

@@ -4,14 +4,17 @@ A reading's candidates are the nearest points of the segments around it. Spark j
 reading's candidate to the next one's, and Viterbi picks the cheapest choice. One id may report without pause, so
 no task gets a trip's readings: they are solved in blocks of time, once for each candidate by which a block can be
 entered and left. The same search then runs over those courses, a few rows per block, and picks one in each.
+Most blocks are short, so a task takes many at a time from its sorted rows, and reads them by column.
 """
 
-from collections.abc import Iterable
-from itertools import groupby, takewhile
-from operator import attrgetter
-from typing import NamedTuple
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
+from itertools import groupby, pairwise, takewhile
+from typing import NamedTuple, Self
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -35,7 +38,8 @@ _OFF_ROAD_SQUARE_METRES = 50
 _DETOUR_METRES = 5
 
 _POSITION = ["latitude", "longitude"]
-_BLOCK = ["id", "trip", "block"]
+_TRIP = ["id", "trip"]
+_BLOCK = [*_TRIP, "block"]
 _COURSES = (
     "id string, trip long, block long, course long, source long, target long, unbroken long, cost double, "
     "last_start long, pieces array<struct<start: long, end: long, readings: long, cost: double, route: array<long>>>"
@@ -43,18 +47,24 @@ _COURSES = (
 _CHOICES = "id string, trip long, block long, course long, open_start long"
 
 
-class Move(NamedTuple):
-    """A way through one stage, from the candidate on segment `source` to that on `target`.
+class _Moves(NamedTuple):
+    """Ways through one stage each, by column, from the candidate on segment `source` to that on `target`.
 
     The leg that arrives at `source` goes on `unbroken` for so many of the stage's readings.
     """
 
-    stage: int
-    source: int | None
-    target: int
-    unbroken: int
-    cost: float
-    detail: object
+    stage: list[int]
+    source: list[int | None]
+    target: list[int]
+    unbroken: list[int]
+    cost: list[float]
+
+    @classmethod
+    def of(cls, rows: pa.RecordBatch) -> Self:
+        return cls(*(_values(rows[name]) for name in cls._fields))
+
+    def total_cost(self, moves: Sequence[int]) -> float:
+        return sum(map(self.cost.__getitem__, moves))
 
 
 def match_routes(located: DataFrame, segments: DataFrame, block_seconds: int = 900) -> DataFrame:
@@ -68,20 +78,9 @@ def match_routes(located: DataFrame, segments: DataFrame, block_seconds: int = 9
     network = workspace.spool(road_network(segments))
     moves = _priced(workspace.spool(_with_fix_before(located, network, block_seconds)), network)
     course_layout, choice_layout = (pa.struct(to_arrow_schema(StructType.fromDDL(ddl))) for ddl in (_COURSES, _CHOICES))
-
-    def courses_of(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        return _table(key, [(number, *course) for number, course in enumerate(_courses(_stages(rows)))], course_layout)
-
-    def choose(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        chosen, open_start = [], None
-        for move in min(cheapest(_stages(rows), None), key=_total_cost):
-            chosen.append((move.stage, move.detail["course"], open_start))
-            open_start = open_start if move.detail["last_start"] is None else move.detail["last_start"]
-        return _table(key, chosen, choice_layout)
-
-    courses = workspace.spool(moves.groupBy(*_BLOCK).applyInArrow(courses_of, _COURSES))
-    as_moves = courses.withColumns({"stage": F.col("block"), "detail": F.struct("course", "last_start")})
-    choices = as_moves.select("id", "trip", *Move._fields).groupBy("id", "trip").applyInArrow(choose, _CHOICES)
+    courses = workspace.spool(_in_stages(moves, _BLOCK).mapInArrow(partial(_courses, course_layout), _COURSES))
+    as_moves = courses.withColumn("stage", F.col("block")).select(*_TRIP, *_Moves._fields, "course", "last_start")
+    choices = _in_stages(as_moves, _TRIP).mapInArrow(partial(_choices, choice_layout), _CHOICES)
     pieces = courses.join(choices, [*_BLOCK, "course"]).select("id", "trip", "open_start", F.inline("pieces"))
 
     in_order = F.sort_array(F.collect_list(F.struct("end", "route")))["route"]
@@ -116,38 +115,46 @@ def _with_fix_before(located: DataFrame, network: DataFrame, block_seconds: int)
 
 
 def _priced(fixes: DataFrame, network: DataFrame) -> DataFrame:
-    """A `Move` from each candidate of the fix before to each of a fix's own, with the segments between as detail.
+    """A move from each candidate of the fix before to each of a fix's own, with the segments between as `path`.
 
     Where no drive is possible the move starts a new leg, as do those to a trip's first fix.
     """
     start, end, fix, before = map(F.col, ("start", "end", "fix", "before"))
+    in_time = _SLACK_METRES + MAX_METRES_PER_SECOND * (fix["time"] - before["time"]) / 1e6
     pairs = (
-        fixes.withColumn("end", F.explode("fix.points"))
-        .withColumn("start", F.explode_outer("before.points"))
+        fixes.select(
+            *_BLOCK,
+            fix["time"].alias("stage"),
+            F.least(F.lit(MAX_DRIVE_METRES), in_time).alias("longest"),
+            great_circle_metres(*[reading[axis] for reading in (before, fix) for axis in _POSITION]).alias("straight"),
+            before["points"].alias("starts"),
+            F.explode("fix.points").alias("end"),
+        )
+        .withColumn("start", F.explode_outer("starts"))
         .withColumns({"source": start["segment_id"], "target": end["segment_id"]})
     )
 
     def through_junctions(way: Column) -> Column:
         metres = start["to_ends"][way["leaves"]] + way["metres"] + end["to_ends"][way["enters"]]
-        return F.struct(metres.alias("metres"), way["path"].alias("path"))
+        return F.when(way.isNotNull(), F.struct(metres.alias("metres"), way["path"].alias("path")))
 
     along = F.abs(start["to_ends"][0] - end["to_ends"][0]).alias("metres")
     directly = F.when(F.col("source") == F.col("target"), F.struct(along, F.array().cast("array<long>").alias("path")))
+    # Spark compiles these, whereas it would interpret the whole row for a function over the array.
+    indirectly = [through_junctions(F.get("ways", at)) for at in range(4)]
     driven = pairs.join(_ways_between(pairs, network), ["source", "target"], "left").withColumn(
-        "drive", F.least(directly, F.array_min(F.transform("ways", through_junctions)))
+        "drive", F.least(directly, *indirectly)
     )
-    in_time = _SLACK_METRES + MAX_METRES_PER_SECOND * (fix["time"] - before["time"]) / 1e6
-    possible = F.col("drive.metres") <= F.least(F.lit(MAX_DRIVE_METRES), in_time)
-    straight = great_circle_metres(*[reading[axis] for reading in (before, fix) for axis in _POSITION])
-    detour = F.when(possible, F.abs(F.col("drive.metres") - straight)).otherwise(0.0)
+    possible = F.col("drive.metres") <= F.col("longest")
+    detour = F.when(possible, F.abs(F.col("drive.metres") - F.col("straight"))).otherwise(0.0)
     return driven.select(
         *_BLOCK,
-        fix["time"].alias("stage"),
+        "stage",
         "source",
         "target",
         F.when(possible, 1).otherwise(0).alias("unbroken"),
         (end["metres"] ** 2 / _OFF_ROAD_SQUARE_METRES + detour / _DETOUR_METRES).alias("cost"),
-        F.when(possible, F.col("drive.path")).alias("detail"),
+        F.when(possible, F.col("drive.path")).alias("path"),
     )
 
 
@@ -166,59 +173,115 @@ def _ways_between(pairs: DataFrame, network: DataFrame) -> DataFrame:
     )
 
 
-def cheapest(stages: list[list[Move]], entry: int | None) -> list[list[Move]]:
+def _in_stages(moves: DataFrame, keys: list[str]) -> DataFrame:
+    return moves.repartition(*keys).sortWithinPartitions(*keys, "stage", "source", "target")
+
+
+def _courses(layout: pa.StructType, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The best course through each block for each way in and out, with its pieces of legs."""
+    for rows in _whole_groups(batches, _BLOCK):
+        moves, paths, found = _Moves.of(rows), _lists(rows["path"]), []
+        for key, stages in _stages_by(rows, _BLOCK):
+            entries = dict.fromkeys(moves.source[at] for at in stages[0])
+            courses = (course for entry in entries for course in _cheapest(moves, stages, entry))
+            for number, course in enumerate(courses):
+                pieces = _pieces(moves, paths, course)
+                unbroken = sum(takewhile(bool, map(moves.unbroken.__getitem__, course)))
+                ends = moves.source[course[0]], moves.target[course[-1]]
+                found.append((*key, number, *ends, unbroken, moves.total_cost(course), pieces[-1][0], pieces))
+        yield pa.RecordBatch.from_struct_array(pa.array(found, layout))
+
+
+def _choices(layout: pa.StructType, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each trip's course in each of its blocks, and the start of the leg that is open on entering it."""
+    for rows in _whole_groups(batches, _TRIP):
+        moves, courses, last_starts, chosen = _Moves.of(rows), _values(rows["course"]), _values(rows["last_start"]), []
+        for key, stages in _stages_by(rows, _TRIP):
+            open_start = None
+            for at in min(_cheapest(moves, stages, None), key=moves.total_cost):
+                chosen.append((*key, moves.stage[at], courses[at], open_start))
+                open_start = open_start if last_starts[at] is None else last_starts[at]
+        yield pa.RecordBatch.from_struct_array(pa.array(chosen, layout))
+
+
+def _cheapest(moves: _Moves, stages: list[range], entry: int | None) -> list[list[int]]:
     """For each candidate that can end the stages, the cheapest moves to it. No leg ends while a move extends it."""
-    live = {entry: (0.0, None)}
-    for moves in stages:
-        options = [move for move in moves if move.source in live]
-        longest, reached = max(move.unbroken for move in options), {}
-        for move in options:
-            cost, trail = live[move.source]
-            if move.unbroken == longest and (move.target not in reached or cost + move.cost < reached[move.target][0]):
-                reached[move.target] = (cost + move.cost, (move, trail))
+    _, source, target, unbroken, cost = moves
+    live = {entry: (0.0, None, None)}
+    for stage in stages:
+        longest, reached = 0, {}
+        for at in stage:
+            if unbroken[at] >= longest and (trail := live.get(source[at])):
+                if unbroken[at] > longest:
+                    longest, reached = unbroken[at], {}
+                total, rival = trail[0] + cost[at], reached.get(target[at])
+                if not rival or total < rival[0]:
+                    reached[target[at]] = (total, at, trail)
         live = reached
-    return [_unwound(trail) for _, trail in live.values()]
+    return [_unwound(trail) for trail in live.values()]
 
 
-def _unwound(trail: tuple | None) -> list[Move]:
+def _unwound(trail: tuple) -> list[int]:
     moves = []
-    while trail:
-        move, trail = trail
-        moves.append(move)
+    while trail[2]:
+        _, at, trail = trail
+        moves.append(at)
     return moves[::-1]
 
 
-def _courses(stages: list[list[Move]]) -> Iterable[tuple]:
-    """The best course through a block for each way in and out, with its pieces of legs."""
-    for entry in dict.fromkeys(move.source for move in stages[0]):
-        for moves in cheapest(stages, entry):
-            pieces = _pieces(moves)
-            unbroken = sum(takewhile(bool, (move.unbroken for move in moves)))
-            yield entry, moves[-1].target, unbroken, _total_cost(moves), pieces[-1][0], pieces
-
-
-def _pieces(moves: list[Move]) -> list[tuple]:
+def _pieces(moves: _Moves, paths: list[Sequence[int]], course: list[int]) -> list[tuple]:
     """The first piece may continue an earlier block's leg. It then has no start, and omits the segment it is on."""
-    starts = sorted({0, *(at for at, move in enumerate(moves) if not move.unbroken)})
+    stage, source, target, unbroken, _ = moves
+    starts = [place for place, at in enumerate(course) if not (place and unbroken[at])]
     pieces = []
-    for first, end in zip(starts, [*starts[1:], len(moves)]):
-        leg, head = moves[first:end], moves[first]
-        on = head.source if head.unbroken else None
-        driven = [on, *(segment for move in leg for segment in (*(move.detail or ()), move.target))]
+    for first, end in pairwise([*starts, len(course)]):
+        leg, head = course[first:end], course[first]
+        driven = [source[head] if unbroken[head] else None]
+        for at in leg:
+            driven += paths[at]
+            driven.append(target[at])
         route = [segment for segment, _ in groupby(driven)][1:]
-        pieces.append((None if head.unbroken else head.stage, leg[-1].stage, len(leg), _total_cost(leg), route))
+        pieces.append((None if unbroken[head] else stage[head], stage[leg[-1]], len(leg), moves.total_cost(leg), route))
     return pieces
 
 
-def _total_cost(moves: list[Move]) -> float:
-    return sum(move.cost for move in moves)
+def _whole_groups(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterator[pa.RecordBatch]:
+    """Sorted rows in batches that end only where a group does."""
+    held = []
+    for batch in filter(len, batches):
+        last = _firsts(batch, keys)[-1]
+        if last or held and any(held[0][key][0] != batch[key][0] for key in keys):
+            yield pa.concat_batches([*held, batch[:last]])
+            held = []
+        held.append(batch[last:])
+    if held:
+        yield pa.concat_batches(held)
+
+
+def _stages_by(rows: pa.RecordBatch, keys: list[str]) -> Iterator[tuple[tuple, list[range]]]:
+    """Each group's key, and the rows of each of its stages."""
+    groups, firsts = _firsts(rows, keys), _firsts(rows, [*keys, "stage"])
+    bounds = [*firsts.tolist(), len(rows)]
+    spans = pairwise([*np.searchsorted(firsts, groups).tolist(), len(firsts)])
+    for key, (first, end) in zip(zip(*(rows[name].take(groups).to_pylist() for name in keys)), spans):
+        yield key, list(map(range, bounds[first:end], bounds[first + 1 : end + 1]))
+
+
+def _firsts(rows: pa.RecordBatch, keys: list[str]) -> np.ndarray:
+    """The rows at which the keys change, and the first."""
+    changes = [pc.not_equal(rows[key][1:], rows[key][:-1]).to_numpy(zero_copy_only=False) for key in keys]
+    return np.flatnonzero(np.append(True, np.any(changes, axis=0)))
 
 
-def _stages(rows: pa.Table) -> list[list[Move]]:
-    moves = sorted(map(Move, *(rows[name].to_pylist() for name in Move._fields)), key=lambda move: move[:3])
-    return [list(stage) for _, stage in groupby(moves, attrgetter("stage"))]
+def _values(numbers: pa.Array) -> list:
+    """Like `to_pylist`, which takes many times as long."""
+    values = numbers.fill_null(0).to_numpy().tolist()
+    for at in pc.indices_nonzero(numbers.is_null()).to_numpy().tolist():
+        values[at] = None
+    return values
 
 
-def _table(key: tuple[pa.Scalar, ...], rows: list[tuple], layout: pa.StructType) -> pa.Table:
-    values = [part.as_py() for part in key]
-    return pa.Table.from_struct_array(pa.array([(*values, *row) for row in rows], layout))
+def _lists(lists: pa.ListArray) -> list[Sequence[int]]:
+    """A null counts as empty."""
+    values, ends = _values(lists.flatten()), np.cumsum(lists.value_lengths().fill_null(0).to_numpy()).tolist()
+    return [values[start:end] if start < end else () for start, end in pairwise([0, *ends])]

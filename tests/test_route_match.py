@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasGroupedOpsMixin
 
 from roadpace import schemas
 from roadpace.operators.readings import located_readings
@@ -142,3 +143,14 @@ def test_the_route_stays_on_the_street_beside_a_nearer_service_road_and_fills_in
 
 def test_without_roads_there_are_no_legs(spark):
     assert matched(spark, [("7", [(0, (10, 20))])], []) == []
+
+
+@pytest.mark.parametrize("batch_rows", [3, 10_000])
+def test_many_trips_are_solved_without_a_call_for_each_wherever_the_batches_end(own_session, monkeypatch, batch_rows):
+    own_session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+    monkeypatch.delattr(PandasGroupedOpsMixin, "applyInArrow")
+    at = [(10 + step / 1_000, 20) for step in range(5)]
+    street = [road(step, (step, step + 1), 50, at[step], at[step + 1]) for step in range(4)]
+    trip = [(0, (10.0002, 20)), (5, (10.0009, 20)), (12, (10.0015, 20)), (30, (10.0035, 20))]
+    found = matched(own_session, [(f"{n:03d}", trip) for n in range(100)], street, block_seconds=10)
+    assert [(*row[:5], row[6]) for row in found] == [(f"{n:03d}", 0, 0, 30, 4, "0,1,2,3") for n in range(100)]
