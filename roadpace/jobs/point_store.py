@@ -59,7 +59,7 @@ def refused_lines(spark: SparkSession, rejects_path: str) -> DataFrame:
 def received_points(spark: SparkSession, inbox: FolderReceiver) -> DataFrame:
     """The distinct points in the requests that a folder took. Like the store, it takes no note of repeats."""
     files.make_folder(spark, inbox.path)
-    return points.parse_lines(spark.read.text(inbox.path).toDF("line")).distinct()
+    return points.parse_lines(inbox.lines(spark)).distinct()
 
 
 def create_store(stored: DataFrame, store_path: str) -> None:

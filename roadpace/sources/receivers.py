@@ -14,7 +14,7 @@ from typing import Protocol
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpace import workspace
@@ -97,6 +97,10 @@ class FolderReceiver:
             stream.write(body)
         system.move(f"{folder}/_{name}", f"{folder}/{name}")
 
+    def lines(self, spark: SparkSession) -> DataFrame:
+        """Each `line` of the accepted requests."""
+        return spark.read.text(self.path).toDF("line")
+
     def _locate(self) -> tuple[fs.FileSystem, str]:
         address = urllib.parse.urlsplit(self.path)
         if address.scheme in ("", "file"):
@@ -104,6 +108,42 @@ class FolderReceiver:
         return fs.FileSystem.from_uri(self.path.replace("s3a://", "s3://", 1))
 
 
+@dataclass(frozen=True)
+class AppendingFolderReceiver(FolderReceiver):
+    """A folder for many small requests, such as the parts of refused ones: each task appends to files of its own.
+
+    A request is written before `send` returns. It ends with an empty comment and a blank line, by which `lines`
+    tells it from one that a dying task left unfinished. An object store cannot append, and gets a file per request.
+    """
+
+    file_bytes: int = 64 * 2**20
+    _filled: dict[str, int] = field(default_factory=dict, init=False, repr=False, compare=False)
+
+    def send(self, body: bytes) -> None:
+        system, folder = self._locate()
+        request = body + b"#\n\n"
+        if system.type_name not in ("local", "hdfs"):
+            return super().send(request)
+        # The file is noted again only after a whole write, so nothing ever follows an unfinished request.
+        if self._filled:
+            name, size = self._filled.popitem()
+        else:
+            name, size = f"{folder}/{uuid.uuid4().hex}.txt", 0
+            system.create_dir(folder)
+        with (system.open_append_stream if size else system.open_output_stream)(name) as stream:
+            stream.write(request)
+        if size + len(request) < self.file_bytes:
+            self._filled[name] = size + len(request)
+
+    def lines(self, spark: SparkSession) -> DataFrame:
+        requests = spark.read.text(self.path, lineSep="\n\n").where(F.col("value").endswith("\n#"))
+        return requests.select(F.explode(F.split("value", "\n")).alias("line")).where(F.col("line") != "#")
+
+    def __reduce__(self) -> tuple:
+        """A copy starts a file of its own."""
+        return type(self), (self.path, self.file_bytes)
+
+
 @dataclass(frozen=True)
 class DeliveryPolicy:
     """How large a request may be, and how patiently a failed one is sent again."""

@@ -21,6 +21,7 @@ from roadpace.operators.readings import parse_readings
 from roadpace.plans import points as plans
 from roadpace.schemas import POINT_FIELDS
 from roadpace.sources.receivers import (
+    AppendingFolderReceiver,
     DeliveryError,
     DeliveryPolicy,
     FolderReceiver,
@@ -134,6 +135,28 @@ def test_a_refused_line_is_kept_aside_once_and_all_others_arrive(spark, tmp_path
     assert (refused.line.split(" ")[1:], refused.reason) == (["pos=77.0", "1736164800000"], "cannot take pos=77.0")
 
 
+def test_the_parts_of_refused_requests_share_a_file_per_task(spark, tmp_path):
+    lines = spark.range(1_000, numPartitions=2).select(F.format_string("line %d.", "id").alias("line"))
+    inbox, refused = AppendingFolderReceiver(str(tmp_path)), []
+    delivered = deliver(lines, ChoosyReceiver(inbox, b"7."), set_aside=lambda rows: refused.extend(rows.collect()))
+    assert delivered.requests > 200 and len(list(tmp_path.iterdir())) == 2
+    assert sorted(row.line for row in inbox.lines(spark).collect()) == sorted(
+        f"line {n}." for n in range(1_000) if n % 10 != 7
+    )
+    assert {row.line for row in refused} == {f"line {n}." for n in range(7, 1_000, 10)}
+
+
+def test_appended_files_are_bounded_and_an_unfinished_request_is_not_read(spark, tmp_path):
+    inbox = AppendingFolderReceiver(str(tmp_path), file_bytes=10)
+    for body in (b"a\nb\n", b"c\n", b"d\n"):
+        inbox.send(body)
+    assert sorted(file.stat().st_size for file in tmp_path.iterdir()) == [5, 12]
+    for file in tmp_path.iterdir():
+        # Made up for the test: what a task leaves that dies within a request.
+        file.write_bytes(file.read_bytes() + b"whole line\nhalf a li")
+    assert sorted(row.line for row in inbox.lines(spark).collect()) == list("abcd")
+
+
 def test_a_refused_line_fails_a_delivery_that_cannot_keep_it(spark, tmp_path):
     lines = spark.range(9).select(F.col("id").cast("string").alias("line"))
     with pytest.raises(PythonException, match="cannot take 7"):
