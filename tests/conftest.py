@@ -38,7 +38,8 @@ def spark() -> Iterator[SparkSession]:
 def own_session(spark: SparkSession) -> Iterator[SparkSession]:
     """A session whose settings a test may change. Commands take the active session, so it must not stay that."""
     yield spark.newSession()
-    spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
+    # Making a frame activates its session, in Python as well as in the JVM.
+    spark.createDataFrame([], "unused int")
 
 
 @pytest.fixture(scope="session")
