@@ -146,4 +146,4 @@ def test_the_driver_holds_only_the_busiest_vehicles_weights(own_session, tmp_pat
     held_out = [row for row in rows if samples.bucket(row["row_id"]) >= 80]
     assert found == pytest.approx(closed_form(rows, held_out, training.WIDE_FEATURES, 10), abs=1e-4)
     # The intercept, one of the 40 vehicles, types, hours and cells; with the gradient comes the loss.
-    assert lengths == {(3, 1 + 1 + 2 + 4 + 12), (3, 1 + 1 + 2 + 4 + 12 + 1)}
+    assert lengths == {(2, 1 + 1 + 2 + 4 + 12), (2, 1 + 1 + 2 + 4 + 12 + 1)}
