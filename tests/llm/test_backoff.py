@@ -66,6 +66,22 @@ def test_a_flood_of_one_text_is_neither_shuffled_nor_scored_differently(spark, h
     assert max(Counter(tuple(row.key) for side in shuffled for row in side.collect()).values()) < 10
 
 
+def test_no_step_stores_most_of_the_trigram_gains_or_a_key_beside_its_words(spark):
+    rows = [(at, prose(at % 20, 200)) for at in range(40)]
+    steps, stored = [], backoff._stored
+
+    def noted(table):
+        steps.append(stored(table))
+        return steps[-1]
+
+    with patch.object(backoff, "_stored", noted):
+        found = backoff.score_documents(frame(spark, rows, TEXTS), block_bytes=20_000).orderBy("doc_id").collect()
+    assert [tuple(row) for row in found] == [pytest.approx(row) for row in brute_force(rows, 3)]
+    gains = [step.count() for step in steps if step.columns == ["key", "count", "gain"]]
+    assert max(gains) < sum(gains) / 2
+    assert not any({"key", "w1"} <= {*step.columns} for step in steps)
+
+
 def test_saved_counts_score_another_corpus_by_joins(spark, tmp_path):
     backoff.count_ngrams(frame(spark, [(1, "a b a b"), (2, "A c")], TEXTS), order=2).write.parquet(f"{tmp_path}/counts")
     others = frame(spark, [(9, "a b new a c")], TEXTS)
