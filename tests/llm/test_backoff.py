@@ -3,10 +3,12 @@ import string
 from collections import Counter
 from unittest.mock import patch
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from roadpace.llm import backoff
+from roadpace.llm.words import hash_words
 from tests.llm.samples import frame, prose, words
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -82,6 +84,29 @@ def test_no_step_stores_most_of_the_trigram_gains_or_a_key_beside_its_words(spar
     assert not any({"key", "w1"} <= {*step.columns} for step in steps)
 
 
+@pytest.mark.parametrize("block_bytes", [100_000, 2**26], ids=["hash ranges", "one range"])
+def test_counting_is_exact_and_shuffles_far_fewer_rows_than_there_are_ngrams(spark, block_bytes):
+    rows = [(at, prose(at % 45, 300)) for at in range(50)]
+    rows += [(50, None), (51, "a"), (52, "a a"), (53, "a b " * 900), (54, ""), (55, "b")]
+    documents, context, group = frame(spark, rows, TEXTS).coalesce(1), spark.sparkContext, f"counting-{block_bytes}"
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        with patch.object(backoff, "_SLICE_WORDS", 5_000, create=True):
+            table = backoff.count_ngrams(documents, block_bytes=block_bytes)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+
+    texts = [hash_words(pa.array(words(text and text.translate(LOWER)))).view("int64").tolist() for _, text in rows]
+    counts = Counter(tuple(text[at : at + n]) for text in texts for n in (1, 2, 3) for at in range(len(text) - n + 1))
+    expected = [(ngram, count) for ngram, count in counts.items() if len(ngram) == 1 or count > 1]
+    assert sorted((row[1 : row.n + 1], row["count"]) for row in table.collect()) == sorted(expected)
+
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    assert 0 < sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages) < len(counts) / 5
+
+
 def test_saved_counts_score_another_corpus_by_joins(spark, tmp_path):
     backoff.count_ngrams(frame(spark, [(1, "a b a b"), (2, "A c")], TEXTS), order=2).write.parquet(f"{tmp_path}/counts")
     others = frame(spark, [(9, "a b new a c")], TEXTS)
