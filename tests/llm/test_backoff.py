@@ -1,12 +1,15 @@
 import math
 import string
 from collections import Counter
+from pathlib import Path
 from unittest.mock import patch
+from urllib.parse import urlparse
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from roadpace import workspace
 from roadpace.llm import backoff
 from roadpace.llm.words import hash_words
 from tests.llm.samples import frame, prose, words
@@ -118,6 +121,32 @@ def test_saved_counts_score_another_corpus_by_joins(spark, tmp_path):
     assert all(step in plan for step in ("Generate", "Join", "HashAggregate")) and "Arrow" not in plan
 
 
+def test_no_step_stores_arrays_and_used_counts_are_removed(spark):
+    rows = [(at, prose(at % 20, 100)) for at in range(30)] + [(30, None), (31, "a"), (32, "a a")]
+    steps, stored = [], backoff._stored
+
+    def noted(table):
+        step = stored(table)
+        steps.append((step, [Path(urlparse(file).path) for file in step.inputFiles()]))
+        return step
+
+    with patch.object(backoff, "_stored", noted):
+        found = backoff.score_documents(frame(spark, rows, TEXTS), block_bytes=20_000).orderBy("doc_id").collect()
+    assert [tuple(row) for row in found] == [pytest.approx(row) for row in brute_force(rows, 3)]
+    assert not any(kind.startswith("array") for step, _ in steps for _, kind in step.dtypes)
+    tables = [path for step, paths in steps if "w2" in step.columns and "gain" not in step.columns for path in paths]
+    assert tables and not any(path.exists() for path in tables)
+
+
+def test_the_caller_s_count_table_outlives_scoring(spark):
+    documents = frame(spark, [(1, "a b a b"), (2, "a c")], TEXTS)
+    counts = workspace.spool(backoff.count_ngrams(documents, order=2))
+    before = Counter(counts.collect())
+    assert backoff.score_documents(documents, order=2, counts=counts).count() == 2
+    workspace.release([spark.read.parquet(*counts.inputFiles())])
+    assert Counter(counts.collect()) == before
+
+
 def test_a_corpus_without_words_has_no_perplexity(spark):
     assert backoff.score_documents(frame(spark, [(1, None)], TEXTS)).collect() == [(1, 0, 0, 0.0, None)]
     assert backoff.score_documents(frame(spark, [], TEXTS)).collect() == []
